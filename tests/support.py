@@ -1,7 +1,11 @@
 """Helpers for building small tables and for comparing frames with DuckDB."""
 
+import io
 import os
+import re
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -10,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from velotally.plans.definitions import definition
 from velotally.sources.archive import TABLES
 
 SECOND = 1_000_000
@@ -72,3 +77,53 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
     assert columns == wanted_columns, f"{columns} are not {wanted_columns}"
     extra, missing = list(rows - wanted_rows), list(wanted_rows - rows)
     assert not extra and not missing, f"{len(extra)} extra: {extra[:3]}; {len(missing)} missing: {missing[:3]}"
+
+
+def sheet_cells(book_kind: str, rows: list[list], **sheet) -> list[dict]:
+    """The cells of one sheet, given as rows of texts. A time with milliseconds is a time cell."""
+    sheet = {"race_id": 1, "file_name": f"{book_kind}.xlsx", "sheet_idx": 1, "sheet_name": "Tab", **sheet}
+
+    def kind(text: str) -> str:
+        if re.fullmatch(r"\d\d:\d\d:\d\d\.\d{3}", text):
+            return "time"
+        return "number" if text.isdigit() else "text"
+
+    return [
+        {**sheet, "book_kind": book_kind, "row_no": row_no, "col_no": col_no, "cell_text": str(text), "cell_kind": kind(str(text))}
+        for row_no, row in enumerate(rows, start=1)
+        for col_no, text in enumerate(row, start=1)
+        if text is not None
+    ]
+
+
+def table_frame(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
+    """One of the archive's tables from rows that may leave columns out."""
+    return spark.createDataFrame(arrow_table(TABLES[name], rows), TABLES[name])
+
+
+def expected(database: duckdb.DuckDBPyConnection, name: str) -> pa.Table:
+    """What the SQL definition of a query returns."""
+    return database.sql(definition(name)).to_arrow_table()
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = spark.conf.getAll
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name in settings:
+            if name in before:
+                spark.conf.set(name, before[name])
+            else:
+                spark.conf.unset(name)
+
+
+def plan_of(df: DataFrame) -> str:
+    """The physical plan, which is the final one if the frame has been collected."""
+    with redirect_stdout(io.StringIO()) as text:
+        df.explain("formatted")
+    return text.getvalue()

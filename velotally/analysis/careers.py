@@ -11,6 +11,7 @@ from velotally.operators.roster import attach_person, attach_roster
 from velotally.operators.times import BY_TIME, classification_times
 from velotally.race_data import RaceData
 from velotally.schemas import CLASSIFICATION, FIELD, RACE, STAGE
+from velotally.sources.scratch import reusable
 
 SCORING_PLACES = 10
 FORM_DAYS = 365
@@ -130,7 +131,7 @@ def top_ten_rivalries(results: DataFrame, roster: DataFrame) -> DataFrame:
     """
     top = best_places(results.where(F.col("place").between(1, SCORING_PLACES)), roster, FIELD)
     regulars = top.groupBy("uci_id").agg((F.min("race_id") < F.max("race_id")).alias("regular"))
-    contenders = ordered.reusable(attach(top, regulars.where("regular"), ["uci_id"], "left_semi"))
+    contenders = reusable(attach(top, regulars.where("regular"), ["uci_id"], "left_semi"))
     one, other = (
         contenders.withColumnsRenamed({"uci_id": f"uci_{side}", "place": f"place_{side}"})
         for side in "ab"

@@ -70,7 +70,7 @@ def federation_standings(
 
 def official_rides(data: RaceData, race_stages: DataFrame, road: RoadRules) -> DataFrame:
     """One row per rider and stage, with the official time, any ``fault``, and if it ``counts``."""
-    rides = ordered.reusable(_single_rides(data.results))
+    rides = materialize(_single_rides(data.results))
     finished = _official_times(rides.where(F.col("fault").isNull()).drop("fault"), road)
     judged = union_sources(finished, rides.where(F.col("fault").isNotNull()).drop("time_us"))
     dated = attach(judged, _calendar(rides, race_stages), FIELD)

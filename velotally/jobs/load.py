@@ -11,9 +11,10 @@ from velotally.jobs.rosters import newest_files
 from velotally.operators import grid, placing_sheets, result_sheets, schedule_sheets
 from velotally.operators.columns import union_sources
 from velotally.operators.joins import attach
+from velotally.parallel import side_by_side
 from velotally.rules import DEFAULT_RULES, Rules
 from velotally.schemas import AWARD_SCHEDULE, FILE, RACE, conform, pad
-from velotally.sources.scratch import materialize
+from velotally.sources.scratch import materialize, reusable
 from velotally.sources.store import Store
 from velotally.sources.workbook_scan import read_workbooks
 
@@ -26,9 +27,8 @@ LOADED = "loaded"
 def ingest_cells(uploads: DataFrame, store: Store) -> None:
     """Store the cells of all uploads in ``workbook_cells``, and list the unreadable files."""
     cells, unreadable = read_workbooks(uploads)
-    with store.commit() as commit:
-        commit.replace("workbook_cells", cells, uploads.select("upload_id"))
-        commit.replace("unreadable_workbooks", unreadable, uploads.select("upload_id"))
+    tables = {"workbook_cells": cells, "unreadable_workbooks": unreadable}
+    store.replace_all(tables, uploads.select("upload_id"))
 
 
 def ingest_results(
@@ -40,32 +40,35 @@ def ingest_results(
 ) -> None:
     """Load all sound timing sheets into ``stage_results``, and the rest into a quarantine."""
     rows = materialize(result_sheets.read_result_sheets(cells, category_maps, rules))
-    races = rows.select(*RACE)
-    with store.commit() as commit:
-        commit.replace("result_quarantine", result_sheets.faulty_sheets(rows, race_stages), races)
-        commit.replace("stage_results", result_sheets.stage_results(rows, race_stages, rules), races)
+    tables = {
+        "stage_results": result_sheets.stage_results(rows, race_stages, rules),
+        "result_quarantine": result_sheets.faulty_sheets(rows, race_stages),
+    }
+    store.replace_all(tables, rows.select(*RACE))
 
 
 def ingest_schedule(
     cells: DataFrame, race_stages: DataFrame, category_maps: DataFrame, store: Store
 ) -> None:
     """Load all sound award matrices into ``award_schedule``, and the rest into a quarantine."""
-    races = grid.of_kind(cells, "schedule").select(*RACE)
-    faulty = schedule_sheets.faulty_sheets(cells, race_stages)
-    schedule = schedule_sheets.award_schedule(cells, race_stages, category_maps)
-    with store.commit() as commit:
-        commit.replace("schedule_quarantine", faulty, races)
-        commit.replace("award_schedule", conform(schedule, AWARD_SCHEDULE), races)
+    matrices = reusable(grid.of_kind(cells, "schedule"))
+    schedule = schedule_sheets.award_schedule(matrices, race_stages, category_maps)
+    tables = {
+        "award_schedule": conform(schedule, AWARD_SCHEDULE),
+        "schedule_quarantine": schedule_sheets.faulty_sheets(matrices, race_stages),
+    }
+    store.replace_all(tables, matrices.select(*RACE))
 
 
 def ingest_placings(cells: DataFrame, roster: DataFrame, store: Store) -> None:
     """Load all sound award sheets into ``award_placings``, and the rest into a quarantine."""
     rows = materialize(placing_sheets.read_placing_sheets(cells, roster))
-    races = rows.select(*RACE)
-    with store.commit() as commit:
-        commit.replace("placing_quarantine", placing_sheets.faulty_sheets(rows), races)
-        commit.replace("unknown_transponders", placing_sheets.unknown_transponders(rows), races)
-        commit.replace("award_placings", placing_sheets.award_placings(rows), races)
+    tables = {
+        "award_placings": placing_sheets.award_placings(rows),
+        "placing_quarantine": placing_sheets.faulty_sheets(rows),
+        "unknown_transponders": placing_sheets.unknown_transponders(rows),
+    }
+    store.replace_all(tables, rows.select(*RACE))
 
 
 def reload_races(
@@ -104,24 +107,28 @@ def ingest_race_workbooks(
     ``load_outcomes`` gets one row per race, and ``load_problems`` every reason for a rejection.
     A rejected race keeps the rows that it had.
     """
-    used = newest_files(uploads, FILE, UPLOAD_ORDER)
-    upload_cells, unreadable = read_workbooks(used)
+    upload_cells, unreadable = read_workbooks(newest_files(uploads, FILE, UPLOAD_ORDER))
     cells = upload_cells.drop(*UPLOAD_ORDER)
-    result_rows = materialize(result_sheets.read_result_sheets(cells, category_maps, rules))
-    placing_rows = materialize(placing_sheets.read_placing_sheets(cells, roster))
-
-    races = uploads.select(*RACE).distinct()
+    result_rows, placing_rows, matrices, used = side_by_side(
+        store.spark,
+        lambda: materialize(result_sheets.read_result_sheets(cells, category_maps, rules)),
+        lambda: materialize(placing_sheets.read_placing_sheets(cells, roster)),
+        lambda: materialize(grid.of_kind(cells, "schedule").hint("rebalance")),
+        lambda: materialize(union_sources(cells, unreadable).select(*FILE, "book_kind").distinct()),
+    )
+
+    races = used.select(*RACE).distinct()
     findings = {
         "unreadable": unreadable.select(*FILE, F.col("error").alias("problem")),
         "missing_file": _missing_files(used, races, race_stages),
         "no_roster": races.join(roster.select(*RACE).distinct(), RACE, "left_anti"),
         "invalid": union_sources(
             result_sheets.faulty_sheets(result_rows, race_stages),
-            schedule_sheets.faulty_sheets(cells, race_stages),
+            schedule_sheets.faulty_sheets(matrices, race_stages),
             placing_sheets.faulty_sheets(placing_rows),
         ),
     }
-    schedule = schedule_sheets.award_schedule(cells, race_stages, category_maps)
+    schedule = schedule_sheets.award_schedule(matrices, race_stages, category_maps)
     tables = {
         "stage_results": result_sheets.stage_results(result_rows, race_stages, rules),
         "award_schedule": conform(schedule, AWARD_SCHEDULE),
@@ -132,8 +139,8 @@ def ingest_race_workbooks(
         problems = commit.replace("load_problems", union_sources(*labelled), races)
         outcomes = commit.upsert("load_outcomes", _outcomes(races, problems), RACE)
         loaded = outcomes.where(F.col("outcome") == LOADED).select(*RACE)
-        for table, rows in tables.items():
-            commit.replace(table, rows.join(loaded, RACE, "left_semi"), loaded)
+        accepted = {name: rows.join(loaded, RACE, "left_semi") for name, rows in tables.items()}
+        commit.replace_all(accepted, loaded)
 
 
 def _missing_files(used: DataFrame, races: DataFrame, race_stages: DataFrame) -> DataFrame:

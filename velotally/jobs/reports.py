@@ -2,19 +2,15 @@
 
 from collections.abc import Mapping
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from velotally.operators import placing_sheets, schedule_sheets
+from velotally.operators import placing_sheets, schedule_sheets, standings
 from velotally.operators.columns import group_title, union_sources
 from velotally.operators.grid import cell
-from velotally.operators.standings import (
-    TEAM_METHODS,
-    individual_standings,
-    points_standings,
-    standings_by_race_settings,
-)
+from velotally.parallel import side_by_side
 from velotally.race_data import RaceData
 from velotally.schemas import CLASSIFICATION, RACE, RIDER
 from velotally.sources.csv_export import partitioned_export, read_partitioned
@@ -75,11 +71,21 @@ def store_standings(data: RaceData, races: DataFrame, quotas: DataFrame, store:
     Races that get no team ranking because of their method go to ``unknown_team_methods``.
     """
     keys = races.select(*RACE)
-    unknown = races.where(~F.col("team_method").isin(*TEAM_METHODS)).select(*RACE, "team_method")
+    unknown = races.where(~F.col("team_method").isin(*standings.TEAM_METHODS)).select(*RACE, "team_method")
     with store.commit() as commit:
-        for report, rows in standings_by_race_settings(data, races, quotas).items():
-            commit.replace(f"{report}_standings", rows, keys)
-        commit.replace("unknown_team_methods", unknown, keys)
+
+        def rank_by_time() -> None:
+            ranked = standings.individual_standings(standings.under_race_settings(data, races))
+            individual = commit.replace("individual_standings", ranked, keys)
+            teams = standings.team_standings_by_race_settings(data, individual, races, quotas)
+            commit.replace("team_standings", teams, keys)
+
+        def rank_by_points() -> None:
+            points = standings.points_standings(data).join(races, RACE, "left_semi")
+            commit.replace("points_standings", points, keys)
+            commit.replace("unknown_team_methods", unknown, keys)
+
+        side_by_side(store.spark, rank_by_time, rank_by_points)
 
 
 def stored_standings(store: Store) -> dict[str, DataFrame]:
@@ -102,23 +108,27 @@ def _report_line(report: Column, pos: Column, entrant: Column, score: Column) ->
     ]
 
 
-def report_lines(standings: Mapping[str, DataFrame]) -> DataFrame:
+def report_lines(by_report: Mapping[str, DataFrame]) -> DataFrame:
     """All reports in one shape: who stands where, and with what score."""
 
     def lines(report: str, rows: DataFrame) -> DataFrame:
         pos, entrant, *_, score = map(F.col, REPORTS[report].headers)
         return rows.select(*_report_line(F.lit(report), pos, entrant, score))
 
-    return union_sources(*(lines(report, rows) for report, rows in standings.items()))
+    return union_sources(*(lines(report, rows) for report, rows in by_report.items()))
 
 
 def publish_workbooks(races: DataFrame, store: Store, margins: Margins = Margins()) -> str:
     """Write the stored standings of ``races`` as workbooks, and return their folder."""
 
+    stored = stored_standings(store)
+
+    def export(report: str, folder: str) -> None:
+        rows = stored[report].join(races, RACE, "left_semi")
+        workbook_export(rows, replace(REPORTS[report], margins=margins), folder)
+
     def write(folder: str) -> None:
-        for report, rows in stored_standings(store).items():
-            layout = replace(REPORTS[report], margins=margins)
-            workbook_export(rows.join(races, RACE, "left_semi"), layout, folder)
+        side_by_side(store.spark, *(partial(export, report, folder) for report in REPORTS))
 
     return publish_edition(store, "workbooks", races, write)
 
@@ -183,9 +193,9 @@ def result_cards(data: RaceData) -> DataFrame:
         return rows.groupBy(*RIDER).agg(F.sort_array(F.collect_list(F.struct(*columns))).alias(name))
 
     stages = listed(data.results, "stages", "stage", "place", "time_us", "status")
-    awards = listed(points_standings(data), "awards", "category", "award_type", "pos", "points")
+    awards = listed(standings.points_standings(data), "awards", "category", "award_type", "pos", "points")
     return (
-        individual_standings(data)
+        standings.individual_standings(data)
         .select(*RIDER, "category", "pos", "last_name", "time_text")
         .join(stages, RIDER)
         .join(awards, RIDER, "left")

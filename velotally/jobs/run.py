@@ -8,10 +8,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 
 from velotally.jobs import load, reports, rosters
-from velotally.race_data import RaceData
+from velotally.race_data import SCORED_TABLES, RaceData
 from velotally.rules import DEFAULT_RULES, Rules
 from velotally.sources import inbox
-from velotally.sources.archive import SCORED_TABLES
 from velotally.sources.store import Store
 from velotally.sources.workbook_export import Margins
 
@@ -20,6 +19,12 @@ log = logging.getLogger(__name__)
 SETUP_TABLES = ("race_stages", "category_maps", "races", "team_quotas")
 LOAD_STEPS = ("rosters", "workbooks")
 REPORT_STEPS = ("standings", "publish")
+# The table in which a step lists what it had to set aside.
+FINDINGS = {
+    "rosters": "roster_quarantine",
+    "workbooks": "load_problems",
+    "standings": "unknown_team_methods",
+}
 
 
 @dataclass(frozen=True)
@@ -45,9 +50,17 @@ def stored_race_data(store: Store, rules: Rules = DEFAULT_RULES) -> RaceData:
 
 
 def run_races(
-    setup: Setup, folder: str | None, store: Store, steps: Sequence[str], run_id: str
+    setup: Setup,
+    folder: str | None,
+    store: Store,
+    steps: Sequence[str],
+    run_id: str,
+    open_tables: Callable[[], RaceData] | None = None,
 ) -> dict:
-    """Load the files in ``folder``, rank and publish, or do only some of those ``steps``."""
+    """Load the files in ``folder``, rank and publish, or do only some of those ``steps``.
+
+    The loaded tables are ranked, unless ``open_tables`` supplies others.
+    """
 
     def load_rosters() -> None:
         exports = inbox.read_exports(store.spark, folder)
@@ -61,7 +74,7 @@ def run_races(
         )
 
     def rank() -> None:
-        data = stored_race_data(store, setup.rules)
+        data = open_tables() if open_tables else stored_race_data(store, setup.rules)
         reports.store_standings(data, setup.races, setup.team_quotas, store)
 
     actions = {

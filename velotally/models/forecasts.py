@@ -41,7 +41,7 @@ def predict_abandons(
         .agg(F.max(status.eqNullSafe("DNF").cast("double")).alias("label"))
     )
     categories = results.groupBy(*RESULT).agg(F.min("category").alias("category"))
-    rows, mean = _examples(starts.join(categories, RESULT), roster, races, from_season, default=0.5)
+    rows, mean = _examples(starts.join(categories, RESULT), roster, races, from_season, default=0.0)
 
     priors = {"uci_id": 20.0, "category": 200.0, "race_name": 200.0}
     rows = _with_track_records(rows, priors, mean)

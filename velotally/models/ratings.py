@@ -1,9 +1,11 @@
 """Ratings that weigh each result by who else was there.
 
-Both are iterative. People never meet pairwise: values travel from people to the fields they rode
-in and back, so an iteration costs two joins however large a field is.
+Both are iterative. The riders of a field are never paired with each other, so an iteration's cost
+grows with the number of results, however large a field is.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from velotally.schemas import FIELD
 from velotally.sources.scratch import checkpoint, materialize
 
 PERSON = ["uci_id"]
+MAX_DIRECT_WINNERS = 4
 
 
 def _total(value: Column | str) -> Column:
@@ -33,32 +36,27 @@ def rider_prestige(
     placed = materialize(best_places(results.where(F.col("place") >= 1), roster, FIELD))
     won = F.col("place") == 1
     wins = placed.where(won).drop("place")
-    winner_counts = wins.groupBy(*FIELD).agg(F.count("*").alias("winners"))
-    defeats = attach(placed.where(~won), winner_counts, FIELD)
+    defeats = attach(placed.where(~won), wins.groupBy(*FIELD).agg(F.count("*").alias("winners")), FIELD)
     people = materialize(
         union_sources(defeats, placed)
         .groupBy(*PERSON)
         .agg(F.sum("winners").alias("given"), F.bool_or(won).alias("has_won"))
     )
-    ballots = defeats.join(people, PERSON).withColumn("share", 1 / F.col("given"))
-
-    def to_winners(sent: DataFrame, *amounts: str) -> DataFrame:
-        pooled = sent.groupBy(*FIELD).agg(*(F.sum(name).alias(name) for name in amounts))
-        return attach(wins, pooled, FIELD).select(*PERSON, *amounts)
-
+    ballots = defeats.join(people, PERSON).select(
+        *FIELD, F.col("uci_id").alias("voter"), "has_won", "winners", (1 / F.col("given")).alias("share")
+    )
     received = materialize(
-        to_winners(ballots.withColumn("votes", F.lit(1)), "share", "votes")
+        _to_winners(ballots.withColumn("votes", F.lit(1)), wins, "share", "votes")
         .groupBy(*PERSON)
         .agg(F.sum("share").alias("shares"), F.sum("votes").alias("votes"))
     )
-    among_winners = materialize(ballots.where("has_won").select(*FIELD, *PERSON, "share"))
+    hand_on = _vote_flow(ballots.where("has_won"), wins)
 
     population = max(people.count(), 1)
     base, earned = 1 / population, received.select(*PERSON, F.lit(0.0).alias("earned"))
     for _ in range(iterations):
-        sent = among_winners.join(earned, PERSON).withColumn("flow", F.col("share") * F.col("earned"))
         from_base = received.select(*PERSON, (F.col("shares") * base).alias("flow"))
-        inflow = to_winners(sent, "flow").union(from_base).groupBy(*PERSON)
+        inflow = hand_on(earned).union(from_base).groupBy(*PERSON)
         earned, sums = checkpoint(
             inflow.agg((F.sum("flow") * damping).alias("earned")), earned=_total("earned")
         )
@@ -72,6 +70,35 @@ def rider_prestige(
     )
 
 
+def _to_winners(sent: DataFrame, wins: DataFrame, *amounts: str) -> DataFrame:
+    """Pool amounts per field and give the whole pool to each of its winners."""
+    pooled = sent.groupBy(*FIELD).agg(*(F.sum(name).alias(name) for name in amounts))
+    return attach(wins, pooled, FIELD).select(*PERSON, *amounts)
+
+
+def _vote_flow(ballots: DataFrame, wins: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function from what voters have ``earned`` to the ``flow`` that reaches each winner.
+
+    Nearly every field has one winner, and its ballots become direct links, which save a join per
+    iteration. Fields with a larger dead heat than ``MAX_DIRECT_WINNERS`` are pooled instead.
+    """
+    is_crowded = F.col("winners") > MAX_DIRECT_WINNERS
+    links = materialize(
+        ballots.where(~is_crowded).join(wins, FIELD).groupBy("voter", *PERSON).agg(F.sum("share").alias("share"))
+    )
+    crowded = None if ballots.where(is_crowded).isEmpty() else materialize(ballots.where(is_crowded))
+    flow = (F.col("share") * F.col("earned")).alias("flow")
+
+    def hand_on(earned: DataFrame) -> DataFrame:
+        voters = earned.withColumnRenamed("uci_id", "voter")
+        direct = links.join(voters, "voter").select(*PERSON, flow)
+        if crowded is None:
+            return direct
+        return direct.union(_to_winners(crowded.join(voters, "voter").select(*FIELD, flow), wins, "flow"))
+
+    return hand_on
+
+
 def rider_pace_ratings(
     results: DataFrame,
     roster: DataFrame,

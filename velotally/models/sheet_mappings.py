@@ -101,7 +101,7 @@ def _column_traits(rows: DataFrame, map_name: str, roster_details: list[str]) ->
     required = F.lit(COLUMN_MAPS[map_name][1])
     row_no, text, col_no = F.col("row_no"), F.col("text"), F.col("col_no")
     known = F.size(F.array_intersect(F.map_values("cells"), required))
-    merit = F.when((row_no <= result_sheets.HEADER_ROWS) & (known > 1), F.struct(known, -row_no))
+    merit = F.when((row_no <= result_sheets.HEADER_ROWS) & (known > 0), F.struct(known, -row_no))
     headed = rows.withColumns(
         {
             "header": F.max_by(F.struct("row_no", "cells"), merit).over(grid.whole_sheet(rows)),

@@ -32,9 +32,12 @@ def normalize_clock_cells(cells: DataFrame) -> DataFrame:
     return cells.withColumn("cell_text", F.when(is_clock, without_fraction(text)).otherwise(text))
 
 
-def sheet_rows(cells: DataFrame) -> DataFrame:
-    """One record per sheet row, whose ``cells`` map column numbers to their non-blank texts."""
-    entry = F.when(is_filled(F.col("cell_text")), F.struct("col_no", "cell_text"))
+def sheet_rows(cells: DataFrame, keep_blank: bool = False) -> DataFrame:
+    """One record per sheet row, whose ``cells`` map column numbers to texts.
+
+    Cells that are empty or hold only spaces are left out unless asked for.
+    """
+    entry = F.when(is_filled(F.col("cell_text")) | keep_blank, F.struct("col_no", "cell_text"))
     return cells.groupBy(*sheet_key(cells), "row_no").agg(
         F.map_from_entries(F.sort_array(F.collect_set(entry))).alias("cells")
     )

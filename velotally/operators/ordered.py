@@ -19,13 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from velotally.operators.joins import attach
-from velotally.sources.scratch import materialize
-
-# Session settings and their defaults.
-ONE_TASK_BYTES = "spark.velotally.oneTaskBytes"
-SLICE_ROWS = "spark.velotally.sliceRows"
-_DEFAULTS = {ONE_TASK_BYTES: 32 << 20, SLICE_ROWS: 250_000}
+from velotally.sources.scratch import fits_one_task, materialize
 
+# The session setting for the rows per slice, and its default.
+SLICE_ROWS, _DEFAULT_SLICE_ROWS = "spark.velotally.sliceRows", "250000"
 MAX_CUTS = 16_384
 _SAMPLES_PER_CUT = 16
 
@@ -142,12 +139,11 @@ def shared_positions(df: DataFrame, groups: Sequence[str], order: Order) -> Data
     """
     if fits_one_task(df):
         return df.withColumn("pos", F.rank().over(Window.partitionBy(*groups).orderBy(*order)))
-    scored = materialize(df).withColumn("_score", _as_struct(order))
-    ties = scored.groupBy(*groups, "_score").agg(F.count("*").alias("tied"))
-    ranked = running(ties, groups, ["_score"], {"through": total(F.col("tied"))}).select(
-        *groups, "_score", (F.col("through") - F.col("tied") + 1).cast("int").alias("pos")
-    )
-    return attach(scored, ranked, [*groups, "_score"]).drop("_score")
+    scored = materialize(df).withColumn("_tie", _sort_key(groups, order))
+    ties = scored.groupBy("_tie").agg(F.count("*").alias("tied")).select("*", "_tie.group.*")
+    ranked = running(ties, groups, ["_tie.order"], {"through": total(F.col("tied"))})
+    pos = (F.col("through") - F.col("tied") + 1).cast("int")
+    return attach(scored, ranked.select("_tie", pos.alias("pos")), ["_tie"]).drop("_tie")
 
 
 def leading(
@@ -171,28 +167,6 @@ def ordered_output(df: DataFrame, order: Order) -> DataFrame:
     return df.orderBy(*order)
 
 
-def reusable(df: DataFrame) -> DataFrame:
-    """A frame that several steps will read. It is written out once unless it is cheap to redo."""
-    return df if fits_one_task(df) else materialize(df)
-
-
-def fits_one_task(df: DataFrame) -> bool:
-    """Whether all the sources of a frame together are small enough for a single task.
-
-    Then no group can be too long and sampling would be wasted. Sizes come from the file listing,
-    and a source of unknown size counts as large.
-    """
-    budget = _setting(df, ONE_TASK_BYTES)
-    sources = df._jdf.queryExecution().analyzed().collectLeaves().iterator()
-    while budget > 0 and sources.hasNext():
-        budget -= int(sources.next().stats().sizeInBytes())
-    return budget > 0
-
-
-def _setting(df: DataFrame, name: str) -> int:
-    return int(df.sparkSession.conf.get(name, str(_DEFAULTS[name])))
-
-
 def _as_struct(order: Order) -> Column:
     columns = (F.col(part) if isinstance(part, str) else part for part in order)
     return F.struct(*(column.alias(f"by_{index}") for index, column in enumerate(columns)))
@@ -205,7 +179,8 @@ def _sort_key(groups: Sequence[str], order: Order) -> Column:
 def _cuts(keys: DataFrame) -> Column | None:
     """A sorted constant array of at most ``MAX_CUTS`` keys, or None if no group is long."""
     rows = keys.count()
-    slice_rows = max(_setting(keys, SLICE_ROWS), rows // MAX_CUTS + 1)
+    wanted = int(keys.sparkSession.conf.get(SLICE_ROWS, _DEFAULT_SLICE_ROWS))
+    slice_rows = max(wanted, rows // MAX_CUTS + 1)
     if rows <= slice_rows:
         return None
     step = min(_SAMPLES_PER_CUT, slice_rows)

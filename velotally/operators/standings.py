@@ -3,7 +3,7 @@
 Equal scores are ordered by bib or team name, so positions are the same on every run.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velotally.operators.awards import points_totals
@@ -16,17 +16,17 @@ from velotally.operators.teams import (
     top_n_overall,
     top_n_per_stage,
 )
-from velotally.operators.times import BY_TIME, classification_times
+from velotally.operators.times import BY_TIME, classification_times, pick_time_basis
 from velotally.race_data import RaceData
 from velotally.schemas import CLASSIFICATION, COMPETITION, RACE
 
 
-def individual_standings(data: RaceData, with_laps: bool | Column = False) -> DataFrame:
+def individual_standings(data: RaceData, with_laps: bool = False) -> DataFrame:
     """The general classification: per race and category, the lowest total less bonuses first.
 
     Where laps are charged, ``charge_us`` shows how much of the total that is.
     """
-    charge = [] if with_laps is False else ["charge_us"]
+    charge = ["charge_us"] if with_laps else []
     rider = ["bib", "last_name", "first_name", *charge, "time_us"]
     times = classification_times(data, with_laps).select(*CLASSIFICATION, *rider)
     ranked = positions(times, CLASSIFICATION, BY_TIME)
@@ -40,7 +40,7 @@ def points_standings(data: RaceData) -> DataFrame:
 
 
 def overall_team_times(
-    data: RaceData, quotas: DataFrame, with_laps: bool | Column = False
+    data: RaceData, quotas: DataFrame, with_laps: bool = False
 ) -> DataFrame:
     """Per team, the sum of the overall times of its best riders."""
     riders = overall_with_team(classification_times(data, with_laps), data.roster)
@@ -48,7 +48,7 @@ def overall_team_times(
 
 
 def by_stage_team_times(
-    data: RaceData, quotas: DataFrame, with_laps: bool | Column = False
+    data: RaceData, quotas: DataFrame, with_laps: bool = False
 ) -> DataFrame:
     """Per team, the sum over all stages of its best times there, whoever rode them."""
     counted = top_n_per_stage(team_stage_times(data, with_laps), quotas)
@@ -65,7 +65,7 @@ def rank_teams(totals: DataFrame) -> DataFrame:
 
 
 def team_standings(
-    data: RaceData, quotas: DataFrame, method: str = "overall", with_laps: bool | Column = False
+    data: RaceData, quotas: DataFrame, method: str = "overall", with_laps: bool = False
 ) -> DataFrame:
     """The team classification by one of ``TEAM_METHODS``."""
     if method not in TEAM_METHODS:
@@ -73,21 +73,24 @@ def team_standings(
     return rank_teams(TEAM_METHODS[method](data, quotas, with_laps))
 
 
-def standings_by_race_settings(
-    data: RaceData, races: DataFrame, quotas: DataFrame
-) -> dict[str, DataFrame]:
-    """All three classifications of ``races``, each under its own ``with_laps`` and ``team_method``.
+def under_race_settings(data: RaceData, races: DataFrame) -> RaceData:
+    """Narrow the results to ``races``, and charge lost laps in those that have ``with_laps`` set."""
+    results = data.results.join(races.select(*RACE, "with_laps"), RACE)
+    return data.with_results(pick_time_basis(results, F.col("with_laps"), data.rules))
 
-    A race whose team method is unknown gets no team classification.
+
+def team_standings_by_race_settings(
+    data: RaceData, individual: DataFrame, races: DataFrame, quotas: DataFrame
+) -> DataFrame:
+    """Rank each race's teams by its own ``team_method``. An unknown method gives no ranking.
+
+    ``individual`` is the general classification under the same settings, which saves adding up
+    the overall times again.
     """
-    results = data.results.join(races.select(*RACE, "with_laps", "team_method"), RACE)
-    with_laps = F.col("with_laps")
-    team_times = (
-        method(data.with_results(results.where(F.col("team_method") == name)), quotas, with_laps)
-        for name, method in TEAM_METHODS.items()
+    overall, by_stage = (races.where(F.col("team_method") == name) for name in TEAM_METHODS)
+    riders = overall_with_team(individual.join(overall, RACE, "left_semi"), data.roster)
+    totals = union_sources(
+        team_totals(top_n_overall(riders, quotas), data.rules.full_teams_only),
+        by_stage_team_times(under_race_settings(data, by_stage), quotas),
     )
-    return {
-        "individual": individual_standings(data.with_results(results), with_laps),
-        "points": points_standings(data).join(races, RACE, "left_semi"),
-        "team": rank_teams(union_sources(*team_times)),
-    }
+    return rank_teams(totals)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velotally.operators.awards import stage_bonus
@@ -60,7 +60,7 @@ def team_totals(
     return totals.where(F.col("is_full")) if full_teams_only else totals
 
 
-def team_stage_times(data: RaceData, with_laps: bool | Column = False) -> DataFrame:
+def team_stage_times(data: RaceData, with_laps: bool = False) -> DataFrame:
     """Every result of a registered rider, with the team and the net stage time as ``time_us``."""
     net = stage_net_time(pick_time_basis(data.results, with_laps, data.rules), stage_bonus(data))
     return attach_roster(net, data.roster, ["team"]).select(

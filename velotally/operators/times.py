@@ -137,7 +137,7 @@ def overall_times(data: RaceData) -> DataFrame:
 
 
 def classification_times(
-    data: RaceData, with_laps: bool | Column = False, **more: Column
+    data: RaceData, with_laps: bool = False, **more: Column
 ) -> DataFrame:
     """Per rider, the ``time_us`` that the general classification goes by, on one time basis."""
     results = pick_time_basis(data.results, with_laps, data.rules)

@@ -36,10 +36,7 @@ def standings_views(data: RaceData, quotas: DataFrame) -> None:
     """
     adjusted = times.lap_adjusted_results(data.results, data.rules)
     relations = {
-        "stage_results": data.results,
-        "award_schedule": data.schedule,
-        "award_placings": data.placings,
-        "riders": data.roster,
+        **data.by_table_name(),
         "points_totals": awards.points_totals(data),
         "rider_bonus": awards.rider_bonus(data),
         "stage_bonus": awards.stage_bonus(data),

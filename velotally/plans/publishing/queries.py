@@ -8,7 +8,7 @@ from velotally.operators import awards, columns, standings, times
 from velotally.operators.grid import cell
 from velotally.schemas import COMPETITION, RACE
 from velotally.sources import csv_export, workbook_export as workbooks
-from velotally.sources.archive import SCORED_TABLES, read_race_data, read_table, read_tables, restore_inbox
+from velotally.sources.archive import read_race_data, read_table, read_tables, restore_inbox
 from velotally.sources.database import Database
 from velotally.sources.scratch import materialize, scratch_folder
 from velotally.sources.store import scratch_store
@@ -56,8 +56,7 @@ def rider_result_cards(spark: SparkSession, archive: str) -> DataFrame:
 def replace_database_tables(spark: SparkSession, archive: str) -> DataFrame:
     """Control sums of the four scored tables after copying them to the session's SQL database."""
     database = Database.from_session(spark)
-    tables = dict(zip(SCORED_TABLES, read_tables(spark, archive, *SCORED_TABLES)))
-    database_copy.replace_tables(tables, database)
+    database_copy.replace_tables(read_race_data(spark, archive).by_table_name(), database)
     return database_copy.control_sums(database_copy.read_copies(spark, database))
 
 

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 
 from velotally.rules import DEFAULT_RULES, Rules
 
+SCORED_TABLES = ("stage_results", "award_schedule", "award_placings", "riders")
+
 
 @dataclass(frozen=True)
 class RaceData:
@@ -18,11 +20,14 @@ class RaceData:
     roster: DataFrame
     rules: Rules = DEFAULT_RULES
 
+    def by_table_name(self) -> dict[str, DataFrame]:
+        """The four frames under the names of their stored tables."""
+        return dict(zip(SCORED_TABLES, (self.results, self.schedule, self.placings, self.roster)))
+
     def with_results(self, results: DataFrame) -> "RaceData":
         """The same awards and roster with other results."""
         return replace(self, results=results)
 
     def narrowed(self, keep: Callable[[DataFrame], DataFrame]) -> "RaceData":
         """Apply one row filter, such as a choice of races, to all four tables."""
-        tables = (self.results, self.schedule, self.placings, self.roster)
-        return RaceData(*map(keep, tables), rules=self.rules)
+        return RaceData(*map(keep, self.by_table_name().values()), rules=self.rules)

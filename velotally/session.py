@@ -9,6 +9,12 @@ _DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even if the step after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Workbooks are a few kilobytes each. At the default of 4 MB a task would get only 32 of them.
+    "spark.sql.files.openCostInBytes": "256k",
+    # Iterations and stream batches repeat their plans, so keep the code compiled for them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site per column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from velotally import schemas
-from velotally.race_data import RaceData
+from velotally.race_data import SCORED_TABLES, RaceData
 from velotally.rules import DEFAULT_RULES, Rules
 from velotally.sources import inbox
 from velotally.sources.scratch import scratch_folder
@@ -22,8 +22,6 @@ TABLES = {
     "award_placings": schemas.AWARD_PLACINGS,
     "result_feed": schemas.RESULT_FEED,
 }
-# In the order of the fields of RaceData.
-SCORED_TABLES = ("stage_results", "award_schedule", "award_placings", "riders")
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructType
 
 # RFC 4180 quoting. A fixed line end keeps the parser from rewriting those inside a field.
 _DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
@@ -36,5 +36,5 @@ def read_partitioned(
     return (
         records.fillna("", text_keys)
         .withColumn("record_no", F.row_number().over(in_file))
-        .drop("_read_order")
+        .select(*StructType.fromDDL(schema).names, "record_no")
     )

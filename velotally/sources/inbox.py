@@ -24,6 +24,8 @@ _STAMPED = r"/(-?[0-9]+)_([^_/]*)_(-?[0-9]+)_(-?[0-9]+)(?:_|_/)([^/]*)\z"
 _BY_HAND = r"/(-?[0-9]+)/([^/]+)/([^/]+)\z"
 _ENCODED = "%/:\\*?[]{}+"
 _MAX_NAME_BYTES = 255
+# Spark does not see a file of zero length, so this stands in for the content of an empty one.
+_EMPTY = b"\0"
 
 # The columns that hold a file's kind, id and time.
 _UPLOAD = ("book_kind", "upload_id", "uploaded_at")
@@ -47,6 +49,11 @@ def read_exports(spark: SparkSession, folder: str) -> DataFrame:
     return conform(files.where(F.col("file_format").isin(*ROSTER_FORMATS)), ROSTER_FILES)
 
 
+def races_of(spark: SparkSession, folder: str) -> DataFrame:
+    """The races that have any file in a folder. No file is opened."""
+    return _identify(_binary_files(spark.read, folder), *_UPLOAD).select("race_id").distinct()
+
+
 def restore_uploads(workbook_files: DataFrame, folder: str) -> None:
     """Put archived workbooks back into a folder, under stamped names."""
     _restore(workbook_files, folder, *_UPLOAD)
@@ -69,7 +76,7 @@ def _as_uploads(files: DataFrame) -> DataFrame:
 
 def _identify(files: DataFrame, kind: str, file_id: str, moment: str) -> DataFrame:
     """Read each file's details from its path. Files that follow neither layout are passed over."""
-    path = F.col("path")
+    path, content = F.col("path"), F.col("content")
 
     def stamp(group: int) -> Column:
         return F.regexp_extract(path, _STAMPED, group)
@@ -87,7 +94,7 @@ def _identify(files: DataFrame, kind: str, file_id: str, moment: str) -> DataFra
         either(stamp(3).try_cast("long"), F.xxhash64(path, "modificationTime")).alias(file_id),
         either(F.timestamp_micros(stamp(4).try_cast("long")), F.col("modificationTime")).alias(moment),
         either(F.coalesce(decoded_name, stamp(5)), by_hand(3)).alias("file_name"),
-        "content",
+        F.when(content == _EMPTY, b"").otherwise(content).alias("content"),
     ).where(F.col("race_id").isNotNull())
 
 
@@ -107,5 +114,6 @@ def _restore(files: DataFrame, folder: str, kind: str, file_id: str, moment: str
     name = F.when(F.octet_length(flat) <= _MAX_NAME_BYTES, flat).otherwise(
         F.concat_ws("_/", stamp, own_name)
     )
-    named = files.select(name.alias("name"), F.col("content").cast("binary"))
+    content = F.when(F.octet_length("content") == 0, _EMPTY).otherwise(F.col("content").cast("binary"))
+    named = files.select(name.alias("name"), content.alias("content"))
     write_files(named, Folder(files.sparkSession, folder).uri)

@@ -13,15 +13,17 @@ can be expired by the storage's own retention rules. A store has one writer at a
 import json
 import uuid
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from velotally.operators.columns import union_sources
+from velotally.parallel import side_by_side
 from velotally.sources.files import Folder
 from velotally.sources.scratch import scratch_folder
 
@@ -104,8 +106,6 @@ class Commit(Snapshot):
     def __init__(self, folder: Folder, version: int):
         super().__init__(folder, version)
         self.version = version + 1
-        self._prefix = f"v{self.version:08d}-{uuid.uuid4().hex[:8]}"
-        self._names: set[str] = set()
 
     def overwrite(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace a table's schema and contents."""
@@ -123,16 +123,22 @@ class Commit(Snapshot):
 
     def replace(self, table: str, rows: DataFrame, keys: DataFrame) -> DataFrame:
         """Remove all earlier rows that match a row of ``keys``, and add ``rows``."""
-        if table not in self:
-            return self.append(table, rows)
-        gone = self._write(f"{table}.keys", keys.distinct())
-        return self._add(table, Part(self._write_rows(table, rows), [(gone, keys.columns)]))
+        return self.replace_all({table: rows}, keys)[0]
+
+    def replace_all(self, tables: Mapping[str, DataFrame], keys: DataFrame) -> list[DataFrame]:
+        """As :meth:`replace`, for the same keys in several tables, which are written at once."""
+        gone = []
+        if any(table in self for table in tables):
+            gone = [(self._write("superseded_keys", keys.distinct()), keys.columns)]
+
+        def write(table: str) -> DataFrame:
+            return self._add(table, Part(self._write_rows(table, tables[table]), gone))
+
+        return side_by_side(self._folder.spark, *(partial(write, table) for table in tables))
 
     def new_folder(self, purpose: str) -> str:
         """Reserve a name, relative to the store, that nothing has been written to."""
-        name = purpose if purpose not in self._names else f"{purpose}.{len(self._names)}"
-        self._names.add(name)
-        return f"{self._prefix}/{name}"
+        return f"{purpose}/v{self.version:08d}-{uuid.uuid4().hex[:12]}"
 
     def _write(self, purpose: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         name = self.new_folder(purpose)
@@ -157,7 +163,7 @@ class Commit(Snapshot):
         while len(parts) > FOLD_PARTS and parts[-FOLD_PARTS].generation == parts[-1].generation:
             recent = parts[-FOLD_PARTS:]
             gone = [
-                (self._write(f"{table}.keys", keys.select(*key).distinct()), list(key))
+                (self._write("superseded_keys", keys.select(*key).distinct()), list(key))
                 for key, keys in self._superseded(schema, recent).items()
             ]
             rows = self._write(table, self._resolve(schema, recent), partition_by)
@@ -205,6 +211,11 @@ class Store:
         with self.commit() as commit:
             return commit.overwrite(table, rows)
 
+    def replace_all(self, tables: Mapping[str, DataFrame], keys: DataFrame) -> None:
+        """In one commit, replace the rows that match ``keys`` in each of the tables."""
+        with self.commit() as commit:
+            commit.replace_all(tables, keys)
+
     def live_folders(self) -> set[str]:
         """The folders that the latest version of the tables needs."""
         return self.snapshot().folders()

@@ -36,14 +36,13 @@ def replay_table(
     work = Folder(spark, scratch_folder(spark, "replay"))
     numbered = table.withColumn("delivery", _delivery_no(table, arrival, deliveries))
     numbered.write.partitionBy("delivery").parquet(work.path("waiting"))
-    # An empty file makes sure of one batch, and so of the tables, even if there are no rows.
-    table.limit(0).write.parquet(work.path("arrived/start"))
 
-    upkeep = job(stream_folder(spark, work.path("arrived"), table.schema))
+    upkeep = job(stream_folder(spark, work.make("arrived"), table.schema))
     for number in range(deliveries):
         if work.exists(f"waiting/delivery={number}"):
             work.move(f"waiting/delivery={number}", f"arrived/{number}")
         upkeep.start(store).awaitTermination()
+    upkeep.ensure_tables(store)
 
 
 def replay_uploads(uploads: DataFrame, job: Job, store: Store, deliveries: int = DELIVERIES) -> None:
@@ -55,6 +54,7 @@ def replay_uploads(uploads: DataFrame, job: Job, store: Store, deliveries: int =
     for number in range(deliveries):
         inbox.restore_uploads(uploads.where(delivery_no == number), folder)
         upkeep.start(store).awaitTermination()
+    upkeep.ensure_tables(store)
 
 
 def _delivery_no(table: DataFrame, arrival: Column, deliveries: int) -> Column:

@@ -34,9 +34,20 @@ class Upkeep:
 
     def apply(self, store: Store, batch: DataFrame, batch_id: int) -> None:
         """Commit a batch's changes together with its number, so that a repeat is recognised."""
-        mark = f"last_batch.{self.name}"
-        if batch_id <= store.snapshot().marks.get(mark, -1):
-            return
-        with store.commit() as commit:
-            self.fold(batch, commit)
-            commit.marks[mark] = batch_id
+        last = store.snapshot().marks.get(self._mark, -1)
+        if batch_id < last:
+            raise RuntimeError(f"the checkpoint of {self.name} is older than its tables")
+        if batch_id > last:
+            with store.commit() as commit:
+                self.fold(batch, commit)
+                commit.marks[self._mark] = batch_id
+
+    def ensure_tables(self, store: Store) -> None:
+        """Create the tables, empty, if no batch has arrived yet."""
+        if self._mark not in store.snapshot().marks:
+            with store.commit() as commit:
+                self.fold(store.spark.createDataFrame([], self.stream.schema), commit)
+
+    @property
+    def _mark(self) -> str:
+        return f"last_batch.{self.name}"
