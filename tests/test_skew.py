@@ -52,7 +52,7 @@ def test_ties_share_a_position(table, scores):
     wanted = [
         (*row, 1 + [other[1] for other in rows].index(row[1])) for rows in by_group(scores) for row in rows
     ]
-    assert rows_of(ordered.shared_positions(table, ["team"], ["score"])) == wanted
+    assert rows_of(ordered.shared_positions(table, ["team"], ["score"], "bib")) == wanted
 
 
 @pytest.mark.usefixtures("as_if_large")

@@ -10,7 +10,7 @@ from velotally.operators.joins import attach
 from velotally.operators.roster import attach_person, attach_roster
 from velotally.operators.times import BY_TIME, classification_times
 from velotally.race_data import RaceData
-from velotally.schemas import CLASSIFICATION, FIELD, RACE, STAGE
+from velotally.schemas import CLASSIFICATION, FIELD, RACE, RESULT, STAGE
 from velotally.sources.scratch import reusable
 
 SCORING_PLACES = 10
@@ -33,8 +33,9 @@ def season_category_cube(df: DataFrame, *aggregates: Column) -> DataFrame:
 
 def best_places(results: DataFrame, roster: DataFrame, within: Sequence[str]) -> DataFrame:
     """Each person's lowest ``place`` within a stage or a field."""
-    placed = attach_person(results.where(F.col("place").isNotNull()), roster)
-    return placed.groupBy(*within, "uci_id").agg(F.min("place").alias("place"))
+    best = F.min("place").alias("place")
+    per_bib = results.dropna(subset="place").groupBy(*within, "bib").agg(best)
+    return attach_person(per_bib, roster).groupBy(*within, "uci_id").agg(best)
 
 
 def season_rider_ranking(data: RaceData, races: DataFrame) -> DataFrame:
@@ -50,7 +51,7 @@ def season_rider_ranking(data: RaceData, races: DataFrame) -> DataFrame:
             F.count_if(F.col("pos") == 1).alias("wins"),
         )
     )
-    ranked = ordered.shared_positions(people, table, [-F.col("points")])
+    ranked = ordered.shared_positions(people, table, [-F.col("points")], "uci_id")
     return ranked.select(*table, "uci_id", "pos", "points", "top_tens", "wins")
 
 
@@ -64,7 +65,7 @@ def team_medal_table(results: DataFrame, roster: DataFrame, races: DataFrame) ->
         .groupBy("season", "team")
         .agg(*(F.count_if(place == number).alias(name) for name, number in medals.items()))
     )
-    ranked = ordered.shared_positions(teams, ["season"], [-F.col(name) for name in medals])
+    ranked = ordered.shared_positions(teams, ["season"], [-F.col(name) for name in medals], "team")
     return ranked.select("season", "team", "pos", *medals)
 
 
@@ -81,10 +82,11 @@ def rider_careers(results: DataFrame, roster: DataFrame, races: DataFrame) -> Da
         "podiums": F.col("place").between(1, 3),
         "abandons": F.col("status") == "DNF",
     }
+    rides = results.groupBy(*RESULT).agg(*(F.bool_or(feat).alias(name) for name, feat in feats.items()))
     per_race = (
-        attach_person(results, roster)
+        attach_person(rides, roster)
         .groupBy("uci_id", *STAGE)
-        .agg(*(F.bool_or(feat).alias(name) for name, feat in feats.items()))
+        .agg(*(F.bool_or(name).alias(name) for name in feats))
         .groupBy("uci_id", *RACE)
         .agg(F.count("*").alias("stages"), *(F.count_if(name).alias(name) for name in feats))
     )

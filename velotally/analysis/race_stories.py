@@ -48,37 +48,36 @@ def _accumulate(steps: DataFrame, who: Sequence[str], sums: Sequence[str]) -> Da
 
 def stage_classification(results: DataFrame) -> DataFrame:
     """The finishers of each stage and category by laps and time. Ties share a position."""
-    ride = F.struct((-F.col("laps")).alias("behind"), "time_us", "laps")
-    finishers = finishes(results, "laps")
-    best_rides = finishers.groupBy(*FIELD, "bib").agg(F.min(ride).alias("ride"))
-    winners = finishers.groupBy(*FIELD).agg(F.min(ride).alias("winner"))
-    laps_down = F.col("winner.laps") - F.col("ride.laps")
-    return attach(ordered.shared_positions(best_rides, FIELD, ["ride"]), winners, FIELD).select(
-        *FIELD,
-        "bib",
-        "pos",
-        "ride.laps",
-        "ride.time_us",
-        laps_down.alias("laps_down"),
-        F.when(laps_down == 0, F.col("ride.time_us") - F.col("winner.time_us")).alias("gap_us"),
+    laps, time = F.col("laps"), F.col("time_us")
+    best_rides = (
+        finishes(results, "laps")
+        .groupBy(*FIELD, "bib")
+        .agg(F.max(laps).alias("laps"), F.min_by(time, F.struct(-laps, time)).alias("time_us"))
+    )
+    ranked = ordered.shared_positions(
+        best_rides, FIELD, [-laps, time], "bib", top_laps=ordered.first(laps), top_us=ordered.first(time)
     )
+    laps_down = F.col("top_laps") - laps
+    gap = F.when(laps_down == 0, time - F.col("top_us"))
+    return ranked.select(*FIELD, "bib", "pos", laps, time, laps_down.alias("laps_down"), gap.alias("gap_us"))
 
 
 def number_bunches(finishers: DataFrame, split_us: int = SECOND_US) -> DataFrame:
     """Add ``group_no`` to distinct finishes. A gap of more than ``split_us`` starts a new bunch.
 
-    The rider who opens a bunch also gets that ``gap_us``.
+    ``bunch_us`` is the time of the rider who opens the bunch, and only that rider has a ``gap_us``.
     """
     behind = {"ahead_us": ordered.previous(F.col("time_us"))}
     gap = F.col("time_us") - F.col("ahead_us")
-    gaps = ordered.running(finishers, SAME_LAP, BY_TIME, behind).withColumn(
-        "gap_us", F.when(gap > split_us, gap)
-    )
-    splits = {"splits": ordered.total(F.col("gap_us").isNotNull().cast("int"))}
+    opens = gap.isNull() | (gap > split_us)
+    bunch = {
+        "group_no": ordered.total(opens.cast("int")),
+        "bunch_us": ordered.highest(F.when(opens, F.col("time_us"))),
+    }
     return (
-        ordered.running(gaps.drop("ahead_us"), SAME_LAP, BY_TIME, splits)
-        .withColumn("group_no", (F.col("splits") + 1).cast("int"))
-        .drop("splits")
+        ordered.running(finishers, SAME_LAP, BY_TIME, behind, bunch)
+        .withColumns({"group_no": F.col("group_no").cast("int"), "gap_us": F.when(opens, gap)})
+        .drop(*behind)
     )
 
 
@@ -107,9 +106,9 @@ def standings_after_each_stage(data: RaceData, race_stages: DataFrame) -> DataFr
     )
     steps = (
         union_sources(ridden, credited)
-        .join(calendar, STAGE)
-        .groupBy(*RIDER, "stage_no", "last_stage_no")
+        .groupBy(*STAGE, "bib")
         .agg(F.sum("time_us").alias("time_us"), F.sum("results").alias("results"))
+        .join(calendar, STAGE)
     )
     categories = results.groupBy(*RIDER).agg(
         F.min(F.struct("stage", "category"))["category"].alias("category")

@@ -46,19 +46,20 @@ def reconcile_results_with_roster(results: DataFrame, roster: DataFrame) -> Data
         return F.col("entry").isNotNull() & (F.struct(*names) != entered)
 
     entries = latest_entries(roster, details).select(*RIDER, F.struct(*details).alias("entry"))
+    rows = F.col("rows")
+    variants = results.groupBy(*RESULT, *details).agg(F.count("*").alias("rows"))
     per_stage = (
-        attach(results, entries, RIDER, "left")
+        attach(variants, entries, RIDER, "left")
         .groupBy(*RESULT)
         .agg(
-            F.count("*").alias("rows"),
-            F.count_if(F.col("entry").isNull()).alias("unregistered"),
-            F.count_if(differs("category")).alias("category_differs"),
-            F.count_if(differs("first_name", "last_name")).alias("name_differs"),
+            F.sum(rows).alias("rows"),
+            F.sum(F.when(F.col("entry").isNull(), rows)).alias("unregistered"),
+            F.sum(F.when(differs("category"), rows)).alias("category_differs"),
+            F.sum(F.when(differs("first_name", "last_name"), rows)).alias("name_differs"),
             F.min("category").alias("least"),
             F.max("category").alias("greatest"),
         )
     )
-    rows = F.col("rows")
     problems = {
         **{name: F.sum(name) for name in ("unregistered", "category_differs", "name_differs")},
         "repeated_stage": F.sum(F.when(rows > 1, rows)),
@@ -128,15 +129,15 @@ def ineligible_placings(placings: DataFrame, results: DataFrame, roster: DataFra
 def place_time_conflicts(results: DataFrame) -> DataFrame:
     """Finishers whom the judges placed directly behind a slower rider on the same lap."""
     same_lap = [*FIELD, "laps"]
-    placed = finishes(results, "place", "laps").select(*FIELD, "bib", "place", "laps", "time_us")
+    columns = [*FIELD, "bib", "place", "laps", "time_us"]
+    placed = finishes(results, "place", "laps").select(*columns)
     slowest = placed.groupBy(*same_lap, "place").agg(F.max("time_us").alias("slowest"))
     ahead = F.struct(F.col("place").alias("ahead_place"), F.col("slowest").alias("ahead_time_us"))
     neighbours = ordered.running(slowest, same_lap, ["place"], {"ahead": ordered.previous(ahead)})
     return (
-        attach(placed, neighbours.drop("slowest"), [*same_lap, "place"])
+        attach(placed.distinct(), neighbours.drop("slowest"), [*same_lap, "place"])
         .where(F.col("time_us") < F.col("ahead.ahead_time_us"))
-        .select(*placed.columns, "ahead.*")
-        .distinct()
+        .select(*columns, "ahead.*")
     )
 
 

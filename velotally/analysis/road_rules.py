@@ -134,10 +134,9 @@ def _official_times(finishers: DataFrame, road: RoadRules) -> DataFrame:
     measured = attach(finishers, winners, FIELD).withColumn(
         "laps", F.coalesce("laps", "best_laps", F.lit(0))
     )
-    bunch = [*SAME_LAP, "group_no"]
-    bunched = materialize(number_bunches(_in_judged_order(measured), road.bunch_gap_s * SECOND_US))
-    heads = bunched.groupBy(*bunch).agg(F.min("time_us").alias("time_us"))
-    charged = times.lap_adjust(attach(bunched.withColumnRenamed("time_us", "own_us"), heads, bunch))
+    bunched = number_bunches(_in_judged_order(measured), road.bunch_gap_s * SECOND_US)
+    on_bunch_time = bunched.withColumns({"own_us": F.col("time_us"), "time_us": F.col("bunch_us")})
+    charged = materialize(times.lap_adjust(on_bunch_time))
     timed = charged.withColumns(
         {
             "time_us": floor_div(F.col("adjusted_us"), SECOND_US) * SECOND_US,

@@ -26,7 +26,8 @@ def skipped_result_rows(
         .agg(F.min("row_no").alias("first_heading"))
     )
     listed_files = race_stages.select(*FILE, F.lit(True).alias("listed")).distinct()
-    numbered = results.where((F.col("col_no") == BIB_COLUMN) & matches(text, " *[0-9]+ *"))
+    is_number = (F.col("col_no") == BIB_COLUMN) & matches(text, " *[0-9]+ *")
+    numbered = results.where(is_number).select(*SHEET, "row_no", "cell_text").distinct()
     reason = (
         F.when(F.col("listed").isNull(), "unlisted_file")
         .when(~(F.col("first_heading") <= F.col("row_no")).eqNullSafe(True), "no_heading_above")
@@ -34,11 +35,8 @@ def skipped_result_rows(
         .when(F.trim(text) != text, "padded_bib")
     )
     placed = attach(attach(numbered, listed_files, FILE, "left"), first_headings, SHEET, "left")
-    return (
-        placed.select(*SHEET, "row_no", text.alias("bib_text"), reason.alias("reason"))
-        .where(F.col("reason").isNotNull())
-        .distinct()
-    )
+    judged = placed.select(*SHEET, "row_no", text.alias("bib_text"), reason.alias("reason"))
+    return judged.dropna(subset="reason")
 
 
 def header_cells(cells: DataFrame) -> DataFrame:

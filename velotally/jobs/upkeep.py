@@ -71,11 +71,19 @@ def add_stages(results: DataFrame, store: Store, rules: Rules = DEFAULT_RULES) -
     ``counted_stages`` remembers what is in the totals, so a stage offered twice counts once.
     """
     touched = races_in(results)
+    rides = (
+        penalize_missing_time(results, rules)
+        .groupBy(*RESULT)
+        .agg(F.count("*").alias("results"), F.sum("time_us").alias("total_us"))
+    )
     with store.commit() as commit:
-        counted = touched(commit.read("counted_stages", like=results.select(*STAGE)))
-        fresh = penalize_missing_time(results.join(counted, STAGE, "left_anti"), rules)
-        added = fresh.groupBy(*RIDER).agg(
-            F.count("*").alias("results"), F.sum("time_us").alias("total_us")
+        stages = results.select(*STAGE).distinct()
+        counted = touched(commit.read("counted_stages", like=stages))
+        fresh = commit.append("counted_stages", stages.join(counted, STAGE, "left_anti"))
+        added = (
+            rides.join(fresh, STAGE, "left_semi")
+            .groupBy(*RIDER)
+            .agg(F.sum("results").alias("results"), F.sum("total_us").alias("total_us"))
         )
         before = touched(commit.read("rider_totals", like=added)).select(
             *RIDER, F.col("results").alias("previous_results"), F.col("total_us").alias("previous_us")
@@ -88,7 +96,6 @@ def add_stages(results: DataFrame, store: Store, rules: Rules = DEFAULT_RULES) -
             F.lit(commit.version).alias("changed_in"),
         )
         commit.upsert("rider_totals", totals, RIDER)
-        commit.append("counted_stages", fresh.select(*STAGE).distinct())
 
 
 def total_changes(store: Store, since_version: int) -> DataFrame:

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.linalg import Matrices
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,8 +48,12 @@ def predict_abandons(
     rows = _with_track_records(rows, priors, mean)
     probability, weights = F.lit(mean), {}
     if 0 < mean < 1:
-        features = {key: logit(F.col(f"{key}_record")) for key in priors}
-        score, weights = fit_linear(LogisticRegression(regParam=1e-3), rows.where("known"), features)
+        features = {key: logit(F.col(f"{key}_record")) - logit(F.lit(mean)) for key in priors}
+        # Leaving a race out tilts a big group's record against that race's own outcome. A negative
+        # weight could only be learning that tilt.
+        no_negatives = Matrices.dense(1, len(features), [0.0] * len(features))
+        regression = LogisticRegression(regParam=1e-3, lowerBoundsOnCoefficients=no_negatives)
+        score, weights = fit_linear(regression, rows.where("known"), features)
         probability = logistic(score)
 
     coming = rows.where(~F.col("known")).withColumn("probability", probability)
@@ -70,7 +75,7 @@ def predict_stage_rank(
     """The share of the field expected ahead of each rider from a season on, by linear regression."""
     places = results.dropna(subset="place").groupBy(*FIELD, "bib").agg(F.min("place").alias("place"))
     sizes = places.groupBy(*FIELD).agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    shares = attach(ordered.shared_positions(places, FIELD, ["place"]), sizes, FIELD).select(
+    shares = attach(ordered.shared_positions(places, FIELD, ["place"], "bib"), sizes, FIELD).select(
         *FIELD, "bib", ((F.col("pos") - 1) / (F.col("size") - 1)).alias("label")
     )
     rows, mean = _examples(shares, roster, races, from_season, default=0.5)

@@ -114,11 +114,10 @@ def rider_pace_ratings(
     that needs one pass per iteration. No log rating ends up further off than ``tolerance``.
     """
     timed = finishes(results).where((F.col("laps") > 0) & (F.col("time_us") > 0))
-    rides = materialize(
-        attach_person(timed, roster)
-        .groupBy(*FIELD, *PERSON)
-        .agg(F.count("*").alias("rides"), F.sum(F.log(F.col("time_us") / F.col("laps"))).alias("pace"))
+    per_bib = timed.groupBy(*FIELD, "bib").agg(
+        F.count("*").alias("rides"), F.sum(F.log(F.col("time_us") / F.col("laps"))).alias("pace")
     )
+    rides = materialize(attach_person(per_bib, roster).drop("bib"))
 
     def course_means(amounts: DataFrame, amount: Column) -> DataFrame:
         """Per person and course, their rides times the course's mean of an amount."""

@@ -33,7 +33,7 @@ def rider_rates(
         ),
     )
     return (
-        attach_person(events, roster)
+        attach_person(events.distinct(), roster)
         .groupBy("uci_id", *STAGE)
         .agg(*(F.bool_or(name).alias(name) for name in ("rode", *RATES)))
         .where("rode")

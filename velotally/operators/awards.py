@@ -27,16 +27,19 @@ def match_awards(
 def earned_credits(
     schedule: DataFrame, placings: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Per placing and award type, the summed ``credit`` and the number of ``awards`` behind it.
+    """Per distinct placing and award type, the summed ``credit`` and the number of ``awards``.
 
-    The schedule is summed first, so rows that are repeated on both sides are never multiplied.
+    Both sides are counted before they meet, so repeated rows are multiplied as numbers and never
+    paired one by one.
     """
     offers = (
         schedule.where(F.col("award_type").isNotNull())
         .groupBy(*SLOT, "award_type")
         .agg(F.sum("credit").alias("credit"), F.count("*").alias("awards"))
     )
-    return match_awards(offers, placings, rules)
+    entries = placings.groupBy(*SLOT, "award_type", "bib").agg(F.count("*").alias("entries"))
+    amounts = {name: F.col(name) * F.col("entries") for name in ("credit", "awards")}
+    return match_awards(offers, entries, rules).withColumns(amounts).drop("entries")
 
 
 def filter_bonus_type(awards: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

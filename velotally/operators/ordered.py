@@ -4,11 +4,12 @@ A window function sends each group to one task. That suits a club race but not a
 whose single classification may hold a third of all rows. Here a group that is too long for one
 task is cut into consecutive slices along its sort order:
 
-1. a sample of the sort keys gives the cuts, and only long groups get any;
-2. every slice is numbered, summed or compared on its own, in parallel;
-3. one summary row per slice carries counts, sums and edge values over to its neighbours.
+1. a count finds the long groups, and all others take an ordinary window;
+2. Spark's range partitioning deals the rows of the long groups into slices;
+3. every slice is numbered, summed or compared on its own, in parallel;
+4. one summary row per slice carries counts, sums and edge values over to its neighbours.
 
-The cuts decide only how evenly the work is shared. Results are exact wherever they fall.
+Where the cuts fall decides only how evenly the work is shared. Results are always exact.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -16,15 +17,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from velotally.operators.joins import attach
-from velotally.sources.scratch import fits_one_task, materialize
+from velotally.sources.scratch import checkpoint, fits_one_task, materialize
 
 # The session setting for the rows per slice, and its default.
 SLICE_ROWS, _DEFAULT_SLICE_ROWS = "spark.velotally.sliceRows", "250000"
-MAX_CUTS = 16_384
-_SAMPLES_PER_CUT = 16
+MAX_SLICES = 20_000
 
 Order = Sequence[str | Column]
 
@@ -71,6 +69,16 @@ def total(value: Column) -> Measure:
     )
 
 
+def highest(value: Column) -> Measure:
+    """The greatest value up to and including the row."""
+    return Measure(
+        local=lambda window: F.max(value).over(window.rowsBetween(Window.unboundedPreceding, 0)),
+        summary=lambda key: F.max(value),
+        gather=F.max,
+        merge=F.greatest,
+    )
+
+
 def first(value: Column) -> Measure:
     """A non-null value as it is in the group's first row."""
     return Measure(
@@ -103,47 +111,69 @@ def following(value: Column) -> Measure:
 
 
 def running(
-    df: DataFrame,
-    groups: Sequence[str],
-    order: Order,
-    measures: Mapping[str, Measure],
-    live: bool = False,
+    df: DataFrame, groups: Sequence[str], order: Order, *passes: Mapping[str, Measure]
 ) -> DataFrame:
-    """Add one column per measure, taken along each group.
+    """Add one column per measure, taken along each group. A pass may use the columns of earlier ones.
 
     ``order`` is ascending with nulls first, so negate a score to rank it from the top. It must
-    tell the rows of a group apart. A large input is computed once and then read back, unless the
-    result must stay a ``live`` view of its tables.
+    tell the rows of a group apart. Unless the input is small, it is computed now and read back.
     """
-    if not fits_one_task(df):
-        df = df if live else materialize(df)
-        keyed = df.withColumn("_key", _sort_key(groups, order))
-        cuts = _cuts(keyed.select("_key"))
-        if cuts is not None:
-            return _by_slices(keyed, groups, cuts, measures)
-    window = Window.partitionBy(*groups).orderBy(*order)
-    return df.withColumns({name: measure.local(window) for name, measure in measures.items()})
+    if fits_one_task(df):
+        return _in_one_window(df, groups, order, passes)
+    grouped = materialize(df).withColumn("_group", F.struct(*groups))
+    wanted = int(df.sparkSession.conf.get(SLICE_ROWS, _DEFAULT_SLICE_ROWS))
+    slice_rows = max(wanted, grouped.count() // MAX_SLICES + 1)
+    long_groups, found = checkpoint(
+        grouped.groupBy(*groups).count().where(F.col("count") > slice_rows), rows=F.sum("count")
+    )
+    if not found["rows"]:
+        return _in_one_window(grouped.drop("_group"), groups, order, passes)
+
+    # Slices grow with the input so that there are never more than MAX_SLICES of them, nor more
+    # long groups than that. This bounds both broadcasts.
+    long_keys = F.broadcast(long_groups.select(F.struct(*groups).alias("_group")))
+    short = _in_one_window(grouped.join(long_keys, "_group", "left_anti"), groups, order, passes)
+    long = materialize(
+        grouped.join(long_keys, "_group", "left_semi")
+        .drop("_group")
+        .repartitionByRange(found["rows"] // slice_rows + 1, *groups, *order)
+        .withColumn("_slice", F.spark_partition_id())
+    )
+    for measures in passes:
+        long = _by_slices(long, groups, order, measures, ship=F.broadcast)
+    return short.drop("_group").unionByName(long.drop("_slice"))
 
 
 def positions(
-    df: DataFrame, groups: Sequence[str], order: Order, name: str = "pos", live: bool = False
+    df: DataFrame,
+    groups: Sequence[str],
+    order: Order,
+    name: str = "pos",
+    slice_by: Column | None = None,
 ) -> DataFrame:
-    """Number the rows of each group from 1. No two rows get the same position."""
-    return running(df, groups, order, {name: row_number()}, live)
+    """Number the rows of each group from 1. No two rows get the same position.
+
+    ``slice_by`` is a number that never falls along ``order``, such as a time in whole minutes.
+    It cuts the groups without a look at the data, for a view that must not compute anything yet.
+    """
+    if slice_by is None:
+        return running(df, groups, order, {name: row_number()})
+    sliced = df.withColumn("_slice", slice_by)
+    return _by_slices(sliced, groups, order, {name: row_number()}).drop("_slice")
 
 
-def shared_positions(df: DataFrame, groups: Sequence[str], order: Order) -> DataFrame:
-    """Add ``pos``: 1 plus the number of the group's rows that are strictly ahead.
+def shared_positions(
+    df: DataFrame, groups: Sequence[str], order: Order, entrant: str, **measures: Measure
+) -> DataFrame:
+    """Add ``pos``, 1 plus the number of the group's rows that are strictly ahead, and ``measures``.
 
-    Tied rows are counted before they are ranked, so even a whole field on one time is spread out.
+    Tied rows are lined up by ``entrant``, so even a whole field on one time can be sliced.
     """
-    if fits_one_task(df):
-        return df.withColumn("pos", F.rank().over(Window.partitionBy(*groups).orderBy(*order)))
-    scored = materialize(df).withColumn("_tie", _sort_key(groups, order))
-    ties = scored.groupBy("_tie").agg(F.count("*").alias("tied")).select("*", "_tie.group.*")
-    ranked = running(ties, groups, ["_tie.order"], {"through": total(F.col("tied"))})
-    pos = (F.col("through") - F.col("tied") + 1).cast("int")
-    return attach(scored, ranked.select("_tie", pos.alias("pos")), ["_tie"]).drop("_tie")
+    score = _as_struct(order)
+    lined_up = {"_row": row_number(), "_ahead": previous(score), **measures}
+    opens_tie = F.when(~score.eqNullSafe(F.col("_ahead")), F.col("_row"))
+    ranked = running(df, groups, [*order, entrant], lined_up, {"pos": highest(opens_tie)})
+    return ranked.drop("_row", "_ahead")
 
 
 def leading(
@@ -172,71 +202,41 @@ def _as_struct(order: Order) -> Column:
     return F.struct(*(column.alias(f"by_{index}") for index, column in enumerate(columns)))
 
 
-def _sort_key(groups: Sequence[str], order: Order) -> Column:
-    return F.struct(F.struct(*groups).alias("group"), _as_struct(order).alias("order"))
-
-
-def _cuts(keys: DataFrame) -> Column | None:
-    """A sorted constant array of at most ``MAX_CUTS`` keys, or None if no group is long."""
-    rows = keys.count()
-    wanted = int(keys.sparkSession.conf.get(SLICE_ROWS, _DEFAULT_SLICE_ROWS))
-    slice_rows = max(wanted, rows // MAX_CUTS + 1)
-    if rows <= slice_rows:
-        return None
-    step = min(_SAMPLES_PER_CUT, slice_rows)
-    in_group = F.row_number().over(Window.partitionBy("_key.group").orderBy("_key"))
-    chosen = (
-        keys.sample(step / slice_rows, seed=1)
-        .withColumn("in_group", in_group)
-        .where(F.col("in_group") % step == 0)
-        .limit(MAX_CUTS)
-    )
-    found, text = chosen.agg(F.count("*"), F.to_json(F.collect_list("_key"))).first()
-    if not found:
-        return None
-    return F.sort_array(F.from_json(F.lit(text), ArrayType(keys.schema["_key"].dataType)))
-
-
-def _cuts_below(cuts: Column, key: Column) -> Column:
-    """How many cuts are less than the key, by binary search."""
-    steps = F.lit([1 << bit for bit in reversed(range(MAX_CUTS.bit_length()))])
-
-    def advance(below: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, below + step - 1) < key, below + step).otherwise(below)
-
-    return F.aggregate(steps, F.lit(0), advance)
+def _in_one_window(
+    df: DataFrame, groups: Sequence[str], order: Order, passes: Sequence[Mapping[str, Measure]]
+) -> DataFrame:
+    window = Window.partitionBy(*groups).orderBy(*order)
+    for measures in passes:
+        df = df.withColumns({name: measure.local(window) for name, measure in measures.items()})
+    return df
 
 
 def _by_slices(
-    keyed: DataFrame, groups: Sequence[str], cuts: Column, measures: Mapping[str, Measure]
+    sliced: DataFrame,
+    groups: Sequence[str],
+    order: Order,
+    measures: Mapping[str, Measure],
+    ship: Callable[[DataFrame], DataFrame] = lambda carried: carried,
 ) -> DataFrame:
-    key, slice_no = F.col("_key"), F.col("_slice")
-    sliced = keyed.withColumns({"_group": key["group"], "_slice": _cuts_below(cuts, key)})
-
-    # Only a group that a cut runs through has anything to carry. Each slice lies between two
-    # cuts, so there are at most 2 * MAX_CUTS summaries and they are safe to broadcast.
-    is_cut = F.col("_group").isin(F.get(cuts, slice_no - 1)["group"], F.get(cuts, slice_no)["group"])
-    summaries = (
-        sliced.where(is_cut)
-        .groupBy("_group", "_slice")
-        .agg(*(measure.summary(key).alias(name) for name, measure in measures.items()))
+    piece, slice_no, key = [*groups, "_slice"], F.col("_slice"), _as_struct(order)
+    summaries = sliced.groupBy(*piece).agg(
+        *(measure.summary(key).alias(name) for name, measure in measures.items())
     )
 
     def from_other_slices(name: str, measure: Measure) -> Column:
-        along = Window.partitionBy("_group").orderBy(-slice_no if measure.ahead else slice_no)
+        along = Window.partitionBy(*groups).orderBy(-slice_no if measure.ahead else slice_no)
         others = along.rowsBetween(Window.unboundedPreceding, -1)
         return measure.gather(F.col(name)).over(others).alias(name)
 
     carry = F.struct(*(from_other_slices(name, measure) for name, measure in measures.items()))
-    carried = summaries.select("_group", "_slice", carry.alias("_carry"))
-
-    window = Window.partitionBy(*groups, "_slice").orderBy("_key.order")
+    carried = summaries.select(F.struct(*piece).alias("_piece"), carry.alias("_carry"))
+    window = Window.partitionBy(*piece).orderBy(*order)
     values = {
         name: measure.merge(measure.local(window), F.col("_carry")[name])
         for name, measure in measures.items()
     }
     return (
-        sliced.join(F.broadcast(carried), ["_group", "_slice"], "left")
+        sliced.join(ship(carried), F.struct(*piece) == F.col("_piece"), "left")
         .withColumns(values)
-        .drop("_key", "_group", "_slice", "_carry")
+        .drop("_piece", "_carry")
     )

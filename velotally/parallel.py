@@ -1,10 +1,10 @@
-"""Overlapping Spark actions that do not depend on each other."""
+"""Keeping all executors busy where Spark by itself would not."""
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
@@ -17,3 +17,11 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
+
+
+def over_all_tasks(df: DataFrame, *keys: str | Column) -> DataFrame:
+    """Partition by keys before writing many small files.
+
+    Adaptive execution would merge the partitions by their bytes, but here the cost is per file.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

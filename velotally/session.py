@@ -9,6 +9,8 @@ _DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even if the step after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Result rows are narrow, so 64 MB of them is already millions.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Workbooks are a few kilobytes each. At the default of 4 MB a task would get only 32 of them.
     "spark.sql.files.openCostInBytes": "256k",
     # Iterations and stream batches repeat their plans, so keep the code compiled for them.

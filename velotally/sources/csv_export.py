@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from velotally.parallel import over_all_tasks
+
 # RFC 4180 quoting. A fixed line end keeps the parser from rewriting those inside a field.
 _DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
 
@@ -17,7 +19,7 @@ def partitioned_export(
 
     A single file has a single writer, whose sort spills to disk if the group is large.
     """
-    in_order = df.repartition(*groups).sortWithinPartitions(*groups, *order)
+    in_order = over_all_tasks(df, *groups).sortWithinPartitions(*groups, *order)
     writer = in_order.write.mode("append").partitionBy(*groups).options(**_DIALECT)
     writer.options(
         ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, maxRecordsPerFile=0

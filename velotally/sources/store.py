@@ -142,9 +142,6 @@ class Commit(Snapshot):
 
     def _write(self, purpose: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         name = self.new_folder(purpose)
-        if partition_by:
-            # Few files per partition, while an oversized partition is still split over tasks.
-            rows = rows.hint("rebalance", *partition_by)
         rows.write.partitionBy(*partition_by).parquet(self._folder.path(name))
         return name
 
@@ -166,7 +163,8 @@ class Commit(Snapshot):
                 (self._write("superseded_keys", keys.select(*key).distinct()), list(key))
                 for key, keys in self._superseded(schema, recent).items()
             ]
-            rows = self._write(table, self._resolve(schema, recent), partition_by)
+            merged = self._resolve(schema, recent).hint("rebalance", *partition_by)
+            rows = self._write(table, merged, partition_by)
             parts[-FOLD_PARTS:] = [Part(rows, gone, recent[0].generation + 1)]
         return self._load(part.rows, schema)
 

@@ -13,6 +13,7 @@ import zlib
 from collections.abc import Iterator, Sequence
 from decimal import ROUND_HALF_UP, Decimal
 from itertools import islice
+from string import digits
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -28,6 +29,7 @@ from velotally.sources.scratch import materialize
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _BATCH_CELLS = 50_000
+_BLOCK_BYTES = 1 << 16
 _SCANNED = pa.schema(
     {
         "sheet_idx": pa.int32(),
@@ -108,7 +110,7 @@ def workbook_cells(content: bytes) -> Iterator[tuple[int, str, int, int, str | N
         book = dict(_links(package, "").values())["officeDocument"]
         links = _links(package, book)
         parts = dict(links.values())
-        strings = [_text(item) for item in _elements(package, parts.get("sharedStrings"), "si")]
+        strings = list(map(_text, _children(package, parts.get("sharedStrings"), "{*}sst")))
         clock_styles = _clock_styles(package, parts.get("styles"))
         tabs = ElementTree.fromstring(package.read(book)).findall("{*}sheets/{*}sheet")
         if not tabs:
@@ -138,25 +140,35 @@ def _links(package: zipfile.ZipFile, part: str) -> dict[str, tuple[str, str]]:
     }
 
 
-def _elements(package: zipfile.ZipFile, part: str | None, name: str) -> Iterator:
-    """Stream the elements of one name from a part, freeing each after use."""
+def _children(package: zipfile.ZipFile, part: str | None, path: str) -> Iterator:
+    """Stream the children of one element of a part, holding only a block of them in memory."""
     if part is None:
         return
-    suffix = "}" + name
+    builder = ElementTree.TreeBuilder()
+    document = builder.start("document", {})
+    parser = ElementTree.XMLParser(target=builder)
     with package.open(part) as stream:
-        for _, element in ElementTree.iterparse(stream):
-            if element.tag.endswith(suffix):
-                yield element
-                element.clear()
+        while block := stream.read(_BLOCK_BYTES):
+            parser.feed(block)
+            if (parent := document.find(path)) is not None:
+                # The last child may still be growing.
+                yield from parent[:-1]
+                del parent[:-1]
+    parser.close()
+    yield from document.iterfind(f"{path}/*")
 
 
 def _text(item: ElementTree.Element) -> str:
     """A string item's characters: its own text or its runs, but no phonetic hints."""
-    pieces = []
+    text = ""
     for child in item:
-        nodes = child if child.tag.endswith("}r") else (child,)
-        pieces += [node.text or "" for node in nodes if node.tag.endswith("}t")]
-    return _ESCAPED_CHARACTER.sub(lambda found: chr(int(found[1], 16)), "".join(pieces))
+        if child.tag.endswith("}t"):
+            text += child.text or ""
+        elif child.tag.endswith("}r"):
+            text += child.findtext("{*}t", "")
+    if "_x" in text:
+        return _ESCAPED_CHARACTER.sub(lambda found: chr(int(found[1], 16)), text)
+    return text
 
 
 def _clock_styles(package: zipfile.ZipFile, part: str | None) -> set[str]:
@@ -179,11 +191,11 @@ def _sheet_cells(
     package: zipfile.ZipFile, part: str, strings: list[str], clock_styles: set[str]
 ) -> Iterator[tuple[int, int, str, str]]:
     row_no = 0
-    for row in _elements(package, part, "row"):
+    for row in _children(package, part, "*/{*}sheetData"):
         namespace = row.tag.removesuffix("row")
         row_no, col_no = int(row.get("r") or row_no + 1), 0
         for cell in row.findall(namespace + "c"):
-            col_no = _column_no(cell.get("r", "")) or col_no + 1
+            col_no = _column_no(cell.get("r", "").rstrip(digits)) or col_no + 1
             if not (0 < row_no <= _MAX_POSITION and 0 < col_no <= _MAX_POSITION):
                 raise ValueError(f"{part} has a cell outside the sheet")
             kind, stored = cell.get("t", "n"), cell.findtext(namespace + "v")
@@ -201,14 +213,16 @@ def _sheet_cells(
                 yield row_no, col_no, _number_text(stored), "number"
 
 
-def _column_no(address: str) -> int:
+def _column_no(letters: str) -> int:
     number = 0
-    for letter in address.rstrip("0123456789"):
+    for letter in letters:
         number = number * 26 + ord(letter) - ord("A") + 1
     return number
 
 
 def _number_text(stored: str) -> str:
+    if stored.isdecimal():
+        return str(int(stored))
     number = Decimal(stored)
     is_whole = number.is_finite() and number.adjusted() <= 308 and number == number.to_integral()
     return str(int(number)) if is_whole else stored

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from velotally.functions.arithmetic import floor_div
 from velotally.functions.durations import MINUTE_US, period_no, utc_date
 from velotally.operators.feed import SEND_ORDER, WITHDRAWN
 from velotally.operators.joins import RowFilter, attach, races_in, rows_matching
@@ -17,22 +18,24 @@ SILENCE_US = 15 * MINUTE_US
 ANSWER_US = 30 * MINUTE_US
 ANSWERS = ("confirmed", "corrected", WITHDRAWN)
 APPROVED = "Ja"
+IDS_PER_FILE = 2_000_000
 
 
 def _delay_us():
     return F.unix_micros("received_at") - F.unix_micros("sent_at")
 
 
-def _append_unseen(
-    messages: DataFrame, commit: Commit, table: str, narrow: RowFilter, **options
-) -> DataFrame:
-    """Store, and return, the messages that the table does not hold yet.
+def _unseen(messages: DataFrame, commit: Commit, table: str, narrow: RowFilter) -> DataFrame:
+    """The distinct messages that a table does not hold yet.
 
     A redelivery is an exact copy, so ``narrow`` may limit the search by any of its columns.
     """
     seen = narrow(commit.read(table, like=messages))
-    unseen = messages.distinct().join(seen, "msg_id", "left_anti")
-    return commit.append(table, unseen.select(*messages.columns), **options)
+    return messages.distinct().join(seen, "msg_id", "left_anti")
+
+
+def _append_unseen(messages: DataFrame, commit: Commit, table: str, narrow: RowFilter) -> DataFrame:
+    return commit.append(table, _unseen(messages, commit, table, narrow))
 
 
 def keep_feed_archive(feed: DataFrame) -> Upkeep:
@@ -49,8 +52,10 @@ def keep_feed_archive(feed: DataFrame) -> Upkeep:
     )
 
     def fold(batch: DataFrame, commit: Commit) -> None:
-        same_days = rows_matching(batch, "sent_date")
-        _append_unseen(batch, commit, "feed_archive", same_days, partition_by=["sent_date"])
+        unseen = _unseen(batch, commit, "feed_archive", rows_matching(batch, "sent_date"))
+        # A quiet day becomes one file, and a busy one is split by ranges of ids.
+        files = over_all_tasks(unseen, "sent_date", floor_div(F.col("msg_id"), IDS_PER_FILE))
+        commit.append("feed_archive", files, partition_by=["sent_date"])
 
     return Upkeep("feed_archive", messages, fold)
 
