@@ -2,14 +2,17 @@
 
 import random
 from itertools import accumulate, groupby
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import configured, frame, plan_of, rows_of
+from velotally.analysis.careers import top_ten_rivalries
 from velotally.operators import joins, ordered
 from velotally.operators.components import connected_components
-from velotally.sources.scratch import CHECKPOINT_DIR, ONE_TASK_BYTES, fits_one_task, materialize
+from velotally.sources.scratch import CHECKPOINT_DIR, ONE_TASK_BYTES, fits_one_task, materialize, scratch_scope
 
 
 @pytest.fixture(scope="module")
@@ -96,7 +99,7 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, mass_event):
     assert "skew=true" not in plan_of(plain)
 
 
-@pytest.mark.parametrize("races", [0, 3, joins.MAX_LISTED_VALUES + 1])
+@pytest.mark.parametrize("races", [0, 3, joins.MAX_LISTED_RACES + 1])
 def test_narrowing_to_races_works_for_any_number_of_them(spark, races):
     narrow = joins.races_in(spark.range(races).toDF("race_id"))
     assert narrow(spark.range(-5, 2000).toDF("race_id")).count() == races
@@ -115,6 +118,26 @@ def test_intermediate_tables_go_to_the_shared_checkpoint_folder(spark, tmp_path)
     assert files and all(str(tmp_path) in name for name in files)
 
 
+def test_a_scratch_scope_removes_only_what_was_made_inside_it(spark):
+    before = materialize(spark.range(3))
+    with scratch_scope():
+        inside = materialize(spark.range(3))
+    after = materialize(spark.range(3))
+    still_there = [Path(urlparse(df.inputFiles()[0]).path).exists() for df in (before, inside, after)]
+    assert still_there == [True, False, True]
+
+
+def test_rivals_are_found_without_pairing_a_huge_dead_heat(spark):
+    # Pairing the 200,000 joint winners of race 1 would take twenty billion rows.
+    entries = spark.sql(
+        """SELECT 1L AS race_id, id AS bib, 1 AS place FROM range(200000)
+           UNION ALL SELECT 2 + id DIV 2, id, CAST(1 + id % 2 AS INT) FROM range(200000)"""
+    ).withColumns({"stage": F.lit("A"), "category": F.lit("Elite"), "entry_id": F.col("bib")})
+    roster = entries.withColumn("uci_id", F.format_string("%06d", "bib"))
+    records = top_ten_rivalries(entries, roster).groupBy("meetings", "races", "a_ahead", "b_ahead").count()
+    assert rows_of(records) == [(2, 2, 1, 0, 100_000)]
+
+
 def test_components_of_a_long_chain_a_hub_and_a_loop(spark):
     chain = random.Random(5).sample(range(200), 200)
     links = [*zip(chain, chain[1:]), *((999, spoke) for spoke in range(500, 700)), (800, 800)]

@@ -80,7 +80,7 @@ def test_a_file_that_is_damaged_anywhere_gives_no_cells(spark, store):
 def test_tab_names_are_legal_and_unique(titles):
     names = []
     for title in titles * 2:
-        names.append(tab_name(title, names))
+        names.append(tab_name(title, {name.lower() for name in names}))
     assert len({name.lower() for name in names} - {"history"}) == len(names)
     for name in names:
         assert 0 < len(name.encode("utf-16-le")) <= 62

@@ -11,7 +11,7 @@ from velotally.operators.roster import attach_person, attach_roster
 from velotally.operators.times import BY_TIME, classification_times
 from velotally.race_data import RaceData
 from velotally.schemas import CLASSIFICATION, FIELD, RACE, RESULT, STAGE
-from velotally.sources.scratch import reusable
+from velotally.sources.scratch import materialize, reusable
 
 SCORING_PLACES = 10
 FORM_DAYS = 365
@@ -128,19 +128,27 @@ def rider_form(results: DataFrame, roster: DataFrame, race_stages: DataFrame) ->
 def top_ten_rivalries(results: DataFrame, roster: DataFrame) -> DataFrame:
     """Head-to-head records of people who met in a stage's top ten in at least two races.
 
-    Only top-ten finishers are paired, about 45 pairs per field of any size, and only those who
-    reached a top ten in two races, since nobody else can have a rival.
+    A top ten has 45 pairs, but nothing limits ties. So each person's most crowded race is left
+    out of the pairing: rivals share two races, hence also a less crowded one. For the pairs found
+    that way, the races left out are then simply looked up.
     """
-    top = best_places(results.where(F.col("place").between(1, SCORING_PLACES)), roster, FIELD)
-    regulars = top.groupBy("uci_id").agg((F.min("race_id") < F.max("race_id")).alias("regular"))
-    contenders = reusable(attach(top, regulars.where("regular"), ["uci_id"], "left_semi"))
+    top = reusable(best_places(results.where(F.col("place").between(1, SCORING_PLACES)), roster, FIELD))
+    crowds = attach(top, top.groupBy(*RACE).count(), RACE)
+    left_out = crowds.groupBy("uci_id").agg(F.max(F.struct("count", "race_id"))["race_id"].alias("skips"))
+    finishes = materialize(attach(top, left_out, ["uci_id"]).withColumnRenamed("uci_id", "uci"))
     one, other = (
-        contenders.withColumnsRenamed({"uci_id": f"uci_{side}", "place": f"place_{side}"})
+        finishes.withColumnsRenamed({name: f"{name}_{side}" for name in ("uci", "place", "skips")})
         for side in "ab"
     )
-    return (
-        one.join(other, FIELD)
+    paired = (
+        one.where(F.col("race_id") != F.col("skips_a"))
+        .join(other.where(F.col("race_id") != F.col("skips_b")), FIELD)
         .where(F.col("uci_a") < F.col("uci_b"))
+    )
+    open_races = paired.select("uci_a", "uci_b", F.explode(F.array("skips_a", "skips_b")).alias("race_id"))
+    looked_up = open_races.distinct().join(one, ["uci_a", *RACE]).join(other, ["uci_b", *FIELD])
+    return (
+        paired.unionByName(looked_up)
         .groupBy("uci_a", "uci_b")
         .agg(
             F.count("*").alias("meetings"),

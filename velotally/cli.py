@@ -48,7 +48,8 @@ class Invocation:
         """The tables to score: those of ``--archive`` if given, or else the loaded ones."""
         if self.archive:
             return read_race_data(self.spark, self.archive, self.setup.rules)
-        return run.stored_race_data(self.store, self.setup.rules)
+        loaded = getattr(self.args, "loaded", None) or self.args.output
+        return run.stored_race_data(Store(self.spark, loaded), self.setup.rules)
 
     def feed(self) -> DataFrame:
         return stream_folder(self.spark, self.args.input, RESULT_FEED)
@@ -212,6 +213,7 @@ COMMANDS = {
             ("stream", {"choices": list(STREAMS)}),
             _INPUT,
             _ARCHIVE,
+            ("--loaded", {"help": "the output folder of the load, if it is another one"}),
             ("--every", {"help": "keep running at this interval, such as '10 seconds'"}),
         ],
     ),

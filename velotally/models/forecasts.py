@@ -12,7 +12,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.linalg import Matrices
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velotally.models.linear import fit_linear, logistic, logit
@@ -73,20 +73,24 @@ def predict_stage_rank(
     results: DataFrame, roster: DataFrame, races: DataFrame, from_season: int
 ) -> Fitted:
     """The share of the field expected ahead of each rider from a season on, by linear regression."""
-    places = results.dropna(subset="place").groupBy(*FIELD, "bib").agg(F.min("place").alias("place"))
-    sizes = places.groupBy(*FIELD).agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    shares = attach(ordered.shared_positions(places, FIELD, ["place"], "bib"), sizes, FIELD).select(
-        *FIELD, "bib", ((F.col("pos") - 1) / (F.col("size") - 1)).alias("label")
-    )
+    # Riders without a place stay in, so that a field's strength does not tell who finished.
+    entrants = results.groupBy(*FIELD, "bib").agg(F.min("place").alias("place"))
+    sizes = entrants.groupBy(*FIELD).agg(F.count("place").alias("size"))
+    unplaced = F.col("place").isNull()
+    ranked = ordered.shared_positions(entrants, FIELD, [unplaced, "place"], "bib")
+    share = F.when(~unplaced, F.try_divide(F.col("pos") - 1, F.col("size") - 1))
+    shares = attach(ranked, sizes, FIELD).select(*FIELD, "bib", share.alias("label"))
     rows, mean = _examples(shares, roster, races, from_season, default=0.5)
+    is_example = F.col("known") & F.col("label").isNotNull()
+    can_learn = not rows.where(is_example).isEmpty()
 
     rows = _with_track_records(rows, {"uci_id": 1.0}, mean)
     fields = rows.groupBy(*FIELD).agg(F.avg("uci_id_record").alias("field_record"))
     rows = attach(rows, fields, FIELD)
     score, weights = F.lit(mean), {}
-    if not rows.where("known").isEmpty():
+    if can_learn:
         features = {name: F.col(f"{name}_record") for name in ("uci_id", "field")}
-        score, weights = fit_linear(LinearRegression(regParam=1e-4), rows.where("known"), features)
+        score, weights = fit_linear(LinearRegression(regParam=1e-4), rows.where(is_example), features)
 
     answers = rows.where(~F.col("known")).select(
         *FIELD,

@@ -5,7 +5,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_LISTED_VALUES = 1000
+from velotally.schemas import RACE
+
+MAX_LISTED_RACES = 1000
 
 RowFilter = Callable[[DataFrame], DataFrame]
 
@@ -25,21 +27,15 @@ def attach(
     return routed_rows.join(routed_lookup, [*keys, "_route"], how).drop("_route")
 
 
-def rows_matching(df: DataFrame, column: str) -> RowFilter:
-    """A filter that narrows any table to the numbers or dates that ``df`` has in a column.
+def races_in(df: DataFrame) -> RowFilter:
+    """A filter that narrows any table to the races found in ``df``.
 
-    A few values become a predicate, which lets a scan skip the files of all others. Beyond
-    ``MAX_LISTED_VALUES`` the filter is a semi join.
+    A few races become a predicate, which lets a Parquet scan skip the pages of all others. Beyond
+    ``MAX_LISTED_RACES`` the filter is a semi join.
     """
-    values = df.select(column).dropna().distinct()
-    listed = [row[0] for row in values.take(MAX_LISTED_VALUES + 1)]
-    if len(listed) > MAX_LISTED_VALUES:
-        return lambda table: attach(table, values, [column], "left_semi").select(*table.columns)
-    kind = dict(values.dtypes)[column]
-    literals = ", ".join(f"CAST('{value}' AS {kind})" for value in listed)
-    return lambda table: table.where(f"{column} IN ({literals})" if listed else "false")
-
-
-def races_in(df: DataFrame) -> RowFilter:
-    """A filter that narrows any table to the races found in ``df``."""
-    return rows_matching(df, "race_id")
+    races = df.select(*RACE).distinct()
+    listed = [row.race_id for row in races.take(MAX_LISTED_RACES + 1)]
+    if len(listed) > MAX_LISTED_RACES:
+        return lambda table: attach(table, races, RACE, "left_semi").select(*table.columns)
+    wanted = f"race_id IN ({', '.join(map(str, listed))})" if listed else "false"
+    return lambda table: table.where(wanted)

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from velotally.sources.scratch import checkpoint, fits_one_task, materialize
+from velotally.sources.scratch import fits_one_task, materialize
 
 # The session setting for the rows per slice, and its default.
 SLICE_ROWS, _DEFAULT_SLICE_ROWS = "spark.velotally.sliceRows", "250000"
@@ -123,10 +123,9 @@ def running(
     grouped = materialize(df).withColumn("_group", F.struct(*groups))
     wanted = int(df.sparkSession.conf.get(SLICE_ROWS, _DEFAULT_SLICE_ROWS))
     slice_rows = max(wanted, grouped.count() // MAX_SLICES + 1)
-    long_groups, found = checkpoint(
-        grouped.groupBy(*groups).count().where(F.col("count") > slice_rows), rows=F.sum("count")
-    )
-    if not found["rows"]:
+    long_groups = materialize(grouped.groupBy(*groups).count().where(F.col("count") > slice_rows))
+    long_rows = long_groups.agg(F.sum("count")).first()[0]
+    if not long_rows:
         return _in_one_window(grouped.drop("_group"), groups, order, passes)
 
     # Slices grow with the input so that there are never more than MAX_SLICES of them, nor more
@@ -136,7 +135,7 @@ def running(
     long = materialize(
         grouped.join(long_keys, "_group", "left_semi")
         .drop("_group")
-        .repartitionByRange(found["rows"] // slice_rows + 1, *groups, *order)
+        .repartitionByRange(long_rows // slice_rows + 1, *groups, *order)
         .withColumn("_slice", F.spark_partition_id())
     )
     for measures in passes:
@@ -153,7 +152,7 @@ def positions(
 ) -> DataFrame:
     """Number the rows of each group from 1. No two rows get the same position.
 
-    ``slice_by`` is a number that never falls along ``order``, such as a time in whole minutes.
+    ``slice_by`` is a number that never falls along ``order``, such as a time in whole seconds.
     It cuts the groups without a look at the data, for a view that must not compute anything yet.
     """
     if slice_by is None:

@@ -3,7 +3,7 @@
 There is one sheet per stage and category, titled ``<stage>_<category>`` in A1.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from velotally.functions.text import whole_number
@@ -63,7 +63,7 @@ def read_placing_sheets(cells: DataFrame, roster: DataFrame) -> DataFrame:
     return resolve_bib(placing_rows(cells), roster)
 
 
-def _is_entry():
+def _is_entry() -> Column:
     """Whether the row lies below the header of a sound sheet and names a rider somehow."""
     sound_sheet = F.col("stage").isNotNull() & (F.col("missing_columns") == 0)
     filled_in = F.col("bib").isNotNull() | F.col("transponder").isNotNull()

@@ -3,7 +3,7 @@
 Within a section, a ``DNF`` or ``DNS`` marker opens a subsection of riders with that status.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from velotally.functions.durations import is_duration
@@ -47,7 +47,7 @@ def find_markers(rows: DataFrame, category_maps: DataFrame) -> DataFrame:
     for text, category in sides.items():
         marked = recode_or_null(marked, text, headings, category)
 
-    def marker(level: int, text: str):
+    def marker(level: int, text: str) -> Column:
         return F.struct(
             F.lit(level).alias("level"), F.col(text).alias("label"), F.col(sides[text]).alias("category")
         )
@@ -118,7 +118,7 @@ def read_result_sheets(
     return _diagnose(data_rows(named, rules).drop("cells"))
 
 
-def _is_rider():
+def _is_rider() -> Column:
     return F.col("category").isNotNull() & F.col("bib").isNotNull()
 
 

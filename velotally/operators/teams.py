@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velotally.functions.arithmetic import floor_div
-from velotally.functions.durations import MINUTE_US
+from velotally.functions.durations import SECOND_US
 from velotally.operators.awards import stage_bonus
 from velotally.operators.ordered import Order, leading, positions
 from velotally.operators.roster import attach_roster, latest_entries
@@ -78,8 +78,8 @@ def overall_times_with_team(data: RaceData, quotas: DataFrame, live: bool = Fals
     riders = overall_with_team(overall_times(data), data.roster).select(
         *RIDER, "category", "team", "net_us", "adjusted_net_us"
     )
-    minute = floor_div(F.col("net_us"), MINUTE_US) if live else None
-    placed = positions(riders, TEAM, ["net_us", "bib"], "team_pos", slice_by=minute)
+    second = floor_div(F.col("net_us"), SECOND_US) if live else None
+    placed = positions(riders, TEAM, ["net_us", "bib"], "team_pos", slice_by=second)
     team_pos = F.when(F.col("team").isNotNull(), F.col("team_pos"))
     return attach_quota(placed, quotas, "left").select(
         *riders.columns,

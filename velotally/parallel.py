@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
@@ -23,5 +24,7 @@ def over_all_tasks(df: DataFrame, *keys: str | Column) -> DataFrame:
     """Partition by keys before writing many small files.
 
     Adaptive execution would merge the partitions by their bytes, but here the cost is per file.
+    The keys are hashed so that an earlier shuffle on them, which it may merge, is not reused.
     """
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(tasks, F.xxhash64(*keys))

@@ -76,5 +76,5 @@ def stream_workbook_uploads(spark: SparkSession, archive: str) -> DataFrame:
     files, race_stages, category_maps = read_tables(spark, archive, "workbook_files", "race_stages", "category_maps")
     store = scratch_store(spark)
     job = partial(uploads.keep_stage_results, race_stages=race_stages, category_maps=category_maps)
-    replay_uploads(files, job, store, deliveries=2)
+    replay_uploads(files, job, store)
     return uploads.upload_summary(store)

@@ -1,13 +1,13 @@
 """Reports and copies, each returned as read back from where it was written."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from velotally.jobs import database_copy, reports, run
 from velotally.operators import awards, columns, standings, times
 from velotally.operators.grid import cell
 from velotally.schemas import COMPETITION, RACE
-from velotally.sources import csv_export, workbook_export as workbooks
+from velotally.sources import csv_export
+from velotally.sources import workbook_export as workbooks
 from velotally.sources.archive import read_race_data, read_table, read_tables, restore_inbox
 from velotally.sources.database import Database
 from velotally.sources.scratch import materialize, scratch_folder

@@ -36,13 +36,6 @@ class Folder:
         self._fs.mkdirs(self._at(name))
         return self.path(name)
 
-    def make_temporary(self, prefix: str) -> str:
-        """Create a subfolder with a new name, which goes away when the application ends."""
-        name = f"{prefix}-{uuid.uuid4().hex}"
-        location = self.make(name)
-        self._fs.deleteOnExit(self._at(name))
-        return location
-
     def move(self, name: str, new_name: str) -> None:
         """Rename an entry. An entry that already has the new name is never replaced."""
         if self.exists(new_name) or not self._fs.rename(self._at(name), self._at(new_name)):
@@ -64,3 +57,18 @@ class Folder:
         finally:
             stream.close()
         self.move(draft, name)
+
+
+class TemporaryFolder(Folder):
+    """A subfolder made here under a new name. It goes away when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
+        self._own_path = self._hadoop_path(self.uri)
+        self._fs.mkdirs(self._own_path)
+        self._fs.deleteOnExit(self._own_path)
+
+    def discard(self) -> None:
+        """Remove the folder now."""
+        self._fs.delete(self._own_path, True)
+        self._fs.cancelDeleteOnExit(self._own_path)

@@ -1,15 +1,20 @@
 """Intermediate results, kept on shared storage so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from velotally.sources.files import Folder
+from velotally.sources.files import TemporaryFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 # The session setting for how much input one task can take, and its default.
 ONE_TASK_BYTES, _DEFAULT_ONE_TASK_BYTES = "spark.velotally.oneTaskBytes", str(32 << 20)
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def _shared_root(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a local session may do without the setting."""
@@ -25,8 +30,19 @@ def _shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty, shared folder that lasts as long as the application."""
-    return Folder(spark, _shared_root(spark)).make_temporary(purpose)
+    """A new, empty, shared folder that lasts as long as the application or the scratch scope."""
+    folder = TemporaryFolder(spark, _shared_root(spark), purpose)
+    if (scope := _scope.get()) is not None:
+        scope.callback(folder.discard)
+    return folder.uri
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Discard the scratch folders made in a block at its end, as a job that never ends must."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def materialize(df: DataFrame) -> DataFrame:

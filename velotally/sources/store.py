@@ -6,8 +6,8 @@ and the keys that they supersede, to a fresh folder, and one small manifest then
 visible. Readers drop superseded rows with an anti join. A change thus costs as much as the rows
 it touches, whatever the size of the table, and a large race is written by many tasks.
 
-Nothing is deleted here. Folders that :meth:`Store.live_folders` does not name are history and
-can be expired by the storage's own retention rules. A store has one writer at a time.
+Nothing is deleted here. A table's subfolders that :meth:`Store.live_folders` does not name are
+history, for the operator to expire. A store has one writer at a time.
 """
 
 import json
@@ -100,7 +100,7 @@ class Snapshot:
 class Commit(Snapshot):
     """A change in the making. It sees its own writes, and nobody else does until it ends.
 
-    Every write returns the rows as written, so later steps need not compute them again.
+    A write returns the rows as written, so later steps need not compute them again.
     """
 
     def __init__(self, folder: Folder, version: int):
@@ -112,14 +112,18 @@ class Commit(Snapshot):
         self._parts.pop(table, None)
         return self.append(table, rows)
 
-    def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add rows."""
-        return self._add(table, Part(self._write_rows(table, rows, partition_by)), partition_by)
+        return self._add_and_load(table, Part(self._write_rows(table, rows)))
+
+    def append_partitioned(self, table: str, rows: DataFrame, by: Sequence[str]) -> None:
+        """Add rows in a subfolder per value. They are not read back, which would list them all."""
+        self._add(table, Part(self._write_rows(table, rows, by)), by)
 
     def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Add rows in place of all earlier rows that have one of their keys."""
         name = self._write_rows(table, rows)
-        return self._add(table, Part(name, [(name, list(key))]))
+        return self._add_and_load(table, Part(name, [(name, list(key))]))
 
     def replace(self, table: str, rows: DataFrame, keys: DataFrame) -> DataFrame:
         """Remove all earlier rows that match a row of ``keys``, and add ``rows``."""
@@ -132,7 +136,7 @@ class Commit(Snapshot):
             gone = [(self._write("superseded_keys", keys.distinct()), keys.columns)]
 
         def write(table: str) -> DataFrame:
-            return self._add(table, Part(self._write_rows(table, tables[table]), gone))
+            return self._add_and_load(table, Part(self._write_rows(table, tables[table]), gone))
 
         return side_by_side(self._folder.spark, *(partial(write, table) for table in tables))
 
@@ -142,6 +146,9 @@ class Commit(Snapshot):
 
     def _write(self, purpose: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         name = self.new_folder(purpose)
+        if "race_id" in rows.columns:
+            # Keeping a race's rows together lets readers of a few races skip most of a file.
+            rows = rows.sortWithinPartitions(*partition_by, "race_id")
         rows.write.partitionBy(*partition_by).parquet(self._folder.path(name))
         return name
 
@@ -153,7 +160,11 @@ class Commit(Snapshot):
             raise ValueError(f"{table} has the columns {declared}, not {dict(rows.dtypes)}")
         return self._write(table, rows, partition_by)
 
-    def _add(self, table: str, part: Part, partition_by: Sequence[str] = ()) -> DataFrame:
+    def _add_and_load(self, table: str, part: Part) -> DataFrame:
+        self._add(table, part)
+        return self._load(part.rows, self._schemas[table])
+
+    def _add(self, table: str, part: Part, partition_by: Sequence[str] = ()) -> None:
         schema, parts = self._schemas[table], self._parts.setdefault(table, [])
         parts.append(part)
         # The first part is left out of all folding, because it is usually the bulk of the table.
@@ -166,7 +177,6 @@ class Commit(Snapshot):
             merged = self._resolve(schema, recent).hint("rebalance", *partition_by)
             rows = self._write(table, merged, partition_by)
             parts[-FOLD_PARTS:] = [Part(rows, gone, recent[0].generation + 1)]
-        return self._load(part.rows, schema)
 
     def _publish(self) -> None:
         tables = {

@@ -1,14 +1,15 @@
 """Watching the finish line: an archive of the feed, its activity, and alerts for officials."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from velotally.functions.arithmetic import floor_div
 from velotally.functions.durations import MINUTE_US, period_no, utc_date
 from velotally.operators.feed import SEND_ORDER, WITHDRAWN
-from velotally.operators.joins import RowFilter, attach, races_in, rows_matching
+from velotally.operators.joins import RowFilter, attach, races_in
 from velotally.operators.roster import flag_registered
-from velotally.schemas import RESULT, RIDER, STAGE
+from velotally.parallel import over_all_tasks
+from velotally.schemas import RACE, RESULT, RIDER, STAGE
 from velotally.sources.store import Commit
 from velotally.streaming.sink import Upkeep
 
@@ -21,21 +22,17 @@ APPROVED = "Ja"
 IDS_PER_FILE = 2_000_000
 
 
-def _delay_us():
+def _delay_us() -> Column:
     return F.unix_micros("received_at") - F.unix_micros("sent_at")
 
 
-def _unseen(messages: DataFrame, commit: Commit, table: str, narrow: RowFilter) -> DataFrame:
-    """The distinct messages that a table does not hold yet.
+def _append_unseen(messages: DataFrame, commit: Commit, table: str, narrow: RowFilter) -> DataFrame:
+    """Store, and return, the distinct messages that a table does not hold yet.
 
-    A redelivery is an exact copy, so ``narrow`` may limit the search by any of its columns.
+    A redelivery is an exact copy, so only the races of the batch need to be searched.
     """
     seen = narrow(commit.read(table, like=messages))
-    return messages.distinct().join(seen, "msg_id", "left_anti")
-
-
-def _append_unseen(messages: DataFrame, commit: Commit, table: str, narrow: RowFilter) -> DataFrame:
-    return commit.append(table, _unseen(messages, commit, table, narrow))
+    return commit.append(table, messages.distinct().join(seen, "msg_id", "left_anti"))
 
 
 def keep_feed_archive(feed: DataFrame) -> Upkeep:
@@ -52,10 +49,11 @@ def keep_feed_archive(feed: DataFrame) -> Upkeep:
     )
 
     def fold(batch: DataFrame, commit: Commit) -> None:
-        unseen = _unseen(batch, commit, "feed_archive", rows_matching(batch, "sent_date"))
+        new_ids = _append_unseen(batch.select("msg_id", *RACE), commit, "archived_ids", races_in(batch))
+        unseen = batch.distinct().join(new_ids, "msg_id", "left_semi")
         # A quiet day becomes one file, and a busy one is split by ranges of ids.
         files = over_all_tasks(unseen, "sent_date", floor_div(F.col("msg_id"), IDS_PER_FILE))
-        commit.append("feed_archive", files, partition_by=["sent_date"])
+        commit.append_partitioned("feed_archive", files, ["sent_date"])
 
     return Upkeep("feed_archive", messages, fold)
 

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from velotally.sources.scratch import scratch_scope
 from velotally.sources.store import Commit, Store
 
 
@@ -38,7 +39,7 @@ class Upkeep:
         if batch_id < last:
             raise RuntimeError(f"the checkpoint of {self.name} is older than its tables")
         if batch_id > last:
-            with store.commit() as commit:
+            with scratch_scope(), store.commit() as commit:
                 self.fold(batch, commit)
                 commit.marks[self._mark] = batch_id
 
