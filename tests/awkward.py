@@ -23,7 +23,16 @@ CATEGORIES = ["Elite", "Elite", "U/17: [w]", "", "007"]
 TYPES = ["Zeit", "Zeit", "Sprint", "zeit", "Berg", None]
 NAMES = ["Ahl", " Ahl ", "", 'O"x, y', "a\r\nb", "<&>_x0041_", "\\", "𠮷", "ｚ", "u\u0308", None]
 TEAMS = ["Alpha", "Alpha", "alpha", "Alpha ", "", "𠮷", "ｚ", "B\x07&\n", None]
-TIMES = [0, 2 * SECOND, 3600 * SECOND, 3601 * SECOND, 3602 * SECOND + 1, 3603 * SECOND, 9000 * SECOND, None]
+TIMES = [
+    0,
+    2 * SECOND,
+    3600 * SECOND,
+    3601 * SECOND,
+    3602 * SECOND + 1,
+    3603 * SECOND,
+    9000 * SECOND,
+    None,
+]
 NOON = datetime(2024, 6, 1, 12, tzinfo=UTC)
 
 
@@ -38,7 +47,9 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     rng = random.Random(seed)
 
     def draw(count: int, **choices) -> list[dict]:
-        return [{name: rng.choice(values) for name, values in choices.items()} for _ in range(count)]
+        return [
+            {name: rng.choice(values) for name, values in choices.items()} for _ in range(count)
+        ]
 
     def with_repeats(rows: list[dict]) -> list[dict]:
         rows = rows + rng.choices(rows, k=len(rows) // 5)
@@ -49,7 +60,9 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
 
     field = {"race_id": RACES, "stage": STAGES, "category": CATEGORIES}
     bibs, laps = list(range(1, 15)), [0, 3, 7, 7, 7, 7, None]
-    ride = {"bib": bibs, "laps": laps, "time_us": TIMES, "status": [None] * 12 + ["DNF", "DNS", "DSQ"]}
+    ride = {
+        "bib": bibs, "laps": laps, "time_us": TIMES, "status": [None] * 12 + ["DNF", "DNS", "DSQ"]
+    }
     slot = {**field, "award_type": TYPES, "lap": [2, 5, None]}
     names = {"first_name": NAMES, "last_name": NAMES}
 
@@ -57,21 +70,40 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         400,
         **{**field, **ride, "stage": STAGES[:3], "bib": [1, 2, 3, 14, 99], "time_us": TIMES[-3:]},
         msg_type=["provisional", "provisional", "confirmed", "corrected", "withdrawn", "Withdrawn"],
-        sent_at=[NOON + timedelta(minutes=15 * step, microseconds=late) for step in range(60) for late in (0, 1)],
+        sent_at=[
+            NOON + timedelta(minutes=15 * step, microseconds=late)
+            for step in range(60)
+            for late in (0, 1)
+        ],
     )
     for message in messages:
-        message["received_at"] = message["sent_at"] + timedelta(minutes=rng.choice([-1, 0, 10, 11, 720]))
+        message["received_at"] = message["sent_at"] + timedelta(
+            minutes=rng.choice([-1, 0, 10, 11, 720])
+        )
 
     return {
         "races": [
-            {"race_id": race, "race_name": "Tour", "season": season, "with_laps": race != 2, "team_method": method}
-            for race, season, method in [(1, 2021, "by_stage"), (2, 2022, "overall"), (3, 2024, "daily"), (9, 2025, "overall")]
+            {
+                "race_id": race,
+                "race_name": "Tour",
+                "season": season,
+                "with_laps": race != 2,
+                "team_method": method,
+            }
+            for race, season, method in [
+                (1, 2021, "by_stage"),
+                (2, 2022, "overall"),
+                (3, 2024, "daily"),
+                (9, 2025, "overall"),
+            ]
         ],
         "race_stages": [
             {
                 "race_id": race,
                 "stage": stage,
-                "stage_date": rng.choice([date(2024, 6, 1), date(2024, 6, 1), date(2023, 6, 3), date(2023, 6, 2), None]),
+                "stage_date": rng.choice(
+                    [date(2024, 6, 1), date(2024, 6, 1), date(2023, 6, 3), date(2023, 6, 2), None]
+                ),
                 "file_name": rng.choice(["one.xlsx", "two.xlsx"]),
             }
             for race, stages in [(1, STAGES[:4]), (2, STAGES[:2]), (-4, STAGES[:1])]
@@ -82,7 +114,10 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             for name in ("results", "schedule", "roster")
             for label, category in [("Men", "Elite"), ("Girls", "U/17: [w]")]
         ],
-        "team_quotas": [{"category": name, "quota": quota} for name, quota in [("Elite", 2), ("", 1), ("007", 0)]],
+        "team_quotas": [
+            {"category": name, "quota": quota}
+            for name, quota in [("Elite", 2), ("", 1), ("007", 0)]
+        ],
         "riders": numbered(
             "entry_id",
             draw(
@@ -99,11 +134,21 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
                 approved=["Ja", "ja", "Nein", None],
             ),
         ),
-        "stage_results": with_repeats(draw(500, **field, **ride, **names, place=[0, 1, 1, 2, 3, 10, 11, None])),
+        "stage_results": with_repeats(
+            draw(500, **field, **ride, **names, place=[0, 1, 1, 2, 3, 10, 11, None])
+        ),
         "award_schedule": with_repeats(
-            draw(250, **{**slot, "category": [*CATEGORIES, None]}, place=[1, 2], credit=[-1, 0, 3, 5, 90_000], unit=["s", None])
+            draw(
+                250,
+                **{**slot, "category": [*CATEGORIES, None]},
+                place=[1, 2],
+                credit=[-1, 0, 3, 5, 90_000],
+                unit=["s", None],
+            )
+        ),
+        "award_placings": with_repeats(
+            draw(300, **slot, place=[1, 2, 3, None], bib=[*bibs, 50, None])
         ),
-        "award_placings": with_repeats(draw(300, **slot, place=[1, 2, 3, None], bib=[*bibs, 50, None])),
         "result_feed": with_repeats(numbered("msg_id", messages)),
         "sheet_cells": with_repeats(_sheets(rng)),
         "roster_files": numbered("export_id", _exports(rng)),
@@ -112,15 +157,27 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
 
 def _sheets(rng: random.Random) -> list[dict]:
     def noisy(rows: list[list]) -> list[list]:
-        return [[rng.choice([None, "", " "]) if rng.random() < 0.02 else text for text in row] for row in rows]
+        return [
+            [rng.choice([None, "", " "]) if rng.random() < 0.02 else text for text in row]
+            for row in rows
+        ]
 
     numbers = ["1", "2", "007", "55", "99", "1000", " 5", "5\n", "-", "١", "1234567890", None, None]
 
     def timing_sheet() -> list[list]:
-        headers = ["Pos.", "Nr.", *rng.sample(["Name", "Vorname", "Anz.Rd.", "Gesamtzeit", "Name", "Club"], 6)]
+        headers = [
+            "Pos.",
+            "Nr.",
+            *rng.sample(["Name", "Vorname", "Anz.Rd.", "Gesamtzeit", "Name", "Club"], 6),
+        ]
         markers = ["Men", "Girls", "DNF", "DNS", "Guests"]
         clocks = ["1:02:03", "100:00:00.5", "00:40:00.900", " ", None] * 12 + ["59:30", "1:02:03\n"]
-        by_header = {"Gesamtzeit": clocks, "Anz.Rd.": numbers, "Pos.": numbers + markers, "Nr.": numbers[:5] * 4 + numbers + markers}
+        by_header = {
+            "Gesamtzeit": clocks,
+            "Anz.Rd.": numbers,
+            "Pos.": numbers + markers,
+            "Nr.": numbers[:5] * 4 + numbers + markers,
+        }
         body = [
             [None] * rng.randrange(3) + [rng.choice(markers)]
             if rng.random() < 0.3
@@ -140,14 +197,24 @@ def _sheets(rng: random.Random) -> list[dict]:
                 for offset, values in enumerate([TYPES, ["s", None], scales], start=1):
                     rows[top + offset][column] = rng.choice(values)
             for row in rows[top + 4 :]:
-                row[left : left + 4] = [rng.choice(numbers), *rng.choices(["x", "xx", "X", " x", None, None], k=3)]
+                row[left : left + 4] = [
+                    rng.choice(numbers), *rng.choices(["x", "xx", "X", " x", None, None], k=3)
+                ]
         rows[0][0] = rng.choice(["Men", "Men", "Girls", "Guests", None])
         return rows
 
     def award_sheet() -> list[list]:
         headers = rng.sample([*PLACING_HEADERS, "position"], 6)
-        entries = [[rng.choice(TYPES if header == "wertungstyp" else numbers) for header in headers] for _ in range(9)]
-        return [[rng.choice(["A_Elite", "B_Elite", "_", "A_b_c", "A", None])], entries[0], headers, *entries[1:]]
+        entries = [
+            [rng.choice(TYPES if header == "wertungstyp" else numbers) for header in headers]
+            for _ in range(9)
+        ]
+        return [
+            [rng.choice(["A_Elite", "B_Elite", "_", "A_b_c", "A", None])],
+            entries[0],
+            headers,
+            *entries[1:],
+        ]
 
     layouts = [
         ("results", "one.xlsx", timing_sheet),
@@ -158,7 +225,9 @@ def _sheets(rng: random.Random) -> list[dict]:
     cells = []
     for race in sorted(set(RACES)):
         for kind, file_name, layout in layouts:
-            sheets = [noisy(layout()) for _ in range(6 if race == 1 else 1)] + [[[""]]] * (race == 1)
+            sheets = (
+                [noisy(layout()) for _ in range(6 if race == 1 else 1)] + [[[""]]] * (race == 1)
+            )
             for index, rows in enumerate(sheets, start=1):
                 cells += sheet_cells(kind, rows, race_id=race, file_name=file_name, sheet_idx=index)
     return cells
@@ -166,7 +235,10 @@ def _sheets(rng: random.Random) -> list[dict]:
 
 def _exports(rng: random.Random) -> list[dict]:
     def record() -> dict:
-        numbers = {name: rng.choice([1, "01", 2, 3, 4, "x", " 4", 10**18, None]) for name in list(EXPORT_FIELDS)[-3:]}
+        numbers = {
+            name: rng.choice([1, "01", 2, 3, 4, "x", " 4", 10**18, None])
+            for name in list(EXPORT_FIELDS)[-3:]
+        }
         rider_class = {"fahrer_kategorie": rng.choice(["Men", "men", None])}
         return {name: rng.choice(NAMES) for name in EXPORT_FIELDS} | numbers | rider_class
 

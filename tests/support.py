@@ -30,7 +30,9 @@ def arrow_table(schema: StructType, rows: list[dict]) -> pa.Table:
     return pa.Table.from_pylist(rows, to_arrow_schema(schema))
 
 
-def frame(spark: SparkSession, schema: StructType | str, columns: str, *rows: tuple, **constants) -> DataFrame:
+def frame(
+    spark: SparkSession, schema: StructType | str, columns: str, *rows: tuple, **constants
+) -> DataFrame:
     """A frame with the named columns from ``rows``, some constant ones, and null in the rest."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [{**constants, **dict(zip(columns.split(), row, strict=True))} for row in rows]
@@ -66,22 +68,28 @@ def _normalised(table: pa.Table) -> tuple[list[str], Counter]:
     ]
     kinds = ["nested" if pa.types.is_nested(column.type) else column.type for column in columns]
     values = (map(_hashable, column.to_pylist()) for column in columns)
-    return [f"{name} {kind}" for name, kind in zip(table.column_names, kinds)], Counter(zip(*values))
+    return (
+        [f"{name} {kind}" for name, kind in zip(table.column_names, kinds)], Counter(zip(*values))
+    )
 
 
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns, in order and type, and the same rows, repeats counted."""
     (columns, rows), (wanted_columns, wanted_rows) = (
-        _normalised(side.toArrow() if isinstance(side, DataFrame) else side) for side in (actual, expected)
+        _normalised(side.toArrow() if isinstance(side, DataFrame) else side)
+        for side in (actual, expected)
     )
     assert columns == wanted_columns, f"{columns} are not {wanted_columns}"
     extra, missing = list(rows - wanted_rows), list(wanted_rows - rows)
-    assert not extra and not missing, f"{len(extra)} extra: {extra[:3]}; {len(missing)} missing: {missing[:3]}"
+    report = f"{len(extra)} extra: {extra[:3]}; {len(missing)} missing: {missing[:3]}"
+    assert not extra and not missing, report
 
 
 def sheet_cells(book_kind: str, rows: list[list], **sheet) -> list[dict]:
     """The cells of one sheet, given as rows of texts. A time with milliseconds is a time cell."""
-    sheet = {"race_id": 1, "file_name": f"{book_kind}.xlsx", "sheet_idx": 1, "sheet_name": "Tab", **sheet}
+    sheet = {
+        "race_id": 1, "file_name": f"{book_kind}.xlsx", "sheet_idx": 1, "sheet_name": "Tab", **sheet
+    }
 
     def kind(text: str) -> str:
         if re.fullmatch(r"\d\d:\d\d:\d\d\.\d{3}", text):
@@ -89,7 +97,14 @@ def sheet_cells(book_kind: str, rows: list[list], **sheet) -> list[dict]:
         return "number" if text.isdigit() else "text"
 
     return [
-        {**sheet, "book_kind": book_kind, "row_no": row_no, "col_no": col_no, "cell_text": str(text), "cell_kind": kind(str(text))}
+        {
+            **sheet,
+            "book_kind": book_kind,
+            "row_no": row_no,
+            "col_no": col_no,
+            "cell_text": str(text),
+            "cell_kind": kind(str(text)),
+        }
         for row_no, row in enumerate(rows, start=1)
         for col_no, text in enumerate(row, start=1)
         if text is not None

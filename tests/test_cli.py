@@ -22,7 +22,9 @@ class Desk:
         self.settings.write_text(database + worked_race.SETTINGS, encoding="utf-8")
 
     def __call__(self, *words) -> int:
-        return cli.main([*map(str, words), "--settings", str(self.settings), "--output", str(self.output)])
+        return cli.main(
+            [*map(str, words), "--settings", str(self.settings), "--output", str(self.output)]
+        )
 
 
 @pytest.fixture(scope="module")
@@ -35,7 +37,8 @@ def desk(spark, tmp_path_factory):
 def test_a_run_ends_in_three_workbooks(desk):
     stored = rows_of(desk.store.read("individual_standings"), "pos bib time_us")
     assert [(bib, time // SECOND) for _, bib, time in stored] == worked_race.INDIVIDUAL
-    assert rows_of(reports.published_lines(desk.store).where("pos = 1"), "report title entrant score") == [
+    leaders = reports.published_lines(desk.store).where("pos = 1")
+    assert rows_of(leaders, "report title entrant score") == [
         ("individual", "Elite", "7", "1:00:40"),
         ("points", "Elite_Sprint", "1", "10"),
         ("points", "Elite_Zeit", "1", "6"),
@@ -64,9 +67,13 @@ def test_rejected_races_are_listed_and_keep_their_rows(desk, tmp_path, capsys):
 
 
 def test_templates_and_exports(desk):
-    assert desk("templates", "--input", desk.inbox) == desk("export-csv") == desk("export-cards") == 0
+    assert (
+        desk("templates", "--input", desk.inbox) == desk("export-csv") == desk("export-cards") == 0
+    )
     assert reports.template_lines(desk.store).count() == len(worked_race.SCHEDULE)
-    assert reports.csv_records(desk.store).count() == reports.published_cards(desk.store).count() == 7
+    assert (
+        reports.csv_records(desk.store).count() == reports.published_cards(desk.store).count() == 7
+    )
 
 
 def test_sql_backfill_and_ready_made_queries(desk, awkward_archive):
@@ -109,7 +116,9 @@ def test_a_resumed_run_repeats_only_what_did_not_finish(store):
 def test_the_password_comes_from_the_environment_and_is_never_shown(monkeypatch):
     # This login is made up for the test.
     monkeypatch.setenv("RACE_DB_PASSWORD", "not-a-real-password")
-    settings = Settings(database={"url": "jdbc:example:races", "user": "jury", "password_env": "RACE_DB_PASSWORD"})
+    settings = Settings(
+        database={"url": "jdbc:example:races", "user": "jury", "password_env": "RACE_DB_PASSWORD"}
+    )
     database = settings.open_database()
     assert database.options == {"user": "jury", "password": "not-a-real-password"}
     assert "not-a-real-password" not in repr(database) + repr(settings)

@@ -38,44 +38,66 @@ def test_distinct_riders(spark, folder):
            FROM riders JOIN races USING (race_id)
            WHERE uci_id IS NOT NULL AND category IS NOT NULL GROUP BY CUBE (season, category)"""
     )
-    found = {(row.season, row.category): row for row in queries.approx_distinct_riders(spark, folder).collect()}
+    found = {
+        (row.season, row.category): row
+        for row in queries.approx_distinct_riders(spark, folder).collect()
+    }
     assert len(found) == len(exact.fetchall())
     for season, category, entries, people in exact.fetchall():
         row = found[season, category]
-        kept = [name for name, value in [("season", season), ("category", category)] if value is not None]
+        kept = [
+            name
+            for name, value in [("season", season), ("category", category)]
+            if value is not None
+        ]
         assert (row.level, row.entries) == ("_".join(kept) or "total", entries)
         assert row.people == pytest.approx(people, rel=0.05)
 
 
 def test_time_quantiles(spark, folder):
     fields = {}
-    for row in open_duckdb(folder).sql("FROM stage_results ORDER BY time_us").to_arrow_table().to_pylist():
+    for row in open_duckdb(folder).sql(
+        "FROM stage_results ORDER BY time_us"
+    ).to_arrow_table().to_pylist():
         if row.get("status") is None and row["time_us"] is not None:
-            fields.setdefault((row["race_id"], row["stage"], row["category"]), []).append(row["time_us"])
+            fields.setdefault(
+                (row["race_id"], row["stage"], row["category"]), []
+            ).append(row["time_us"])
     found = queries.approx_time_quantiles(spark, folder).collect()
     assert {row[:4] for row in found} == {(*field, len(times)) for field, times in fields.items()}
     for row in found:
         times, size = fields[row[:3]], row.finishers
         for share, estimate in zip([0.1, 0.5, 0.9], row[4:], strict=True):
-            lowest, highest = max(math.floor((share - 0.01) * size), 1), math.ceil((share + 0.01) * size)
+            lowest, highest = (
+                max(math.floor((share - 0.01) * size), 1), math.ceil((share + 0.01) * size)
+            )
             assert times[lowest - 1] <= estimate <= times[highest - 1]
 
 
 def test_frequent_teams(spark, folder):
-    exact = dict(open_duckdb(folder).sql("SELECT team, count(*) FROM riders WHERE team IS NOT NULL GROUP BY 1").fetchall())
+    exact = dict(
+        open_duckdb(folder)
+        .sql("SELECT team, count(*) FROM riders WHERE team IS NOT NULL GROUP BY 1")
+        .fetchall()
+    )
     found, total = dict(queries.approx_frequent_teams(spark, folder).collect()), sum(exact.values())
-    assert set() < {team for team, entries in exact.items() if entries >= 0.005 * total} <= set(found)
+    assert (
+        set() < {team for team, entries in exact.items() if entries >= 0.005 * total} <= set(found)
+    )
     for team, estimate in found.items():
         assert exact[team] >= 0.0025 * total >= abs(estimate - exact[team])
 
 
 def test_season_retention(spark, folder):
     listed = open_duckdb(folder).sql(
-        "SELECT season, list(uci_id) FROM riders JOIN races USING (race_id) WHERE uci_id IS NOT NULL GROUP BY 1"
+        """SELECT season, list(uci_id) FROM riders JOIN races USING (race_id)
+           WHERE uci_id IS NOT NULL GROUP BY 1"""
     )
     people = {season: set(ids) for season, ids in listed.fetchall()}
     found = queries.approx_season_retention(spark, folder).collect()
-    assert sorted(row[:2] for row in found) == sorted((a, b) for a in people for b in people if a < b)
+    assert sorted(row[:2] for row in found) == sorted(
+        (a, b) for a in people for b in people if a < b
+    )
     for row in found:
         earlier, later = people[row.from_season], people[row.to_season]
         assert row.people == pytest.approx(len(earlier), rel=0.05)

@@ -26,24 +26,46 @@ def test_times_print_like_python_durations(spark, values):
 
 
 def test_only_well_formed_times_are_read(spark):
-    sound = {"1:02:03": 3723 * SECOND, "0:30:00.5": 1800_500_000, "100:00:00.000001": 360000 * SECOND + 1}
-    malformed = ["59:30", "1:60:00", "1:02:03,5", "1:02:03.", "1:02:03.1234567", " 1:02:03", "1:02:03\n", "12", "", None]
+    sound = {
+        "1:02:03": 3723 * SECOND, "0:30:00.5": 1800_500_000, "100:00:00.000001": 360000 * SECOND + 1
+    }
+    malformed = [
+        "59:30",
+        "1:60:00",
+        "1:02:03,5",
+        "1:02:03.",
+        "1:02:03.1234567",
+        " 1:02:03",
+        "1:02:03\n",
+        "12",
+        "",
+        None,
+    ]
     cases = sound | dict.fromkeys(malformed)
     assert apply(spark, durations.duration_us, "string", cases) == list(cases.values())
 
 
 def test_only_ascii_digits_are_numbers(spark):
-    cases = {"007": 7, "9" * 9: 999_999_999} | dict.fromkeys(["9" * 10, "-1", "1.0", " 1", "1\n", "١", ""])
+    cases = {"007": 7, "9" * 9: 999_999_999} | dict.fromkeys(
+        ["9" * 10, "-1", "1.0", " 1", "1\n", "١", ""]
+    )
     assert apply(spark, text.whole_number, "string", cases) == list(cases.values())
 
 
 @few_large_examples
-@given(st.lists(st.tuples(st.integers(-(10**11), 10**11), st.integers(0, 99), st.integers(1, 99)), min_size=50))
+@given(
+    st.lists(
+        st.tuples(st.integers(-(10**11), 10**11), st.integers(0, 99), st.integers(1, 99)),
+        min_size=50,
+    )
+)
 @example([(1, 1, 2), (-1, 1, 2), (3, 1, 2), (1, 1, 3)])
 def test_scaling_goes_to_the_nearest_integer_with_halves_up(spark, cases):
     rows = frame(spark, "a long, b int, c int", "a b c", *cases)
     scaled = rows.select(arithmetic.scale_half_up(*map(F.col, "abc"))).collect()
-    assert [row[0] for row in scaled] == [floor(Fraction(a * b, c) + Fraction(1, 2)) for a, b, c in cases]
+    assert [row[0] for row in scaled] == [
+        floor(Fraction(a * b, c) + Fraction(1, 2)) for a, b, c in cases
+    ]
 
 
 def test_spelling_variants_share_a_form(spark):

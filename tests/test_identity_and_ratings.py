@@ -31,8 +31,12 @@ def clusters(members, links) -> dict:
 
 def test_rider_identity_clusters(spark, folder):
     riders = open_duckdb(folder).sql("SELECT entry_id, uci_id, licence FROM riders").fetchall()
-    ids = {entry: [(text or "").replace(" ", "").upper() for text in texts] for entry, *texts in riders}
-    links = [(a, b) for a, b in combinations(ids, 2) if any(x and x == y for x, y in zip(ids[a], ids[b]))]
+    ids = {
+        entry: [(text or "").replace(" ", "").upper() for text in texts] for entry, *texts in riders
+    }
+    links = [
+        (a, b) for a, b in combinations(ids, 2) if any(x and x == y for x, y in zip(ids[a], ids[b]))
+    ]
     wanted = [
         (entry, min(person), len(person), len({ids[member][0] for member in person} - {""}))
         for entry, person in sorted(clusters(ids, links).items())
@@ -53,12 +57,15 @@ def one_edit_apart(a: str, b: str) -> bool:
 
 
 def test_team_name_clusters(spark, folder):
-    teams = open_duckdb(folder).sql("SELECT team, list(race_id) FROM riders WHERE team IS NOT NULL GROUP BY 1")
+    teams = open_duckdb(folder).sql(
+        "SELECT team, list(race_id) FROM riders WHERE team IS NOT NULL GROUP BY 1"
+    )
     races = dict(teams.fetchall())
     links = [
         (a, b)
         for a, b in combinations(races, 2)
-        if plain(a) == plain(b) or (set(races[a]) & set(races[b]) and one_edit_apart(plain(a), plain(b)))
+        if plain(a) == plain(b)
+        or (set(races[a]) & set(races[b]) and one_edit_apart(plain(a), plain(b)))
     ]
     wanted = [
         (team, len(races[team]), min(names, key=lambda name: (-len(races[name]), name)), len(names))
@@ -68,10 +75,14 @@ def test_team_name_clusters(spark, folder):
 
 
 def test_typing_errors_link_only_within_a_race_and_swaps_do_not(spark):
-    entries = [(1, "Velo"), (1, "Velo"), (1, "Vel"), (2, "VEL"), (2, "Wel"), (3, "Velos"), (1, "Vleo")]
+    entries = [
+        (1, "Velo"), (1, "Velo"), (1, "Vel"), (2, "VEL"), (2, "Wel"), (3, "Velos"), (1, "Vleo")
+    ]
     clustered = identity.team_name_clusters(frame(spark, schemas.RIDERS, "race_id team", *entries))
     standards = dict(rows_of(clustered, "team standard_team"))
-    assert standards == dict.fromkeys(["Velo", "Vel", "VEL", "Wel"], "Velo") | {"Velos": "Velos", "Vleo": "Vleo"}
+    assert standards == dict.fromkeys(["Velo", "Vel", "VEL", "Wel"], "Velo") | {
+        "Velos": "Velos", "Vleo": "Vleo"
+    }
 
 
 @pytest.mark.parametrize("direct_winners", [4, 1])
@@ -85,7 +96,9 @@ def test_rider_prestige(spark, folder, monkeypatch, direct_winners):
     index = {person: at for at, person in enumerate(sorted(set().union(*fields.values())))}
     votes = np.zeros((len(index), len(index)))
     for places in fields.values():
-        winners, beaten = ([index[p] for p in places if (places[p] == 1) == won] for won in (True, False))
+        winners, beaten = (
+            [index[p] for p in places if (places[p] == 1) == won] for won in (True, False)
+        )
         votes[np.ix_(beaten, winners)] += 1
     given = votes.sum(axis=1, keepdims=True)
     shares = np.where(given > 0, votes / np.maximum(given, 1), 1 / len(index))
@@ -107,7 +120,10 @@ def test_rider_pace_ratings(spark, folder):
     finishes = dict(sorted(Counter(row["uci_id"] for row in rides).items()))
     courses = [(row["race_id"], row["stage"], row["category"]) for row in rides]
     unknowns = [*finishes, *set(courses)]
-    design = [[unknown in (row["uci_id"], course) for unknown in unknowns] for row, course in zip(rides, courses)]
+    design = [
+        [unknown in (row["uci_id"], course) for unknown in unknowns]
+        for row, course in zip(rides, courses)
+    ]
     penalty = math.sqrt(10) * np.eye(len(finishes), len(unknowns))
     paces = [math.log(row["time_us"] / row["laps"]) for row in rides] + [0] * len(finishes)
     solution = np.linalg.lstsq(np.vstack([design, penalty]), paces)[0]

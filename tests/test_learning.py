@@ -15,7 +15,9 @@ from velotally.sources.archive import read_table, read_tables
 @pytest.fixture
 def database(archive):
     database = open_duckdb(archive)
-    database.execute(f"CREATE TABLE people AS SELECT race_id, bib, uci_id FROM ({definition('current_entries')})")
+    database.execute(
+        f"CREATE TABLE people AS SELECT race_id, bib, uci_id FROM ({definition('current_entries')})"
+    )
     return database
 
 
@@ -27,7 +29,9 @@ def beside(found, wanted, keys):
 
 def area_under_roc(scores, outcomes) -> float:
     positives, negatives = outcomes.sum(), (~outcomes).sum()
-    return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / (positives * negatives)
+    return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / (
+        positives * negatives
+    )
 
 
 def test_abandon_forecast_keeps_up_with_the_personal_rate(spark, archive, database):
@@ -38,15 +42,24 @@ def test_abandon_forecast_keeps_up_with_the_personal_rate(spark, archive, databa
                    count(*) FILTER (status = 'DNF') > 0 AS abandoned
             FROM stage_results JOIN races USING (race_id) LEFT JOIN people USING (race_id, bib)
             WHERE status IS DISTINCT FROM 'DNS' GROUP BY ALL),
-        records AS (SELECT uci_id, count(*) AS n, sum(abandoned::INT) AS k FROM starts WHERE known GROUP BY 1)
+        records AS (
+            SELECT uci_id, count(*) AS n, sum(abandoned::INT) AS k
+            FROM starts WHERE known GROUP BY 1)
         SELECT race_id, stage, bib, abandoned,
                (coalesce(k, 0) + 20 * (SELECT avg(abandoned::INT) FROM starts WHERE known))
                / (coalesce(n, 0) + 20) AS rate
         FROM starts LEFT JOIN records USING (uci_id) WHERE NOT known"""
     )
-    rows = beside(queries.predict_abandons(spark, archive), yardstick, ["race_id", "stage", "bib", "abandoned"])
+    rows = beside(
+        queries.predict_abandons(spark, archive),
+        yardstick,
+        ["race_id", "stage", "bib", "abandoned"],
+    )
     assert rows.abandoned.sum() >= 100 and rows.probability.between(0, 1).all()
-    assert area_under_roc(rows.probability, rows.abandoned) >= area_under_roc(rows.rate, rows.abandoned) - 0.03
+    assert (
+        area_under_roc(rows.probability, rows.abandoned)
+        >= area_under_roc(rows.rate, rows.abandoned) - 0.03
+    )
 
 
 def test_rank_forecast_beats_the_personal_mean(spark, archive, database):
@@ -54,7 +67,8 @@ def test_rank_forecast_beats_the_personal_mean(spark, archive, database):
         """
         WITH shares AS (
             SELECT race_id, stage, category, bib, uci_id, season < 2024 AS known,
-                   percent_rank() OVER (PARTITION BY race_id, stage, category ORDER BY min(place)) AS share
+                   percent_rank() OVER (
+                       PARTITION BY race_id, stage, category ORDER BY min(place)) AS share
             FROM stage_results JOIN races USING (race_id) LEFT JOIN people USING (race_id, bib)
             WHERE place IS NOT NULL GROUP BY race_id, stage, category, bib, uci_id, season
             QUALIFY count(*) OVER (PARTITION BY race_id, stage, category) > 1),
@@ -62,21 +76,31 @@ def test_rank_forecast_beats_the_personal_mean(spark, archive, database):
         SELECT race_id, stage, category, bib, share, coalesce(mean_share, 0.5) AS usual
         FROM shares LEFT JOIN records USING (uci_id) WHERE NOT known"""
     )
-    rows = beside(queries.predict_stage_rank(spark, archive), yardstick, ["race_id", "stage", "category", "bib", "share"])
+    rows = beside(
+        queries.predict_stage_rank(spark, archive),
+        yardstick,
+        ["race_id", "stage", "category", "bib", "share"],
+    )
     assert rows.predicted.between(0, 1).all()
     assert (rows.predicted - rows.share).abs().mean() <= (rows.usual - rows.share).abs().mean()
 
 
 @pytest.mark.parametrize("forecast", [forecasts.predict_abandons, forecasts.predict_stage_rank])
 def test_forecasts_do_not_see_the_outcomes_that_they_predict(spark, forecast):
-    results, roster, races = read_tables(spark, data_folder("sf0.001"), "stage_results", "riders", "races")
+    results, roster, races = read_tables(
+        spark, data_folder("sf0.001"), "stage_results", "riders", "races"
+    )
     coming = F.col("race_id").isin([row.race_id for row in races.where("season >= 2023").collect()])
     upended = {
         "place": 1000 - F.col("place"),
         "status": F.when(F.col("status") == "DNS", "DNS").when(F.col("status").isNull(), "DNF"),
     }
-    altered = results.withColumns({name: F.when(coming, value).otherwise(F.col(name)) for name, value in upended.items()})
-    honest, other = (rows_of(forecast(rows, roster, races, 2023).rows) for rows in (results, altered))
+    altered = results.withColumns(
+        {name: F.when(coming, value).otherwise(F.col(name)) for name, value in upended.items()}
+    )
+    honest, other = (
+        rows_of(forecast(rows, roster, races, 2023).rows) for rows in (results, altered)
+    )
     assert [row[-2] for row in honest] != [row[-2] for row in other]
     assert [row[-1] for row in honest] == pytest.approx([row[-1] for row in other], abs=1e-6)
 
@@ -87,7 +111,8 @@ def test_rider_types_are_tight_clusters_of_exact_rates(spark, archive, database)
         WITH days AS (
             SELECT uci_id, race_id, stage, count(*) FILTER (place BETWEEN 1 AND 3) > 0 AS podium,
                    count(*) FILTER (status = 'DNF') > 0 AS abandon
-            FROM stage_results JOIN people USING (race_id, bib) WHERE uci_id IS NOT NULL GROUP BY ALL),
+            FROM stage_results JOIN people USING (race_id, bib)
+            WHERE uci_id IS NOT NULL GROUP BY ALL),
         scored AS (
             SELECT uci_id, race_id, stage, list(award_type) AS won
             FROM award_placings JOIN people USING (race_id, bib) GROUP BY ALL)
@@ -117,27 +142,37 @@ def test_recovered_ids_beat_matching_on_name_and_team(spark, archive, database):
         WITH commonest AS (
             SELECT first_name, last_name, team, uci_id AS usual
             FROM riders WHERE uci_id IS NOT NULL AND entry_id % 10 <> 0 GROUP BY 1, 2, 3, 4
-            QUALIFY row_number() OVER (PARTITION BY first_name, last_name, team ORDER BY count(*) DESC, uci_id) = 1)
+            QUALIFY row_number() OVER (
+                PARTITION BY first_name, last_name, team ORDER BY count(*) DESC, uci_id) = 1)
         SELECT entry_id, uci_id IS NOT NULL AS hidden, uci_id, usual
         FROM riders LEFT JOIN commonest USING (first_name, last_name, team)
         WHERE uci_id IS NULL OR entry_id % 10 = 0"""
     )
-    rows = beside(queries.recover_missing_rider_ids(spark, archive), yardstick, ["entry_id", "hidden"]).query("hidden")
+    rows = beside(
+        queries.recover_missing_rider_ids(spark, archive), yardstick, ["entry_id", "hidden"]
+    ).query("hidden")
     right, usually_right = (guess == rows.uci_id for guess in (rows.suggested_uci_id, rows.usual))
     assert right.sum() > usually_right.sum()
-    assert (rows.suggested_uci_id.notna() & ~right).mean() <= (rows.usual.notna() & ~usually_right).mean() + 0.02
+    assert (
+        (rows.suggested_uci_id.notna() & ~right).mean()
+        <= (rows.usual.notna() & ~usually_right).mean() + 0.02
+    )
 
 
 def test_hidden_ids_are_never_suggested(spark):
     held_out = F.col("entry_id") % 3 == 0
     roster = read_table(spark, data_folder("sf0.001"), "riders")
-    marked = roster.withColumn("uci_id", F.when(held_out, F.concat(F.lit("hidden "), "uci_id")).otherwise(F.col("uci_id")))
+    marked = roster.withColumn(
+        "uci_id", F.when(held_out, F.concat(F.lit("hidden "), "uci_id")).otherwise(F.col("uci_id"))
+    )
     quality = linkage.recover_rider_ids(marked, held_out).quality
     assert quality["right"] == 0 < quality["wrong"]
 
 
 def test_suggestions_let_renamed_sheets_load_again(spark, archive):
-    cells, maps, roster, stages = read_tables(spark, archive, "sheet_cells", "category_maps", "riders", "race_stages")
+    cells, maps, roster, stages = read_tables(
+        spark, archive, "sheet_cells", "category_maps", "riders", "race_stages"
+    )
     # These made-up labels share no spelling with the real ones, so only the data can tell.
     disguises = {
         "Pos.": "Rang",
@@ -149,22 +184,43 @@ def test_suggestions_let_renamed_sheets_load_again(spark, archive):
         "rundenanzahl": "tour",
         "Nachwuchs Mädchen": "Girls",
     }
-    disguised = cells.where("race_id > 160").replace(disguises, subset="cell_text").union(cells.where("race_id <= 160"))
-    suggestions = spark.createDataFrame(sheet_mappings.suggest_mappings(disguised, maps, roster).toArrow())
+    disguised = (
+        cells.where("race_id > 160")
+        .replace(disguises, subset="cell_text")
+        .union(cells.where("race_id <= 160"))
+    )
+    suggestions = spark.createDataFrame(
+        sheet_mappings.suggest_mappings(disguised, maps, roster).toArrow()
+    )
     suggested = dict(rows_of(suggestions, "label suggestion"))
-    assert {label: suggested[label] for label in disguises.values()} == {new: old for old, new in disguises.items()}
+    assert {label: suggested[label] for label in disguises.values()} == {
+        new: old for old, new in disguises.items()
+    }
     assert suggested["Verein"] is None and suggested["Tageslizenz"] is None
 
     def faults(sheets, known):
-        results = result_sheets.faulty_sheets(result_sheets.read_result_sheets(sheets, known), stages)
-        return results.count() + placing_sheets.faulty_sheets(placing_sheets.read_placing_sheets(sheets, roster)).count()
-
-    repaired = sheet_mappings.rename_headers(disguised, suggestions), sheet_mappings.extend_maps(maps, suggestions)
+        results = result_sheets.faulty_sheets(
+            result_sheets.read_result_sheets(sheets, known), stages
+        )
+        return (
+            results.count()
+            + placing_sheets.faulty_sheets(
+                placing_sheets.read_placing_sheets(sheets, roster)
+            ).count()
+        )
+
+    repaired = (
+        sheet_mappings.rename_headers(disguised, suggestions),
+        sheet_mappings.extend_maps(maps, suggestions),
+    )
     assert faults(*repaired) <= faults(cells, maps) < faults(disguised, maps)
 
 
 def test_misspelt_labels_of_the_sample_archive_get_their_category(spark, archive):
-    known = {(name, label.lower()): category for name, label, category in rows_of(read_table(spark, archive, "category_maps"))}
+    known = {
+        (name, label.lower()): category
+        for name, label, category in rows_of(read_table(spark, archive, "category_maps"))
+    }
     rows = queries.suggest_sheet_mappings(spark, archive).collect()
     misspelt = {row: known.get((row.map_name, row.label.strip().lower())) for row in rows}
     assert any(misspelt.values())

@@ -7,7 +7,9 @@ from velotally import RaceData, schemas
 from velotally.analysis.road_rules import federation_standings
 from velotally.plans.stories.queries import federation_rule_standings
 
-TEAMS = {1: "Alpha", 2: "Beta", 3: "Beta", 4: "Alpha", 5: "Gamma", 6: "Gamma"} | dict.fromkeys(range(7, 13), "ohne Verein")
+TEAMS = {1: "Alpha", 2: "Beta", 3: "Beta", 4: "Alpha", 5: "Gamma", 6: "Gamma"} | dict.fromkeys(
+    range(7, 13), "ohne Verein"
+)
 # Bib, seconds and anything unusual, in the judges' order. Stage Z is ridden before stage A.
 FINISHES = {
     "Z": [
@@ -49,21 +51,43 @@ def standings(spark):
     for stage, finishers in FINISHES.items():
         for place, (bib, seconds, *unusual) in enumerate(finishers, start=1):
             details = {"laps": 20, "status": None} | dict(*unusual)
-            rides.append((stage, place, bib, int(seconds * SECOND), details["laps"], details["status"]))
+            rides.append(
+                (stage, place, bib, int(seconds * SECOND), details["laps"], details["status"])
+            )
     sprint = {**race, "stage": "A", "lap": 5, "place": 1}
     data = RaceData(
         frame(spark, schemas.STAGE_RESULTS, "stage place bib time_us laps status", *rides, **race),
-        frame(spark, schemas.AWARD_SCHEDULE, "award_type credit", ("Zeit", 3), ("Zeit", 3), ("Sprint", 5), **sprint),
-        frame(spark, schemas.AWARD_PLACINGS, "award_type bib", ("Zeit", 7), ("Sprint", 7), **sprint),
-        frame(spark, schemas.RIDERS, "entry_id bib team", *((bib, bib, team) for bib, team in TEAMS.items()), **race),
+        frame(
+            spark,
+            schemas.AWARD_SCHEDULE,
+            "award_type credit",
+            ("Zeit", 3),
+            ("Zeit", 3),
+            ("Sprint", 5),
+            **sprint,
+        ),
+        frame(
+            spark, schemas.AWARD_PLACINGS, "award_type bib", ("Zeit", 7), ("Sprint", 7), **sprint
+        ),
+        frame(
+            spark,
+            schemas.RIDERS,
+            "entry_id bib team",
+            *((bib, bib, team) for bib, team in TEAMS.items()),
+            **race,
+        ),
+    )
+    dates = spark.sql("VALUES (1L, 'Z', DATE'2024-06-01'), (1L, 'A', DATE'2024-06-02')").toDF(
+        "race_id", "stage", "stage_date"
     )
-    dates = spark.sql("VALUES (1L, 'Z', DATE'2024-06-01'), (1L, 'A', DATE'2024-06-02')").toDF("race_id", "stage", "stage_date")
     quotas = frame(spark, schemas.TEAM_QUOTAS, "category quota", ("Elite", 2))
     return spark.createDataFrame(federation_standings(data, dates, quotas).toArrow())
 
 
 def test_bunch_times_tie_breaks_bonuses_and_repairs(standings):
-    ranked = rows_of(standings.where("classification = 'general' AND pos > 0"), "pos bib time_us gap_us")
+    ranked = rows_of(
+        standings.where("classification = 'general' AND pos > 0"), "pos bib time_us gap_us"
+    )
     assert [(bib, time // SECOND, gap // SECOND) for _, bib, time, gap in ranked] == [
         (2, 5400, 0),
         (1, 5400, 0),
@@ -101,7 +125,9 @@ def test_positions_are_gapless_and_follow_the_times(spark, archive):
     assert not rows.duplicated(["race_id", "category", "classification", "bib", "team"]).any()
     assert (rows.pos.notna() == (rows.standing == "classified")).all()
     assert rows.query("classification == 'general'").pos.notna().mean() > 0.5
-    for _, ranking in rows.dropna(subset="pos").sort_values("pos").groupby(["race_id", "category", "classification"]):
+    for _, ranking in rows.dropna(subset="pos").sort_values("pos").groupby(
+        ["race_id", "category", "classification"]
+    ):
         assert ranking.pos.tolist() == list(range(1, len(ranking) + 1))
         assert ranking.time_us.is_monotonic_increasing
         assert (ranking.gap_us == ranking.time_us - ranking.time_us.min()).all()

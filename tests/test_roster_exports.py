@@ -14,49 +14,92 @@ HEADER = ",".join(roster_exports.EXPORT_FIELDS)
 
 def exports(spark, file_format, *contents):
     details = {"race_id": 1, "file_name": "list", "exported_at": datetime(2024, 1, 1, tzinfo=UTC)}
-    return frame(spark, schemas.ROSTER_FILES, "export_id content", *enumerate(contents), file_format=file_format, **details)
+    return frame(
+        spark,
+        schemas.ROSTER_FILES,
+        "export_id content",
+        *enumerate(contents),
+        file_format=file_format,
+        **details,
+    )
 
 
 def test_csv_fields_keep_their_exact_text(spark):
     long_name = 'x""\n' * 50_000
-    lines = ['"a""","""""","""b",,,,,,,,1,,', '" a\r\n,b ",c\\,"",,,,,,,,x,,', "", "short", f'"{long_name}",,,,,,,,,,03,,']
-    scanned = roster_exports.roster_csv_scan(exports(spark, "csv", "\r\n".join(["﻿" + HEADER, *lines])))
-    assert rows_of(roster_exports.sound_records(scanned), "record_no first_name last_name team bib") == [
+    lines = [
+        '"a""","""""","""b",,,,,,,,1,,',
+        '" a\r\n,b ",c\\,"",,,,,,,,x,,',
+        "",
+        "short",
+        f'"{long_name}",,,,,,,,,,03,,',
+    ]
+    scanned = roster_exports.roster_csv_scan(
+        exports(spark, "csv", "\r\n".join(["\ufeff" + HEADER, *lines]))
+    )
+    records = roster_exports.sound_records(scanned)
+    assert rows_of(records, "record_no first_name last_name team bib") == [
         (1, 'a"', '""', '"b', 1),
         (2, " a\r\n,b ", "c\\", None, None),
         (5, long_name.replace('""', '"'), None, None, 3),
     ]
-    assert rows_of(roster_exports.rejects(scanned), "record_no problem") == [(3, "malformed_record"), (4, "malformed_record")]
+    assert rows_of(roster_exports.rejects(scanned), "record_no problem") == [
+        (3, "malformed_record"), (4, "malformed_record")
+    ]
 
 
 def test_a_csv_export_needs_the_exact_header_on_its_first_line(spark):
-    files = exports(spark, "csv", HEADER, HEADER.replace(",", ";"), "\n" + HEADER, HEADER + ",more", "")
+    files = exports(
+        spark, "csv", HEADER, HEADER.replace(",", ";"), "\n" + HEADER, HEADER + ",more", ""
+    )
     scanned = roster_exports.roster_csv_scan(files)
-    assert rows_of(scanned, "export_id problem") == [(0, None), *((number, "bad_header") for number in range(1, 5))]
+    assert rows_of(scanned, "export_id problem") == [
+        (0, None), *((number, "bad_header") for number in range(1, 5))
+    ]
 
 
 def test_a_json_export_must_be_one_array_of_objects(spark):
-    sound = json.dumps([{"id": "7", "startnummer": 2, "transpondernummer": 2.0, "lizenz": "", "paid": {"sum": 1}}])
-    damaged = ['{"id": 1}', sound[:-1], sound + "]", sound + ',"x":1', "[1]", "[null]", "null", "[{'id': 1}]", ""]
+    sound = json.dumps(
+        [{"id": "7", "startnummer": 2, "transpondernummer": 2.0, "lizenz": "", "paid": {"sum": 1}}]
+    )
+    damaged = [
+        '{"id": 1}',
+        sound[:-1],
+        sound + "]",
+        sound + ',"x":1',
+        "[1]",
+        "[null]",
+        "null",
+        "[{'id': 1}]",
+        "",
+    ]
     scanned = roster_exports.roster_json_scan(exports(spark, "json", sound, " []\n", *damaged))
     assert rows_of(roster_exports.accepted_exports(scanned), "export_id") == [(0,), (1,)]
-    assert rows_of(roster_exports.sound_records(scanned), "entry_id bib transponder licence") == [(7, 2, None, None)]
+    assert rows_of(roster_exports.sound_records(scanned), "entry_id bib transponder licence") == [
+        (7, 2, None, None)
+    ]
     assert roster_exports.rejects(scanned).count() == len(damaged)
 
 
 def test_a_file_in_another_encoding_is_rejected(spark, tmp_path):
     (tmp_path / "1" / "csv").mkdir(parents=True)
-    (tmp_path / "1" / "csv" / "list.csv").write_bytes(f"{HEADER}\nJörg,,,,,,,,,,1,1,1".encode("latin-1"))
+    (tmp_path / "1" / "csv" / "list.csv").write_bytes(
+        f"{HEADER}\nJörg,,,,,,,,,,1,1,1".encode("latin-1")
+    )
     scanned = roster_exports.scan_exports(inbox.read_exports(spark, str(tmp_path)))
     assert rows_of(scanned, "problem") == [("not_utf8",)]
 
 
 def test_a_new_export_replaces_the_roster_unless_it_is_rejected(spark, store):
-    maps = frame(spark, schemas.CATEGORY_MAPS, "map_name label category", ("roster", "Men", "Elite"))
+    maps = frame(
+        spark, schemas.CATEGORY_MAPS, "map_name label category", ("roster", "Men", "Elite")
+    )
 
     def load(content):
         rosters.ingest_roster(exports(spark, "csv", content), maps, store)
-        return rows_of(store.read("riders"), "bib category"), rows_of(store.read("roster_quarantine"), "problem")
+        return (
+            rows_of(store.read("riders"), "bib category"),
+            rows_of(store.read("roster_quarantine"), "problem"),
+        )
 
     assert load(f"{HEADER}\n,,,,,Men,,,,,1,,\n,,,,,men,,,,,2,,") == ([(1, "Elite"), (2, "men")], [])
     assert load("a;b") == ([(1, "Elite"), (2, "men")], [("bad_header",)])
@@ -67,7 +110,10 @@ def test_exports_can_be_merged_in_any_order_and_twice(spark, awkward_archive, st
     files = read_table(spark, awkward_archive, "roster_files")
     for number in (2, 0, 2, 1):
         rosters.upsert_exports(files.where(files.file_name.contains(f"[{number}]")), store)
-    assert_same(rosters.roster_entries(store), expected(open_duckdb(awkward_archive), "upsert_roster_exports"))
+    assert_same(
+        rosters.roster_entries(store),
+        expected(open_duckdb(awkward_archive), "upsert_roster_exports"),
+    )
 
 
 def test_odd_file_names_survive_the_inbox(spark, awkward_archive, tmp_path):

@@ -24,7 +24,9 @@ def quotas(spark):
 
 
 def in_order(ranked, entrant: str) -> list[tuple]:
-    return [(who, time_us / SECOND) for _, who, time_us in rows_of(ranked, f"pos {entrant} time_us")]
+    return [
+        (who, time_us / SECOND) for _, who, time_us in rows_of(ranked, f"pos {entrant} time_us")
+    ]
 
 
 def test_missed_stages_and_early_abandons_are_not_punished(race):
@@ -72,7 +74,9 @@ def test_team_standings(race, quotas, method, with_laps, beta, alpha):
 
 @pytest.mark.parametrize("method", standings.TEAM_METHODS)
 def test_short_teams_can_be_left_out(race, quotas, method):
-    ranked = standings.team_standings(replace(race, rules=Rules(full_teams_only=True)), quotas, method)
+    ranked = standings.team_standings(
+        replace(race, rules=Rules(full_teams_only=True)), quotas, method
+    )
     assert rows_of(ranked, "pos team") == [(1, "Beta"), (2, "Alpha")]
 
 
@@ -84,7 +88,9 @@ def test_an_unknown_team_method_is_an_error(race, quotas):
 def test_penalty_bonus_type_and_minimum_stages_follow_the_rules(race):
     rules = Rules(missing_time_s=100, bonus_type="Sprint", min_stages=2)
     ranked = standings.individual_standings(replace(race, rules=rules))
-    assert in_order(ranked, "bib") == [(6, 1950), (5, 4530), (4, 5414), (3, 5420), (2, 5427), (1, 5430)]
+    assert in_order(ranked, "bib") == [
+        (6, 1950), (5, 4530), (4, 5414), (3, 5420), (2, 5427), (1, 5430)
+    ]
 
 
 def test_races_do_not_affect_each_other(race):
@@ -98,7 +104,9 @@ def test_races_do_not_affect_each_other(race):
 
 def test_a_mistyped_lap_count_does_not_overflow_the_charge(spark):
     rides = [(1, 999_999_999), (2, 1)]
-    results = frame(spark, schemas.STAGE_RESULTS, "bib laps", *rides, race_id=1, stage="A", category="E")
+    results = frame(
+        spark, schemas.STAGE_RESULTS, "bib laps", *rides, race_id=1, stage="A", category="E"
+    )
     adjusted = times.lap_adjusted_results(results)
     assert rows_of(adjusted, "bib adjusted_us") == [(1, 32400 * SECOND), (2, 64800 * SECOND - 32)]
 
@@ -124,12 +132,19 @@ def test_registered_views_follow_inserts_into_a_catalog_table(spark, race, quota
 
 
 def test_ordered_output_is_sorted(spark, archive):
-    keys = [(row.race_id, row.category, row.time_us, row.bib) for row in ordered_output(spark, archive).collect()]
+    keys = [
+        (row.race_id, row.category, row.time_us, row.bib)
+        for row in ordered_output(spark, archive).collect()
+    ]
     assert keys == sorted(keys)
 
 
 def test_team_plan_reads_little_and_prunes_riders_before_the_shuffle(spark, archive):
-    plan = plan_of(standings.team_standings(read_race_data(spark, archive), read_table(spark, archive, "team_quotas")))
+    plan = plan_of(
+        standings.team_standings(
+            read_race_data(spark, archive), read_table(spark, archive, "team_quotas")
+        )
+    )
     assert "EqualTo(award_type,Zeit)" in plan
     assert "email" not in plan and "laps" not in plan
     assert "row_number(), 4, Partial" in plan

@@ -38,12 +38,20 @@ def stages(spark):
 
 @pytest.fixture(scope="module")
 def maps(spark):
-    rows = [("results", "Men", "Elite"), ("results", "Girls", "U19"), ("schedule", "Elite race", "Elite")]
+    rows = [
+        ("results", "Men", "Elite"),
+        ("results", "Girls", "U19"),
+        ("schedule", "Elite race", "Elite"),
+    ]
     return frame(spark, schemas.CATEGORY_MAPS, "map_name label category", *rows)
 
 
 def book(spark, kind, *sheets):
-    cells = [cell for at, rows in enumerate(sheets, start=1) for cell in sheet_cells(kind, rows, sheet_idx=at)]
+    cells = [
+        cell
+        for at, rows in enumerate(sheets, start=1)
+        for cell in sheet_cells(kind, rows, sheet_idx=at)
+    ]
     return table_frame(spark, "sheet_cells", cells)
 
 
@@ -61,7 +69,9 @@ def test_sections_statuses_and_times_and_a_second_load(spark, stages, maps, stor
 
 
 def test_longer_bibs_need_their_own_pattern(spark, stages, maps):
-    rows = result_sheets.read_result_sheets(book(spark, "results", TIMING_SHEET), maps, Rules(bib_pattern="[0-9]{4}"))
+    rows = result_sheets.read_result_sheets(
+        book(spark, "results", TIMING_SHEET), maps, Rules(bib_pattern="[0-9]{4}")
+    )
     assert rows_of(result_sheets.stage_results(rows, stages), "bib") == [(1000,)]
 
 
@@ -76,22 +86,44 @@ def test_faulty_timing_sheets_are_quarantined(spark, stages, maps, store):
     ]
     load.ingest_results(book(spark, "results", *sheets), stages, maps, store)
     problems = ["no_heading", "no_header", "missing_column", "bad_time"]
-    assert rows_of(store.read("result_quarantine"), "sheet_idx problem") == list(enumerate(problems, start=1))
+    assert rows_of(store.read("result_quarantine"), "sheet_idx problem") == list(
+        enumerate(problems, start=1)
+    )
     assert rows_of(store.read("stage_results"), "sheet_idx bib") == [(5, 1)]
 
 
 def test_award_matrices_and_a_second_load(spark, stages, maps, store):
     lacks_b = [row[:3] for row in worked_race.MATRIX]
     for _ in range(2):
-        load.ingest_schedule(book(spark, "schedule", worked_race.MATRIX, lacks_b), stages, maps, store)
-    assert rows_of(store.read("award_schedule"), "stage award_type lap place credit") == worked_race.SCHEDULE
-    assert rows_of(store.read("schedule_quarantine"), "sheet_idx problem faults") == [(2, "missing_stage", 1)]
+        load.ingest_schedule(
+            book(spark, "schedule", worked_race.MATRIX, lacks_b), stages, maps, store
+        )
+    assert (
+        rows_of(store.read("award_schedule"), "stage award_type lap place credit")
+        == worked_race.SCHEDULE
+    )
+    assert rows_of(store.read("schedule_quarantine"), "sheet_idx problem faults") == [
+        (2, "missing_stage", 1)
+    ]
 
 
 def test_award_sheets_and_a_second_load(spark, store):
-    roster = frame(spark, schemas.RIDERS, "entry_id bib transponder", (1, 4, 55), (2, 5, 55), (3, None, 56), race_id=1)
-    entries = [[3, "Zeit", place, *rider] for place, rider in enumerate([(9, 55), (None, 55), ("?", 56), (None, 57), ()], start=1)]
-    sheets = [[["A_Elite"], [], list(PLACING_HEADERS), *entries], [["A"], [], ["position"], *entries]]
+    roster = frame(
+        spark,
+        schemas.RIDERS,
+        "entry_id bib transponder",
+        (1, 4, 55),
+        (2, 5, 55),
+        (3, None, 56),
+        race_id=1,
+    )
+    entries = [
+        [3, "Zeit", place, *rider]
+        for place, rider in enumerate([(9, 55), (None, 55), ("?", 56), (None, 57), ()], start=1)
+    ]
+    sheets = [
+        [["A_Elite"], [], list(PLACING_HEADERS), *entries], [["A"], [], ["position"], *entries]
+    ]
     for _ in range(2):
         load.ingest_placings(book(spark, "placings", *sheets), roster, store)
     assert rows_of(store.read("award_placings"), "place bib") == [(1, 9), (2, 5), (3, None)]
@@ -105,7 +137,9 @@ def test_award_sheets_and_a_second_load(spark, store):
 
 def test_one_faulty_sheet_holds_back_the_reload_of_its_race(spark, stages, maps, store):
     store.replace_table("stage_results", worked_race.race_data(spark).results)
-    assert load.reload_races(book(spark, "results", TIMING_SHEET, [[""]]), stages, maps, store).isEmpty()
+    assert load.reload_races(
+        book(spark, "results", TIMING_SHEET, [[""]]), stages, maps, store
+    ).isEmpty()
     assert store.read("stage_results").count() == len(worked_race.RIDES)
     assert rows_of(store.read("result_quarantine"), "problem") == [("no_heading",)]
 

@@ -12,7 +12,13 @@ from tests.support import configured, frame, plan_of, rows_of
 from velotally.analysis.careers import top_ten_rivalries
 from velotally.operators import joins, ordered
 from velotally.operators.components import connected_components
-from velotally.sources.scratch import CHECKPOINT_DIR, ONE_TASK_BYTES, fits_one_task, materialize, scratch_scope
+from velotally.sources.scratch import (
+    CHECKPOINT_DIR,
+    ONE_TASK_BYTES,
+    fits_one_task,
+    materialize,
+    scratch_scope,
+)
 
 
 @pytest.fixture(scope="module")
@@ -53,7 +59,9 @@ def test_running_values_do_not_depend_on_the_slices(table, scores):
 
 def test_ties_share_a_position(table, scores):
     wanted = [
-        (*row, 1 + [other[1] for other in rows].index(row[1])) for rows in by_group(scores) for row in rows
+        (*row, 1 + [other[1] for other in rows].index(row[1]))
+        for rows in by_group(scores)
+        for row in rows
     ]
     assert rows_of(ordered.shared_positions(table, ["team"], ["score"], "bib")) == wanted
 
@@ -62,7 +70,9 @@ def test_ties_share_a_position(table, scores):
 @pytest.mark.parametrize("count", [0, 2, 5000])
 def test_leading_rows(spark, scores, count):
     table = frame(spark, "team string, score int, bib int", "team score bib", *scores)
-    wanted = [(*row, pos) for rows in by_group(scores) for pos, row in enumerate(rows[:count], start=1)]
+    wanted = [
+        (*row, pos) for rows in by_group(scores) for pos, row in enumerate(rows[:count], start=1)
+    ]
     assert rows_of(ordered.leading(table, ["team"], ["score", "bib"], count)) == wanted
 
 
@@ -72,7 +82,9 @@ def mass_event(spark):
     apart = {"spark.sql.adaptive.coalescePartitions.enabled": "false", ONE_TASK_BYTES: "0"}
     with configured(spark, apart):
         race = F.when(F.col("id") < 50_000, 0).otherwise(F.col("id"))
-        yield spark.range(100_000, numPartitions=16).select("id", race.alias("race_id"), race.alias("time_us"))
+        yield spark.range(100_000, numPartitions=16).select(
+            "id", race.alias("race_id"), race.alias("time_us")
+        )
 
 
 def test_a_mass_event_is_ranked_by_many_tasks(spark, mass_event):
@@ -93,7 +105,9 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, mass_event):
     }
     with configured(spark, tiny_tasks):
         sizes = mass_event.groupBy("race_id").count()
-        plain, attached = mass_event.join(sizes, "race_id"), joins.attach(mass_event, sizes, ["race_id"])
+        plain, attached = (
+            mass_event.join(sizes, "race_id"), joins.attach(mass_event, sizes, ["race_id"])
+        )
         assert plain.toArrow().sort_by("id") == attached.toArrow().sort_by("id")
     assert "skew=true" in plan_of(attached)
     assert "skew=true" not in plan_of(plain)
@@ -123,7 +137,9 @@ def test_a_scratch_scope_removes_only_what_was_made_inside_it(spark):
     with scratch_scope():
         inside = materialize(spark.range(3))
     after = materialize(spark.range(3))
-    still_there = [Path(urlparse(df.inputFiles()[0]).path).exists() for df in (before, inside, after)]
+    still_there = [
+        Path(urlparse(df.inputFiles()[0]).path).exists() for df in (before, inside, after)
+    ]
     assert still_there == [True, False, True]
 
 
@@ -134,7 +150,11 @@ def test_rivals_are_found_without_pairing_a_huge_dead_heat(spark):
            UNION ALL SELECT 2 + id DIV 2, id, CAST(1 + id % 2 AS INT) FROM range(200000)"""
     ).withColumns({"stage": F.lit("A"), "category": F.lit("Elite"), "entry_id": F.col("bib")})
     roster = entries.withColumn("uci_id", F.format_string("%06d", "bib"))
-    records = top_ten_rivalries(entries, roster).groupBy("meetings", "races", "a_ahead", "b_ahead").count()
+    records = (
+        top_ten_rivalries(entries, roster)
+        .groupBy("meetings", "races", "a_ahead", "b_ahead")
+        .count()
+    )
     assert rows_of(records) == [(2, 2, 1, 0, 100_000)]
 
 
@@ -142,5 +162,7 @@ def test_components_of_a_long_chain_a_hub_and_a_loop(spark):
     chain = random.Random(5).sample(range(200), 200)
     links = [*zip(chain, chain[1:]), *((999, spoke) for spoke in range(500, 700)), (800, 800)]
     roots = connected_components(frame(spark, "a int, b int", "a b", *links))
-    wanted = [*((node, 0) for node in range(1, 200)), *((node, 500) for node in [*range(501, 700), 999])]
+    wanted = [
+        *((node, 0) for node in range(1, 200)), *((node, 500) for node in [*range(501, 700), 999])
+    ]
     assert rows_of(roots) == wanted

@@ -42,7 +42,9 @@ def test_shuffled_overlapping_deliveries(spark, awkward_archive, data, store, tm
     jobs = {
         "current_results": live_results.keep_current_results,
         "live_standings": partial(live_results.keep_live_standings, data=data),
-        "stage_team_standings": partial(live_results.keep_stage_team_standings, roster=data.roster, quotas=quotas),
+        "stage_team_standings": partial(
+            live_results.keep_stage_team_standings, roster=data.roster, quotas=quotas
+        ),
         "feed_archive": monitors.keep_feed_archive,
         "feed_activity": monitors.keep_feed_activity,
         "timing_sessions": monitors.keep_timing_sessions,
@@ -53,7 +55,9 @@ def test_shuffled_overlapping_deliveries(spark, awkward_archive, data, store, tm
     arrivals.mkdir()
     for number, delivery in enumerate([messages[150:], messages[:200]]):
         pq.write_table(delivery, arrivals / f"{number}.parquet")
-        jobs[table](stream_folder(spark, arrivals, schemas.RESULT_FEED)).start(store).awaitTermination()
+        jobs[table](
+            stream_folder(spark, arrivals, schemas.RESULT_FEED)
+        ).start(store).awaitTermination()
     assert store.version == 2
     assert_same(store.read(table), expected(open_duckdb(awkward_archive), f"stream_{table}"))
 
@@ -64,10 +68,16 @@ class StopsAfterCommit(Upkeep):
         raise RuntimeError("stopped")
 
 
-def test_a_stop_before_or_after_the_commit_counts_nothing_twice(spark, awkward_archive, data, store, tmp_path):
-    placings, arrivals = pq.read_table(f"{awkward_archive}/award_placings.parquet"), tmp_path / "placings"
+def test_a_stop_before_or_after_the_commit_counts_nothing_twice(
+    spark, awkward_archive, data, store, tmp_path
+):
+    placings, arrivals = (
+        pq.read_table(f"{awkward_archive}/award_placings.parquet"), tmp_path / "placings"
+    )
     arrivals.mkdir()
-    job = live_results.keep_points_totals(stream_folder(spark, arrivals, schemas.AWARD_PLACINGS), data.schedule, data.roster)
+    job = live_results.keep_points_totals(
+        stream_folder(spark, arrivals, schemas.AWARD_PLACINGS), data.schedule, data.roster
+    )
 
     def stop_before_commit(batch, commit):
         job.fold(batch, commit)
@@ -80,23 +90,37 @@ def test_a_stop_before_or_after_the_commit_counts_nothing_twice(spark, awkward_a
             stopper.start(store).awaitTermination()
         job.start(store).awaitTermination()
     assert store.version == 2
-    assert_same(store.read("points_totals"), expected(open_duckdb(awkward_archive), "stream_points_totals"))
+    assert_same(
+        store.read("points_totals"), expected(open_duckdb(awkward_archive), "stream_points_totals")
+    )
 
 
 def test_only_a_newer_sound_upload_replaces_a_stage(spark, store, tmp_path):
     stages = frame(spark, schemas.RACE_STAGES, "stage file_name", ("A", "a.xlsx"), race_id=1)
-    maps = frame(spark, schemas.CATEGORY_MAPS, "map_name label category", ("results", "Elite Männer", "Elite"))
+    maps = frame(
+        spark,
+        schemas.CATEGORY_MAPS,
+        "map_name label category",
+        ("results", "Elite Männer", "Elite"),
+    )
     sheet, folder = worked_race.timing_sheet("A"), str(tmp_path / "uploads")
 
     def deliver(*by_day):
         rows = [(day, datetime(2024, 6, day, tzinfo=UTC), content) for day, content in by_day]
         details = {"race_id": 1, "file_name": "a.xlsx", "book_kind": "results"}
-        inbox.restore_uploads(frame(spark, schemas.WORKBOOK_FILES, "upload_id uploaded_at content", *rows, **details), folder)
-        uploads.keep_stage_results(inbox.stream_uploads(spark, folder), stages, maps).start(store).awaitTermination()
+        inbox.restore_uploads(
+            frame(spark, schemas.WORKBOOK_FILES, "upload_id uploaded_at content", *rows, **details),
+            folder,
+        )
+        uploads.keep_stage_results(
+            inbox.stream_uploads(spark, folder), stages, maps
+        ).start(store).awaitTermination()
         return rows_of(uploads.upload_summary(store), "upload_id result_rows non_finishers")
 
     # The unreadable upload is made up for the test.
     assert deliver((2, workbook(sheet)), (9, b"no workbook")) == [(2, 7, 1)]
     assert deliver((1, workbook(sheet[:6])), (8, workbook(sheet, []))) == [(2, 7, 1)]
     assert deliver((3, workbook(sheet[:4]))) == [(3, 0, 0)]
-    assert rows_of(store.read("upload_quarantine"), "upload_id problem") == [(8, "no_heading"), (9, "unreadable")]
+    assert rows_of(store.read("upload_quarantine"), "upload_id problem") == [
+        (8, "no_heading"), (9, "unreadable")
+    ]

@@ -23,14 +23,19 @@ def test_a_backfill_resumes_after_failing_inside_a_season(spark, awkward_archive
     races = read_table(spark, awkward_archive, "races")
     failing = F.when(F.col("race_id") == 2, F.raise_error("stopped")).otherwise(F.col("time_us"))
     with pytest.raises(Exception, match="stopped"):
-        upkeep.backfill_standings(data.with_results(data.results.withColumn("time_us", failing)), races, store)
+        upkeep.backfill_standings(
+            data.with_results(data.results.withColumn("time_us", failing)), races, store
+        )
 
     assert upkeep.backfill_standings(data, races, store) == [2022, 2024, 2025]
     version = store.version
     assert upkeep.backfill_standings(data, races, store) == [] and store.version == version
     runs = rows_of(upkeep.backfill_summary(store), "season finished_in_run")
     assert runs == [(2021, 1), (2022, 2), (2024, 2), (2025, 2)]
-    assert_same(store.read("season_standings"), individual_standings(data).join(races.select("race_id", "season"), "race_id"))
+    assert_same(
+        store.read("season_standings"),
+        individual_standings(data).join(races.select("race_id", "season"), "race_id"),
+    )
 
 
 def test_corrections_may_be_merged_late_and_twice(awkward_archive, data, feed, store):

@@ -12,8 +12,13 @@ from velotally.plans.publishing.queries import workbooks_to_standings
 from velotally.plans.sheets.queries import ingest_race_workbooks, scan_workbook_cells
 from velotally.plans.sheets.steps import workbook_cell_scan
 
-NEWEST = "QUALIFY row_number() OVER (PARTITION BY race_id, file_name ORDER BY uploaded_at DESC, upload_id DESC) = 1"
-LOADS = {"stage_results": "ingest_results", "award_schedule": "ingest_schedule", "award_placings": "ingest_placings"}
+NEWEST = """QUALIFY row_number() OVER (
+    PARTITION BY race_id, file_name ORDER BY uploaded_at DESC, upload_id DESC) = 1"""
+LOADS = {
+    "stage_results": "ingest_results",
+    "award_schedule": "ingest_schedule",
+    "award_placings": "ingest_placings",
+}
 
 
 @pytest.fixture
@@ -22,10 +27,17 @@ def database(archive):
     database = open_duckdb(archive)
     schema = StructType([schemas.WORKBOOK_FILES["upload_id"], *schemas.SHEET_CELLS[3:]])
     uploads = database.sql("SELECT upload_id, content FROM workbook_files").fetchall()
-    cells = [dict(zip(schema.names, (key, *cell))) for key, content in uploads for cell in cells_by_pattern(content)]
+    cells = [
+        dict(zip(schema.names, (key, *cell)))
+        for key, content in uploads
+        for cell in cells_by_pattern(content)
+    ]
     database.register("upload_cells", arrow_table(schema, cells))
     database.execute(f"CREATE TABLE used AS FROM workbook_files {NEWEST}")
-    stand_in(database, "sheet_cells", f"SELECT {', '.join(schemas.SHEET_CELLS.names)} FROM upload_cells JOIN used USING (upload_id)")
+    columns = ", ".join(schemas.SHEET_CELLS.names)
+    stand_in(
+        database, "sheet_cells", f"SELECT {columns} FROM upload_cells JOIN used USING (upload_id)"
+    )
     return database
 
 
@@ -60,11 +72,15 @@ def load_in_sql(database) -> None:
 
 
 def test_all_cells_of_all_uploads(spark, archive, database):
-    assert_same(scan_workbook_cells(spark, archive), database.sql("FROM upload_cells").to_arrow_table())
+    assert_same(
+        scan_workbook_cells(spark, archive), database.sql("FROM upload_cells").to_arrow_table()
+    )
 
 
 def test_the_cells_of_the_newest_uploads(spark, archive, database):
-    assert_same(workbook_cell_scan(spark, archive), database.sql("FROM sheet_cells").to_arrow_table())
+    assert_same(
+        workbook_cell_scan(spark, archive), database.sql("FROM sheet_cells").to_arrow_table()
+    )
 
 
 def test_races_load_wholly_or_not_at_all(spark, archive, database):
@@ -77,7 +93,10 @@ def test_races_load_wholly_or_not_at_all(spark, archive, database):
         "credits": "sum(credit) FROM award_schedule",
         "bib_sum": "sum(bib) FROM award_placings",
     }
-    columns = (f"coalesce((SELECT {sql} WHERE race_id = o.race_id), 0)::BIGINT AS {name}" for name, sql in figures.items())
+    columns = (
+        f"coalesce((SELECT {sql} WHERE race_id = o.race_id), 0)::BIGINT AS {name}"
+        for name, sql in figures.items()
+    )
     wanted = database.sql(f"SELECT *, {', '.join(columns)} FROM outcomes o").to_arrow_table()
     assert {"loaded"} < set(wanted["outcome"].to_pylist())
     assert_same(ingest_race_workbooks(spark, archive), wanted)
@@ -85,7 +104,9 @@ def test_races_load_wholly_or_not_at_all(spark, archive, database):
 
 def test_from_files_to_standings(spark, archive, database):
     load_in_sql(database)
-    assert_same(workbooks_to_standings(spark, archive), expected(database, "publish_standings_workbooks"))
+    assert_same(
+        workbooks_to_standings(spark, archive), expected(database, "publish_standings_workbooks")
+    )
 
 
 def test_each_stage_follows_its_newest_sound_upload(spark, archive, database):
@@ -93,8 +114,14 @@ def test_each_stage_follows_its_newest_sound_upload(spark, archive, database):
     database.execute("CREATE TABLE calendar AS FROM race_stages")
     uploads = "(FROM workbook_files WHERE book_kind = 'results')"
     as_race = "SELECT * REPLACE (upload_id AS race_id)"
-    stand_in(database, "sheet_cells", f"{as_race} FROM upload_cells JOIN {uploads} USING (upload_id)")
-    stand_in(database, "race_stages", f"{as_race} FROM calendar JOIN {uploads} USING (race_id, file_name)")
+    stand_in(
+        database, "sheet_cells", f"{as_race} FROM upload_cells JOIN {uploads} USING (upload_id)"
+    )
+    stand_in(
+        database,
+        "race_stages",
+        f"{as_race} FROM calendar JOIN {uploads} USING (race_id, file_name)",
+    )
     wanted = database.sql(
         f"""
         WITH in_force AS (

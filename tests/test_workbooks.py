@@ -17,7 +17,13 @@ from velotally.jobs import load, reports
 from velotally.operators import placing_sheets
 from velotally.operators.grid import cell
 from velotally.operators.standings import individual_standings
-from velotally.sources.workbook_export import Layout, Margins, read_exported, tab_name, workbook_export
+from velotally.sources.workbook_export import (
+    Layout,
+    Margins,
+    read_exported,
+    tab_name,
+    workbook_export,
+)
 from velotally.sources.workbook_scan import workbook_cell_scan, workbook_cells
 
 
@@ -68,8 +74,15 @@ def test_numbers_follow_their_format(number_format, stored, wanted):
 
 def test_a_file_that_is_damaged_anywhere_gives_no_cells(spark, store):
     sound, fine = workbook([["a"]]), "<row><c><v>1</v></c></row>"
-    damaged = [b"", sound[:-30], package({"A": fine, "B": "<row>"}), package({"A": fine + '<row><c t="s"><v>4</v></c></row>'})]
-    uploads = frame(spark, schemas.WORKBOOK_FILES, "upload_id content", *enumerate([*damaged, sound]))
+    damaged = [
+        b"",
+        sound[:-30],
+        package({"A": fine, "B": "<row>"}),
+        package({"A": fine + '<row><c t="s"><v>4</v></c></row>'}),
+    ]
+    uploads = frame(
+        spark, schemas.WORKBOOK_FILES, "upload_id content", *enumerate([*damaged, sound])
+    )
     load.ingest_cells(uploads, store)
     assert rows_of(store.read("workbook_cells"), "upload_id cell_text") == [(4, "a")]
     assert rows_of(store.read("unreadable_workbooks"), "upload_id") == [(0,), (1,), (2,), (3,)]
@@ -88,18 +101,34 @@ def test_tab_names_are_legal_and_unique(titles):
 
 
 def test_a_long_ranking_continues_on_further_sheets(spark, tmp_path):
-    title, names = "A very long category title that no tab can hold", [f"Rider {pos}" for pos in range(1, 11)]
-    rows = frame(spark, "race_id long, title string, pos int, who string", "pos who", *enumerate(names, start=1), race_id=7, title=title)
-    layout = Layout("list", ["title"], {"pos": "Pos.", "who": "Name"}, margins=Margins(top=1.6), sheet_rows=7)
+    title, names = (
+        "A very long category title that no tab can hold", [f"Rider {pos}" for pos in range(1, 11)]
+    )
+    rows = frame(
+        spark,
+        "race_id long, title string, pos int, who string",
+        "pos who",
+        *enumerate(names, start=1),
+        race_id=7,
+        title=title,
+    )
+    layout = Layout(
+        "list", ["title"], {"pos": "Pos.", "who": "Name"}, margins=Margins(top=1.6), sheet_rows=7
+    )
     workbook_export(rows.repartition(3), layout, str(tmp_path))
 
     back = read_exported(spark, str(tmp_path)).select("sheet_idx", "row_no", "title", cell(2))
-    assert rows_of(back) == [(at // 4 + 1, at % 4 + 4, title, name) for at, name in enumerate(names)]
+    assert rows_of(back) == [
+        (at // 4 + 1, at % 4 + 4, title, name) for at, name in enumerate(names)
+    ]
     assert [path.name for path in tmp_path.iterdir()] == ["7_list.xlsx"]
     with zipfile.ZipFile(tmp_path / "7_list.xlsx") as written:
         parts = {name: ElementTree.fromstring(written.read(name)) for name in written.namelist()}
     declared = {entry.get("PartName") for entry in parts["[Content_Types].xml"]}
-    assert {f"/{name}" for name in parts if name.startswith("xl/") and name.endswith(".xml")} <= declared
+    assert (
+        {f"/{name}" for name in parts if name.startswith("xl/") and name.endswith(".xml")}
+        <= declared
+    )
     first_sheet = parts["xl/worksheets/sheet1.xml"]
     assert [column.get("width") for column in first_sheet.iterfind("{*}cols/{*}col")] == ["8", "12"]
     assert first_sheet.find("{*}pageMargins").get("top") == "1.6"
@@ -107,13 +136,16 @@ def test_a_long_ranking_continues_on_further_sheets(spark, tmp_path):
 
 def test_a_filled_template_loads_as_the_schedule_it_came_from(spark, store):
     stages = frame(spark, schemas.RACE_STAGES, "stage", ("A",), ("B",), race_id=1)
-    maps = frame(spark, schemas.CATEGORY_MAPS, "map_name label category", ("schedule", "Elite race", "Elite"))
+    maps = frame(
+        spark, schemas.CATEGORY_MAPS, "map_name label category", ("schedule", "Elite race", "Elite")
+    )
     matrix = table_frame(spark, "sheet_cells", sheet_cells("schedule", worked_race.MATRIX))
-    files = spark.read.format("binaryFile").load(reports.publish_templates(matrix, stages, maps, store))
-
-    blank = workbook_cell_scan(files.withColumnRenamed("path", "file_name"), ["file_name"]).withColumns(
-        {"race_id": F.lit(1), "book_kind": F.lit("placings")}
+    files = spark.read.format("binaryFile").load(
+        reports.publish_templates(matrix, stages, maps, store)
     )
+
+    cells = workbook_cell_scan(files.withColumnRenamed("path", "file_name"), ["file_name"])
+    blank = cells.withColumns({"race_id": F.lit(1), "book_kind": F.lit("placings")})
     bibs = blank.where("row_no > 3 AND col_no = 3").withColumn("col_no", F.lit(4))
     rows = placing_sheets.read_placing_sheets(blank.union(bibs), table_frame(spark, "riders", []))
     loaded = rows_of(placing_sheets.award_placings(rows), "stage award_type lap place category")
@@ -126,5 +158,9 @@ def test_a_new_edition_replaces_only_its_races_and_only_when_complete(spark, sto
     reports.publish_csv(both, both, store)
     reports.publish_csv(first.withColumn("category", F.lit("Renamed")), first, store)
     with pytest.raises(Exception, match="stopped"):
-        reports.publish_csv(both.withColumn("bib", F.raise_error("stopped").cast("long")), both, store)
-    assert rows_of(reports.csv_records(store), "race_id category bib") == [(1, "Renamed", 7), (2, "Elite", 7)]
+        reports.publish_csv(
+            both.withColumn("bib", F.raise_error("stopped").cast("long")), both, store
+        )
+    assert rows_of(reports.csv_records(store), "race_id category bib") == [
+        (1, "Renamed", 7), (2, "Elite", 7)
+    ]

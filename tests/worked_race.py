@@ -37,7 +37,9 @@ MATRIX = [
 ]
 SCHEDULE = [
     (stage, award_type, lap, place, credit)
-    for stage, award_type, lap in [("A", "Sprint", 10), ("A", "Zeit", 10), ("B", "Sprint", 8), ("B", "Zeit", 5)]
+    for stage, award_type, lap in [
+        ("A", "Sprint", 10), ("A", "Zeit", 10), ("B", "Sprint", 8), ("B", "Zeit", 5)
+    ]
     for place, credit in enumerate([5, 3] if award_type == "Sprint" else [3, 2], start=1)
 ]
 # Stage, lap, type, place, bib and transponder. Transponder 55 is bib 5's.
@@ -78,19 +80,32 @@ stages = [
 
 def race_data(spark) -> RaceData:
     race = {"race_id": 1, "category": "Elite"}
-    rides = [(stage, bib, laps, seconds and seconds * SECOND, status) for stage, bib, laps, seconds, status in RIDES]
+    rides = [
+        (stage, bib, laps, seconds and seconds * SECOND, status)
+        for stage, bib, laps, seconds, status in RIDES
+    ]
     placings = [(*entry[:4], entry[4] or 5) for entry in ENTRIES if any(entry[4:])]
     return RaceData(
         frame(spark, schemas.STAGE_RESULTS, "stage bib laps time_us status", *rides, **race),
-        frame(spark, schemas.AWARD_SCHEDULE, "stage award_type lap place credit", *SCHEDULE, **race),
+        frame(
+            spark, schemas.AWARD_SCHEDULE, "stage award_type lap place credit", *SCHEDULE, **race
+        ),
         frame(spark, schemas.AWARD_PLACINGS, "stage lap award_type place bib", *placings, **race),
-        frame(spark, schemas.RIDERS, "entry_id bib team", *((bib, bib, team) for bib, team in TEAMS.items()), **race),
+        frame(
+            spark,
+            schemas.RIDERS,
+            "entry_id bib team",
+            *((bib, bib, team) for bib, team in TEAMS.items()),
+            **race,
+        ),
     )
 
 
 def timing_sheet(stage: str) -> list[list]:
     rows = [[f"Stage {stage}"], [], list(RESULT_HEADERS), ["Elite Männer"]]
-    for place, (_, bib, laps, seconds, status) in enumerate((ride for ride in RIDES if ride[0] == stage), start=1):
+    for place, (_, bib, laps, seconds, status) in enumerate(
+        (ride for ride in RIDES if ride[0] == stage), start=1
+    ):
         clock = seconds and f"{seconds // 3600}:{seconds // 60 % 60:02}:{seconds % 60:02}"
         rows.append([status or place, bib, f"L{bib}", f"F{bib}", laps, clock])
     return rows
@@ -98,9 +113,17 @@ def timing_sheet(stage: str) -> list[list]:
 
 def write_inbox(folder: Path, race_id: int = 1) -> None:
     """Lay the race's files out as an official would drop them in."""
-    riders = [f"F{bib},L{bib},{team},,,Amateur,,,,Ja,{bib},{55 if bib == 5 else bib},{bib}" for bib, team in TEAMS.items()]
+    riders = [
+        f"F{bib},L{bib},{team},,,Amateur,,,,Ja,{bib},{55 if bib == 5 else bib},{bib}"
+        for bib, team in TEAMS.items()
+    ]
     award_sheets = [
-        [[f"{stage}_Elite"], [], list(PLACING_HEADERS), *(entry[1:] for entry in ENTRIES if entry[0] == stage)]
+        [
+            [f"{stage}_Elite"],
+            [],
+            list(PLACING_HEADERS),
+            *(entry[1:] for entry in ENTRIES if entry[0] == stage),
+        ]
         for stage in "AB"
     ]
     files = {

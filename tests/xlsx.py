@@ -18,7 +18,10 @@ def package(sheets: dict[str, str], strings: str = "", styles: str = "") -> byte
     tabs = "".join(f'<sheet name="{name}" r:id="t{number}"/>' for number, (name, _) in numbered)
 
     def links(entries) -> str:
-        listed = (f'<Relationship Id="{key}" Type="{LINK}/{kind}" Target="{to}"/>' for key, kind, to in entries)
+        listed = (
+            f'<Relationship Id="{key}" Type="{LINK}/{kind}" Target="{to}"/>'
+            for key, kind, to in entries
+        )
         return f"<Relationships>{''.join(listed)}</Relationships>"
 
     parts = {
@@ -29,7 +32,9 @@ def package(sheets: dict[str, str], strings: str = "", styles: str = "") -> byte
         "xl/styles.xml": f"<styleSheet {MAIN}>{styles}</styleSheet>",
     }
     for number, (_, rows) in numbered:
-        parts[f"xl/sheet{number}.xml"] = f"<worksheet {MAIN}><sheetData>{rows}</sheetData></worksheet>"
+        parts[f"xl/sheet{number}.xml"] = (
+            f"<worksheet {MAIN}><sheetData>{rows}</sheetData></worksheet>"
+        )
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as zipped:
         for name, xml in parts.items():
@@ -62,11 +67,15 @@ def cells_by_pattern(content: bytes) -> list[tuple]:
     strings = re.findall("<si>(.*?)</si>", parts.get("xl/sharedStrings.xml", ""), re.DOTALL)
     formats = re.findall(r'<xf numFmtId="(\d+)"', parts["xl/styles.xml"])
     clocks = {"21", *re.findall(r'numFmtId="(\d+)" formatCode="[^"]*ss', parts["xl/styles.xml"])}
-    targets = dict(re.findall(r'Id="(\w+)"[^>]*Target="(.*?)"', parts["xl/_rels/workbook.xml.rels"]))
+    targets = dict(
+        re.findall(r'Id="(\w+)"[^>]*Target="(.*?)"', parts["xl/_rels/workbook.xml.rels"])
+    )
     tabs = re.findall(r'<sheet name="(.*?)"[^>]*r:id="(\w+)"', parts["xl/workbook.xml"])
     found = []
     for position, (name, link) in enumerate(tabs, start=1):
-        cells = re.findall(r'<c r="([A-Z]+)(\d+)"([^>/]*)>(.*?)</c>', parts[f"xl/{targets[link]}"], re.DOTALL)
+        cells = re.findall(
+            r'<c r="([A-Z]+)(\d+)"([^>/]*)>(.*?)</c>', parts[f"xl/{targets[link]}"], re.DOTALL
+        )
         sheet = []
         for letters, row_no, attributes, body in cells:
             value, kind, style = text(body), "text", re.search(r' s="(\d+)"', attributes)
@@ -77,7 +86,11 @@ def cells_by_pattern(content: bytes) -> list[tuple]:
                 value, kind = moment.time().isoformat("milliseconds"), "time"
             elif "inlineStr" not in attributes:
                 value, kind = value.removesuffix(".0"), "number"
-            col_no = sum(26**power * (ord(letter) - 64) for power, letter in enumerate(letters[::-1]))
+            col_no = sum(
+                26**power * (ord(letter) - 64) for power, letter in enumerate(letters[::-1])
+            )
             sheet.append((int(row_no), col_no, value, kind))
-        found += [(position, html.unescape(name), *cell) for cell in sheet or [(1, 1, None, "text")]]
+        found += [
+            (position, html.unescape(name), *cell) for cell in sheet or [(1, 1, None, "text")]
+        ]
     return found

@@ -72,7 +72,9 @@ def team_medal_table(results: DataFrame, roster: DataFrame, races: DataFrame) ->
 def _longest_run(seasons: Column) -> Column:
     """The most consecutive values in a sorted set. Within a run, value minus index is constant."""
     runs = F.transform(seasons, lambda season, index: season.cast("long") - index)
-    return F.array_max(F.transform(runs, lambda run: F.size(runs) - F.size(F.array_remove(runs, run))))
+    return F.array_max(
+        F.transform(runs, lambda run: F.size(runs) - F.size(F.array_remove(runs, run)))
+    )
 
 
 def rider_careers(results: DataFrame, roster: DataFrame, races: DataFrame) -> DataFrame:
@@ -82,7 +84,9 @@ def rider_careers(results: DataFrame, roster: DataFrame, races: DataFrame) -> Da
         "podiums": F.col("place").between(1, 3),
         "abandons": F.col("status") == "DNF",
     }
-    rides = results.groupBy(*RESULT).agg(*(F.bool_or(feat).alias(name) for name, feat in feats.items()))
+    rides = results.groupBy(*RESULT).agg(
+        *(F.bool_or(feat).alias(name) for name, feat in feats.items())
+    )
     per_race = (
         attach_person(rides, roster)
         .groupBy("uci_id", *STAGE)
@@ -111,10 +115,18 @@ def rider_form(results: DataFrame, roster: DataFrame, race_stages: DataFrame) ->
         best_places(results, roster, STAGE)
         .join(race_stages.dropna(subset="stage_date"), STAGE)
         .groupBy("uci_id", "stage_date")
-        .agg(F.count("*").alias("finishes"), F.sum("place").alias("places"), F.min("place").alias("best"))
+        .agg(
+            F.count("*").alias("finishes"),
+            F.sum("place").alias("places"),
+            F.min("place").alias("best"),
+        )
     )
     # After the grouping a person has one row per day, however many results they have.
-    year = Window.partitionBy("uci_id").orderBy(F.unix_date("stage_date")).rangeBetween(1 - FORM_DAYS, 0)
+    year = (
+        Window.partitionBy("uci_id")
+        .orderBy(F.unix_date("stage_date"))
+        .rangeBetween(1 - FORM_DAYS, 0)
+    )
     finishes = F.sum("finishes").over(year)
     return days.select(
         "uci_id",
@@ -132,9 +144,13 @@ def top_ten_rivalries(results: DataFrame, roster: DataFrame) -> DataFrame:
     out of the pairing: rivals share two races, hence also a less crowded one. For the pairs found
     that way, the races left out are then simply looked up.
     """
-    top = reusable(best_places(results.where(F.col("place").between(1, SCORING_PLACES)), roster, FIELD))
+    top = reusable(
+        best_places(results.where(F.col("place").between(1, SCORING_PLACES)), roster, FIELD)
+    )
     crowds = attach(top, top.groupBy(*RACE).count(), RACE)
-    left_out = crowds.groupBy("uci_id").agg(F.max(F.struct("count", "race_id"))["race_id"].alias("skips"))
+    left_out = crowds.groupBy("uci_id").agg(
+        F.max(F.struct("count", "race_id"))["race_id"].alias("skips")
+    )
     finishes = materialize(attach(top, left_out, ["uci_id"]).withColumnRenamed("uci_id", "uci"))
     one, other = (
         finishes.withColumnsRenamed({name: f"{name}_{side}" for name in ("uci", "place", "skips")})
@@ -145,7 +161,9 @@ def top_ten_rivalries(results: DataFrame, roster: DataFrame) -> DataFrame:
         .join(other.where(F.col("race_id") != F.col("skips_b")), FIELD)
         .where(F.col("uci_a") < F.col("uci_b"))
     )
-    open_races = paired.select("uci_a", "uci_b", F.explode(F.array("skips_a", "skips_b")).alias("race_id"))
+    open_races = paired.select(
+        "uci_a", "uci_b", F.explode(F.array("skips_a", "skips_b")).alias("race_id")
+    )
     looked_up = open_races.distinct().join(one, ["uci_a", *RACE]).join(other, ["uci_b", *FIELD])
     return (
         paired.unionByName(looked_up)
@@ -185,8 +203,14 @@ def attrition_summary(results: DataFrame, races: DataFrame) -> DataFrame:
         results.groupBy(*FIELD, "bib")
         .agg(abandoned.alias("dnf"), (absent & ~abandoned).alias("dns"))
         .groupBy(*CLASSIFICATION)
-        .agg(F.count("*").alias("listed"), F.count_if("dnf").alias("dnf"), F.count_if("dns").alias("dns"))
+        .agg(
+            F.count("*").alias("listed"),
+            F.count_if("dnf").alias("dnf"),
+            F.count_if("dns").alias("dns"),
+        )
     )
     sums = (F.sum(name).alias(name) for name in ("listed", "dnf", "dns"))
     rate = F.try_divide("dnf", F.col("listed") - F.col("dns"))
-    return season_category_cube(with_season(per_race, races), *sums).withColumn("abandon_rate", rate)
+    return season_category_cube(with_season(per_race, races), *sums).withColumn(
+        "abandon_rate", rate
+    )

@@ -41,7 +41,10 @@ def _accumulate(steps: DataFrame, who: Sequence[str], sums: Sequence[str]) -> Da
     along = Window.partitionBy(*who).orderBy("stage_no")
     until = F.coalesce(F.lead("stage_no").over(along) - 1, F.col("last_stage_no"))
     spans = steps.select(
-        *who, *(F.sum(name).over(along).alias(name) for name in sums), "stage_no", until.alias("until")
+        *who,
+        *(F.sum(name).over(along).alias(name) for name in sums),
+        "stage_no",
+        until.alias("until"),
     )
     return spans.select(*who, *sums, F.explode(F.sequence("stage_no", "until")).alias("stage_no"))
 
@@ -55,11 +58,18 @@ def stage_classification(results: DataFrame) -> DataFrame:
         .agg(F.max(laps).alias("laps"), F.min_by(time, F.struct(-laps, time)).alias("time_us"))
     )
     ranked = ordered.shared_positions(
-        best_rides, FIELD, [-laps, time], "bib", top_laps=ordered.first(laps), top_us=ordered.first(time)
+        best_rides,
+        FIELD,
+        [-laps, time],
+        "bib",
+        top_laps=ordered.first(laps),
+        top_us=ordered.first(time),
     )
     laps_down = F.col("top_laps") - laps
     gap = F.when(laps_down == 0, time - F.col("top_us"))
-    return ranked.select(*FIELD, "bib", "pos", laps, time, laps_down.alias("laps_down"), gap.alias("gap_us"))
+    return ranked.select(
+        *FIELD, "bib", "pos", laps, time, laps_down.alias("laps_down"), gap.alias("gap_us")
+    )
 
 
 def number_bunches(finishers: DataFrame, split_us: int = SECOND_US) -> DataFrame:
@@ -219,7 +229,9 @@ def scoring_rule_impact(data: RaceData) -> DataFrame:
         rider, [F.col(time).alias(name) for name, time in rankings.items()], "variant", "time_us"
     )
     ranked = ordered.positions(stacked, [*CLASSIFICATION, "variant"], BY_TIME)
-    usual = F.max(F.when(F.col("variant") == "usual", F.col("pos"))).over(Window.partitionBy(*RIDER))
+    usual = F.max(F.when(F.col("variant") == "usual", F.col("pos"))).over(
+        Window.partitionBy(*RIDER)
+    )
     move = F.abs(F.col("pos") - F.col("usual_pos"))
     return (
         ranked.withColumn("usual_pos", usual)
@@ -241,7 +253,10 @@ def points_standings_by_entered_type(data: RaceData) -> DataFrame:
     points = (
         awards.earned_credits(data.schedule, data.placings)
         .groupBy(*COMPETITION, "bib")
-        .agg(F.sum("credit").alias("points"), F.sum(entered_for_it.otherwise(0)).alias("strict_points"))
+        .agg(
+            F.sum("credit").alias("points"),
+            F.sum(entered_for_it.otherwise(0)).alias("strict_points"),
+        )
     )
     ranked = attach_roster(points, data.roster)
     for score, pos in (("points", "pos"), ("strict_points", "strict_pos")):

@@ -55,7 +55,7 @@ class RoadRules:
 def federation_standings(
     data: RaceData, race_stages: DataFrame, quotas: DataFrame, road: RoadRules = RoadRules()
 ) -> DataFrame:
-    """The ``general`` and the ``team`` classification. Those who are out have a reason, no place."""
+    """The ``general`` and the ``team`` classification. Whoever is out has no place."""
     rides = materialize(official_rides(data, race_stages, road))
     general = materialize(general_classification(rides, data))
     by_team = team_classification(rides.where(~F.col("team").isin(*road.no_team)), general, quotas)
@@ -64,7 +64,15 @@ def federation_standings(
         by_team.withColumn("classification", F.lit("team")),
     )
     return format_durations(both).select(
-        *CLASSIFICATION, "classification", "pos", "bib", "team", "standing", "time_us", "time_text", "gap_us"
+        *CLASSIFICATION,
+        "classification",
+        "pos",
+        "bib",
+        "team",
+        "standing",
+        "time_us",
+        "time_text",
+        "gap_us",
     )
 
 
@@ -211,7 +219,8 @@ def team_classification(rides: DataFrame, general: DataFrame, quotas: DataFrame)
         )
     )
     day_order = [~F.col("is_full"), "time_us", "places", "best_place"]
-    standing = F.when(F.count_if("is_full") == F.max("stages"), CLASSIFIED).otherwise("too_few_riders")
+    always_full = F.count_if("is_full") == F.max("stages")
+    standing = F.when(always_full, CLASSIFIED).otherwise("too_few_riders")
     totals = (
         ordered.positions(days, FIELD, day_order, "day_place")
         .groupBy(*TEAM)
@@ -222,5 +231,7 @@ def team_classification(rides: DataFrame, general: DataFrame, quotas: DataFrame)
         )
     )
     best_riders = general.groupBy(*TEAM).agg(F.min("pos").alias("best_rider"))
-    ranked = _rank_classified(totals.join(best_riders, TEAM), ["time_us", "countback", "best_rider", "team"])
+    ranked = _rank_classified(
+        totals.join(best_riders, TEAM), ["time_us", "countback", "best_rider", "team"]
+    )
     return ranked.select(*TEAM, "standing", "pos", "time_us", "gap_us")

@@ -41,7 +41,9 @@ def skipped_result_rows(
 
 def header_cells(cells: DataFrame) -> DataFrame:
     """The ``header`` of every column of every timing sheet that has a header row."""
-    top = grid.sheet_rows(grid.of_kind(cells, "results").where(F.col("row_no").between(1, HEADER_ROWS)))
+    top = grid.sheet_rows(
+        grid.of_kind(cells, "results").where(F.col("row_no").between(1, HEADER_ROWS))
+    )
     return (
         top.where(grid.cell(1) == HEADER_MARK)
         .groupBy(*SHEET)

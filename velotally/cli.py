@@ -75,7 +75,9 @@ def _run_steps(call: Invocation, steps: Sequence[str]) -> int:
     tables = call.store.snapshot()
     findings = (run.FINDINGS[name] for name in steps if name in run.FINDINGS)
     races = inbox.races_of(call.spark, folder) if folder else call.setup.races
-    listed = [_list(f"{name}:", tables.read(name).join(races, RACE, "left_semi")) for name in findings]
+    listed = [
+        _list(f"{name}:", tables.read(name).join(races, RACE, "left_semi")) for name in findings
+    ]
     return SOME_REJECTED if any(listed) else 0
 
 
@@ -102,13 +104,19 @@ def report(call: Invocation) -> int:
 def templates(call: Invocation) -> None:
     """Write blank award workbooks from the award matrices in --input or in --archive."""
     if call.args.input:
-        matrices = inbox.read_uploads(call.spark, call.args.input).where(F.col("book_kind") == "schedule")
+        matrices = inbox.read_uploads(call.spark, call.args.input).where(
+            F.col("book_kind") == "schedule"
+        )
         cells, unreadable = read_workbooks(rosters.newest_files(matrices, FILE, load.UPLOAD_ORDER))
         _list("unreadable:", unreadable)
     else:
         cells = read_table(call.spark, call.archive, "sheet_cells")
     setup = call.setup
-    print(reports.publish_templates(cells.drop("upload_id"), setup.race_stages, setup.category_maps, call.store))
+    print(
+        reports.publish_templates(
+            cells.drop("upload_id"), setup.race_stages, setup.category_maps, call.store
+        )
+    )
 
 
 def export_csv(call: Invocation) -> None:
@@ -137,7 +145,9 @@ def backfill(call: Invocation) -> None:
 
 def merge_feed(call: Invocation) -> None:
     """Apply a folder of timing messages to the loaded results."""
-    upkeep.merge_corrections(call.spark.read.schema(RESULT_FEED).parquet(call.args.input), call.store)
+    upkeep.merge_corrections(
+        call.spark.read.schema(RESULT_FEED).parquet(call.args.input), call.store
+    )
 
 
 def sql(call: Invocation) -> None:
@@ -199,13 +209,19 @@ COMMANDS = {
     "copy-to-database": (copy_to_database, [_ARCHIVE]),
     "backfill": (
         backfill,
-        [_ARCHIVE, *((name, {"type": int, "required": True}) for name in ("--from-season", "--to-season"))],
+        [
+            _ARCHIVE,
+            *((name, {"type": int, "required": True}) for name in ("--from-season", "--to-season")),
+        ],
     ),
     "merge-feed": (merge_feed, [_INPUT]),
     "sql": (sql, [("statement", {}), _ARCHIVE]),
     "query": (
         query,
-        [("name", {"choices": sorted(all_queries()), "metavar": "name"}), ("--archive", {"required": True})],
+        [
+            ("name", {"choices": sorted(all_queries()), "metavar": "name"}),
+            ("--archive", {"required": True}),
+        ],
     ),
     "watch": (
         watch,
@@ -227,7 +243,9 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         command.set_defaults(action=action)
         command.add_argument("--settings", help="a TOML file")
-        command.add_argument("--output", required=True, help="the folder of stored tables and reports")
+        command.add_argument(
+            "--output", required=True, help="the folder of stored tables and reports"
+        )
         for flag, options in arguments:
             command.add_argument(flag, **options)
     return parser

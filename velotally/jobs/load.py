@@ -159,7 +159,7 @@ def _outcomes(races: DataFrame, problems: DataFrame) -> DataFrame:
 
 
 def load_summary(store: Store) -> DataFrame:
-    """Per race, the outcome of its last load, with row counts and control sums of what is stored."""
+    """Per race, the outcome of its last load, and row counts and control sums of its tables."""
     tables = store.snapshot()
     # Per table: the name of its row count, the column to add up and the name of that sum.
     controls = {

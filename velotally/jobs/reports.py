@@ -45,7 +45,9 @@ REPORTS = {
                 "points": "Punkte",
             },
         ),
-        Layout("team", ["category"], {"pos": "Pos.", "team": "Teamname", "time_text": "Gesamtzeit"}),
+        Layout(
+            "team", ["category"], {"pos": "Pos.", "team": "Teamname", "time_text": "Gesamtzeit"}
+        ),
     )
 }
 TEMPLATE = Layout(
@@ -71,7 +73,9 @@ def store_standings(data: RaceData, races: DataFrame, quotas: DataFrame, store:
     Races that get no team ranking because of their method go to ``unknown_team_methods``.
     """
     keys = races.select(*RACE)
-    unknown = races.where(~F.col("team_method").isin(*standings.TEAM_METHODS)).select(*RACE, "team_method")
+    unknown = races.where(~F.col("team_method").isin(*standings.TEAM_METHODS)).select(
+        *RACE, "team_method"
+    )
     with store.commit() as commit:
 
         def rank_by_time() -> None:
@@ -172,7 +176,10 @@ def publish_csv(standings: DataFrame, races: DataFrame, store: Store) -> str:
     """Write a general classification as one CSV file per race and category."""
     rows = standings.select(*REPORTS["individual"].headers, *CLASSIFICATION)
     return publish_edition(
-        store, "csv", races, lambda folder: partitioned_export(rows, CLASSIFICATION, ["pos"], folder)
+        store,
+        "csv",
+        races,
+        lambda folder: partitioned_export(rows, CLASSIFICATION, ["pos"], folder),
     )
 
 
@@ -190,10 +197,14 @@ def result_cards(data: RaceData) -> DataFrame:
     """One nested record per rider for a results website. It holds no contact or licence data."""
 
     def listed(rows: DataFrame, name: str, *columns: str) -> DataFrame:
-        return rows.groupBy(*RIDER).agg(F.sort_array(F.collect_list(F.struct(*columns))).alias(name))
+        return rows.groupBy(*RIDER).agg(
+            F.sort_array(F.collect_list(F.struct(*columns))).alias(name)
+        )
 
     stages = listed(data.results, "stages", "stage", "place", "time_us", "status")
-    awards = listed(standings.points_standings(data), "awards", "category", "award_type", "pos", "points")
+    awards = listed(
+        standings.points_standings(data), "awards", "category", "award_type", "pos", "points"
+    )
     return (
         standings.individual_standings(data)
         .select(*RIDER, "category", "pos", "last_name", "time_text")

@@ -62,7 +62,9 @@ def snapshot_changes(exports: DataFrame) -> DataFrame:
     # Each record takes part in two comparisons: as the new side of its own export and as the old
     # side of the next. Grouping by comparison then needs no join of the records to themselves.
     sides = F.array(
-        F.struct(F.when(F.col("before").isNotNull(), export_id).alias("at"), F.lit(True).alias("is_new")),
+        F.struct(
+            F.when(F.col("before").isNotNull(), export_id).alias("at"), F.lit(True).alias("is_new")
+        ),
         F.struct(F.col("after").alias("at"), F.lit(False).alias("is_new")),
     )
     record = F.struct("record_no", *EXPORT_FIELDS.values())
@@ -79,7 +81,8 @@ def snapshot_changes(exports: DataFrame) -> DataFrame:
     )
     old, new = F.col("old"), F.col("new")
     differing = F.concat_ws(
-        ",", *(F.when(~old[name].eqNullSafe(new[name]), field) for field, name in EXPORT_FIELDS.items())
+        ",",
+        *(F.when(~old[name].eqNullSafe(new[name]), field) for field, name in EXPORT_FIELDS.items()),
     )
     change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
     return compared.select(
@@ -109,7 +112,9 @@ def upsert_exports(exports: DataFrame, store: Store) -> None:
 
         def merge(table: str, rows: DataFrame, key: list[str], **combine) -> None:
             both = rows.unionByName(touched(commit.read(table, like=rows)))
-            merged = both.groupBy(*key).agg(*(how(name).alias(name) for name, how in combine.items()))
+            merged = both.groupBy(*key).agg(
+                *(how(name).alias(name) for name, how in combine.items())
+            )
             commit.upsert(table, merged, key)
 
         merge("roster_entries", entries, ENTRY, first_seen=F.min, listing=F.max)

@@ -56,7 +56,9 @@ def backfill_summary(store: Store) -> DataFrame:
             F.sum("time_us").alias("time_us"),
         )
     )
-    return complete.join(totals, "season", "left").select(*totals.columns, "finished_in_run").fillna(0)
+    return (
+        complete.join(totals, "season", "left").select(*totals.columns, "finished_in_run").fillna(0)
+    )
 
 
 def newest_stages(race_stages: DataFrame) -> DataFrame:
@@ -86,7 +88,9 @@ def add_stages(results: DataFrame, store: Store, rules: Rules = DEFAULT_RULES) -
             .agg(F.sum("results").alias("results"), F.sum("total_us").alias("total_us"))
         )
         before = touched(commit.read("rider_totals", like=added)).select(
-            *RIDER, F.col("results").alias("previous_results"), F.col("total_us").alias("previous_us")
+            *RIDER,
+            F.col("results").alias("previous_results"),
+            F.col("total_us").alias("previous_us"),
         )
         totals = added.join(before, RIDER, "left").select(
             *RIDER,
@@ -101,7 +105,9 @@ def add_stages(results: DataFrame, store: Store, rules: Rules = DEFAULT_RULES) -
 def total_changes(store: Store, since_version: int) -> DataFrame:
     """The stored totals, and how the last merge after a version of the store changed each."""
     kept = F.col("changed_in") <= since_version
-    change = F.when(kept, "kept").when(F.col("previous_us").isNull(), "inserted").otherwise("updated")
+    change = (
+        F.when(kept, "kept").when(F.col("previous_us").isNull(), "inserted").otherwise("updated")
+    )
     return store.read("rider_totals").select(
         *RIDER,
         "results",
@@ -162,7 +168,9 @@ def standing_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     before = old.select(*RIDER, F.struct(*compared).alias("old"))
     after = new.select(*RIDER, F.struct(*compared).alias("new"))
     change = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("changed")
-    sides = (F.col(side)[name].alias(f"{side}_{name}") for side in ("old", "new") for name in compared)
+    sides = (
+        F.col(side)[name].alias(f"{side}_{name}") for side in ("old", "new") for name in compared
+    )
     return (
         before.join(after, RIDER, "full")
         .where(~F.col("old").eqNullSafe(F.col("new")))

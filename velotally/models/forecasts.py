@@ -72,7 +72,7 @@ def predict_abandons(
 def predict_stage_rank(
     results: DataFrame, roster: DataFrame, races: DataFrame, from_season: int
 ) -> Fitted:
-    """The share of the field expected ahead of each rider from a season on, by linear regression."""
+    """From a season on, the share of the field expected ahead of each rider, by regression."""
     # Riders without a place stay in, so that a field's strength does not tell who finished.
     entrants = results.groupBy(*FIELD, "bib").agg(F.min("place").alias("place"))
     sizes = entrants.groupBy(*FIELD).agg(F.count("place").alias("size"))
@@ -90,7 +90,9 @@ def predict_stage_rank(
     score, weights = F.lit(mean), {}
     if can_learn:
         features = {name: F.col(f"{name}_record") for name in ("uci_id", "field")}
-        score, weights = fit_linear(LinearRegression(regParam=1e-4), rows.where(is_example), features)
+        score, weights = fit_linear(
+            LinearRegression(regParam=1e-4), rows.where(is_example), features
+        )
 
     answers = rows.where(~F.col("known")).select(
         *FIELD,
@@ -127,9 +129,14 @@ def _with_track_records(rows: DataFrame, priors: Mapping[str, float], mean: floa
         per_race = (
             rows.dropna(subset=key)
             .groupBy(key, *RACE)
-            .agg(F.count(known_label).alias("own_rows"), F.sum(known_label.otherwise(0)).alias("own_sum"))
+            .agg(
+                F.count(known_label).alias("own_rows"),
+                F.sum(known_label.otherwise(0)).alias("own_sum"),
+            )
+        )
+        overall = per_race.groupBy(key).agg(
+            F.sum("own_rows").alias("rows"), F.sum("own_sum").alias("sum")
         )
-        overall = per_race.groupBy(key).agg(F.sum("own_rows").alias("rows"), F.sum("own_sum").alias("sum"))
         record = (F.col("sum") - F.col("own_sum") + prior * mean) / (
             F.col("rows") - F.col("own_rows") + prior
         )

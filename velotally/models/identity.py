@@ -22,7 +22,9 @@ def rider_identity_clusters(roster: DataFrame) -> DataFrame:
         F.concat(F.lit("licence:"), clean_id(F.col("licence"))).alias("licence"),
     )
     roots = connected_components(ids.select("uci_id", "licence").dropna())
-    nodes = ids.withColumn("node", F.coalesce("uci_id", "licence", F.col("entry_id").cast("string")))
+    nodes = ids.withColumn(
+        "node", F.coalesce("uci_id", "licence", F.col("entry_id").cast("string"))
+    )
     entries = attach(nodes, roots, ["node"], "left").select(
         "entry_id", "uci_id", F.coalesce("root", "node").alias("person")
     )
@@ -51,7 +53,9 @@ def team_name_clusters(roster: DataFrame) -> DataFrame:
         F.min(F.struct(-F.col("entries"), "team"))["team"].alias("standard_team"),
         F.count("*").alias("spellings"),
     )
-    return attach(members, clusters, ["cluster"]).select("team", "entries", "standard_team", "spellings")
+    return attach(members, clusters, ["cluster"]).select(
+        "team", "entries", "standard_team", "spellings"
+    )
 
 
 def _shared_patterns(forms: DataFrame) -> DataFrame:
@@ -67,7 +71,9 @@ def _shared_patterns(forms: DataFrame) -> DataFrame:
         forms.withColumn("at", F.explode(F.sequence(F.lit(0), F.length(form))))
         .withColumn("width", F.explode(F.lit([0, 1])))
         .where(at + F.col("width") <= F.length(form))
-        .select("node", F.unhex(F.md5(F.concat_ws(":", at, F.left(form, at), rest))).alias("pattern"))
+        .select(
+            "node", F.unhex(F.md5(F.concat_ws(":", at, F.left(form, at), rest))).alias("pattern")
+        )
     )
     shared = patterns.groupBy("pattern").count().where(F.col("count") > 1)
     return patterns.join(shared, "pattern", "left_semi")

@@ -23,5 +23,7 @@ def fit_linear(
     vector = array_to_vector(F.array(*(value.cast("double") for value in features.values())))
     model = estimator.fit(examples.select(vector.alias("features"), F.col("label").cast("double")))
     weights = dict(zip(features, model.coefficients.toArray().tolist()))
-    score = sum((features[name] * weight for name, weight in weights.items()), F.lit(model.intercept))
+    score = sum(
+        (features[name] * weight for name, weight in weights.items()), F.lit(model.intercept)
+    )
     return score, {**weights, "intercept": model.intercept}

@@ -39,7 +39,9 @@ def recover_rider_ids(roster: DataFrame, held_out: Column, min_confidence: float
     visible = roster.withColumn("uci_id", F.when(~hidden, F.col("uci_id")))
     candidates = materialize(_candidates(materialize(_clues(visible))))
 
-    examples = candidates.dropna(subset="uci_id").withColumn("label", F.col("candidate") == F.col("uci_id"))
+    examples = candidates.dropna(subset="uci_id").withColumn(
+        "label", F.col("candidate") == F.col("uci_id")
+    )
     features = _features()
     hit_rate = examples.agg(F.avg(F.col("label").cast("int"))).first()[0]
     if hit_rate is not None and 0 < hit_rate < 1:
@@ -55,7 +57,9 @@ def recover_rider_ids(roster: DataFrame, held_out: Column, min_confidence: float
         .agg(F.min(F.struct(-confidence, "candidate"))["candidate"].alias("suggested_uci_id"))
     )
     asked = roster.where(hidden | F.col("uci_id").isNull())
-    answers = asked.select("entry_id", hidden.alias("hidden"), "uci_id").join(suggestions, "entry_id", "left")
+    answers = asked.select("entry_id", hidden.alias("hidden"), "uci_id").join(
+        suggestions, "entry_id", "left"
+    )
     quality = answers.agg(
         F.count_if("hidden").alias("hidden"),
         F.count_if(F.col("suggested_uci_id") == F.col("uci_id")).alias("right"),
@@ -69,7 +73,9 @@ def _clues(roster: DataFrame) -> DataFrame:
     details = sorted({name for names in CLUES.values() for name in names})
     plain = roster.select("entry_id", "uci_id", *(match_form(F.col(n)).alias(n) for n in details))
     values = (F.when(F.concat(*names).isNotNull(), F.xxhash64(*names)) for names in CLUES.values())
-    spread = plain.select("entry_id", "uci_id", F.posexplode(F.array(*values)).alias("clue", "value"))
+    spread = plain.select(
+        "entry_id", "uci_id", F.posexplode(F.array(*values)).alias("clue", "value")
+    )
     return spread.dropna(subset="value")
 
 
@@ -110,8 +116,9 @@ def _features() -> dict[str, Column]:
     features = {}
     for number, name in enumerate(CLUES):
         vote = F.get("votes", F.array_position("votes.clue", number).cast("int") - 1)
-        features[name] = F.when(vote["id"] == F.col("candidate"), vote["share"]).otherwise(0.0)
-        features[f"against_{name}"] = F.when(vote["id"] != F.col("candidate"), vote["share"]).otherwise(0.0)
+        agrees = vote["id"] == F.col("candidate")
+        features[name] = F.when(agrees, vote["share"]).otherwise(0.0)
+        features[f"against_{name}"] = F.when(~agrees, vote["share"]).otherwise(0.0)
     backers = F.filter("votes", lambda vote: vote["id"] == F.col("candidate"))
     features["sightings"] = F.log(F.array_max(backers["times"]))
     return features

@@ -36,14 +36,20 @@ def rider_prestige(
     placed = materialize(best_places(results.where(F.col("place") >= 1), roster, FIELD))
     won = F.col("place") == 1
     wins = placed.where(won).drop("place")
-    defeats = attach(placed.where(~won), wins.groupBy(*FIELD).agg(F.count("*").alias("winners")), FIELD)
+    defeats = attach(
+        placed.where(~won), wins.groupBy(*FIELD).agg(F.count("*").alias("winners")), FIELD
+    )
     people = materialize(
         union_sources(defeats, placed)
         .groupBy(*PERSON)
         .agg(F.sum("winners").alias("given"), F.bool_or(won).alias("has_won"))
     )
     ballots = defeats.join(people, PERSON).select(
-        *FIELD, F.col("uci_id").alias("voter"), "has_won", "winners", (1 / F.col("given")).alias("share")
+        *FIELD,
+        F.col("uci_id").alias("voter"),
+        "has_won",
+        "winners",
+        (1 / F.col("given")).alias("share"),
     )
     received = materialize(
         _to_winners(ballots.withColumn("votes", F.lit(1)), wins, "share", "votes")
@@ -84,9 +90,14 @@ def _vote_flow(ballots: DataFrame, wins: DataFrame) -> Callable[[DataFrame], Dat
     """
     is_crowded = F.col("winners") > MAX_DIRECT_WINNERS
     links = materialize(
-        ballots.where(~is_crowded).join(wins, FIELD).groupBy("voter", *PERSON).agg(F.sum("share").alias("share"))
+        ballots.where(~is_crowded)
+        .join(wins, FIELD)
+        .groupBy("voter", *PERSON)
+        .agg(F.sum("share").alias("share"))
+    )
+    crowded = (
+        None if ballots.where(is_crowded).isEmpty() else materialize(ballots.where(is_crowded))
     )
-    crowded = None if ballots.where(is_crowded).isEmpty() else materialize(ballots.where(is_crowded))
     flow = (F.col("share") * F.col("earned")).alias("flow")
 
     def hand_on(earned: DataFrame) -> DataFrame:
@@ -94,7 +105,9 @@ def _vote_flow(ballots: DataFrame, wins: DataFrame) -> Callable[[DataFrame], Dat
         direct = links.join(voters, "voter").select(*PERSON, flow)
         if crowded is None:
             return direct
-        return direct.union(_to_winners(crowded.join(voters, "voter").select(*FIELD, flow), wins, "flow"))
+        return direct.union(
+            _to_winners(crowded.join(voters, "voter").select(*FIELD, flow), wins, "flow")
+        )
 
     return hand_on
 
@@ -127,7 +140,10 @@ def rider_pace_ratings(
     state = (
         course_means(rides, F.col("pace"))
         .groupBy(*PERSON)
-        .agg(F.sum("rides").alias("finishes"), F.sum(F.col("pace") - F.col("expected")).alias("residual"))
+        .agg(
+            F.sum("rides").alias("finishes"),
+            F.sum(F.col("pace") - F.col("expected")).alias("residual"),
+        )
         .withColumns(dict.fromkeys(("rating", "direction", "effect"), F.lit(0.0)))
     )
     carried = [name for name in state.columns if name not in PERSON]

@@ -38,7 +38,10 @@ def rider_rates(
         .agg(*(F.bool_or(name).alias(name) for name in ("rode", *RATES)))
         .where("rode")
         .groupBy("uci_id")
-        .agg(F.count("*").alias("stages"), *((F.count_if(name) / F.count("*")).alias(name) for name in RATES))
+        .agg(
+            F.count("*").alias("stages"),
+            *((F.count_if(name) / F.count("*")).alias(name) for name in RATES),
+        )
         .where(F.col("stages") >= min_stages)
     )
 

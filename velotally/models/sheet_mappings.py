@@ -54,7 +54,9 @@ def suggest_mappings(
         _company_fits(rows, category_maps).withColumn("evidence", F.lit("riders")),
         _column_fits(columns).withColumn("evidence", F.lit("cells")),
     )
-    fit = F.struct(F.round("fit", 6).alias("confidence"), "evidence", F.col("meaning").alias("closest"))
+    fit = F.struct(
+        F.round("fit", 6).alias("confidence"), "evidence", F.col("meaning").alias("closest")
+    )
     best = fits.groupBy(*LABEL).agg(F.max(fit).alias("best")).select(*LABEL, "best.*")
     suggestion = F.when(F.col("confidence") >= min_confidence, F.col("closest"))
     return (
@@ -84,9 +86,13 @@ def rename_headers(cells: DataFrame, suggestions: DataFrame) -> DataFrame:
     )
 
 
-def _described_result_rows(cells: DataFrame, category_maps: DataFrame, roster: DataFrame) -> DataFrame:
-    """Rows of timing sheets with their own ``label``, their ``section``'s and their rider's entry."""
-    rows = apparent_headings(result_sheets.find_markers(result_sheets.result_rows(cells), category_maps))
+def _described_result_rows(
+    cells: DataFrame, category_maps: DataFrame, roster: DataFrame
+) -> DataFrame:
+    """Timing rows with their own ``label``, their ``section``'s and their rider's entry."""
+    rows = apparent_headings(
+        result_sheets.find_markers(result_sheets.result_rows(cells), category_maps)
+    )
     known = F.when(F.col("marker.category").isNotNull(), F.col("marker.label"))
     labelled = rows.withColumn("label", F.coalesce(known, "label")).drop("marker")
     sectioned = labelled.withColumn("section", F.last("label", True).over(grid.down_to_here(rows)))
@@ -134,7 +140,9 @@ def _column_traits(rows: DataFrame, map_name: str, roster_details: list[str]) ->
     )
 
 
-def _label_uses(cells: DataFrame, rows: DataFrame, roster: DataFrame, columns: DataFrame) -> DataFrame:
+def _label_uses(
+    cells: DataFrame, rows: DataFrame, roster: DataFrame, columns: DataFrame
+) -> DataFrame:
     found = {
         "results": rows,
         "schedule": schedule_titles(cells),
@@ -195,15 +203,17 @@ def _spelling_fits(unknown: DataFrame, category_maps: DataFrame) -> DataFrame:
 
 def _company_fits(rows: DataFrame, category_maps: DataFrame) -> DataFrame:
     together = rows.groupBy("section", "rider_class").agg(F.count("*").alias("weight")).dropna()
+
+    def profile(map_name: str, label: str, trait: str) -> DataFrame:
+        renamed = together.withColumnsRenamed({label: "label", trait: "trait"})
+        return renamed.withColumn("map_name", F.lit(map_name))
+
     profiles = union_sources(
-        *(
-            together.select(
-                F.lit(name).alias("map_name"), F.col(label).alias("label"), F.col(trait).alias("trait"), "weight"
-            )
-            for name, label, trait in (("results", "section", "rider_class"), ("roster", "rider_class", "section"))
-        )
+        profile("results", "section", "rider_class"), profile("roster", "rider_class", "section")
+    )
+    known = profiles.join(category_maps, LABEL).withColumnsRenamed(
+        {"category": "meaning", "label": "example"}
     )
-    known = profiles.join(category_maps, LABEL).withColumnsRenamed({"category": "meaning", "label": "example"})
     return _cosines(profiles, known, on=["map_name"])
 
 
@@ -221,4 +231,6 @@ def _column_fits(columns: DataFrame) -> DataFrame:
     )
     looks = _cosines(unknown, prototypes, on=["map_name"])
     fit = F.col("vacant") / F.col("sheets") * (1 + F.coalesce("fit", F.lit(0.0))) / 2
-    return vacancies.join(looks, [*LABEL, "meaning"], "left").select(*LABEL, "meaning", fit.alias("fit"))
+    return vacancies.join(looks, [*LABEL, "meaning"], "left").select(
+        *LABEL, "meaning", fit.alias("fit")
+    )

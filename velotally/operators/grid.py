@@ -81,7 +81,9 @@ def promote_header(rows: DataFrame, is_header: Column, names: Sequence[str]) ->
         .withColumns(
             {
                 "header_row": F.col("_header.row_no"),
-                "missing_columns": sum(columns[at].isNull().cast("long") for at in range(len(names))),
+                "missing_columns": sum(
+                    columns[at].isNull().cast("long") for at in range(len(names))
+                ),
                 **{name: cell(columns[at]) for at, name in enumerate(names)},
             }
         )

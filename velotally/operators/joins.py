@@ -23,8 +23,8 @@ def attach(
     small enough is broadcast as usual.
     """
     route = F.hash(F.col(keys[0]).cast("string"))
-    routed_rows, routed_lookup = rows.withColumn("_route", route), lookup.withColumn("_route", route)
-    return routed_rows.join(routed_lookup, [*keys, "_route"], how).drop("_route")
+    left, right = rows.withColumn("_route", route), lookup.withColumn("_route", route)
+    return left.join(right, [*keys, "_route"], how).drop("_route")
 
 
 def races_in(df: DataFrame) -> RowFilter:

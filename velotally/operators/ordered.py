@@ -113,7 +113,7 @@ def following(value: Column) -> Measure:
 def running(
     df: DataFrame, groups: Sequence[str], order: Order, *passes: Mapping[str, Measure]
 ) -> DataFrame:
-    """Add one column per measure, taken along each group. A pass may use the columns of earlier ones.
+    """Add one column per measure, taken along each group. A pass may use earlier ones.
 
     ``order`` is ascending with nulls first, so negate a score to rank it from the top. It must
     tell the rows of a group apart. Unless the input is small, it is computed now and read back.

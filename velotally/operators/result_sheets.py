@@ -49,7 +49,9 @@ def find_markers(rows: DataFrame, category_maps: DataFrame) -> DataFrame:
 
     def marker(level: int, text: str) -> Column:
         return F.struct(
-            F.lit(level).alias("level"), F.col(text).alias("label"), F.col(sides[text]).alias("category")
+            F.lit(level).alias("level"),
+            F.col(text).alias("label"),
+            F.col(sides[text]).alias("category"),
         )
 
     choices = [

@@ -42,7 +42,7 @@ def first_anchor(cells: DataFrame, race_stages: DataFrame) -> DataFrame:
 
 
 def schedule_sheets(cells: DataFrame, anchors: DataFrame, race_stages: DataFrame) -> DataFrame:
-    """One row per sheet: its ``title`` in A1 and how many of its race's stages it is ``lacking``."""
+    """One row per sheet: its ``title`` and how many of its race's stages it is ``lacking``."""
     sheets = grid.sheet_titles(grid.of_kind(cells, "schedule"))
     found = anchors.groupBy(*SHEET).agg(F.count("*").alias("found"))
     expected = race_stages.groupBy(*RACE).agg(F.count("*").alias("expected"))

@@ -74,7 +74,7 @@ def team_standings(
 
 
 def under_race_settings(data: RaceData, races: DataFrame) -> RaceData:
-    """Narrow the results to ``races``, and charge lost laps in those that have ``with_laps`` set."""
+    """Narrow the results to ``races``, and charge lost laps where ``with_laps`` is set."""
     results = data.results.join(races.select(*RACE, "with_laps"), RACE)
     return data.with_results(pick_time_basis(results, F.col("with_laps"), data.rules))
 

@@ -20,7 +20,9 @@ VIEW_MEASURES = {
     "overall_times": "adjusted_net_us",
     "overall_times_with_team": "net_us",
 }
-LAP_ADJUSTED_COLUMNS = [*FIELD, "bib", "laps", "time_us", "best_time_us", "best_laps", "adjusted_us"]
+LAP_ADJUSTED_COLUMNS = [
+    *FIELD, "bib", "laps", "time_us", "best_time_us", "best_laps", "adjusted_us"
+]
 
 VIEW_SUMMARY = "\nUNION ALL\n".join(
     f"SELECT '{view}' AS view_name, race_id, count(*) AS row_count, sum({measure}) AS total"

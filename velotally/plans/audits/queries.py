@@ -27,7 +27,9 @@ def result_header_profile(spark: SparkSession, archive: str) -> DataFrame:
 
 def unmapped_labels(spark: SparkSession, archive: str) -> DataFrame:
     """Rider classes, matrix titles and headings that the category maps do not know."""
-    return sheet_audits.unmapped_labels(*read_tables(spark, archive, "sheet_cells", "riders", "category_maps"))
+    return sheet_audits.unmapped_labels(
+        *read_tables(spark, archive, "sheet_cells", "riders", "category_maps")
+    )
 
 
 def roster_conflicts(spark: SparkSession, archive: str) -> DataFrame:
@@ -37,12 +39,16 @@ def roster_conflicts(spark: SparkSession, archive: str) -> DataFrame:
 
 def reconcile_results_with_roster(spark: SparkSession, archive: str) -> DataFrame:
     """Riders whose results and registration disagree, or whose results distort their total."""
-    return record_audits.reconcile_results_with_roster(*read_tables(spark, archive, "stage_results", "riders"))
+    return record_audits.reconcile_results_with_roster(
+        *read_tables(spark, archive, "stage_results", "riders")
+    )
 
 
 def award_coverage(spark: SparkSession, archive: str) -> DataFrame:
     """Scoring places that are unfilled, unscheduled or contested."""
-    return record_audits.award_coverage(*read_tables(spark, archive, "award_schedule", "award_placings"))
+    return record_audits.award_coverage(
+        *read_tables(spark, archive, "award_schedule", "award_placings")
+    )
 
 
 def ineligible_placings(spark: SparkSession, archive: str) -> DataFrame:

@@ -9,12 +9,16 @@ from velotally.sources.store import scratch_store
 
 def season_rider_ranking(spark: SparkSession, archive: str) -> DataFrame:
     """People ranked per season by the points that their overall places earn."""
-    return careers.season_rider_ranking(read_race_data(spark, archive), read_table(spark, archive, "races"))
+    return careers.season_rider_ranking(
+        read_race_data(spark, archive), read_table(spark, archive, "races")
+    )
 
 
 def team_medal_table(spark: SparkSession, archive: str) -> DataFrame:
     """Teams ranked per season by stage wins, second and third places."""
-    return careers.team_medal_table(*read_tables(spark, archive, "stage_results", "riders", "races"))
+    return careers.team_medal_table(
+        *read_tables(spark, archive, "stage_results", "riders", "races")
+    )
 
 
 def rider_careers(spark: SparkSession, archive: str) -> DataFrame:
@@ -24,7 +28,9 @@ def rider_careers(spark: SparkSession, archive: str) -> DataFrame:
 
 def rider_form(spark: SparkSession, archive: str) -> DataFrame:
     """Each person's places over the past year, on every day that they raced."""
-    return careers.rider_form(*read_tables(spark, archive, "stage_results", "riders", "race_stages"))
+    return careers.rider_form(
+        *read_tables(spark, archive, "stage_results", "riders", "race_stages")
+    )
 
 
 def top_ten_rivalries(spark: SparkSession, archive: str) -> DataFrame:

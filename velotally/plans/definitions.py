@@ -1,7 +1,8 @@
 """Plain SQL statements of what the queries return, in DuckDB's dialect.
 
 They favour clarity over speed, and the tests hold the Spark plans to them. A file builds on others
-by naming them in a first line of the form ``-- uses: a, b``, and may call ``duration_text(column)``.
+by naming them in a first line of the form ``-- uses: a, b``. It may also call
+``duration_text(column)``, which is spelled out here.
 """
 
 import re

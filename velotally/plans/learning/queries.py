@@ -56,7 +56,9 @@ def predict_stage_rank(spark: SparkSession, archive: str) -> DataFrame:
 
 def cluster_rider_types(spark: SparkSession, archive: str) -> DataFrame:
     """Regular riders grouped into four types by how they score and finish."""
-    rates = rider_types.rider_rates(*read_tables(spark, archive, "stage_results", "award_placings", "riders"))
+    rates = rider_types.rider_rates(
+        *read_tables(spark, archive, "stage_results", "award_placings", "riders")
+    )
     with scratch_store(spark).commit() as commit:
         clustered = commit.overwrite("rider_types", rider_types.cluster_rider_types(rates))
         commit.overwrite("type_profiles", rider_types.type_profiles(clustered))
@@ -66,9 +68,13 @@ def cluster_rider_types(spark: SparkSession, archive: str) -> DataFrame:
 def recover_missing_rider_ids(spark: SparkSession, archive: str) -> DataFrame:
     """A federation id for each registration without one, and for every tenth as a measure."""
     held_out = F.col("entry_id") % HELD_OUT_ENTRIES == 0
-    return _reported("suggested_ids", linkage.recover_rider_ids(read_table(spark, archive, "riders"), held_out))
+    return _reported(
+        "suggested_ids", linkage.recover_rider_ids(read_table(spark, archive, "riders"), held_out)
+    )
 
 
 def suggest_sheet_mappings(spark: SparkSession, archive: str) -> DataFrame:
     """What each unknown heading, title, rider class and column header probably stands for."""
-    return sheet_mappings.suggest_mappings(*read_tables(spark, archive, "sheet_cells", "category_maps", "riders"))
+    return sheet_mappings.suggest_mappings(
+        *read_tables(spark, archive, "sheet_cells", "category_maps", "riders")
+    )

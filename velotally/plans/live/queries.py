@@ -13,7 +13,9 @@ from velotally.streaming.replay import Job, replay_table, replay_uploads
 
 def _after_feed(spark: SparkSession, archive: str, job: Job, table: str) -> DataFrame:
     store = scratch_store(spark)
-    replay_table(read_table(spark, archive, "result_feed"), F.unix_seconds("received_at"), job, store)
+    replay_table(
+        read_table(spark, archive, "result_feed"), F.unix_seconds("received_at"), job, store
+    )
     return store.read(table)
 
 
@@ -38,7 +40,9 @@ def stream_stage_team_standings(spark: SparkSession, archive: str) -> DataFrame:
 
 def stream_points_totals(spark: SparkSession, archive: str) -> DataFrame:
     """Points and bonus seconds, added up as the placings come in lap by lap."""
-    placings, schedule, riders = read_tables(spark, archive, "award_placings", "award_schedule", "riders")
+    placings, schedule, riders = read_tables(
+        spark, archive, "award_placings", "award_schedule", "riders"
+    )
     store = scratch_store(spark)
     job = partial(live_results.keep_points_totals, schedule=schedule, roster=riders)
     replay_table(placings, F.coalesce("lap", F.lit(0)), job, store)
@@ -73,7 +77,9 @@ def stream_unconfirmed_results(spark: SparkSession, archive: str) -> DataFrame:
 
 def stream_workbook_uploads(spark: SparkSession, archive: str) -> DataFrame:
     """Per stage, the result workbook in force and what was loaded from it."""
-    files, race_stages, category_maps = read_tables(spark, archive, "workbook_files", "race_stages", "category_maps")
+    files, race_stages, category_maps = read_tables(
+        spark, archive, "workbook_files", "race_stages", "category_maps"
+    )
     store = scratch_store(spark)
     job = partial(uploads.keep_stage_results, race_stages=race_stages, category_maps=category_maps)
     replay_uploads(files, job, store)

@@ -35,7 +35,9 @@ def workbooks_to_standings(spark: SparkSession, archive: str) -> DataFrame:
 def entry_template_workbooks(spark: SparkSession, archive: str) -> DataFrame:
     """The lines of each race's blank award workbook, made from its award matrices."""
     store = scratch_store(spark)
-    reports.publish_templates(*read_tables(spark, archive, "sheet_cells", "race_stages", "category_maps"), store)
+    reports.publish_templates(
+        *read_tables(spark, archive, "sheet_cells", "race_stages", "category_maps"), store
+    )
     return reports.template_lines(store)
 
 
@@ -79,7 +81,9 @@ def column_widths(spark: SparkSession, archive: str) -> DataFrame:
 
 def group_title(spark: SparkSession, archive: str) -> DataFrame:
     """The sheet title of every points competition."""
-    competitions = awards.points_totals(read_race_data(spark, archive)).select(*COMPETITION).distinct()
+    competitions = (
+        awards.points_totals(read_race_data(spark, archive)).select(*COMPETITION).distinct()
+    )
     return columns.group_title(competitions, ["category", "award_type"])
 
 
@@ -98,7 +102,8 @@ def replace_table(spark: SparkSession, archive: str) -> DataFrame:
 
 def partitioned_export(spark: SparkSession, archive: str) -> DataFrame:
     """The records of one CSV file per race that lists all its points competitions in order."""
-    points, folder = standings.points_standings(read_race_data(spark, archive)), scratch_folder(spark, "csv")
+    points = standings.points_standings(read_race_data(spark, archive))
+    folder = scratch_folder(spark, "csv")
     csv_export.partitioned_export(points, RACE, ["category", "award_type", "pos"], folder)
     return csv_export.read_partitioned(spark, points.schema.toDDL(), RACE, folder)
 
@@ -106,8 +111,12 @@ def partitioned_export(spark: SparkSession, archive: str) -> DataFrame:
 def workbook_export(spark: SparkSession, archive: str) -> DataFrame:
     """Where each team stands in its race's workbook of the overall team ranking."""
     layout, folder = reports.REPORTS["team"], scratch_folder(spark, "workbooks")
-    teams = standings.team_standings(read_race_data(spark, archive), read_table(spark, archive, "team_quotas"))
-    workbooks.workbook_export(materialize(columns.group_title(teams, layout.sheet_by)), layout, folder)
+    teams = standings.team_standings(
+        read_race_data(spark, archive), read_table(spark, archive, "team_quotas")
+    )
+    workbooks.workbook_export(
+        materialize(columns.group_title(teams, layout.sheet_by)), layout, folder
+    )
     return workbooks.read_exported(spark, folder).select(
         *RACE, "sheet_idx", "title", "row_no", cell(2).alias("team"), cell(3).alias("time_text")
     )

@@ -51,7 +51,9 @@ def roster_json_scan(spark: SparkSession, archive: str) -> DataFrame:
 def recode_keep(spark: SparkSession, archive: str) -> DataFrame:
     """The category that today's roster map gives each stored registration."""
     riders, category_maps = read_tables(spark, archive, "riders", "category_maps")
-    recoded = columns.recode_keep(riders, "rider_class", columns.category_map(category_maps, "roster"))
+    recoded = columns.recode_keep(
+        riders, "rider_class", columns.category_map(category_maps, "roster")
+    )
     return recoded.select("entry_id", "rider_class", "category")
 
 

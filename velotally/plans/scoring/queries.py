@@ -63,7 +63,9 @@ def stage_bonus(spark: SparkSession, archive: str) -> DataFrame:
 
 def stage_best(spark: SparkSession, archive: str) -> DataFrame:
     """The lowest time and the most laps of every stage and category."""
-    return times.stage_best(times.penalize_missing_time(read_table(spark, archive, "stage_results")))
+    return times.stage_best(
+        times.penalize_missing_time(read_table(spark, archive, "stage_results"))
+    )
 
 
 def lap_adjusted_results(spark: SparkSession, archive: str) -> DataFrame:

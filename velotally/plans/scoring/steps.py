@@ -66,7 +66,9 @@ def stage_bonus_detail(spark: SparkSession, archive: str) -> DataFrame:
 def stage_net_time(spark: SparkSession, archive: str) -> DataFrame:
     """Each result's time less its stage bonus, without any lap charge."""
     bonus = awards.stage_bonus(read_race_data(spark, archive))
-    return times.stage_net_time(penalize_missing_time(spark, archive), bonus).select(*_RIDE, "net_us")
+    return times.stage_net_time(
+        penalize_missing_time(spark, archive), bonus
+    ).select(*_RIDE, "net_us")
 
 
 def rider_totals(spark: SparkSession, archive: str) -> DataFrame:
@@ -83,17 +85,23 @@ def overall_net_time(spark: SparkSession, archive: str) -> DataFrame:
 def overall_with_team(spark: SparkSession, archive: str) -> DataFrame:
     """The net totals of registered riders, with their team."""
     riders = read_table(spark, archive, "riders")
-    return teams.overall_with_team(overall_net_time(spark, archive), riders).select(*TEAM, "bib", "time_us")
+    return teams.overall_with_team(overall_net_time(spark, archive), riders).select(
+        *TEAM, "bib", "time_us"
+    )
 
 
 def attach_quota(spark: SparkSession, archive: str) -> DataFrame:
     """Those totals in the categories that have a team ranking, with the quota."""
-    return teams.attach_quota(overall_with_team(spark, archive), read_table(spark, archive, "team_quotas"))
+    return teams.attach_quota(
+        overall_with_team(spark, archive), read_table(spark, archive, "team_quotas")
+    )
 
 
 def top_n_overall(spark: SparkSession, archive: str) -> DataFrame:
     """The riders whose overall time counts for their team."""
-    return teams.top_n_overall(overall_with_team(spark, archive), read_table(spark, archive, "team_quotas"))
+    return teams.top_n_overall(
+        overall_with_team(spark, archive), read_table(spark, archive, "team_quotas")
+    )
 
 
 def top_n_per_stage(spark: SparkSession, archive: str) -> DataFrame:
@@ -110,17 +118,23 @@ def team_totals(spark: SparkSession, archive: str) -> DataFrame:
 def positions(spark: SparkSession, archive: str) -> DataFrame:
     """Each rider's position on the road alone: by total time, before bonuses."""
     totals = times.rider_totals(penalize_missing_time(spark, archive))
-    return ordered.positions(totals.select(*CLASSIFICATION, "bib", "gross_us"), CLASSIFICATION, ["gross_us", "bib"])
+    return ordered.positions(
+        totals.select(*CLASSIFICATION, "bib", "gross_us"), CLASSIFICATION, ["gross_us", "bib"]
+    )
 
 
 def ordered_output(spark: SparkSession, archive: str) -> DataFrame:
     """The net totals in reading order: by race, category and time."""
-    return ordered.ordered_output(overall_net_time(spark, archive), [*CLASSIFICATION, *times.BY_TIME])
+    return ordered.ordered_output(
+        overall_net_time(spark, archive), [*CLASSIFICATION, *times.BY_TIME]
+    )
 
 
 def format_durations(spark: SparkSession, archive: str) -> DataFrame:
     """Each recorded time as a report prints it."""
-    return columns.format_durations(read_table(spark, archive, "stage_results").select(*RESULT, "time_us"))
+    return columns.format_durations(
+        read_table(spark, archive, "stage_results").select(*RESULT, "time_us")
+    )
 
 
 def union_sources(spark: SparkSession, archive: str) -> DataFrame:

@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 from velotally.jobs.load import UPLOAD_ORDER
 from velotally.jobs.rosters import newest_files
-from velotally.operators import columns, grid, placing_sheets, result_sheets, roster, schedule_sheets
+from velotally.operators import (
+    columns,
+    grid,
+    placing_sheets,
+    result_sheets,
+    roster,
+    schedule_sheets,
+)
 from velotally.schemas import FILE, SHEET, SHEET_CELLS
 from velotally.sources.archive import read_table, read_tables
 from velotally.sources.workbook_scan import read_workbooks
@@ -54,7 +61,9 @@ def section_intervals(spark: SparkSession, archive: str) -> DataFrame:
 
 def sheets_without_category(spark: SparkSession, archive: str) -> DataFrame:
     """The timing sheets with no known heading, whether or not a stage names their file."""
-    rows = result_sheets.read_result_sheets(*read_tables(spark, archive, "sheet_cells", "category_maps"))
+    rows = result_sheets.read_result_sheets(
+        *read_tables(spark, archive, "sheet_cells", "category_maps")
+    )
     return rows.where(F.col("top_row") & (F.col("problem") == "no_heading")).select(*SHEET)
 
 
@@ -150,4 +159,6 @@ def drop_blank_placings(spark: SparkSession, archive: str) -> DataFrame:
 def resolve_bib(spark: SparkSession, archive: str) -> DataFrame:
     """Those lines with the bib looked up where only a transponder was entered."""
     riders = read_table(spark, archive, "riders")
-    return roster.resolve_bib(drop_blank_placings(spark, archive), riders).select(*_ENTRY, "resolved")
+    return roster.resolve_bib(drop_blank_placings(spark, archive), riders).select(
+        *_ENTRY, "resolved"
+    )

@@ -95,6 +95,7 @@ class Settings:
                 for label, category in entries.items()
             ],
             "team_quotas": [
-                {"category": category, "quota": quota} for category, quota in self.team_quotas.items()
+                {"category": category, "quota": quota}
+                for category, quota in self.team_quotas.items()
             ],
         }

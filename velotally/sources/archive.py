@@ -40,7 +40,7 @@ def read_race_data(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULE
 
 
 def restore_inbox(spark: SparkSession, folder: str, *names: str) -> str:
-    """Unpack ``roster_files``, ``workbook_files`` or both into a new inbox, and return its location."""
+    """Unpack ``roster_files``, ``workbook_files`` or both into a new inbox, and return it."""
     restorers = {"roster_files": inbox.restore_exports, "workbook_files": inbox.restore_uploads}
     location = scratch_folder(spark, "inbox")
     for name in names:

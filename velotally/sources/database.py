@@ -38,7 +38,9 @@ class Database:
         if "url" in options:
             return cls(options.pop("url"), options)
         if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(f"set {SETTING_PREFIX}url to a database that all executors can reach")
+            raise RuntimeError(
+                f"set {SETTING_PREFIX}url to a database that all executors can reach"
+            )
         return cls(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
 
     def _connection(self) -> dict:
@@ -55,11 +57,15 @@ class Database:
         """Read a table over several connections, each taking a range of a number column."""
 
         def reader():
-            return spark.read.format("jdbc").option("fetchsize", 10_000).options(**self._connection())
+            return (
+                spark.read.format("jdbc").option("fetchsize", 10_000).options(**self._connection())
+            )
 
         dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
         column = dialect.quoteIdentifier(split_by)
         bounds = f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {table}"
         lowest, highest = reader().option("query", bounds).load().first()
-        ranges = {"partitionColumn": split_by, "lowerBound": lowest or 0, "upperBound": highest or 0}
+        ranges = {
+            "partitionColumn": split_by, "lowerBound": lowest or 0, "upperBound": highest or 0
+        }
         return reader().options(dbtable=table, **ranges).load().select(*columns)

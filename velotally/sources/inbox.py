@@ -92,7 +92,9 @@ def _identify(files: DataFrame, kind: str, file_id: str, moment: str) -> DataFra
         either(stamp(1), by_hand(1)).try_cast("long").alias("race_id"),
         either(F.try_url_decode(stamp(2)), by_hand(2)).alias(kind),
         either(stamp(3).try_cast("long"), F.xxhash64(path, "modificationTime")).alias(file_id),
-        either(F.timestamp_micros(stamp(4).try_cast("long")), F.col("modificationTime")).alias(moment),
+        either(
+            F.timestamp_micros(stamp(4).try_cast("long")), F.col("modificationTime")
+        ).alias(moment),
         either(F.coalesce(decoded_name, stamp(5)), by_hand(3)).alias("file_name"),
         F.when(content == _EMPTY, b"").otherwise(content).alias("content"),
     ).where(F.col("race_id").isNotNull())
@@ -114,6 +116,8 @@ def _restore(files: DataFrame, folder: str, kind: str, file_id: str, moment: str
     name = F.when(F.octet_length(flat) <= _MAX_NAME_BYTES, flat).otherwise(
         F.concat_ws("_/", stamp, own_name)
     )
-    content = F.when(F.octet_length("content") == 0, _EMPTY).otherwise(F.col("content").cast("binary"))
+    content = F.when(F.octet_length("content") == 0, _EMPTY).otherwise(
+        F.col("content").cast("binary")
+    )
     named = files.select(name.alias("name"), content.alias("content"))
     write_files(named, Folder(files.sparkSession, folder).uri)

@@ -118,7 +118,9 @@ def _decoded(exports: DataFrame, file_format: str) -> DataFrame:
 def _numbered(files: DataFrame, records: Column) -> DataFrame:
     """Spread an array whose first element stands for the export itself."""
     usable = F.when(F.col("problem").isNull(), records)
-    spread = files.select(*EXPORT, "problem", F.posexplode_outer(usable).alias("record_no", "record"))
+    spread = files.select(
+        *EXPORT, "problem", F.posexplode_outer(usable).alias("record_no", "record")
+    )
     return spread.fillna({"record_no": 0})
 
 

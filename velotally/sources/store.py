@@ -42,7 +42,7 @@ class Part:
 
 
 class Snapshot:
-    """The tables as they were at one version, and the ``marks`` that jobs left on their progress."""
+    """The tables at one version, and the ``marks`` that jobs left of their progress."""
 
     def __init__(self, folder: Folder, version: int):
         self._folder = folder
@@ -80,7 +80,9 @@ class Snapshot:
         frames = defaultdict(list)
         for index, part in enumerate(parts):
             for name, key in part.supersedes:
-                frames[tuple(key)].append(self._load(name, schema, key).withColumn("_by", F.lit(index)))
+                frames[tuple(key)].append(
+                    self._load(name, schema, key).withColumn("_by", F.lit(index))
+                )
         return {key: union_sources(*found) for key, found in frames.items()}
 
     def _resolve(self, schema: StructType, parts: Sequence[Part]) -> DataFrame:

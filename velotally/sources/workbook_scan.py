@@ -11,6 +11,7 @@ import sys
 import zipfile
 import zlib
 from collections.abc import Iterator, Sequence
+from datetime import datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 from itertools import islice
 from string import digits
@@ -230,5 +231,4 @@ def _number_text(stored: str) -> str:
 
 def _clock_text(days: str) -> str:
     milliseconds = int((Decimal(days) * _DAY_MS).to_integral(ROUND_HALF_UP)) % _DAY_MS
-    seconds = milliseconds // 1000
-    return f"{seconds // 3600:02}:{seconds // 60 % 60:02}:{seconds % 60:02}.{milliseconds % 1000:03}"
+    return (datetime.min + timedelta(milliseconds=milliseconds)).time().isoformat("milliseconds")

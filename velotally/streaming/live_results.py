@@ -58,7 +58,9 @@ def keep_stage_team_standings(
 
     def fold(batch: DataFrame, commit: Commit) -> None:
         touched = races_in(batch)
-        stages = _fold_latest(batch, commit, "stage_team_messages", touched).select(*STAGE).distinct()
+        stages = (
+            _fold_latest(batch, commit, "stage_team_messages", touched).select(*STAGE).distinct()
+        )
         latest = attach(touched(commit.read("stage_team_messages")), stages, STAGE, "left_semi")
         results = times.penalize_missing_time(current_results(latest), rules)
         counted = teams.top_n_per_stage(attach_roster(results, touched(roster), ["team"]), quotas)

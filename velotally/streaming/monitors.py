@@ -49,7 +49,9 @@ def keep_feed_archive(feed: DataFrame) -> Upkeep:
     )
 
     def fold(batch: DataFrame, commit: Commit) -> None:
-        new_ids = _append_unseen(batch.select("msg_id", *RACE), commit, "archived_ids", races_in(batch))
+        new_ids = _append_unseen(
+            batch.select("msg_id", *RACE), commit, "archived_ids", races_in(batch)
+        )
         unseen = batch.distinct().join(new_ids, "msg_id", "left_semi")
         # A quiet day becomes one file, and a busy one is split by ranges of ids.
         files = over_all_tasks(unseen, "sent_date", floor_div(F.col("msg_id"), IDS_PER_FILE))
@@ -69,7 +71,9 @@ def keep_feed_activity(feed: DataFrame) -> Upkeep:
     messages = feed.select(
         "msg_id",
         *STAGE,
-        F.timestamp_micros(period_no(F.col("sent_at"), PERIOD_US) * PERIOD_US).alias("period_start"),
+        F.timestamp_micros(
+            period_no(F.col("sent_at"), PERIOD_US) * PERIOD_US
+        ).alias("period_start"),
         *(counted.cast("long").alias(name) for name, counted in counts.items()),
         _delay_us().alias("max_delay_us"),
     )
@@ -83,7 +87,10 @@ def keep_feed_activity(feed: DataFrame) -> Upkeep:
         periods = (
             added.unionByName(before)
             .groupBy(*period)
-            .agg(*(F.sum(name).alias(name) for name in counts), F.max("max_delay_us").alias("max_delay_us"))
+            .agg(
+                *(F.sum(name).alias(name) for name in counts),
+                F.max("max_delay_us").alias("max_delay_us"),
+            )
         )
         commit.upsert("feed_activity", periods, period)
 
@@ -124,7 +131,9 @@ def keep_timing_sessions(feed: DataFrame) -> Upkeep:
 
     def fold(batch: DataFrame, commit: Commit) -> None:
         touched = races_in(batch)
-        stages = _append_unseen(batch, commit, "session_messages", touched).select(*STAGE).distinct()
+        stages = (
+            _append_unseen(batch, commit, "session_messages", touched).select(*STAGE).distinct()
+        )
         messages = attach(touched(commit.read("session_messages")), stages, STAGE, "left_semi")
         commit.upsert("timing_sessions", timing_sessions(messages), STAGE)
 
@@ -167,11 +176,13 @@ def keep_unconfirmed_results(feed: DataFrame) -> Upkeep:
         messages = attach(touched(commit.read("jury_messages")), results, RESULT, "left_semi")
         commit.replace("unconfirmed_results", unconfirmed_results(messages), results)
 
-    return Upkeep("unconfirmed_results", feed.select("msg_id", *RESULT, "msg_type", "sent_at"), fold)
+    return Upkeep(
+        "unconfirmed_results", feed.select("msg_id", *RESULT, "msg_type", "sent_at"), fold
+    )
 
 
 def keep_roster_alerts(feed: DataFrame, roster: DataFrame) -> Upkeep:
-    """Keep ``roster_alerts``: the first message of each bib that is unregistered or not approved."""
+    """Keep ``roster_alerts``: the first message of each unregistered or unapproved bib."""
     problem = F.when(~F.col("registered"), "unregistered").when(
         ~F.col("approved").eqNullSafe(APPROVED), "not_approved"
     )

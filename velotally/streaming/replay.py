@@ -45,8 +45,10 @@ def replay_table(
     upkeep.ensure_tables(store)
 
 
-def replay_uploads(uploads: DataFrame, job: Job, store: Store, deliveries: int = DELIVERIES) -> None:
-    """As :func:`replay_table`, for archived workbooks, which arrive as files in order of their id."""
+def replay_uploads(
+    uploads: DataFrame, job: Job, store: Store, deliveries: int = DELIVERIES
+) -> None:
+    """As :func:`replay_table`, for archived workbooks. They arrive as files, in order of id."""
     spark = uploads.sparkSession
     folder = scratch_folder(spark, "replay")
     delivery_no = _delivery_no(uploads, F.col("upload_id"), deliveries)

@@ -30,11 +30,15 @@ def keep_stage_results(
     def fold(batch: DataFrame, commit: Commit) -> None:
         cells, unreadable = read_workbooks(batch)
         rows = materialize(result_sheets.read_result_sheets(cells, category_maps, rules))
-        damaged = unreadable.select(*FILE, "upload_id", F.lit("unreadable").alias("problem"), "error")
+        damaged = unreadable.select(
+            *FILE, "upload_id", F.lit("unreadable").alias("problem"), "error"
+        )
         faulty = result_sheets.faulty_sheets(rows, race_stages)
         rejected = commit.append("upload_quarantine", union_sources(damaged, faulty))
 
-        sound = cells.select(*FILE, *UPLOAD_ORDER).distinct().join(rejected, "upload_id", "left_anti")
+        sound = (
+            cells.select(*FILE, *UPLOAD_ORDER).distinct().join(rejected, "upload_id", "left_anti")
+        )
         offered = result_sheets.tag_stage(newest_files(sound, FILE, UPLOAD_ORDER), race_stages)
         in_force = commit.read("uploads_in_force", like=offered).select(
             *STAGE, F.struct(*UPLOAD_ORDER).alias("in_force")
@@ -43,7 +47,9 @@ def keep_stage_results(
             F.col("in_force").isNull() | (F.struct(*UPLOAD_ORDER) > F.col("in_force"))
         )
         winners = commit.upsert("uploads_in_force", newer.drop("in_force"), STAGE)
-        results = result_sheets.stage_results(rows.join(winners, "upload_id", "left_semi"), winners, rules)
+        results = result_sheets.stage_results(
+            rows.join(winners, "upload_id", "left_semi"), winners, rules
+        )
         commit.replace("stage_results", results, winners.select(*STAGE))
 
     return Upkeep("stage_results", uploads.where(F.col("book_kind") == "results"), fold)
@@ -61,4 +67,9 @@ def upload_summary(store: Store) -> DataFrame:
             F.sum("time_us").alias("time_us"),
         )
     )
-    return tables.read("uploads_in_force").select(*STAGE, "upload_id").join(stored, STAGE, "left").fillna(0)
+    return (
+        tables.read("uploads_in_force")
+        .select(*STAGE, "upload_id")
+        .join(stored, STAGE, "left")
+        .fillna(0)
+    )
