@@ -1,10 +1,8 @@
 import pytest
 
 from tests.awkward import awkward_tables, write_archive
-from tests.support import configured, data_folder
-from velotally.operators.ordered import SLICE_ROWS
+from tests.support import AS_IF_LARGE, configured, data_folder
 from velotally.session import build_session
-from velotally.sources.scratch import ONE_TASK_BYTES
 from velotally.sources.store import Store
 
 
@@ -12,7 +10,9 @@ from velotally.sources.store import Store
 def spark(tmp_path_factory):
     config = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "8g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g",
+        "spark.sql.ui.retainedExecutions": "20",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
     session = build_session("local[*]", config)
@@ -22,8 +22,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Treat a handful of rows as too many for one task, so that the large-data paths run."""
-    with configured(spark, {ONE_TASK_BYTES: "0", SLICE_ROWS: "3"}):
+    with configured(spark, AS_IF_LARGE):
         yield
 
 

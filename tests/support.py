@@ -14,10 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from velotally.operators.ordered import SLICE_ROWS
 from velotally.plans.definitions import definition
 from velotally.sources.archive import TABLES
+from velotally.sources.scratch import ONE_TASK_BYTES
 
 SECOND = 1_000_000
+# Treat a handful of rows as too many for one task, so that the large-data paths run.
+AS_IF_LARGE = {ONE_TASK_BYTES: "0", SLICE_ROWS: "3"}
 
 
 def data_folder(scale: str) -> str:

@@ -94,7 +94,7 @@ def predict_stage_rank(
             LinearRegression(regParam=1e-4), rows.where(is_example), features
         )
 
-    answers = rows.where(~F.col("known")).select(
+    answers = rows.where(~F.col("known") & F.col("label").isNotNull()).select(
         *FIELD,
         "bib",
         F.col("label").alias("share"),
