@@ -7,6 +7,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from velotally.sources.scratch import fits_one_task
+
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run the actions at once, so that one's last tasks do not leave the cluster idle.
@@ -21,10 +23,12 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
 
 
 def over_all_tasks(df: DataFrame, *keys: str | Column) -> DataFrame:
-    """Partition by keys before writing many small files.
+    """Partition by keys before reading or writing many small files.
 
     Adaptive execution would merge the partitions by their bytes, but here the cost is per file.
     The keys are hashed so that an earlier shuffle on them, which it may merge, is not reused.
     """
-    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = df.sparkSession.sparkContext.defaultParallelism
+    if not fits_one_task(df):
+        tasks = max(tasks, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     return df.repartition(tasks, F.xxhash64(*keys))

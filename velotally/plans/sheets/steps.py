@@ -13,6 +13,7 @@ from velotally.operators import (
     roster,
     schedule_sheets,
 )
+from velotally.parallel import over_all_tasks
 from velotally.schemas import FILE, SHEET, SHEET_CELLS
 from velotally.sources.archive import read_table, read_tables
 from velotally.sources.workbook_scan import read_workbooks
@@ -37,7 +38,7 @@ def _rider_rows(rows: DataFrame) -> DataFrame:
 def workbook_cell_scan(spark: SparkSession, archive: str) -> DataFrame:
     """The cells of each file's newest upload, read straight from the archive."""
     uploads = newest_files(read_table(spark, archive, "workbook_files"), FILE, UPLOAD_ORDER)
-    cells, _ = read_workbooks(uploads.hint("rebalance"))
+    cells, _ = read_workbooks(over_all_tasks(uploads, "upload_id"))
     return cells.select(*SHEET_CELLS.names)
 
 

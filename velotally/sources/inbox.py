@@ -10,6 +10,8 @@ A file dropped in by hand is dated by its modification time. In a stamped name,
 that storage cannot take are percent-encoded. Spaces and umlauts need no encoding.
 """
 
+import warnings
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from velotally.sources.task_files import write_files
 
 BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
 ROSTER_FORMATS = ("csv", "json")
+BATCH_BYTES = 64 << 30
 
 _STAMPED = r"/(-?[0-9]+)_([^_/]*)_(-?[0-9]+)_(-?[0-9]+)(?:_|_/)([^/]*)\z"
 _BY_HAND = r"/(-?[0-9]+)/([^/]+)/([^/]+)\z"
@@ -32,26 +35,30 @@ _UPLOAD = ("book_kind", "upload_id", "uploaded_at")
 _EXPORT = ("file_format", "export_id", "exported_at")
 
 
+def stream_options(max_bytes: int) -> dict:
+    """Options for a stream of files: bounded batches, and no file is too old to be picked up."""
+    return {"maxBytesPerTrigger": max_bytes, "maxFileAge": "36500d"}
+
+
 def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
     """One row per workbook in a folder and its subfolders."""
-    return _as_uploads(_binary_files(spark.read, folder))
+    return _as_uploads(_binary_files(spark, folder))
 
 
-def stream_uploads(spark: SparkSession, folder: str, max_bytes: int = 64 << 30) -> DataFrame:
+def stream_uploads(spark: SparkSession, folder: str, max_bytes: int = BATCH_BYTES) -> DataFrame:
     """The workbooks of a folder as they arrive. A new version of a file needs a stamped name."""
-    reader = spark.readStream.options(maxBytesPerTrigger=max_bytes, maxFileAge="36500d")
-    return _as_uploads(_binary_files(reader, folder))
+    return _as_uploads(_binary_files(spark, folder, stream_options(max_bytes)))
 
 
 def read_exports(spark: SparkSession, folder: str) -> DataFrame:
     """One row per roster export in a folder and its subfolders, with its UTF-8 text."""
-    files = _identify(_binary_files(spark.read, folder), *_EXPORT)
+    files = _identify(_binary_files(spark, folder), *_EXPORT)
     return conform(files.where(F.col("file_format").isin(*ROSTER_FORMATS)), ROSTER_FILES)
 
 
 def races_of(spark: SparkSession, folder: str) -> DataFrame:
     """The races that have any file in a folder. No file is opened."""
-    return _identify(_binary_files(spark.read, folder), *_UPLOAD).select("race_id").distinct()
+    return _identify(_binary_files(spark, folder), *_UPLOAD).select("race_id").distinct()
 
 
 def restore_uploads(workbook_files: DataFrame, folder: str) -> None:
@@ -64,7 +71,10 @@ def restore_exports(roster_files: DataFrame, folder: str) -> None:
     _restore(roster_files, folder, *_EXPORT)
 
 
-def _binary_files(reader, folder: str) -> DataFrame:
+def _binary_files(spark: SparkSession, folder: str, streaming: dict | None = None) -> DataFrame:
+    if Folder(spark, folder).garbles_names:
+        warnings.warn("file names with umlauts will be misread; start Spark with LANG=C.UTF-8")
+    reader = spark.readStream.options(**streaming) if streaming else spark.read
     reader = reader.format("binaryFile").schema(BINARY_FILES).option("recursiveFileLookup", True)
     return reader.load(str(folder))
 
@@ -110,7 +120,10 @@ def _restore(files: DataFrame, folder: str, kind: str, file_id: str, moment: str
     stamp = F.concat_ws(
         "_", "race_id", _encode(F.col(kind), _ENCODED + "_"), file_id, F.unix_micros(moment)
     )
+    target = Folder(files.sparkSession, folder)
     own_name = _encode(F.col("file_name"), _ENCODED)
+    if target.garbles_names:
+        own_name = _encode(F.translate(F.url_encode("file_name"), "+", " "), "*")
     flat = F.concat_ws("_", stamp, own_name)
     # A name that the stamp would make too long gets the stamp as a folder instead.
     name = F.when(F.octet_length(flat) <= _MAX_NAME_BYTES, flat).otherwise(
@@ -120,4 +133,4 @@ def _restore(files: DataFrame, folder: str, kind: str, file_id: str, moment: str
         F.col("content").cast("binary")
     )
     named = files.select(name.alias("name"), content.alias("content"))
-    write_files(named, Folder(files.sparkSession, folder).uri)
+    write_files(named, target.uri)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from velotally.sources.scratch import materialize
+from velotally.sources.scratch import fits_one_task, materialize
 
 # Ship these functions with the tasks, so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -82,6 +82,9 @@ def workbook_cell_scan(files: DataFrame, keep: Sequence[str]) -> DataFrame:
                 cells = [pa.array(values, kind) for values, kind in zip(columns, _SCANNED.types)]
                 yield pa.record_batch([*sources.columns, *cells], [*keep, *_SCANNED.names])
 
+    if fits_one_task(files):
+        # Handing a task to Python takes longer than parsing a few dozen small workbooks.
+        files = files.coalesce(files.sparkSession.sparkContext.defaultParallelism)
     schema = StructType([*files.select(*keep).schema, *from_arrow_schema(_SCANNED)])
     return files.select(*keep, "content").mapInArrow(scan, schema)
 

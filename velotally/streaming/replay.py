@@ -18,11 +18,11 @@ Job = Callable[[DataFrame], Upkeep]
 
 
 def stream_folder(
-    spark: SparkSession, folder: str, schema: StructType, max_bytes: int = 64 << 30
+    spark: SparkSession, folder: str, schema: StructType, max_bytes: int = inbox.BATCH_BYTES
 ) -> DataFrame:
     """The Parquet files that arrive in a folder or its subfolders, in batches of bounded size."""
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    return reader.options(maxBytesPerTrigger=max_bytes, maxFileAge="36500d").parquet(str(folder))
+    return reader.options(**inbox.stream_options(max_bytes)).parquet(str(folder))
 
 
 def replay_table(
