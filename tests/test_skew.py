@@ -109,6 +109,9 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, mass_event):
             mass_event.join(sizes, "race_id"), joins.attach(mass_event, sizes, ["race_id"])
         )
         assert plain.toArrow().sort_by("id") == attached.toArrow().sort_by("id")
+        regrouped = attached.groupBy("race_id").agg(F.sum(F.col("id") * F.col("count")))
+        regrouped.toArrow()
+    assert "skew=true" in plan_of(regrouped)
     assert "skew=true" in plan_of(attached)
     assert "skew=true" not in plan_of(plain)
 

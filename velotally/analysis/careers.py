@@ -19,7 +19,7 @@ FORM_DAYS = 365
 
 def with_season(df: DataFrame, races: DataFrame) -> DataFrame:
     """Add the ``season``, and drop the rows of unknown races."""
-    return df.join(races.select(*RACE, "season"), RACE)
+    return attach(df, races.select(*RACE, "season"), RACE)
 
 
 def season_category_cube(df: DataFrame, *aggregates: Column) -> DataFrame:
@@ -113,7 +113,7 @@ def rider_form(results: DataFrame, roster: DataFrame, race_stages: DataFrame) ->
     """On each day that a person finished a stage, their places over the year up to that day."""
     days = (
         best_places(results, roster, STAGE)
-        .join(race_stages.dropna(subset="stage_date"), STAGE)
+        .transform(attach, race_stages.dropna(subset="stage_date"), STAGE)
         .groupBy("uci_id", "stage_date")
         .agg(
             F.count("*").alias("finishes"),

@@ -118,7 +118,7 @@ def standings_after_each_stage(data: RaceData, race_stages: DataFrame) -> DataFr
         union_sources(ridden, credited)
         .groupBy(*STAGE, "bib")
         .agg(F.sum("time_us").alias("time_us"), F.sum("results").alias("results"))
-        .join(calendar, STAGE)
+        .transform(attach, calendar, STAGE)
     )
     categories = results.groupBy(*RIDER).agg(
         F.min(F.struct("stage", "category"))["category"].alias("category")
@@ -131,7 +131,7 @@ def standings_after_each_stage(data: RaceData, race_stages: DataFrame) -> DataFr
         {"pos": ordered.row_number(), "leader_us": ordered.first(F.col("time_us"))},
     )
     pos_before = F.lag("pos").over(Window.partitionBy(*RIDER).orderBy("stage_no"))
-    return ranked.join(calendar, [*RACE, "stage_no"]).select(
+    return attach(ranked, calendar, [*RACE, "stage_no"]).select(
         *RACE,
         "stage_no",
         "stage",
@@ -150,7 +150,7 @@ def points_leaders_by_stage(data: RaceData, race_stages: DataFrame) -> DataFrame
     entrant, day = [*COMPETITION, "bib"], [*COMPETITION, "stage_no"]
     steps = (
         awards.earned_credits(data.schedule, data.placings, data.rules)
-        .join(calendar, STAGE)
+        .transform(attach, calendar, STAGE)
         .groupBy(*entrant, "stage_no", "last_stage_no")
         .agg(F.sum("credit").alias("points"))
     )

@@ -59,7 +59,7 @@ def result_header_profile(cells: DataFrame) -> DataFrame:
     columns = (
         filled.select(*SHEET, "col_no", "row_no", "cell_kind")
         .distinct()
-        .join(header_cells(cells), [*SHEET, "col_no"])
+        .transform(attach, header_cells(cells), [*SHEET, "col_no"])
     )
     below = F.col("row_no") > F.col("header_row")
     counts = {f"{kind}_cells": below & (F.col("cell_kind") == kind) for kind in CELL_KINDS}

@@ -139,7 +139,7 @@ def ingest_race_workbooks(
         problems = commit.replace("load_problems", union_sources(*labelled), races)
         outcomes = commit.upsert("load_outcomes", _outcomes(races, problems), RACE)
         loaded = outcomes.where(F.col("outcome") == LOADED).select(*RACE)
-        accepted = {name: rows.join(loaded, RACE, "left_semi") for name, rows in tables.items()}
+        accepted = {name: attach(rows, loaded, RACE, "left_semi") for name, rows in tables.items()}
         commit.replace_all(accepted, loaded)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from velotally.operators import placing_sheets, schedule_sheets, standings
 from velotally.operators.columns import group_title, union_sources
 from velotally.operators.grid import cell
+from velotally.operators.joins import attach
 from velotally.parallel import side_by_side
 from velotally.race_data import RaceData
 from velotally.schemas import CLASSIFICATION, RACE, RIDER
@@ -85,7 +86,7 @@ def store_standings(data: RaceData, races: DataFrame, quotas: DataFrame, store:
             commit.replace("team_standings", teams, keys)
 
         def rank_by_points() -> None:
-            points = standings.points_standings(data).join(races, RACE, "left_semi")
+            points = attach(standings.points_standings(data), races, RACE, "left_semi")
             commit.replace("points_standings", points, keys)
             commit.replace("unknown_team_methods", unknown, keys)
 
@@ -128,7 +129,7 @@ def publish_workbooks(races: DataFrame, store: Store, margins: Margins = Margins
     stored = stored_standings(store)
 
     def export(report: str, folder: str) -> None:
-        rows = stored[report].join(races, RACE, "left_semi")
+        rows = attach(stored[report], races, RACE, "left_semi")
         workbook_export(rows, replace(REPORTS[report], margins=margins), folder)
 
     def write(folder: str) -> None:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from velotally.operators import ordered
 from velotally.operators.columns import category_map, recode_keep
-from velotally.operators.joins import races_in
+from velotally.operators.joins import attach, races_in
 from velotally.schemas import LOADED_RIDERS, RACE, conform
 from velotally.sources.roster_exports import (
     EXPORT_FIELDS,
@@ -70,7 +70,7 @@ def snapshot_changes(exports: DataFrame) -> DataFrame:
     record = F.struct("record_no", *EXPORT_FIELDS.values())
     compared = (
         _identified(scanned)
-        .join(chain.select("export_id", *neighbours), "export_id")
+        .transform(attach, chain.select("export_id", *neighbours), ["export_id"])
         .select(*ENTRY, record.alias("record"), F.inline(sides))
         .where(F.col("at").isNotNull())
         .groupBy("race_id", F.col("at").alias("export_id"), "entry_id")
@@ -127,7 +127,7 @@ def roster_entries(store: Store) -> DataFrame:
     tables = store.snapshot()
     return (
         tables.read("roster_entries")
-        .join(tables.read("latest_exports"), RACE)
+        .transform(attach, tables.read("latest_exports"), RACE)
         .select(
             *ENTRY,
             *(f"listing.{name}" for name in _TRACKED),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velotally.operators.feed import SEND_ORDER, WITHDRAWN, latest_messages
-from velotally.operators.joins import races_in
+from velotally.operators.joins import attach, races_in
 from velotally.operators.standings import individual_standings
 from velotally.operators.times import penalize_missing_time
 from velotally.race_data import RaceData
@@ -83,7 +83,7 @@ def add_stages(results: DataFrame, store: Store, rules: Rules = DEFAULT_RULES) -
         counted = touched(commit.read("counted_stages", like=stages))
         fresh = commit.append("counted_stages", stages.join(counted, STAGE, "left_anti"))
         added = (
-            rides.join(fresh, STAGE, "left_semi")
+            attach(rides, fresh, STAGE, "left_semi")
             .groupBy(*RIDER)
             .agg(F.sum("results").alias("results"), F.sum("total_us").alias("total_us"))
         )

@@ -113,7 +113,7 @@ def _examples(
 ) -> tuple[DataFrame, float]:
     """Add the person, the race's name and whether the row is ``known``. Also the known mean."""
     seasons = races.select(*RACE, "race_name", (F.col("season") < from_season).alias("known"))
-    rows = materialize(flag_registered(labelled, roster, ["uci_id"]).join(seasons, RACE))
+    rows = materialize(attach(flag_registered(labelled, roster, ["uci_id"]), seasons, RACE))
     mean = rows.where("known").agg(F.avg("label")).first()[0]
     return rows, default if mean is None else mean
 

@@ -44,7 +44,7 @@ def rider_prestige(
         .groupBy(*PERSON)
         .agg(F.sum("winners").alias("given"), F.bool_or(won).alias("has_won"))
     )
-    ballots = defeats.join(people, PERSON).select(
+    ballots = attach(defeats, people, PERSON).select(
         *FIELD,
         F.col("uci_id").alias("voter"),
         "has_won",
@@ -91,7 +91,7 @@ def _vote_flow(ballots: DataFrame, wins: DataFrame) -> Callable[[DataFrame], Dat
     is_crowded = F.col("winners") > MAX_DIRECT_WINNERS
     links = materialize(
         ballots.where(~is_crowded)
-        .join(wins, FIELD)
+        .transform(attach, wins, FIELD)
         .groupBy("voter", *PERSON)
         .agg(F.sum("share").alias("share"))
     )
@@ -102,7 +102,7 @@ def _vote_flow(ballots: DataFrame, wins: DataFrame) -> Callable[[DataFrame], Dat
 
     def hand_on(earned: DataFrame) -> DataFrame:
         voters = earned.withColumnRenamed("uci_id", "voter")
-        direct = links.join(voters, "voter").select(*PERSON, flow)
+        direct = attach(links, voters, ["voter"]).select(*PERSON, flow)
         if crowded is None:
             return direct
         return direct.union(
@@ -153,7 +153,7 @@ def rider_pace_ratings(
 
     step = energy = None
     for _ in range(max_iterations):
-        guesses = rides.join(state.select(*PERSON, guess.alias("guess")), PERSON)
+        guesses = attach(rides, state.select(*PERSON, guess.alias("guess")), PERSON)
         spread = course_means(guesses, F.col("rides") * F.col("guess")).select(*PERSON, "expected")
         state, sums = checkpoint(
             union_sources(state, spread)

@@ -47,7 +47,7 @@ def results_as_of_stage_day(feed: DataFrame, race_stages: DataFrame) -> DataFram
     dates = race_stages.where(F.col("stage_date").isNotNull()).select(*STAGE, "stage_date")
     in_time = utc_date(F.col("received_at")) <= F.col("stage_date")
     chosen = (
-        feed.join(dates, STAGE)
+        attach(feed, dates, STAGE)
         .groupBy(*RESULT)
         .agg(F.max(F.when(in_time, _message())).alias("known"), F.max(_message()).alias("final"))
     )

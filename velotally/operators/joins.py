@@ -15,12 +15,12 @@ RowFilter = Callable[[DataFrame], DataFrame]
 def attach(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join rows to a lookup that was aggregated by the same keys.
+    """Join many rows to a lookup, on keys of which one may be hot.
 
     Adaptive execution spreads a hot key over many tasks only if both sides come straight from a
-    shuffle. A lookup that is already partitioned by the keys gets none, and the hot key would
-    stay in one task. A redundant derived key brings that shuffle back. A lookup that Spark finds
-    small enough is broadcast as usual.
+    shuffle and no later step relies on the join's partitioning. So a grouping by the same keys,
+    before or after, would leave the hot key in one task. A redundant derived key gives the join
+    shuffles of its own. A lookup that Spark finds small enough is broadcast as usual.
     """
     route = F.hash(F.col(keys[0]).cast("string"))
     left, right = rows.withColumn("_route", route), lookup.withColumn("_route", route)

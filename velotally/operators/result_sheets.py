@@ -10,6 +10,7 @@ from velotally.functions.durations import is_duration
 from velotally.functions.text import matches, whole_number
 from velotally.operators import grid
 from velotally.operators.columns import category_map, parse_durations, recode_or_null, select_rename
+from velotally.operators.joins import attach
 from velotally.operators.times import penalize_missing_time
 from velotally.rules import DEFAULT_RULES, Rules
 from velotally.schemas import FILE, LOADED_RESULTS, conform
@@ -146,7 +147,7 @@ def faulty_sheets(rows: DataFrame, race_stages: DataFrame) -> DataFrame:
 
 def tag_stage(rows: DataFrame, race_stages: DataFrame) -> DataFrame:
     """Add the ``stage`` that names the row's file, and drop the rows of all other files."""
-    return rows.join(race_stages.select(*FILE, "stage"), FILE)
+    return attach(rows, race_stages.select(*FILE, "stage"), FILE)
 
 
 def stage_results(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from velotally.operators.awards import points_totals
 from velotally.operators.columns import format_durations, union_sources
+from velotally.operators.joins import attach
 from velotally.operators.ordered import positions
 from velotally.operators.teams import (
     overall_with_team,
@@ -75,7 +76,7 @@ def team_standings(
 
 def under_race_settings(data: RaceData, races: DataFrame) -> RaceData:
     """Narrow the results to ``races``, and charge lost laps where ``with_laps`` is set."""
-    results = data.results.join(races.select(*RACE, "with_laps"), RACE)
+    results = attach(data.results, races.select(*RACE, "with_laps"), RACE)
     return data.with_results(pick_time_basis(results, F.col("with_laps"), data.rules))
 
 
@@ -88,7 +89,7 @@ def team_standings_by_race_settings(
     the overall times again.
     """
     overall, by_stage = (races.where(F.col("team_method") == name) for name in TEAM_METHODS)
-    riders = overall_with_team(individual.join(overall, RACE, "left_semi"), data.roster)
+    riders = overall_with_team(attach(individual, overall, RACE, "left_semi"), data.roster)
     totals = union_sources(
         team_totals(top_n_overall(riders, quotas), data.rules.full_teams_only),
         by_stage_team_times(under_race_settings(data, by_stage), quotas),

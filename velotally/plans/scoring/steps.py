@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velotally.operators import awards, columns, feed, ordered, roster, teams, times
+from velotally.operators.joins import attach
 from velotally.schemas import CLASSIFICATION, FIELD, RACE, RESULT, RIDER, SLOT, TEAM
 from velotally.sources.archive import read_race_data, read_table, read_tables
 
@@ -52,7 +53,7 @@ def lap_adjust(spark: SparkSession, archive: str) -> DataFrame:
 def pick_time_basis(spark: SparkSession, archive: str) -> DataFrame:
     """The time that counts for each result under its race's own setting."""
     results, races = read_tables(spark, archive, "stage_results", "races")
-    picked = times.pick_time_basis(results.join(races, RACE), F.col("with_laps"))
+    picked = times.pick_time_basis(attach(results, races, RACE), F.col("with_laps"))
     return picked.select(*_RIDE, "with_laps", "charge_us", "time_us")
 
 

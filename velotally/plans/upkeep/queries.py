@@ -50,10 +50,10 @@ def add_stage_to_totals(spark: SparkSession, archive: str) -> DataFrame:
     """Stored rider totals after each race's newest stage was folded in, and offered once more."""
     results, race_stages = read_tables(spark, archive, "stage_results", "race_stages")
     newest, store = upkeep.newest_stages(race_stages), scratch_store(spark)
-    upkeep.add_stages(results.join(newest, STAGE, "left_anti"), store)
+    upkeep.add_stages(attach(results, newest, STAGE, "left_anti"), store)
     before = store.version
     for _ in range(2):
-        upkeep.add_stages(results.join(newest, STAGE, "left_semi"), store)
+        upkeep.add_stages(attach(results, newest, STAGE, "left_semi"), store)
     return upkeep.total_changes(store, before)
 
 

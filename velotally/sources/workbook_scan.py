@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from velotally.operators.joins import attach
 from velotally.sources.scratch import fits_one_task, materialize
 
 # Ship these functions with the tasks, so that executors need not have the package installed.
@@ -94,7 +95,7 @@ def read_workbooks(uploads: DataFrame) -> tuple[DataFrame, DataFrame]:
     upload = [name for name in uploads.columns if name != "content"]
     scanned = materialize(workbook_cell_scan(uploads, upload))
     unreadable = scanned.where(F.col("error").isNotNull()).select(*upload, "error")
-    return scanned.join(unreadable, "upload_id", "left_anti").drop("error"), unreadable
+    return attach(scanned, unreadable, ["upload_id"], "left_anti").drop("error"), unreadable
 
 
 def _cells_or_error(content: bytes) -> Iterator[tuple]:
