@@ -11,7 +11,7 @@ def spark(tmp_path_factory):
     config = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "8g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms4g -XX:MetaspaceSize=1g",
         "spark.sql.ui.retainedExecutions": "20",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }

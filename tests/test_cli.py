@@ -1,12 +1,15 @@
 """A race official's day at the command line."""
 
+from datetime import UTC, datetime
+
 import pytest
 
 from tests import worked_race
-from tests.support import SECOND, rows_of
+from tests.support import SECOND, frame, rows_of
 from tests.xlsx import workbook
 from velotally import cli
 from velotally.jobs import reports, run
+from velotally.schemas import RESULT_FEED
 from velotally.settings import Settings
 from velotally.sources.store import Store
 
@@ -89,6 +92,39 @@ def test_a_second_database_copy_replaces_the_first(desk, awkward_archive):
     assert desk("copy-to-database", "--archive", awkward_archive) == desk("copy-to-database") == 0
 
 
+def test_a_load_without_settings_is_refused(desk):
+    version = desk.store.version
+    with pytest.raises(SystemExit, match="--settings"):
+        cli.main(["load", "--input", str(desk.inbox), "--output", str(desk.output)])
+    assert desk.store.version == version
+
+
+def test_an_appeal_reaches_the_live_standings_and_the_stored_results(spark, tmp_path):
+    desk, feed = Desk(spark, tmp_path), str(tmp_path / "feed")
+    for table, rows in worked_race.race_data(spark).by_table_name().items():
+        desk.store.replace_table(table, rows)
+    sent = datetime(2024, 6, 3, tzinfo=UTC)
+    appeal = {"race_id": 1, "stage": "A", "category": "Elite", "sent_at": sent, "received_at": sent}
+    messages = [(1, 7, "withdrawn", None), (2, 6, "corrected", 100 * SECOND)]
+    frame(
+        spark, RESULT_FEED, "msg_id bib msg_type time_us", *messages, **appeal
+    ).write.parquet(feed)
+
+    live = str(tmp_path / "live")
+    cli.main(
+        ["watch", "standings", "--input", feed, "--loaded", str(desk.output), "--output", live]
+    )
+    podium = Store(spark, live).read("live_standings").where("pos <= 3")
+    assert rows_of(podium, "pos bib") == [(1, 6), (2, 5), (3, 3)]
+
+    desk("merge-feed", "--input", feed)
+    desk.store.replace_table("stage_results", worked_race.race_data(spark).results)
+    desk("merge-feed", "--input", feed)
+    desk("compact", "stage_results")
+    appealed = desk.store.read("stage_results").where("stage = 'A' AND bib >= 6")
+    assert rows_of(appealed, "bib time_us") == [(6, 100 * SECOND)]
+
+
 def test_watching_an_inbox(spark, tmp_path):
     desk = Desk(spark, tmp_path)
     desk("watch", "uploads", "--input", desk.inbox)

@@ -74,3 +74,6 @@ def test_any_mix_of_changes_survives_folding(spark, store, monkeypatch):
         if step % 4 == 3:
             assert rows_of(store.read("t")) == sorted(model)
     assert len(store.live_folders()) < 12
+
+    store.compact("t")
+    assert rows_of(store.read("t")) == sorted(model) and len(store.live_folders()) == 1

@@ -44,6 +44,12 @@ class Invocation:
     def setup(self) -> run.Setup:
         return self.settings.setup(self.spark)
 
+    def full_setup(self) -> run.Setup:
+        """The setup, for a command that would store empty tables if it knew of no race."""
+        if not (self.settings.races or self.settings.setup_folder):
+            raise SystemExit("this command needs --settings with [[races]] or a setup_folder")
+        return self.setup
+
     def data(self) -> RaceData:
         """The tables to score: those of ``--archive`` if given, or else the loaded ones."""
         if self.archive:
@@ -65,16 +71,17 @@ def _list(heading: str, rows: DataFrame) -> bool:
 
 
 def _run_steps(call: Invocation, steps: Sequence[str]) -> int:
+    setup = call.full_setup()
     run_id = call.args.run_id or uuid.uuid4().hex[:8]
     print(f"run {run_id}; if it stops, resume it with --run-id {run_id}")
     folder = getattr(call.args, "input", None)
-    record = run.run_races(call.setup, folder, call.store, steps, run_id, call.data)
+    record = run.run_races(setup, folder, call.store, steps, run_id, call.data)
     for name in steps:
         step = record[name]
         print(f"{name}: {step['outcome']} in {step['seconds']:.1f} s {step['output'] or ''}")
     tables = call.store.snapshot()
     findings = (run.FINDINGS[name] for name in steps if name in run.FINDINGS)
-    races = inbox.races_of(call.spark, folder) if folder else call.setup.races
+    races = inbox.races_of(call.spark, folder) if folder else setup.races
     listed = [
         _list(f"{name}:", tables.read(name).join(races, RACE, "left_semi")) for name in findings
     ]
@@ -111,7 +118,7 @@ def templates(call: Invocation) -> None:
         _list("unreadable:", unreadable)
     else:
         cells = read_table(call.spark, call.archive, "sheet_cells")
-    setup = call.setup
+    setup = call.full_setup()
     print(
         reports.publish_templates(
             cells.drop("upload_id"), setup.race_stages, setup.category_maps, call.store
@@ -140,7 +147,8 @@ def copy_to_database(call: Invocation) -> None:
 def backfill(call: Invocation) -> None:
     """Store the general classification season by season, skipping complete seasons."""
     seasons = range(call.args.from_season, call.args.to_season + 1)
-    print("stored", upkeep.backfill_standings(call.data(), call.setup.races, call.store, seasons))
+    races = call.full_setup().races
+    print("stored", upkeep.backfill_standings(call.data(), races, call.store, seasons))
 
 
 def merge_feed(call: Invocation) -> None:
@@ -150,6 +158,12 @@ def merge_feed(call: Invocation) -> None:
     )
 
 
+def compact(call: Invocation) -> None:
+    """Rewrite stored tables without their superseded rows, so that they read faster."""
+    for table in call.args.tables:
+        call.store.compact(table)
+
+
 def sql(call: Invocation) -> None:
     """Answer a statement over the four tables and nine views, and store it as 'answer'."""
     answer = views.ask(call.data, call.setup.team_quotas, call.args.statement)
@@ -165,7 +179,7 @@ def query(call: Invocation) -> None:
 STREAMS: dict[str, Callable[[Invocation], Upkeep]] = {
     "uploads": lambda call: uploads.keep_stage_results(
         inbox.stream_uploads(call.spark, call.args.input),
-        call.setup.race_stages,
+        call.full_setup().race_stages,
         call.setup.category_maps,
         call.setup.rules,
     ),
@@ -215,6 +229,7 @@ COMMANDS = {
         ],
     ),
     "merge-feed": (merge_feed, [_INPUT]),
+    "compact": (compact, [("tables", {"nargs": "+"})]),
     "sql": (sql, [("statement", {}), _ARCHIVE]),
     "query": (
         query,

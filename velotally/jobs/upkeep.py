@@ -120,8 +120,9 @@ def total_changes(store: Store, since_version: int) -> DataFrame:
 def merge_corrections(feed: DataFrame, store: Store) -> None:
     """Insert, replace and withdraw rows of ``stage_results`` as the timing feed says.
 
-    ``corrections`` keeps the message applied to each result. A feed that is merged twice, or an
-    older message that comes in a later feed, therefore changes nothing.
+    ``corrections`` keeps the message applied to each result. An older message that comes in a
+    later feed therefore changes nothing. The same message is applied again, which does no harm
+    and restores a correction that a reload of the race has overwritten.
     """
     touched = races_in(feed)
     incoming = latest_messages(feed)
@@ -136,7 +137,7 @@ def merge_corrections(feed: DataFrame, store: Store) -> None:
         origin = F.when(F.col("rider").isNull(), "inserted").otherwise("updated")
         newer = (
             incoming.join(applied, RESULT, "left")
-            .where(F.col("applied").isNull() | (F.struct(*SEND_ORDER) > F.col("applied")))
+            .where(F.col("applied").isNull() | (F.struct(*SEND_ORDER) >= F.col("applied")))
             .join(replaced, RESULT, "left")
             .select(*incoming.columns, "rider.*", F.coalesce("origin", origin).alias("origin"))
         )

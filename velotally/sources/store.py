@@ -75,24 +75,25 @@ class Snapshot:
         stored = self._folder.spark.read.schema(wanted).parquet(self._folder.path(name))
         return stored.select(*wanted.names)
 
-    def _superseded(self, schema: StructType, parts: Sequence[Part]) -> dict[tuple, DataFrame]:
+    def _superseded(
+        self, schema: StructType, parts: Sequence[Part], first: int = 0
+    ) -> dict[tuple, DataFrame]:
         """Per choice of key columns, the superseded keys and the index of the part that did it."""
         frames = defaultdict(list)
-        for index, part in enumerate(parts):
+        for index, part in enumerate(parts[first:], first):
             for name, key in part.supersedes:
-                frames[tuple(key)].append(
-                    self._load(name, schema, key).withColumn("_by", F.lit(index))
-                )
+                keys = self._load(name, schema, key)
+                frames[tuple(key)].append(keys.withColumn("_by", F.lit(index)))
         return {key: union_sources(*found) for key, found in frames.items()}
 
     def _resolve(self, schema: StructType, parts: Sequence[Part]) -> DataFrame:
-        rows = union_sources(
-            *(
-                self._load(part.rows, schema).withColumn("_part", F.lit(index))
-                for index, part in enumerate(parts, start=-1)
-            )
+        """The rows of the parts that no later one of them supersedes."""
+        numbered = (
+            self._load(part.rows, schema).withColumn("_part", F.lit(index))
+            for index, part in enumerate(parts)
         )
-        for key, keys in self._superseded(schema, parts[1:]).items():
+        rows = union_sources(*numbered)
+        for key, keys in self._superseded(schema, parts, first=1).items():
             same_key = [F.col(f"old.{column}") == F.col(f"new.{column}") for column in key]
             newer = F.col("_by") > F.col("_part")
             rows = rows.alias("old").join(keys.alias("new"), [*same_key, newer], "left_anti")
@@ -226,6 +227,15 @@ class Store:
         with self.commit() as commit:
             commit.replace_all(tables, keys)
 
+    def compact(self, table: str) -> None:
+        """Rewrite a table without its superseded rows, with neighbouring races in the same files.
+
+        This pays off once much of a table has been replaced. A large race spans several files.
+        """
+        with self.commit() as commit:
+            rows = commit.read(table)
+            commit.overwrite(table, rows.repartitionByRange("race_id", F.xxhash64(*rows.columns)))
+
     def live_folders(self) -> set[str]:
         """The folders that the latest version of the tables needs."""
         return self.snapshot().folders()
