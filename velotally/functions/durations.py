@@ -27,10 +27,14 @@ def without_fraction(text: Column) -> Column:
 
 def duration_us(text: Column) -> Column:
     """The microseconds of a well-formed time, and null for any other text."""
-    parts = F.split(text, "[:.]")
-    hours, minutes, seconds = (F.get(parts, index).try_cast("long") for index in range(3))
-    fraction = F.rpad(F.coalesce(F.get(parts, 3), F.lit("")), 6, "0").try_cast("long")
-    total = hours * HOUR_US + minutes * MINUTE_US + seconds * SECOND_US + fraction
+    clock = F.substring_index(text, ".", 1)
+    digits_by_unit = {
+        HOUR_US: F.substring_index(clock, ":", 1),
+        MINUTE_US: F.substring(clock, -5, 2),
+        SECOND_US: F.substring(clock, -2, 2),
+        1: F.rpad(F.substring(text, F.length(clock) + 2, 6), 6, "0"),
+    }
+    total = sum(digits.try_cast("long") * unit for unit, digits in digits_by_unit.items())
     return F.when(is_duration(text), total)
 
 
