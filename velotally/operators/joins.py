@@ -4,9 +4,13 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from velotally.schemas import RACE
+from velotally.sources.scratch import measured
 
+MAX_BROADCAST_BYTES = 32 << 20
+SALTS = 1024
 MAX_LISTED_RACES = 1000
 
 RowFilter = Callable[[DataFrame], DataFrame]
@@ -27,6 +31,34 @@ def attach(
     return left.join(right, [*keys, "_route"], how).drop("_route")
 
 
+def attach_salted(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str]
+) -> DataFrame:
+    """Inner join rows to a lookup, dealing each key's rows out by the columns ``spread_by``.
+
+    A lookup row is repeated only for the salts that its key's rows have, so a rare key costs one
+    row and a hot one at most ``SALTS``. ``rows`` is read twice.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)))
+    dealt = salted.select(*keys, "_salt").distinct().join(lookup, list(keys))
+    return salted.join(dealt, [*keys, "_salt"]).drop("_salt")
+
+
+def lookup_table(df: DataFrame) -> DataFrame:
+    """Store the small side of joins, marked for broadcast if its measured size allows that.
+
+    Beyond ``MAX_BROADCAST_BYTES`` of uncompressed rows the joins shuffle.
+    """
+    lengths = (
+        F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
+        for field in df.schema
+        if not isinstance(field.dataType, NumericType)
+    )
+    row_bytes = sum(lengths, F.lit(8 + 8 * len(df.columns)).cast("long"))
+    stored, size = measured(df, bytes=F.sum(row_bytes))
+    return F.broadcast(stored) if (size["bytes"] or 0) <= MAX_BROADCAST_BYTES else stored
+
+
 def races_in(df: DataFrame) -> RowFilter:
     """A filter that narrows any table to the races found in ``df``.
 

@@ -1,7 +1,6 @@
 """Intermediate results, kept on shared storage so that they outlive any executor."""
 
-import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -17,13 +16,14 @@ _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def _shared_root(spark: SparkSession) -> str:
-    """The cluster's checkpoint folder. Only a local session may do without the setting."""
+    """The cluster's checkpoint folder or, where none is set, a new folder in the warehouse."""
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if not root:
-        if not context.master.startswith("local"):
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if warehouse.startswith("file:") and not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="velotally-")
+        root = TemporaryFolder(spark, warehouse, "scratch").uri
     if not context.getCheckpointDir():
         context.setCheckpointDir(root)
     return root
@@ -51,9 +51,31 @@ def materialize(df: DataFrame) -> DataFrame:
     It is written as Parquet, so each reader loads only the columns it needs and the planner
     knows the true size when it chooses between a broadcast and a shuffle.
     """
-    location = f"{scratch_folder(df.sparkSession, 'table')}/rows"
-    df.write.parquet(location)
-    return df.sparkSession.read.schema(df.schema).parquet(location)
+    return _stored(df, scratch_folder(df.sparkSession, "table"))
+
+
+def measured(df: DataFrame, **totals: Column) -> tuple[DataFrame, dict]:
+    """Materialize a frame, and take aggregates of it in the same pass."""
+    observed, observation = _observed(df, totals)
+    return materialize(observed), observation.get
+
+
+def keep_only(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the frame that ``build`` returns, and free the scratch space it needed."""
+    folder = scratch_folder(spark, "table")
+    with scratch_scope():
+        return _stored(build(), folder)
+
+
+def _stored(df: DataFrame, folder: str) -> DataFrame:
+    df.write.parquet(f"{folder}/rows")
+    return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/rows")
+
+
+def _observed(df: DataFrame, totals: dict[str, Column]) -> tuple[DataFrame, Observation]:
+    observation = Observation()
+    named = (total.alias(name) for name, total in totals.items())
+    return df.observe(observation, *named), observation
 
 
 def reusable(df: DataFrame) -> DataFrame:
@@ -76,6 +98,5 @@ def fits_one_task(df: DataFrame) -> bool:
 def checkpoint(df: DataFrame, **totals: Column) -> tuple[DataFrame, dict]:
     """Cut the lineage of one step of an iteration, and take aggregates of it in the same pass."""
     _shared_root(df.sparkSession)
-    observation = Observation()
-    observed = df.observe(observation, *(total.alias(name) for name, total in totals.items()))
+    observed, observation = _observed(df, totals)
     return observed.checkpoint(), observation.get
