@@ -108,7 +108,7 @@ def move_unit(
         + growth(table[before > 0].T, before[before > 0]).sum(axis=1)
         + growth(own + after, before + repeats)
         - growth(own, before)
-        - 2 * growth(table.sum(axis=1), after.sum() + repeats)
+        - 2 * growth(table.sum(axis=1) + before, after.sum() + repeats)
     )
     best = 1 + int(gains[1:].argmax())
     add(best, 1)

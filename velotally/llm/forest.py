@@ -66,7 +66,7 @@ def fit_forest(examples: DataFrame, n_trees: int, depth: int, seed: int = 0) ->
         .where(F.col("weight") > 0)
     )
     for level in range(depth):
-        node = _descend(constant(trees, _NODES)[F.col("tree")], F.col("features"), depth)
+        node = _descend(constant(trees, _NODES)[F.col("tree")], F.col("features"), level)
         splits = _best_splits(samples.withColumn("node", node), level, seed).collect()
         for tree, parent, split in splits:
             trees[tree][parent] |= {"feature": split.feature, "threshold": split.threshold}
@@ -82,7 +82,7 @@ def _descend(tree: Column, features: Column, depth: int) -> Column:
         high = features[tree[node]["feature"]] > tree[node]["threshold"]
         return F.coalesce(2 * node + 1 + high.cast("int"), node)
 
-    return F.aggregate(F.sequence(F.lit(1), F.lit(depth)), F.lit(0), step)
+    return F.aggregate(F.array_repeat(F.lit(0), depth), F.lit(0), step)
 
 
 def _best_splits(samples: DataFrame, level: int, seed: int) -> DataFrame:
