@@ -13,6 +13,8 @@ import numpy as np
 # The rows of the transition table: after tag 0, after tag 1, and at the start of a sequence.
 _AFTER_0, _AFTER_1, _AT_START = range(3)
 _MAX_LOG_ODDS = 30.0
+# Before any training, tag 1 is taken to be rare.
+_PRIOR_LOG_ODDS = -8.0
 
 
 @dataclass(frozen=True)
@@ -78,7 +80,7 @@ def fit_chain_crf(
 
     The sequences should come in random order. Feature 0 stands for an unknown one and weighs 0.
     """
-    field = ChainCrf(np.zeros(n_features), np.tile([0.0, -4.0], (3, 1)))
+    field = ChainCrf(np.zeros(n_features), np.tile([0.0, _PRIOR_LOG_ODDS], (3, 1)))
     starts = np.flatnonzero(opens)
     cuts = [*starts[np.diff(starts // batch_tokens, prepend=-1) > 0], len(opens)]
     squares = [np.full_like(field.weights, 1.0), np.full_like(field.transitions, 1.0)]

@@ -51,7 +51,7 @@ def fit_forest(examples: DataFrame, n_trees: int, depth: int, seed: int = 0) ->
     """
     weighted = examples.groupBy("features", "label").agg(F.count("*").alias("rows"))
     stored, totals = measured(
-        weighted,
+        weighted.repartition(examples.sparkSession.sparkContext.defaultParallelism),
         rows=F.sum("rows"),
         positive=F.sum(F.when(F.col("label"), F.col("rows"))),
     )

@@ -119,7 +119,8 @@ def fit_secret_model(
     usable = findings.where((F.length("token") > 0) & F.col("is_secret").isNotNull())
     labelled = usable.select(finding, F.col("is_secret").cast("boolean").alias("label"))
     with scratch_scope():
-        sample = materialize(labelled.orderBy(F.xxhash64("finding", "label")).limit(max_findings))
+        chosen = labelled.orderBy(F.xxhash64("finding", "label")).limit(max_findings)
+        sample = materialize(chosen.repartition(chosen.sparkSession.sparkContext.defaultParallelism))
         features = FeatureSet(tuple(dictionary), _cues(sample))
         examples = sample.select(features.of(F.col("finding")).alias("features"), "label")
         return SecretModel(features, fit_forest(examples, n_trees, depth))

@@ -1,12 +1,10 @@
 """Labelled tokens from labels that only say whether a whole document is toxic.
 
 A word or stem is a *cue* if the documents that have it are mostly toxic, and more often so than
-chance would explain among so many words. The cues in toxic documents are labelled toxic. All other
-words, including cues in clean documents, are labelled clean.
+chance would explain among all words that are as frequent. The cues in toxic documents are labelled
+toxic. All other words, including cues in clean documents, are labelled clean.
 """
 
-import math
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -22,6 +20,7 @@ from velotally.sources.scratch import materialize, measured
 
 MAX_CUES = 100_000
 _MIN_TOXIC_SHARE = 0.6
+_SIGNIFICANCE = 0.1
 _PASSAGE_WORDS = 24
 _MIN_HASHES = 4
 _PASSAGE = "text string, spans array<struct<start: long, end: long>>, telling boolean"
@@ -68,7 +67,6 @@ def find_cues(examples: DataFrame) -> np.ndarray:
         examples.mapInArrow(tally, "form long, texts long, toxic long")
         .groupBy("form")
         .agg(*(total.alias(name) for name, total in sums.items())),
-        forms=F.count("*"),
         **sums,
     )
     if not totals["toxic"] or totals["toxic"] == totals["texts"]:
@@ -80,9 +78,10 @@ def find_cues(examples: DataFrame) -> np.ndarray:
         F.when(seen > 0, seen * F.log(seen / (F.col("texts") * expected))).otherwise(0.0)
         for seen, expected in ((F.col("toxic"), base), (F.col("texts") - F.col("toxic"), 1 - base))
     )
-    cues = counts.where(
-        (F.col("toxic") >= max(_MIN_TOXIC_SHARE, base) * F.col("texts"))
-        & (evidence > math.log(totals["forms"]))
+    cues = (
+        counts.where(F.col("toxic") >= max(_MIN_TOXIC_SHARE, base) * F.col("texts"))
+        .join(counts.groupBy("texts").agg(F.count("*").alias("as_frequent")), "texts")
+        .where(evidence > F.log(F.col("as_frequent") / _SIGNIFICANCE))
     )
     strongest = cues.orderBy(evidence.desc(), "form").limit(MAX_CUES).select("form")
     return strongest.toArrow()["form"].to_numpy().view(np.uint64)
