@@ -12,7 +12,8 @@ INSULTS = ["grobnik", "zarnfool", "quxhead"]
 # Names that the operators use for columns of their own, and one that needs quoting.
 CLASHING = [
     "doc", "id_hash", "variant", "count", "score", "spans", "fingerprint", "keep", "term", "pos",
-    "size", "copies", "weight", "origin", "path", "slot", "bucket", "findings", "word", "row", "a.b",
+    "size", "copies", "weight", "origin", "path", "slot", "bucket", "findings", "word", "row",
+    "a.b",
 ]
 
 

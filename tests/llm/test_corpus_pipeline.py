@@ -47,7 +47,8 @@ def test_a_filter_drops_only_the_guilty_among_odd_rows(spark, corpus, name, text
 
 def test_one_of_each_group_of_odd_rows_stays(spark, corpus):
     kept = STAGES["near_dedup"](spark, odd_documents(spark), corpus)
-    assert rows_of(kept) == rows_of(odd_documents(spark, [ODD_ROWS[at] for at in (0, 2, 3, 6, 8, 9)]))
+    wanted = [ODD_ROWS[at] for at in (0, 2, 3, 6, 8, 9)]
+    assert rows_of(kept) == rows_of(odd_documents(spark, wanted))
 
 
 def test_mixed_odd_rows_are_copies_of_the_input(spark, corpus):

@@ -52,7 +52,7 @@ def test_odd_rows(spark, model):
     found = language_id.identify_languages(odd_documents(spark), model).collect()
     for (doc_id, text, *_), row in zip(ODD_ROWS, found, strict=True):
         has_letter = any(map(str.isalpha, text or ""))
-        assert (row.doc_id, row.lang_pred != "und", row.score > 0) == (doc_id, has_letter, has_letter)
+        assert row.doc_id == doc_id and (row.lang_pred != "und") == (row.score > 0) == has_letter
     assert language_id.identify_languages(documents(spark), model).isEmpty()
     assert language_id.fit_language_model(odd_documents(spark)).languages == ("xx",)
 

@@ -6,7 +6,7 @@ from string import ascii_letters, digits
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import DOCUMENTS, ODD_ROWS, documents, odd_documents, prose, runs_python
+from tests.llm.corpus import DOCUMENTS, ODD_ROWS, documents, odd_documents, runs_python
 from tests.support import frame, plan_of, rows_of
 from velotally.llm import secret_scan
 from velotally.llm.forest import fit_forest
@@ -43,7 +43,8 @@ def test_a_forest_learns_an_interaction_whatever_the_partitioning(spark):
     points = [[rng.randrange(10) / 1 for _ in range(4)] for _ in range(1500)]
     rows = [(point, point[0] > 2 and point[1] < 6 or point[2] > 8) for point in points]
     schema = "features array<double>, label boolean"
-    seen, unseen = (frame(spark, schema, "features label", *part) for part in (rows[300:], rows[:300]))
+    seen = frame(spark, schema, "features label", *rows[300:])
+    unseen = frame(spark, schema, "features label", *rows[:300])
     forest = fit_forest(seen, n_trees=24, depth=4)
     right = (forest.probability(F.col("features")) >= 0.5) == F.col("label")
     assert unseen.where(right).count() > 285

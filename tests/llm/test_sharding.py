@@ -31,13 +31,15 @@ def test_only_oversized_buckets_split_and_growth_only_refines_them(spark):
 
 def test_equal_rows_are_spread_over_shards(spark):
     copies = spark.range(300).select(F.lit(None).cast("long").alias("doc_id"), F.lit("é" * 5))
-    shards = assert_fitting_and_minimal(sharding.assign_shards(copies.toDF("doc_id", "text"), 100), 100)
+    sharded = sharding.assign_shards(copies.toDF("doc_id", "text"), 100)
+    shards = assert_fitting_and_minimal(sharded, 100)
     assert shards.total() == 300 and max(shards.values()) == 10
 
 
 def test_odd_rows_come_back_from_the_written_shards(spark, tmp_path):
     docs = odd_documents(spark)
-    sharded = sharding.assign_shards(docs.withColumns({"shard": F.lit(1), "n_bytes": F.lit("")}), 900)
+    stale = docs.withColumns({"shard": F.lit(1), "n_bytes": F.lit("")})
+    sharded = sharding.assign_shards(stale, 900)
     written = sharding.write_shards(sharded, str(tmp_path / "shards"))
     assert_same(written.drop("n_bytes", "shard"), docs)
     folders = {path.name.removeprefix("shard=") for path in tmp_path.glob("shards/shard=*")}

@@ -48,7 +48,8 @@ def test_a_very_long_text_is_read_whole():
 @pytest.mark.parametrize("width", [2, 4, 8, 16])
 def test_the_embedding_gives_the_manhattan_distance_of_segment_counts(width):
     one, other = np.random.default_rng(width).integers(0, 2**64, (2, 200), np.uint64)
-    counts = [np.unpackbits(side.view("u1")).reshape(200, -1, width).sum(2, int) for side in (one, other)]
+    bits = (np.unpackbits(side.view("u1")).reshape(200, -1, width) for side in (one, other))
+    counts = [segments.sum(2, int) for segments in bits]
     grid = PopcountGrid(3, width)
     bound = np.bitwise_count(grid.embed(one) ^ grid.embed(other))
     assert (bound == np.abs(counts[0] - counts[1]).sum(axis=1)).all()
@@ -74,10 +75,14 @@ def test_the_grid_connects_what_comparing_all_pairs_does(spark, distance, width,
 
 
 def test_the_sample_corpus(spark, archive):
-    ids, texts = zip(*rows_of(queries.read_corpus_table(spark, archive, "documents"), "doc_id text"))
+    docs = queries.read_corpus_table(spark, archive, "documents")
+    ids, texts = zip(*rows_of(docs, "doc_id text"))
     values = [simhash.simhash(text.encode()) % 2**64 for text in texts]
     groups = least_reachable(len(values), close_pairs(values, 3))
-    wanted = [(own, f"{value:016x}", ids[at], own == ids[at]) for own, value, at in zip(ids, values, groups)]
+    wanted = [
+        (own, f"{value:016x}", ids[at], own == ids[at])
+        for own, value, at in zip(ids, values, groups)
+    ]
     assert rows_of(queries.near_duplicates(spark, archive)) == wanted
 
 

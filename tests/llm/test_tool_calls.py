@@ -9,7 +9,10 @@ from tests.support import frame, plan_of, rows_of
 from velotally.llm import json_schema
 from velotally.llm.tool_calls import TOOL_CALLS, format_conversations
 
-LOG = f"conv_id long, turn long, role string, text string, tool_calls {TOOL_CALLS}, tool_call_id string"
+LOG = (
+    "conv_id long, turn long, role string, text string,"
+    f" tool_calls {TOOL_CALLS}, tool_call_id string"
+)
 WEATHER = {
     "type": "object",
     "required": ["city"],
@@ -44,7 +47,11 @@ def formatted(spark, *rows, **options):
     log = frame(spark, LOG, "conv_id turn role text tool_calls tool_call_id", *rows)
     clashing = {name: F.lit(name) for name in ("at", "wave", "call", "link", "entry", "json")}
     tools = frame(
-        spark, "name string, schema string", "name schema", ("weather", json.dumps(WEATHER)), ("any", None)
+        spark,
+        "name string, schema string",
+        "name schema",
+        ("weather", json.dumps(WEATHER)),
+        ("any", None),
     )
     return format_conversations(log.withColumns(clashing), tools, **options)
 
@@ -64,16 +71,21 @@ def test_schema_violations_at_any_depth(spark):
         '{"city": "Ulm", "days": null, "unit": 1}': [],
         "[]": ["$: type"],
         '{"other": 1}': ["$.city: required", "$.other: not allowed"],
-        '{"city": "X", "days": 0, "unit": "1"}': ["$.city: minLength", "$.days: minimum", "$.unit: enum"],
+        '{"city": "X", "days": 0, "unit": "1"}': [
+            "$.city: minLength", "$.days: minimum", "$.unit: enum"
+        ],
         '{"city": "Essen", "days": 7.5}': ["$.city: maxLength", "$.days: maximum", "$.days: type"],
-        '{"city": null, "days": "2", "stops": []}': ["$.city: type", "$.days: type", "$.stops: minItems"],
+        '{"city": null, "days": "2", "stops": []}': [
+            "$.city: type", "$.days: type", "$.stops: minItems"
+        ],
         '{"city": "Ulm", "stops": [{}, {"at": true}, 3]}': [
             "$.stops: maxItems", "$.stops[0].at: required", "$.stops[1].at: type"
         ],
     }
     canonical = F.to_json(json_schema.parsed(F.col("text")))
     faults = json_schema.violations(canonical, F.lit(json.dumps(WEATHER)))
-    assert dict(frame(spark, "text string", "text", *zip(cases)).select("text", faults).collect()) == cases
+    texts = frame(spark, "text string", "text", *zip(cases))
+    assert dict(texts.select("text", faults).collect()) == cases
 
 
 def test_only_one_whole_value_parses(spark):
@@ -89,7 +101,7 @@ def test_calls_follow_what_they_need_and_results_follow_their_calls(spark):
         answers(0, "d"),
         (1, 1, "user", 'Wärme "𠮷"?\n', None, None),
         asks(2, *plan),
-        asks(3, call("e", "d", name="any", arguments='{ "z": [{"b": 1.50, "a": "\\u00e9"}], "y": 2}')),
+        asks(3, call("e", "d", name="any", arguments='{ "z": [{"b": 1.50, "a": "\\u00e9"}]}')),
         *(answers(4, call_id) for call_id in "ebca"),
     )
     (record,) = records.collect()

@@ -32,7 +32,8 @@ def model(spark):
     ]
     labels = [*enumerate(label for _, label in texts), (None, 1), (0, None), (1, 0), (999, 1)]
     return toxicity.fit_toxicity_model(
-        documents(spark, *(text for text, _ in texts)), frame(spark, LABELS, "doc_id toxic", *labels)
+        documents(spark, *(text for text, _ in texts)),
+        frame(spark, LABELS, "doc_id toxic", *labels),
     )
 
 
@@ -88,7 +89,8 @@ def test_a_tagger_of_labelled_tokens_learns_from_the_neighbours(spark):
 
 def test_held_out_quality(spark, archive):
     labels = queries.read_corpus_table(spark, archive, "labels")
-    rows = queries.toxicity_scores(spark, archive).join(labels, "doc_id").where("held_out").toPandas()
+    held_out = queries.toxicity_scores(spark, archive).where("held_out")
+    rows = held_out.join(labels, "doc_id").toPandas()
     assert rows.predicted[rows.toxic == 0].mean() < 0.02
     assert rows.predicted[rows.toxic == 1].mean() > 0.6
 

@@ -85,7 +85,8 @@ def _children(node: Column, known: Column) -> Column:
     def member(entry: Column) -> Column:
         declared = F.try_element_at(rules["properties"], entry["key"])
         path = F.concat_ws(".", node["path"], entry["key"])
-        return _node(path, _text(entry["value"]), F.coalesce(declared, rules["additionalProperties"]))
+        schema = F.coalesce(declared, rules["additionalProperties"])
+        return _node(path, _text(entry["value"]), schema)
 
     def item(value: Column, index: Column) -> Column:
         return _node(F.format_string("%s[%d]", node["path"], index), _text(value), rules["items"])

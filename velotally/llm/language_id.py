@@ -96,7 +96,8 @@ def fit_language_model(
     if not sizes:
         return LanguageModel((), longest_gram, np.zeros(0, np.intp), np.zeros((0, 0)))
 
-    label = (F.array_position(constant(list(sizes), "array<string>"), F.col("lang")) - 1).cast("int")
+    languages = constant(list(sizes), "array<string>")
+    label = (F.array_position(languages, F.col("lang")) - 1).cast("int")
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 11) / float(1 << 53)
     # About how many documents of its language have a lower draw.
     place = draw * F.get(constant(list(sizes.values()), "array<long>"), label)

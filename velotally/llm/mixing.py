@@ -3,7 +3,7 @@
 Every document of a source is due the same number of copies, usually a fraction. Two documents at a
 time meet in a duel that moves words from one's fraction to the other's until one is whole. A duel
 keeps their total exactly and each one's expectation. The document that is left fractional goes on
-to the next, first within a small group and then up a tree of groups, so no task sees a whole source.
+to the next, first within a small group and then up a tree of groups. No task sees a whole source.
 """
 
 from collections.abc import Sequence

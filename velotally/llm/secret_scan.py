@@ -120,7 +120,8 @@ def fit_secret_model(
     labelled = usable.select(finding, F.col("is_secret").cast("boolean").alias("label"))
     with scratch_scope():
         chosen = labelled.orderBy(F.xxhash64("finding", "label")).limit(max_findings)
-        sample = materialize(chosen.repartition(chosen.sparkSession.sparkContext.defaultParallelism))
+        cores = findings.sparkSession.sparkContext.defaultParallelism
+        sample = materialize(chosen.repartition(cores))
         features = FeatureSet(tuple(dictionary), _cues(sample))
         examples = sample.select(features.of(F.col("finding")).alias("features"), "label")
         return SecretModel(features, fit_forest(examples, n_trees, depth))

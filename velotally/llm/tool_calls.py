@@ -64,7 +64,8 @@ def _normalised(messages: DataFrame) -> DataFrame:
     """The log's own columns, and ``at``, which orders the messages of a conversation."""
 
     def optional(name: str, data_type: str) -> Column:
-        return (F.col(name) if name in messages.columns else F.lit(None)).cast(data_type).alias(name)
+        value = F.col(name) if name in messages.columns else F.lit(None)
+        return value.cast(data_type).alias(name)
 
     log = messages.select(
         "conv_id",
@@ -88,7 +89,8 @@ def _waves(tool_calls: Column) -> Column:
 
             ready = F.filter(state["waiting"], lambda call: ~blocked(call))
             waves = F.array_append(state["waves"], ready)
-            return F.struct(waves.alias("waves"), F.filter(state["waiting"], blocked).alias("waiting"))
+            waiting = F.filter(state["waiting"], blocked)
+            return F.struct(waves.alias("waves"), waiting.alias("waiting"))
 
         stuck = F.array_size(F.try_element_at(state["waves"], F.lit(-1))) == 0
         return F.when(stuck, state).otherwise(let(state["waiting"]["id"], part))

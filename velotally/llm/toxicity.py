@@ -69,7 +69,8 @@ def fit_span_tagger(passages: DataFrame, max_passages: int = MAX_PASSAGES) -> To
     del pieces
     tallies = (np.unique(row, return_counts=True) for row in hashes)
     known = pd.Index(np.concatenate([values[counts > 1] for values, counts in tallies])).unique()
-    return ToxicityModel(known, fit_chain_crf(_numbered(hashes, known), opens, tags, len(known) + 1))
+    field = fit_chain_crf(_numbered(hashes, known), opens, tags, len(known) + 1)
+    return ToxicityModel(known, field)
 
 
 def fit_toxicity_model(
@@ -151,7 +152,7 @@ def _tags(words: Words, spans: list[list[dict] | None]) -> np.ndarray:
 
 
 def _summaries(words: Words, marginals: np.ndarray) -> np.ndarray:
-    """Per text: 1, the highest marginal, and the toxic words in the densest and the mean stretch."""
+    """Per text: 1, the highest marginal, and the toxic words of the densest and mean stretch."""
     running = np.concatenate([[0.0], np.cumsum(marginals)])
     ends = np.arange(1, len(running))
     stretches = running[1:] - running[np.maximum(ends - _STRETCH_WORDS, words.bounds[words.text])]
