@@ -34,7 +34,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document up to three times, so that the sources, null included, meet their weights."""
+    """Take each document up to three times, so that the sources meet their weights."""
     return mix(docs, cyclic_weights(docs, WEIGHT_CYCLE))
 
 
