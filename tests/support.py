@@ -17,14 +17,17 @@ from pyspark.sql.types import StructType
 from velotally.operators.ordered import SLICE_ROWS
 from velotally.plans.definitions import definition
 from velotally.sources.archive import TABLES
-from velotally.sources.scratch import ONE_TASK_BYTES
 
 SECOND = 1_000_000
-# Treat a handful of rows as too many for one task, so that the large-data paths run.
-AS_IF_LARGE = {ONE_TASK_BYTES: "0", SLICE_ROWS: "3"}
+# Treat a handful of rows as too many for one task, so that small groups are sliced.
+AS_IF_LARGE = {SLICE_ROWS: "3"}
+# Plan joins as for tables that are too large to broadcast.
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def data_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -146,3 +149,9 @@ def plan_of(df: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as text:
         df.explain("formatted")
     return text.getvalue()
+
+
+def shuffled_columns(df: DataFrame) -> list[set[str]]:
+    """The names of the columns that each shuffle of a plan carries."""
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan_of(df))
+    return [set(re.findall(r"(\w+)#\d+", columns)) for columns in inputs]

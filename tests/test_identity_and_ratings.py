@@ -85,9 +85,7 @@ def test_typing_errors_link_only_within_a_race_and_swaps_do_not(spark):
     }
 
 
-@pytest.mark.parametrize("direct_winners", [4, 1])
-def test_rider_prestige(spark, folder, monkeypatch, direct_winners):
-    monkeypatch.setattr("velotally.models.ratings.MAX_DIRECT_WINNERS", direct_winners)
+def test_rider_prestige(spark, folder):
     fields = defaultdict(dict)
     for row in expected(open_duckdb(folder), "personal_results").to_pylist():
         if (row["place"] or 0) >= 1:

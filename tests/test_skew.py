@@ -8,17 +8,11 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import configured, frame, plan_of, rows_of
+from tests.support import NO_BROADCASTS, configured, frame, plan_of, rows_of
 from velotally.analysis.careers import top_ten_rivalries
 from velotally.operators import joins, ordered
 from velotally.operators.components import connected_components
-from velotally.sources.scratch import (
-    CHECKPOINT_DIR,
-    ONE_TASK_BYTES,
-    fits_one_task,
-    materialize,
-    scratch_scope,
-)
+from velotally.sources.scratch import CHECKPOINT_DIR, keep_only, materialize, scratch_scope
 
 
 @pytest.fixture(scope="module")
@@ -35,7 +29,7 @@ def by_group(scores):
 
 @pytest.fixture(params=[None, "1", "7", "40", "1000"], ids=lambda rows: f"slices of {rows}")
 def table(request, spark, scores):
-    slicing = {ONE_TASK_BYTES: "0", ordered.SLICE_ROWS: request.param} if request.param else {}
+    slicing = {ordered.SLICE_ROWS: request.param} if request.param else {}
     with configured(spark, slicing):
         yield frame(spark, "team string, score int, bib int", "team score bib", *scores)
 
@@ -79,7 +73,7 @@ def test_leading_rows(spark, scores, count):
 @pytest.fixture
 def mass_event(spark):
     """Half of all rows are in race 0, and all of those have the same time."""
-    apart = {"spark.sql.adaptive.coalescePartitions.enabled": "false", ONE_TASK_BYTES: "0"}
+    apart = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with configured(spark, apart):
         race = F.when(F.col("id") < 50_000, 0).otherwise(F.col("id"))
         yield spark.range(100_000, numPartitions=16).select(
@@ -116,16 +110,28 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, mass_event):
     assert "skew=true" not in plan_of(plain)
 
 
-@pytest.mark.parametrize("races", [0, 3, joins.MAX_LISTED_RACES + 1])
-def test_narrowing_to_races_works_for_any_number_of_them(spark, races):
-    narrow = joins.races_in(spark.range(races).toDF("race_id"))
-    assert narrow(spark.range(-5, 2000).toDF("race_id")).count() == races
+@pytest.mark.parametrize("races", [0, 3, 1001])
+def test_narrowing_to_any_number_of_races_is_exact_and_reaches_the_scan(spark, races):
+    narrow = joins.races_in(spark.range(-3, 3 * races - 3, 3).toDF("race_id"))
+    narrowed = narrow(materialize(spark.range(-5, 4000).toDF("race_id")))
+    assert narrowed.count() == races
+    assert not races or "GreaterThanOrEqual(race_id" in plan_of(narrowed)
 
 
-def test_a_source_of_unknown_size_counts_as_large(spark):
-    assert fits_one_task(spark.range(10))
-    assert not fits_one_task(spark.range(10**9).where("id < 10"))
-    assert not fits_one_task(spark.range(10).union(spark.sparkContext.emptyRDD().toDF("id long")))
+def test_a_lookup_is_broadcast_only_below_its_measured_bound(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1000)
+    with configured(spark, NO_BROADCASTS):
+        for width in (10, 1000):
+            lookup = joins.lookup_table(spark.range(2).withColumn("note", F.lit("x" * width)))
+            assert ("Broadcast" in plan_of(spark.range(9).join(lookup, "id"))) == (width == 10)
+
+
+def test_a_salted_join_deals_a_hot_key_out(spark, mass_event):
+    with configured(spark, NO_BROADCASTS):
+        sizes = mass_event.groupBy("race_id").agg(F.count("*").alias("size"))
+        joined = joins.attach_salted(mass_event, sizes, ["race_id"], ["id"])
+        tasks = [rows for _, rows in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == 100_000 and max(tasks) < 25_000
 
 
 def test_intermediate_tables_go_to_the_shared_checkpoint_folder(spark, tmp_path):
@@ -139,7 +145,7 @@ def test_a_scratch_scope_removes_only_what_was_made_inside_it(spark):
     before = materialize(spark.range(3))
     with scratch_scope():
         inside = materialize(spark.range(3))
-    after = materialize(spark.range(3))
+    after = keep_only(spark, lambda: materialize(spark.range(3)))
     still_there = [
         Path(urlparse(df.inputFiles()[0]).path).exists() for df in (before, inside, after)
     ]
@@ -161,6 +167,15 @@ def test_rivals_are_found_without_pairing_a_huge_dead_heat(spark):
     assert rows_of(records) == [(2, 2, 1, 0, 100_000)]
 
 
+def test_two_dead_heats_of_the_same_people_are_paired_block_by_block(spark, monkeypatch):
+    monkeypatch.setattr("velotally.analysis.careers.PAIRING_BLOCK", 7)
+    entries = spark.sql(
+        """SELECT id DIV 30 AS race_id, id % 30 AS bib, id AS entry_id, 1 AS place, 'A' AS stage,
+                  'Elite' AS category, string(id % 30) AS uci_id FROM range(60)"""
+    )
+    assert rows_of(top_ten_rivalries(entries, entries), "meetings races") == [(2, 2)] * 435
+
+
 def test_components_of_a_long_chain_a_hub_and_a_loop(spark):
     chain = random.Random(5).sample(range(200), 200)
     links = [*zip(chain, chain[1:]), *((999, spoke) for spoke in range(500, 700)), (800, 800)]

@@ -11,10 +11,11 @@ from velotally.operators.roster import attach_person, attach_roster
 from velotally.operators.times import BY_TIME, classification_times
 from velotally.race_data import RaceData
 from velotally.schemas import CLASSIFICATION, FIELD, RACE, RESULT, STAGE
-from velotally.sources.scratch import materialize, reusable
+from velotally.sources.scratch import materialize
 
 SCORING_PLACES = 10
 FORM_DAYS = 365
+PAIRING_BLOCK = 1000
 
 
 def with_season(df: DataFrame, races: DataFrame) -> DataFrame:
@@ -137,14 +138,20 @@ def rider_form(results: DataFrame, roster: DataFrame, race_stages: DataFrame) ->
     )
 
 
+def _as_side(finishes: DataFrame, side: str, **more: str) -> DataFrame:
+    names = {name: f"{name}_{side}" for name in ("uci", "place", "skips")}
+    return finishes.withColumnsRenamed(names | more)
+
+
 def top_ten_rivalries(results: DataFrame, roster: DataFrame) -> DataFrame:
     """Head-to-head records of people who met in a stage's top ten in at least two races.
 
     A top ten has 45 pairs, but nothing limits ties. So each person's most crowded race is left
     out of the pairing: rivals share two races, hence also a less crowded one. For the pairs found
-    that way, the races left out are then simply looked up.
+    that way, the races left out are then simply looked up. A field that is still large is cut into
+    blocks, and each task pairs two of them.
     """
-    top = reusable(
+    top = materialize(
         best_places(results.where(F.col("place").between(1, SCORING_PLACES)), roster, FIELD)
     )
     crowds = attach(top, top.groupBy(*RACE).count(), RACE)
@@ -152,14 +159,20 @@ def top_ten_rivalries(results: DataFrame, roster: DataFrame) -> DataFrame:
         F.max(F.struct("count", "race_id"))["race_id"].alias("skips")
     )
     finishes = materialize(attach(top, left_out, ["uci_id"]).withColumnRenamed("uci_id", "uci"))
-    one, other = (
-        finishes.withColumnsRenamed({name: f"{name}_{side}" for name in ("uci", "place", "skips")})
-        for side in "ab"
-    )
+    one, other = (_as_side(finishes, side) for side in "ab")
+    entrants = finishes.where(F.col("race_id") != F.col("skips"))
+    blocks = F.ceil(F.count("*") / PAIRING_BLOCK).alias("blocks")
+    dealt = attach(entrants, entrants.groupBy(*FIELD).agg(blocks), FIELD).select(
+        *finishes.columns,
+        F.pmod(F.xxhash64("uci"), "blocks").alias("own"),
+        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("met"),
+    )
+    tile = ["block_a", "block_b"]
     paired = (
-        one.where(F.col("race_id") != F.col("skips_a"))
-        .join(other.where(F.col("race_id") != F.col("skips_b")), FIELD)
+        _as_side(dealt, "a", own="block_a", met="block_b")
+        .join(_as_side(dealt, "b", own="block_b", met="block_a"), [*FIELD, *tile])
         .where(F.col("uci_a") < F.col("uci_b"))
+        .drop(*tile)
     )
     open_races = paired.select(
         "uci_a", "uci_b", F.explode(F.array("skips_a", "skips_b")).alias("race_id")

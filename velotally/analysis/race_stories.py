@@ -14,7 +14,7 @@ from velotally.operators.roster import attach_roster
 from velotally.operators.times import BY_TIME
 from velotally.race_data import RaceData
 from velotally.schemas import CLASSIFICATION, COMPETITION, FIELD, RACE, RIDER, STAGE, TEAM
-from velotally.sources.scratch import reusable
+from velotally.sources.scratch import materialize
 
 SAME_LAP = [*FIELD, "laps"]
 # The time that each variant of the rules ranks by.
@@ -108,7 +108,7 @@ def finish_groups(results: DataFrame) -> DataFrame:
 
 def standings_after_each_stage(data: RaceData, race_stages: DataFrame) -> DataFrame:
     """The general classification after every dated stage, with gaps and places gained."""
-    calendar = reusable(stage_calendar(race_stages))
+    calendar = materialize(stage_calendar(race_stages))
     results = times.penalize_missing_time(data.results, data.rules)
     ridden = results.select(*STAGE, "bib", "time_us", F.lit(1).alias("results"))
     credited = awards.stage_bonus(data).select(
@@ -146,7 +146,7 @@ def standings_after_each_stage(data: RaceData, race_stages: DataFrame) -> DataFr
 
 def points_leaders_by_stage(data: RaceData, race_stages: DataFrame) -> DataFrame:
     """Who leads each points competition after every dated stage, and by how much."""
-    calendar = reusable(stage_calendar(race_stages))
+    calendar = materialize(stage_calendar(race_stages))
     entrant, day = [*COMPETITION, "bib"], [*COMPETITION, "stage_no"]
     steps = (
         awards.earned_credits(data.schedule, data.placings, data.rules)

@@ -11,7 +11,7 @@ from velotally.operators.columns import union_sources
 from velotally.operators.joins import attach
 from velotally.operators.roster import flag_registered, latest_entries
 from velotally.schemas import FIELD, RACE, RESULT, RIDER, SLOT, STAGE
-from velotally.sources.scratch import reusable
+from velotally.sources.scratch import materialize
 
 
 def finishes(results: DataFrame, *required: str) -> DataFrame:
@@ -151,7 +151,7 @@ def timing_outliers(
     timed = finishes(results).select(*FIELD, "bib", "time_us")
     sizes = timed.groupBy(*FIELD).agg(F.count("*").alias("size")).where(F.col("size") >= min_field)
     tallies = timed.groupBy(*FIELD, "time_us").agg(F.count("*").alias("times"))
-    tallies = reusable(attach(tallies, sizes, FIELD))
+    tallies = materialize(attach(tallies, sizes, FIELD))
 
     distance = F.abs(F.col("time_us") - F.col("median_us"))
     medians = _median(tallies, "time_us", "median_us")

@@ -4,8 +4,6 @@ Both are iterative. The riders of a field are never paired with each other, so a
 grows with the number of results, however large a field is.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +16,6 @@ from velotally.schemas import FIELD
 from velotally.sources.scratch import checkpoint, materialize
 
 PERSON = ["uci_id"]
-MAX_DIRECT_WINNERS = 4
 
 
 def _total(value: Column | str) -> Column:
@@ -48,7 +45,6 @@ def rider_prestige(
         *FIELD,
         F.col("uci_id").alias("voter"),
         "has_won",
-        "winners",
         (1 / F.col("given")).alias("share"),
     )
     received = materialize(
@@ -56,13 +52,16 @@ def rider_prestige(
         .groupBy(*PERSON)
         .agg(F.sum("share").alias("shares"), F.sum("votes").alias("votes"))
     )
-    hand_on = _vote_flow(ballots.where("has_won"), wins)
+    winners_ballots = materialize(ballots.where("has_won").drop("has_won"))
+    flow = (F.col("share") * F.col("earned")).alias("flow")
 
     population = max(people.count(), 1)
     base, earned = 1 / population, received.select(*PERSON, F.lit(0.0).alias("earned"))
     for _ in range(iterations):
         from_base = received.select(*PERSON, (F.col("shares") * base).alias("flow"))
-        inflow = hand_on(earned).union(from_base).groupBy(*PERSON)
+        cast = attach(winners_ballots, earned.withColumnRenamed("uci_id", "voter"), ["voter"])
+        from_winners = _to_winners(cast.select(*FIELD, flow), wins, "flow")
+        inflow = from_winners.union(from_base).groupBy(*PERSON)
         earned, sums = checkpoint(
             inflow.agg((F.sum("flow") * damping).alias("earned")), earned=_total("earned")
         )
@@ -82,36 +81,6 @@ def _to_winners(sent: DataFrame, wins: DataFrame, *amounts: str) -> DataFrame:
     return attach(wins, pooled, FIELD).select(*PERSON, *amounts)
 
 
-def _vote_flow(ballots: DataFrame, wins: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """A function from what voters have ``earned`` to the ``flow`` that reaches each winner.
-
-    Nearly every field has one winner, and its ballots become direct links, which save a join per
-    iteration. Fields with a larger dead heat than ``MAX_DIRECT_WINNERS`` are pooled instead.
-    """
-    is_crowded = F.col("winners") > MAX_DIRECT_WINNERS
-    links = materialize(
-        ballots.where(~is_crowded)
-        .transform(attach, wins, FIELD)
-        .groupBy("voter", *PERSON)
-        .agg(F.sum("share").alias("share"))
-    )
-    crowded = (
-        None if ballots.where(is_crowded).isEmpty() else materialize(ballots.where(is_crowded))
-    )
-    flow = (F.col("share") * F.col("earned")).alias("flow")
-
-    def hand_on(earned: DataFrame) -> DataFrame:
-        voters = earned.withColumnRenamed("uci_id", "voter")
-        direct = attach(links, voters, ["voter"]).select(*PERSON, flow)
-        if crowded is None:
-            return direct
-        return direct.union(
-            _to_winners(crowded.join(voters, "voter").select(*FIELD, flow), wins, "flow")
-        )
-
-    return hand_on
-
-
 def rider_pace_ratings(
     results: DataFrame,
     roster: DataFrame,

@@ -27,19 +27,16 @@ def match_awards(
 def earned_credits(
     schedule: DataFrame, placings: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Per distinct placing and award type, the summed ``credit`` and the number of ``awards``.
+    """Per placing and award type, the summed ``credit`` and the number of ``awards``.
 
-    Both sides are counted before they meet, so repeated rows are multiplied as numbers and never
-    paired one by one.
+    The schedule is added up before the join, so its repeated rows never multiply the placings.
     """
     offers = (
         schedule.where(F.col("award_type").isNotNull())
         .groupBy(*SLOT, "award_type")
         .agg(F.sum("credit").alias("credit"), F.count("*").alias("awards"))
     )
-    entries = placings.groupBy(*SLOT, "award_type", "bib").agg(F.count("*").alias("entries"))
-    amounts = {name: F.col(name) * F.col("entries") for name in ("credit", "awards")}
-    return match_awards(offers, entries, rules).withColumns(amounts).drop("entries")
+    return match_awards(offers, placings, rules)
 
 
 def filter_bonus_type(awards: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -78,6 +75,13 @@ def stage_bonus(data: RaceData) -> DataFrame:
 
 
 def _bonus_seconds(data: RaceData, keys: list[str]) -> DataFrame:
+    """One shuffle by rider serves the sum, the roster check and any later join by rider."""
+    seconds = bonus_credits(data).repartition(*RIDER).groupBy(*keys)
+    totals = seconds.agg(F.sum("credit").alias("bonus_s"))
+    return attach_roster(totals, data.roster).select(*keys, "bonus_s")
+
+
+def bonus_credits(data: RaceData) -> DataFrame:
+    """The ``credit`` in seconds of every placing that earns a bonus, registered or not."""
     earned = earned_credits(filter_bonus_type(data.schedule, data.rules), data.placings, data.rules)
-    seconds = earned.groupBy(*keys).agg(F.sum("credit").alias("bonus_s"))
-    return attach_roster(seconds, data.roster).select(*keys, "bonus_s")
+    return earned.where(F.col("bib").isNotNull()).select(*RESULT, "credit")

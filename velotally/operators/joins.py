@@ -2,16 +2,17 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from velotally.functions.arithmetic import floor_div
 from velotally.schemas import RACE
 from velotally.sources.scratch import measured
 
 MAX_BROADCAST_BYTES = 32 << 20
 SALTS = 1024
-MAX_LISTED_RACES = 1000
+SCAN_RANGES = 64
 
 RowFilter = Callable[[DataFrame], DataFrame]
 
@@ -60,14 +61,21 @@ def lookup_table(df: DataFrame) -> DataFrame:
 
 
 def races_in(df: DataFrame) -> RowFilter:
-    """A filter that narrows any table to the races found in ``df``.
+    """A filter that narrows any table to the races found in ``df``, and skips most other pages."""
+    races = lookup_table(df.select(*RACE).distinct())
+    nearby = covering_ranges(races, "race_id")
+    return lambda table: table.where(nearby).join(races, RACE, "left_semi").select(*table.columns)
 
-    A few races become a predicate, which lets a Parquet scan skip the pages of all others. Beyond
-    ``MAX_LISTED_RACES`` the filter is a semi join.
+
+def covering_ranges(df: DataFrame, column: str) -> Column:
+    """A test that every value of an integer column passes, and that a Parquet scan can push down.
+
+    The values are grouped into at most ``SCAN_RANGES`` ranges, however many there are.
     """
-    races = df.select(*RACE).distinct()
-    listed = [row.race_id for row in races.take(MAX_LISTED_RACES + 1)]
-    if len(listed) > MAX_LISTED_RACES:
-        return lambda table: attach(table, races, RACE, "left_semi").select(*table.columns)
-    wanted = f"race_id IN ({', '.join(map(str, listed))})" if listed else "false"
-    return lambda table: table.where(wanted)
+    lowest, highest = df.agg(F.min(column), F.max(column)).first()
+    if lowest is None:
+        return F.lit(False)
+    width = (highest - lowest) // (SCAN_RANGES - 1) + 1
+    ranges = df.groupBy(floor_div(F.col(column), width)).agg(F.min(column), F.max(column)).dropna()
+    tests = (f"{column} >= {low} AND {column} <= {high}" for _, low, high in ranges.collect())
+    return F.expr(" OR ".join(tests))

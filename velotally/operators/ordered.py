@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from velotally.sources.scratch import fits_one_task, materialize
+from velotally.sources.scratch import materialize, measured
 
 # The session setting for the rows per slice, and its default.
 SLICE_ROWS, _DEFAULT_SLICE_ROWS = "spark.velotally.sliceRows", "250000"
@@ -116,20 +116,19 @@ def running(
     """Add one column per measure, taken along each group. A pass may use earlier ones.
 
     ``order`` is ascending with nulls first, so negate a score to rank it from the top. It must
-    tell the rows of a group apart. Unless the input is small, it is computed now and read back.
+    tell the rows of a group apart. The input is computed now and read back.
     """
-    if fits_one_task(df):
-        return _in_one_window(df, groups, order, passes)
-    grouped = materialize(df).withColumn("_group", F.struct(*groups))
+    stored, size = measured(df, rows=F.count("*"))
+    grouped = stored.withColumn("_group", F.struct(*groups))
     wanted = int(df.sparkSession.conf.get(SLICE_ROWS, _DEFAULT_SLICE_ROWS))
-    slice_rows = max(wanted, grouped.count() // MAX_SLICES + 1)
-    long_groups = materialize(grouped.groupBy(*groups).count().where(F.col("count") > slice_rows))
-    long_rows = long_groups.agg(F.sum("count")).first()[0]
+    # Slices grow with the input so that there are never more than MAX_SLICES of them, nor more
+    # long groups than that. This bounds what is collected and both broadcasts.
+    slice_rows = max(wanted, size["rows"] // MAX_SLICES + 1)
+    long_groups = stored.groupBy(*groups).count().where(F.col("count") > slice_rows)
+    long_rows = sum(rows for (rows,) in long_groups.select("count").collect())
     if not long_rows:
         return _in_one_window(grouped.drop("_group"), groups, order, passes)
 
-    # Slices grow with the input so that there are never more than MAX_SLICES of them, nor more
-    # long groups than that. This bounds both broadcasts.
     long_keys = F.broadcast(long_groups.select(F.struct(*groups).alias("_group")))
     short = _in_one_window(grouped.join(long_keys, "_group", "left_anti"), groups, order, passes)
     long = materialize(

@@ -1,7 +1,8 @@
 """Who is behind a bib or a transponder.
 
 Numbers get reissued and people sign up twice, so every lookup first reduces the roster to the
-latest registration per number. A join to it can then never multiply rows.
+latest registration per number. A join to it can then never multiply rows. One bib has only its own
+rides, so that join needs no protection from hot keys and reuses the reduction's shuffle.
 """
 
 from collections.abc import Sequence
@@ -32,7 +33,7 @@ def latest_entries(roster: DataFrame, columns: Sequence[str], number: str = "bib
 
 def attach_roster(df: DataFrame, roster: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     """Add roster columns to rows with a bib, and drop the bibs that are not registered."""
-    return attach(df, latest_entries(roster, columns), RIDER)
+    return df.join(latest_entries(roster, columns), RIDER)
 
 
 def flag_registered(df: DataFrame, roster: DataFrame, columns: Sequence[str] = ()) -> DataFrame:

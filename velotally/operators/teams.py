@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from velotally.functions.arithmetic import floor_div
 from velotally.functions.durations import SECOND_US
-from velotally.operators.awards import stage_bonus
+from velotally.operators.awards import bonus_credits
 from velotally.operators.ordered import Order, leading, positions
-from velotally.operators.roster import attach_roster, latest_entries
-from velotally.operators.times import BY_TIME, overall_times, pick_time_basis, stage_net_time
+from velotally.operators.roster import latest_entries
+from velotally.operators.times import BY_TIME, less_bonus, overall_times, pick_time_basis
 from velotally.race_data import RaceData
-from velotally.schemas import RIDER, TEAM
+from velotally.schemas import RESULT, RIDER, TEAM
 
 
 def overall_with_team(overall: DataFrame, roster: DataFrame) -> DataFrame:
@@ -63,10 +63,24 @@ def team_totals(
 
 
 def team_stage_times(data: RaceData, with_laps: bool = False) -> DataFrame:
-    """Every result of a registered rider, with the team and the net stage time as ``time_us``."""
-    net = stage_net_time(pick_time_basis(data.results, with_laps, data.rules), stage_bonus(data))
-    return attach_roster(net, data.roster, ["team"]).select(
-        *TEAM, "stage", "bib", F.col("net_us").alias("time_us")
+    """Every result of a registered rider, with the team and the net stage time as ``time_us``.
+
+    Team and stage bonuses are first gathered per rider, so the results are joined only once.
+    """
+    bonuses = (
+        bonus_credits(data)
+        .repartition(*RIDER)
+        .groupBy(*RESULT)
+        .agg(F.sum("credit").alias("bonus_s"))
+        .groupBy(*RIDER)
+        .agg(F.map_from_entries(F.collect_list(F.struct("stage", "bonus_s"))).alias("bonuses"))
+    )
+    riders = latest_entries(data.roster, ["team"]).join(bonuses, RIDER, "left")
+    return (
+        pick_time_basis(data.results, with_laps, data.rules)
+        .join(riders, RIDER)
+        .withColumn("bonus_s", F.try_element_at("bonuses", "stage"))
+        .select(*TEAM, "stage", "bib", less_bonus("time_us").alias("time_us"))
     )
 
 

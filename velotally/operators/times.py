@@ -72,7 +72,7 @@ def less_bonus(time: str) -> Column:
 
 def stage_bonus_detail(results: DataFrame, bonus: DataFrame) -> DataFrame:
     """Each result beside the rider's ``bonus_s`` on that stage, which is null if there is none."""
-    return attach(results, bonus, RESULT, "left")
+    return results.join(bonus, RESULT, "left")
 
 
 def stage_net_time(results: DataFrame, bonus: DataFrame) -> DataFrame:

@@ -2,13 +2,12 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velotally.sources.scratch import fits_one_task
-
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run the actions at once, so that one's last tasks do not leave the cluster idle.
@@ -18,7 +17,10 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     if len(actions) <= 1:
         return [action() for action in actions]
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
     return [action.result() for action in running]
 
 
@@ -28,7 +30,8 @@ def over_all_tasks(df: DataFrame, *keys: str | Column) -> DataFrame:
     Adaptive execution would merge the partitions by their bytes, but here the cost is per file.
     The keys are hashed so that an earlier shuffle on them, which it may merge, is not reused.
     """
-    tasks = df.sparkSession.sparkContext.defaultParallelism
-    if not fits_one_task(df):
-        tasks = max(tasks, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    spark = df.sparkSession
+    tasks = max(
+        spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
+    )
     return df.repartition(tasks, F.xxhash64(*keys))

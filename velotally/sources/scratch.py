@@ -9,8 +9,6 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from velotally.sources.files import TemporaryFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
-# The session setting for how much input one task can take, and its default.
-ONE_TASK_BYTES, _DEFAULT_ONE_TASK_BYTES = "spark.velotally.oneTaskBytes", str(32 << 20)
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
@@ -78,23 +76,6 @@ def _observed(df: DataFrame, totals: dict[str, Column]) -> tuple[DataFrame, Obse
     return df.observe(observation, *named), observation
 
 
-def reusable(df: DataFrame) -> DataFrame:
-    """A frame that several steps will read. It is written out once unless it is cheap to redo."""
-    return df if fits_one_task(df) else materialize(df)
-
-
-def fits_one_task(df: DataFrame) -> bool:
-    """Whether all the sources of a frame together are small enough for a single task.
-
-    Sizes come from the file listing, so no job runs. A source of unknown size counts as large.
-    """
-    budget = int(df.sparkSession.conf.get(ONE_TASK_BYTES, _DEFAULT_ONE_TASK_BYTES))
-    sources = df._jdf.queryExecution().analyzed().collectLeaves().iterator()
-    while budget > 0 and sources.hasNext():
-        budget -= int(sources.next().stats().sizeInBytes())
-    return budget > 0
-
-
 def checkpoint(df: DataFrame, **totals: Column) -> tuple[DataFrame, dict]:
     """Cut the lineage of one step of an iteration, and take aggregates of it in the same pass."""
     _shared_root(df.sparkSession)
