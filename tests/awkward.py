@@ -109,6 +109,10 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             for race, stages in [(1, STAGES[:4]), (2, STAGES[:2]), (-4, STAGES[:1])]
             for stage in stages
         ],
+        "stage_rules": [
+            {"race_id": 1, "stage": stage, "stage_type": kind, "time_limit_pct": limit}
+            for stage, kind, limit in zip(STAGES, ["time_trial", "road", None], [10, 0, None])
+        ],
         "category_maps": [
             {"map_name": name, "label": label, "category": category}
             for name in ("results", "schedule", "roster")

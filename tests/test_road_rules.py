@@ -4,6 +4,7 @@ import pytest
 
 from tests.support import SECOND, frame, rows_of
 from velotally import RaceData, schemas
+from velotally.analysis.official_results import official_results
 from velotally.analysis.road_rules import federation_standings
 from velotally.plans.stories.queries import federation_rule_standings
 
@@ -22,9 +23,9 @@ FINISHES = {
         (6, 3640),
         (13, 3650),
         (11, 3660),
-        (8, 4400),
         (9, 3610, {"laps": 19}),
-        (12, 0),
+        (8, 4400),
+        (12, 0, {"place": None}),
     ],
     "A": [
         (2, 1800),
@@ -50,13 +51,11 @@ def standings(spark):
     rides = []
     for stage, finishers in FINISHES.items():
         for place, (bib, seconds, *unusual) in enumerate(finishers, start=1):
-            details = {"laps": 20, "status": None} | dict(*unusual)
-            rides.append(
-                (stage, place, bib, int(seconds * SECOND), details["laps"], details["status"])
-            )
+            details = {"place": place, "laps": 20, "status": None} | dict(*unusual)
+            rides.append((stage, bib, int(seconds * SECOND), *details.values()))
     sprint = {**race, "stage": "A", "lap": 5, "place": 1}
     data = RaceData(
-        frame(spark, schemas.STAGE_RESULTS, "stage place bib time_us laps status", *rides, **race),
+        frame(spark, schemas.STAGE_RESULTS, "stage bib time_us place laps status", *rides, **race),
         frame(
             spark,
             schemas.AWARD_SCHEDULE,
@@ -81,7 +80,55 @@ def standings(spark):
         "race_id", "stage", "stage_date"
     )
     quotas = frame(spark, schemas.TEAM_QUOTAS, "category quota", ("Elite", 2))
-    return spark.createDataFrame(federation_standings(data, dates, quotas).toArrow())
+    limits = frame(spark, schemas.STAGE_RULES, "race_id stage time_limit_pct", (1, "Z", 20))
+    return spark.createDataFrame(federation_standings(data, dates, quotas, limits).toArrow())
+
+
+# Per stage, the seconds as recorded in the judges' order, and as they officially stand.
+TIMINGS = {
+    "last mistimed": ([3600, 3700, 3800, 3900, 30], [3600, 3700, 3800, 3900, 3900]),
+    "first mistimed": ([30, 3700, 3800, 3900], [3700, 3700, 3800, 3900]),
+    "first too slow": ([7200, 3700, 3800], [3700, 3700, 3800]),
+    "two in a row": ([3600, 0, 7300, 3900, None], [3600, 3600, 3600, 3900, 3900]),
+    "inversion": ([3600, 3900, 3800, 4000, 4100], [3600, 3900, 3900, 4000, 4100]),
+    "one second": ([3600.5, 3601.5, 3602.75], [3600, 3600, 3602]),
+    "time trial": ([3600.5, 3601.25], [3600.5, 3601.25]),
+    "lower median": ([3600, 3700, 5500, 5502], [3600, 3700, 5500, 5500]),
+    "no times": ([None, None], [None, None]),
+    "limit": ([3600, 3960, 3962], [3600, 3960, 3962]),
+}
+
+
+@pytest.fixture(scope="module")
+def official(spark):
+    rides = [
+        (stage, place, place, seconds and int(seconds * SECOND))
+        for stage, (recorded, _) in TIMINGS.items()
+        for place, seconds in enumerate(recorded, start=1)
+    ]
+    race = {"race_id": 1, "category": "Elite"}
+    rules = ("time trial", "time_trial", None), ("limit", "road", 10)
+    results = official_results(
+        frame(spark, schemas.STAGE_RESULTS, "stage place bib time_us", *rides, **race),
+        frame(spark, schemas.STAGE_RULES, "stage stage_type time_limit_pct", *rules, race_id=1),
+    )
+    return sorted(results.collect(), key=lambda row: row.pos)
+
+
+@pytest.mark.parametrize("stage", TIMINGS)
+def test_official_times_follow_the_judges_order(official, stage):
+    times = [row.time_us and row.time_us / SECOND for row in official if row.stage == stage]
+    assert times == TIMINGS[stage][1]
+
+
+def test_repairs_and_outcomes_are_named(official):
+    def column(stage: str, name: str) -> list:
+        return [row[name] for row in official if row.stage == stage]
+
+    assert column("two in a row", "repair") == [None, "unsound", "unsound", None, "missing"]
+    assert column("inversion", "repair") == [None, None, "out_of_order", None, None]
+    assert column("limit", "outcome") == ["classified", "classified", "over_limit"]
+    assert column("no times", "outcome") == ["no_time", "no_time"]
 
 
 def test_bunch_times_tie_breaks_bonuses_and_repairs(standings):
@@ -106,7 +153,7 @@ def test_everyone_who_is_out_has_the_first_reason(standings):
         8: "outside_time_limit",
         10: "missed_stage",
         11: "did_not_start",
-        12: "no_time",
+        12: "unplaced",
         13: "unregistered",
     }
 

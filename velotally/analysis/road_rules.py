@@ -3,10 +3,7 @@
 The club rules rank everyone who appears, so an early abandon can lead. The road rules follow the
 public regulations for stage races:
 
-* The judges' order prevails. A time that contradicts the riders placed before and after it
-  becomes the time of the rider before.
-* Riders of one bunch get the time of its first rider, in whole seconds. Laps not ridden are
-  charged at the winner's pace.
+* Each stage counts with its official result, as ``official_results`` works it out.
 * Whoever misses a stage, does not finish it or finishes outside the time limit is out, and their
   later rides count for nothing. Only registered riders are classified.
 * Every award is paid once, and bonuses count in the general classification only.
@@ -15,50 +12,42 @@ public regulations for stage races:
   are split by their stage wins, second places and so on, then by their best rider.
 """
 
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from velotally.analysis.race_stories import SAME_LAP, number_bunches
-from velotally.functions.arithmetic import floor_div
-from velotally.functions.durations import SECOND_US
+from velotally.analysis.official_results import CLASSIFIED, official_results
 from velotally.operators import awards, ordered, teams, times
 from velotally.operators.columns import format_durations, union_sources
 from velotally.operators.joins import attach
 from velotally.operators.roster import flag_registered
 from velotally.race_data import RaceData
-from velotally.schemas import CLASSIFICATION, FIELD, RESULT, SLOT, STAGE, TEAM
+from velotally.schemas import CLASSIFICATION, FIELD, RESULT, SLOT, STAGE, STAGE_RULES, TEAM
 from velotally.sources.scratch import materialize
 
 ENTRANT = [*CLASSIFICATION, "bib"]
-CLASSIFIED = "classified"
-
-
-@dataclass(frozen=True)
-class RoadRules:
-    """What the regulations leave to the organiser.
-
-    Attributes:
-        bunch_gap_s: A longer gap between two riders starts a new time.
-        time_limit: How far behind the winner a rider may finish, as a share of the winning time.
-        largest_cut: If more than this share of the finishers miss the limit, the jury lifts it.
-        no_team: What riders without a club enter as their team.
-    """
-
-    bunch_gap_s: int = 1
-    time_limit: float = 0.2
-    largest_cut: float = 0.2
-    no_team: tuple[str, ...] = ("ohne Verein",)
+# What riders without a club enter as their team.
+NO_TEAM = ("ohne Verein",)
 
 
 def federation_standings(
-    data: RaceData, race_stages: DataFrame, quotas: DataFrame, road: RoadRules = RoadRules()
+    data: RaceData,
+    race_stages: DataFrame,
+    quotas: DataFrame,
+    stage_rules: DataFrame | None = None,
+    no_team: Sequence[str] = NO_TEAM,
 ) -> DataFrame:
-    """The ``general`` and the ``team`` classification. Whoever is out has no place."""
-    rides = materialize(official_rides(data, race_stages, road))
+    """The ``general`` and the ``team`` classification. Whoever is out has no place.
+
+    A stage that ``stage_rules`` does not describe is a road stage without a time limit.
+    """
+    if stage_rules is None:
+        stage_rules = quotas.sparkSession.createDataFrame([], STAGE_RULES)
+    rides = materialize(official_rides(data, race_stages, stage_rules))
     general = materialize(general_classification(rides, data))
-    by_team = team_classification(rides.where(~F.col("team").isin(*road.no_team)), general, quotas)
+    by_team = team_classification(rides.where(~F.col("team").isin(*no_team)), general, quotas)
     both = union_sources(
         general.withColumn("classification", F.lit("general")),
         by_team.withColumn("classification", F.lit("team")),
@@ -76,12 +65,16 @@ def federation_standings(
     )
 
 
-def official_rides(data: RaceData, race_stages: DataFrame, road: RoadRules) -> DataFrame:
+def official_rides(data: RaceData, race_stages: DataFrame, stage_rules: DataFrame) -> DataFrame:
     """One row per rider and stage, with the official time, any ``fault``, and if it ``counts``."""
-    rides = materialize(_single_rides(data.results))
-    finished = _official_times(rides.where(F.col("fault").isNull()).drop("fault"), road)
-    judged = union_sources(finished, rides.where(F.col("fault").isNotNull()).drop("time_us"))
-    dated = attach(judged, _calendar(rides, race_stages), FIELD)
+    fault = (
+        F.when(F.col("status") == "DNS", "did_not_start")
+        .when(F.col("outcome") == "over_limit", "outside_time_limit")
+        .when(F.col("outcome") != CLASSIFIED, F.col("outcome"))
+    )
+    results = official_results(data.results, stage_rules)
+    rides = materialize(results.select(*FIELD, "bib", "pos", "time_us", fault.alias("fault")))
+    dated = attach(rides, _calendar(rides, race_stages), FIELD)
 
     # A rider has one row per stage, so this window is no longer than the race's calendar.
     so_far = Window.partitionBy(*ENTRANT).orderBy("stage_no")
@@ -90,25 +83,6 @@ def official_rides(data: RaceData, race_stages: DataFrame, road: RoadRules) -> D
     return _stage_places(flagged.withColumn("counts", clean_record & F.col("registered")))
 
 
-def _single_rides(results: DataFrame) -> DataFrame:
-    """Reduce repeated rows to the best timed one. A status on any of them stands."""
-    timed = F.struct((-F.coalesce("laps", F.lit(0))).alias("behind"), "time_us", "laps")
-    fault = (
-        F.when(F.count_if(F.col("status") != "DNS") > 0, "abandoned")
-        .when(F.count("status") > 0, "did_not_start")
-        .when(F.count_if(F.col("time_us") > 0) == 0, "no_time")
-    )
-    return (
-        results.groupBy(*FIELD, "bib")
-        .agg(
-            F.min(F.when(F.col("time_us") > 0, timed)).alias("ride"),
-            F.min("place").alias("place"),
-            fault.alias("fault"),
-        )
-        .select(*FIELD, "bib", "place", "ride.laps", "ride.time_us", "fault")
-    )
-
-
 def _calendar(rides: DataFrame, race_stages: DataFrame) -> DataFrame:
     """Number the stages that each category rode, undated ones last."""
     held = rides.select(*FIELD).distinct().join(race_stages, STAGE, "left")
@@ -118,49 +92,9 @@ def _calendar(rides: DataFrame, race_stages: DataFrame) -> DataFrame:
     return attach(numbered, lengths, CLASSIFICATION).select(*FIELD, "stage_no", "stages")
 
 
-def _in_judged_order(finishers: DataFrame) -> DataFrame:
-    time = F.col("time_us")
-    neighbours = {"before": ordered.previous(time), "after": ordered.following(time)}
-    lined_up = ordered.running(
-        finishers.withColumn("unplaced", F.col("place").isNull()),
-        [*SAME_LAP, "unplaced"],
-        ["place", *times.BY_TIME],
-        neighbours,
-    )
-    before, after = F.col("before"), F.col("after")
-    mistimed = (before <= after) & ~time.between(before, after)
-    repaired = lined_up.withColumn("time_us", F.when(mistimed, before).otherwise(time))
-    return repaired.select(*finishers.columns)
-
-
-def _official_times(finishers: DataFrame, road: RoadRules) -> DataFrame:
-    # The judges name the winner, so that one mistyped time cannot set the limit for a field.
-    winning = F.struct(F.col("place").isNull(), "place", "time_us")
-    winners = finishers.groupBy(*FIELD).agg(
-        F.min_by("time_us", winning).alias("best_time_us"), F.max("laps").alias("best_laps")
-    )
-    measured = attach(finishers, winners, FIELD).withColumn(
-        "laps", F.coalesce("laps", "best_laps", F.lit(0))
-    )
-    bunched = number_bunches(_in_judged_order(measured), road.bunch_gap_s * SECOND_US)
-    on_bunch_time = bunched.withColumns({"own_us": F.col("time_us"), "time_us": F.col("bunch_us")})
-    charged = materialize(times.lap_adjust(on_bunch_time))
-    timed = charged.withColumns(
-        {
-            "time_us": floor_div(F.col("adjusted_us"), SECOND_US) * SECOND_US,
-            "late": F.col("adjusted_us") > F.col("best_time_us") * (1 + road.time_limit),
-        }
-    )
-    cuts = timed.groupBy(*FIELD).agg(F.avg(F.col("late").cast("int")).alias("cut"))
-    fault = F.when(F.col("late") & (F.col("cut") <= road.largest_cut), "outside_time_limit")
-    return attach(timed, cuts, FIELD).select(
-        *FIELD, "bib", "place", "own_us", "time_us", fault.alias("fault")
-    )
-
-
 def _stage_places(rides: DataFrame) -> DataFrame:
-    order = [~F.col("counts"), "time_us", F.col("place").isNull(), "place", "own_us", "bib"]
-    return ordered.positions(rides, FIELD, order, "stage_place")
+    """Number the riders who are still in the race, in the judges' order."""
+    return ordered.positions(rides, FIELD, [~F.col("counts"), "pos", "bib"], "stage_place")
 
 
 def _rank_classified(entrants: DataFrame, order: ordered.Order) -> DataFrame:

@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from velotally.analysis import race_stories, road_rules
+from velotally.analysis import official_results, race_stories, road_rules
+from velotally.schemas import FIELD
 from velotally.sources.archive import read_race_data, read_table, read_tables
+from velotally.sources.store import scratch_store
 
 
 def stage_classification(spark: SparkSession, archive: str) -> DataFrame:
@@ -51,5 +53,13 @@ def points_standings_by_entered_type(spark: SparkSession, archive: str) -> DataF
 
 def federation_rule_standings(spark: SparkSession, archive: str) -> DataFrame:
     """General and team classification with bunch times, time limits, exclusions and tie-breaks."""
-    race_stages, quotas = read_tables(spark, archive, "race_stages", "team_quotas")
-    return road_rules.federation_standings(read_race_data(spark, archive), race_stages, quotas)
+    settings = read_tables(spark, archive, "race_stages", "team_quotas", "stage_rules")
+    return road_rules.federation_standings(read_race_data(spark, archive), *settings)
+
+
+def federation_stage_results(spark: SparkSession, archive: str) -> DataFrame:
+    """Every stage's official result, in the judges' order with repaired and bunch times."""
+    tables = read_tables(spark, archive, "stage_results", "stage_rules")
+    store = scratch_store(spark)
+    official_results.store_official_results(*tables, store)
+    return store.read("official_results").select(*FIELD, "bib", "outcome", "pos", "time_us")

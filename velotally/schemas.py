@@ -31,6 +31,7 @@ RACES = _table(
     race_id=_LONG, race_name=_TEXT, season=_INT, with_laps=T.BooleanType(), team_method=_TEXT
 )
 RACE_STAGES = _table(race_id=_LONG, stage=_TEXT, stage_date=T.DateType(), file_name=_TEXT)
+STAGE_RULES = _table(race_id=_LONG, stage=_TEXT, stage_type=_TEXT, time_limit_pct=_INT)
 CATEGORY_MAPS = _table(map_name=_TEXT, label=_TEXT, category=_TEXT)
 TEAM_QUOTAS = _table(category=_TEXT, quota=_INT)
 
