@@ -6,7 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import worked_race
-from tests.support import SECOND, frame, plan_of, rows_of
+from tests.support import (
+    NO_BROADCASTS,
+    SECOND,
+    configured,
+    frame,
+    plan_of,
+    rows_of,
+    shuffled_columns,
+)
 from velotally import RaceData, Rules, schemas
 from velotally.operators import standings, times, views
 from velotally.plans.scoring.steps import ordered_output
@@ -111,15 +119,15 @@ def test_a_mistyped_lap_count_does_not_overflow_the_charge(spark):
     assert rows_of(adjusted, "bib adjusted_us") == [(1, 32400 * SECOND), (2, 64800 * SECOND - 32)]
 
 
-def test_views_show_the_tables_as_they_are_when_asked(spark, race, quotas, store):
-    def stored():
-        return race.with_results(store.read("stage_results"))
+def test_views_that_were_registered_once_show_later_commits(spark, race, quotas, store):
+    first_day = race.with_results(race.results.where("stage = 'A'"))
+    store.replace_all(first_day.by_table_name(), race.results.select("race_id"))
+    views.store_views(store, quotas)
 
     question = "SELECT net_us FROM overall_times_with_team WHERE bib = 1"
-    store.replace_table("stage_results", race.results.where("stage = 'A'"))
-    assert rows_of(views.ask(stored, quotas, question)) == [(3594 * SECOND,)]
+    assert rows_of(spark.sql(question)) == [(3594 * SECOND,)]
     store.replace_table("stage_results", race.results)
-    assert rows_of(views.ask(stored, quotas, question)) == [(5434 * SECOND,)]
+    assert rows_of(spark.sql(question)) == [(5434 * SECOND,)]
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -141,10 +149,17 @@ def test_ordered_output_is_sorted(spark, archive):
 
 def test_team_plan_reads_little_and_prunes_riders_before_the_shuffle(spark, archive):
     plan = plan_of(
-        standings.team_standings(
+        standings.overall_team_times(
             read_race_data(spark, archive), read_table(spark, archive, "team_quotas")
         )
     )
     assert "EqualTo(award_type,Zeit)" in plan
     assert "email" not in plan and "laps" not in plan
     assert "row_number(), 4, Partial" in plan
+
+
+def test_raw_results_are_shuffled_once_before_each_team_keeps_its_best(spark, archive, quotas):
+    with configured(spark, NO_BROADCASTS):
+        totals = standings.by_stage_team_times(read_race_data(spark, archive), quotas)
+        shuffles = shuffled_columns(totals)
+    assert sum("time_us" in columns and "team" not in columns for columns in shuffles) == 1

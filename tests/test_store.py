@@ -1,4 +1,5 @@
 import random
+from pathlib import Path
 
 import pytest
 
@@ -47,6 +48,15 @@ def test_of_two_overlapping_commits_the_later_fails(spark, store):
     assert rows_of(store.read("t")) == [(2,)]
 
 
+def test_the_newest_version_is_read_after_old_manifests_have_expired(spark, store):
+    for number in (1, 2, 3):
+        with store.commit() as commit:
+            commit.marks["number"] = number
+    Path(store.folder.path("_commits/00000001.json").removeprefix("file:")).unlink()
+    for reader in (store, store_module.Store(spark, store.folder.uri)):
+        assert (reader.version, reader.snapshot().marks) == (3, {"number": 3})
+
+
 def test_rows_must_fit_the_table(spark, store):
     store.replace_table("t", rows(spark))
     with pytest.raises(ValueError, match="has the columns"):

@@ -1,12 +1,12 @@
 """The scoring steps as named views, for people who would rather ask in SQL."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 
 from velotally.operators import awards, teams, times
-from velotally.race_data import RaceData
+from velotally.race_data import SCORED_TABLES, RaceData
+from velotally.rules import DEFAULT_RULES, Rules
 from velotally.schemas import FIELD
+from velotally.sources.store import Snapshot, Store, unfollow
 
 # The derived views, each with the column that sums it up.
 VIEW_MEASURES = {
@@ -32,10 +32,24 @@ VIEW_SUMMARY = "\nUNION ALL\n".join(
 
 
 def standings_views(data: RaceData, quotas: DataFrame) -> None:
-    """Register the four stored tables and the nine derived relations as temporary views.
+    """Register the four tables and the nine derived relations as temporary views.
 
-    The views hold plans, not rows, and registering them again does no harm.
+    The views hold plans, not rows, so they follow catalog tables. Registering again does no harm.
     """
+    unfollow(__name__)
+    _register(data, quotas)
+
+
+def store_views(store: Store, quotas: DataFrame, rules: Rules = DEFAULT_RULES) -> None:
+    """Register the same views over a store, and point them at each commit of this application."""
+
+    def repoint(tables: Snapshot) -> None:
+        _register(RaceData(*map(tables.read, SCORED_TABLES), rules=rules), quotas)
+
+    store.follow(__name__, repoint)
+
+
+def _register(data: RaceData, quotas: DataFrame) -> None:
     adjusted = times.lap_adjusted_results(data.results, data.rules)
     relations = {
         **data.by_table_name(),
@@ -51,12 +65,3 @@ def standings_views(data: RaceData, quotas: DataFrame) -> None:
     }
     for name, relation in relations.items():
         relation.createOrReplaceTempView(name)
-
-
-def ask(open_tables: Callable[[], RaceData], quotas: DataFrame, sql: str) -> DataFrame:
-    """Answer SQL over the views, with the tables as they are now.
-
-    A frame remembers the files it was opened on, so the tables are opened anew for each question.
-    """
-    standings_views(open_tables(), quotas)
-    return quotas.sparkSession.sql(sql)

@@ -43,7 +43,8 @@ def team_standings_by_stage(spark: SparkSession, archive: str) -> DataFrame:
 def standings_views(spark: SparkSession, archive: str) -> DataFrame:
     """The row count and total of each of the nine views per race, asked in SQL."""
     quotas = read_table(spark, archive, "team_quotas")
-    return views.ask(lambda: read_race_data(spark, archive), quotas, views.VIEW_SUMMARY)
+    views.standings_views(read_race_data(spark, archive), quotas)
+    return spark.sql(views.VIEW_SUMMARY)
 
 
 def rider_awards(spark: SparkSession, archive: str) -> DataFrame:

@@ -32,10 +32,11 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._at(name))
 
-    def count(self, pattern: str) -> int:
-        """How many entries fit a glob pattern."""
+    def last(self, pattern: str) -> str | None:
+        """The name that sorts last of the entries that fit a glob pattern."""
         literal_root = re.sub(r"([*?\[\]{}\\])", r"\\\1", self.uri)
-        return len(self._fs.globStatus(self._hadoop_path(f"{literal_root}/{pattern}")) or ())
+        found = self._fs.globStatus(self._hadoop_path(f"{literal_root}/{pattern}"))
+        return found[len(found) - 1].getPath().getName() if found else None
 
     def make(self, name: str) -> str:
         """Create a subfolder and return its location."""

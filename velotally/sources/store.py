@@ -13,7 +13,7 @@ history, for the operator to expire. A store has one writer at a time.
 import json
 import uuid
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from functools import partial
@@ -31,6 +31,9 @@ from velotally.sources.scratch import scratch_folder
 # constant change keeps few parts and each row is rewritten only a few times.
 FOLD_PARTS = 8
 
+# By name, the location of a store and what to call after each commit that this process makes there.
+_followers: dict[str, tuple[str, Callable[["Snapshot"], object]]] = {}
+
 
 @dataclass(frozen=True)
 class Part:
@@ -196,11 +199,21 @@ class Store:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.folder = Folder(spark, location)
+        self._seen = 0
 
     @property
     def version(self) -> int:
-        """The number of commits so far."""
-        return self.folder.count("_commits/*.json")
+        """The number of the latest commit. Manifests are listed only if the last seen is gone."""
+        if not self.folder.exists(_manifest_name(self._seen)):
+            self._seen = int((self.folder.last("_commits/*.json") or "0").removesuffix(".json"))
+        while self.folder.exists(_manifest_name(self._seen + 1)):
+            self._seen += 1
+        return self._seen
+
+    def follow(self, name: str, follower: Callable[[Snapshot], object]) -> None:
+        """Show the tables to ``follower`` now and after each commit. It replaces its namesake."""
+        follower(self.snapshot())
+        _followers[name] = self.folder.uri, follower
 
     def snapshot(self) -> Snapshot:
         """All tables as of the latest commit. Later commits do not affect what is read from it."""
@@ -216,6 +229,9 @@ class Store:
         commit = Commit(self.folder, self.version)
         yield commit
         commit._publish()
+        for location, follower in list(_followers.values()):
+            if location == self.folder.uri:
+                follower(commit)
 
     def replace_table(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace one table's schema and contents, and return it as stored."""
@@ -241,6 +257,11 @@ class Store:
         return self.snapshot().folders()
 
 
+def unfollow(name: str) -> None:
+    """Stop calling the follower of that name, if there is one."""
+    _followers.pop(name, None)
+
+
 def _manifest_name(version: int) -> str:
     return f"_commits/{version:08d}.json"
 
