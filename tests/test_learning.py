@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same, data_folder, open_duckdb, rows_of
+from tests.support import assert_same, data_folder, open_duckdb, rows_of, sheet_cells, table_frame
 from velotally.models import forecasts, linkage, rider_types, sheet_mappings
 from velotally.operators import placing_sheets, result_sheets
 from velotally.plans.definitions import definition
@@ -216,6 +216,15 @@ def test_suggestions_let_renamed_sheets_load_again(spark, archive):
     assert faults(*repaired) <= faults(cells, maps) < faults(disguised, maps)
 
 
+def test_a_rider_who_is_named_like_a_header_keeps_the_name(spark):
+    rows = [["Platz", "Nr.", "Name"], [1, 7, "Platz"]]
+    cells = table_frame(spark, "sheet_cells", sheet_cells("results", rows))
+    suggestions = spark.sql("SELECT 'result_columns' map_name, 'Platz' label, 'Pos.' suggestion")
+    renamed = sheet_mappings.rename_headers(cells, suggestions).where("cell_text LIKE 'P%'")
+    assert rows_of(renamed, "row_no cell_text") == [(1, "Pos."), (2, "Platz")]
+    assert sheet_mappings.header_settings(suggestions) == {"Platz": "Pos."}
+
+
 def test_misspelt_labels_of_the_sample_archive_get_their_category(spark, archive):
     known = {
         (name, label.lower()): category

@@ -8,6 +8,7 @@ from velotally import schemas
 from velotally.jobs import rosters
 from velotally.sources import inbox, roster_exports
 from velotally.sources.archive import read_table
+from velotally.sources.task_files import with_text
 
 HEADER = ",".join(roster_exports.EXPORT_FIELDS)
 
@@ -32,6 +33,7 @@ def test_csv_fields_keep_their_exact_text(spark):
         "",
         "short",
         f'"{long_name}",,,,,,,,,,03,,',
+        "a\uffffb,\ufffe1,\uffff,,,,,,,,4,,",
     ]
     scanned = roster_exports.roster_csv_scan(
         exports(spark, "csv", "\r\n".join(["\ufeff" + HEADER, *lines]))
@@ -41,6 +43,7 @@ def test_csv_fields_keep_their_exact_text(spark):
         (1, 'a"', '""', '"b', 1),
         (2, " a\r\n,b ", "c\\", None, None),
         (5, long_name.replace('""', '"'), None, None, 3),
+        (6, "a\uffffb", "\ufffe1", "\uffff", 4),
     ]
     assert rows_of(roster_exports.rejects(scanned), "record_no problem") == [
         (3, "malformed_record"), (4, "malformed_record")
@@ -66,6 +69,8 @@ def test_a_json_export_must_be_one_array_of_objects(spark):
         sound[:-1],
         sound + "]",
         sound + ',"x":1',
+        sound + ',"x":[]',
+        sound + ',"complete":true}]',
         "[1]",
         "[null]",
         "null",
@@ -85,7 +90,7 @@ def test_a_file_in_another_encoding_is_rejected(spark, tmp_path):
     (tmp_path / "1" / "csv" / "list.csv").write_bytes(
         f"{HEADER}\nJörg,,,,,,,,,,1,1,1".encode("latin-1")
     )
-    scanned = roster_exports.scan_exports(inbox.read_exports(spark, str(tmp_path)))
+    scanned = roster_exports.scan_exports(inbox.Inbox(spark, str(tmp_path)).exports)
     assert rows_of(scanned, "problem") == [("not_utf8",)]
 
 
@@ -120,4 +125,5 @@ def test_odd_file_names_survive_the_inbox(spark, awkward_archive, tmp_path):
     files = read_table(spark, awkward_archive, "roster_files")
     files = files.union(exports(spark, "csv", "text").replace("list", "ü" * 120))
     inbox.restore_exports(files, str(tmp_path / "in 100% ü"))
-    assert_same(inbox.read_exports(spark, str(tmp_path / "in 100% ü")), files)
+    listed = inbox.Inbox(spark, str(tmp_path / "in 100% ü")).exports
+    assert_same(with_text(listed).select(*files.columns), files)

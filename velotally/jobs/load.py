@@ -4,6 +4,8 @@ Sheets are checked before anything is written, what fails is stored with its rea
 replaces races as a whole, so running it again changes nothing.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,10 +15,10 @@ from velotally.operators.columns import union_sources
 from velotally.operators.joins import attach
 from velotally.parallel import side_by_side
 from velotally.rules import DEFAULT_RULES, Rules
-from velotally.schemas import AWARD_SCHEDULE, FILE, RACE, conform, pad
-from velotally.sources.scratch import materialize, reusable
+from velotally.schemas import AWARD_SCHEDULE, FILE, RACE, SHEET, conform, pad
+from velotally.sources.scratch import materialize
 from velotally.sources.store import Store
-from velotally.sources.workbook_scan import read_workbooks
+from velotally.sources.workbook_scan import UPLOAD, read_workbooks, scan_uploads
 
 UPLOAD_ORDER = ["uploaded_at", "upload_id"]
 # Why a race is rejected, the gravest reason first.
@@ -25,10 +27,16 @@ LOADED = "loaded"
 
 
 def ingest_cells(uploads: DataFrame, store: Store) -> None:
-    """Store the cells of all uploads in ``workbook_cells``, and list the unreadable files."""
-    cells, unreadable = read_workbooks(uploads)
-    tables = {"workbook_cells": cells, "unreadable_workbooks": unreadable}
-    store.replace_all(tables, uploads.select("upload_id"))
+    """Store the cells of all uploads in ``workbook_cells``, and list the unreadable files.
+
+    Cells are written as they are parsed. The same commit withdraws those of the damaged files.
+    """
+    keys = uploads.select("upload_id")
+    with store.commit() as commit:
+        scanned = commit.replace("workbook_cells", scan_uploads(uploads), keys)
+        errors = scanned.dropna(subset="error").select(*UPLOAD, "error")
+        damaged = commit.replace("unreadable_workbooks", errors, keys)
+        commit.replace("workbook_cells", scanned.limit(0), damaged.select("upload_id"))
 
 
 def ingest_results(
@@ -47,11 +55,27 @@ def ingest_results(
     store.replace_all(tables, rows.select(*RACE))
 
 
+def recover_sheets(
+    cells: DataFrame, race_stages: DataFrame, category_maps: DataFrame, store: Store, rules: Rules
+) -> None:
+    """Try the sheets in ``result_quarantine`` again, usually with more headers in the rules.
+
+    One commit adds the rows of those that pass and releases them, so a retry adds nothing twice.
+    The others stay, with their new reason.
+    """
+    with store.commit() as commit:
+        retried = attach(cells, commit.read("result_quarantine"), SHEET, "left_semi")
+        rows = materialize(result_sheets.read_result_sheets(retried, category_maps, rules))
+        faulty = result_sheets.faulty_sheets(rows, race_stages)
+        commit.replace("result_quarantine", faulty, rows.select(*SHEET))
+        commit.append("stage_results", result_sheets.stage_results(rows, race_stages, rules))
+
+
 def ingest_schedule(
     cells: DataFrame, race_stages: DataFrame, category_maps: DataFrame, store: Store
 ) -> None:
     """Load all sound award matrices into ``award_schedule``, and the rest into a quarantine."""
-    matrices = reusable(grid.of_kind(cells, "schedule"))
+    matrices = materialize(grid.of_kind(cells, "schedule"))
     schedule = schedule_sheets.award_schedule(matrices, race_stages, category_maps)
     tables = {
         "award_schedule": conform(schedule, AWARD_SCHEDULE),
@@ -107,10 +131,47 @@ def ingest_race_workbooks(
     ``load_outcomes`` gets one row per race, and ``load_problems`` every reason for a rejection.
     A rejected race keeps the rows that it had.
     """
-    upload_cells, unreadable = read_workbooks(newest_files(uploads, FILE, UPLOAD_ORDER))
+    cells, unreadable = read_workbooks(newest_files(uploads, FILE, UPLOAD_ORDER))
+    checked = check_workbooks(cells, unreadable, roster, race_stages, category_maps, rules)
+    races = checked.files.select(*RACE).distinct()
+    with store.commit() as commit:
+        problems = commit.replace("load_problems", checked.problems, races)
+        outcomes = commit.upsert("load_outcomes", _outcomes(races, problems), RACE)
+        loaded = outcomes.where(F.col("outcome") == LOADED).select(*RACE)
+        accepted = {
+            name: attach(rows, loaded, RACE, "left_semi") for name, rows in checked.tables.items()
+        }
+        commit.replace_all(accepted, loaded)
+
+
+@dataclass(frozen=True)
+class Checked:
+    """What races' workbooks hold, before anything is stored.
+
+    Attributes:
+        files: The race, name and kind of each workbook.
+        problems: Every reason to reject a race, with its ``outcome``.
+        tables: The results, schedule and placings of all sound sheets.
+    """
+
+    files: DataFrame
+    problems: DataFrame
+    tables: dict[str, DataFrame]
+
+
+def check_workbooks(
+    upload_cells: DataFrame,
+    unreadable: DataFrame,
+    roster: DataFrame,
+    race_stages: DataFrame,
+    category_maps: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+    still_on: bool = False,
+) -> Checked:
+    """Read and check one upload per file. A race that is ``still_on`` needs one result file."""
     cells = upload_cells.drop(*UPLOAD_ORDER)
     result_rows, placing_rows, matrices, used = side_by_side(
-        store.spark,
+        cells.sparkSession,
         lambda: materialize(result_sheets.read_result_sheets(cells, category_maps, rules)),
         lambda: materialize(placing_sheets.read_placing_sheets(cells, roster)),
         lambda: materialize(grid.of_kind(cells, "schedule").hint("rebalance")),
@@ -120,7 +181,7 @@ def ingest_race_workbooks(
     races = used.select(*RACE).distinct()
     findings = {
         "unreadable": unreadable.select(*FILE, F.col("error").alias("problem")),
-        "missing_file": _missing_files(used, races, race_stages),
+        "missing_file": _missing_files(used, races, race_stages, still_on),
         "no_roster": races.join(roster.select(*RACE).distinct(), RACE, "left_anti"),
         "invalid": union_sources(
             result_sheets.faulty_sheets(result_rows, race_stages),
@@ -134,19 +195,19 @@ def ingest_race_workbooks(
         "award_schedule": conform(schedule, AWARD_SCHEDULE),
         "award_placings": placing_sheets.award_placings(placing_rows),
     }
-    with store.commit() as commit:
-        labelled = (findings[name].withColumn("outcome", F.lit(name)) for name in REJECTIONS)
-        problems = commit.replace("load_problems", union_sources(*labelled), races)
-        outcomes = commit.upsert("load_outcomes", _outcomes(races, problems), RACE)
-        loaded = outcomes.where(F.col("outcome") == LOADED).select(*RACE)
-        accepted = {name: attach(rows, loaded, RACE, "left_semi") for name, rows in tables.items()}
-        commit.replace_all(accepted, loaded)
+    labelled = (findings[name].withColumn("outcome", F.lit(name)) for name in REJECTIONS)
+    return Checked(used, union_sources(*labelled), tables)
 
 
-def _missing_files(used: DataFrame, races: DataFrame, race_stages: DataFrame) -> DataFrame:
+def _missing_files(
+    used: DataFrame, races: DataFrame, race_stages: DataFrame, still_on: bool
+) -> DataFrame:
     """A race needs a schedule, a placings workbook and the result workbook of every stage."""
     kinds = races.withColumn("book_kind", F.explode(F.lit(["schedule", "placings"])))
     stage_files = race_stages.join(races, RACE).select(*FILE, F.lit("results").alias("book_kind"))
+    if still_on:
+        started = used.join(stage_files, stage_files.columns, "left_semi")
+        stage_files = stage_files.join(started, RACE, "left_anti")
     absent = (wanted.join(used, wanted.columns, "left_anti") for wanted in (kinds, stage_files))
     problem = F.format_string("no %s workbook", "book_kind")
     return union_sources(*absent).select(*FILE, problem.alias("problem"))

@@ -41,13 +41,18 @@ def ingest_roster(exports: DataFrame, category_maps: DataFrame, store: Store) ->
     is rejected keeps the rows that it had.
     """
     scanned = materialize(scan_exports(newest_files(exports, RACE, EXPORT_ORDER)))
-    classes = category_map(category_maps, "roster")
-    riders = conform(recode_keep(sound_records(scanned), "rider_class", classes), LOADED_RIDERS)
+    riders = loaded_riders(scanned, category_maps)
     with store.commit() as commit:
         commit.replace("riders", riders, accepted_exports(scanned).select(*RACE))
         commit.replace("roster_quarantine", rejects(scanned), scanned.select(*RACE))
 
 
+def loaded_riders(scanned: DataFrame, category_maps: DataFrame) -> DataFrame:
+    """The roster rows of scanned exports, each with the category of its rider class."""
+    classes = category_map(category_maps, "roster")
+    return conform(recode_keep(sound_records(scanned), "rider_class", classes), LOADED_RIDERS)
+
+
 def _identified(scanned: DataFrame) -> DataFrame:
     return sound_records(scanned).where(F.col("entry_id").isNotNull())
 

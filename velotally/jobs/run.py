@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from velotally.jobs import load, reports, rosters
 from velotally.race_data import SCORED_TABLES, RaceData
 from velotally.rules import DEFAULT_RULES, Rules
-from velotally.sources import inbox
+from velotally.sources.inbox import MISPLACED, Inbox
+from velotally.sources.scratch import scratch_scope
 from velotally.sources.store import Store
 from velotally.sources.workbook_export import Margins
 
@@ -51,26 +52,26 @@ def stored_race_data(store: Store, rules: Rules = DEFAULT_RULES) -> RaceData:
 
 def run_races(
     setup: Setup,
-    folder: str | None,
+    inbox: Inbox | None,
     store: Store,
     steps: Sequence[str],
     run_id: str,
     open_tables: Callable[[], RaceData] | None = None,
 ) -> dict:
-    """Load the files in ``folder``, rank and publish, or do only some of those ``steps``.
+    """Load the files of an inbox, rank and publish, or do only some of those ``steps``.
 
     The loaded tables are ranked, unless ``open_tables`` supplies others.
     """
 
     def load_rosters() -> None:
-        exports = inbox.read_exports(store.spark, folder)
-        wanted = exports.where(exports.file_format.isin(*setup.roster_formats))
+        wanted = inbox.exports.where(inbox.exports.file_format.isin(*setup.roster_formats))
         rosters.ingest_roster(wanted, setup.category_maps, store)
+        store.replace_table(MISPLACED, inbox.misplaced)
 
     def load_workbooks() -> None:
-        uploads, roster = inbox.read_uploads(store.spark, folder), store.read("riders")
+        roster = store.read("riders")
         load.ingest_race_workbooks(
-            uploads, roster, setup.race_stages, setup.category_maps, store, setup.rules
+            inbox.uploads, roster, setup.race_stages, setup.category_maps, store, setup.rules
         )
 
     def rank() -> None:
@@ -100,7 +101,8 @@ def run_steps(store: Store, run_id: str, steps: Mapping[str, Callable[[], str |
             continue
         started, entry = time.monotonic(), {"outcome": "failed"}
         try:
-            entry = {"outcome": "finished", "output": action()}
+            with scratch_scope():
+                entry = {"outcome": "finished", "output": action()}
         finally:
             record[name] = {**entry, "seconds": time.monotonic() - started}
             log.info("step %s of run %s: %s", name, run_id, record[name])

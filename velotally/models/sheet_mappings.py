@@ -72,20 +72,40 @@ def extend_maps(category_maps: DataFrame, suggestions: DataFrame) -> DataFrame:
     return category_maps.unionByName(entries.select(*LABEL, F.col("suggestion").alias("category")))
 
 
+def header_settings(suggestions: DataFrame) -> dict[str, str]:
+    """The suggested headers of timing sheets, as the setting ``Rules.result_headers``."""
+    headers = suggestions.where(F.col("map_name") == "result_columns").select("label", "suggestion")
+    return dict(headers.dropna().collect())
+
+
 def rename_headers(cells: DataFrame, suggestions: DataFrame) -> DataFrame:
-    """The cells with the suggested header in place of each renamed one."""
+    """The cells with the suggested header in place of each renamed one. Other rows stay."""
     kinds = (F.when(F.col("map_name") == name, kind) for name, (kind, _) in COLUMN_MAPS.items())
     renames = suggestions.select(
         F.coalesce(*kinds).alias("book_kind"), F.col("label").alias("cell_text"), "suggestion"
     ).dropna()
-    in_header = F.when(F.col("row_no") <= result_sheets.HEADER_ROWS, F.col("suggestion"))
+
+    def header_rows(kind: str, required: list[str]) -> DataFrame:
+        top = grid.of_kind(cells, kind).where(F.col("row_no") <= result_sheets.HEADER_ROWS)
+        header_row = F.max_by("row_no", _header_merit(F.lit(required)))
+        return grid.sheet_rows(top).groupBy(*SHEET).agg(header_row.alias("header_row"))
+
+    headers = union_sources(*(header_rows(*columns) for columns in COLUMN_MAPS.values()))
+    in_header = F.when(F.col("row_no") == F.col("header_row"), F.col("suggestion"))
     return (
         cells.join(renames, ["book_kind", "cell_text"], "left")
+        .join(headers, SHEET, "left")
         .withColumn("cell_text", F.coalesce(in_header, "cell_text"))
         .select(*cells.columns)
     )
 
 
+def _header_merit(required: Column) -> Column:
+    """Greatest for a sheet's header row: the first near the top with the most known headers."""
+    row_no, known = F.col("row_no"), F.size(F.array_intersect(F.map_values("cells"), required))
+    return F.when((row_no <= result_sheets.HEADER_ROWS) & (known > 0), F.struct(known, -row_no))
+
+
 def _described_result_rows(
     cells: DataFrame, category_maps: DataFrame, roster: DataFrame
 ) -> DataFrame:
@@ -106,8 +126,7 @@ def _column_traits(rows: DataFrame, map_name: str, roster_details: list[str]) ->
     """
     required = F.lit(COLUMN_MAPS[map_name][1])
     row_no, text, col_no = F.col("row_no"), F.col("text"), F.col("col_no")
-    known = F.size(F.array_intersect(F.map_values("cells"), required))
-    merit = F.when((row_no <= result_sheets.HEADER_ROWS) & (known > 0), F.struct(known, -row_no))
+    merit = _header_merit(required)
     headed = rows.withColumns(
         {
             "header": F.max_by(F.struct("row_no", "cells"), merit).over(grid.whole_sheet(rows)),

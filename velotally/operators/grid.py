@@ -5,7 +5,7 @@ those records meet in a per-sheet window, and a worksheet has at most 1,048,576
 task's share grows with the size of a race or of the archive.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -62,17 +62,24 @@ def _top_down(rows: DataFrame) -> WindowSpec:
     return Window.partitionBy(*sheet_key(rows)).orderBy("row_no")
 
 
-def promote_header(rows: DataFrame, is_header: Column, names: Sequence[str]) -> DataFrame:
+def promote_header(
+    rows: DataFrame,
+    is_header: Column,
+    names: Sequence[str],
+    aliases: Mapping[str, str] | None = None,
+) -> DataFrame:
     """Add one column per name, holding the text under that name in the sheet's own header.
 
-    The header is the first row that satisfies ``is_header``, and of two equal names the leftmost
-    counts. ``header_row`` is null on a sheet without a header, and ``missing_columns`` counts the
-    names that a sheet lacks.
+    The header is the first row that satisfies ``is_header``. ``aliases`` are other texts for the
+    names, and of two cells for one name the leftmost counts. ``header_row`` is null on a sheet
+    without a header, and ``missing_columns`` counts the names that a sheet lacks.
     """
     texts = F.col("cells")
 
     def column_of(name: str) -> Column:
-        return F.get(F.map_keys(texts), F.array_position(F.map_values(texts), name).cast("int") - 1)
+        spellings = [name, *(alias for alias, usual in (aliases or {}).items() if usual == name)]
+        places = (F.array_position(F.map_values(texts), text).cast("int") for text in spellings)
+        return F.array_min(F.array(*(F.get(F.map_keys(texts), place - 1) for place in places)))
 
     layout = F.struct("row_no", F.array(*map(column_of, names)).alias("columns"))
     columns = F.col("_header.columns")

@@ -100,10 +100,14 @@ def data_rows(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return rows.withColumn("bib", F.when(matches(text, rules.bib_pattern), text.try_cast("long")))
 
 
-def headed_rows(rows: DataFrame) -> DataFrame:
+def headed_rows(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Add one column per entry of ``RESULT_HEADERS``, under the sheet's own header text."""
-    is_header = (grid.cell(1) == HEADER_MARK) & F.col("row_no").between(1, HEADER_ROWS)
-    return grid.promote_header(rows, is_header, list(RESULT_HEADERS))
+    aliases = rules.result_headers
+    if unknown := set(aliases.values()) - set(RESULT_HEADERS):
+        raise ValueError(f"result_headers must stand for {list(RESULT_HEADERS)}, not {unknown}")
+    marks = [HEADER_MARK, *(alias for alias, usual in aliases.items() if usual == HEADER_MARK)]
+    is_header = grid.cell(1).isin(marks) & F.col("row_no").between(1, HEADER_ROWS)
+    return grid.promote_header(rows, is_header, list(RESULT_HEADERS), aliases)
 
 
 def read_result_sheets(
@@ -115,7 +119,7 @@ def read_result_sheets(
     :func:`stage_results` start from it.
     """
     marked = find_markers(result_rows(cells), category_maps)
-    rows = headed_rows(overlay_status(assign_sections(marked)))
+    rows = headed_rows(overlay_status(assign_sections(marked)), rules)
     context = ["row_no", "cells", "category", "status", "header_row", "missing_columns"]
     named = select_rename(rows, RESULT_HEADERS, keep=[*grid.sheet_key(rows), *context])
     return _diagnose(data_rows(named, rules).drop("cells"))

@@ -14,7 +14,7 @@ _RECORD = ["race_id", "export_id", "record_no", *roster_exports.EXPORT_FIELDS.va
 
 
 def _load(spark: SparkSession, archive: str, *formats: str) -> DataFrame:
-    exports = inbox.read_exports(spark, restore_inbox(spark, archive, "roster_files"))
+    exports = restore_inbox(spark, archive, "roster_files").exports
     store = scratch_store(spark)
     category_maps = read_table(spark, archive, "category_maps")
     rosters.ingest_roster(exports.where(F.col("file_format").isin(*formats)), category_maps, store)

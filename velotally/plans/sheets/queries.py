@@ -1,31 +1,36 @@
 """From workbooks to the stored results, schedule and placings."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from velotally.jobs import load, run
 from velotally.operators import placing_sheets, result_sheets, schedule_sheets
-from velotally.sources import inbox
+from velotally.rules import Rules
+from velotally.schemas import SHEET, STAGE
 from velotally.sources.archive import read_tables, restore_inbox
+from velotally.sources.inbox import MISPLACED
 from velotally.sources.store import scratch_store
 
 _CELL = ["sheet_idx", "sheet_name", "row_no", "col_no", "cell_text", "cell_kind"]
 _SHEET_INPUTS = ("sheet_cells", "race_stages", "category_maps")
+# What some timekeepers write instead of the usual headers.
+_OTHER_HEADERS = {"Platz": "Pos.", "Runden": "Anz.Rd."}
 
 
 def ingest_race_workbooks(spark: SparkSession, archive: str) -> DataFrame:
     """Load every race's workbooks, all or none, and show the outcome with control sums."""
-    folder = restore_inbox(spark, archive, "roster_files", "workbook_files")
+    inbox = restore_inbox(spark, archive, "roster_files", "workbook_files")
     store = scratch_store(spark)
     setup = run.Setup(*read_tables(spark, archive, "race_stages", "category_maps"))
-    run.run_races(setup, folder, store, run.LOAD_STEPS, run_id="load")
+    run.run_races(setup, inbox, store, run.LOAD_STEPS, run_id="load")
     return load.load_summary(store)
 
 
 def scan_workbook_cells(spark: SparkSession, archive: str) -> DataFrame:
     """Every cell of every readable upload, from a folder of xlsx files."""
-    uploads = inbox.read_uploads(spark, restore_inbox(spark, archive, "workbook_files"))
-    store = scratch_store(spark)
-    load.ingest_cells(uploads, store)
+    inbox, store = restore_inbox(spark, archive, "workbook_files"), scratch_store(spark)
+    store.replace_table(MISPLACED, inbox.misplaced)
+    load.ingest_cells(inbox.uploads, store)
     return store.read("workbook_cells").select("upload_id", *_CELL)
 
 
@@ -36,6 +41,25 @@ def ingest_results(spark: SparkSession, archive: str) -> DataFrame:
     return store.read("stage_results")
 
 
+def recover_rejected_sheets(spark: SparkSession, archive: str) -> DataFrame:
+    """What becomes of each quarantined timing sheet once two more headers are accepted."""
+    cells, race_stages, category_maps = read_tables(spark, archive, *_SHEET_INPUTS)
+    store = scratch_store(spark)
+    load.ingest_results(cells, race_stages, category_maps, store)
+    before = store.read("result_quarantine").withColumnRenamed("problem", "old_problem")
+    lenient = Rules(result_headers=_OTHER_HEADERS)
+    load.recover_sheets(cells, race_stages, category_maps, store, lenient)
+    after = store.read("result_quarantine").withColumnRenamed("problem", "new_problem")
+    sums = {"place_sum": "place", "laps": "laps", "time_us": "time_us"}
+    stored = (
+        store.read("stage_results")
+        .join(race_stages, STAGE)
+        .groupBy(*SHEET)
+        .agg(F.count("*").alias("result_rows"), *(F.sum(sums[name]).alias(name) for name in sums))
+    )
+    return before.join(after, SHEET, "left").join(stored, SHEET, "left").fillna(0)
+
+
 def ingest_schedule(spark: SparkSession, archive: str) -> DataFrame:
     """The scoring places loaded from all sound award matrices."""
     store = scratch_store(spark)

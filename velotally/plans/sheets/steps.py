@@ -13,9 +13,8 @@ from velotally.operators import (
     roster,
     schedule_sheets,
 )
-from velotally.parallel import over_all_tasks
 from velotally.schemas import FILE, SHEET, SHEET_CELLS
-from velotally.sources.archive import read_table, read_tables
+from velotally.sources.archive import read_table, read_tables, restore_inbox
 from velotally.sources.workbook_scan import read_workbooks
 
 _ROW = [*SHEET, "row_no"]
@@ -36,9 +35,9 @@ def _rider_rows(rows: DataFrame) -> DataFrame:
 
 
 def workbook_cell_scan(spark: SparkSession, archive: str) -> DataFrame:
-    """The cells of each file's newest upload, read straight from the archive."""
-    uploads = newest_files(read_table(spark, archive, "workbook_files"), FILE, UPLOAD_ORDER)
-    cells, _ = read_workbooks(over_all_tasks(uploads, "upload_id"))
+    """The cells of each file's newest upload. Superseded uploads are never opened."""
+    uploads = restore_inbox(spark, archive, "workbook_files").uploads
+    cells, _ = read_workbooks(newest_files(uploads, FILE, UPLOAD_ORDER))
     return cells.select(*SHEET_CELLS.names)
 
 

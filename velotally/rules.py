@@ -1,6 +1,7 @@
 """The scoring rules that an organiser may change."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 
 @dataclass(frozen=True)
@@ -17,6 +18,8 @@ class Rules:
             a missed stage simply adds no time.
         full_teams_only: Leave out teams that cannot fill their quota. By default they are ranked
             on the times that they have.
+        result_headers: Further headers that timing sheets may use, each with the usual one that it
+            stands for, such as ``{"Platz": "Pos."}``.
     """
 
     missing_time_s: int = 32400
@@ -25,6 +28,7 @@ class Rules:
     match_award_type: bool = False
     min_stages: int | None = None
     full_teams_only: bool = False
+    result_headers: Mapping[str, str] = field(default_factory=dict)
 
 
 DEFAULT_RULES = Rules()

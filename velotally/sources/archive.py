@@ -1,8 +1,11 @@
 """A folder of Parquet tables, read with declared schemas."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from velotally import schemas
+from velotally.parallel import side_by_side
 from velotally.race_data import SCORED_TABLES, RaceData
 from velotally.rules import DEFAULT_RULES, Rules
 from velotally.sources import inbox
@@ -11,10 +14,12 @@ from velotally.sources.scratch import scratch_folder
 TABLES = {
     "races": schemas.RACES,
     "race_stages": schemas.RACE_STAGES,
+    "stage_rules": schemas.STAGE_RULES,
     "category_maps": schemas.CATEGORY_MAPS,
     "team_quotas": schemas.TEAM_QUOTAS,
     "roster_files": schemas.ROSTER_FILES,
     "workbook_files": schemas.WORKBOOK_FILES,
+    "interim_uploads": schemas.WORKBOOK_FILES,
     "sheet_cells": schemas.SHEET_CELLS,
     "riders": schemas.RIDERS,
     "stage_results": schemas.STAGE_RESULTS,
@@ -39,10 +44,13 @@ def read_race_data(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULE
     return RaceData(*read_tables(spark, folder, *SCORED_TABLES), rules=rules)
 
 
-def restore_inbox(spark: SparkSession, folder: str, *names: str) -> str:
-    """Unpack ``roster_files``, ``workbook_files`` or both into a new inbox, and return it."""
-    restorers = {"roster_files": inbox.restore_exports, "workbook_files": inbox.restore_uploads}
+def restore_inbox(spark: SparkSession, folder: str, *names: str) -> inbox.Inbox:
+    """Unpack tables of roster exports or workbooks into a new inbox, with a subfolder for each."""
     location = scratch_folder(spark, "inbox")
-    for name in names:
-        restorers[name](read_table(spark, folder, name), location)
-    return location
+
+    def restore(name: str) -> None:
+        unpack = inbox.restore_exports if name == "roster_files" else inbox.restore_uploads
+        unpack(read_table(spark, folder, name), f"{location}/{name}")
+
+    side_by_side(spark, *(partial(restore, name) for name in names))
+    return inbox.Inbox(spark, location)

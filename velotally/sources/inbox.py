@@ -8,6 +8,8 @@ A file says by its location which race and kind it belongs to. ``kind`` is ``res
 
 A file dropped in by hand is dated by its modification time. In a stamped name, the characters
 that storage cannot take are percent-encoded. Spaces and umlauts need no encoding.
+
+A load works on the listing first, and opens only the files that it has chosen.
 """
 
 import warnings
@@ -15,20 +17,20 @@ import warnings
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velotally.schemas import ROSTER_FILES, WORKBOOK_FILES, conform
 from velotally.sources.files import Folder
-from velotally.sources.task_files import write_files
+from velotally.sources.scratch import materialize
+from velotally.sources.task_files import list_files, write_files
 
-BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
+# The table in which loads list the files that follow neither layout.
+MISPLACED = "misplaced_files"
 ROSTER_FORMATS = ("csv", "json")
 BATCH_BYTES = 64 << 30
 
+_BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
 _STAMPED = r"/(-?[0-9]+)_([^_/]*)_(-?[0-9]+)_(-?[0-9]+)(?:_|_/)([^/]*)\z"
 _BY_HAND = r"/(-?[0-9]+)/([^/]+)/([^/]+)\z"
 _ENCODED = "%/:\\*?[]{}+"
 _MAX_NAME_BYTES = 255
-# Spark does not see a file of zero length, so this stands in for the content of an empty one.
-_EMPTY = b"\0"
 
 # The columns that hold a file's kind, id and time.
 _UPLOAD = ("book_kind", "upload_id", "uploaded_at")
@@ -40,25 +42,35 @@ def stream_options(max_bytes: int) -> dict:
     return {"maxBytesPerTrigger": max_bytes, "maxFileAge": "36500d"}
 
 
-def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per workbook in a folder and its subfolders."""
-    return _as_uploads(_binary_files(spark, folder))
-
+class Inbox:
+    """The files that a folder and its subfolders hold now, each with its ``path``.
 
-def stream_uploads(spark: SparkSession, folder: str, max_bytes: int = BATCH_BYTES) -> DataFrame:
-    """The workbooks of a folder as they arrive. A new version of a file needs a stamped name."""
-    return _as_uploads(_binary_files(spark, folder, stream_options(max_bytes)))
+    Attributes:
+        uploads, exports: The workbooks and the roster exports, empty ones included.
+        misplaced: The files that follow neither layout.
+        races: The races that have any file.
+    """
 
+    def __init__(self, spark: SparkSession, folder: str):
+        files = materialize(_identify(list_files(spark, folder)))
+        placed = files.dropna(subset="race_id")
+        self.uploads = _as_uploads(placed)
+        self.exports = _renamed(placed.where(F.col("kind").isin(*ROSTER_FORMATS)), _EXPORT)
+        self.misplaced = files.where(F.col("race_id").isNull()).select("path", "length")
+        self.races = placed.select("race_id").distinct()
 
-def read_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per roster export in a folder and its subfolders, with its UTF-8 text."""
-    files = _identify(_binary_files(spark, folder), *_EXPORT)
-    return conform(files.where(F.col("file_format").isin(*ROSTER_FORMATS)), ROSTER_FILES)
 
+def stream_uploads(spark: SparkSession, folder: str, max_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The workbooks of a folder as they arrive, with their ``content``. Spark skips empty files.
 
-def races_of(spark: SparkSession, folder: str) -> DataFrame:
-    """The races that have any file in a folder. No file is opened."""
-    return _identify(_binary_files(spark, folder), *_UPLOAD).select("race_id").distinct()
+    A new version of a file needs a stamped name.
+    """
+    if Folder(spark, folder).garbles_names:
+        warnings.warn("file names with umlauts will be misread; start Spark with LANG=C.UTF-8")
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILES)
+    files = reader.options(**stream_options(max_bytes), recursiveFileLookup=True).load(str(folder))
+    identified = _identify(files.withColumnRenamed("modificationTime", "modified_at"))
+    return _as_uploads(identified.dropna(subset="race_id"))
 
 
 def restore_uploads(workbook_files: DataFrame, folder: str) -> None:
@@ -71,22 +83,17 @@ def restore_exports(roster_files: DataFrame, folder: str) -> None:
     _restore(roster_files, folder, *_EXPORT)
 
 
-def _binary_files(spark: SparkSession, folder: str, streaming: dict | None = None) -> DataFrame:
-    if Folder(spark, folder).garbles_names:
-        warnings.warn("file names with umlauts will be misread; start Spark with LANG=C.UTF-8")
-    reader = spark.readStream.options(**streaming) if streaming else spark.read
-    reader = reader.format("binaryFile").schema(BINARY_FILES).option("recursiveFileLookup", True)
-    return reader.load(str(folder))
+def _renamed(files: DataFrame, names: tuple[str, str, str]) -> DataFrame:
+    return files.withColumnsRenamed(dict(zip(("kind", "file_id", "moment"), names)))
 
 
 def _as_uploads(files: DataFrame) -> DataFrame:
-    uploads = _identify(files, *_UPLOAD).where(~F.col("book_kind").isin(*ROSTER_FORMATS))
-    return conform(uploads, WORKBOOK_FILES)
+    return _renamed(files.where(~F.col("kind").isin(*ROSTER_FORMATS)), _UPLOAD)
 
 
-def _identify(files: DataFrame, kind: str, file_id: str, moment: str) -> DataFrame:
-    """Read each file's details from its path. Files that follow neither layout are passed over."""
-    path, content = F.col("path"), F.col("content")
+def _identify(files: DataFrame) -> DataFrame:
+    """Read each file's details from its path. One that follows neither layout has no race."""
+    path = F.col("path")
 
     def stamp(group: int) -> Column:
         return F.regexp_extract(path, _STAMPED, group)
@@ -97,17 +104,17 @@ def _identify(files: DataFrame, kind: str, file_id: str, moment: str) -> DataFra
     def either(stamped: Column, plain: Column) -> Column:
         return F.when(path.rlike(_STAMPED), stamped).otherwise(plain)
 
-    decoded_name = F.try_url_decode(F.replace(stamp(5), F.lit("+"), F.lit("%2B")))
+    def decoded(text: Column) -> Column:
+        return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+
     return files.select(
         either(stamp(1), by_hand(1)).try_cast("long").alias("race_id"),
-        either(F.try_url_decode(stamp(2)), by_hand(2)).alias(kind),
-        either(stamp(3).try_cast("long"), F.xxhash64(path, "modificationTime")).alias(file_id),
-        either(
-            F.timestamp_micros(stamp(4).try_cast("long")), F.col("modificationTime")
-        ).alias(moment),
-        either(F.coalesce(decoded_name, stamp(5)), by_hand(3)).alias("file_name"),
-        F.when(content == _EMPTY, b"").otherwise(content).alias("content"),
-    ).where(F.col("race_id").isNotNull())
+        either(decoded(stamp(2)), by_hand(2)).alias("kind"),
+        either(stamp(3).try_cast("long"), F.xxhash64(path, "modified_at")).alias("file_id"),
+        either(F.timestamp_micros(stamp(4).try_cast("long")), F.col("modified_at")).alias("moment"),
+        either(decoded(stamp(5)), by_hand(3)).alias("file_name"),
+        "*",
+    ).drop("modified_at")
 
 
 def _encode(text: Column, characters: str) -> Column:
@@ -129,8 +136,4 @@ def _restore(files: DataFrame, folder: str, kind: str, file_id: str, moment: str
     name = F.when(F.octet_length(flat) <= _MAX_NAME_BYTES, flat).otherwise(
         F.concat_ws("_/", stamp, own_name)
     )
-    content = F.when(F.octet_length("content") == 0, _EMPTY).otherwise(
-        F.col("content").cast("binary")
-    )
-    named = files.select(name.alias("name"), content.alias("content"))
-    write_files(named, target.uri)
+    write_files(files.withColumn("name", name), target.uri)

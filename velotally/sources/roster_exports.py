@@ -1,15 +1,18 @@
 """Registration exports in CSV and JSON, parsed by Spark's own functions.
 
 A quoted CSV field may span lines and a JSON export is one array, so neither format can be split
-and the file is the unit of work. Each is cut into numbered records, because among repeated
-records the later one counts.
+when it is read. Each file is cut into numbered records, because among repeated records the later
+one counts. CSV records are then spread over the tasks to be parsed.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from velotally.functions.text import whole_number
 from velotally.operators.columns import select_rename, union_sources
+from velotally.sources.task_files import with_text
 
 # The fields of an export in CSV order, and the roster columns that they become.
 EXPORT_FIELDS = {
@@ -34,6 +37,8 @@ _RECORD = ", ".join(f"{name} string" for name in EXPORT_FIELDS)
 _CSV_FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,\n]*+'
 _CSV_RECORD = rf"(?!\z)({_CSV_FIELD}(?:,{_CSV_FIELD})*+)(?:\n|\z)"
 _CSV_HEADER = r"\A" + ",".join(f'(?:{name}|"{name}")' for name in EXPORT_FIELDS) + r"\r?(?:\n|\z)"
+# Spark's CSV parser takes U+FFFF for the end of its input, so it is escaped while being parsed.
+_ESCAPES = {"\ufffe": "\ufffe0", "\uffff": "\ufffe1"}
 
 
 def scan_exports(exports: DataFrame) -> DataFrame:
@@ -50,25 +55,28 @@ def roster_csv_scan(exports: DataFrame) -> DataFrame:
     files = _decoded(exports, "csv")
     problem = F.coalesce("problem", F.when(~F.col("text").rlike(_CSV_HEADER), "bad_header"))
     lines = F.regexp_extract_all("text", F.lit(_CSV_RECORD), 1)
-    records = _numbered(files.withColumn("problem", problem), lines)
+    records = _numbered(files.withColumn("problem", problem), lines).hint("rebalance")
 
     line = F.regexp_replace("record", r"\r\z", "")
     options = {"escape": '"', "columnNameOfCorruptRecord": "unparsed"}
-    # Spark's CSV parser takes the noncharacter U+FFFF for the end of its input.
-    parsable = (F.col("record_no") > 0) & (line != "") & ~line.contains("\uffff")
-    fields = F.when(parsable, F.from_csv(line, f"{_RECORD}, unparsed string", options))
+    parsable = (F.col("record_no") > 0) & (line != "")
+    hidden = _replaced(line, _ESCAPES.items())
+    fields = F.when(parsable, F.from_csv(hidden, f"{_RECORD}, unparsed string", options))
     malformed = (F.col("record_no") > 0) & (
         F.col("fields").isNull() | F.col("fields.unparsed").isNotNull()
     )
     parsed = records.withColumn("fields", fields).withColumn(
         "problem", F.coalesce("problem", F.when(malformed, "malformed_record"))
     )
-    return _typed(parsed)
+    restore = [(escaped, plain) for plain, escaped in reversed(_ESCAPES.items())]
+    texts = (name for name in EXPORT_FIELDS.values() if name not in NUMBER_COLUMNS)
+    return _typed(parsed).withColumns({name: _replaced(F.col(name), restore) for name in texts})
 
 
 def roster_json_scan(exports: DataFrame) -> DataFrame:
     """As :func:`roster_csv_scan`, for exports that must be one JSON array of objects."""
-    # On its own, Spark's parser would accept a bare object and ignore text after the array.
+    # On its own, Spark's parser would accept a bare object and ignore text after the array. Only a
+    # single value parses both as the member of an object and as the element of an array.
     wrapped = F.concat(F.lit('{"riders":'), "text", F.lit(',"complete":true}'))
     schema = f"riders array<struct<{_RECORD}>>, complete boolean, unparsed string"
     options = {
@@ -80,7 +88,7 @@ def roster_json_scan(exports: DataFrame) -> DataFrame:
     sound = (
         F.col("payload.complete")
         & F.col("payload.unparsed").isNull()
-        & F.btrim("text", F.lit(" \t\r\n")).endswith("]")
+        & (F.json_array_length(F.concat(F.lit("["), "text", F.lit("]"))) == 1)
         & F.forall(riders, lambda rider: rider.isNotNull())
     )
     files = (
@@ -107,8 +115,14 @@ def rejects(scanned: DataFrame) -> DataFrame:
     return scanned.where(F.col("problem").isNotNull()).select(*EXPORT, "record_no", "problem")
 
 
+def _replaced(text: Column, changes: Iterable[tuple[str, str]]) -> Column:
+    for old, new in changes:
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text
+
+
 def _decoded(exports: DataFrame, file_format: str) -> DataFrame:
-    return exports.where(F.col("file_format") == file_format).select(
+    return with_text(exports.where(F.col("file_format") == file_format)).select(
         *EXPORT,
         F.regexp_replace("content", "\\A\ufeff", "").alias("text"),
         F.when(~F.is_valid_utf8("content"), "not_utf8").alias("problem"),

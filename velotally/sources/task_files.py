@@ -1,56 +1,132 @@
-"""Writing files from inside tasks, for the formats that Spark has no writer for."""
+"""Listing, reading and writing whole files from inside tasks.
+
+Spark's own file source cannot do these jobs: it passes over empty files, it cannot read just the
+files that a query has chosen, and it cannot write xlsx.
+"""
 
 import sys
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
+
+from velotally.parallel import over_all_tasks
+from velotally.sources.files import Folder
 
 # Ship these functions with the tasks, so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_ENTRY = pa.schema(
+    {"path": pa.string(), "length": pa.int64(), "modified_at": pa.timestamp("us", "UTC")}
+)
+
+Batches = Iterator[pa.RecordBatch]
+
+
+class TaskFiles:
+    """Shared storage as a task sees it. Files are given by their full Hadoop locations."""
+
+    def __init__(self):
+        self._roots: dict[str, tuple[fs.FileSystem, str]] = {}
 
+    def _resolve(self, location: str) -> tuple[fs.FileSystem, str]:
+        scheme, path = location.split(":", 1)
+        host, _, path = path.removeprefix("//").partition("/")
+        root = f"{_ARROW_SCHEMES.get(scheme, scheme)}://{quote(host, safe=':@')}/"
+        if root not in self._roots:
+            self._roots[root] = fs.FileSystem.from_uri(root)
+        system, base = self._roots[root]
+        return system, f"{base.rstrip('/')}/{path}"
 
-class TaskFolder:
-    """A shared folder, given by its full Hadoop location, as a task sees it."""
+    def entries(self, folder: str, recursive: bool) -> Iterator[dict]:
+        """What a folder holds, without hidden names. A subfolder has no ``length``."""
+        system, path = self._resolve(folder)
+        for entry in system.get_file_info(fs.FileSelector(path, recursive=recursive)):
+            below = entry.path.removeprefix(path)
+            if "/." not in below:
+                yield {"path": folder + below, "length": entry.size, "modified_at": entry.mtime}
 
-    def __init__(self, location: str):
-        scheme, rest = location.split(":", 1)
-        uri = f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}"
-        self._fs, self._root = fs.FileSystem.from_uri(uri)
+    def read(self, location: str) -> bytes:
+        system, path = self._resolve(location)
+        with system.open_input_stream(path, compression=None) as stream:
+            return stream.readall()
 
     @contextmanager
-    def create(self, name: str) -> Iterator[pa.NativeFile]:
-        """Open a file that gets its name only when complete, so a task can safely run twice."""
-        target = f"{self._root}/{name}"
+    def create(self, location: str) -> Iterator[pa.NativeFile]:
+        """Open a file that takes its name only when complete, so a task can safely run twice."""
+        system, target = self._resolve(location)
         parent = target.rpartition("/")[0]
         draft = f"{parent}/.{uuid.uuid4().hex}.draft"
-        self._fs.create_dir(parent)
-        with self._fs.open_output_stream(draft, compression=None, buffer_size=1 << 16) as stream:
+        system.create_dir(parent)
+        with system.open_output_stream(draft, compression=None, buffer_size=1 << 16) as stream:
             yield stream
-        self._fs.move(draft, target)
+        system.move(draft, target)
+
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``path``, ``length`` and ``modified_at`` of every file below a folder. None is opened.
+
+    The folder's own entries are dealt out, so its subfolders are walked in parallel.
+    """
+
+    def descend(batches: Batches, recursive: bool) -> Batches:
+        files = TaskFiles()
+        for batch in batches:
+            yield batch.filter(batch["length"].is_valid()).cast(_ENTRY)
+            for path in batch["path"].filter(batch["length"].is_null()).to_pylist():
+                yield pa.RecordBatch.from_pylist(list(files.entries(path, recursive)), _ENTRY)
+
+    schema = from_arrow_schema(_ENTRY)
+    root = spark.range(1, numPartitions=1).select(
+        F.lit(Folder(spark, folder).uri).alias("path"),
+        *(F.lit(None).cast(field.dataType).alias(field.name) for field in schema.fields[1:]),
+    )
+    top = over_all_tasks(root.mapInArrow(partial(descend, recursive=False), schema), "path")
+    return top.mapInArrow(partial(descend, recursive=True), schema).dropna(subset="length")
+
+
+def contents(batch: pa.RecordBatch) -> Iterator[bytes]:
+    """The bytes of each file in a batch: its ``content``, or else what lies at its ``path``."""
+    if "content" in batch.schema.names:
+        return (content.as_py() for content in batch["content"])
+    return map(TaskFiles().read, batch["path"].to_pylist())
+
+
+def with_text(files: DataFrame) -> DataFrame:
+    """Add each listed file's text as ``content``, unless the rows already have it."""
+    if "content" in files.columns:
+        return files
+
+    def read(batches: Batches) -> Batches:
+        for batch in batches:
+            for index, content in enumerate(contents(batch)):
+                yield batch.slice(index, 1).append_column("content", pa.array([content]))
+
+    schema = StructType([*files.schema]).add("content", "binary")
+    loaded = over_all_tasks(files, "path").mapInArrow(read, schema)
+    return loaded.withColumn("content", F.col("content").cast("string"))
 
 
 def write_files(files: DataFrame, location: str) -> None:
     """Write one file per row, from the columns ``name`` and ``content``."""
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        folder = TaskFolder(location)
+    def write(batches: Batches) -> Batches:
+        target = TaskFiles()
         for batch in batches:
-            for name, content in zip(batch["name"], batch["content"]):
-                with folder.create(name.as_py()) as stream:
-                    stream.write(content.as_buffer())
+            for name, content in zip(batch["name"].to_pylist(), contents(batch)):
+                with target.create(f"{location}/{name}") as stream:
+                    stream.write(content)
             yield batch.select(["name"])
 
-    run_tasks(files.select("name", "content").mapInArrow(write, "name string"))
-
-
-def run_tasks(df: DataFrame) -> None:
-    """Evaluate a frame for what its tasks write."""
-    df.write.format("noop").mode("append").save()
+    named = files.select("name", F.col("content").cast("binary"))
+    named.mapInArrow(write, "name string").write.format("noop").mode("append").save()

@@ -9,7 +9,6 @@ import posixpath
 import re
 import sys
 import zipfile
-import zlib
 from collections.abc import Iterator, Sequence
 from datetime import datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
@@ -25,11 +24,15 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from velotally.operators.joins import attach
-from velotally.sources.scratch import fits_one_task, materialize
+from velotally.parallel import over_all_tasks
+from velotally.sources.scratch import materialize
+from velotally.sources.task_files import contents
 
 # Ship these functions with the tasks, so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+UPLOAD = ["upload_id", "race_id", "file_name", "book_kind", "uploaded_at"]
+
 _BATCH_CELLS = 50_000
 _BLOCK_BYTES = 1 << 16
 _SCANNED = pa.schema(
@@ -43,17 +46,6 @@ _SCANNED = pa.schema(
         "error": pa.string(),
     }
 )
-_DAMAGE = (
-    zipfile.BadZipFile,
-    zlib.error,
-    ElementTree.ParseError,
-    ArithmeticError,
-    EOFError,
-    LookupError,
-    OSError,
-    RuntimeError,
-    ValueError,
-)
 # The format's built-in number formats that show hours or seconds.
 _CLOCK_FORMAT_IDS = {18, 19, 20, 21, 22, 45, 46, 47}
 # Quoted text, escaped characters and bracketed colours or locales in a number format.
@@ -66,7 +58,8 @@ _MAX_POSITION = 2**31 - 1
 def workbook_cell_scan(files: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per cell with a value, beside the ``keep`` columns of its file.
 
-    Where a file turns out to be damaged, one row with an ``error`` follows the cells read so far.
+    A file comes with its ``content``, or is read from its ``path`` by the task that parses it.
+    Where one turns out to be damaged, a row with an ``error`` follows the cells read so far.
     :func:`read_workbooks` sorts those out.
     """
 
@@ -74,8 +67,8 @@ def workbook_cell_scan(files: DataFrame, keep: Sequence[str]) -> DataFrame:
         for batch in batches:
             found = (
                 (index, *cell)
-                for index, content in enumerate(batch["content"])
-                for cell in _cells_or_error(content.as_py())
+                for index, content in enumerate(contents(batch))
+                for cell in _cells_or_error(content)
             )
             while chunk := list(islice(found, _BATCH_CELLS)):
                 indexes, *columns = zip(*chunk)
@@ -83,26 +76,32 @@ def workbook_cell_scan(files: DataFrame, keep: Sequence[str]) -> DataFrame:
                 cells = [pa.array(values, kind) for values, kind in zip(columns, _SCANNED.types)]
                 yield pa.record_batch([*sources.columns, *cells], [*keep, *_SCANNED.names])
 
-    if fits_one_task(files):
-        # Handing a task to Python takes longer than parsing a few dozen small workbooks.
-        files = files.coalesce(files.sparkSession.sparkContext.defaultParallelism)
+    if "content" in files.columns:
+        sources = files.select(*keep, "content")
+    else:
+        sources = over_all_tasks(files.select(*dict.fromkeys([*keep, "path"])), "path")
     schema = StructType([*files.select(*keep).schema, *from_arrow_schema(_SCANNED)])
-    return files.select(*keep, "content").mapInArrow(scan, schema)
+    return sources.mapInArrow(scan, schema)
+
+
+def scan_uploads(uploads: DataFrame) -> DataFrame:
+    """:func:`workbook_cell_scan` with each upload's details."""
+    return workbook_cell_scan(uploads, UPLOAD)
 
 
 def read_workbooks(uploads: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Parse uploads once. Returns the cells of the readable ones, and the others with an error."""
-    upload = [name for name in uploads.columns if name != "content"]
-    scanned = materialize(workbook_cell_scan(uploads, upload))
-    unreadable = scanned.where(F.col("error").isNotNull()).select(*upload, "error")
+    scanned = materialize(scan_uploads(uploads))
+    unreadable = scanned.where(F.col("error").isNotNull()).select(*UPLOAD, "error")
     return attach(scanned, unreadable, ["upload_id"], "left_anti").drop("error"), unreadable
 
 
 def _cells_or_error(content: bytes) -> Iterator[tuple]:
+    """Each decompressor and parser has errors of its own, and none may stop the other files."""
     try:
         for cell in workbook_cells(content):
             yield *cell, None
-    except _DAMAGE as error:
+    except Exception as error:
         yield None, None, None, None, None, None, f"{type(error).__name__}: {error}"
 
 
