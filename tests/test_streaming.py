@@ -9,11 +9,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import worked_race
-from tests.support import assert_same, expected, frame, open_duckdb, rows_of
+from tests.support import assert_same, configured, expected, frame, open_duckdb, rows_of
 from tests.xlsx import workbook
 from velotally import schemas
 from velotally.sources import inbox
 from velotally.sources.archive import read_race_data, read_table
+from velotally.sources.store import Store
 from velotally.streaming import live_results, monitors, uploads
 from velotally.streaming.replay import stream_folder
 from velotally.streaming.sink import Upkeep
@@ -62,6 +63,35 @@ def test_shuffled_overlapping_deliveries(spark, awkward_archive, data, store, tm
     assert_same(store.read(table), expected(open_duckdb(awkward_archive), f"stream_{table}"))
 
 
+@pytest.mark.parametrize("keep", [monitors.keep_timing_sessions, monitors.keep_unconfirmed_results])
+def test_a_batch_reads_no_more_when_its_stage_has_a_tenfold_history(spark, tmp_path, keep):
+    def messages(first: int, end: int):
+        """Bursts of 100 messages, an hour apart."""
+        return spark.range(first, end, numPartitions=1).selectExpr(
+            "id AS msg_id",
+            "1L AS race_id",
+            "'A' AS stage",
+            "id % 100 AS bib",
+            "'confirmed' AS msg_type",
+            "timestamp_seconds(id DIV 100 * 3600 + id % 100) AS sent_at",
+        )
+
+    def bytes_read() -> int:
+        statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics()
+        return statistics.get("file").getLong("bytesRead")
+
+    def cost(history: int) -> int:
+        store = Store(spark, str(tmp_path / str(history)))
+        for batch_id, bounds in enumerate([(0, history), (history + 100, history + 110)]):
+            job, before = keep(messages(*bounds)), bytes_read()
+            job.apply(store, job.stream, batch_id)
+        return bytes_read() - before
+
+    counted = {"spark.sql.shuffle.partitions": "1", "parquet.hadoop.vectored.io.enabled": "false"}
+    with configured(spark, counted):
+        assert cost(200_000) < 1.2 * cost(20_000)
+
+
 class StopsAfterCommit(Upkeep):
     def apply(self, store, batch, batch_id):
         super().apply(store, batch, batch_id)
@@ -112,15 +142,13 @@ def test_only_a_newer_sound_upload_replaces_a_stage(spark, store, tmp_path):
             frame(spark, schemas.WORKBOOK_FILES, "upload_id uploaded_at content", *rows, **details),
             folder,
         )
-        uploads.keep_stage_results(
-            inbox.stream_uploads(spark, folder), stages, maps
-        ).start(store).awaitTermination()
+        uploads.keep_stage_results(folder, stages, maps).start(store).awaitTermination()
         return rows_of(uploads.upload_summary(store), "upload_id result_rows non_finishers")
 
-    # The unreadable upload is made up for the test.
+    # The unreadable uploads are made up for the test.
     assert deliver((2, workbook(sheet)), (9, b"no workbook")) == [(2, 7, 1)]
     assert deliver((1, workbook(sheet[:6])), (8, workbook(sheet, []))) == [(2, 7, 1)]
-    assert deliver((3, workbook(sheet[:4]))) == [(3, 0, 0)]
+    assert deliver((3, workbook(sheet[:4])), (7, b"")) == [(3, 0, 0)]
     assert rows_of(store.read("upload_quarantine"), "upload_id problem") == [
-        (8, "no_heading"), (9, "unreadable")
+        (7, "unreadable"), (8, "no_heading"), (9, "unreadable")
     ]

@@ -14,6 +14,8 @@ _DEFAULTS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Workbooks are a few kilobytes each. At the default of 4 MB a task would get only 32 of them.
     "spark.sql.files.openCostInBytes": "256k",
+    # Unlike the default type, this one has the statistics by which a scan skips pages.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Iterations and stream batches repeat their plans, so keep the code compiled for them.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",

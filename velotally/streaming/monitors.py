@@ -1,4 +1,8 @@
-"""Watching the finish line: an archive of the feed, its activity, and alerts for officials."""
+"""Watching the finish line: an archive of the feed, its activity, and alerts for officials.
+
+A batch reads back only its own races, and of their messages only those sent around the same time.
+Times are kept as ``sent_us``, because Parquet has the statistics to skip pages by a plain number.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -6,13 +10,15 @@ from pyspark.sql import functions as F
 from velotally.functions.arithmetic import floor_div
 from velotally.functions.durations import MINUTE_US, period_no, utc_date
 from velotally.operators.feed import SEND_ORDER, WITHDRAWN
-from velotally.operators.joins import RowFilter, attach, races_in
+from velotally.operators.joins import attach, covering_ranges, races_in
 from velotally.operators.roster import flag_registered
 from velotally.parallel import over_all_tasks
 from velotally.schemas import RACE, RESULT, RIDER, STAGE
+from velotally.sources.scratch import materialize, measured
 from velotally.sources.store import Commit
 from velotally.streaming.sink import Upkeep
 
+MESSAGE = ["race_id", "msg_id"]
 LATE_US = 10 * MINUTE_US
 PERIOD_US = 10 * MINUTE_US
 SILENCE_US = 15 * MINUTE_US
@@ -26,15 +32,32 @@ def _delay_us() -> Column:
     return F.unix_micros("received_at") - F.unix_micros("sent_at")
 
 
-def _append_unseen(messages: DataFrame, commit: Commit, table: str, narrow: RowFilter) -> DataFrame:
+def _sent_us() -> Column:
+    return F.unix_micros("sent_at").alias("sent_us")
+
+
+def _append_unseen(messages: DataFrame, commit: Commit, table: str) -> DataFrame:
     """Store, and return, the distinct messages that a table does not hold yet.
 
-    A redelivery is an exact copy, so only the races of the batch need to be searched.
+    A redelivery is an exact copy, so only the times of the batch need to be searched.
     """
-    seen = narrow(commit.read(table, like=messages))
+    seen = commit.read(table, like=messages).where(covering_ranges(messages, "sent_us"))
     return commit.append(table, messages.distinct().join(seen, "msg_id", "left_anti"))
 
 
+def _within(messages: DataFrame, spans: DataFrame, keys: list[str]) -> DataFrame:
+    """The messages that lie between the ``from_us`` and ``to_us`` of their keys' span."""
+    spans, reach = measured(spans, start=F.min("from_us"), end=F.max("to_us"))
+    sent_us = F.col("sent_us")
+    nearby = messages.where(sent_us.between(reach["start"], reach["end"]))
+    return attach(nearby, spans, keys).where(sent_us.between(F.col("from_us"), F.col("to_us")))
+
+
+def _spans(messages: DataFrame, keys: list[str], margin_us: int) -> DataFrame:
+    first, last = F.min("sent_us") - margin_us, F.max("sent_us") + margin_us
+    return messages.groupBy(*keys).agg(first.alias("from_us"), last.alias("to_us"))
+
+
 def keep_feed_archive(feed: DataFrame) -> Upkeep:
     """Keep ``feed_archive``: every message once, with its delay, partitioned by day."""
     messages = feed.select(
@@ -49,9 +72,7 @@ def keep_feed_archive(feed: DataFrame) -> Upkeep:
     )
 
     def fold(batch: DataFrame, commit: Commit) -> None:
-        new_ids = _append_unseen(
-            batch.select("msg_id", *RACE), commit, "archived_ids", races_in(batch)
-        )
+        new_ids = _append_unseen(batch.select("msg_id", *RACE, _sent_us()), commit, "archived_ids")
         unseen = batch.distinct().join(new_ids, "msg_id", "left_semi")
         # A quiet day becomes one file, and a busy one is split by ranges of ids.
         files = over_all_tasks(unseen, "sent_date", floor_div(F.col("msg_id"), IDS_PER_FILE))
@@ -76,11 +97,12 @@ def keep_feed_activity(feed: DataFrame) -> Upkeep:
         ).alias("period_start"),
         *(counted.cast("long").alias(name) for name, counted in counts.items()),
         _delay_us().alias("max_delay_us"),
+        _sent_us(),
     )
 
     def fold(batch: DataFrame, commit: Commit) -> None:
-        touched = races_in(batch)
-        added = _append_unseen(batch, commit, "feed_activity_messages", touched).drop("msg_id")
+        added = _append_unseen(batch, commit, "feed_activity_messages").drop("msg_id", "sent_us")
+        touched = races_in(added)
         before = touched(commit.read("feed_activity", like=added)).join(
             added.select(*period).distinct(), period, "left_semi"
         )
@@ -127,17 +149,31 @@ def timing_sessions(messages: DataFrame) -> DataFrame:
 
 
 def keep_timing_sessions(feed: DataFrame) -> Upkeep:
-    """Keep ``timing_sessions``. A late message may extend a session or unite two."""
+    """Keep ``timing_sessions``. A late message may extend a session or unite two.
+
+    Only the sessions within a silence's length of a stage's new messages are worked out again.
+    """
+    first_us, last_us = F.unix_micros("first_at"), F.unix_micros("last_at")
 
     def fold(batch: DataFrame, commit: Commit) -> None:
-        touched = races_in(batch)
-        stages = (
-            _append_unseen(batch, commit, "session_messages", touched).select(*STAGE).distinct()
+        added = _append_unseen(batch, commit, "session_messages")
+        touched = races_in(added)
+        reach, earliest = measured(_spans(added, STAGE, SILENCE_US), us=F.min("from_us"))
+        reached = (
+            touched(commit.read("timing_sessions", like=timing_sessions(added)))
+            .where(F.col("last_at") >= F.timestamp_micros(F.lit(earliest["us"]).cast("long")))
+            .join(reach, STAGE)
+            .where((first_us <= F.col("to_us")) & (last_us >= F.col("from_us")))
         )
-        messages = attach(touched(commit.read("session_messages")), stages, STAGE, "left_semi")
-        commit.upsert("timing_sessions", timing_sessions(messages), STAGE)
+        spans = (
+            reach.union(reached.select(*STAGE, first_us, last_us))
+            .groupBy(*STAGE)
+            .agg(F.min("from_us").alias("from_us"), F.max("to_us").alias("to_us"))
+        )
+        sessions = timing_sessions(_within(touched(commit.read("session_messages")), spans, STAGE))
+        commit.replace("timing_sessions", sessions, reached.select(*STAGE, "first_at"))
 
-    return Upkeep("timing_sessions", feed.select("msg_id", *RESULT, "sent_at"), fold)
+    return Upkeep("timing_sessions", feed.select("msg_id", *RESULT, "sent_at", _sent_us()), fold)
 
 
 def unconfirmed_results(messages: DataFrame) -> DataFrame:
@@ -171,14 +207,17 @@ def keep_unconfirmed_results(feed: DataFrame) -> Upkeep:
     """Keep ``unconfirmed_results``. A row is overdue once its ``due_at`` has passed."""
 
     def fold(batch: DataFrame, commit: Commit) -> None:
-        touched = races_in(batch)
-        results = _append_unseen(batch, commit, "jury_messages", touched).select(*RESULT).distinct()
-        messages = attach(touched(commit.read("jury_messages")), results, RESULT, "left_semi")
-        commit.replace("unconfirmed_results", unconfirmed_results(messages), results)
-
-    return Upkeep(
-        "unconfirmed_results", feed.select("msg_id", *RESULT, "msg_type", "sent_at"), fold
-    )
+        added = _append_unseen(batch, commit, "jury_messages")
+        # New messages bear on those of the half hour before them, and are judged by the next.
+        spans = _spans(added, RESULT, ANSWER_US)
+        known = commit.read("jury_messages").transform(races_in(added))
+        messages = materialize(_within(known, spans, RESULT))
+        judged = messages.where(F.col("sent_us") <= F.col("to_us") - ANSWER_US).select(*MESSAGE)
+        still_open = unconfirmed_results(messages).join(judged, "msg_id", "left_semi")
+        commit.replace("unconfirmed_results", still_open, judged)
+
+    messages = feed.select("msg_id", *RESULT, "msg_type", "sent_at", _sent_us())
+    return Upkeep("unconfirmed_results", messages, fold)
 
 
 def keep_roster_alerts(feed: DataFrame, roster: DataFrame) -> Upkeep:

@@ -46,13 +46,13 @@ def replay_table(
 
 
 def replay_uploads(
-    uploads: DataFrame, job: Job, store: Store, deliveries: int = DELIVERIES
+    uploads: DataFrame, job: Callable[[str], Upkeep], store: Store, deliveries: int = DELIVERIES
 ) -> None:
-    """As :func:`replay_table`, for archived workbooks. They arrive as files, in order of id."""
+    """As :func:`replay_table`, for a job that watches a folder. Workbooks arrive in order of id."""
     spark = uploads.sparkSession
     folder = scratch_folder(spark, "replay")
     delivery_no = _delivery_no(uploads, F.col("upload_id"), deliveries)
-    upkeep = job(inbox.stream_uploads(spark, folder))
+    upkeep = job(folder)
     for number in range(deliveries):
         inbox.restore_uploads(uploads.where(delivery_no == number), folder)
         upkeep.start(store).awaitTermination()

@@ -9,6 +9,7 @@ from velotally.operators import result_sheets
 from velotally.operators.columns import union_sources
 from velotally.rules import DEFAULT_RULES, Rules
 from velotally.schemas import FILE, STAGE
+from velotally.sources.inbox import MISPLACED, Inbox, stream_uploads
 from velotally.sources.scratch import materialize
 from velotally.sources.store import Commit, Store
 from velotally.sources.workbook_scan import read_workbooks
@@ -16,7 +17,7 @@ from velotally.streaming.sink import Upkeep
 
 
 def keep_stage_results(
-    uploads: DataFrame,
+    folder: str,
     race_stages: DataFrame,
     category_maps: DataFrame,
     rules: Rules = DEFAULT_RULES,
@@ -24,17 +25,22 @@ def keep_stage_results(
     """Keep each stage's rows in ``stage_results`` in step with its newest sound upload.
 
     ``uploads_in_force`` says which upload that is, so an older one that arrives late changes
-    nothing. Unreadable uploads and those with a faulty sheet go to ``upload_quarantine``.
+    nothing. Unreadable uploads and those with a faulty sheet go to ``upload_quarantine``. Spark's
+    stream passes over empty and misplaced files, so each batch finds those in a listing.
     """
+    spark, is_results = race_stages.sparkSession, F.col("book_kind") == "results"
 
     def fold(batch: DataFrame, commit: Commit) -> None:
         cells, unreadable = read_workbooks(batch)
         rows = materialize(result_sheets.read_result_sheets(cells, category_maps, rules))
-        damaged = unreadable.select(
+        inbox = Inbox(spark, folder)
+        commit.overwrite(MISPLACED, inbox.misplaced)
+        empty = inbox.uploads.where(is_results & (F.col("length") == 0))
+        damaged = union_sources(unreadable, empty.withColumn("error", F.lit("empty file"))).select(
             *FILE, "upload_id", F.lit("unreadable").alias("problem"), "error"
         )
-        faulty = result_sheets.faulty_sheets(rows, race_stages)
-        rejected = commit.append("upload_quarantine", union_sources(damaged, faulty))
+        found = union_sources(damaged, result_sheets.faulty_sheets(rows, race_stages))
+        rejected = commit.upsert("upload_quarantine", found, ["upload_id"])
 
         sound = (
             cells.select(*FILE, *UPLOAD_ORDER).distinct().join(rejected, "upload_id", "left_anti")
@@ -52,7 +58,7 @@ def keep_stage_results(
         )
         commit.replace("stage_results", results, winners.select(*STAGE))
 
-    return Upkeep("stage_results", uploads.where(F.col("book_kind") == "results"), fold)
+    return Upkeep("stage_results", stream_uploads(spark, folder).where(is_results), fold)
 
 
 def upload_summary(store: Store) -> DataFrame:
