@@ -1,5 +1,6 @@
 """A race official's day at the command line."""
 
+import os
 from datetime import UTC, datetime
 
 import pytest
@@ -12,6 +13,7 @@ from velotally.jobs import reports, run
 from velotally.schemas import RESULT_FEED
 from velotally.settings import Settings
 from velotally.sources.store import Store
+from velotally.sources.workbook_scan import workbook_cells
 
 
 class Desk:
@@ -29,6 +31,12 @@ class Desk:
             [*map(str, words), "--settings", str(self.settings), "--output", str(self.output)]
         )
 
+    def title_and_leader(self, report: str) -> tuple[str, str]:
+        """Cells A1 and B4 of the first sheet of race 1's workbook, found by its path alone."""
+        cells = workbook_cells((self.output / f"1/{report}.xlsx").read_bytes())
+        texts = {(tab, row_no, col_no): text for tab, _, row_no, col_no, text, _ in cells}
+        return texts[1, 1, 1], texts[1, 4, 2]
+
 
 @pytest.fixture(scope="module")
 def desk(spark, tmp_path_factory):
@@ -58,9 +66,11 @@ def test_rejected_races_are_listed_and_keep_their_rows(desk, tmp_path, capsys):
     (tmp_path / "2/schedule/plan.xlsx").write_bytes(b"cut off")
     (tmp_path / "3/schedule").rename(tmp_path / "3/notes")
     (tmp_path / "4/csv/riders.csv").write_text("a;b")
+    (tmp_path / "stray.xlsx").touch()
 
     assert desk("load", "--input", tmp_path) == cli.SOME_REJECTED
-    assert "bad_title" in capsys.readouterr().out
+    printed = capsys.readouterr().out
+    assert "bad_title" in printed and "misplaced_files: 1 rows, stored under" in printed
     outcomes = [(1, "invalid"), (2, "unreadable"), (3, "missing_file"), (4, "no_roster")]
     assert rows_of(desk.store.read("load_outcomes")) == outcomes
     assert rows_of(desk.store.read("stage_results"), "race_id") == [(1,)] * len(worked_race.RIDES)
@@ -88,8 +98,45 @@ def test_sql_backfill_and_ready_made_queries(desk, awkward_archive):
     assert not desk.store.read("roster_conflicts").isEmpty()
 
 
-def test_a_second_database_copy_replaces_the_first(desk, awkward_archive):
+def test_a_second_database_copy_replaces_the_first_and_can_be_ranked(
+    spark, desk, awkward_archive, tmp_path
+):
     assert desk("copy-to-database", "--archive", awkward_archive) == desk("copy-to-database") == 0
+    elsewhere = Desk(spark, tmp_path)
+    assert elsewhere("report", "--from-database") == 0
+    assert elsewhere.title_and_leader("individual") == ("Elite", "7")
+
+    edited = worked_race.race_data(spark).results.where("bib < 7").replace("Elite", "Renamed")
+    Settings.read(desk.settings).open_database().replace_table("stage_results", edited)
+    assert elsewhere("report", "--from-database") == 0
+    assert elsewhere.title_and_leader("individual") == ("Renamed", "5")
+
+
+def test_a_four_stage_race_with_its_own_headers_ranks_after_two(spark, tmp_path):
+    desk = Desk(spark, tmp_path)
+    later = "".join(f'{{ stage = "{stage}", file_name = "{stage}.xlsx" }},' for stage in "CD")
+    headers = '[rules.result_headers]\nPlatz = "Pos."\n'
+    settings = headers + worked_race.SETTINGS.replace("stages = [", f"stages = [{later}")
+    desk.settings.write_text(settings, encoding="utf-8")
+    title, stages, *awards = worked_race.MATRIX
+    matrix = [title, [*stages, None, None, None, "C", None, "D"], *awards]
+    (desk.inbox / "1/schedule/plan.xlsx").write_bytes(workbook(matrix))
+    second_stage = worked_race.timing_sheet("B")
+    second_stage[2][0] = second_stage[4][2] = "Platz"
+    (desk.inbox / "1/results/Ziel B ü.xlsx").write_bytes(workbook(second_stage))
+    # This upload's damage is made up for the test.
+    (desk.inbox / "1/results/C.xlsx").write_bytes(b"cut off")
+    for path in desk.inbox.rglob("*.*"):
+        day = {"Ziel B ü.xlsx": 2, "C.xlsx": 3}.get(path.name, 1)
+        os.utime(path, (0, datetime(2024, 6, day, tzinfo=UTC).timestamp()))
+
+    assert desk("interim", "--input", desk.inbox) == cli.SOME_REJECTED
+    leaders = desk.store.read("interim_standings").where("report = 'individual' AND pos = 1")
+    assert rows_of(leaders, "stages_ridden stages_pending entrant") == [(1, 3, "1"), (2, 2, "7")]
+    assert rows_of(desk.store.read("rejected_runs"), "outcome") == [("unreadable",)]
+    assert desk.title_and_leader("team") == ("Elite", "Beta")
+    names = rows_of(desk.store.read("stage_results"), "last_name")
+    assert len(names) == len(worked_race.RIDES) and ("Platz",) in names
 
 
 def test_a_load_without_settings_is_refused(desk):

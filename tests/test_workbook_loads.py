@@ -8,8 +8,12 @@ from tests.xlsx import cells_by_pattern
 from velotally import schemas
 from velotally.plans.definitions import definition
 from velotally.plans.live.queries import stream_workbook_uploads
-from velotally.plans.publishing.queries import workbooks_to_standings
-from velotally.plans.sheets.queries import ingest_race_workbooks, scan_workbook_cells
+from velotally.plans.publishing.queries import interim_race_load, workbooks_to_standings
+from velotally.plans.sheets.queries import (
+    ingest_race_workbooks,
+    recover_rejected_sheets,
+    scan_workbook_cells,
+)
 from velotally.plans.sheets.steps import workbook_cell_scan
 
 NEWEST = """QUALIFY row_number() OVER (
@@ -23,8 +27,11 @@ LOADS = {
 
 @pytest.fixture
 def database(archive):
-    """DuckDB with the cells of every upload, and the newest uploads standing in for sheet_cells."""
-    database = open_duckdb(archive)
+    return with_cells(open_duckdb(archive))
+
+
+def with_cells(database):
+    """Add the cells of every upload, and let the newest uploads stand in for sheet_cells."""
     schema = StructType([schemas.WORKBOOK_FILES["upload_id"], *schemas.SHEET_CELLS[3:]])
     uploads = database.sql("SELECT upload_id, content FROM workbook_files").fetchall()
     cells = [
@@ -47,7 +54,8 @@ def stand_in(database, table: str, query: str) -> None:
     database.register(table, rows)
 
 
-def load_in_sql(database) -> None:
+def load_in_sql(database, still_on: bool = False) -> None:
+    lacks, join = ("NOT IN", "SEMI") if still_on else ("IN", "ANTI")
     stand_in(database, "riders", definition("ingest_roster_csv"))
     stand_in(
         database,
@@ -55,9 +63,9 @@ def load_in_sql(database) -> None:
         f"""
         SELECT race_id, CASE
             WHEN bool_or(upload_id NOT IN (SELECT upload_id FROM upload_cells)) THEN 'unreadable'
-            WHEN NOT list_has_all(list(book_kind), ['schedule', 'placings']) OR race_id IN (
+            WHEN NOT list_has_all(list(book_kind), ['schedule', 'placings']) OR race_id {lacks} (
                 SELECT race_id FROM race_stages
-                ANTI JOIN (FROM used WHERE book_kind = 'results') USING (race_id, file_name)
+                {join} JOIN (FROM used WHERE book_kind = 'results') USING (race_id, file_name)
             ) THEN 'missing_file'
             WHEN race_id NOT IN (SELECT race_id FROM riders) THEN 'no_roster'
             WHEN race_id IN (SELECT race_id FROM ({definition("validate_result_sheets")}))
@@ -109,6 +117,65 @@ def test_from_files_to_standings(spark, archive, database):
     )
 
 
+def test_each_day_ranks_what_had_arrived_by_then(spark, archive):
+    database = open_duckdb(archive)
+    database.execute(
+        """
+        CREATE TABLE uploads AS FROM workbook_files UNION ALL BY NAME FROM interim_uploads;
+        CREATE TABLE runs AS SELECT *, row_number() OVER () AS run FROM (
+            SELECT DISTINCT race_id, make_timestamp(epoch_us(uploaded_at))::DATE AS run_day
+            FROM uploads SEMI JOIN races USING (race_id))
+        """
+    )
+    by_then = "make_timestamp(epoch_us({}))::DATE <= run_day".format
+    for table, source, condition in [
+        ("workbook_files", "uploads", by_then("uploaded_at")),
+        ("roster_files", "roster_files", by_then("exported_at")),
+        ("race_stages", "race_stages", "true"),
+        ("races", "races", "true"),
+    ]:
+        own_id = {"workbook_files": "upload_id", "roster_files": "export_id"}.get(table)
+        changes = "run AS race_id" + (f", {own_id} * 1000 + run AS {own_id}" if own_id else "")
+        seen = f"{source} t JOIN runs USING (race_id) WHERE {condition}"
+        stand_in(database, table, f"SELECT t.* REPLACE ({changes}) FROM {seen}")
+    load_in_sql(with_cells(database), still_on=True)
+    wanted = database.sql(
+        f"""
+        SELECT runs.race_id, run_day, stages_ridden, stages_pending, lines.* EXCLUDE (race_id)
+        FROM runs JOIN ({definition("publish_standings_workbooks")}) lines ON lines.race_id = run
+        JOIN (
+            SELECT race_id AS run, count(upload_id) AS stages_ridden,
+                   count(*) - count(upload_id) AS stages_pending
+            FROM race_stages
+            LEFT JOIN (FROM used WHERE book_kind = 'results') USING (race_id, file_name)
+            GROUP BY ALL
+        ) USING (run)
+        """
+    ).to_arrow_table()
+    assert {0, 1} <= set(wanted["stages_pending"].to_pylist())
+    assert_same(interim_race_load(spark, archive), wanted)
+
+
+def test_recovered_sheets_load_as_if_they_had_had_the_usual_headers(spark, archive):
+    database, sheet = open_duckdb(archive), "race_id, file_name, sheet_idx"
+    stand_in(database, "quarantined", definition("validate_result_sheets"))
+    usual = "coalesce(MAP {'Platz': 'Pos.', 'Runden': 'Anz.Rd.'}[cell_text], cell_text)"
+    stand_in(database, "sheet_cells", f"SELECT * REPLACE ({usual} AS cell_text) FROM sheet_cells")
+    wanted = database.sql(
+        f"""
+        SELECT {sheet}, quarantined.problem AS old_problem, still.problem AS new_problem,
+               count(bib) AS result_rows, coalesce(sum(place), 0)::BIGINT AS place_sum,
+               coalesce(sum(laps), 0)::BIGINT AS laps, coalesce(sum(time_us), 0)::BIGINT AS time_us
+        FROM quarantined LEFT JOIN ({definition("validate_result_sheets")}) still USING ({sheet})
+        LEFT JOIN (FROM ({definition("ingest_results")}) JOIN race_stages USING (race_id, stage))
+            USING ({sheet})
+        GROUP BY ALL
+        """
+    ).to_arrow_table()
+    assert 0 < wanted["new_problem"].null_count < wanted.num_rows
+    assert_same(recover_rejected_sheets(spark, archive), wanted)
+
+
 def test_each_stage_follows_its_newest_sound_upload(spark, archive, database):
     # With its id in the place of the race's, SQL checks and loads every upload on its own.
     database.execute("CREATE TABLE calendar AS FROM race_stages")

@@ -2,6 +2,7 @@
 
 import re
 import zipfile
+from pathlib import Path
 from xml.etree import ElementTree
 
 import pytest
@@ -10,7 +11,16 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests import worked_race
-from tests.support import frame, rows_of, sheet_cells, table_frame
+from tests.support import (
+    NO_BROADCASTS,
+    configured,
+    frame,
+    plan_of,
+    rows_of,
+    sheet_cells,
+    shuffled_columns,
+    table_frame,
+)
 from tests.xlsx import package, workbook
 from velotally import schemas
 from velotally.jobs import load, reports
@@ -20,6 +30,7 @@ from velotally.operators.standings import individual_standings
 from velotally.sources.workbook_export import (
     Layout,
     Margins,
+    packed_tabs,
     read_exported,
     tab_name,
     workbook_export,
@@ -115,14 +126,15 @@ def test_a_long_ranking_continues_on_further_sheets(spark, tmp_path):
     layout = Layout(
         "list", ["title"], {"pos": "Pos.", "who": "Name"}, margins=Margins(top=1.6), sheet_rows=7
     )
-    workbook_export(rows.repartition(3), layout, str(tmp_path))
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        files = workbook_export([(layout, rows.repartition(3))], str(tmp_path))
 
-    back = read_exported(spark, str(tmp_path)).select("sheet_idx", "row_no", "title", cell(2))
+    back = read_exported(files, str(tmp_path)).select("sheet_idx", "row_no", "title", cell(2))
     assert rows_of(back) == [
         (at // 4 + 1, at % 4 + 4, title, name) for at, name in enumerate(names)
     ]
-    assert [path.name for path in tmp_path.iterdir()] == ["7_list.xlsx"]
-    with zipfile.ZipFile(tmp_path / "7_list.xlsx") as written:
+    assert [path.name for path in tmp_path.glob("7/*")] == ["list.xlsx"]
+    with zipfile.ZipFile(tmp_path / "7/list.xlsx") as written:
         parts = {name: ElementTree.fromstring(written.read(name)) for name in written.namelist()}
     declared = {entry.get("PartName") for entry in parts["[Content_Types].xml"]}
     assert (
@@ -134,15 +146,38 @@ def test_a_long_ranking_continues_on_further_sheets(spark, tmp_path):
     assert first_sheet.find("{*}pageMargins").get("top") == "1.6"
 
 
+def test_thirty_columns_and_a_very_long_name_are_written_whole(spark, tmp_path):
+    texts = {f"c{number}": "x" * 10 * number for number in range(1, 31)}
+    rows = spark.sql("SELECT 1L AS race_id, 'Wide' AS title, 1 AS pos").withColumns(
+        {name: F.lit(text) for name, text in texts.items()}
+    )
+    layout = Layout("wide", ["title"], dict(zip(texts, texts)))
+    back = read_exported(workbook_export([(layout, rows)], str(tmp_path)), str(tmp_path))
+    assert back.first().cells == dict(enumerate(texts.values(), start=1))
+    with zipfile.ZipFile(tmp_path / "1/wide.xlsx") as written:
+        sheet = ElementTree.fromstring(written.read("xl/worksheets/sheet1.xml"))
+    assert sheet.findall("{*}cols/{*}col")[-1].get("width") == "304"
+    assert sheet.findall("{*}sheetData/{*}row")[1][-1].get("r") == "AD3"
+
+
+def test_rows_are_rendered_only_after_their_one_shuffle(spark, store):
+    ranked = individual_standings(worked_race.race_data(spark)).withColumn("title", F.lit("Elite"))
+    with configured(spark, NO_BROADCASTS):
+        tabs = packed_tabs(store.replace_table("ranked", ranked), reports.REPORTS["individual"])
+        shuffles = shuffled_columns(tabs)
+    assert sum("last_name" in columns for columns in shuffles) == 1
+    assert not any("xml" in columns for columns in shuffles)
+
+
 def test_a_filled_template_loads_as_the_schedule_it_came_from(spark, store):
     stages = frame(spark, schemas.RACE_STAGES, "stage", ("A",), ("B",), race_id=1)
     maps = frame(
         spark, schemas.CATEGORY_MAPS, "map_name label category", ("schedule", "Elite race", "Elite")
     )
     matrix = table_frame(spark, "sheet_cells", sheet_cells("schedule", worked_race.MATRIX))
-    files = spark.read.format("binaryFile").load(
-        reports.publish_templates(matrix, stages, maps, store)
-    )
+    reports.publish_templates(matrix, stages, maps.replace("Elite", "Old name"), store)
+    folder = reports.publish_templates(matrix, stages, maps, store)
+    files = spark.read.format("binaryFile").load(f"{folder}/1")
 
     cells = workbook_cell_scan(files.withColumnRenamed("path", "file_name"), ["file_name"])
     blank = cells.withColumns({"race_id": F.lit(1), "book_kind": F.lit("placings")})
@@ -161,6 +196,9 @@ def test_a_new_edition_replaces_only_its_races_and_only_when_complete(spark, sto
         reports.publish_csv(
             both.withColumn("bib", F.raise_error("stopped").cast("long")), both, store
         )
-    assert rows_of(reports.csv_records(store), "race_id category bib") == [
-        (1, "Renamed", 7), (2, "Elite", 7)
-    ]
+    records = reports.csv_records(store)
+    assert rows_of(records, "race_id category bib") == [(1, "Renamed", 7), (2, "Elite", 7)]
+    assert "Window" not in plan_of(records)
+    for race, category in ((1, "Renamed"), (2, "Elite")):
+        folder = Path(store.folder.read_text(f"{race}/csv.txt").strip().removeprefix("file:"))
+        assert [path.name for path in folder.iterdir()] == [f"category={category}"]

@@ -1,6 +1,7 @@
 """Load, rank and publish cycling stage races."""
 
 import argparse
+import inspect
 import logging
 import uuid
 from collections.abc import Callable, Sequence
@@ -10,15 +11,15 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velotally.jobs import database_copy, load, reports, rosters, run, upkeep
+from velotally.jobs import database_copy, interim, load, reports, rosters, run, upkeep
 from velotally.operators import views
 from velotally.operators.standings import individual_standings
 from velotally.plans.catalog import all_queries
 from velotally.race_data import RaceData
 from velotally.schemas import AWARD_PLACINGS, FILE, RACE, RESULT_FEED
 from velotally.settings import Settings
-from velotally.sources import inbox
 from velotally.sources.archive import read_race_data, read_table
+from velotally.sources.inbox import MISPLACED, Inbox
 from velotally.sources.store import Store
 from velotally.sources.workbook_scan import read_workbooks
 from velotally.streaming import live_results, monitors, uploads
@@ -51,40 +52,47 @@ class Invocation:
         return self.setup
 
     def data(self) -> RaceData:
-        """The tables to score: those of ``--archive`` if given, or else the loaded ones."""
+        """The tables to score: the loaded ones, unless the database or an archive is named."""
+        if getattr(self.args, "from_database", False):
+            database = self.settings.open_database()
+            return database_copy.read_race_data(self.spark, database, self.setup.rules)
         if self.archive:
             return read_race_data(self.spark, self.archive, self.setup.rules)
         loaded = getattr(self.args, "loaded", None) or self.args.output
         return run.stored_race_data(Store(self.spark, loaded), self.setup.rules)
 
+    @cached_property
+    def inbox(self) -> Inbox | None:
+        folder = getattr(self.args, "input", None)
+        return Inbox(self.spark, folder) if folder else None
+
     def feed(self) -> DataFrame:
         return stream_folder(self.spark, self.args.input, RESULT_FEED)
 
 
-def _list(heading: str, rows: DataFrame) -> bool:
-    """Print the first rows of a stored list, and say whether it has any."""
-    if rows.isEmpty():
-        return False
-    print(heading)
-    rows.show(SHOWN_ROWS, truncate=False)
-    return True
+def _list(call: Invocation, table: str, races: DataFrame | None = None) -> bool:
+    """Print how many rows a stored table has, for some races or all, and the first of them."""
+    rows = call.store.read(table)
+    if races is not None:
+        rows = rows.join(races, RACE, "left_semi")
+    if total := rows.count():
+        print(f"{table}: {total} rows, stored under {call.store.folder.path(table)}")
+        rows.show(SHOWN_ROWS, truncate=False)
+    return total > 0
 
 
 def _run_steps(call: Invocation, steps: Sequence[str]) -> int:
     setup = call.full_setup()
     run_id = call.args.run_id or uuid.uuid4().hex[:8]
     print(f"run {run_id}; if it stops, resume it with --run-id {run_id}")
-    folder = getattr(call.args, "input", None)
-    record = run.run_races(setup, folder, call.store, steps, run_id, call.data)
+    record = run.run_races(setup, call.inbox, call.store, steps, run_id, call.data)
     for name in steps:
         step = record[name]
         print(f"{name}: {step['outcome']} in {step['seconds']:.1f} s {step['output'] or ''}")
-    tables = call.store.snapshot()
-    findings = (run.FINDINGS[name] for name in steps if name in run.FINDINGS)
-    races = inbox.races_of(call.spark, folder) if folder else setup.races
-    listed = [
-        _list(f"{name}:", tables.read(name).join(races, RACE, "left_semi")) for name in findings
-    ]
+    races = call.inbox.races if call.inbox else setup.races
+    listed = [_list(call, run.FINDINGS[name], races) for name in steps if name in run.FINDINGS]
+    if call.inbox:
+        listed.append(_list(call, MISPLACED))
     return SOME_REJECTED if any(listed) else 0
 
 
@@ -93,6 +101,15 @@ def run_all(call: Invocation) -> int:
     return _run_steps(call, [*run.LOAD_STEPS, *run.REPORT_STEPS])
 
 
+def run_interim(call: Invocation) -> int:
+    """Rank races that are still on, day by day, and publish the latest good day of each."""
+    interim.run_interim(call.full_setup(), call.inbox, call.store)
+    call.store.replace_table(MISPLACED, call.inbox.misplaced)
+    _list(call, "pending_stages", call.inbox.races)
+    listed = [_list(call, "rejected_runs", call.inbox.races), _list(call, MISPLACED)]
+    return SOME_REJECTED if any(listed) else 0
+
+
 def load_rosters(call: Invocation) -> int:
     """Load each race's newest registration export."""
     return _run_steps(call, ["rosters"])
@@ -111,11 +128,10 @@ def report(call: Invocation) -> int:
 def templates(call: Invocation) -> None:
     """Write blank award workbooks from the award matrices in --input or in --archive."""
     if call.args.input:
-        matrices = inbox.read_uploads(call.spark, call.args.input).where(
-            F.col("book_kind") == "schedule"
-        )
+        matrices = call.inbox.uploads.where(F.col("book_kind") == "schedule")
         cells, unreadable = read_workbooks(rosters.newest_files(matrices, FILE, load.UPLOAD_ORDER))
-        _list("unreadable:", unreadable)
+        call.store.replace_table("unreadable_matrices", unreadable)
+        _list(call, "unreadable_matrices")
     else:
         cells = read_table(call.spark, call.archive, "sheet_cells")
     setup = call.full_setup()
@@ -166,19 +182,22 @@ def compact(call: Invocation) -> None:
 
 def sql(call: Invocation) -> None:
     """Answer a statement over the four tables and nine views, and store it as 'answer'."""
-    answer = views.ask(call.data, call.setup.team_quotas, call.args.statement)
-    call.store.replace_table("answer", answer).show(SHOWN_ROWS, truncate=False)
+    views.standings_views(call.data(), call.setup.team_quotas)
+    call.store.replace_table("answer", call.spark.sql(call.args.statement))
+    _list(call, "answer")
 
 
 def query(call: Invocation) -> None:
     """Run a ready-made query on an archive, and store its result under the query's name."""
-    result = all_queries()[call.args.name](call.spark, call.archive)
-    call.store.replace_table(call.args.name, result).show(SHOWN_ROWS, truncate=False)
+    chosen = all_queries()[call.args.name]
+    keeps = {"store": call.store} if "store" in inspect.signature(chosen).parameters else {}
+    call.store.replace_table(call.args.name, chosen(call.spark, call.archive, **keeps))
+    _list(call, call.args.name)
 
 
 STREAMS: dict[str, Callable[[Invocation], Upkeep]] = {
     "uploads": lambda call: uploads.keep_stage_results(
-        inbox.stream_uploads(call.spark, call.args.input),
+        call.args.input,
         call.full_setup().race_stages,
         call.setup.category_maps,
         call.setup.rules,
@@ -209,14 +228,16 @@ def watch(call: Invocation) -> None:
 
 _INPUT = ("--input", {"required": True, "help": "the folder of incoming files"})
 _ARCHIVE = ("--archive", {"help": "use this folder of Parquet tables, not the loaded ones"})
+_FROM_DATABASE = ("--from-database", {"action": "store_true", "help": "score the [database]"})
 _RUN_ID = ("--run-id", {"help": "resume the run with this id"})
 
 # Each command with its function and its own arguments.
 COMMANDS = {
     "run": (run_all, [_INPUT, _RUN_ID]),
+    "interim": (run_interim, [_INPUT]),
     "load-rosters": (load_rosters, [_INPUT, _RUN_ID]),
     "load": (load_all, [_INPUT, _RUN_ID]),
-    "report": (report, [_ARCHIVE, _RUN_ID]),
+    "report": (report, [_ARCHIVE, _FROM_DATABASE, _RUN_ID]),
     "templates": (templates, [("--input", {"help": "the folder of incoming files"}), _ARCHIVE]),
     "export-csv": (export_csv, [_ARCHIVE]),
     "export-cards": (export_cards, [_ARCHIVE]),

@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping
 from dataclasses import replace
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +14,7 @@ from velotally.parallel import side_by_side
 from velotally.race_data import RaceData
 from velotally.schemas import CLASSIFICATION, RACE, RIDER
 from velotally.sources.csv_export import partitioned_export, read_partitioned
-from velotally.sources.editions import publish_edition, read_editions
+from velotally.sources.editions import point_races_at, publish_edition, read_editions
 from velotally.sources.scratch import materialize
 from velotally.sources.store import Store
 from velotally.sources.workbook_export import Layout, Margins, read_exported, workbook_export
@@ -51,6 +50,7 @@ REPORTS = {
         ),
     )
 }
+STANDINGS_TABLES = (*(f"{report}_standings" for report in REPORTS), "unknown_team_methods")
 TEMPLATE = Layout(
     "template",
     ["stage", "category"],
@@ -123,45 +123,44 @@ def report_lines(by_report: Mapping[str, DataFrame]) -> DataFrame:
     return union_sources(*(lines(report, rows) for report, rows in by_report.items()))
 
 
-def publish_workbooks(races: DataFrame, store: Store, margins: Margins = Margins()) -> str:
-    """Write the stored standings of ``races`` as workbooks, and return their folder."""
-
-    stored = stored_standings(store)
+def _publish(store: Store, table: str, races: DataFrame, books: list[tuple]) -> str:
+    """Write workbooks at their fixed paths, and list them as the current ones of ``races``."""
+    store.replace_all({table: workbook_export(books, store.folder.uri)}, races.select(*RACE))
+    return store.folder.uri
 
-    def export(report: str, folder: str) -> None:
-        rows = attach(stored[report], races, RACE, "left_semi")
-        workbook_export(rows, replace(REPORTS[report], margins=margins), folder)
 
-    def write(folder: str) -> None:
-        side_by_side(store.spark, *(partial(export, report, folder) for report in REPORTS))
-
-    return publish_edition(store, "workbooks", races, write)
+def publish_workbooks(races: DataFrame, store: Store, margins: Margins = Margins()) -> str:
+    """Write the stored standings of ``races`` into the store as ``<race_id>/<report>.xlsx``."""
+    books = [
+        (replace(REPORTS[report], margins=margins), attach(rows, races, RACE, "left_semi"))
+        for report, rows in stored_standings(store).items()
+    ]
+    return _publish(store, "report_files", races, books)
 
 
 def published_lines(store: Store) -> DataFrame:
-    """What the current workbooks say, in the shape of :func:`report_lines`."""
-    rows = read_editions(store, "workbooks", lambda folder: read_exported(store.spark, folder))
+    """What the current workbooks say, in the shape of :func:`report_lines`, with their ``path``."""
+    rows = read_exported(store.read("report_files"), store.folder.uri)
     last_column = F.coalesce(
         *(F.when(F.col("name") == name, len(layout.headers)) for name, layout in REPORTS.items())
     )
-    return rows.select(*_report_line(F.col("name"), cell(1), cell(2), cell(last_column)))
+    race, report, *line = _report_line(F.col("name"), cell(1), cell(2), cell(last_column))
+    return rows.select(race, report, F.col("file_name").alias("path"), *line)
 
 
 def publish_templates(
     cells: DataFrame, race_stages: DataFrame, category_maps: DataFrame, store: Store
 ) -> str:
-    """Write each race's blank award sheets from its award matrices, and return their folder."""
+    """Write blank award sheets for the award matrices, as ``<race_id>/template.xlsx``."""
     schedule = schedule_sheets.award_schedule(cells, race_stages, category_maps)
     lines = materialize(placing_sheets.entry_template(schedule, schedule_sheets.SOURCE_ORDER))
     races = cells.where(F.col("book_kind") == "schedule")
-    return publish_edition(
-        store, "templates", races, lambda folder: workbook_export(lines, TEMPLATE, folder)
-    )
+    return _publish(store, "template_files", races, [(TEMPLATE, lines)])
 
 
 def template_lines(store: Store) -> DataFrame:
     """The rows of the current blank award sheets."""
-    rows = read_editions(store, "templates", lambda folder: read_exported(store.spark, folder))
+    rows = read_exported(store.read("template_files"), store.folder.uri)
     return rows.select(
         *RACE,
         "sheet_idx",
@@ -174,14 +173,19 @@ def template_lines(store: Store) -> DataFrame:
 
 
 def publish_csv(standings: DataFrame, races: DataFrame, store: Store) -> str:
-    """Write a general classification as one CSV file per race and category."""
+    """Write a general classification as one CSV file per race and category.
+
+    ``<race_id>/csv.txt`` names the folder that holds a race's current files, and no others.
+    """
     rows = standings.select(*REPORTS["individual"].headers, *CLASSIFICATION)
-    return publish_edition(
+    location = publish_edition(
         store,
         "csv",
         races,
         lambda folder: partitioned_export(rows, CLASSIFICATION, ["pos"], folder),
     )
+    point_races_at(store, "csv", races, location)
+    return location
 
 
 def csv_records(store: Store) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from velotally.analysis import careers, estimates
 from velotally.sources.archive import read_race_data, read_table, read_tables
-from velotally.sources.store import scratch_store
+from velotally.sources.store import Store, scratch_store
 
 
 def season_rider_ranking(spark: SparkSession, archive: str) -> DataFrame:
@@ -48,10 +48,13 @@ def attrition_summary(spark: SparkSession, archive: str) -> DataFrame:
     return careers.attrition_summary(*read_tables(spark, archive, "stage_results", "races"))
 
 
-def approx_distinct_riders(spark: SparkSession, archive: str) -> DataFrame:
-    """Estimated head counts by season and category, combined from stored sketches."""
+def approx_distinct_riders(
+    spark: SparkSession, archive: str, store: Store | None = None
+) -> DataFrame:
+    """Estimated head counts by season and category, from sketches that ``store`` keeps."""
     sketches = estimates.rider_sketches(*read_tables(spark, archive, "riders", "races"))
-    return estimates.distinct_riders(scratch_store(spark).replace_table("rider_sketches", sketches))
+    stored = (store or scratch_store(spark)).replace_table("rider_sketches", sketches)
+    return estimates.distinct_riders(stored)
 
 
 def approx_time_quantiles(spark: SparkSession, archive: str) -> DataFrame:

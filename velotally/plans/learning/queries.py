@@ -1,4 +1,7 @@
-"""Identity, ratings, forecasts and suggestions. Held-out quality is logged and stored."""
+"""Identity, ratings, forecasts and suggestions.
+
+Where a query takes a ``store``, that keeps its held-out quality or its profiles.
+"""
 
 import logging
 
@@ -7,7 +10,7 @@ from pyspark.sql import functions as F
 
 from velotally.models import forecasts, identity, linkage, ratings, rider_types, sheet_mappings
 from velotally.sources.archive import read_table, read_tables
-from velotally.sources.store import scratch_store
+from velotally.sources.store import Store, scratch_store
 
 log = logging.getLogger(__name__)
 
@@ -15,9 +18,9 @@ FIRST_HELD_OUT_SEASON = 2024
 HELD_OUT_ENTRIES = 10
 
 
-def _reported(name: str, fitted: forecasts.Fitted) -> DataFrame:
+def _reported(name: str, fitted: forecasts.Fitted, store: Store | None) -> DataFrame:
     log.info("held-out quality of %s: %s", name, fitted.quality)
-    with scratch_store(fitted.rows.sparkSession).commit() as commit:
+    with (store or scratch_store(fitted.rows.sparkSession)).commit() as commit:
         commit.marks[f"quality.{name}"] = fitted.quality
         return commit.overwrite(name, fitted.rows)
 
@@ -42,35 +45,38 @@ def rider_pace_ratings(spark: SparkSession, archive: str) -> DataFrame:
     return ratings.rider_pace_ratings(*read_tables(spark, archive, "stage_results", "riders"))
 
 
-def predict_abandons(spark: SparkSession, archive: str) -> DataFrame:
+def predict_abandons(spark: SparkSession, archive: str, store: Store | None = None) -> DataFrame:
     """How likely each starter of the held-out seasons is to abandon."""
     tables = read_tables(spark, archive, "stage_results", "riders", "races")
-    return _reported("abandon_forecast", forecasts.predict_abandons(*tables, FIRST_HELD_OUT_SEASON))
+    fitted = forecasts.predict_abandons(*tables, FIRST_HELD_OUT_SEASON)
+    return _reported("abandon_forecast", fitted, store)
 
 
-def predict_stage_rank(spark: SparkSession, archive: str) -> DataFrame:
+def predict_stage_rank(spark: SparkSession, archive: str, store: Store | None = None) -> DataFrame:
     """Where in the field each rider of the held-out seasons will finish."""
     tables = read_tables(spark, archive, "stage_results", "riders", "races")
-    return _reported("rank_forecast", forecasts.predict_stage_rank(*tables, FIRST_HELD_OUT_SEASON))
+    fitted = forecasts.predict_stage_rank(*tables, FIRST_HELD_OUT_SEASON)
+    return _reported("rank_forecast", fitted, store)
 
 
-def cluster_rider_types(spark: SparkSession, archive: str) -> DataFrame:
+def cluster_rider_types(spark: SparkSession, archive: str, store: Store | None = None) -> DataFrame:
     """Regular riders grouped into four types by how they score and finish."""
     rates = rider_types.rider_rates(
         *read_tables(spark, archive, "stage_results", "award_placings", "riders")
     )
-    with scratch_store(spark).commit() as commit:
+    with (store or scratch_store(spark)).commit() as commit:
         clustered = commit.overwrite("rider_types", rider_types.cluster_rider_types(rates))
         commit.overwrite("type_profiles", rider_types.type_profiles(clustered))
     return clustered
 
 
-def recover_missing_rider_ids(spark: SparkSession, archive: str) -> DataFrame:
+def recover_missing_rider_ids(
+    spark: SparkSession, archive: str, store: Store | None = None
+) -> DataFrame:
     """A federation id for each registration without one, and for every tenth as a measure."""
     held_out = F.col("entry_id") % HELD_OUT_ENTRIES == 0
-    return _reported(
-        "suggested_ids", linkage.recover_rider_ids(read_table(spark, archive, "riders"), held_out)
-    )
+    fitted = linkage.recover_rider_ids(read_table(spark, archive, "riders"), held_out)
+    return _reported("suggested_ids", fitted, store)
 
 
 def suggest_sheet_mappings(spark: SparkSession, archive: str) -> DataFrame:

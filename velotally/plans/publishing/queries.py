@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from velotally.jobs import database_copy, reports, run
+from velotally.jobs import database_copy, interim, reports, run
 from velotally.operators import awards, columns, standings, times
 from velotally.operators.grid import cell
+from velotally.race_data import RaceData
 from velotally.schemas import COMPETITION, RACE
 from velotally.sources import csv_export
 from velotally.sources import workbook_export as workbooks
@@ -14,21 +15,40 @@ from velotally.sources.scratch import materialize, scratch_folder
 from velotally.sources.store import scratch_store
 
 
-def publish_standings_workbooks(spark: SparkSession, archive: str) -> DataFrame:
-    """The lines of each race's individual, points and team workbooks, under its own settings."""
+def _published(spark: SparkSession, archive: str, data: RaceData) -> DataFrame:
     races, quotas = read_tables(spark, archive, "races", "team_quotas")
     store = scratch_store(spark)
-    reports.store_standings(read_race_data(spark, archive), races, quotas, store)
+    reports.store_standings(data, races, quotas, store)
     reports.publish_workbooks(races, store)
     return reports.published_lines(store)
 
 
+def publish_standings_workbooks(spark: SparkSession, archive: str) -> DataFrame:
+    """The lines of each race's individual, points and team workbooks, under its own settings."""
+    return _published(spark, archive, read_race_data(spark, archive)).drop("path")
+
+
+def publish_from_database(spark: SparkSession, archive: str) -> DataFrame:
+    """The same lines with each workbook's path, scored from a copy in the session's database."""
+    database = Database.from_session(spark)
+    database_copy.replace_tables(read_race_data(spark, archive).by_table_name(), database)
+    return _published(spark, archive, database_copy.read_race_data(spark, database))
+
+
+def interim_race_load(spark: SparkSession, archive: str) -> DataFrame:
+    """Each race's three standings on every day with an upload, from the files in by then."""
+    inbox = restore_inbox(spark, archive, "roster_files", "interim_uploads", "workbook_files")
+    store = scratch_store(spark)
+    interim.run_interim(run.Setup(*read_tables(spark, archive, *run.SETUP_TABLES)), inbox, store)
+    return store.read("interim_standings")
+
+
 def workbooks_to_standings(spark: SparkSession, archive: str) -> DataFrame:
     """All three standings, all the way from roster exports and uploaded workbooks."""
-    folder = restore_inbox(spark, archive, "roster_files", "workbook_files")
+    inbox = restore_inbox(spark, archive, "roster_files", "workbook_files")
     setup = run.Setup(*read_tables(spark, archive, *run.SETUP_TABLES))
     store = scratch_store(spark)
-    run.run_races(setup, folder, store, [*run.LOAD_STEPS, "standings"], run_id="all")
+    run.run_races(setup, inbox, store, [*run.LOAD_STEPS, "standings"], run_id="all")
     return reports.report_lines(reports.stored_standings(store))
 
 
@@ -88,16 +108,18 @@ def group_title(spark: SparkSession, archive: str) -> DataFrame:
 
 
 def sql_table_scan(spark: SparkSession, archive: str) -> DataFrame:
-    """Which bib carries which transponder, asked in SQL. Only those columns are read."""
-    riders = read_table(spark, archive, "riders")
-    return spark.sql("SELECT race_id, transponder, bib FROM {riders}", riders=riders)
+    """Which bib carries which transponder, read from the roster in the session's database."""
+    database, split_by = Database.from_session(spark), database_copy.SPLIT_COLUMNS["riders"]
+    database.replace_table("riders", read_table(spark, archive, "riders"))
+    return database.sql_table_scan(spark, "riders", split_by, ["race_id", "transponder", "bib"])
 
 
 def replace_table(spark: SparkSession, archive: str) -> DataFrame:
-    """The award schedule after it has replaced a store's table of that name."""
+    """A table that held the placings, after the schedule has replaced its rows and columns."""
     store = scratch_store(spark)
-    store.replace_table("award_schedule", read_table(spark, archive, "award_schedule"))
-    return store.read("award_schedule")
+    for rows in read_tables(spark, archive, "award_placings", "award_schedule"):
+        store.replace_table("awards", rows)
+    return store.read("awards")
 
 
 def partitioned_export(spark: SparkSession, archive: str) -> DataFrame:
@@ -114,9 +136,8 @@ def workbook_export(spark: SparkSession, archive: str) -> DataFrame:
     teams = standings.team_standings(
         read_race_data(spark, archive), read_table(spark, archive, "team_quotas")
     )
-    workbooks.workbook_export(
-        materialize(columns.group_title(teams, layout.sheet_by)), layout, folder
-    )
-    return workbooks.read_exported(spark, folder).select(
+    titled = materialize(columns.group_title(teams, layout.sheet_by))
+    files = workbooks.workbook_export([(layout, titled)], folder)
+    return workbooks.read_exported(files, folder).select(
         *RACE, "sheet_idx", "title", "row_no", cell(2).alias("team"), cell(3).alias("time_text")
     )

@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from velotally.operators.joins import attach
 from velotally.parallel import over_all_tasks
+from velotally.sources.scratch import materialize
 
 # RFC 4180 quoting. A fixed line end keeps the parser from rewriting those inside a field.
 _DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
@@ -29,14 +31,15 @@ def partitioned_export(
 def read_partitioned(
     spark: SparkSession, schema: str, groups: Sequence[str], folder: str
 ) -> DataFrame:
-    """Read an export back, with each record's place in its file as ``record_no``."""
+    """Read an export back, with each record's place in its file as ``record_no``.
+
+    A task numbers the records as it reads them, so the place is that number less the file's first.
+    """
     # Any other null marker than the default stops a quoted empty field from being read as null.
     reader = spark.read.schema(schema).options(**_DIALECT, multiLine=True, nullValue="\x00")
-    records = reader.csv(folder).withColumn("_read_order", F.monotonically_increasing_id())
+    records = reader.csv(folder).withColumn("_read", F.monotonically_increasing_id())
     text_keys = [name for name in groups if records.schema[name].dataType == StringType()]
-    in_file = Window.partitionBy(*groups).orderBy("_read_order")
-    return (
-        records.fillna("", text_keys)
-        .withColumn("record_no", F.row_number().over(in_file))
-        .select(*StructType.fromDDL(schema).names, "record_no")
-    )
+    records = materialize(records.fillna("", text_keys)).withColumn("_file", F.struct(*groups))
+    firsts = records.groupBy("_file").agg(F.min("_read").alias("_first"))
+    record_no = (F.col("_read") - F.col("_first") + 1).cast("int").alias("record_no")
+    return attach(records, firsts, ["_file"]).select(*StructType.fromDDL(schema).names, record_no)

@@ -52,20 +52,25 @@ class Database:
         writer.option("batchsize", 10_000).options(**self._connection(), dbtable=table).save()
 
     def sql_table_scan(
-        self, spark: SparkSession, table: str, split_by: str, columns: Sequence[str] = ("*",)
+        self,
+        spark: SparkSession,
+        table: str,
+        split_by: Sequence[str],
+        columns: Sequence[str] = ("*",),
     ) -> DataFrame:
-        """Read a table over several connections, each taking a range of a number column."""
-
-        def reader():
-            return (
-                spark.read.format("jdbc").option("fetchsize", 10_000).options(**self._connection())
-            )
+        """Read only the named columns of a table, over several connections.
 
+        Rows are dealt out by the remainder of the sum of some integer columns, which stays even
+        where one value of each is frequent. Text is never compared by the database, whose
+        collation may ignore case or trailing spaces.
+        """
         dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
-        column = dialect.quoteIdentifier(split_by)
-        bounds = f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {table}"
-        lowest, highest = reader().option("query", bounds).load().first()
-        ranges = {
-            "partitionColumn": split_by, "lowerBound": lowest or 0, "upperBound": highest or 0
-        }
-        return reader().options(dbtable=table, **ranges).load().select(*columns)
+        parts = self.connections
+        total = " + ".join(
+            f"MOD(COALESCE({dialect.quoteIdentifier(name)}, 0), {parts})" for name in split_by
+        )
+        shares = [f"ABS(MOD({total}, {parts})) = {part}" for part in range(parts)]
+        options = {"fetchsize": 10_000, "pushDownPredicate": "false", **self.options}
+        properties = {name: str(value) for name, value in options.items()}
+        rows = spark.read.jdbc(self.url, table, predicates=shares, properties=properties)
+        return rows.select(*columns)

@@ -1,4 +1,4 @@
-"""Published files, such as workbooks or CSV exports, replaced race by race.
+"""Published sets of files, such as CSV exports, replaced race by race.
 
 Each run writes an edition: a new folder inside a store. A table says which edition holds the
 current files of each race, and it changes only when the edition is complete. So readers never
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from velotally.operators.columns import union_sources
 from velotally.schemas import RACE
 from velotally.sources.store import Store
+from velotally.sources.task_files import write_files
 
 
 def publish_edition(
@@ -27,6 +28,16 @@ def publish_edition(
     return store.folder.path(edition)
 
 
+def point_races_at(store: Store, name: str, races: DataFrame, location: str) -> None:
+    """Name each race's folder of an edition in ``<race_id>/<name>.txt``, whose place is fixed."""
+    race = F.col("race_id").cast("string")
+    pointers = races.select(*RACE).distinct().select(
+        F.concat(race, F.lit(f"/{name}.txt")).alias("name"),
+        F.concat(F.lit(f"{location}/race_id="), race, F.lit("\n")).alias("content"),
+    )
+    write_files(pointers, store.folder.uri)
+
+
 def read_editions(store: Store, name: str, read: Callable[[str], DataFrame]) -> DataFrame:
     """The current files of all races. ``read`` turns a folder into rows with a ``race_id``."""
     index = store.read(f"{name}_editions")
