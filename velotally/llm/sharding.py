@@ -47,7 +47,7 @@ def assign_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
 
 
 def clustered(sharded: DataFrame) -> DataFrame:
-    """Bring each shard's rows together, in an order that is shuffled but the same in every run."""
+    """Bring each shard's rows together in tasks of even size, and shuffle their order by a hash."""
     return sharded.hint("rebalance", "shard").sortWithinPartitions("shard", F.xxhash64("doc_id"))
 
 

@@ -126,12 +126,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows that score below ``threshold``. Each is judged on its own text alone."""
 
-    def keep(batches: Batches) -> Batches:
-        for piece in text_pieces(batches):
-            yield piece.filter(model.judge(piece["text"]).field("score").to_numpy() < threshold)
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        pieces = text_pieces([pa.record_batch({"text": texts})])
+        return pa.concat_arrays([model.judge(piece["text"]).field("score") for piece in pieces])
 
-    packed = docs.select("text", F.struct("*").alias("doc"))
-    return packed.mapInArrow(keep, packed.schema).select("doc.*")
+    return docs.where(score("text") < threshold)
 
 
 def _some(passages: DataFrame, count: int) -> DataFrame:
