@@ -78,9 +78,10 @@ def find_cues(examples: DataFrame) -> np.ndarray:
         F.when(seen > 0, seen * F.log(seen / (F.col("texts") * expected))).otherwise(0.0)
         for seen, expected in ((F.col("toxic"), base), (F.col("texts") - F.col("toxic"), 1 - base))
     )
+    rivals = lookup_table(counts.groupBy("texts").agg(F.count("*").alias("as_frequent")))
     cues = (
         counts.where(F.col("toxic") >= max(_MIN_TOXIC_SHARE, base) * F.col("texts"))
-        .join(counts.groupBy("texts").agg(F.count("*").alias("as_frequent")), "texts")
+        .join(rivals, "texts")
         .where(evidence > F.log(F.col("as_frequent") / _SIGNIFICANCE))
     )
     strongest = cues.orderBy(evidence.desc(), "form").limit(MAX_CUES).select("form")
