@@ -2,9 +2,11 @@ import random
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import frame, rows_of
+from tests.support import frame, plan_of, rows_of
 from velotally.sources import store as store_module
+from velotally.sources.database import Database
 
 
 def rows(spark, *values):
@@ -87,3 +89,13 @@ def test_any_mix_of_changes_survives_folding(spark, store, monkeypatch):
 
     store.compact("t")
     assert rows_of(store.read("t")) == sorted(model) and len(store.live_folders()) == 1
+
+
+def test_a_database_scan_fetches_only_its_columns_in_even_shares(spark):
+    database = Database.from_session(spark)
+    database.replace_table("t", races(spark, 1))
+    database.replace_table("t", rows(spark, *((-1, bib, "a ") for bib in [None, *range(1, 80)])))
+    bibs = database.sql_table_scan(spark, "t", ["race_id", "bib"], ["bib"])
+    assert "ReadSchema: struct<bib:bigint>" in plan_of(bibs)
+    assert rows_of(bibs.groupBy(F.spark_partition_id()).count(), "count") == [(10,)] * 8
+    assert database.sql_table_scan(spark, "t", ["bib"]).where("note = 'a'").isEmpty()
