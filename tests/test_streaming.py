@@ -87,7 +87,12 @@ def test_a_batch_reads_no_more_when_its_stage_has_a_tenfold_history(spark, tmp_p
             job.apply(store, job.stream, batch_id)
         return bytes_read() - before
 
-    counted = {"spark.sql.shuffle.partitions": "1", "parquet.hadoop.vectored.io.enabled": "false"}
+    # A skipped file still costs its footer once per split, and vectored reads are not counted.
+    counted = {
+        "spark.sql.shuffle.partitions": "1",
+        "spark.sql.files.minPartitionNum": "1",
+        "parquet.hadoop.vectored.io.enabled": "false",
+    }
     with configured(spark, counted):
         assert cost(200_000) < 1.2 * cost(20_000)
 

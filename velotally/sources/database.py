@@ -67,9 +67,10 @@ class Database:
         dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
         parts = self.connections
         total = " + ".join(
-            f"MOD(COALESCE({dialect.quoteIdentifier(name)}, 0), {parts})" for name in split_by
+            f"MOD(COALESCE({dialect.quoteIdentifier(name)}, 0), {parts}) + {parts}"
+            for name in split_by
         )
-        shares = [f"ABS(MOD({total}, {parts})) = {part}" for part in range(parts)]
+        shares = [f"MOD({total}, {parts}) = {part}" for part in range(parts)]
         options = {"fetchsize": 10_000, "pushDownPredicate": "false", **self.options}
         properties = {name: str(value) for name, value in options.items()}
         rows = spark.read.jdbc(self.url, table, predicates=shares, properties=properties)
