@@ -109,7 +109,7 @@ def fit_secret_model(
     n_trees: int = 24,
     depth: int = 7,
 ) -> SecretModel:
-    """Learn from reviewed findings: ``token``, the text ``before`` and ``after`` it, ``path`` and
+    """Learn from labelled findings: ``token``, the text ``before`` and ``after`` it, ``path`` and
     ``is_secret``.
 
     At most ``max_findings`` are used, chosen by their hash. Those without a token or a verdict are
