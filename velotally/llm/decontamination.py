@@ -3,6 +3,9 @@
 The index lists where each word stands in each document. A phrase is looked up by intersecting the
 lists of its words, each shifted back by the word's offset in the phrase. The two rarest lists come
 first, so the long lists of common words are only read in documents that have passed both.
+
+A word is stored as its 64-bit hash, its *term*. A false match would need a different word with the
+same hash in the very place where the phrase wants it.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -14,16 +17,19 @@ from velotally.operators.joins import attach, lookup_table
 from velotally.sources.scratch import keep_only, materialize
 
 WINDOW_WORDS = 10
-# In lower-cased text, a word is a run of digits, a to z and anything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# A word is a run of ASCII letters, digits and anything beyond ASCII.
+WORD = r"[a-zA-Z0-9\x{80}-\x{10FFFF}]+"
 
+# These leading bits tell nearly all terms of a segment apart, and sort in three radix passes.
+_SORTED_BITS = 24
 _POSTING = [*ROW_KEY, "pos", "term"]
 _START = ["phrase", *ROW_KEY, "start"]
 
 
-def words(text: Column) -> Column:
-    """The terms of a text, as the index holds them."""
-    return matches(ascii_lower(text), WORD)
+def term_of(word: Column) -> Column:
+    """The hash of a word with A to Z in lower case. For an ASCII word, ``lower`` is faster."""
+    is_ascii = F.length(word) == F.octet_length(word)
+    return F.xxhash64(F.when(is_ascii, F.lower(word)).otherwise(ascii_lower(word)))
 
 
 def postings(rows: DataFrame) -> DataFrame:
@@ -32,8 +38,9 @@ def postings(rows: DataFrame) -> DataFrame:
     Each input partition becomes a segment that keeps a term's postings together. Nothing is
     shuffled, and the list of a very common word is spread over all segments.
     """
-    terms = F.posexplode(words(F.col("doc.text"))).alias("pos", "term")
-    return rows.select(*ROW_KEY, terms).sortWithinPartitions(F.hash("term"))
+    words = F.posexplode(matches(F.col("doc.text"), WORD)).alias("pos", "word")
+    terms = rows.select(*ROW_KEY, words).withColumn("term", term_of(F.col("word"))).drop("word")
+    return terms.sortWithinPartitions(F.shiftrightunsigned("term", 64 - _SORTED_BITS))
 
 
 def phrase_matches(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFrame:
@@ -69,7 +76,7 @@ def phrase_matches(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataF
         wanted(anchored, second).join(second_lists, _POSTING, "left_semi").select(*_START)
     )
 
-    nearby = index.join(lookup_table(likely.select(*ROW_KEY).distinct()), ROW_KEY, "left_semi")
+    nearby = index.join(lookup_table(likely.select("id_hash").distinct()), "id_hash", "left_semi")
     found = (
         wanted(likely, F.explode("terms"))
         .join(nearby, _POSTING)
@@ -139,7 +146,7 @@ def decontaminate(
 
 def _windows(benchmark: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
     """The distinct windows as ``(phrase, words)``, and their items as ``(phrase, item_id)``."""
-    runs = map_windows(words(F.col("text")), window, lambda run: run)
+    runs = map_windows(matches(ascii_lower(F.col("text")), WORD), window, lambda run: run)
     windows = benchmark.select("item_id", F.explode(runs).alias("words"))
     phrases = materialize(
         windows.select("words").distinct().withColumn("phrase", F.monotonically_increasing_id())
@@ -149,7 +156,8 @@ def _windows(benchmark: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
 
 def _rarest_first(index: DataFrame, phrases: DataFrame) -> DataFrame:
     """Each phrase's ``terms`` by rising frequency. A phrase with an unseen word cannot occur."""
-    terms = phrases.select("phrase", F.posexplode("words").alias("offset", "term"))
+    listed = F.posexplode(F.transform("words", term_of)).alias("offset", "term")
+    terms = phrases.select("phrase", listed)
     vocabulary = lookup_table(terms.select("term").distinct())
     frequencies = index.join(vocabulary, "term", "left_semi").groupBy("term").count()
     ranked = F.sort_array(F.collect_list(F.struct("count", "offset", "term")))
