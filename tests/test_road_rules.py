@@ -131,6 +131,18 @@ def test_repairs_and_outcomes_are_named(official):
     assert column("no times", "outcome") == ["no_time", "no_time"]
 
 
+def test_where_the_judges_placed_nobody_a_mistimed_rider_comes_last(spark):
+    rides = [(bib, seconds * SECOND) for bib, seconds in enumerate([3700, 30, 3600, 3800])]
+    field = {"race_id": 1, "stage": "A", "category": "Elite"}
+    results = official_results(
+        frame(spark, schemas.STAGE_RESULTS, "bib time_us", *rides, **field),
+        frame(spark, schemas.STAGE_RULES, ""),
+        place_by_time=True,
+    )
+    ranked = [(bib, time // SECOND) for _, bib, time in rows_of(results, "pos bib time_us")]
+    assert ranked == [(2, 3600), (0, 3700), (3, 3800), (1, 3800)]
+
+
 def test_bunch_times_tie_breaks_bonuses_and_repairs(standings):
     ranked = rows_of(
         standings.where("classification = 'general' AND pos > 0"), "pos bib time_us gap_us"

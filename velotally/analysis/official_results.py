@@ -29,13 +29,18 @@ BUNCH_GAP_US = SECOND_US
 _JUDGED_ORDER = ["place", "bib"]
 
 
-def official_results(results: DataFrame, stage_rules: DataFrame) -> DataFrame:
+def official_results(
+    results: DataFrame, stage_rules: DataFrame, place_by_time: bool = False
+) -> DataFrame:
     """One row per rider and field, with ``outcome``, ``pos`` and the official ``time_us``.
 
     ``recorded_us`` is the time as it was taken, and ``repair`` says why it could not stand:
-    ``missing``, ``unsound`` or ``out_of_order``.
+    ``missing``, ``unsound`` or ``out_of_order``. With ``place_by_time``, a field in which the
+    judges placed nobody goes by laps and time instead, with the unsound times last.
     """
     rides = materialize(_single_rides(results))
+    if place_by_time:
+        rides = materialize(_placed_by_time(rides))
     finished = F.col("place").isNotNull() & F.col("status").isNull()
     timed = _official_times(attach(_sound_times(rides.where(finished)), stage_rules, STAGE, "left"))
     limit = F.col("winner_us").cast("decimal(25)") * (F.col("time_limit_pct").cast("long") + 100)
@@ -71,12 +76,24 @@ def _single_rides(results: DataFrame) -> DataFrame:
     return best.select(*FIELD, "bib", "ride.place", "ride.laps", "ride.status", recorded)
 
 
-def _lower_medians(finishers: DataFrame) -> DataFrame:
-    """Found by position, so that no task holds the times of a whole field."""
+def _placed_by_time(rides: DataFrame) -> DataFrame:
+    judged = rides.dropna(subset="place").select(*FIELD).distinct()
+    timed = rides.where(F.col("status").isNull() & F.col("recorded_us").isNotNull())
+    unjudged = _flag_sound(attach(timed, judged, FIELD, "left_anti"))
+    order = [~F.col("sound"), F.col("laps").isNull(), -F.col("laps"), "recorded_us", "bib"]
+    placed = ordered.positions(unjudged, FIELD, order).select(*FIELD, "bib", "pos")
+    place = F.coalesce("place", "pos")
+    return rides.join(placed, [*FIELD, "bib"], "left").withColumn("place", place).drop("pos")
+
+
+def _flag_sound(finishers: DataFrame) -> DataFrame:
+    """Add ``sound``. The lower median is found by position, so no task holds a whole field."""
     timed = finishers.dropna(subset="recorded_us").select(*FIELD, "recorded_us", "bib")
     middles = timed.groupBy(*FIELD).agg(F.ceil(F.count("*") / 2).alias("pos"))
-    medians = ordered.positions(timed, FIELD, ["recorded_us", "bib"]).join(middles, [*FIELD, "pos"])
-    return materialize(medians.select(*FIELD, F.col("recorded_us").alias("median_us")))
+    middle = ordered.positions(timed, FIELD, ["recorded_us", "bib"]).join(middles, [*FIELD, "pos"])
+    medians = materialize(middle.select(*FIELD, F.col("recorded_us").alias("median_us")))
+    near = F.abs(F.col("recorded_us") - F.col("median_us")) <= SOUND_US
+    return attach(finishers, medians, FIELD, "left").withColumn("sound", near.eqNullSafe(True))
 
 
 def _sound_times(finishers: DataFrame) -> DataFrame:
@@ -85,12 +102,8 @@ def _sound_times(finishers: DataFrame) -> DataFrame:
     A rider without a sound time borrows the ride of the first who has one. No running maximum
     along the judges' order is lower than that, so it shows only ahead of that rider.
     """
-    recorded, sound = F.col("recorded_us"), F.col("sound")
-    near_median = F.abs(recorded - F.col("median_us")) <= SOUND_US
-    checked = attach(finishers, _lower_medians(finishers), FIELD, "left").withColumn(
-        "sound", near_median.eqNullSafe(True)
-    )
-    own = F.when(sound, F.struct(*_JUDGED_ORDER, "recorded_us", "laps"))
+    checked = _flag_sound(finishers)
+    own = F.when(F.col("sound"), F.struct(*_JUDGED_ORDER, "recorded_us", "laps"))
     fields = checked.groupBy(*FIELD).agg(
         F.min(own).alias("first_sound"),
         F.min(own["recorded_us"]).alias("best_time_us"),

@@ -3,7 +3,8 @@
 The club rules rank everyone who appears, so an early abandon can lead. The road rules follow the
 public regulations for stage races:
 
-* Each stage counts with its official result, as ``official_results`` works it out.
+* Each stage counts with its official result, as ``official_results`` works it out. Where the judges
+  placed nobody, the times give the order.
 * Whoever misses a stage, does not finish it or finishes outside the time limit is out, and their
   later rides count for nothing. Only registered riders are classified.
 * Every award is paid once, and bonuses count in the general classification only.
@@ -72,7 +73,7 @@ def official_rides(data: RaceData, race_stages: DataFrame, stage_rules: DataFram
         .when(F.col("outcome") == "over_limit", "outside_time_limit")
         .when(F.col("outcome") != CLASSIFIED, F.col("outcome"))
     )
-    results = official_results(data.results, stage_rules)
+    results = official_results(data.results, stage_rules, place_by_time=True)
     rides = materialize(results.select(*FIELD, "bib", "pos", "time_us", fault.alias("fault")))
     dated = attach(rides, _calendar(rides, race_stages), FIELD)
 
