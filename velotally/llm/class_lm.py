@@ -32,7 +32,7 @@ _ENDINGS, _ENDING_LENGTH = 4096, 3
 _PSEUDO_COUNT = 0.5
 # The share of each transition probability that ignores the class before.
 _BACK_OFF = 0.1
-_PIECE_BYTES = 8 << 20
+_PIECE_BYTES = 2 << 20
 _PARTIAL_SCORES = (
     "n_tokens long, n_shipped long, log_counts double, log_steps double, others array<string>"
 )
@@ -206,8 +206,8 @@ def _lexicon(
     vocabulary: DataFrame, clustered_words: int, min_count: int, shipped_words: int
 ) -> Lexicon:
     word, count = F.col("word"), F.col("count")
-    frequent = vocabulary.orderBy(word != END, count.desc(), word).limit(shipped_words + 1)
-    head = frequent.toArrow()
+    frequent = vocabulary.where((word == END) | (count >= _least_count(vocabulary, shipped_words)))
+    head = frequent.orderBy(word != END, count.desc(), word).limit(shipped_words + 1).toArrow()
     if not len(head):
         head = pa.table({"word": [END], "count": [0]})
     counts = head["count"].to_numpy()
@@ -226,6 +226,17 @@ def _lexicon(
     )
 
 
+def _least_count(vocabulary: DataFrame, wanted: int) -> int:
+    """A count that little more than ``wanted`` words reach, so that only those need be ranked."""
+    bands = vocabulary.groupBy(F.floor(8 * F.log2("count"))).agg(F.min("count"), F.count("*"))
+    reached = 0
+    for _, least, words in sorted(bands.collect(), reverse=True):
+        reached += words
+        if reached > wanted:
+            return least
+    return 0
+
+
 def _class_types(
     vocabulary: DataFrame, lexicon: Lexicon, classes: np.ndarray, n_classes: int
 ) -> np.ndarray:

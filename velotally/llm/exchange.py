@@ -9,6 +9,7 @@ Unit 0 is the boundary between texts. It has class 0 to itself.
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ MAX_UNITS = _PRECEDED_BY = 1 << 15
 _BLOCKS = 128
 # The counts of this many input partitions are merged by one task per block.
 _FAN_IN = 256
+_RUNS_COUNTED_TOGETHER = 8
 _STEPS_PER_SWEEP = 2
 _COUNTS = "block int, pairs binary, counts binary"
 
@@ -38,9 +40,10 @@ def count_bigrams(
     """
 
     def count(batches: Batches) -> Batches:
-        for units in units_of(batches):
-            pairs = (np.roll(units, 1) << 16 | units).astype(np.uint32)
-            yield _by_block(*np.unique(pairs, return_counts=True))
+        runs = (units.astype(np.uint32) for units in units_of(batches))
+        while gathered := list(islice(runs, _RUNS_COUNTED_TOGETHER)):
+            units = np.concatenate(gathered)
+            yield _by_block(*np.unique(np.roll(units, 1) << 16 | units, return_counts=True))
 
     def mirror(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, counts = _summed(batches)
