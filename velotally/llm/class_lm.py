@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from velotally.llm.batches import Batches, text_pieces
+from velotally.llm.batches import Batches, small_batches, text_pieces
 from velotally.llm.exchange import MAX_UNITS, count_bigrams, exchange_classes
 from velotally.sources.scratch import materialize, measured, scratch_scope
 
@@ -126,7 +126,9 @@ def fit_class_model(
     if n_classes < 2 or not clustered_words <= min(shipped_words, MAX_UNITS - _ENDINGS - 2):
         raise ValueError("too few classes, or too many clustered words")
     texts = docs.select("text")
-    vocabulary, totals = measured(_word_counts(texts), tokens=F.sum("count"), types=F.count("*"))
+    with small_batches(docs.sparkSession):
+        counted = _word_counts(texts)
+        vocabulary, totals = measured(counted, tokens=F.sum("count"), types=F.count("*"))
     lexicon = _lexicon(vocabulary, clustered_words, min_count, shipped_words)
 
     def units_of(batches: Batches) -> Iterator[np.ndarray]:
@@ -134,7 +136,7 @@ def fit_class_model(
             tokens = Tokens(piece["text"])
             yield lexicon.look_up(tokens.distinct)[1][tokens.numbers]
 
-    with scratch_scope():
+    with small_batches(docs.sparkSession), scratch_scope():
         bigrams = count_bigrams(texts, units_of)
         classes, table = exchange_classes(bigrams, lexicon.n_units, n_classes, sweeps)
 
@@ -160,9 +162,10 @@ def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
     probability), ``perplexity``, and as a yardstick ``unigram_score``, which is the log10
     probability under the same smoothed counts without any classes.
     """
-    partial = materialize(
-        _partial_scores(docs, model).withColumn("row", F.monotonically_increasing_id())
-    )
+    with small_batches(docs.sparkSession):
+        partial = materialize(
+            _partial_scores(docs, model).withColumn("row", F.monotonically_increasing_id())
+        )
     looked_up = (
         partial.select("row", F.explode("others").alias("word"))
         .join(model.vocabulary, "word")
