@@ -105,7 +105,10 @@ def fit_language_model(
         F.col("place") < documents_per_language
     )
 
-    present = _landmark_spectra(sample.orderBy("place").limit(landmarks), longest_gram)
+    # Only about twice as many texts as are needed meet in the task that picks the landmarks.
+    places = sorted(at for size in sizes.values() for at in range(min(size, 2 * landmarks)))
+    shortlist = sample.where(F.col("place") < places[: 2 * landmarks][-1] + 1)
+    present = _landmark_spectra(shortlist.orderBy("place").limit(landmarks), longest_gram)
     slots = np.flatnonzero(present.any(axis=0))
     basis = _unit_rows(present, slots)
     moments = _moments(sample, basis, slots, len(sizes), longest_gram)
