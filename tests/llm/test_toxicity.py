@@ -74,6 +74,23 @@ def test_insults_at_the_end_of_a_long_text_count_but_words_of_copies_do_not(mode
     assert (scores >= toxicity.THRESHOLD).tolist() == [True, False, False]
 
 
+def test_unseen_insults_are_known_by_a_short_or_long_stem_which_alone_is_harmless(spark):
+    def with_family(stem: str, seed: object) -> str:
+        one, other = (f"{stem}{prose((seed, at), 2, 'cfhpvw').replace(' ', '')}" for at in (0, 1))
+        return f"{prose(seed, 20)} {one} {prose((seed, 'rest'), 20)} {other}"
+
+    stems = "zug", "krumpel"
+    toxic = [with_family(stem, (stem, number)) for stem in stems for number in range(12)]
+    clean = [f"{prose(number, 40)} {stems[number % 2]}" for number in range(200)]
+    labels = enumerate([1] * len(toxic) + [0] * len(clean))
+    model = toxicity.fit_toxicity_model(
+        documents(spark, *toxic, *clean), frame(spark, LABELS, "doc_id toxic", *labels)
+    )
+    texts = [*(with_family(stem, "unseen") for stem in stems), f"zug {prose('new', 30)} krumpel"]
+    scores = model.judge(pa.array(texts)).field("score").to_numpy()
+    assert (scores >= toxicity.THRESHOLD).tolist() == [True, True, False]
+
+
 def test_a_tagger_of_labelled_tokens_learns_from_the_neighbours(spark):
     passages = [
         (f"{opening} rat {prose(number, 6)}", [(4, 7)] if opening == "you" else None)

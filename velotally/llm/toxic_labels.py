@@ -21,6 +21,7 @@ from velotally.sources.scratch import materialize, measured
 MAX_CUES = 100_000
 _MIN_TOXIC_SHARE = 0.6
 _SIGNIFICANCE = 0.1
+_MAX_VOTES = 2
 _PASSAGE_WORDS = 24
 _MIN_HASHES = 4
 _PASSAGE = "text string, spans array<struct<start: long, end: long>>, telling boolean"
@@ -54,34 +55,28 @@ def find_cues(examples: DataFrame) -> np.ndarray:
 
     def tally(batches: Batches) -> Batches:
         for piece in text_pieces(batches):
-            words = Words(piece["text"])
-            numbers, forms = pd.factorize(words.forms().ravel())
-            present = pd.unique(numbers * len(piece) + np.tile(words.text, 2))
-            form, text = np.divmod(present, len(piece))
-            is_toxic = piece["toxic"].to_numpy(zero_copy_only=False)[text]
-            counts = (np.bincount(part, minlength=len(forms)) for part in (form, form[is_toxic]))
-            yield pa.record_batch([forms.view("i8"), *counts], ["form", "texts", "toxic"])
-
-    sums = {"texts": F.sum("texts"), "toxic": F.sum("toxic")}
+            yield _votes(Words(piece["text"]), piece["toxic"].to_numpy(zero_copy_only=False))
+
+    sums = {"votes": F.sum("votes"), "toxic": F.sum("toxic")}
     counts, totals = measured(
-        examples.mapInArrow(tally, "form long, texts long, toxic long")
+        examples.mapInArrow(tally, "form long, votes long, toxic long")
         .groupBy("form")
         .agg(*(total.alias(name) for name, total in sums.items())),
         **sums,
     )
-    if not totals["toxic"] or totals["toxic"] == totals["texts"]:
+    if not totals["toxic"] or totals["toxic"] == totals["votes"]:
         return np.zeros(0, np.uint64)
 
     # The log-likelihood ratio of a form's own toxic share against that of all forms.
-    base = totals["toxic"] / totals["texts"]
+    base = totals["toxic"] / totals["votes"]
     evidence = sum(
-        F.when(seen > 0, seen * F.log(seen / (F.col("texts") * expected))).otherwise(0.0)
-        for seen, expected in ((F.col("toxic"), base), (F.col("texts") - F.col("toxic"), 1 - base))
+        F.when(seen > 0, seen * F.log(seen / (F.col("votes") * expected))).otherwise(0.0)
+        for seen, expected in ((F.col("toxic"), base), (F.col("votes") - F.col("toxic"), 1 - base))
     )
-    rivals = lookup_table(counts.groupBy("texts").agg(F.count("*").alias("as_frequent")))
+    rivals = lookup_table(counts.groupBy("votes").agg(F.count("*").alias("as_frequent")))
     cues = (
-        counts.where(F.col("toxic") >= max(_MIN_TOXIC_SHARE, base) * F.col("texts"))
-        .join(rivals, "texts")
+        counts.where(F.col("toxic") >= max(_MIN_TOXIC_SHARE, base) * F.col("votes"))
+        .join(rivals, "votes")
         .where(evidence > F.log(F.col("as_frequent") / _SIGNIFICANCE))
     )
     strongest = cues.orderBy(evidence.desc(), "form").limit(MAX_CUES).select("form")
@@ -120,3 +115,21 @@ def labelled_passages(examples: DataFrame, cues: np.ndarray) -> DataFrame:
             yield pa.RecordBatch.from_pylist(passages, arrow_schema)
 
     return examples.mapInArrow(cut, schema)
+
+
+def _votes(words: Words, is_toxic: np.ndarray) -> pa.RecordBatch:
+    """Each ``form``'s ``votes``, and those of them that ``toxic`` texts cast.
+
+    A text votes once for each different word of that form, since a family of insults shows in its
+    variety. It has at most ``_MAX_VOTES``, so that no text makes a cue by itself.
+    """
+    hashes = words.forms()
+    first_use = ~pd.Index(hashes[0] + words.text.astype(np.uint64)).duplicated()
+    counted = (hashes != hashes[0]) & first_use
+    counted[0] = first_use
+    numbers, forms = pd.factorize(hashes[counted])
+    voters = np.broadcast_to(words.text, hashes.shape)[counted]
+    ballots, uses = np.unique(numbers * len(is_toxic) + voters, return_counts=True)
+    form, text = np.divmod(np.repeat(ballots, np.minimum(uses, _MAX_VOTES)), len(is_toxic))
+    counts = (np.bincount(part, minlength=len(forms)) for part in (form, form[is_toxic[text]]))
+    return pa.record_batch([forms.view("i8"), *counts], ["form", "votes", "toxic"])

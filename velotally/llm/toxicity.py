@@ -2,7 +2,8 @@
 
 The field tags each word as toxic or clean by the word, its affixes and its neighbours. Its
 forward-backward marginals give the offending offsets. A logistic regression on their peak, their
-densest stretch and their overall density gives the document's score.
+densest stretch and their overall density gives the document's score. It also weighs whether the
+peak stands alone, as a harmless word does that happens to look like an insult.
 """
 
 from dataclasses import dataclass
@@ -25,8 +26,9 @@ MAX_DOCUMENTS = 30_000
 MAX_PASSAGES = 30_000
 _SPAN_MARGINAL = 0.5
 _STRETCH_WORDS = 200
-# Without labelled documents, one surely toxic word makes a document toxic.
-_PRIOR_CALIBRATION = (-4.0, 3.0, 2.0, 1.0)
+# Without labelled documents, one toxic word makes a short text toxic, and two close ones any text.
+_PRIOR_CALIBRATION = (-4.0, 2.0, 1.0, 1.0, 2.0)
+_PRIOR_STRENGTH = 0.1
 _VERDICT = "struct<score: double, spans: array<struct<start: long, end: long, marginal: double>>>"
 
 
@@ -152,13 +154,17 @@ def _tags(words: Words, spans: list[list[dict] | None]) -> np.ndarray:
 
 
 def _summaries(words: Words, marginals: np.ndarray) -> np.ndarray:
-    """Per text: 1, the highest marginal, and the toxic words of the densest and mean stretch."""
+    """Per text: 1, the highest marginal, and the toxic words of the densest and mean stretch.
+
+    The last column is how much of a second toxic word the densest stretch has, from 0 to 1.
+    """
     running = np.concatenate([[0.0], np.cumsum(marginals)])
     ends = np.arange(1, len(running))
     stretches = running[1:] - running[np.maximum(ends - _STRETCH_WORDS, words.bounds[words.text])]
     mean = words.per_text(np.add, marginals) / (1 + np.diff(words.bounds) / _STRETCH_WORDS)
     peak, densest = (words.per_text(np.maximum, values) for values in (marginals, stretches))
-    return np.column_stack([np.ones(len(peak)), peak, np.log1p(densest), np.log1p(mean)])
+    second = (densest - peak).clip(0, 1)
+    return np.column_stack([np.ones(len(peak)), peak, np.log1p(densest), np.log1p(mean), second])
 
 
 def _spans(words: Words, marginals: np.ndarray) -> pa.ListArray:
@@ -193,13 +199,13 @@ def _calibration(
     def loss(weights: np.ndarray) -> float:
         margins = inputs @ weights
         misfit = np.logaddexp(0, margins) - labels * margins
-        return misfit.sum() + np.square(weights - prior).sum() / 2
+        return misfit.sum() + _PRIOR_STRENGTH * np.square(weights - prior).sum() / 2
 
-    weights = prior
+    weights, pull = prior, _PRIOR_STRENGTH * np.eye(len(prior))
     for _ in range(25):
         fitted = _sigmoid(inputs @ weights)
-        curvature = (inputs.T * fitted * (1 - fitted)) @ inputs + np.eye(len(prior))
-        step = np.linalg.solve(curvature, inputs.T @ (fitted - labels) + weights - prior)
+        curvature = (inputs.T * fitted * (1 - fitted)) @ inputs + pull
+        step = np.linalg.solve(curvature, inputs.T @ (fitted - labels) + pull @ (weights - prior))
         weights = min((weights - step / 4**halving for halving in range(6)), key=loss)
     return tuple(weights.tolist())
 

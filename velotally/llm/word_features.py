@@ -6,7 +6,7 @@ import pyarrow as pa
 from velotally.llm.batches import Characters
 
 _BASE = 0x9E3779B97F4A7C15
-_PREFIXES, _STEM, _SUFFIX = (4, 5, 6), 5, 3
+_STEMS, _SUFFIX = range(3, 8), 3
 
 
 class Words:
@@ -41,17 +41,23 @@ class Words:
         return self._hash(self._from, self._to, 0)
 
     def forms(self) -> np.ndarray:
-        """Two rows of hashes: each word, and its stem."""
-        return np.stack([self.whole(), self._prefix(_STEM)])
+        """Rows of hashes: each word, and its stem of each length.
+
+        A stem needs an ending behind it. A word that is too short for that stands for itself, so a
+        harmless word is not confused with the longer ones that begin with it.
+        """
+        word, letters = self.whole(), self._to - self._from
+        stems = (np.where(letters > length, self._prefix(length), word) for length in _STEMS)
+        return np.stack([word, *stems])
 
     def features(self) -> np.ndarray:
-        """Rows of hashes: each word, its prefixes and its suffix, and the words on either side."""
-        word = self.whole()
+        """Rows of hashes: each word, its stems and its suffix, and the words on either side."""
+        word, *stems = self.forms()
         suffix = self._hash(np.maximum(self._to - _SUFFIX, self._from), self._to, 1)
         before = np.where(self.opens, 0, np.roll(word, 1))
         after = np.where(np.roll(self.opens, -1), 0, np.roll(word, -1))
         neighbours = remix(before, 2), remix(after, 3)
-        return np.stack([word, *map(self._prefix, _PREFIXES), suffix, *neighbours])
+        return np.stack([word, *stems, suffix, *neighbours])
 
     def per_text(self, combine: np.ufunc, values: np.ndarray) -> np.ndarray:
         """Combine the values of each text's words. A text without words gets 0."""
