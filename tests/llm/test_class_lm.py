@@ -52,11 +52,22 @@ def test_classes_find_the_roles_of_a_grammar(spark):
     assert sound < 4 and scrambled > 40
 
 
+def test_every_frequent_word_is_a_unit_with_exact_pair_counts(spark):
+    words = [f"{number}ing" for number in range(70_000)]
+    texts = [" ".join(random.Random(seed).sample(words, len(words))) for seed in range(2)]
+    model = class_lm.fit_class_model(documents(spark, *texts), 4, sweeps=1, min_count=2)
+    assert len(set(model.lexicon.look_up(pa.array(words))[1])) == len(words)
+
+    kinds = classes_of(model, [token for text in texts for token in tokens_of(text)])
+    table = np.bincount(np.roll(kinds, 1) * 4 + kinds, minlength=16).reshape(4, 4)
+    overall = (table.sum(axis=1) + 0.5) / (table.sum() + 2)
+    after_class = (table + overall) / (table.sum(axis=1, keepdims=True) + 1)
+    assert model.transitions == pytest.approx(0.9 * after_class + 0.1 * overall)
+
+
 def test_odd_rows_score_as_the_formula_says_with_most_words_looked_up(spark):
     training = ODD_ROWS[:2] + ODD_ROWS[3:6] + ODD_ROWS[8:9]
-    model = class_lm.fit_class_model(
-        odd_documents(spark, training), 5, sweeps=1, clustered_words=20, shipped_words=50
-    )
+    model = class_lm.fit_class_model(odd_documents(spark, training), 5, sweeps=1, shipped_words=50)
     counts = Counter(token for _, text, *_ in training for token in tokens_of(text))
     mass = 0.5 + np.bincount(classes_of(model, list(counts)), np.add(list(counts.values()), 0.5), 5)
     assert model.class_mass == pytest.approx(mass)

@@ -4,8 +4,9 @@
 one by one. A rare or unseen word has too few contexts for that, so it is clustered together with
 all others of its ending. Every word keeps its own exact count for the emission probability.
 
-The vocabulary grows with the corpus and stays a table. Its frequent end is sent to the tasks, and
-only the occurrences of the other words are shuffled to be looked up, so no word is a hot key.
+The vocabulary grows with the corpus and stays a table. Its frequent end, with every clustered word,
+is sent to the tasks. Only the occurrences of the other words are shuffled to be looked up, so no
+word is a hot key.
 """
 
 from collections.abc import Iterator
@@ -19,16 +20,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from velotally.llm.batches import Batches, small_batches, text_pieces
-from velotally.llm.exchange import MAX_UNITS, count_bigrams, exchange_classes
+from velotally.llm.exchange import count_bigrams, exchange_classes
 from velotally.sources.scratch import materialize, measured, scratch_scope
 
 CLASSES = 64
 SWEEPS = 3
-CLUSTERED_WORDS = 20_000
 SHIPPED_WORDS = 250_000
 # The token after each text. No lower-cased word can equal it.
 END = "END"
-_ENDINGS, _ENDING_LENGTH = 4096, 3
+_ENDING_LENGTH = 3
 _PSEUDO_COUNT = 0.5
 # The share of each transition probability that ignores the class before.
 _BACK_OFF = 0.1
@@ -113,23 +113,22 @@ def fit_class_model(
     docs: DataFrame,
     n_classes: int = CLASSES,
     sweeps: int = SWEEPS,
-    clustered_words: int = CLUSTERED_WORDS,
     min_count: int = 30,
     shipped_words: int = SHIPPED_WORDS,
 ) -> ClassModel:
     """Count every word and word pair of the documents, and cluster by exchange.
 
-    Words seen ``min_count`` times are units of their own, up to ``clustered_words`` of them.
-    ``shipped_words`` bounds what is sent to the tasks and has no effect on any score. Repeated
+    Every word seen ``min_count`` times is a unit of its own and is sent to the tasks. Rarer words
+    go along until there are ``shipped_words`` in all, which has no effect on any score. Repeated
     rows count each time, a null text is an end token alone, and no rows give a uniform model.
     """
-    if n_classes < 2 or not clustered_words <= min(shipped_words, MAX_UNITS - _ENDINGS - 2):
-        raise ValueError("too few classes, or too many clustered words")
+    if n_classes < 2:
+        raise ValueError("too few classes")
     texts = docs.select("text")
     with small_batches(docs.sparkSession):
         counted = _word_counts(texts)
         vocabulary, totals = measured(counted, tokens=F.sum("count"), types=F.count("*"))
-    lexicon = _lexicon(vocabulary, clustered_words, min_count, shipped_words)
+    lexicon = _lexicon(vocabulary, min_count, shipped_words)
 
     def units_of(batches: Batches) -> Iterator[np.ndarray]:
         for piece in text_pieces(batches, _PIECE_BYTES):
@@ -137,7 +136,7 @@ def fit_class_model(
             yield lexicon.look_up(tokens.distinct)[1][tokens.numbers]
 
     with small_batches(docs.sparkSession), scratch_scope():
-        bigrams = count_bigrams(texts, units_of)
+        bigrams = count_bigrams(texts, units_of, totals["tokens"] or 0)
         classes, table = exchange_classes(bigrams, lexicon.n_units, n_classes, sweeps)
 
     class_tokens = table.sum(axis=1)
@@ -205,12 +204,12 @@ def _word_counts(texts: DataFrame) -> DataFrame:
     return counts.groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def _lexicon(
-    vocabulary: DataFrame, clustered_words: int, min_count: int, shipped_words: int
-) -> Lexicon:
+def _lexicon(vocabulary: DataFrame, min_count: int, shipped_words: int) -> Lexicon:
     word, count = F.col("word"), F.col("count")
-    frequent = vocabulary.where((word == END) | (count >= _least_count(vocabulary, shipped_words)))
-    head = frequent.orderBy(word != END, count.desc(), word).limit(shipped_words + 1).toArrow()
+    n_clustered = vocabulary.where((word != END) & (count >= min_count)).count()
+    n_shipped = max(n_clustered, shipped_words)
+    frequent = vocabulary.where((word == END) | (count >= _least_count(vocabulary, n_shipped)))
+    head = frequent.orderBy(word != END, count.desc(), word).limit(n_shipped + 1).toArrow()
     if not len(head):
         head = pa.table({"word": [END], "count": [0]})
     counts = head["count"].to_numpy()
@@ -219,12 +218,11 @@ def _lexicon(
         .agg(F.sum(F.least(count, F.lit(min_count))).alias("count"))
         .where(count > min_count)
         .orderBy(count.desc(), "ending")
-        .limit(_ENDINGS)
     )
     return Lexicon(
         head["word"].combine_chunks(),
         counts,
-        n_clustered=1 + int((counts[1 : clustered_words + 1] >= min_count).sum()),
+        n_clustered=1 + n_clustered,
         endings=endings.toArrow()["ending"].combine_chunks(),
     )
 

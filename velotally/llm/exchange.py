@@ -19,9 +19,11 @@ from pyspark.sql import functions as F
 from velotally.llm.batches import Batches
 from velotally.sources.scratch import materialize
 
-# A pair takes 32 bits: a unit, a flag for "is preceded by" or "is followed by", and its neighbour.
-MAX_UNITS = _PRECEDED_BY = 1 << 15
-_BLOCKS = 128
+# A pair takes 64 bits: a unit, a flag for "is preceded by" or "is followed by", and its neighbour.
+_HALF = 32
+_PRECEDED_BY = 1 << (_HALF - 1)
+_NEIGHBOUR = _PRECEDED_BY - 1
+_MIN_BLOCKS, _TOKENS_PER_BLOCK = 128, 250_000
 # The counts of this many input partitions are merged by one task per block.
 _FAN_IN = 256
 _RUNS_COUNTED_TOGETHER = 8
@@ -30,28 +32,32 @@ _COUNTS = "block int, pairs binary, counts binary"
 
 
 def count_bigrams(
-    texts: DataFrame, units_of: Callable[[Batches], Iterable[np.ndarray]]
+    texts: DataFrame, units_of: Callable[[Batches], Iterable[np.ndarray]], n_tokens: int
 ) -> DataFrame:
     """Count all pairs of neighbouring units, for ``exchange_classes``.
 
     ``units_of`` turns batches of ``texts`` into runs of unit numbers in which every text ends with
     the boundary. Pairs are counted before the shuffle and travel as packed arrays. The number of
-    units bounds a block's row, whatever the size of the corpus.
+    blocks grows with ``n_tokens``, the length of all runs, so that a block's row stays small.
     """
+    n_blocks = max(_MIN_BLOCKS, n_tokens // _TOKENS_PER_BLOCK)
 
     def count(batches: Batches) -> Batches:
-        runs = (units.astype(np.uint32) for units in units_of(batches))
+        runs = (units.astype(np.uint64) for units in units_of(batches))
         while gathered := list(islice(runs, _RUNS_COUNTED_TOGETHER)):
             units = np.concatenate(gathered)
-            yield _by_block(*np.unique(np.roll(units, 1) << 16 | units, return_counts=True))
+            pairs = np.roll(units, 1) << _HALF | units
+            yield _by_block(*np.unique(pairs, return_counts=True), n_blocks)
 
     def mirror(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, counts = _summed(batches)
-        yield _by_block(pairs, counts)
-        yield _by_block(pairs << 16 | _PRECEDED_BY | pairs >> 16, counts)
+        yield _by_block(pairs, counts, n_blocks)
+        mirrored = pairs << _HALF | _PRECEDED_BY | pairs >> _HALF
+        order = np.argsort(mirrored)
+        yield _by_block(mirrored[order], counts[order], n_blocks)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield _by_block(*_summed(batches))
+        yield _by_block(*_summed(batches), n_blocks)
 
     return materialize(
         texts.mapInArrow(count, _COUNTS)
@@ -122,12 +128,12 @@ def _after_moves(blocks: DataFrame, classes: np.ndarray, table: np.ndarray) -> n
     def exchange(batches: Batches) -> Batches:
         for pairs, counts in _rows(batches):
             moved, seen = classes.copy(), table.copy()
-            units, firsts = np.unique(pairs >> 16, return_index=True)
+            units, firsts = np.unique(pairs >> _HALF, return_index=True)
             for unit, own, weights in zip(
                 units, np.split(pairs, firsts[1:]), np.split(counts, firsts[1:])
             ):
                 if unit:
-                    neighbours = own % MAX_UNITS
+                    neighbours = own & _NEIGHBOUR
                     cells = np.where(own & _PRECEDED_BY, len(seen), 0) + moved[neighbours]
                     others = np.bincount(cells, weights * (neighbours != unit), 2 * len(seen))
                     repeats = weights[neighbours == unit].sum() / 2
@@ -145,7 +151,8 @@ def _class_bigrams(bigrams: DataFrame, classes: np.ndarray, n_classes: int) -> n
         totals = np.zeros(n_classes**2)
         for pairs, counts in _rows(batches):
             onward = pairs & _PRECEDED_BY == 0
-            cells = classes[pairs[onward] >> 16] * n_classes + classes[pairs[onward] % MAX_UNITS]
+            units, neighbours = pairs[onward] >> _HALF, pairs[onward] & _NEIGHBOUR
+            cells = classes[units] * n_classes + classes[neighbours]
             totals += np.bincount(cells, counts[onward], len(totals))
         yield pa.record_batch({"cell": np.flatnonzero(totals), "n": totals[totals > 0]})
 
@@ -159,12 +166,12 @@ def _n_log_n(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
 
 
-def _by_block(pairs: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    block = ((pairs >> 16) % _BLOCKS).astype(np.uint8)
+def _by_block(pairs: np.ndarray, counts: np.ndarray, n_blocks: int) -> pa.RecordBatch:
+    block = ((pairs >> _HALF) % n_blocks).astype(np.min_scalar_type(n_blocks))
     order = np.argsort(block, kind="stable")
     blocks, firsts = np.unique(block[order], return_index=True)
     packed = (
-        [part.tobytes() for part in np.split(values[order], firsts[1:])]
+        [_packed(part) for part in np.split(values[order], firsts[1:])]
         for values in (pairs, counts)
     )
     return pa.record_batch([blocks.astype(np.int32), *packed], ["block", "pairs", "counts"])
@@ -173,12 +180,23 @@ def _by_block(pairs: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for batch in batches:
         for pairs, counts in zip(batch["pairs"], batch["counts"]):
-            yield np.frombuffer(pairs.as_py(), np.uint32), np.frombuffer(counts.as_py(), np.int64)
+            yield _unpacked(pairs.as_py(), np.uint64), _unpacked(counts.as_py(), np.int64)
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """64-bit numbers, compressed by byte position because most of their high bytes are zero."""
+    planes = values.view(np.uint8).reshape(-1, 8).T.tobytes()
+    return len(planes).to_bytes(8) + pa.compress(planes, "zstd", asbytes=True)
+
+
+def _unpacked(packed: bytes, dtype: type) -> np.ndarray:
+    planes = pa.decompress(packed[8:], int.from_bytes(packed[:8]), "zstd", asbytes=True)
+    return np.frombuffer(planes, np.uint8).reshape(8, -1).T.ravel().view(dtype)
 
 
 def _summed(batches: Batches) -> tuple[np.ndarray, np.ndarray]:
     """The sorted pairs of many rows with their total counts, holding one batch at a time."""
-    total = np.zeros(0, np.uint32), np.zeros(0, np.int64)
+    total = np.zeros(0, np.uint64), np.zeros(0, np.int64)
     for batch in batches:
         pairs, counts = map(np.concatenate, zip(total, *_rows([batch])))
         distinct, numbers = np.unique(pairs, return_inverse=True)
