@@ -16,6 +16,7 @@ from tests.llm.corpus import (
 from tests.support import frame, rows_of
 from velotally.llm import queries, toxicity
 from velotally.llm.chain_crf import ChainCrf
+from velotally.llm.toxic_labels import distinct_examples
 
 LABELS = "doc_id long, toxic int"
 OPENS = np.array([True, False, False, False, False, True, True, False, False])
@@ -74,6 +75,21 @@ def test_insults_at_the_end_of_a_long_text_count_but_words_of_copies_do_not(mode
     assert (scores >= toxicity.THRESHOLD).tolist() == [True, False, False]
 
 
+def test_only_verified_near_copies_are_left_out_of_training(spark):
+    def with_new_ending(seed: str, changed: int) -> list[str]:
+        words = [f"{seed}{number}" for number in range(49)]
+        return [" ".join(words), " ".join(words[:-changed] + words[:changed][::-1])]
+
+    unrelated = [prose(number, 80, "abc") for number in range(100)]
+    # Of 45 shingles each, 40 are shared (similarity 0.8) or 39 (0.76).
+    copies, edits = with_new_ending("copy", 5), with_new_ending("edit", 6)
+    wanted = {(text, True) for text in [*unrelated, *edits, "a b", "b a", None]} | {("a b", False)}
+    rows = [*wanted, *((text, True) for text in copies * 2)]
+    examples = frame(spark, "text string, toxic boolean", "text toxic", *rows)
+    kept = distinct_examples(examples).collect()
+    assert wanted < set(map(tuple, kept)) and len(kept) == len(wanted) + 1
+
+
 def test_unseen_insults_are_known_by_a_short_or_long_stem_which_alone_is_harmless(spark):
     def with_family(stem: str, seed: object) -> str:
         one, other = (f"{stem}{prose((seed, at), 2, 'cfhpvw').replace(' ', '')}" for at in (0, 1))

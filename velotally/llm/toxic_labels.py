@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from velotally.llm.batches import Batches, text_pieces, utf8
+from velotally.llm.batches import Batches, small_batches, text_pieces, utf8
 from velotally.llm.word_features import Words, remix
 from velotally.operators.joins import lookup_table
 from velotally.sources.scratch import materialize, measured
@@ -23,31 +23,52 @@ _MIN_TOXIC_SHARE = 0.6
 _SIGNIFICANCE = 0.1
 _MAX_VOTES = 2
 _PASSAGE_WORDS = 24
-_MIN_HASHES = 4
+_SHINGLE_WORDS = 5
+_MIN_SIMILARITY = 0.8
+# Two texts of that similarity agree in no band about once in 100,000 times.
+_BANDS, _BAND_HASHES = 16, 3
 _PASSAGE = "text string, spans array<struct<start: long, end: long>>, telling boolean"
 
 
 def distinct_examples(examples: DataFrame) -> DataFrame:
-    """Of the rows ``(text, toxic)``, those that share no min-hash of word pairs with an earlier.
+    """The rows ``(text, toxic)`` without near copies of an earlier one that has the same label.
 
-    Otherwise the copies of one toxic document would make cues of all its rare words.
+    Otherwise the copies of one toxic document would make cues of all its rare words. Each text is
+    compared with the first that shares each of its bands of min-hashes. It is dropped only if the
+    Jaccard similarity of their runs of five words is at least ``_MIN_SIMILARITY``.
     """
 
     def sign(batches: Batches) -> Batches:
         for piece in text_pieces(batches):
             words = Words(piece["text"])
-            whole = words.whole()
-            pairs = whole + remix(np.where(words.opens, 0, np.roll(whole, 1)), 0)
-            for salt in range(_MIN_HASHES):
-                least = words.per_text(np.minimum, remix(pairs, salt)) + np.uint64(salt)
-                yield piece.select(["example"]).append_column("least", pa.array(least.view("i8")))
+            shingles = _shingles(words)
+            for number in range(_BANDS):
+                band = np.zeros(len(piece), np.uint64)
+                for salt in range(number * _BAND_HASHES, (number + 1) * _BAND_HASHES):
+                    band = remix(band, salt) + words.per_text(np.minimum, remix(shingles, salt))
+                yield piece.drop_columns("text").append_column("band", pa.array(band.view("i8")))
+
+    def verify(batches: Batches) -> Batches:
+        for piece in text_pieces(batches):
+            similar = map(_are_similar, _shingle_sets(piece["text"]), _shingle_sets(piece["other"]))
+            yield piece.select(["example"]).filter(pa.array(list(similar), pa.bool_()))
 
-    named = materialize(examples.withColumn("example", F.xxhash64("text", "toxic")))
-    signatures = named.mapInArrow(sign, "example long, least long")
-    firsts = signatures.groupBy("least").agg(F.min("example").alias("example"))
-    kept = firsts.groupBy("example").count().where(F.col("count") == _MIN_HASHES)
-    chosen = named.join(lookup_table(kept), "example", "left_semi")
-    return materialize(chosen.select("text", "toxic").distinct())
+    named = materialize(examples.distinct().withColumn("example", F.xxhash64("text", "toxic")))
+    bands = materialize(named.mapInArrow(sign, "toxic boolean, example long, band long"))
+    firsts = bands.groupBy("toxic", "band").agg(
+        F.min("example").alias("first"), F.count("*").alias("members")
+    )
+    pairs = (
+        bands.join(lookup_table(firsts.where(F.col("members") > 1)), ["toxic", "band"])
+        .where(F.col("example") != F.col("first"))
+        .select("example", "first")
+        .distinct()
+        .join(named, "example")
+        .join(named.select(F.col("example").alias("first"), F.col("text").alias("other")), "first")
+    )
+    with small_batches(examples.sparkSession):
+        copies = lookup_table(pairs.mapInArrow(verify, "example long"))
+    return materialize(named.join(copies, "example", "left_anti").select("text", "toxic"))
 
 
 def find_cues(examples: DataFrame) -> np.ndarray:
@@ -117,6 +138,28 @@ def labelled_passages(examples: DataFrame, cues: np.ndarray) -> DataFrame:
     return examples.mapInArrow(cut, schema)
 
 
+def _shingles(words: Words) -> np.ndarray:
+    """For each word, a hash of the first run of five that holds it, or of a shorter whole text."""
+    whole, opening = words.whole(), words.bounds[words.text]
+    first = np.maximum(np.arange(len(words)) - _SHINGLE_WORDS + 1, opening)
+    end, hashes = words.bounds[words.text + 1], np.zeros(len(words), np.uint64)
+    for skip in range(_SHINGLE_WORDS):
+        at = first + skip
+        hashes = remix(hashes, skip) + np.where(at < end, whole[np.minimum(at, end - 1)], 0)
+    return hashes
+
+
+def _shingle_sets(texts: pa.Array) -> list[np.ndarray]:
+    words = Words(texts)
+    return [np.unique(own) for own in np.split(_shingles(words), words.bounds[1:-1])]
+
+
+def _are_similar(one: np.ndarray, other: np.ndarray) -> bool:
+    shared = len(np.intersect1d(one, other, assume_unique=True))
+    either = len(one) + len(other) - shared
+    return not either or shared / either >= _MIN_SIMILARITY
+
+
 def _votes(words: Words, is_toxic: np.ndarray) -> pa.RecordBatch:
     """Each ``form``'s ``votes``, and those of them that ``toxic`` texts cast.
 
