@@ -70,6 +70,32 @@ def test_only_true_secrets_are_masked(spark, model):
     assert (fixture.n_secrets, fixture.redacted) == (0, text)
 
 
+def test_values_are_masked_whole_whatever_their_signs_and_spacing(spark):
+    wary = secret_scan.fit_secret_model(findings(spark, ("x", "", "", True)), [], 1, 1)
+    cases = [
+        ('password = "{}"', "P@ssw0rd!2024xQ"),
+        ('𠮷 password="{}", next', "Xk29fLq8@Zt71mWp3"),
+        ("pwd:\t'{}' # note", "a=b:c,d; \"e\" \\' f"),
+        ('key = """{}"""', f"{noise(1)}\n{noise(2)}"),
+        ('blob = "{}"', "a@ " * 5000),
+        ("password =\t{}", "Xk29fLq8"),
+        ("password:" + " " * 80 + "{}\n", "Xk29fLq8"),
+    ]
+    docs = documents(spark, *(line.format(value) for line, value in cases))
+    assert [row.redacted for row in secret_scan.scan_secrets(docs, wary).collect()] == [
+        line.format(secret_scan.MASK) for line, _ in cases
+    ]
+
+
+def test_no_part_of_a_secret_survives_inside_quotes(spark, model):
+    docs = documents(
+        spark, f'api_key = "{noise(1)}@your key"', f'commit: "insert api_key={noise(2)} here"'
+    )
+    scanned = secret_scan.scan_secrets(docs.withColumn("source", F.lit("src/app.py")), model)
+    leading, inner = (row.redacted for row in scanned.collect())
+    assert leading == f'api_key = "{secret_scan.MASK}"' and noise(2) not in inner
+
+
 def test_a_secret_behind_thousands_of_candidates_and_a_huge_token(spark, model):
     listing = "".join(f"commit {noise(number)}\n" for number in range(3000))
     text = f"{listing}commit {noise('blob') * 10_000}\napi_key = {noise('last')}"

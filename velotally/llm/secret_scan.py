@@ -6,7 +6,7 @@ length, their character transitions, how much of them a dictionary covers, the f
 neighbouring words (after Saha et al., 2020). A scan is one projection, without a shuffle.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -23,9 +23,14 @@ DICTIONARY_WORDS = 2000
 
 # A run of 16 or more characters of the base64 and URL-safe alphabets, with any padding.
 _LONG_TOKEN = r"""(?<![\w+/-])[\w+/-]{16,}(?:==?(?![\w"']))?"""
-# Six or more characters after "=" or ":", perhaps spaced and quoted, unless they begin a path.
-_ASSIGNED_VALUE = r"""(?<=[=:] ?["']?)[^\s"',;@=:/][^\s"',;@=:]{5,}"""
+# What may stand between "=" or ":" and a value.
+_LEAD = r"""\h*+["']?"""
+# Six or more characters after such a sign, up to a delimiter, unless they begin a path.
+_ASSIGNED_VALUE = rf"""(?<=[=:]){_LEAD}[^\s"',;@=:/][^\s"',;@=:]{{5,}}"""
 CANDIDATE = f"(?<!\\w)(?:{_ASSIGNED_VALUE}(?:==?(?!\\w))?|{_LONG_TOKEN})"
+# A sign and an opening quote. The value up to the closing quote (group 2) and the text behind it
+# (group 3) are only looked at, so that assignments inside the value are found as well.
+_QUOTED_VALUE = r"""(?s)[=:]\h*+("{3}|'{3}|["'])(?=((?:\\.|(?!\1).){6,}+)(\1.{0,48}))"""
 
 _CONTEXT_CHARS = 48
 _SHORTEST_WORD, _LONGEST_WORD = 3, 10
@@ -128,30 +133,11 @@ def fit_secret_model(
 
 
 def candidates(text: Column, path: Column) -> Column:
-    """An array of a text's findings, each also with its ``start`` in code points, from 0."""
+    """An array of a text's findings, each also with its ``start`` in code points, from 0.
 
-    def describe(tokens: Column, gaps: Column) -> Column:
-        # Each gap's length with that of the token after it gives the offset of the next gap.
-        steps = F.transform(tokens, lambda token, at: F.length(gaps[at]) + F.length(token))
-        return let(
-            offsets(steps),
-            lambda gap_starts: F.transform(
-                tokens,
-                lambda token, at: F.struct(
-                    token.alias("token"),
-                    F.right(gaps[at], F.lit(_CONTEXT_CHARS)).alias("before"),
-                    F.left(gaps[at + 1], F.lit(_CONTEXT_CHARS)).alias("after"),
-                    path.alias("path"),
-                    (gap_starts[at] + F.length(gaps[at])).alias("start"),
-                ),
-            ),
-        )
-
-    def of_tokens(tokens: Column) -> Column:
-        described = let(F.split(text, CANDIDATE), lambda gaps: describe(tokens, gaps))
-        return F.when(F.size(tokens) > 0, described).otherwise(F.array())
-
-    return let(matches(text, CANDIDATE), of_tokens)
+    A quoted value is proposed whole, besides the tokens and assignments inside it.
+    """
+    return F.concat(_unbroken_candidates(text, path), _quoted_candidates(text, path))
 
 
 def scan_secrets(
@@ -161,37 +147,133 @@ def scan_secrets(
 
     Returns ``doc_id``, ``n_secrets``, the ``redacted`` text, and all candidates as ``findings``
     with ``start``, exclusive ``end``, ``probability`` and ``is_secret``. The findings do not quote
-    the secrets. A null or empty text has none and stays as it is; a null path has no words.
+    the secrets. A quoted value is also a secret if its first token is one, and secrets inside one
+    another get one mask. A null or empty text has none and stays as it is; a null path has no
+    words.
     """
 
     def judged(finding: Column) -> Column:
+        return F.struct(
+            finding["start"].alias("start"),
+            (finding["start"] + F.length(finding["token"])).alias("end"),
+            F.round(model.probability(finding), 6).alias("probability"),
+        )
+
+    text = F.col("text")
+    spans = F.transform(candidates(text, F.col(path).cast("string")), judged)
+    rows = docs.select("doc_id", "text", _verdicts(spans, threshold).alias("findings"))
+    secrets = F.filter("findings", lambda finding: finding["is_secret"])
+    return rows.select(
+        "doc_id",
+        F.size(secrets).cast("long").alias("n_secrets"),
+        "findings",
+        F.when(F.size(secrets) > 0, _masked(text, secrets)).otherwise(text).alias("redacted"),
+    )
+
+
+def _finding(token: Column, before: Column, after: Column, path: Column, start: Column) -> Column:
+    return F.struct(
+        token.alias("token"),
+        F.right(before, F.lit(_CONTEXT_CHARS)).alias("before"),
+        F.left(after, F.lit(_CONTEXT_CHARS)).alias("after"),
+        path.alias("path"),
+        start.alias("start"),
+    )
+
+
+def _map_matches(text: Column, pattern: str, of_match: Callable[..., Column]) -> Column:
+    """``of_match`` of each match, the unmatched texts before and after it, and its end's offset."""
+
+    def describe(found: Column, gaps: Column) -> Column:
+        # Each gap's length with that of the match after it gives the offset of the next gap.
+        steps = F.transform(found, lambda match, at: F.length(gaps[at]) + F.length(match))
         return let(
-            F.round(model.probability(finding), 6),
-            lambda probability: F.struct(
-                finding["start"].alias("start"),
-                (finding["start"] + F.length(finding["token"])).alias("end"),
-                probability.alias("probability"),
-                (probability >= threshold).alias("is_secret"),
+            offsets(steps),
+            lambda gap_starts: F.transform(
+                found, lambda match, at: of_match(match, gaps[at], gaps[at + 1], gap_starts[at + 1])
             ),
         )
 
-    text, verdicts = F.col("text"), F.col("findings.is_secret")
-    findings = F.transform(candidates(text, F.col(path).cast("string")), judged)
-    masked = F.zip_with(
-        matches(text, CANDIDATE),
-        verdicts,
-        lambda token, is_secret: F.when(is_secret, MASK).otherwise(token),
-    )
-    pieces = F.zip_with(
-        F.split(text, CANDIDATE), masked, lambda gap, token: F.concat_ws("", gap, token)
+    def of_all(found: Column) -> Column:
+        described = let(F.split(text, pattern), lambda gaps: describe(found, gaps))
+        return F.when(F.size(found) > 0, described).otherwise(F.array())
+
+    return let(matches(text, pattern), of_all)
+
+
+def _unbroken_candidates(text: Column, path: Column) -> Column:
+    def describe(match: Column, before: Column, after: Column, end: Column) -> Column:
+        lead = F.regexp_extract(match, f"^{_LEAD}", 0)
+        token = F.substr(match, F.length(lead) + 1)
+        return _finding(token, F.concat(before, _tight(lead)), after, path, end - F.length(token))
+
+    return _map_matches(text, CANDIDATE, describe)
+
+
+def _quoted_candidates(text: Column, path: Column) -> Column:
+    def opening(match: Column, before: Column, _: Column, end: Column) -> Column:
+        return F.struct(F.concat(before, _tight(match)).alias("before"), end.alias("end"))
+
+    def describe(opened: Column, value: Column) -> Column:
+        return _finding(value["token"], opened["before"], value["after"], path, opened["end"])
+
+    values = F.zip_with(
+        matches(text, _QUOTED_VALUE, 2),
+        matches(text, _QUOTED_VALUE, 3),
+        lambda token, after: F.struct(token.alias("token"), after.alias("after")),
     )
-    n_secrets = F.size(F.array_remove(verdicts, False)).cast("long")
-    return docs.select("doc_id", "text", findings.alias("findings")).select(
-        "doc_id",
-        n_secrets.alias("n_secrets"),
-        "findings",
-        F.when(n_secrets > 0, F.array_join(pieces, "")).otherwise(text).alias("redacted"),
+
+    def of_all(openings: Column) -> Column:
+        described = F.zip_with(openings, values, describe)
+        return F.when(F.size(openings) > 0, described).otherwise(F.array())
+
+    return let(_map_matches(text, _QUOTED_VALUE, opening), of_all)
+
+
+def _tight(lead: Column) -> Column:
+    """Without blanks, which would push the name out of a value's context."""
+    return F.regexp_replace(lead, r"\h+", "")
+
+
+def _verdicts(spans: Column, threshold: float) -> Column:
+    """Judged spans in order. Of two that start together, the longer takes the higher chance."""
+
+    def of_ordered(ordered: Column) -> Column:
+        def verdict(span: Column, at: Column) -> Column:
+            earlier, later = F.get(ordered, at - 1), F.get(ordered, at + 1)
+            of_prefix = F.when(earlier["start"] == span["start"], earlier["probability"])
+            probability = F.greatest(span["probability"], of_prefix)
+            merged = span.withField("probability", probability)
+            is_longest = ~later["start"].eqNullSafe(span["start"])
+            return F.when(is_longest, merged.withField("is_secret", probability >= threshold))
+
+        return F.filter(F.transform(ordered, verdict), lambda kept: kept.isNotNull())
+
+    return let(F.sort_array(spans), of_ordered)
+
+
+def _masked(text: Column, secrets: Column) -> Column:
+    """The stretches of a text that lie inside no secret, with masks between them."""
+
+    def edges(name: str, step: int) -> Column:
+        return F.transform(
+            secrets, lambda secret: F.struct(secret[name].alias("at"), F.lit(step).alias("step"))
+        )
+
+    def stretches(characters: Column, cuts: Column) -> Column:
+        def stretch(depth: Column, number: Column) -> Column:
+            start = F.coalesce(F.get(cuts, number - 1)["at"], F.lit(0))
+            end = F.coalesce(F.get(cuts, number)["at"], F.size(characters))
+            return F.when(depth == 0, F.array_join(F.slice(characters, start + 1, end - start), ""))
+
+        return F.transform(offsets(cuts["step"]), stretch)
+
+    ordered = F.sort_array(F.concat(edges("start", 1), edges("end", -1)))
+    kept = let(
+        matches(text, "(?s)."),
+        lambda characters: let(ordered, lambda cuts: stretches(characters, cuts)),
     )
+    return F.array_join(kept, MASK)
 
 
 def _context_words(finding: Column) -> dict[str, Column]:
