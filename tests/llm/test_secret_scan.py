@@ -1,6 +1,8 @@
 """All credentials here are random characters, made up for the tests."""
 
 import random
+from dataclasses import replace
+from itertools import product
 from string import ascii_letters, digits
 
 import pytest
@@ -118,7 +120,29 @@ def test_a_scan_needs_no_shuffle_and_no_python(spark, archive, model):
 
 def test_the_dictionary_has_the_most_frequent_words(spark):
     docs = documents(spark, "The cat, the CAT; a dog", None, "the extraordinarily extraordinarily")
-    assert secret_scan.corpus_dictionary(docs, 2) == ["the", "cat"]
+    assert rows_of(secret_scan.corpus_dictionary(docs, 2)) == [("cat",), ("the",)]
+
+
+def test_coverage_knows_every_repeated_word_but_not_the_letters_of_a_copied_key(spark):
+    common = " ".join(map("".join, product("abcdefg", repeat=4)))
+    docs = documents(spark, *[common] * 3, *["zulu lump 7qrstuv7"] * 2, "once")
+    dictionary = secret_scan.corpus_dictionary(docs)
+    assert dictionary.count() == 7**4 + 2
+    wanted = {"ZuLump_9": 0.75, "7qrstuv7": 0, "once": 0, "gggg": 1}
+    tokens = frame(spark, "token string", "token", *zip(wanted))
+    features = secret_scan.FeatureSet(dictionary, {})
+    covered = features.with_coverage(tokens.select(F.struct("token").alias("finding")))
+    assert dict(covered.select("finding.token", "coverage").collect()) == wanted
+
+
+def test_a_table_of_words_gives_the_same_scan_as_their_list(spark, model):
+    table = frame(spark, "word string", "word", *zip(DICTIONARY))
+    joining = replace(model, features=replace(model.features, dictionary=table))
+    text = f'API_KEY="{noise(1)}"\napi_key: insert_your_token_here'
+    paths = "src/app.py", "src/app.py", "tests/fixtures/a.py", None
+    docs = odd_documents(spark, [*ODD_ROWS, *((1, text, "xx", path) for path in paths)])
+    listed, joined = (secret_scan.scan_secrets(docs, each).collect() for each in (model, joining))
+    assert sorted(joined, key=repr) == sorted(listed, key=repr)
 
 
 def test_without_findings_nothing_is_a_secret(spark):

@@ -3,7 +3,8 @@
 A wide pattern proposes *candidates*: long unbroken tokens, and values that are assigned to a name.
 Most are long words, checksums, ids or placeholders. The forest tells them from secrets by their
 length, their character transitions, how much of them a dictionary covers, the file's path and the
-neighbouring words (after Saha et al., 2020). A scan is one projection, without a shuffle.
+neighbouring words (after Saha et al., 2020). With a list of words as its dictionary, a scan is one
+projection, without a shuffle. A corpus's dictionary stays a table, to which candidates are joined.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -14,12 +15,13 @@ from pyspark.sql import functions as F
 
 from velotally.llm.expressions import constant, let, matches, offsets
 from velotally.llm.forest import Forest, fit_forest
-from velotally.sources.scratch import materialize, scratch_scope
+from velotally.operators.joins import lookup_table
+from velotally.sources.scratch import keep_only, materialize, scratch_scope
 
 THRESHOLD = 0.5
 MASK = "[SECRET]"
 MAX_FINDINGS = 10_000
-DICTIONARY_WORDS = 2000
+MIN_WORD_COUNT = 2
 
 # A run of 16 or more characters of the base64 and URL-safe alphabets, with any padding.
 _LONG_TOKEN = r"""(?<![\w+/-])[\w+/-]{16,}(?:==?(?![\w"']))?"""
@@ -44,14 +46,15 @@ class FeatureSet:
     """How a finding, a struct of ``token``, ``before``, ``after`` and ``path``, becomes numbers.
 
     Attributes:
+        dictionary: A short list of words, or a table of any size with the column ``word``.
         cues: For each of the three contexts, the log-odds of a secret where a word appears in it.
     """
 
-    dictionary: Sequence[str]
+    dictionary: Sequence[str] | DataFrame
     cues: Mapping[str, Mapping[str, float]]
 
-    def of(self, finding: Column) -> Column:
-        """The features, rounded to two decimals."""
+    def of(self, finding: Column, coverage: Column) -> Column:
+        """The features, rounded to two decimals, given the coverage of the finding's token."""
         token = finding["token"]
 
         def share(pattern: str) -> Column:
@@ -60,20 +63,42 @@ class FeatureSet:
         values = [
             F.log(F.length(token)),
             *map(share, (_CLASS_RUN, r"(.)(?=\1)", "[0-9]", "[A-Z]", "[^a-zA-Z0-9]")),
-            self.coverage(token),
+            coverage,
         ]
         for context, words in _context_words(finding).items():
             weights = _weights(words, self.cues[context])
             values += [F.array_max(weights), F.array_min(weights)]
         return F.transform(F.array(*values), lambda value: F.round(value, 2))
 
+    def with_coverage(self, rows: DataFrame) -> DataFrame:
+        """Add the ``coverage`` of each row's ``finding``, by either kind of dictionary."""
+        token = F.col("finding.token")
+        if not isinstance(self.dictionary, DataFrame):
+            return rows.withColumn("coverage", self.coverage(token))
+        places = F.sequence("at", F.col("at") + F.length("word") - 1)
+        covered = (
+            rows.select(_digest(token).alias("digest"), token)
+            .distinct()
+            .select("digest", F.posexplode(_letters_ahead(F.col("token"))).alias("at", "ahead"))
+            .where(F.length("ahead") >= _SHORTEST_WORD)
+            .withColumn("word", F.explode(F.array_distinct(_prefixes(F.col("ahead")))))
+            .join(self.dictionary, "word", "left_semi")
+            .select("digest", F.explode(places).alias("place"))
+            .groupBy("digest")
+            .agg(F.count_distinct("place").alias("covered"))
+        )
+        share = F.coalesce("covered", F.lit(0)) / F.length(token)
+        return (
+            rows.withColumn("digest", _digest(token))
+            .join(lookup_table(covered), "digest", "left")
+            .select(*rows.columns, share.alias("coverage"))
+        )
+
     def coverage(self, token: Column) -> Column:
-        """The share of a token's characters that lie inside a dictionary word."""
-        lengths = F.sequence(F.lit(_SHORTEST_WORD), F.lit(_LONGEST_WORD))
+        """The share of a token's characters that lie inside a word of a listed dictionary."""
 
         def longest_word(ahead: Column) -> Column:
-            prefixes = F.transform(lengths, lambda length: F.left(ahead, length))
-            known = F.filter(prefixes, lambda prefix: prefix.isin(list(self.dictionary)))
+            known = F.filter(_prefixes(ahead), lambda prefix: prefix.isin(list(self.dictionary)))
             return F.length(F.array_max(known))
 
         def advance(state: Column, length: Column) -> Column:
@@ -81,9 +106,8 @@ class FeatureSet:
             covered = state["covered"] + (reach > 0).cast("int")
             return F.struct(reach.alias("reach"), covered.alias("covered"))
 
-        letters_ahead = matches(F.lower(token), f"(?=([a-z]{{0,{_LONGEST_WORD}}})).", 1)
         start = F.struct(F.lit(0).alias("reach"), F.lit(0).alias("covered"))
-        swept = F.aggregate(F.transform(letters_ahead, longest_word), start, advance)
+        swept = F.aggregate(F.transform(_letters_ahead(token), longest_word), start, advance)
         return swept["covered"] / F.length(token)
 
 
@@ -94,22 +118,25 @@ class SecretModel:
     features: FeatureSet
     forest: Forest
 
-    def probability(self, finding: Column) -> Column:
-        """How likely a finding is a secret."""
-        return self.forest.probability(self.features.of(finding))
+    def probability(self, finding: Column, coverage: Column) -> Column:
+        """How likely a finding is a secret, given the coverage of its token."""
+        return self.forest.probability(self.features.of(finding, coverage))
 
 
-def corpus_dictionary(docs: DataFrame, size: int = DICTIONARY_WORDS) -> list[str]:
-    """The ``size`` most frequent words of all texts that have 3 to 10 letters from a to z."""
-    pattern = f"(?<![A-Za-z])[A-Za-z]{{{_SHORTEST_WORD},{_LONGEST_WORD}}}+(?![A-Za-z])"
+def corpus_dictionary(docs: DataFrame, min_count: int = MIN_WORD_COUNT) -> DataFrame:
+    """Every ``word`` of 3 to 10 letters from a to z that the texts have ``min_count`` times.
+
+    Letters next to a digit are no word, or the copies of a leaked key would make it look ordinary.
+    """
+    pattern = f"(?<![A-Za-z0-9])[A-Za-z]{{{_SHORTEST_WORD},{_LONGEST_WORD}}}+(?![A-Za-z0-9])"
     words = docs.select(F.explode(matches(F.col("text"), pattern)).alias("word"))
     counts = words.groupBy(F.lower("word").alias("word")).count()
-    return [row.word for row in counts.orderBy(F.desc("count"), "word").take(size)]
+    return materialize(counts.where(F.col("count") >= min_count).select("word"))
 
 
 def fit_secret_model(
     findings: DataFrame,
-    dictionary: Sequence[str],
+    dictionary: Sequence[str] | DataFrame,
     max_findings: int = MAX_FINDINGS,
     n_trees: int = 24,
     depth: int = 7,
@@ -127,8 +154,11 @@ def fit_secret_model(
         chosen = labelled.orderBy(F.xxhash64("finding", "label")).limit(max_findings)
         cores = findings.sparkSession.sparkContext.defaultParallelism
         sample = materialize(chosen.repartition(cores))
-        features = FeatureSet(tuple(dictionary), _cues(sample))
-        examples = sample.select(features.of(F.col("finding")).alias("features"), "label")
+        words = dictionary if isinstance(dictionary, DataFrame) else tuple(dictionary)
+        features = FeatureSet(words, _cues(sample))
+        examples = features.with_coverage(sample).select(
+            features.of(F.col("finding"), F.col("coverage")).alias("features"), "label"
+        )
         return SecretModel(features, fit_forest(examples, n_trees, depth))
 
 
@@ -152,16 +182,34 @@ def scan_secrets(
     words.
     """
 
-    def judged(finding: Column) -> Column:
+    def judged(finding: Column, coverage: Column) -> Column:
         return F.struct(
             finding["start"].alias("start"),
             (finding["start"] + F.length(finding["token"])).alias("end"),
-            F.round(model.probability(finding), 6).alias("probability"),
+            F.round(model.probability(finding, coverage), 6).alias("probability"),
         )
 
-    text = F.col("text")
-    spans = F.transform(candidates(text, F.col(path).cast("string")), judged)
-    rows = docs.select("doc_id", "text", _verdicts(spans, threshold).alias("findings"))
+    text, place, features = F.col("text"), F.col(path).cast("string"), model.features
+    found = candidates(text, place)
+    if isinstance(features.dictionary, DataFrame):
+        # Rows with the same text and path have the same findings, whatever their ids.
+        content = F.concat(_digest(text), _digest(place)).alias("content")
+
+        def judge_all() -> DataFrame:
+            # Stored first, so that a text is hashed once and not for each of its candidates.
+            stored = materialize(docs.select(content, found.alias("found")))
+            each = stored.select("content", F.explode("found").alias("finding"))
+            span = judged(F.col("finding"), F.col("coverage")).alias("span")
+            spans = features.with_coverage(each).select("content", span)
+            return spans.groupBy("content").agg(F.collect_set("span").alias("spans"))
+
+        by_content = lookup_table(keep_only(docs.sparkSession, judge_all))
+        rows = docs.select("doc_id", "text", content).join(by_content, "content", "left")
+        spans = F.coalesce("spans", F.array())
+    else:
+        rows = docs
+        spans = F.transform(found, lambda one: judged(one, features.coverage(one["token"])))
+    rows = rows.select("doc_id", "text", _verdicts(spans, threshold).alias("findings"))
     secrets = F.filter("findings", lambda finding: finding["is_secret"])
     return rows.select(
         "doc_id",
@@ -171,6 +219,19 @@ def scan_secrets(
     )
 
 
+def _digest(text: Column) -> Column:
+    return F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256))
+
+
+def _letters_ahead(token: Column) -> Column:
+    return matches(F.lower(token), f"(?=([a-z]{{0,{_LONGEST_WORD}}})).", 1)
+
+
+def _prefixes(letters: Column) -> Column:
+    lengths = F.sequence(F.lit(_SHORTEST_WORD), F.lit(_LONGEST_WORD))
+    return F.transform(lengths, lambda length: F.left(letters, length))
+
+
 def _finding(token: Column, before: Column, after: Column, path: Column, start: Column) -> Column:
     return F.struct(
         token.alias("token"),
