@@ -5,9 +5,10 @@ import json
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import LONG_TEXT, runs_python
-from tests.support import frame, plan_of, rows_of
+from tests.support import configured, frame, plan_of, rows_of
 from velotally.llm import json_schema
 from velotally.llm.tool_calls import TOOL_CALLS, format_conversations
+from velotally.operators.ordered import SLICE_ROWS
 
 LOG = (
     "conv_id long, turn long, role string, text string,"
@@ -172,5 +173,21 @@ def test_a_huge_conversation_is_cut_into_bounded_records(spark):
         spark, *chatter, asks(1, call("a")), answers(9, "a"), *crowd, turns_per_record=2
     )
     assert rows_of(records, "conv_id first_turn n_messages") == [
-        (1, 0, 3), (1, 2, 2), (1, 4, 1), *[(2, 0, 1)] * 5
+        (1, 0, 3), (1, 2, 2), (1, 4, 1), (2, 0, 1), (2, 0, 2), (2, 0, 2)
     ]
+
+
+def test_repeated_null_and_sparse_turns_are_cut_by_the_same_count(spark):
+    turns = {None: [None] * 9, 1: [0, 1] * 5, 2: [None, 0, 5000]}
+    rows = [
+        (conv_id, turn, "user", f"{conv_id}/{number}", None, None)
+        for conv_id, own in turns.items()
+        for number, turn in enumerate(own)
+    ]
+    with configured(spark, {SLICE_ROWS: "5"}):
+        records = rows_of(formatted(spark, *rows, turns_per_record=4), "conv_id n_messages json")
+    assert [record[:2] for record in records] == [
+        (None, 1), (None, 4), (None, 4), (1, 2), (1, 4), (1, 4), (2, 3)
+    ]
+    texts = [entry["content"] for *_, text in records for entry in json.loads(text)["messages"]]
+    assert sorted(texts) == sorted(row[3] for row in rows)

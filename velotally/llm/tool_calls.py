@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from velotally.llm.expressions import let
 from velotally.llm.json_schema import parsed, violations
 from velotally.operators.joins import lookup_table
+from velotally.operators.ordered import positions
 from velotally.sources.scratch import materialize
 
 TOOL_CALLS = "array<struct<id: string, name: string, arguments: string, depends_on: array<string>>>"
@@ -37,11 +38,11 @@ def format_conversations(
     * ``dependency_cycle`` marks calls in or behind a cycle, which form the last wave;
     * ``unknown_tool``, ``malformed_arguments`` (kept as a string) and ``invalid_arguments``.
 
-    A conversation has one record for each range of ``turns_per_record`` turns, so that no task has
-    to hold a huge one. Where repeated turn numbers put more than twice that many messages into a
-    range, each is a record of its own, with its results. Repeated rows count once. Ties on ``turn``
-    are ordered by a hash, and null turns form a range of their own. Null ids of conversations are
-    one conversation. A null text is empty, a null role ``unknown``, and null arguments ``{}``.
+    A conversation is cut into records of ``turns_per_record`` logged messages, whatever their turn
+    numbers, so that no task has to hold a huge one. Results go with their calls and do not count.
+    Repeated rows count once. Ties on ``turn`` are ordered by a hash, and null turns come first.
+    Null ids of conversations are one conversation. A null text is empty, a null role ``unknown``,
+    and null arguments ``{}``.
     """
     log = _normalised(messages)
     is_result = F.col("role") == "tool"
@@ -51,13 +52,16 @@ def format_conversations(
     calls = spoken.select("conv_id", "at", "wave", F.posexplode("calls").alias("index", "call"))
     results = log.where(is_result)
     links = materialize(_links(calls, results)).hint("shuffle_hash")
+    placed = _result_entries(results, links)
+    said = log.where(~is_result).select("conv_id", "at")
+    turns = said.union(placed.select("conv_id", "entry.at")).distinct()
     entries = (
         _spoken_entries(spoken),
-        _result_entries(results, links),
+        placed,
         _call_problems(calls, links, tools),
         _dependency_problems(calls, links),
     )
-    return _records(reduce(DataFrame.union, entries), log, turns_per_record)
+    return _records(reduce(DataFrame.union, entries), turns, turns_per_record)
 
 
 def _normalised(messages: DataFrame) -> DataFrame:
@@ -224,24 +228,21 @@ def _dependency_problems(calls: DataFrame, links: DataFrame) -> DataFrame:
     return _entries(unmet, F.col("at"), problems=F.array(problem))
 
 
-def _records(entries: DataFrame, log: DataFrame, turns_per_record: int) -> DataFrame:
-    def turn_range(at: Column) -> Column:
-        return F.struct("conv_id", F.floor(at["turn"] / turns_per_record).alias("number"))
-
-    crowded = (
-        log.groupBy(turn_range(F.col("at")).alias("range"))
-        .agg(F.count_distinct("at").alias("crowd"))
-        .where(F.col("crowd") > 2 * turns_per_record)
+def _records(entries: DataFrame, turns: DataFrame, turns_per_record: int) -> DataFrame:
+    """Gather entries, given each ``(conv_id, at)`` that has any as a row of ``turns``."""
+    parts = positions(turns, ["conv_id"], ["at"]).select(
+        F.struct("conv_id", "at").alias("turn"),
+        F.floor((F.col("pos") - 1) / turns_per_record).alias("part"),
     )
+    later = lookup_table(parts.where(F.col("part") > 0))
     gathered = (
-        entries.withColumn("range", turn_range(F.col("entry.at")))
-        .join(lookup_table(crowded), "range", "left")
-        .groupBy("range", F.when(F.col("crowd").isNotNull(), F.col("entry.at")))
+        entries.join(later, F.struct("conv_id", "entry.at") == F.col("turn"), "left")
+        .groupBy("conv_id", "part")
         .agg(F.sort_array(F.collect_set("entry")).alias("entries"))
     )
     messages = F.array_compact("entries.message")
     return gathered.select(
-        "range.conv_id",
+        "conv_id",
         F.get("entries", 0)["at"]["turn"].alias("first_turn"),
         F.size(messages).alias("n_messages"),
         F.aggregate("entries.n_calls", F.lit(0), lambda total, more: total + more).alias("n_calls"),
