@@ -38,10 +38,13 @@ class Upkeep:
         last = store.snapshot().marks.get(self._mark, -1)
         if batch_id < last:
             raise RuntimeError(f"the checkpoint of {self.name} is older than its tables")
-        if batch_id > last:
-            with scratch_scope(), store.commit() as commit:
-                self.fold(batch, commit)
-                commit.marks[self._mark] = batch_id
+        if batch_id == last:
+            # A stateful stream moves on only once its batch has been read to the end.
+            batch.write.format("noop").mode("append").save()
+            return
+        with scratch_scope(), store.commit() as commit:
+            self.fold(batch, commit)
+            commit.marks[self._mark] = batch_id
 
     def ensure_tables(self, store: Store) -> None:
         """Create the tables, empty, if no batch has arrived yet."""
