@@ -1,11 +1,15 @@
 """Small corpora. All their words, insults included, are made up for the tests."""
 
 import random
+from pathlib import Path
 
+import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tests.support import frame
+from velotally.llm.queries import definition
 
 DOCUMENTS = "doc_id long, text string, lang string, source string"
 INSULTS = ["grobnik", "zarnfool", "quxhead"]
@@ -67,3 +71,18 @@ def in_order(rows) -> list[tuple]:
 def runs_python(df: DataFrame) -> bool:
     plan = df._jdf.queryExecution().executedPlan().toString()
     return any(name in plan for name in ("Python", "Pandas", "Arrow"))
+
+
+def write_corpus(folder: Path, **tables: DataFrame) -> str:
+    for name, rows in tables.items():
+        rows.write.mode("append").parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+def by_definition(name: str, corpus: str) -> pa.Table:
+    """What a job's SQL returns for a corpus whose tables are files or folders."""
+    database = duckdb.connect()
+    for table in Path(corpus).glob("*.parquet"):
+        files = f"{table}/*.parquet" if table.is_dir() else table
+        database.execute(f"CREATE VIEW {table.stem} AS FROM '{files}'")
+    return database.sql(definition(name)).to_arrow_table()

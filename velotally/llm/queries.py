@@ -5,9 +5,12 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velotally.llm import class_lm, language_id, mixing, sharding, simhash, toxicity
+from velotally.llm import class_lm, filter_audit, language_id, mixing, sharding, simhash, toxicity
 from velotally.llm.decontamination import overlap_report
-from velotally.sources.scratch import scratch_folder
+from velotally.llm.jaccard_join import JaccardJoin, Similarity
+from velotally.llm.lexical_search import build_index, search
+from velotally.sources.scratch import materialize, scratch_folder
+from velotally.sources.store import Store
 
 # The weights that the sorted sources take in turn.
 WEIGHT_CYCLE = (5, 2, 1)
@@ -101,3 +104,26 @@ def perplexity_scores(spark: SparkSession, corpus: str) -> DataFrame:
         "score",
         "perplexity",
     )
+
+
+def benchmark_search(spark: SparkSession, corpus: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    index = materialize(build_index(read_corpus_table(spark, corpus, "documents")))
+    return search(index, read_corpus_table(spark, corpus, "benchmark"))
+
+
+def filter_interactions(spark: SparkSession, corpus: str, output: str | None = None) -> DataFrame:
+    """Per source, what each of five filters removes in each of their orders.
+
+    With an ``output`` folder to keep the counters in, the next run reads only new files.
+    """
+    store = Store(spark, output or scratch_folder(spark, "audit"))
+    labels = read_corpus_table(spark, corpus, "labels")
+    counters = filter_audit.count_masks(f"{corpus}/documents.parquet", labels, store)
+    return filter_audit.interaction_report(counters)
+
+
+def similar_documents(spark: SparkSession, corpus: str) -> DataFrame:
+    """The groups of documents that share nine tenths of their three-word shingles."""
+    docs = read_corpus_table(spark, corpus, "documents")
+    return JaccardJoin(docs, Similarity(shingle_words=3, percent=90)).groups()
