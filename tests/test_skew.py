@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import NO_BROADCASTS, configured, frame, plan_of, rows_of
 from velotally.analysis.careers import top_ten_rivalries
-from velotally.operators import joins, ordered
+from velotally.operators import joins, ordered, times
 from velotally.operators.components import connected_components
 from velotally.sources.scratch import CHECKPOINT_DIR, keep_only, materialize, scratch_scope
 
@@ -51,6 +51,21 @@ def test_running_values_do_not_depend_on_the_slices(table, scores):
     assert rows_of(ordered.running(table, ["team"], ["score", "bib"], measures)) == wanted
 
 
+def test_sketched_positions_do_not_depend_on_the_cuts(table, scores):
+    wanted = [(*row, pos) for rows in by_group(scores) for pos, row in enumerate(rows, start=1)]
+    assert rows_of(ordered.positions(table, ["team"], ["score", "bib"])) == wanted
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_positions_stay_exact_when_the_sketch_is_full_and_rows_repeat(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "MAX_SLICES", 7)
+    rows = spark.range(600).select((F.col("id") % 2).alias("team"), (F.col("id") % 50).alias("t"))
+    ranked = ordered.positions(rows, ["team"], [-F.col("t")])
+    assert rows_of(ranked.where("team = 0"), "pos t") == [
+        (at + 1, 48 - at // 12 * 2) for at in range(300)
+    ]
+
+
 def test_ties_share_a_position(table, scores):
     wanted = [
         (*row, 1 + [other[1] for other in rows].index(row[1]))
@@ -89,6 +104,42 @@ def test_a_mass_event_is_ranked_by_many_tasks(spark, mass_event):
     assert ranked.where("race_id = 0 AND pos <> id + 1").isEmpty()
 
 
+def test_ranking_runs_no_job_until_asked_and_computes_its_input_once(spark, mass_event):
+    def never(_):
+        raise AssertionError("the input was computed")
+
+    ordered.positions(mass_event.mapInArrow(never, mass_event.schema), ["race_id"], ["id"])
+    seen = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    totals = (
+        mass_event.mapInArrow(counting, mass_event.schema)
+        .groupBy("race_id", "id")
+        .agg(F.sum("time_us").alias("time_us"), F.count("*").alias("results"))
+    )
+    with configured(spark, {ordered.SLICE_ROWS: "1000"}):
+        ranked = ordered.positions(totals, ["race_id"], ["time_us", "id"])
+    assert ranked.toArrow().num_rows == seen.value == 100_000
+
+
+def test_only_a_heavy_field_is_split_even_without_broadcasts_or_adaptive_help(spark, mass_event):
+    results = mass_event.selectExpr(
+        "race_id DIV 100 race_id", "'A' stage", "'Open' category", "id bib", "id time_us", "1 laps"
+    )
+    with configured(spark, {**NO_BROADCASTS, "spark.sql.adaptive.enabled": "false"}):
+        placed = times.attach_stage_best(results).withColumn("task", F.spark_partition_id())
+        assert "Broadcast" not in plan_of(placed)
+        rows = placed.toArrow().to_pandas()
+    assert len(rows) == 100_000 and rows["task"].value_counts().max() < 16_000
+    assert (rows["best_time_us"] == 100 * rows["race_id"]).all()
+    tasks = rows.groupby("race_id")["task"].nunique()
+    assert tasks[0] == 8 and set(tasks.drop(0)) == {1}
+
+
 def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, mass_event):
     tiny_tasks = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",

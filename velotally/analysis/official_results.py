@@ -81,7 +81,7 @@ def _placed_by_time(rides: DataFrame) -> DataFrame:
     timed = rides.where(F.col("status").isNull() & F.col("recorded_us").isNotNull())
     unjudged = _flag_sound(attach(timed, judged, FIELD, "left_anti"))
     order = [~F.col("sound"), F.col("laps").isNull(), -F.col("laps"), "recorded_us", "bib"]
-    placed = ordered.positions(unjudged, FIELD, order).select(*FIELD, "bib", "pos")
+    placed = ordered.stored_positions(unjudged, FIELD, order).select(*FIELD, "bib", "pos")
     place = F.coalesce("place", "pos")
     return rides.join(placed, [*FIELD, "bib"], "left").withColumn("place", place).drop("pos")
 
@@ -90,7 +90,8 @@ def _flag_sound(finishers: DataFrame) -> DataFrame:
     """Add ``sound``. The lower median is found by position, so no task holds a whole field."""
     timed = finishers.dropna(subset="recorded_us").select(*FIELD, "recorded_us", "bib")
     middles = timed.groupBy(*FIELD).agg(F.ceil(F.count("*") / 2).alias("pos"))
-    middle = ordered.positions(timed, FIELD, ["recorded_us", "bib"]).join(middles, [*FIELD, "pos"])
+    by_time = ordered.stored_positions(timed, FIELD, ["recorded_us", "bib"])
+    middle = by_time.join(middles, [*FIELD, "pos"])
     medians = materialize(middle.select(*FIELD, F.col("recorded_us").alias("median_us")))
     near = F.abs(F.col("recorded_us") - F.col("median_us")) <= SOUND_US
     return attach(finishers, medians, FIELD, "left").withColumn("sound", near.eqNullSafe(True))

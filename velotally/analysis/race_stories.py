@@ -29,7 +29,7 @@ def stage_calendar(race_stages: DataFrame) -> DataFrame:
     """Number the dated stages of each race as ``stage_no``, beside the race's ``last_stage_no``."""
     dated = race_stages.where(F.col("stage_date").isNotNull()).select(*STAGE, "stage_date")
     lengths = dated.groupBy(*RACE).agg(F.count("*").cast("int").alias("last_stage_no"))
-    numbered = ordered.positions(dated, RACE, ["stage_date", "stage"], "stage_no")
+    numbered = ordered.stored_positions(dated, RACE, ["stage_date", "stage"], "stage_no")
     return attach(numbered, lengths, RACE).drop("stage_date")
 
 
@@ -228,7 +228,7 @@ def scoring_rule_impact(data: RaceData) -> DataFrame:
     stacked = times.overall_times(data).unpivot(
         rider, [F.col(time).alias(name) for name, time in rankings.items()], "variant", "time_us"
     )
-    ranked = ordered.positions(stacked, [*CLASSIFICATION, "variant"], BY_TIME)
+    ranked = ordered.stored_positions(stacked, [*CLASSIFICATION, "variant"], BY_TIME)
     usual = F.max(F.when(F.col("variant") == "usual", F.col("pos"))).over(
         Window.partitionBy(*RIDER)
     )
@@ -260,5 +260,5 @@ def points_standings_by_entered_type(data: RaceData) -> DataFrame:
     )
     ranked = attach_roster(points, data.roster)
     for score, pos in (("points", "pos"), ("strict_points", "strict_pos")):
-        ranked = ordered.positions(ranked, COMPETITION, [-F.col(score), "bib"], pos)
+        ranked = ordered.stored_positions(ranked, COMPETITION, [-F.col(score), "bib"], pos)
     return ranked.select(*COMPETITION, "bib", "points", "pos", "strict_points", "strict_pos")

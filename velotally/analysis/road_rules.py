@@ -88,14 +88,14 @@ def _calendar(rides: DataFrame, race_stages: DataFrame) -> DataFrame:
     """Number the stages that each category rode, undated ones last."""
     held = rides.select(*FIELD).distinct().join(race_stages, STAGE, "left")
     order = [F.col("stage_date").isNull(), "stage_date", "stage"]
-    numbered = ordered.positions(held, CLASSIFICATION, order, "stage_no")
+    numbered = ordered.stored_positions(held, CLASSIFICATION, order, "stage_no")
     lengths = held.groupBy(*CLASSIFICATION).agg(F.count("*").alias("stages"))
     return attach(numbered, lengths, CLASSIFICATION).select(*FIELD, "stage_no", "stages")
 
 
 def _stage_places(rides: DataFrame) -> DataFrame:
     """Number the riders who are still in the race, in the judges' order."""
-    return ordered.positions(rides, FIELD, [~F.col("counts"), "pos", "bib"], "stage_place")
+    return ordered.stored_positions(rides, FIELD, [~F.col("counts"), "pos", "bib"], "stage_place")
 
 
 def _rank_classified(entrants: DataFrame, order: ordered.Order) -> DataFrame:
@@ -157,7 +157,7 @@ def team_classification(rides: DataFrame, general: DataFrame, quotas: DataFrame)
     always_full = F.count_if("is_full") == F.max("stages")
     standing = F.when(always_full, CLASSIFIED).otherwise("too_few_riders")
     totals = (
-        ordered.positions(days, FIELD, day_order, "day_place")
+        ordered.stored_positions(days, FIELD, day_order, "day_place")
         .groupBy(*TEAM)
         .agg(
             standing.alias("standing"),

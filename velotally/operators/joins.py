@@ -13,6 +13,7 @@ from velotally.sources.scratch import measured
 MAX_BROADCAST_BYTES = 32 << 20
 SALTS = 1024
 SCAN_RANGES = 64
+MAX_HEAVY_KEYS = 1024
 
 RowFilter = Callable[[DataFrame], DataFrame]
 
@@ -45,6 +46,32 @@ def attach_salted(
     return salted.join(dealt, [*keys, "_salt"]).drop("_salt")
 
 
+def attach_aggregates(
+    rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], **aggregates: Column
+) -> DataFrame:
+    """Put numeric aggregates of each key on its rows. Rows with a null key are dropped.
+
+    A *heavy hitter* is a key with more rows than a quarter of an average task. There are never more
+    than ``MAX_HEAVY_KEYS``, so every task is told their aggregates, and their rows are dealt out by
+    the columns ``spread_by``. Only the other keys meet in the join. It thus needs neither a
+    broadcast of the whole lookup nor adaptive execution, and nothing is computed yet.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keyed, key, route = rows.dropna(subset=list(keys)), F.struct(*keys), F.xxhash64(*keys)
+    values = F.struct(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
+    per_key = keyed.groupBy(*keys).agg(F.count("*").alias("_rows"), values.alias("_light"))
+    share = F.col("_rows") / keyed.agg(F.count("*")).scalar()
+    heavy = per_key.where(share > 1 / min(4 * tasks, MAX_HEAVY_KEYS)).agg(
+        F.map_from_entries(F.collect_list(F.struct(key, "_light")))
+    )
+    dealt = keyed.withColumn("_heavy", F.try_element_at(heavy.scalar(), key)).withColumn(
+        "_route", F.when(F.isnull("_heavy"), route).otherwise(F.xxhash64(route, *spread_by))
+    )
+    joined = dealt.join(per_key.withColumn("_route", route), [*keys, "_route"], "left")
+    found = (F.coalesce("_heavy", "_light")[name].alias(name) for name in aggregates)
+    return joined.select(*dict.fromkeys([*keys, *rows.columns]), *found)
+
+
 def lookup_table(df: DataFrame) -> DataFrame:
     """Store the small side of joins, marked for broadcast if its measured size allows that.
 

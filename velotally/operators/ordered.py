@@ -4,18 +4,20 @@ A window function sends each group to one task. That suits a club race but not a
 whose single classification may hold a third of all rows. Here a group that is too long for one
 task is cut into consecutive slices along its sort order:
 
-1. a count finds the long groups, and all others take an ordinary window;
-2. Spark's range partitioning deals the rows of the long groups into slices;
-3. every slice is numbered, summed or compared on its own, in parallel;
-4. one summary row per slice carries counts, sums and edge values over to its neighbours.
+1. the long groups are found and cut, and all others stay whole;
+2. every slice is numbered, summed or compared on its own, in parallel;
+3. one summary row per slice carries counts, sums and edge values over to its neighbours.
 
+:func:`positions` takes its cuts from a quantile sketch within the same lazy plan. :func:`running`
+stores its input and counts it, which pays off where several passes or later steps read the result.
 Where the cuts fall decides only how evenly the work is shared. Results are always exact.
 """
 
+import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from velotally.sources.scratch import materialize, measured
@@ -23,6 +25,11 @@ from velotally.sources.scratch import materialize, measured
 # The session setting for the rows per slice, and its default.
 SLICE_ROWS, _DEFAULT_SLICE_ROWS = "spark.velotally.sliceRows", "250000"
 MAX_SLICES = 20_000
+# With this many keys of the sketch to a slice, slices differ in size by about a quarter.
+_KEYS_PER_SLICE = 16
+# Each row of a long group is searched with all its cuts in hand. A position is an int, so even with
+# no more than these, a slice has at most some four million rows.
+_CUTS_PER_GROUP = 511
 
 Order = Sequence[str | Column]
 
@@ -120,10 +127,9 @@ def running(
     """
     stored, size = measured(df, rows=F.count("*"))
     grouped = stored.withColumn("_group", F.struct(*groups))
-    wanted = int(df.sparkSession.conf.get(SLICE_ROWS, _DEFAULT_SLICE_ROWS))
     # Slices grow with the input so that there are never more than MAX_SLICES of them, nor more
     # long groups than that. This bounds what is collected and both broadcasts.
-    slice_rows = max(wanted, size["rows"] // MAX_SLICES + 1)
+    slice_rows = max(_slice_rows(df.sparkSession), size["rows"] // MAX_SLICES + 1)
     long_groups = stored.groupBy(*groups).count().where(F.col("count") > slice_rows)
     long_rows = sum(rows for (rows,) in long_groups.select("count").collect())
     if not long_rows:
@@ -138,26 +144,31 @@ def running(
         .withColumn("_slice", F.spark_partition_id())
     )
     for measures in passes:
-        long = _by_slices(long, groups, order, measures, ship=F.broadcast)
+        long = _by_slices(long, groups, order, measures)
     return short.drop("_group").unionByName(long.drop("_slice"))
 
 
-def positions(
-    df: DataFrame,
-    groups: Sequence[str],
-    order: Order,
-    name: str = "pos",
-    slice_by: Column | None = None,
-) -> DataFrame:
+def positions(df: DataFrame, groups: Sequence[str], order: Order, name: str = "pos") -> DataFrame:
     """Number the rows of each group from 1. No two rows get the same position.
 
-    ``slice_by`` is a number that never falls along ``order``, such as a time in whole seconds.
-    It cuts the groups without a look at the data, for a view that must not compute anything yet.
+    Nothing is computed or stored yet. The input is read three times from its last shuffle on, and
+    must give the same groups and sort keys each time.
     """
-    if slice_by is None:
-        return running(df, groups, order, {name: row_number()})
-    sliced = df.withColumn("_slice", slice_by)
-    return _by_slices(sliced, groups, order, {name: row_number()}).drop("_slice")
+    keyed = df.withColumns({"_group": F.struct(*groups), "_key": _as_struct(order)})
+    index = _counted_cuts(keyed.where(_one_row_in(df, 1)), _sketched_cuts(keyed, df))
+    sliced = _with_slice(keyed.join(F.broadcast(index), "_group", "left"))
+    ahead = F.coalesce(F.get("_through", F.col("_slice") - 1), F.lit(0)).alias("_ahead")
+    in_slice = F.row_number().over(Window.partitionBy(*groups, "_slice").orderBy(*order))
+    placed = sliced.select(*df.columns, "_slice", ahead)
+    position = (F.col("_ahead") + in_slice).cast("int")
+    return placed.withColumn(name, position).drop("_slice", "_ahead")
+
+
+def stored_positions(
+    df: DataFrame, groups: Sequence[str], order: Order, name: str = "pos"
+) -> DataFrame:
+    """As :func:`positions`, but the input is computed now, for a result with several readers."""
+    return running(df, groups, order, {name: row_number()})
 
 
 def shared_positions(
@@ -195,6 +206,68 @@ def ordered_output(df: DataFrame, order: Order) -> DataFrame:
     return df.orderBy(*order)
 
 
+def _slice_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(SLICE_ROWS, _DEFAULT_SLICE_ROWS))
+
+
+def _one_row_in(df: DataFrame, step: int) -> Column:
+    """Choose rows by a hash of their values, so that every rerun of a task chooses the same.
+
+    All readers of the input then need the same columns, which lets Spark share its shuffles.
+    """
+    exact = (name for name, kind in df.dtypes if not re.search("map<|float|double", kind))
+    return F.pmod(F.xxhash64(*exact), F.lit(step)) == 0
+
+
+def _sketched_cuts(keyed: DataFrame, rows: DataFrame) -> DataFrame:
+    """For each long ``_group``, the ascending ``_cuts`` between its slices: MAX_SLICES at most.
+
+    The sketch is a bottom-k sample of whole sort keys. Unlike a sketch whose answer depends on the
+    order of its merges, it gives the same cuts after an executor is lost, and it can cut through
+    a whole field on one time.
+    """
+    slice_rows = _slice_rows(rows.sparkSession)
+    per_slice = min(_KEYS_PER_SLICE, slice_rows)
+    sketch = (
+        keyed.where(_one_row_in(rows, slice_rows // per_slice))
+        .select("_group", "_key")
+        .orderBy(F.hash("_group", "_key"), "_group", "_key")
+        .limit(per_slice * MAX_SLICES)
+    )
+    group = Window.partitionBy("_group")
+    apart = F.greatest(F.ceil(F.count("*").over(group) / _CUTS_PER_GROUP), F.lit(per_slice))
+    is_cut = F.row_number().over(group.orderBy("_key")) % apart == 0
+    quantiles = sketch.withColumn("_is_cut", is_cut).where("_is_cut")
+    return quantiles.groupBy("_group").agg(F.sort_array(F.collect_list("_key")).alias("_cuts"))
+
+
+def _counted_cuts(keyed: DataFrame, cuts: DataFrame) -> DataFrame:
+    """The cuts again, with the exact number of the group's rows ``_through`` each of them."""
+    sliced = _with_slice(keyed.select("_group", "_key").join(F.broadcast(cuts), "_group"))
+    sizes = sliced.groupBy("_group", "_slice", F.get("_cuts", "_slice").alias("_cut")).count()
+    through = F.sum("count").over(Window.partitionBy("_group").orderBy("_slice"))
+    return (
+        sizes.withColumn("_through", through)
+        .groupBy("_group")
+        .agg(
+            F.sort_array(F.collect_list("_cut")).alias("_cuts"),
+            F.sort_array(F.collect_list("_through")).alias("_through"),
+        )
+    )
+
+
+def _with_slice(with_cuts: DataFrame) -> DataFrame:
+    """Add ``_slice``, the number of cuts below the row's key, by a binary search."""
+
+    def advance(below: Column, stride: Column) -> Column:
+        passed = F.get("_cuts", below + stride - 1) < F.col("_key")
+        return F.when(passed, below + stride).otherwise(below)
+
+    strides = F.lit([1 << bit for bit in reversed(range(_CUTS_PER_GROUP.bit_length()))])
+    found = F.when(F.isnull("_cuts"), 0).otherwise(F.aggregate(strides, F.lit(0), advance))
+    return with_cuts.withColumn("_slice", found)
+
+
 def _as_struct(order: Order) -> Column:
     columns = (F.col(part) if isinstance(part, str) else part for part in order)
     return F.struct(*(column.alias(f"by_{index}") for index, column in enumerate(columns)))
@@ -214,7 +287,6 @@ def _by_slices(
     groups: Sequence[str],
     order: Order,
     measures: Mapping[str, Measure],
-    ship: Callable[[DataFrame], DataFrame] = lambda carried: carried,
 ) -> DataFrame:
     piece, slice_no, key = [*groups, "_slice"], F.col("_slice"), _as_struct(order)
     summaries = sliced.groupBy(*piece).agg(
@@ -234,7 +306,7 @@ def _by_slices(
         for name, measure in measures.items()
     }
     return (
-        sliced.join(ship(carried), F.struct(*piece) == F.col("_piece"), "left")
+        sliced.join(F.broadcast(carried), F.struct(*piece) == F.col("_piece"), "left")
         .withColumns(values)
         .drop("_piece", "_carry")
     )

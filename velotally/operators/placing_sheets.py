@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from velotally.functions.text import whole_number
 from velotally.operators import grid
 from velotally.operators.columns import group_title, select_rename
-from velotally.operators.ordered import Order, positions
+from velotally.operators.ordered import Order, stored_positions
 from velotally.operators.roster import resolve_bib
 from velotally.schemas import FIELD, LOADED_PLACINGS, SHEET, conform
 
@@ -26,7 +26,7 @@ HEADER_ROW = 3
 
 def entry_template(schedule: DataFrame, order: Order) -> DataFrame:
     """The blank award sheets: one ``line`` per scheduled place, with no bib or transponder yet."""
-    lines = positions(schedule.dropna(subset=FIELD), FIELD, order, "line")
+    lines = stored_positions(schedule.dropna(subset=FIELD), FIELD, order, "line")
     blank = F.lit(None).cast("long")
     return group_title(lines, ["stage", "category"]).select(
         *FIELD,

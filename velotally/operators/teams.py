@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velotally.functions.arithmetic import floor_div
-from velotally.functions.durations import SECOND_US
 from velotally.operators.awards import bonus_credits
 from velotally.operators.ordered import Order, leading, positions
 from velotally.operators.roster import latest_entries
@@ -84,16 +82,12 @@ def team_stage_times(data: RaceData, with_laps: bool = False) -> DataFrame:
     )
 
 
-def overall_times_with_team(data: RaceData, quotas: DataFrame, live: bool = False) -> DataFrame:
-    """Each registered rider's net times, place within the team, and whether the time counts.
-
-    A ``live`` result stores no intermediate rows, so it can serve as a view.
-    """
+def overall_times_with_team(data: RaceData, quotas: DataFrame) -> DataFrame:
+    """Each registered rider's net times, place within the team, and whether the time counts."""
     riders = overall_with_team(overall_times(data), data.roster).select(
         *RIDER, "category", "team", "net_us", "adjusted_net_us"
     )
-    second = floor_div(F.col("net_us"), SECOND_US) if live else None
-    placed = positions(riders, TEAM, ["net_us", "bib"], "team_pos", slice_by=second)
+    placed = positions(riders, TEAM, ["net_us", "bib"], "team_pos")
     team_pos = F.when(F.col("team").isNotNull(), F.col("team_pos"))
     return attach_quota(placed, quotas, "left").select(
         *riders.columns,

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from velotally.functions.arithmetic import scale_half_up
 from velotally.functions.durations import SECOND_US
 from velotally.operators.awards import rider_bonus, stage_bonus
-from velotally.operators.joins import attach
+from velotally.operators.joins import attach_aggregates
 from velotally.race_data import RaceData
 from velotally.rules import DEFAULT_RULES, Rules
 from velotally.schemas import FIELD, RESULT, RIDER
@@ -22,14 +22,19 @@ def penalize_missing_time(results: DataFrame, rules: Rules = DEFAULT_RULES) -> D
 
 def stage_best(results: DataFrame) -> DataFrame:
     """The lowest time and the most laps per stage and category, not always by the same rider."""
-    return results.groupBy(*FIELD).agg(
-        F.min("time_us").alias("best_time_us"), F.max("laps").alias("best_laps")
-    )
+    return results.groupBy(*FIELD).agg(*(best.alias(name) for name, best in _bests().items()))
 
 
 def attach_stage_best(results: DataFrame) -> DataFrame:
-    """Put the best time and lap count of its stage and category on each result."""
-    return attach(results, stage_best(results), FIELD)
+    """Put the best time and lap count of its stage and category on each result.
+
+    Only a field that is large enough to hold up a task is split, by bib.
+    """
+    return attach_aggregates(results, FIELD, ["bib"], **_bests())
+
+
+def _bests() -> dict[str, Column]:
+    return {"best_time_us": F.min("time_us"), "best_laps": F.max("laps")}
 
 
 def lap_adjust(results_with_best: DataFrame) -> DataFrame:
