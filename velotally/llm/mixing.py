@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from velotally.llm.expressions import SPACED_WORD, matches
 from velotally.llm.row_keys import ROW_KEY, keyed
 from velotally.operators.joins import lookup_table
-from velotally.operators.ordered import positions
+from velotally.operators.ordered import stored_positions
 from velotally.sources.scratch import materialize, measured
 
 MAX_COPIES = 3
@@ -29,7 +29,7 @@ _ROUNDING = 1e-9
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """``(source, weight)``, with weights that repeat along the sorted sources, null last."""
     sources = docs.select("source").distinct().withColumn("corpus", F.lit(0))
-    ranked = positions(sources, ["corpus"], [F.col("source").isNull(), "source"])
+    ranked = stored_positions(sources, ["corpus"], [F.col("source").isNull(), "source"])
     weight = F.get(F.lit([float(weight) for weight in cycle]), (F.col("pos") - 1) % len(cycle))
     return ranked.select("source", weight.alias("weight"))
 

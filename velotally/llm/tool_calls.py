@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from velotally.llm.expressions import let
 from velotally.llm.json_schema import parsed, violations
 from velotally.operators.joins import lookup_table
-from velotally.operators.ordered import positions
+from velotally.operators.ordered import stored_positions
 from velotally.sources.scratch import materialize
 
 TOOL_CALLS = "array<struct<id: string, name: string, arguments: string, depends_on: array<string>>>"
@@ -230,7 +230,7 @@ def _dependency_problems(calls: DataFrame, links: DataFrame) -> DataFrame:
 
 def _records(entries: DataFrame, turns: DataFrame, turns_per_record: int) -> DataFrame:
     """Gather entries, given each ``(conv_id, at)`` that has any as a row of ``turns``."""
-    parts = positions(turns, ["conv_id"], ["at"]).select(
+    parts = stored_positions(turns, ["conv_id"], ["at"]).select(
         F.struct("conv_id", "at").alias("turn"),
         F.floor((F.col("pos") - 1) / turns_per_record).alias("part"),
     )
