@@ -1,13 +1,28 @@
-"""The scoring steps as named views, for people who would rather ask in SQL."""
+"""The scoring steps as named views, for people who would rather ask in SQL.
 
-from pyspark.sql import DataFrame
+Each view is the Spark SQL statement of its name in ``view_sql``, with the rules and the steps
+that it builds on filled in. It holds no rows, so it shows the tables as they are when it is asked.
+"""
 
-from velotally.operators import awards, teams, times
+import re
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+
+from velotally.functions.durations import SECOND_US
+from velotally.parallel import side_by_side
 from velotally.race_data import SCORED_TABLES, RaceData
 from velotally.rules import DEFAULT_RULES, Rules
 from velotally.schemas import FIELD
-from velotally.sources.store import Snapshot, Store, unfollow
+from velotally.sources.archive import TABLES
+from velotally.sources.catalog import Namespace, identifier, literal
+from velotally.sources.store import Store, unfollow
 
+_STEPS = Path(__file__).with_name("view_sql")
+
+BASE_TABLES = (*SCORED_TABLES, "team_quotas")
 # The derived views, each with the column that sums it up.
 VIEW_MEASURES = {
     "points_totals": "points",
@@ -31,37 +46,64 @@ VIEW_SUMMARY = "\nUNION ALL\n".join(
 )
 
 
-def standings_views(data: RaceData, quotas: DataFrame) -> None:
-    """Register the four tables and the nine derived relations as temporary views.
+def archive_views(
+    spark: SparkSession, archive: str, database: str | None = None, rules: Rules = DEFAULT_RULES
+) -> None:
+    """Put an archive's scored tables, its quotas and the views over them into the catalog.
 
-    The views hold plans, not rows, so they follow catalog tables. Registering again does no harm.
+    They last as long as the catalog does, for all its sessions, and show files that anyone adds to
+    the archive's folders later. Doing this again moves them to the given archive and rules.
     """
     unfollow(__name__)
-    _register(data, quotas)
+    names = Namespace(spark, database)
+    links = ((table, f"{archive}/{table}.parquet", TABLES[table]) for table in BASE_TABLES)
+    side_by_side(spark, *(partial(names.link, *link) for link in links))
+    definitions = _definitions(lambda table: names[table], rules, TABLES["riders"].names)
+    side_by_side(spark, *(partial(names.define, *definition) for definition in definitions))
+
+
+def standings_views(data: RaceData, quotas: DataFrame) -> None:
+    """Offer any frames under the same names, as temporary views of this session."""
+    unfollow(__name__)
+    _name_frames({**data.by_table_name(), "team_quotas": quotas})
+    for name, query, _ in _definitions(identifier, data.rules, data.roster.columns):
+        quotas.sparkSession.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {query}")
 
 
 def store_views(store: Store, quotas: DataFrame, rules: Rules = DEFAULT_RULES) -> None:
-    """Register the same views over a store, and point them at each commit of this application."""
-
-    def repoint(tables: Snapshot) -> None:
-        _register(RaceData(*map(tables.read, SCORED_TABLES), rules=rules), quotas)
-
-    store.follow(__name__, repoint)
-
-
-def _register(data: RaceData, quotas: DataFrame) -> None:
-    adjusted = times.lap_adjusted_results(data.results, data.rules)
-    relations = {
-        **data.by_table_name(),
-        "points_totals": awards.points_totals(data),
-        "rider_bonus": awards.rider_bonus(data),
-        "stage_bonus": awards.stage_bonus(data),
-        "stage_best": times.stage_best(times.penalize_missing_time(data.results, data.rules)),
-        "lap_adjusted_results": adjusted.select(*LAP_ADJUSTED_COLUMNS),
-        "stage_net_times": times.stage_net_times(data),
-        "gross_totals": times.gross_totals(data),
-        "overall_times": times.overall_times(data),
-        "overall_times_with_team": teams.overall_times_with_team(data, quotas, live=True),
+    """Temporary views over a store, which show each commit of this application."""
+    standings_views(RaceData.read_by(store.snapshot().read, rules), quotas)
+    store.follow(__name__, lambda now: _name_frames(RaceData.read_by(now.read).by_table_name()))
+
+
+def _name_frames(frames: dict[str, DataFrame]) -> None:
+    for name, rows in frames.items():
+        rows.createOrReplaceTempView(name)
+
+
+def _definitions(
+    full_name: Callable[[str], str], rules: Rules, roster_columns: Sequence[str]
+) -> Iterator[tuple[str, str, str]]:
+    """Each view's name, statement and description. A statement resolves each table only once."""
+    least_stages = f"count(DISTINCT stage) >= {rules.min_stages or 0:d}"
+    settings = {
+        "penalty_us": f"{int(rules.missing_time_s * SECOND_US)}L",
+        "bonus_type": literal(rules.bonus_type),
+        "match_award_type": bool(rules.match_award_type),
+        "enough_stages": least_stages if rules.min_stages else "true",
+        "recency": "struct(entry_id, record_no)" if "record_no" in roster_columns else "entry_id",
     }
-    for name, relation in relations.items():
-        relation.createOrReplaceTempView(name)
+    texts = {table: f"SELECT * FROM {full_name(table)}\n" for table in BASE_TABLES}
+    texts |= {path.stem: path.read_text(encoding="utf-8") for path in _STEPS.glob("*.sql")}
+
+    def steps(name: str) -> Iterator[str]:
+        for used in re.findall(r"\{(\w+)\}", texts[name]):
+            if used not in settings:
+                yield from steps(used)
+        yield name
+
+    blanks = settings | {name: f"_{name}" for name in texts}
+    for view in VIEW_MEASURES:
+        common = ", ".join(f"_{name} AS (\n{texts[name]})" for name in dict.fromkeys(steps(view)))
+        description = texts[view].partition("\n")[0].removeprefix("-- ")
+        yield view, f"WITH {common.format_map(blanks)}\nSELECT * FROM _{view}", description

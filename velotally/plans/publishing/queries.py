@@ -1,5 +1,7 @@
 """Reports and copies, each returned as read back from where it was written."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from velotally.jobs import database_copy, interim, reports, run
@@ -10,6 +12,7 @@ from velotally.schemas import COMPETITION, RACE
 from velotally.sources import csv_export
 from velotally.sources import workbook_export as workbooks
 from velotally.sources.archive import read_race_data, read_table, read_tables, restore_inbox
+from velotally.sources.catalog import Namespace
 from velotally.sources.database import Database
 from velotally.sources.scratch import materialize, scratch_folder
 from velotally.sources.store import scratch_store
@@ -116,10 +119,13 @@ def sql_table_scan(spark: SparkSession, archive: str) -> DataFrame:
 
 def replace_table(spark: SparkSession, archive: str) -> DataFrame:
     """A table that held the placings, after the schedule has replaced its rows and columns."""
-    store = scratch_store(spark)
-    for rows in read_tables(spark, archive, "award_placings", "award_schedule"):
-        store.replace_table("awards", rows)
-    return store.read("awards")
+    names, folder = Namespace(spark), scratch_folder(spark, "tables")
+    table = f"awards_{uuid.uuid4().hex}"
+    names.replace_table(table, read_table(spark, archive, "award_placings"), folder)
+    replaced = names.replace_table(table, read_table(spark, archive, "award_schedule"), folder)
+    # The files go away with the application, so their name must not stay in the catalog.
+    spark.sql(f"DROP VIEW {names[table]}")
+    return replaced
 
 
 def partitioned_export(spark: SparkSession, archive: str) -> DataFrame:

@@ -41,9 +41,8 @@ def team_standings_by_stage(spark: SparkSession, archive: str) -> DataFrame:
 
 
 def standings_views(spark: SparkSession, archive: str) -> DataFrame:
-    """The row count and total of each of the nine views per race, asked in SQL."""
-    quotas = read_table(spark, archive, "team_quotas")
-    views.standings_views(read_race_data(spark, archive), quotas)
+    """The row count and total of each of the nine views per race, asked of the catalog in SQL."""
+    views.archive_views(spark, archive)
     return spark.sql(views.VIEW_SUMMARY)
 
 

@@ -6,6 +6,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 
 from velotally.rules import DEFAULT_RULES, Rules
+from velotally.schemas import LOADED_RESULTS
 
 SCORED_TABLES = ("stage_results", "award_schedule", "award_placings", "riders")
 
@@ -20,6 +21,13 @@ class RaceData:
     roster: DataFrame
     rules: Rules = DEFAULT_RULES
 
+    @classmethod
+    def read_by(cls, read: Callable[[str], DataFrame], rules: Rules = DEFAULT_RULES) -> "RaceData":
+        """The four tables by name. Further columns that a load has kept play no part in scoring."""
+        results, *others = map(read, SCORED_TABLES)
+        known = (name for name in results.columns if name in LOADED_RESULTS.names)
+        return cls(results.select(*known), *others, rules=rules)
+
     def by_table_name(self) -> dict[str, DataFrame]:
         """The four frames under the names of their stored tables."""
         return dict(zip(SCORED_TABLES, (self.results, self.schedule, self.placings, self.roster)))
