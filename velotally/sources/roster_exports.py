@@ -1,17 +1,17 @@
 """Registration exports in CSV and JSON, parsed by Spark's own functions.
 
-A quoted CSV field may span lines and a JSON export is one array, so neither format can be split
-when it is read. Each file is cut into numbered records, because among repeated records the later
-one counts. CSV records are then spread over the tasks to be parsed.
+Each file is cut into numbered records, because among repeated records the later one counts. A
+listed file of more than ``split_bytes`` is read in ranges, by many tasks, with the same result.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from velotally.functions.text import whole_number
 from velotally.operators.columns import select_rename, union_sources
+from velotally.sources.record_ranges import SPLIT_BYTES, csv_ranges, json_ranges, whole_files
 from velotally.sources.task_files import with_text
 
 # The fields of an export in CSV order, and the roster columns that they become.
@@ -36,24 +36,27 @@ EXPORT = ["race_id", "export_id", "exported_at", "file_name"]
 _RECORD = ", ".join(f"{name} string" for name in EXPORT_FIELDS)
 _CSV_FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,\n]*+'
 _CSV_RECORD = rf"(?!\z)({_CSV_FIELD}(?:,{_CSV_FIELD})*+)(?:\n|\z)"
-_CSV_HEADER = r"\A" + ",".join(f'(?:{name}|"{name}")' for name in EXPORT_FIELDS) + r"\r?(?:\n|\z)"
-# Spark's CSV parser takes U+FFFF for the end of its input, so it is escaped while being parsed.
-_ESCAPES = {"\ufffe": "\ufffe0", "\uffff": "\ufffe1"}
+_CSV_HEADER = ",".join(f'(?:{name}|"{name}")' for name in EXPORT_FIELDS) + r"\r?"
+# Spark's CSV parser takes U+FFFF for the end of its input, and drops U+FEFF from the first record
+# that a task gives it. So both are escaped while being parsed.
+_ESCAPES = {"\ufffe": "\ufffe0", "\uffff": "\ufffe1", "\ufeff": "\ufffe2"}
 
 
-def scan_exports(exports: DataFrame) -> DataFrame:
+def scan_exports(exports: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """Parse exports of both formats. See :func:`roster_csv_scan` for the result."""
-    return union_sources(roster_csv_scan(exports), roster_json_scan(exports))
+    scans = (roster_csv_scan, roster_json_scan)
+    return union_sources(*(scan(exports, split_bytes) for scan in scans))
 
 
-def roster_csv_scan(exports: DataFrame) -> DataFrame:
+def roster_csv_scan(exports: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """One row per record of each CSV export, and one with ``record_no`` 0 for the export itself.
 
     ``problem`` says why a record or a whole export cannot be used. A rejected export has no
     further rows.
     """
-    files = _decoded(exports, "csv")
-    problem = F.coalesce("problem", F.when(~F.col("text").rlike(_CSV_HEADER), "bad_header"))
+    files = _decoded(exports, "csv", lambda listed: csv_ranges(listed, _CSV_HEADER, split_bytes))
+    headless = (F.col("offset") == 0) & ~F.col("text").rlike(rf"\A{_CSV_HEADER}(?:\n|\z)")
+    problem = F.coalesce("problem", F.when(headless, "bad_header"))
     lines = F.regexp_extract_all("text", F.lit(_CSV_RECORD), 1)
     records = _numbered(files.withColumn("problem", problem), lines).hint("rebalance")
 
@@ -73,7 +76,7 @@ def roster_csv_scan(exports: DataFrame) -> DataFrame:
     return _typed(parsed).withColumns({name: _replaced(F.col(name), restore) for name in texts})
 
 
-def roster_json_scan(exports: DataFrame) -> DataFrame:
+def roster_json_scan(exports: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """As :func:`roster_csv_scan`, for exports that must be one JSON array of objects."""
     # On its own, Spark's parser would accept a bare object and ignore text after the array. Only a
     # single value parses both as the member of an object and as the element of an array.
@@ -91,12 +94,15 @@ def roster_json_scan(exports: DataFrame) -> DataFrame:
         & (F.json_array_length(F.concat(F.lit("["), "text", F.lit("]"))) == 1)
         & F.forall(riders, lambda rider: rider.isNotNull())
     )
+    bracketed = F.when(F.col("offset") > 0, F.concat(F.lit("["), "text", F.lit("]")))
     files = (
-        _decoded(exports, "json")
+        _decoded(exports, "json", lambda listed: json_ranges(listed, split_bytes))
+        .withColumn("text", F.coalesce(bracketed, "text"))
         .withColumn("payload", F.from_json(wrapped, schema, options))
         .withColumn("problem", F.coalesce("problem", F.when(sound, None).otherwise("bad_payload")))
     )
-    records = _numbered(files, F.array_prepend(riders, F.lit(None)))
+    opening = F.when(F.col("first_record") == 0, F.array_prepend(riders, F.lit(None)))
+    records = _numbered(files, F.coalesce(opening, riders))
     return _typed(records.withColumnRenamed("record", "fields"))
 
 
@@ -121,21 +127,30 @@ def _replaced(text: Column, changes: Iterable[tuple[str, str]]) -> Column:
     return text
 
 
-def _decoded(exports: DataFrame, file_format: str) -> DataFrame:
-    return with_text(exports.where(F.col("file_format") == file_format)).select(
+def _decoded(
+    exports: DataFrame, file_format: str, in_ranges: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    files = exports.where(F.col("file_format") == file_format)
+    if "content" in files.columns:
+        ranges = whole_files(files)
+    else:
+        ranges = with_text(in_ranges(files.select(*EXPORT, "path", "length")))
+    without_mark = F.when(F.col("offset") == 0, F.regexp_replace("content", "\\A\ufeff", ""))
+    return ranges.select(
         *EXPORT,
-        F.regexp_replace("content", "\\A\ufeff", "").alias("text"),
-        F.when(~F.is_valid_utf8("content"), "not_utf8").alias("problem"),
+        "offset",
+        "first_record",
+        F.coalesce(without_mark, "content").alias("text"),
+        F.coalesce("problem", F.when(~F.is_valid_utf8("content"), "not_utf8")).alias("problem"),
     )
 
 
 def _numbered(files: DataFrame, records: Column) -> DataFrame:
-    """Spread an array whose first element stands for the export itself."""
+    """Spread each range's array of records. Number 0 stands for the export itself."""
     usable = F.when(F.col("problem").isNull(), records)
-    spread = files.select(
-        *EXPORT, "problem", F.posexplode_outer(usable).alias("record_no", "record")
-    )
-    return spread.fillna({"record_no": 0})
+    spread = files.select("*", F.posexplode_outer(usable).alias("place", "record"))
+    record_no = (F.col("first_record") + F.coalesce("place", F.lit(0))).cast("int")
+    return spread.select(*EXPORT, "problem", record_no.alias("record_no"), "record")
 
 
 def _typed(records: DataFrame) -> DataFrame:

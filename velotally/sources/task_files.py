@@ -26,9 +26,7 @@ from velotally.sources.files import Folder
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
-_ENTRY = pa.schema(
-    {"path": pa.string(), "length": pa.int64(), "modified_at": pa.timestamp("us", "UTC")}
-)
+_ENTRY = pa.schema({"path": pa.string(), "length": pa.int64(), "modified_at": pa.int64()})
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -54,7 +52,27 @@ class TaskFiles:
         for entry in system.get_file_info(fs.FileSelector(path, recursive=recursive)):
             below = entry.path.removeprefix(path)
             if "/." not in below:
-                yield {"path": folder + below, "length": entry.size, "modified_at": entry.mtime}
+                microseconds = (entry.mtime_ns or 0) // 1000
+                yield {"path": folder + below, "length": entry.size, "modified_at": microseconds}
+
+    def exists(self, location: str) -> bool:
+        system, path = self._resolve(location)
+        return system.get_file_info(path).type != fs.FileType.NotFound
+
+    def open(self, location: str) -> pa.NativeFile:
+        """Open a file for reading at any position."""
+        system, path = self._resolve(location)
+        return system.open_input_file(path)
+
+    def read_range(self, location: str, offset: int, length: int) -> bytes:
+        with self.open(location) as file:
+            return file.read_at(length, offset)
+
+    def move(self, location: str, new_location: str) -> None:
+        """Rename a file, in place of any that has the new name."""
+        system, target = self._resolve(new_location)
+        system.create_dir(target.rpartition("/")[0])
+        system.move(self._resolve(location)[1], target)
 
     def read(self, location: str) -> bytes:
         system, path = self._resolve(location)
@@ -102,18 +120,18 @@ def contents(batch: pa.RecordBatch) -> Iterator[bytes]:
     return map(TaskFiles().read, batch["path"].to_pylist())
 
 
-def with_text(files: DataFrame) -> DataFrame:
-    """Add each listed file's text as ``content``, unless the rows already have it."""
-    if "content" in files.columns:
-        return files
+def with_text(ranges: DataFrame) -> DataFrame:
+    """Add as ``content`` the text of ``length`` bytes from each row's ``path`` and ``offset``."""
 
     def read(batches: Batches) -> Batches:
+        files = TaskFiles()
         for batch in batches:
-            for index, content in enumerate(contents(batch)):
-                yield batch.slice(index, 1).append_column("content", pa.array([content]))
+            for index, row in enumerate(batch.select(["path", "offset", "length"]).to_pylist()):
+                content = pa.array([files.read_range(*row.values())])
+                yield batch.slice(index, 1).append_column("content", content)
 
-    schema = StructType([*files.schema]).add("content", "binary")
-    loaded = over_all_tasks(files, "path").mapInArrow(read, schema)
+    schema = StructType([*ranges.schema]).add("content", "binary")
+    loaded = over_all_tasks(ranges, "path", "offset").mapInArrow(read, schema)
     return loaded.withColumn("content", F.col("content").cast("string"))
 
 
