@@ -16,12 +16,6 @@ class Folder:
         self._fs = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.uri: str = self._fs.makeQualified(path).toString()
 
-    @property
-    def garbles_names(self) -> bool:
-        """Whether non-ASCII names are misread, as on a mounted disk without a UTF-8 locale."""
-        encoding = self.spark._jvm.System.getProperty("sun.jnu.encoding", "UTF-8")
-        return self.uri.startswith("file:") and encoding != "UTF-8"
-
     def path(self, name: str) -> str:
         """The full location of an entry."""
         return f"{self.uri}/{name}"
@@ -75,6 +69,10 @@ class TemporaryFolder(Folder):
         self._fs.mkdirs(self._own_path)
         self._fs.deleteOnExit(self._own_path)
 
+    def keep(self) -> None:
+        """Let the folder outlive the application."""
+        self._fs.cancelDeleteOnExit(self._own_path)
+
     def discard(self) -> None:
         """Remove the folder now."""
         self._fs.delete(self._own_path, True)
