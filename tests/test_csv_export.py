@@ -1,9 +1,12 @@
 """Round trips through CSV files. The awkward names are made up for the tests."""
 
+import csv
+
+import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, rows_of
-from velotally.sources.csv_export import partitioned_export, read_partitioned
+from tests.support import configured, frame, rows_of
+from velotally.sources.csv_export import MANIFEST, partitioned_export, read_partitioned
 
 LINES = "race_id long, category string, pos int, name string"
 GROUPS = ["race_id", "category"]
@@ -36,3 +39,33 @@ def test_a_long_file_is_numbered_throughout(spark, tmp_path):
 
 def test_an_empty_export_has_no_records(spark, tmp_path):
     assert rows_of(round_trip(frame(spark, LINES, "pos"), tmp_path)) == []
+
+
+def test_null_and_empty_keys_stay_apart_and_other_tools_read_the_files(spark, tmp_path):
+    categories = [None, "", '""', "__HIVE_DEFAULT_PARTITION__", "Männer"]
+    names = ["\ufeffmark", "a\x00b,\x00" * 9, 'x\r\n"y"']
+    rows = [(1, key, pos, name) for key in categories for pos, name in enumerate(names * 400, 1)]
+    lines = frame(spark, LINES, "race_id category pos name", *rows)
+    assert rows_of(round_trip(lines, tmp_path).drop("record_no")) == rows_of(lines)
+    path = tmp_path / "race_id=1/category=Männer/records.csv"
+    with path.open(encoding="utf-8", newline="") as file:
+        assert [record["name"] for record in csv.DictReader(file)] == names * 400
+
+
+def test_readers_start_from_the_manifest_and_share_a_file_by_blocks(spark, tmp_path):
+    lines = spark.range(200).selectExpr(
+        "id DIV 100 AS race_id", "'Elite' AS category", "int(id % 100 + 1) AS pos", "'x' AS name"
+    )
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "10"}):
+        records = round_trip(lines, tmp_path)
+    (tmp_path / "race_id=0/category=Elite/unlisted.csv").write_text("pos,name\n1,intruder\n")
+    assert all(MANIFEST in name for name in records.inputFiles())
+    tasks = rows_of(records.withColumn("task", F.spark_partition_id()).where("race_id = 0"), "task")
+    assert len(tasks) == 100 and len(set(tasks)) > 1
+
+    altered = tmp_path / "race_id=1/category=Elite/records.csv"
+    altered.write_text(altered.read_text().replace("50,x", "50,y"))
+    only_first = read_partitioned(spark, LINES, GROUPS, str(tmp_path), where="race_id = 0")
+    assert only_first.where("pos = record_no").count() == 100
+    with pytest.raises(Exception, match="was changed after its export"):
+        records.count()

@@ -13,7 +13,7 @@ from velotally.operators.joins import attach
 from velotally.parallel import side_by_side
 from velotally.race_data import RaceData
 from velotally.schemas import CLASSIFICATION, RACE, RIDER
-from velotally.sources.csv_export import partitioned_export, read_partitioned
+from velotally.sources.csv_export import partitioned_export, read_blocks
 from velotally.sources.editions import point_races_at, publish_edition, read_editions
 from velotally.sources.scratch import materialize
 from velotally.sources.store import Store
@@ -124,8 +124,16 @@ def report_lines(by_report: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _publish(store: Store, table: str, races: DataFrame, books: list[tuple]) -> str:
-    """Write workbooks at their fixed paths, and list them as the current ones of ``races``."""
-    store.replace_all({table: workbook_export(books, store.folder.uri)}, races.select(*RACE))
+    """Write workbooks at their fixed paths, and list them as the current ones of ``races``.
+
+    Those of earlier runs that a race no longer gets are listed in ``outdated_<table>``.
+    """
+    files, keys = workbook_export(books, store.folder.uri), races.select(*RACE)
+    names = (table, f"outdated_{table}")
+    with store.commit() as commit:
+        earlier = union_sources(*(commit.read(name, like=files) for name in names))
+        outdated = earlier.join(keys.distinct(), RACE, "left_semi").subtract(files)
+        commit.replace_all(dict(zip(names, (files, outdated))), keys)
     return store.folder.uri
 
 
@@ -175,26 +183,23 @@ def template_lines(store: Store) -> DataFrame:
 def publish_csv(standings: DataFrame, races: DataFrame, store: Store) -> str:
     """Write a general classification as one CSV file per race and category.
 
+    Each run fills a new folder. Once that is complete, ``csv_blocks`` gets its manifest, and
     ``<race_id>/csv.txt`` names the folder that holds a race's current files, and no others.
     """
     rows = standings.select(*REPORTS["individual"].headers, *CLASSIFICATION)
-    location = publish_edition(
-        store,
-        "csv",
-        races,
-        lambda folder: partitioned_export(rows, CLASSIFICATION, ["pos"], folder),
-    )
+    with store.commit() as commit:
+        edition = commit.new_folder("csv")
+        location = store.folder.path(edition)
+        blocks = partitioned_export(rows, CLASSIFICATION, ["pos"], location)
+        in_store = blocks.withColumn("file", F.concat_ws("/", F.lit(edition), "file"))
+        commit.replace("csv_blocks", in_store, races.select(*RACE))
     point_races_at(store, "csv", races, location)
     return location
 
 
 def csv_records(store: Store) -> DataFrame:
     """The records of the current CSV files."""
-
-    def read(folder: str) -> DataFrame:
-        return read_partitioned(store.spark, STANDINGS_CSV, CLASSIFICATION, folder)
-
-    records = read_editions(store, "csv", read)
+    records = read_blocks(store.read("csv_blocks"), STANDINGS_CSV, CLASSIFICATION, store.folder.uri)
     return records.select(*CLASSIFICATION, "record_no", *REPORTS["individual"].headers)
 
 

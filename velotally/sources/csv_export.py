@@ -1,45 +1,174 @@
-"""One ordered CSV file per group, with the group's keys in its location."""
+"""One ordered CSV file per group, with the group's keys in its location, and a manifest.
 
-from collections.abc import Sequence
+Spark's own file source has the driver rename each group's folder after a write, and list it before
+a read. Here tasks write the files and report what they wrote, as a table of *blocks*: runs of whole
+records with their place in a file and a checksum. Readers start from that manifest. They list
+nothing, open only the groups that they want, and share a long file out block by block.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+import sys
+import zlib
+from collections.abc import Iterator, Sequence
+from itertools import groupby, pairwise
+from operator import itemgetter
+from urllib.parse import unquote
+
+import numpy as np
+import pyarrow as pa
+from pyarrow import csv
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StringType, StructField, StructType
 
-from velotally.operators.joins import attach
 from velotally.parallel import over_all_tasks
-from velotally.sources.scratch import materialize
+from velotally.schemas import conform
+from velotally.sources.files import Folder
+from velotally.sources.task_files import Batches, TaskFiles
+
+# Ship these functions with the tasks, so that executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# RFC 4180 quoting. A fixed line end keeps the parser from rewriting those inside a field.
-_DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
+MANIFEST = "_export/manifest"
+_FILE_NAME = "records.csv"
+_BLOCK = pa.schema(
+    {
+        "file": pa.string(),
+        **dict.fromkeys(["offset", "length", "checksum", "first_record", "records"], pa.int64()),
+    }
+)
+# Folders are named as Hive names them, so that other tools can read an export as a table.
+_NULL_KEY, _EMPTY_KEY = "__HIVE_DEFAULT_PARTITION__", '""'
+_ESCAPED_IN_FOLDER = re.compile(r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]|\A_""")
+_NEEDS_QUOTES = '\\A\\z|[",\r\n\ufeff]'
 
 
 def partitioned_export(
     df: DataFrame, groups: Sequence[str], order: Sequence[str], folder: str
-) -> None:
-    """Write each group to its own file in an empty folder. Null is blank and empty text ``""``.
+) -> DataFrame:
+    """Write each group to its own file in an empty folder, and return the stored manifest.
 
-    A single file has a single writer, whose sort spills to disk if the group is large.
+    The files are UTF-8 with RFC 4180 quoting. Null is blank and empty text ``""``. The manifest is
+    written last, so an export without one is incomplete. A file has a single writer, whose sort
+    spills to disk if the group is large.
     """
-    in_order = over_all_tasks(df, *groups).sortWithinPartitions(*groups, *order)
-    writer = in_order.write.mode("append").partitionBy(*groups).options(**_DIALECT)
-    writer.options(
-        ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, maxRecordsPerFile=0
-    ).csv(folder)
+    target = Folder(df.sparkSession, folder)
+    location = target.uri
+    fields = [field for field in df.schema if field.name not in groups]
+    header = f"{','.join(field.name for field in fields)}\n".encode()
+    layout = pa.schema([*((name, pa.string()) for name in groups), *_BLOCK])
+
+    def write(batches: Batches) -> Batches:
+        files = TaskFiles()
+        for keys, runs in groupby(_runs(batches, groups), itemgetter(0)):
+            name, offset, record_no, blocks = _file_of(keys), len(header), 1, []
+            with files.create(f"{location}/{name}") as stream:
+                stream.write(header)
+                for _, lines in runs:
+                    content = b"".join(lines)
+                    stream.write(content)
+                    block = name, offset, len(content), zlib.crc32(content), record_no, len(lines)
+                    blocks.append(keys | dict(zip(_BLOCK.names, block)))
+                    offset, record_no = offset + len(content), record_no + len(lines)
+            yield pa.RecordBatch.from_pylist(blocks, layout)
+
+    # Sorted by every column, a file comes out the same if its task runs twice.
+    in_order = over_all_tasks(df, *groups).sortWithinPartitions(*groups, *order, *df.columns)
+    line = F.concat(F.concat_ws(",", *map(_rendered, fields)), F.lit("\n")).cast("binary")
+    lines = in_order.select(*(F.col(name).cast("string") for name in groups), line.alias("_line"))
+    schema = _manifest_schema(df.schema, groups)
+    blocks = conform(lines.mapInArrow(write, from_arrow_schema(layout)), schema)
+    blocks.write.parquet(target.path(MANIFEST))
+    return df.sparkSession.read.schema(schema).parquet(target.path(MANIFEST))
 
 
 def read_partitioned(
-    spark: SparkSession, schema: str, groups: Sequence[str], folder: str
+    spark: SparkSession, schema: str, groups: Sequence[str], folder: str, where: str = "true"
 ) -> DataFrame:
-    """Read an export back, with each record's place in its file as ``record_no``.
+    """Read an export back, or only the groups ``where`` a condition on their keys holds."""
+    manifest = spark.read.schema(_manifest_schema(StructType.fromDDL(schema), groups))
+    wanted = manifest.parquet(f"{folder}/{MANIFEST}").where(where)
+    return read_blocks(wanted, schema, groups, folder)
+
 
-    A task numbers the records as it reads them, so the place is that number less the file's first.
+def read_blocks(blocks: DataFrame, schema: str, groups: Sequence[str], folder: str) -> DataFrame:
+    """The records of some rows of a manifest, each with its place in its file as ``record_no``.
+
+    The keys come from each file's location. A block that is missing or was altered is an error.
     """
-    # Any other null marker than the default stops a quoted empty field from being read as null.
-    reader = spark.read.schema(schema).options(**_DIALECT, multiLine=True, nullValue="\x00")
-    records = reader.csv(folder).withColumn("_read", F.monotonically_increasing_id())
-    text_keys = [name for name in groups if records.schema[name].dataType == StringType()]
-    records = materialize(records.fillna("", text_keys)).withColumn("_file", F.struct(*groups))
-    firsts = records.groupBy("_file").agg(F.min("_read").alias("_first"))
-    record_no = (F.col("_read") - F.col("_first") + 1).cast("int").alias("record_no")
-    return attach(records, firsts, ["_file"]).select(*StructType.fromDDL(schema).names, record_no)
+    location = Folder(blocks.sparkSession, folder).uri
+    declared = StructType.fromDDL(schema)
+    names = [name for name in declared.names if name not in groups]
+    layout = pa.schema({**dict.fromkeys([*names, *groups], pa.string()), "record_no": pa.int64()})
+
+    def read(batches: Batches) -> Batches:
+        files = TaskFiles()
+        for block in (block for batch in batches for block in batch.to_pylist()):
+            path = f"{location}/{block['file']}"
+            content = files.read_range(path, block["offset"], block["length"])
+            if zlib.crc32(content) != block["checksum"]:
+                raise ValueError(f"{path} was changed after its export")
+            keys, count = _keys_of(block["file"]), block["records"]
+            columns = [
+                *_parsed(content, names).columns,
+                *(pa.repeat(pa.scalar(keys[name], pa.string()), count) for name in groups),
+                block["first_record"] + np.arange(count),
+            ]
+            yield from pa.table(columns, schema=layout).to_batches()
+
+    dealt = over_all_tasks(blocks.select(*_BLOCK.names), "file", "offset")
+    texts = dealt.mapInArrow(read, from_arrow_schema(layout))
+    return conform(texts, declared.add("record_no", "integer"))
+
+
+def _manifest_schema(rows: StructType, groups: Sequence[str]) -> StructType:
+    return StructType([*(rows[name] for name in groups), *from_arrow_schema(_BLOCK)])
+
+
+def _rendered(field: StructField) -> Column:
+    text = F.col(field.name).cast("string")
+    if field.dataType == StringType():
+        quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        text = F.when(text.rlike(_NEEDS_QUOTES), quoted).otherwise(text)
+    return F.coalesce(text, F.lit(""))
+
+
+def _parsed(content: bytes, names: list[str]) -> pa.Table:
+    return csv.read_csv(
+        pa.BufferReader(content),
+        csv.ReadOptions(column_names=names, block_size=len(content) + 1, use_threads=False),
+        csv.ParseOptions(newlines_in_values=True, ignore_empty_lines=False),
+        csv.ConvertOptions(
+            column_types=dict.fromkeys(names, pa.string()),
+            null_values=[""],
+            strings_can_be_null=True,
+            quoted_strings_can_be_null=False,
+            check_utf8=False,
+        ),
+    )
+
+
+def _runs(batches: Batches, groups: Sequence[str]) -> Iterator[tuple[dict, list[bytes]]]:
+    """The keys and lines of each group within each batch."""
+    for batch in batches:
+        codes = [batch[name].dictionary_encode("encode").indices.to_numpy() for name in groups]
+        starts = np.flatnonzero(np.diff(codes, prepend=-1).any(axis=0))
+        keys, lines = batch.select(groups).take(starts).to_pylist(), batch["_line"].to_pylist()
+        yield from zip(keys, (lines[start:end] for start, end in pairwise([*starts, len(lines)])))
+
+
+def _file_of(keys: dict[str, str | None]) -> str:
+    def escaped(value: str | None) -> str:
+        if value is None:
+            return _NULL_KEY
+        return _ESCAPED_IN_FOLDER.sub(lambda found: f"%{ord(found[0]):02X}", value) or _EMPTY_KEY
+
+    return "/".join([*(f"{name}={escaped(value)}" for name, value in keys.items()), _FILE_NAME])
+
+
+def _keys_of(file: str) -> dict[str, str | None]:
+    special = {_NULL_KEY: None, _EMPTY_KEY: ""}
+    folders = (folder.partition("=") for folder in file.split("/"))
+    return {name: special.get(value, unquote(value)) for name, _, value in folders}

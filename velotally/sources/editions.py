@@ -1,4 +1,4 @@
-"""Published sets of files, such as CSV exports, replaced race by race.
+"""Published sets of files, such as result cards, replaced race by race.
 
 Each run writes an edition: a new folder inside a store. A table says which edition holds the
 current files of each race, and it changes only when the edition is complete. So readers never
