@@ -17,3 +17,8 @@ def is_filled(text: Column) -> Column:
 def whole_number(text: Column, kind: str = "int", digits: int = 9) -> Column:
     """The value of up to ``digits`` ASCII digits, and null for any other text."""
     return F.when(matches(text, f"[0-9]{{1,{digits}}}"), text.try_cast(kind))
+
+
+def decimal_number(text: Column) -> Column:
+    """The value of up to nine ASCII digits, perhaps with a point and more, or else null."""
+    return F.when(matches(text, r"[0-9]{1,9}(?:\.[0-9]+)?"), text.try_cast("double"))

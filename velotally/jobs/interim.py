@@ -15,7 +15,7 @@ from velotally.jobs import load, reports, rosters
 from velotally.jobs.run import Setup
 from velotally.operators.joins import attach
 from velotally.parallel import side_by_side
-from velotally.race_data import SCORED_TABLES, RaceData
+from velotally.race_data import RaceData
 from velotally.schemas import FILE, RACE
 from velotally.sources.inbox import Inbox
 from velotally.sources.roster_exports import scan_exports
@@ -57,14 +57,15 @@ def run_interim(setup: Setup, inbox: Inbox, store: Store) -> None:
             "pending_stages": stages.where("pending").select(*RACE, "stage", "stage_date"),
         }
         latest = good.groupBy(*RACE).agg(F.max_by("run", "run_day").alias("run"))
-        current = [*SCORED_TABLES, *reports.STANDINGS_TABLES]
+        current = {
+            name: _per_race(ranked.read(name), latest)
+            for name in (*checked.tables, "riders", *reports.STANDINGS_TABLES)
+        }
         with store.commit() as commit:
             commit.replace_all(
                 {name: _per_race(rows, runs) for name, rows in daily.items()}, runs.select(*RACE)
             )
-            commit.replace_all(
-                {name: _per_race(ranked.read(name), latest) for name in current}, good.select(*RACE)
-            )
+            load.replace_races(commit, current, good)
         reports.publish_workbooks(latest, store, setup.margins)
 
 
@@ -120,6 +121,6 @@ def _rank_runs(setup: Setup, tables: dict[str, DataFrame], good: DataFrame) -> S
     store, races = scratch_store(good.sparkSession), _per_run(setup.races, good, RACE)
     accepted = {name: attach(rows, races, RACE, "left_semi") for name, rows in tables.items()}
     store.replace_all(accepted, races.select(*RACE))
-    data = RaceData(*map(store.read, SCORED_TABLES), rules=setup.rules)
+    data = RaceData.read_by(store.read, setup.rules)
     reports.store_standings(data, races, setup.team_quotas, store)
     return store

@@ -4,10 +4,12 @@ Sheets are checked before anything is written, what fails is stored with its rea
 replaces races as a whole, so running it again changes nothing.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from velotally.jobs.rosters import newest_files
 from velotally.operators import grid, placing_sheets, result_sheets, schedule_sheets
@@ -15,15 +17,38 @@ from velotally.operators.columns import union_sources
 from velotally.operators.joins import attach
 from velotally.parallel import side_by_side
 from velotally.rules import DEFAULT_RULES, Rules
-from velotally.schemas import AWARD_SCHEDULE, FILE, RACE, SHEET, conform, pad
+from velotally.schemas import AWARD_SCHEDULE, FILE, LOADED_RESULTS, RACE, SHEET, conform, pad
 from velotally.sources.scratch import materialize
-from velotally.sources.store import Store
+from velotally.sources.store import Commit, Store
 from velotally.sources.workbook_scan import UPLOAD, read_workbooks, scan_uploads
 
 UPLOAD_ORDER = ["uploaded_at", "upload_id"]
 # Why a race is rejected, the gravest reason first.
 REJECTIONS = ["unreadable", "missing_file", "no_roster", "invalid"]
 LOADED = "loaded"
+ABSENT_HEADERS = "absent_headers"
+
+
+def fit_stored_results(commit: Commit, results: DataFrame) -> DataFrame:
+    """Give ``stage_results`` the further columns of freshly read results, and shape these like it.
+
+    Only a change of the rules' ``result_columns`` rewrites the table. Races that are not loaded
+    again then have null in a column that is new or has a new type.
+    """
+    stored = commit.read("stage_results", like=results)
+    fixed = (field for field in stored.schema if field.name in LOADED_RESULTS.names)
+    further = (field for field in results.schema if field.name not in LOADED_RESULTS.names)
+    shaped = pad(results, StructType([*fixed, *further]))
+    if changed := set(stored.dtypes) ^ set(shaped.dtypes):
+        kept = stored.drop(*(name for name, _ in changed))
+        commit.overwrite("stage_results", pad(kept, shaped.schema))
+    return shaped
+
+
+def replace_races(commit: Commit, tables: Mapping[str, DataFrame], races: DataFrame) -> None:
+    """Replace races in several tables, among them ``stage_results``."""
+    results = fit_stored_results(commit, tables["stage_results"])
+    commit.replace_all({**tables, "stage_results": results}, races.select(*RACE))
 
 
 def ingest_cells(uploads: DataFrame, store: Store) -> None:
@@ -46,13 +71,18 @@ def ingest_results(
     store: Store,
     rules: Rules = DEFAULT_RULES,
 ) -> None:
-    """Load all sound timing sheets into ``stage_results``, and the rest into a quarantine."""
+    """Load all sound timing sheets into ``stage_results``, and the rest into a quarantine.
+
+    ``absent_headers`` lists the further columns of the rules that a race has in no sheet.
+    """
     rows = materialize(result_sheets.read_result_sheets(cells, category_maps, rules))
     tables = {
         "stage_results": result_sheets.stage_results(rows, race_stages, rules),
         "result_quarantine": result_sheets.faulty_sheets(rows, race_stages),
+        ABSENT_HEADERS: result_sheets.absent_headers(rows, rules),
     }
-    store.replace_all(tables, rows.select(*RACE))
+    with store.commit() as commit:
+        replace_races(commit, tables, rows)
 
 
 def recover_sheets(
@@ -68,7 +98,8 @@ def recover_sheets(
         rows = materialize(result_sheets.read_result_sheets(retried, category_maps, rules))
         faulty = result_sheets.faulty_sheets(rows, race_stages)
         commit.replace("result_quarantine", faulty, rows.select(*SHEET))
-        commit.append("stage_results", result_sheets.stage_results(rows, race_stages, rules))
+        recovered = result_sheets.stage_results(rows, race_stages, rules)
+        commit.append("stage_results", fit_stored_results(commit, recovered))
 
 
 def ingest_schedule(
@@ -113,8 +144,8 @@ def reload_races(
         faulty = result_sheets.faulty_sheets(rows, race_stages)
         held_back = commit.replace("result_quarantine", faulty, rows.select(*RACE))
         sound = attach(fresh, held_back.select(*RACE).distinct(), RACE, "left_anti")
-        stored_schema = commit.read("stage_results", like=fresh).schema
-        written = commit.replace("stage_results", pad(sound, stored_schema), sound.select(*RACE))
+        shaped = fit_stored_results(commit, sound)
+        written = commit.replace("stage_results", shaped, sound.select(*RACE))
     return written.select(*RACE).distinct()
 
 
@@ -141,7 +172,7 @@ def ingest_race_workbooks(
         accepted = {
             name: attach(rows, loaded, RACE, "left_semi") for name, rows in checked.tables.items()
         }
-        commit.replace_all(accepted, loaded)
+        replace_races(commit, accepted, loaded)
 
 
 @dataclass(frozen=True)
@@ -151,7 +182,7 @@ class Checked:
     Attributes:
         files: The race, name and kind of each workbook.
         problems: Every reason to reject a race, with its ``outcome``.
-        tables: The results, schedule and placings of all sound sheets.
+        tables: The results, schedule and placings of all sound sheets, and the absent headers.
     """
 
     files: DataFrame
@@ -194,6 +225,7 @@ def check_workbooks(
         "stage_results": result_sheets.stage_results(result_rows, race_stages, rules),
         "award_schedule": conform(schedule, AWARD_SCHEDULE),
         "award_placings": placing_sheets.award_placings(placing_rows),
+        ABSENT_HEADERS: result_sheets.absent_headers(result_rows, rules),
     }
     labelled = (findings[name].withColumn("outcome", F.lit(name)) for name in REJECTIONS)
     return Checked(used, union_sources(*labelled), tables)

@@ -8,7 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 
 from velotally.jobs import load, reports, rosters
-from velotally.race_data import SCORED_TABLES, RaceData
+from velotally.race_data import RaceData
 from velotally.rules import DEFAULT_RULES, Rules
 from velotally.sources.inbox import MISPLACED, Inbox
 from velotally.sources.scratch import scratch_scope
@@ -26,6 +26,8 @@ FINDINGS = {
     "workbooks": "load_problems",
     "standings": "unknown_team_methods",
 }
+# The table in which a step lists what is no fault, but worth a look.
+NOTICES = {"workbooks": load.ABSENT_HEADERS, "publish": "outdated_report_files"}
 
 
 @dataclass(frozen=True)
@@ -46,8 +48,7 @@ class Setup:
 
 def stored_race_data(store: Store, rules: Rules = DEFAULT_RULES) -> RaceData:
     """The four loaded tables, all as of the same commit."""
-    tables = store.snapshot()
-    return RaceData(*map(tables.read, SCORED_TABLES), rules=rules)
+    return RaceData.read_by(store.snapshot().read, rules)
 
 
 def run_races(

@@ -5,7 +5,7 @@ those records meet in a per-sheet window, and a worksheet has at most 1,048,576
 task's share grows with the size of a race or of the archive.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -74,17 +74,13 @@ def promote_header(
     names, and of two cells for one name the leftmost counts. ``header_row`` is null on a sheet
     without a header, and ``missing_columns`` counts the names that a sheet lacks.
     """
-    texts = F.col("cells")
-
-    def column_of(name: str) -> Column:
-        spellings = [name, *(alias for alias, usual in (aliases or {}).items() if usual == name)]
-        places = (F.array_position(F.map_values(texts), text).cast("int") for text in spellings)
-        return F.array_min(F.array(*(F.get(F.map_keys(texts), place - 1) for place in places)))
-
-    layout = F.struct("row_no", F.array(*map(column_of, names)).alias("columns"))
+    spellings = (
+        [name, *(alias for alias, usual in (aliases or {}).items() if usual == name)]
+        for name in names
+    )
     columns = F.col("_header.columns")
     return (
-        rows.withColumn("_header", F.first(F.when(is_header, layout), True).over(whole_sheet(rows)))
+        rows.withColumn("_header", _header(rows, is_header, spellings))
         .withColumns(
             {
                 "header_row": F.col("_header.row_no"),
@@ -98,6 +94,26 @@ def promote_header(
     )
 
 
+def optional_cells(rows: DataFrame, is_header: Column, headers: Sequence[str]) -> DataFrame:
+    """Add ``optional``: for each header, whether the sheet ``has`` it, and the ``text``."""
+    columns = _header(rows, is_header, ([header] for header in headers))["columns"]
+    found = (F.col("optional")[at] for at in range(len(headers)))
+    cells = (F.struct(at.isNotNull().alias("has"), cell(at).alias("text")) for at in found)
+    return rows.withColumn("optional", columns).withColumn("optional", F.array(*cells))
+
+
+def _header(rows: DataFrame, is_header: Column, spellings: Iterable[Sequence[str]]) -> Column:
+    """The ``row_no`` of a sheet's header, and the leftmost of its ``columns`` for each choice."""
+    texts = F.col("cells")
+
+    def column_of(choices: Sequence[str]) -> Column:
+        places = (F.array_position(F.map_values(texts), text).cast("int") for text in choices)
+        return F.array_min(F.array(*(F.get(F.map_keys(texts), place - 1) for place in places)))
+
+    layout = F.struct("row_no", F.array(*map(column_of, spellings)).alias("columns"))
+    return F.first(F.when(is_header, layout), True).over(whole_sheet(rows))
+
+
 def sheet_titles(cells: DataFrame) -> DataFrame:
     """One row per sheet with the text of cell A1 as ``title``, which is null if blank."""
     in_corner = (F.col("row_no") == 1) & (F.col("col_no") == 1) & is_filled(F.col("cell_text"))

@@ -6,14 +6,14 @@ Within a section, a ``DNF`` or ``DNS`` marker opens a subsection of riders with
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from velotally.functions.durations import is_duration
-from velotally.functions.text import matches, whole_number
+from velotally.functions.durations import duration_us, is_duration
+from velotally.functions.text import decimal_number, matches, whole_number
 from velotally.operators import grid
 from velotally.operators.columns import category_map, parse_durations, recode_or_null, select_rename
 from velotally.operators.joins import attach
 from velotally.operators.times import penalize_missing_time
 from velotally.rules import DEFAULT_RULES, Rules
-from velotally.schemas import FILE, LOADED_RESULTS, conform
+from velotally.schemas import FILE, LOADED_RESULTS, RACE, conform
 
 # The headers that timing sheets use, and the columns that they become.
 RESULT_HEADERS = {
@@ -30,6 +30,13 @@ HEADER_ROWS = 10
 STATUSES = ("DNF", "DNS")
 BIB_COLUMN = 2
 HEADING_LEVEL, STATUS_LEVEL = 1, 2
+# How the cells of a further column are read, by its type.
+_READINGS = {
+    "text": lambda text: text,
+    "integer": lambda text: whole_number(text, "long", 18),
+    "number": decimal_number,
+    "duration": duration_us,
+}
 
 
 def result_rows(cells: DataFrame) -> DataFrame:
@@ -101,12 +108,17 @@ def data_rows(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 
 def headed_rows(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Add one column per entry of ``RESULT_HEADERS``, under the sheet's own header text."""
+    """Add one column per entry of ``RESULT_HEADERS``, under the sheet's own header text.
+
+    The cells of the rules' further columns, if there are any, are in ``optional``.
+    """
     aliases = rules.result_headers
     if unknown := set(aliases.values()) - set(RESULT_HEADERS):
         raise ValueError(f"result_headers must stand for {list(RESULT_HEADERS)}, not {unknown}")
     marks = [HEADER_MARK, *(alias for alias, usual in aliases.items() if usual == HEADER_MARK)]
     is_header = grid.cell(1).isin(marks) & F.col("row_no").between(1, HEADER_ROWS)
+    if rules.result_columns:
+        rows = grid.optional_cells(rows, is_header, list(rules.result_columns))
     return grid.promote_header(rows, is_header, list(RESULT_HEADERS), aliases)
 
 
@@ -121,6 +133,8 @@ def read_result_sheets(
     marked = find_markers(result_rows(cells), category_maps)
     rows = headed_rows(overlay_status(assign_sections(marked)), rules)
     context = ["row_no", "cells", "category", "status", "header_row", "missing_columns"]
+    if rules.result_columns:
+        context.append("optional")
     named = select_rename(rows, RESULT_HEADERS, keep=[*grid.sheet_key(rows), *context])
     return _diagnose(data_rows(named, rules).drop("cells"))
 
@@ -162,4 +176,20 @@ def stage_results(
         {name: whole_number(F.col(name)) for name in ("place", "laps")}
     )
     timed = penalize_missing_time(parse_durations(riders), rules)
-    return conform(tag_stage(timed, race_stages), LOADED_RESULTS)
+    further = (
+        _READINGS[column.type](F.col("optional")[at]["text"]).alias(column.name)
+        for at, column in enumerate(rules.result_columns.values())
+    )
+    return conform(tag_stage(timed, race_stages), LOADED_RESULTS, *further)
+
+
+def absent_headers(rows: DataFrame, rules: Rules) -> DataFrame:
+    """Per race, each ``header`` of the rules' further columns that none of its sheets has."""
+    if not rules.result_columns:
+        return rows.select(*RACE, F.lit("").alias("header")).limit(0)
+    absent = (
+        F.when(~F.bool_or(F.col("optional")[at]["has"]), header)
+        for at, header in enumerate(rules.result_columns)
+    )
+    listed = rows.groupBy(*RACE).agg(F.array_compact(F.array(*absent)).alias("headers"))
+    return listed.select(*RACE, F.explode("headers").alias("header"))

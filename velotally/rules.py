@@ -1,8 +1,29 @@
 """The scoring rules that an organiser may change."""
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+from velotally.schemas import LOADED_RESULTS
+
+COLUMN_TYPES = ("text", "integer", "number", "duration")
+
+
+@dataclass(frozen=True)
+class FurtherColumn:
+    """The name and type under which a further column of the timing sheets is stored.
+
+    ``text`` is kept as it is. An ``integer`` has up to 18 digits, and a ``number`` up to 9 and
+    perhaps a point and more. A ``duration`` becomes microseconds. A cell that does not fit is null.
+    """
+
+    name: str
+    type: str = "text"
+
+    def __post_init__(self):
+        if not re.fullmatch("[A-Za-z][A-Za-z0-9_]*", self.name) or self.type not in COLUMN_TYPES:
+            raise ValueError(f"{self} needs a plain name and one of the types {COLUMN_TYPES}")
+
 
 @dataclass(frozen=True)
 class Rules:
@@ -20,6 +41,8 @@ class Rules:
             on the times that they have.
         result_headers: Further headers that timing sheets may use, each with the usual one that it
             stands for, such as ``{"Platz": "Pos."}``.
+        result_columns: Further columns of the timing sheets to store, by their header. Each is a
+            :class:`FurtherColumn` or its fields. A sheet need not have them.
     """
 
     missing_time_s: int = 32400
@@ -29,6 +52,17 @@ class Rules:
     min_stages: int | None = None
     full_teams_only: bool = False
     result_headers: Mapping[str, str] = field(default_factory=dict)
+    result_columns: Mapping[str, FurtherColumn] = field(default_factory=dict)
+
+    def __post_init__(self):
+        columns = {
+            header: FurtherColumn(**column) if isinstance(column, Mapping) else column
+            for header, column in self.result_columns.items()
+        }
+        names = [*LOADED_RESULTS.names, *(column.name.lower() for column in columns.values())]
+        if repeated := {name for name in names if names.count(name) > 1}:
+            raise ValueError(f"the results would have two columns named {sorted(repeated)}")
+        object.__setattr__(self, "result_columns", columns)
 
 
 DEFAULT_RULES = Rules()

@@ -4,7 +4,7 @@ A bib, a transponder and a stage label mean something only within one race, so e
 with ``race_id``.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -150,9 +150,9 @@ LOADED_PLACINGS = _table(
 )
 
 
-def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Keep exactly the schema's columns, in its order and with its types."""
-    return df.select(*(F.col(field.name).cast(field.dataType) for field in schema))
+def conform(df: DataFrame, schema: T.StructType, *more: Column) -> DataFrame:
+    """Keep exactly the schema's columns, in its order and with its types, and then ``more``."""
+    return df.select(*(F.col(field.name).cast(field.dataType) for field in schema), *more)
 
 
 def pad(df: DataFrame, schema: T.StructType) -> DataFrame:
