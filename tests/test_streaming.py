@@ -157,3 +157,8 @@ def test_only_a_newer_sound_upload_replaces_a_stage(spark, store, tmp_path):
     assert rows_of(store.read("upload_quarantine"), "upload_id problem") == [
         (7, "unreadable"), (8, "no_heading"), (9, "unreadable")
     ]
+
+    (tmp_path / "uploads/stray.xlsx").touch()
+    assert deliver((7, workbook(sheet))) == [(7, 7, 1)]
+    assert rows_of(store.read("upload_quarantine"), "upload_id") == [(8,), (9,)]
+    assert rows_of(store.read(inbox.MISPLACED), "length") == [(0,)]

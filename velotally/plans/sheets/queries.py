@@ -4,17 +4,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velotally.jobs import load, run
-from velotally.operators import placing_sheets, result_sheets, schedule_sheets
-from velotally.rules import Rules
+from velotally.operators import grid, placing_sheets, result_sheets, schedule_sheets
+from velotally.rules import FurtherColumn, Rules
 from velotally.schemas import SHEET, STAGE
-from velotally.sources.archive import read_tables, restore_inbox
-from velotally.sources.inbox import MISPLACED
+from velotally.sources.archive import read_table, read_tables, restore_inbox
+from velotally.sources.inbox import MISPLACED, restore_uploads
+from velotally.sources.scratch import scratch_folder
 from velotally.sources.store import scratch_store
+from velotally.sources.workbook_scan import split_unreadable
+from velotally.sources.workbook_source import scan_inbox
 
 _CELL = ["sheet_idx", "sheet_name", "row_no", "col_no", "cell_text", "cell_kind"]
 _SHEET_INPUTS = ("sheet_cells", "race_stages", "category_maps")
 # What some timekeepers write instead of the usual headers.
 _OTHER_HEADERS = {"Platz": "Pos.", "Runden": "Anz.Rd."}
+# Further columns that many timing sheets have.
+_FURTHER_COLUMNS = {
+    "Verein": FurtherColumn("team"),
+    "Bemerkung": FurtherColumn("remark"),
+    "Ø Runde": FurtherColumn("mean_lap_s", "number"),
+}
 
 
 def ingest_race_workbooks(spark: SparkSession, archive: str) -> DataFrame:
@@ -41,6 +50,21 @@ def ingest_results(spark: SparkSession, archive: str) -> DataFrame:
     return store.read("stage_results")
 
 
+def ingest_mapped_columns(spark: SparkSession, archive: str) -> DataFrame:
+    """The same results with each rider's club, remark and mean lap time, where a sheet has them."""
+    store, rules = scratch_store(spark), Rules(result_columns=_FURTHER_COLUMNS)
+    load.ingest_results(*read_tables(spark, archive, *_SHEET_INPUTS), store, rules)
+    return store.read("stage_results")
+
+
+def award_sheet_titles(spark: SparkSession, archive: str) -> DataFrame:
+    """The tabs of every uploaded award workbook with their titles. No timing sheet is opened."""
+    folder = scratch_folder(spark, "inbox")
+    restore_uploads(read_table(spark, archive, "workbook_files"), folder)
+    scanned = scan_inbox(spark, folder, F.col("book_kind").isin("schedule", "placings"))
+    return grid.sheet_titles(split_unreadable(scanned)[0])
+
+
 def recover_rejected_sheets(spark: SparkSession, archive: str) -> DataFrame:
     """What becomes of each quarantined timing sheet once two more headers are accepted."""
     cells, race_stages, category_maps = read_tables(spark, archive, *_SHEET_INPUTS)

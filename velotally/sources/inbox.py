@@ -12,24 +12,43 @@ that storage cannot take are percent-encoded. Spaces and umlauts need no encodin
 A load works on the listing first, and opens only the files that it has chosen.
 """
 
-import warnings
+import hashlib
+import re
+import sys
+from urllib.parse import unquote
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from velotally.sources.files import Folder
 from velotally.sources.scratch import materialize
-from velotally.sources.task_files import list_files, write_files
+from velotally.sources.task_files import Batches, list_files, write_files
+
+# Ship these functions with the tasks, so that executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # The table in which loads list the files that follow neither layout.
 MISPLACED = "misplaced_files"
 ROSTER_FORMATS = ("csv", "json")
 BATCH_BYTES = 64 << 30
 
-_BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
-_STAMPED = r"/(-?[0-9]+)_([^_/]*)_(-?[0-9]+)_(-?[0-9]+)(?:_|_/)([^/]*)\z"
-_BY_HAND = r"/(-?[0-9]+)/([^/]+)/([^/]+)\z"
-_ENCODED = "%/:\\*?[]{}+"
+_STAMPED = re.compile(r"/(-?[0-9]+)_([^_/]*)_(-?[0-9]+)_(-?[0-9]+)(?:_|_/)([^/]*)\Z")
+_BY_HAND = re.compile(r"/(-?[0-9]+)/([^/]+)/([^/]+)\Z")
+_LISTED = pa.schema(
+    {
+        "race_id": pa.int64(),
+        "kind": pa.string(),
+        "file_id": pa.int64(),
+        "moment": pa.timestamp("us", "UTC"),
+        "file_name": pa.string(),
+        "path": pa.string(),
+        "length": pa.int64(),
+    }
+)
+_ENCODED = "%/:\\*?[]{}+\x00"
 _MAX_NAME_BYTES = 255
 
 # The columns that hold a file's kind, id and time.
@@ -52,7 +71,8 @@ class Inbox:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        files = materialize(_identify(list_files(spark, folder)))
+        listed = list_files(spark, folder)
+        files = materialize(listed.mapInArrow(_identified, from_arrow_schema(_LISTED)))
         placed = files.dropna(subset="race_id")
         self.uploads = _as_uploads(placed)
         self.exports = _renamed(placed.where(F.col("kind").isin(*ROSTER_FORMATS)), _EXPORT)
@@ -60,17 +80,22 @@ class Inbox:
         self.races = placed.select("race_id").distinct()
 
 
-def stream_uploads(spark: SparkSession, folder: str, max_bytes: int = BATCH_BYTES) -> DataFrame:
-    """The workbooks of a folder as they arrive, with their ``content``. Spark skips empty files.
+def identify(path: str, modified_at: int) -> tuple:
+    """A file's race, kind, id, time and name, all None if its path follows neither layout.
 
-    A new version of a file needs a stamped name.
+    Times are microseconds since the epoch.
     """
-    if Folder(spark, folder).garbles_names:
-        warnings.warn("file names with umlauts will be misread; start Spark with LANG=C.UTF-8")
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILES)
-    files = reader.options(**stream_options(max_bytes), recursiveFileLookup=True).load(str(folder))
-    identified = _identify(files.withColumnRenamed("modificationTime", "modified_at"))
-    return _as_uploads(identified.dropna(subset="race_id"))
+    if stamped := _STAMPED.search(path):
+        race, kind, file_id, moment, name = stamped.groups()
+        details = int(race), unquote(kind), int(file_id), int(moment), unquote(name)
+    elif by_hand := _BY_HAND.search(path):
+        digest = hashlib.blake2b(f"{path} {modified_at}".encode(), digest_size=8).digest()
+        race, kind, name = by_hand.groups()
+        details = int(race), kind, int.from_bytes(digest, signed=True), modified_at, name
+    else:
+        details = ()
+    fits = all(-(2**63) <= value < 2**63 for value in details if isinstance(value, int))
+    return details if details and fits else (None,) * 5
 
 
 def restore_uploads(workbook_files: DataFrame, folder: str) -> None:
@@ -91,30 +116,13 @@ def _as_uploads(files: DataFrame) -> DataFrame:
     return _renamed(files.where(~F.col("kind").isin(*ROSTER_FORMATS)), _UPLOAD)
 
 
-def _identify(files: DataFrame) -> DataFrame:
-    """Read each file's details from its path. One that follows neither layout has no race."""
-    path = F.col("path")
-
-    def stamp(group: int) -> Column:
-        return F.regexp_extract(path, _STAMPED, group)
-
-    def by_hand(group: int) -> Column:
-        return F.regexp_extract(path, _BY_HAND, group)
-
-    def either(stamped: Column, plain: Column) -> Column:
-        return F.when(path.rlike(_STAMPED), stamped).otherwise(plain)
-
-    def decoded(text: Column) -> Column:
-        return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
-
-    return files.select(
-        either(stamp(1), by_hand(1)).try_cast("long").alias("race_id"),
-        either(decoded(stamp(2)), by_hand(2)).alias("kind"),
-        either(stamp(3).try_cast("long"), F.xxhash64(path, "modified_at")).alias("file_id"),
-        either(F.timestamp_micros(stamp(4).try_cast("long")), F.col("modified_at")).alias("moment"),
-        either(decoded(stamp(5)), by_hand(3)).alias("file_name"),
-        "*",
-    ).drop("modified_at")
+def _identified(listing: Batches) -> Batches:
+    for batch in listing:
+        rows = (
+            (*identify(entry["path"], entry["modified_at"]), entry["path"], entry["length"])
+            for entry in batch.to_pylist()
+        )
+        yield pa.RecordBatch.from_pylist([dict(zip(_LISTED.names, row)) for row in rows], _LISTED)
 
 
 def _encode(text: Column, characters: str) -> Column:
@@ -129,8 +137,6 @@ def _restore(files: DataFrame, folder: str, kind: str, file_id: str, moment: str
     )
     target = Folder(files.sparkSession, folder)
     own_name = _encode(F.col("file_name"), _ENCODED)
-    if target.garbles_names:
-        own_name = _encode(F.translate(F.url_encode("file_name"), "+", " "), "*")
     flat = F.concat_ws("_", stamp, own_name)
     # A name that the stamp would make too long gets the stamp as a folder instead.
     name = F.when(F.octet_length(flat) <= _MAX_NAME_BYTES, flat).otherwise(

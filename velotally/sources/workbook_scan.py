@@ -9,7 +9,7 @@ import posixpath
 import re
 import sys
 import zipfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from datetime import datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 from itertools import islice
@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 from velotally.operators.joins import attach
 from velotally.parallel import over_all_tasks
 from velotally.sources.scratch import materialize
-from velotally.sources.task_files import contents
+from velotally.sources.task_files import Batches, TaskFiles, contents
 
 # Ship these functions with the tasks, so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -35,7 +35,7 @@ UPLOAD = ["upload_id", "race_id", "file_name", "book_kind", "uploaded_at"]
 
 _BATCH_CELLS = 50_000
 _BLOCK_BYTES = 1 << 16
-_SCANNED = pa.schema(
+SCANNED = pa.schema(
     {
         "sheet_idx": pa.int32(),
         "sheet_name": pa.string(),
@@ -54,6 +54,9 @@ _ESCAPED_CHARACTER = re.compile(r"_x((?![Dd][89A-Fa-f])[0-9A-Fa-f]{4})_")
 _DAY_MS = 86_400_000
 _MAX_POSITION = 2**31 - 1
 
+# Says by its place and name whether a sheet is to be read.
+SheetChoice = Callable[[int, str], bool]
+
 
 def workbook_cell_scan(files: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per cell with a value, beside the ``keep`` columns of its file.
@@ -63,24 +66,15 @@ def workbook_cell_scan(files: DataFrame, keep: Sequence[str]) -> DataFrame:
     :func:`read_workbooks` sorts those out.
     """
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def scan(batches: Batches) -> Batches:
         for batch in batches:
-            found = (
-                (index, *cell)
-                for index, content in enumerate(contents(batch))
-                for cell in _cells_or_error(content)
-            )
-            while chunk := list(islice(found, _BATCH_CELLS)):
-                indexes, *columns = zip(*chunk)
-                sources = batch.select(keep).take(pa.array(indexes))
-                cells = [pa.array(values, kind) for values, kind in zip(columns, _SCANNED.types)]
-                yield pa.record_batch([*sources.columns, *cells], [*keep, *_SCANNED.names])
+            yield from cell_batches(batch.select(keep), map(cells_or_error, contents(batch)))
 
     if "content" in files.columns:
         sources = files.select(*keep, "content")
     else:
         sources = over_all_tasks(files.select(*dict.fromkeys([*keep, "path"])), "path")
-    schema = StructType([*files.select(*keep).schema, *from_arrow_schema(_SCANNED)])
+    schema = StructType([*files.select(*keep).schema, *from_arrow_schema(SCANNED)])
     return sources.mapInArrow(scan, schema)
 
 
@@ -91,40 +85,78 @@ def scan_uploads(uploads: DataFrame) -> DataFrame:
 
 def read_workbooks(uploads: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Parse uploads once. Returns the cells of the readable ones, and the others with an error."""
-    scanned = materialize(scan_uploads(uploads))
-    unreadable = scanned.where(F.col("error").isNotNull()).select(*UPLOAD, "error")
-    return attach(scanned, unreadable, ["upload_id"], "left_anti").drop("error"), unreadable
+    return split_unreadable(materialize(scan_uploads(uploads)))
+
+
+def split_unreadable(scanned: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The cells of the uploads that were read without an error, and one row for each other."""
+    errors = scanned.where(F.col("error").isNotNull()).groupBy(*UPLOAD)
+    unreadable = errors.agg(F.min("error").alias("error"))
+    cells = scanned.select(*UPLOAD, *SCANNED.names).where(F.col("error").isNull()).drop("error")
+    return attach(cells, unreadable, ["upload_id"], "left_anti"), unreadable
+
+
+def cell_batches(files: pa.RecordBatch, cells: Iterable[Iterable[tuple]]) -> Batches:
+    """Each file's cells beside its row of ``files``, in batches of bounded size."""
+    found = ((index, *cell) for index, own in enumerate(cells) for cell in own)
+    while chunk := list(islice(found, _BATCH_CELLS)):
+        indexes, *columns = zip(*chunk)
+        sources = files.take(pa.array(indexes))
+        values = [pa.array(column, kind) for column, kind in zip(columns, SCANNED.types)]
+        yield pa.record_batch([*sources.columns, *values], [*files.schema.names, *SCANNED.names])
 
 
-def _cells_or_error(content: bytes) -> Iterator[tuple]:
+def cells_or_error(content: bytes, wanted: SheetChoice | None = None) -> Iterator[tuple]:
     """Each decompressor and parser has errors of its own, and none may stop the other files."""
     try:
-        for cell in workbook_cells(content):
+        for cell in workbook_cells(content, wanted):
             yield *cell, None
     except Exception as error:
         yield None, None, None, None, None, None, f"{type(error).__name__}: {error}"
 
 
-def workbook_cells(content: bytes) -> Iterator[tuple[int, str, int, int, str | None, str]]:
+def sheet_sizes(location: str) -> list[tuple[int, str, int]] | None:
+    """Each sheet's place, name and packed size, from the file's directory alone.
+
+    None if that cannot be read. The task that is given the whole file will then say why.
+    """
+    try:
+        with TaskFiles().open(location) as stream, zipfile.ZipFile(stream) as package:
+            _, tabs = _directory(package)
+            return [(at, name, package.getinfo(part).compress_size) for at, name, part in tabs]
+    except Exception:
+        return None
+
+
+def workbook_cells(
+    content: bytes, wanted: SheetChoice | None = None
+) -> Iterator[tuple[int, str, int, int, str | None, str]]:
     """Yield tab position, tab name, row, column, text and kind of each cell that has a value.
 
     A sheet without values yields one null cell, so that later checks still see the sheet.
     """
     with zipfile.ZipFile(io.BytesIO(content)) as package:
-        book = dict(_links(package, "").values())["officeDocument"]
-        links = _links(package, book)
-        parts = dict(links.values())
+        parts, tabs = _directory(package)
         strings = list(map(_text, _children(package, parts.get("sharedStrings"), "{*}sst")))
         clock_styles = _clock_styles(package, parts.get("styles"))
-        tabs = ElementTree.fromstring(package.read(book)).findall("{*}sheets/{*}sheet")
-        if not tabs:
-            raise ValueError("the workbook has no sheets")
-        for position, tab in enumerate(tabs, start=1):
-            details = {_local(name): value for name, value in tab.items()}
-            cells = _sheet_cells(package, links[details["id"]][1], strings, clock_styles)
-            yield position, details["name"], *next(cells, (1, 1, None, "text"))
-            for cell in cells:
-                yield position, details["name"], *cell
+        for position, name, part in tabs:
+            if wanted is None or wanted(position, name):
+                cells = _sheet_cells(package, part, strings, clock_styles)
+                yield position, name, *next(cells, (1, 1, None, "text"))
+                for cell in cells:
+                    yield position, name, *cell
+
+
+def _directory(package: zipfile.ZipFile) -> tuple[dict[str, str], list[tuple[int, str, str]]]:
+    """The path of each kind of part, and the position, name and path of each tab."""
+    book = dict(_links(package, "").values())["officeDocument"]
+    links, tabs = _links(package, book), []
+    for tab in ElementTree.fromstring(package.read(book)).findall("{*}sheets/{*}sheet"):
+        details = {_local(name): value for name, value in tab.items()}
+        tabs.append((len(tabs) + 1, details["name"], links[details["id"]][1]))
+    if not tabs:
+        raise ValueError("the workbook has no sheets")
+    return dict(links.values()), tabs
 
 
 def _local(name: str) -> str:

@@ -17,21 +17,31 @@ from velotally.sources.store import Commit, Store
 
 @dataclass(frozen=True)
 class Upkeep:
-    """A stream, and how each of its batches changes the stored tables."""
+    """A stream, and how each of its batches changes the stored tables.
+
+    A source that keeps a journal of its own is given as a function of the journal's folder.
+    """
 
     name: str
-    stream: DataFrame
+    stream: DataFrame | Callable[[str], DataFrame]
     fold: Callable[[DataFrame, Commit], object]
 
     def start(self, store: Store, every: str | None = None) -> StreamingQuery:
         """Work off what has arrived and stop, or keep going at an interval such as "10 seconds"."""
-        trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
-            self.stream.writeStream.trigger(**trigger)
-            .option("checkpointLocation", store.folder.path(f"_streams/{self.name}"))
+        writer = (
+            self._open(store)
+            .writeStream.option("checkpointLocation", store.folder.path(f"_streams/{self.name}"))
             .foreachBatch(lambda batch, batch_id: self.apply(store, batch, batch_id))
-            .start()
         )
+        if every:
+            return writer.trigger(processingTime=every).start()
+        if isinstance(self.stream, DataFrame):
+            return writer.trigger(availableNow=True).start()
+        # With that trigger, Spark would give a Python source only a single batch.
+        query = writer.start()
+        query.processAllAvailable()
+        query.stop()
+        return query
 
     def apply(self, store: Store, batch: DataFrame, batch_id: int) -> None:
         """Commit a batch's changes together with its number, so that a repeat is recognised."""
@@ -50,7 +60,12 @@ class Upkeep:
         """Create the tables, empty, if no batch has arrived yet."""
         if self._mark not in store.snapshot().marks:
             with store.commit() as commit:
-                self.fold(store.spark.createDataFrame([], self.stream.schema), commit)
+                self.fold(store.spark.createDataFrame([], self._open(store).schema), commit)
+
+    def _open(self, store: Store) -> DataFrame:
+        if isinstance(self.stream, DataFrame):
+            return self.stream
+        return self.stream(store.folder.path(f"_streams/{self.name}/journal"))
 
     @property
     def _mark(self) -> str:

@@ -1,18 +1,21 @@
 """Loading result workbooks as they are uploaded."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velotally.jobs.load import UPLOAD_ORDER
+from velotally.jobs.load import UPLOAD_ORDER, fit_stored_results
 from velotally.jobs.rosters import newest_files
 from velotally.operators import result_sheets
 from velotally.operators.columns import union_sources
 from velotally.rules import DEFAULT_RULES, Rules
 from velotally.schemas import FILE, STAGE
-from velotally.sources.inbox import MISPLACED, Inbox, stream_uploads
+from velotally.sources.inbox import MISPLACED
 from velotally.sources.scratch import materialize
 from velotally.sources.store import Commit, Store
-from velotally.sources.workbook_scan import read_workbooks
+from velotally.sources.workbook_scan import split_unreadable
+from velotally.sources.workbook_source import stream_inbox
 from velotally.streaming.sink import Upkeep
 
 
@@ -25,22 +28,20 @@ def keep_stage_results(
     """Keep each stage's rows in ``stage_results`` in step with its newest sound upload.
 
     ``uploads_in_force`` says which upload that is, so an older one that arrives late changes
-    nothing. Unreadable uploads and those with a faulty sheet go to ``upload_quarantine``. Spark's
-    stream passes over empty and misplaced files, so each batch finds those in a listing.
+    nothing. Empty and unreadable uploads and those with a faulty sheet go to ``upload_quarantine``,
+    and files that name no race to ``misplaced_files``. A batch looks only at the new files.
     """
-    spark, is_results = race_stages.sparkSession, F.col("book_kind") == "results"
 
     def fold(batch: DataFrame, commit: Commit) -> None:
-        cells, unreadable = read_workbooks(batch)
+        scanned = materialize(batch)
+        placed = F.col("race_id").isNotNull()
+        commit.upsert(MISPLACED, scanned.where(~placed).select("path", "length"), ["path"])
+        cells, unreadable = split_unreadable(scanned.where(placed))
         rows = materialize(result_sheets.read_result_sheets(cells, category_maps, rules))
-        inbox = Inbox(spark, folder)
-        commit.overwrite(MISPLACED, inbox.misplaced)
-        empty = inbox.uploads.where(is_results & (F.col("length") == 0))
-        damaged = union_sources(unreadable, empty.withColumn("error", F.lit("empty file"))).select(
-            *FILE, "upload_id", F.lit("unreadable").alias("problem"), "error"
-        )
+        problem = F.lit("unreadable").alias("problem")
+        damaged = unreadable.select(*FILE, "upload_id", problem, "error")
         found = union_sources(damaged, result_sheets.faulty_sheets(rows, race_stages))
-        rejected = commit.upsert("upload_quarantine", found, ["upload_id"])
+        rejected = commit.replace("upload_quarantine", found, scanned.select("upload_id"))
 
         sound = (
             cells.select(*FILE, *UPLOAD_ORDER).distinct().join(rejected, "upload_id", "left_anti")
@@ -56,9 +57,10 @@ def keep_stage_results(
         results = result_sheets.stage_results(
             rows.join(winners, "upload_id", "left_semi"), winners, rules
         )
-        commit.replace("stage_results", results, winners.select(*STAGE))
+        commit.replace("stage_results", fit_stored_results(commit, results), winners.select(*STAGE))
 
-    return Upkeep("stage_results", stream_uploads(spark, folder).where(is_results), fold)
+    arriving = partial(stream_inbox, race_stages.sparkSession, folder, bookKind="results")
+    return Upkeep("stage_results", arriving, fold)
 
 
 def upload_summary(store: Store) -> DataFrame:
