@@ -27,6 +27,7 @@ class Settings:
         setup_folder: A folder with ``races``, ``race_stages``, ``category_maps`` and
             ``team_quotas`` as Parquet. It supplies those that the file does not spell out.
         roster_formats: The export formats among which a race's newest is loaded.
+        scope: For ``rank``, the columns that tell races apart. None mean a single race.
         spark: Session settings, and optionally the ``master``.
         rules: Fields of :class:`Rules`.
         margins: Fields of :class:`Margins`.
@@ -39,6 +40,7 @@ class Settings:
 
     setup_folder: str | None = None
     roster_formats: list[str] = field(default_factory=lambda: ["csv"])
+    scope: list[str] = field(default_factory=lambda: ["race_id"])
     spark: dict = field(default_factory=dict)
     rules: dict = field(default_factory=dict)
     margins: dict = field(default_factory=dict)

@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 
 from velotally.operators.columns import union_sources
 from velotally.parallel import side_by_side
+from velotally.sources.catalog import identifier
 from velotally.sources.files import Folder
 from velotally.sources.scratch import scratch_folder
 
@@ -76,7 +77,7 @@ class Snapshot:
     def _load(self, name: str, schema: StructType, columns: Sequence[str] = ()) -> DataFrame:
         wanted = StructType([schema[column] for column in columns or schema.names])
         stored = self._folder.spark.read.schema(wanted).parquet(self._folder.path(name))
-        return stored.select(*wanted.names)
+        return stored.select(*map(identifier, wanted.names))
 
     def _superseded(
         self, schema: StructType, parts: Sequence[Part], first: int = 0
