@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 import pytest
 
 from tests import worked_race
-from tests.support import SECOND, frame, rows_of
+from tests.support import SECOND, frame, rows_of, table_frame
 from tests.xlsx import workbook
 from velotally import cli
 from velotally.jobs import reports, run
@@ -210,3 +210,50 @@ def test_the_password_comes_from_the_environment_and_is_never_shown(monkeypatch)
 def test_a_misspelt_setting_is_an_error(spark):
     with pytest.raises(ValueError, match="with_lap"):
         Settings(races=[{"race_id": 1, "with_lap": True}]).setup(spark)
+
+
+def test_a_club_column_is_stored_and_a_report_that_lapses_is_named(spark, tmp_path, capsys):
+    desk = Desk(spark, tmp_path)
+    columns = '[rules.result_columns]\nVerein = { name = "team" }\nLizenz = { name = "licence" }\n'
+    desk.settings.write_text(columns + worked_race.SETTINGS, encoding="utf-8")
+    sheet = worked_race.timing_sheet("A")
+    sheet[2].append("Verein")
+    sheet[4].append("Guests")
+    (desk.inbox / "1/results/Ziel A ü.xlsx").write_bytes(workbook(sheet))
+    assert desk("run", "--input", desk.inbox) == 0
+    assert "Lizenz" in capsys.readouterr().out
+    assert rows_of(desk.store.read("stage_results").dropna(subset="team"), "bib") == [(1,)]
+    assert desk.title_and_leader("team") == ("Elite", "Beta")
+
+    unknown = worked_race.SETTINGS.replace("season = 2024", 'season = 2024\nteam_method = "none"')
+    desk.settings.write_text(unknown, encoding="utf-8")
+    assert desk("report") == cli.SOME_REJECTED
+    assert "1/team.xlsx" in capsys.readouterr().out
+
+
+def test_a_consolidated_archive_can_be_ranked_and_names_what_it_passed_over(spark, tmp_path):
+    desk, archive = Desk(spark, tmp_path), tmp_path / "archive"
+    worked_race.write_inbox(desk.inbox, 2)
+    # This upload's damage is made up for the test.
+    (desk.inbox / "2/schedule/plan.xlsx").write_bytes(b"cut off")
+    race = worked_race.race_data(spark)
+    first_day = race.with_results(race.results.where("stage = 'A'")).by_table_name()
+    for name, rows in first_day.items():
+        rows.union(rows.withColumn("race_id", rows.race_id + 1)).write.parquet(
+            f"{archive}/{name}.parquet"
+        )
+    for name in ("sheet_cells", "result_feed"):
+        table_frame(spark, name, []).write.parquet(f"{archive}/{name}.parquet")
+
+    for _ in range(2):
+        status = desk("consolidate", "--input", desk.inbox, "--archive", archive)
+    assert status == cli.SOME_REJECTED
+    rejected = rows_of(desk.store.read("rejected_sources"), "race_id source outcome")
+    assert rejected == [(2, "workbooks", "unreadable")]
+    desk("sql", "SELECT race_id, results FROM overall_times WHERE bib = 1")
+    assert rows_of(desk.store.read("answer")) == [(1, 2), (2, 1)]
+
+    desk.settings.write_text('scope = ["race_id"]\n' + worked_race.SETTINGS, encoding="utf-8")
+    assert desk("rank", "--input", archive) == 0
+    leaders = desk.store.read("standings").where("report = 'individual_standings' AND pos = 1")
+    assert rows_of(leaders, "race_id entrant") == [(1, "1"), (2, "1")]

@@ -10,11 +10,13 @@ from velotally.plans.definitions import definition
 from velotally.plans.live.queries import stream_workbook_uploads
 from velotally.plans.publishing.queries import interim_race_load, workbooks_to_standings
 from velotally.plans.sheets.queries import (
+    award_sheet_titles,
     ingest_race_workbooks,
     recover_rejected_sheets,
     scan_workbook_cells,
 )
 from velotally.plans.sheets.steps import workbook_cell_scan
+from velotally.plans.upkeep.queries import consolidate_archive
 
 NEWEST = """QUALIFY row_number() OVER (
     PARTITION BY race_id, file_name ORDER BY uploaded_at DESC, upload_id DESC) = 1"""
@@ -91,6 +93,52 @@ def test_the_cells_of_the_newest_uploads(spark, archive, database):
     )
 
 
+def test_the_titles_of_all_award_sheets(spark, archive, database):
+    wanted = """
+        SELECT race_id, file_name, sheet_idx, upload_id,
+               max(cell_text) FILTER (row_no = 1 AND col_no = 1 AND trim(cell_text) <> '') AS title
+        FROM upload_cells JOIN workbook_files USING (upload_id)
+        WHERE book_kind <> 'results' GROUP BY ALL"""
+    assert_same(award_sheet_titles(spark, archive), database.sql(wanted).to_arrow_table())
+
+
+def test_every_race_comes_wholly_from_its_best_source(spark, archive, database):
+    load_in_sql(database)
+    merged = open_duckdb(archive)
+    merged.register("outcomes", database.sql("FROM outcomes").to_arrow_table())
+    merged.execute(
+        f"""CREATE TABLE sound_cells AS SELECT race_id FROM ({definition("ingest_results")})
+            EXCEPT SELECT race_id FROM ({definition("validate_result_sheets")})
+            EXCEPT SELECT race_id FROM ({definition("validate_award_sheets")});
+        CREATE MACRO source_of(race) AS CASE
+            WHEN race IN (SELECT race_id FROM outcomes WHERE outcome = 'loaded') THEN 'workbooks'
+            WHEN race IN (FROM sound_cells) THEN 'cells' ELSE 'stored' END"""
+    )
+    for table in (*LOADS, "riders"):
+        merged.register("uploaded", database.sql(f"FROM {table}").to_arrow_table())
+        exported = f"({definition(LOADS[table])})" if table in LOADS else table
+        sources = {"workbooks": "uploaded", "cells": exported, "stored": table}
+        parts = (f"FROM {rows} WHERE source_of(race_id) = '{by}'" for by, rows in sources.items())
+        stand_in(merged, table, " UNION ALL BY NAME ".join(parts))
+    wanted = merged.sql(
+        f"""SELECT race_id, stage, source_of(race_id) AS source, * EXCLUDE (race_id, stage) FROM (
+            SELECT race_id, stage, count(origin) AS result_rows, count(credit) AS schedule_rows,
+                count(placed) AS placing_rows, count(*) FILTER (origin <> 'kept') AS feed_rows,
+                count(*) FILTER (unregistered) AS unregistered_rows,
+                sum(if(origin IS NULL, 0, coalesce(time_us, 32400000000)))::BIGINT AS time_us
+            FROM (
+                SELECT *, NOT EXISTS (FROM riders WHERE (race_id, bib) = (r.race_id, r.bib))
+                    AS unregistered
+                FROM ({definition("merge_result_corrections")}) r
+                UNION ALL BY NAME SELECT race_id, stage, credit FROM award_schedule
+                UNION ALL BY NAME SELECT race_id, stage, true AS placed FROM award_placings
+                UNION ALL BY NAME SELECT race_id, stage FROM race_stages)
+            GROUP BY ALL)"""
+    ).to_arrow_table()
+    assert set(wanted["source"].to_pylist()) == {"workbooks", "cells", "stored"}
+    assert_same(consolidate_archive(spark, archive), wanted)
+
+
 def test_races_load_wholly_or_not_at_all(spark, archive, database):
     load_in_sql(database)
     figures = {

@@ -11,14 +11,24 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velotally.jobs import database_copy, interim, load, reports, rosters, run, upkeep
+from velotally.jobs import (
+    consolidate,
+    database_copy,
+    interim,
+    load,
+    reports,
+    rosters,
+    run,
+    scoped,
+    upkeep,
+)
 from velotally.operators import views
 from velotally.operators.standings import individual_standings
 from velotally.plans.catalog import all_queries
-from velotally.race_data import RaceData
-from velotally.schemas import AWARD_PLACINGS, FILE, RACE, RESULT_FEED
+from velotally.race_data import SCORED_TABLES, RaceData
+from velotally.schemas import AWARD_PLACINGS, FILE, RACE, RESULT_FEED, STAGE
 from velotally.settings import Settings
-from velotally.sources.archive import read_race_data, read_table
+from velotally.sources.archive import read_race_data, read_table, read_tables
 from velotally.sources.inbox import MISPLACED, Inbox
 from velotally.sources.store import Store
 from velotally.sources.workbook_scan import read_workbooks
@@ -93,6 +103,8 @@ def _run_steps(call: Invocation, steps: Sequence[str]) -> int:
     listed = [_list(call, run.FINDINGS[name], races) for name in steps if name in run.FINDINGS]
     if call.inbox:
         listed.append(_list(call, MISPLACED))
+    for name in (name for name in steps if name in run.NOTICES):
+        _list(call, run.NOTICES[name], races)
     return SOME_REJECTED if any(listed) else 0
 
 
@@ -125,6 +137,27 @@ def report(call: Invocation) -> int:
     return _run_steps(call, run.REPORT_STEPS)
 
 
+def rank(call: Invocation) -> None:
+    """Rank the four tables in --input, whose races the scope of the settings tells apart."""
+    folder = call.args.input
+    tables = {name: call.spark.read.parquet(f"{folder}/{name}.parquet") for name in SCORED_TABLES}
+    scope = scoped.Scope(call.settings.scope)
+    scoped.store_standings(tables, call.setup.team_quotas, scope, call.store, call.setup.rules)
+    _list(call, scoped.STANDINGS)
+
+
+def consolidate_sources(call: Invocation) -> int:
+    """Store every race from its best source: --input, or the cells or tables of --archive."""
+    cells, feed = read_tables(call.spark, call.archive, "sheet_cells", "result_feed")
+    setup, sources = call.full_setup(), consolidate.Sources(call.inbox, cells, call.data(), feed)
+    consolidate.consolidate(setup, sources, call.store)
+    lacking = consolidate.stage_inventory(setup, call.store).where(F.col("result_rows") == 0)
+    call.store.replace_table("stages_without_results", lacking.select(*STAGE, "source"))
+    _list(call, "stages_without_results")
+    listed = [_list(call, consolidate.REJECTED), _list(call, MISPLACED)]
+    return SOME_REJECTED if any(listed) else 0
+
+
 def templates(call: Invocation) -> None:
     """Write blank award workbooks from the award matrices in --input or in --archive."""
     if call.args.input:
@@ -187,6 +220,11 @@ def sql(call: Invocation) -> None:
     _list(call, "answer")
 
 
+def create_views(call: Invocation) -> None:
+    """Put an archive's tables and the scoring views into the catalog, for every session."""
+    views.archive_views(call.spark, call.archive, call.args.database, call.setup.rules)
+
+
 def query(call: Invocation) -> None:
     """Run a ready-made query on an archive, and store its result under the query's name."""
     chosen = all_queries()[call.args.name]
@@ -238,6 +276,8 @@ COMMANDS = {
     "load-rosters": (load_rosters, [_INPUT, _RUN_ID]),
     "load": (load_all, [_INPUT, _RUN_ID]),
     "report": (report, [_ARCHIVE, _FROM_DATABASE, _RUN_ID]),
+    "rank": (rank, [_INPUT]),
+    "consolidate": (consolidate_sources, [_INPUT, ("--archive", {"required": True})]),
     "templates": (templates, [("--input", {"help": "the folder of incoming files"}), _ARCHIVE]),
     "export-csv": (export_csv, [_ARCHIVE]),
     "export-cards": (export_cards, [_ARCHIVE]),
@@ -252,6 +292,10 @@ COMMANDS = {
     "merge-feed": (merge_feed, [_INPUT]),
     "compact": (compact, [("tables", {"nargs": "+"})]),
     "sql": (sql, [("statement", {}), _ARCHIVE]),
+    "create-views": (
+        create_views,
+        [("--archive", {"required": True}), ("--database", {"help": "if not the current one"})],
+    ),
     "query": (
         query,
         [

@@ -1,6 +1,7 @@
 """Keeping stored results, totals and standings current without starting over."""
 
 from collections.abc import Container
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,10 +10,12 @@ from velotally.operators.feed import SEND_ORDER, WITHDRAWN, latest_messages
 from velotally.operators.joins import attach, races_in
 from velotally.operators.standings import individual_standings
 from velotally.operators.times import penalize_missing_time
+from velotally.parallel import side_by_side
 from velotally.race_data import RaceData
 from velotally.rules import DEFAULT_RULES, Rules
 from velotally.schemas import RACE, RESULT, RIDER, STAGE, pad
-from velotally.sources.store import Store
+from velotally.sources.scratch import scratch_folder, scratch_scope
+from velotally.sources.store import Commit, Store
 
 
 def seasons_of(races: DataFrame) -> list[int]:
@@ -27,20 +30,36 @@ def backfill_standings(
 
     A season's rows and the note that it is complete are one commit. So a stopped run leaves no
     half season behind, and the next run skips the complete ones. Returns the seasons it did.
+
+    The inputs are read once and laid out by season, however many seasons are due.
     """
     complete = store.snapshot().marks.get("complete_seasons", {})
     run_no = max(complete.values(), default=0) + 1
     wanted = [season for season in seasons_of(races) if seasons is None or season in seasons]
     due = [season for season in wanted if str(season) not in complete]
-    for season in due:
-        of_season = races_in(races.where(F.col("season") == season))
-        standings = individual_standings(data.narrowed(of_season))
-        with store.commit() as commit:
-            commit.append("season_standings", standings.withColumn("season", F.lit(season)))
-            commit.marks.setdefault("complete_seasons", {})[str(season)] = run_no
+    if not due:
+        return due
+    lay_out = partial(_by_season, races=races.where(F.col("season").isin(due)))
+    with scratch_scope():
+        inputs = (partial(lay_out, table) for table in data.by_table_name().values())
+        laid_out = side_by_side(store.spark, *inputs)
+        for season in due:
+            own = (table.where(F.col("season") == season).drop("season") for table in laid_out)
+            standings = individual_standings(RaceData(*own, rules=data.rules))
+            with store.commit() as commit:
+                commit.append("season_standings", standings.withColumn("season", F.lit(season)))
+                commit.marks.setdefault("complete_seasons", {})[str(season)] = run_no
     return due
 
 
+def _by_season(table: DataFrame, races: DataFrame) -> DataFrame:
+    """The rows of some races, stored in a folder per ``season``."""
+    dated = attach(table, races.select(*RACE, "season"), RACE)
+    folder = f"{scratch_folder(table.sparkSession, 'seasons')}/rows"
+    dated.write.partitionBy("season").parquet(folder)
+    return table.sparkSession.read.schema(dated.schema).parquet(folder)
+
+
 def backfill_summary(store: Store) -> DataFrame:
     """Per complete season: its stored races, riders and summed time, and the run that did it."""
     tables = store.snapshot()
@@ -124,26 +143,31 @@ def merge_corrections(feed: DataFrame, store: Store) -> None:
     later feed therefore changes nothing. The same message is applied again, which does no harm
     and restores a correction that a reload of the race has overwritten.
     """
+    with store.commit() as commit:
+        apply_feed(feed, commit)
+
+
+def apply_feed(feed: DataFrame, commit: Commit) -> None:
+    """:func:`merge_corrections` as one part of a larger commit."""
     touched = races_in(feed)
     incoming = latest_messages(feed)
     names = ["last_name", "first_name"]
-    with store.commit() as commit:
-        stored = commit.read("stage_results")
-        shape = incoming.withColumn("origin", F.lit(""))
-        applied = touched(commit.read("corrections", like=shape)).select(
-            *RESULT, F.struct(*SEND_ORDER).alias("applied"), "origin"
-        )
-        replaced = touched(stored).groupBy(*RESULT).agg(F.min(F.struct(*names)).alias("rider"))
-        origin = F.when(F.col("rider").isNull(), "inserted").otherwise("updated")
-        newer = (
-            incoming.join(applied, RESULT, "left")
-            .where(F.col("applied").isNull() | (F.struct(*SEND_ORDER) >= F.col("applied")))
-            .join(replaced, RESULT, "left")
-            .select(*incoming.columns, "rider.*", F.coalesce("origin", origin).alias("origin"))
-        )
-        changes = commit.upsert("corrections", newer, RESULT)
-        rows = pad(changes.where(F.col("msg_type") != WITHDRAWN), stored.schema)
-        commit.replace("stage_results", rows, changes.select(*RESULT))
+    stored = commit.read("stage_results")
+    shape = incoming.withColumn("origin", F.lit(""))
+    applied = touched(commit.read("corrections", like=shape)).select(
+        *RESULT, F.struct(*SEND_ORDER).alias("applied"), "origin"
+    )
+    replaced = touched(stored).groupBy(*RESULT).agg(F.min(F.struct(*names)).alias("rider"))
+    origin = F.when(F.col("rider").isNull(), "inserted").otherwise("updated")
+    newer = (
+        incoming.join(applied, RESULT, "left")
+        .where(F.col("applied").isNull() | (F.struct(*SEND_ORDER) >= F.col("applied")))
+        .join(replaced, RESULT, "left")
+        .select(*incoming.columns, "rider.*", F.coalesce("origin", origin).alias("origin"))
+    )
+    changes = commit.upsert("corrections", newer, RESULT)
+    rows = pad(changes.where(F.col("msg_type") != WITHDRAWN), stored.schema)
+    commit.replace("stage_results", rows, changes.select(*RESULT))
 
 
 def corrected_results(store: Store) -> DataFrame:

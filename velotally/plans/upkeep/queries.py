@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velotally.jobs import load, upkeep
+from velotally.jobs import consolidate, load, run, upkeep
 from velotally.operators import feed
 from velotally.operators.joins import attach
 from velotally.operators.standings import individual_standings
 from velotally.operators.times import penalize_missing_time
 from velotally.schemas import FIELD, RACE, RESULT, STAGE
-from velotally.sources.archive import read_race_data, read_table, read_tables
+from velotally.sources.archive import read_race_data, read_table, read_tables, restore_inbox
 from velotally.sources.store import Store, scratch_store
 
 
@@ -37,6 +37,20 @@ def reload_races(spark: SparkSession, archive: str) -> DataFrame:
     return labelled.select(*FIELD, "origin", "result_rows", "bibs", "time_us")
 
 
+def consolidate_archive(spark: SparkSession, archive: str) -> DataFrame:
+    """Per stage, what one archive holds once every race has come in from its best source."""
+    sources = consolidate.Sources(
+        restore_inbox(spark, archive, "roster_files", "workbook_files"),
+        read_table(spark, archive, "sheet_cells"),
+        read_race_data(spark, archive),
+        read_table(spark, archive, "result_feed"),
+    )
+    setup = run.Setup(*read_tables(spark, archive, "race_stages", "category_maps"))
+    store = scratch_store(spark)
+    consolidate.consolidate(setup, sources, store)
+    return consolidate.stage_inventory(setup, store)
+
+
 def backfill_standings(spark: SparkSession, archive: str) -> DataFrame:
     """Per season, what a backfill stored when run for the earlier half and then for everything."""
     data, races = read_race_data(spark, archive), read_table(spark, archive, "races")
