@@ -16,7 +16,7 @@ from velotally.sources.roster_exports import EXPORT_FIELDS, scan_exports
 from velotally.sources.task_files import with_text
 
 HEADER = ",".join(EXPORT_FIELDS)
-TEAMS = ["Plain", '"two\nlines"', '"say ""hi"",\r\n,""\n"', 'an " inside', '"ü' + "\n," * 200 + '"']
+TEAMS = ["Plain", '"two\nlines"', '"say ""hi"",\r\n,""\n"', 'a"b', '"ü' + "\n," * 200 + '"']
 
 
 def csv_export(seed: int, ending: str = "") -> str:

@@ -1,6 +1,6 @@
 """Keeping stored results, totals and standings current without starting over."""
 
-from collections.abc import Container
+from collections.abc import Container, Iterator
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -31,27 +31,37 @@ def backfill_standings(
     A season's rows and the note that it is complete are one commit. So a stopped run leaves no
     half season behind, and the next run skips the complete ones. Returns the seasons it did.
 
-    The inputs are read once and laid out by season, however many seasons are due.
+    The inputs are read at most twice, however many seasons are due.
     """
     complete = store.snapshot().marks.get("complete_seasons", {})
     run_no = max(complete.values(), default=0) + 1
     wanted = [season for season in seasons_of(races) if seasons is None or season in seasons]
     due = [season for season in wanted if str(season) not in complete]
-    if not due:
-        return due
-    lay_out = partial(_by_season, races=races.where(F.col("season").isin(due)))
     with scratch_scope():
-        inputs = (partial(lay_out, table) for table in data.by_table_name().values())
-        laid_out = side_by_side(store.spark, *inputs)
-        for season in due:
-            own = (table.where(F.col("season") == season).drop("season") for table in laid_out)
-            standings = individual_standings(RaceData(*own, rules=data.rules))
+        for season, own in _season_by_season(data, races, due):
+            standings = individual_standings(own)
             with store.commit() as commit:
                 commit.append("season_standings", standings.withColumn("season", F.lit(season)))
                 commit.marks.setdefault("complete_seasons", {})[str(season)] = run_no
     return due
 
 
+def _season_by_season(
+    data: RaceData, races: DataFrame, seasons: list[int]
+) -> Iterator[tuple[int, RaceData]]:
+    """The first season is read in place, so that a short run gets somewhere without a copy."""
+    season = F.col("season")
+    for first in seasons[:1]:
+        yield first, data.narrowed(races_in(races.where(season == first)))
+    if later := seasons[1:]:
+        of_later, tables = races.where(season.isin(later)), data.by_table_name().values()
+        copies = (partial(_by_season, table, of_later) for table in tables)
+        laid_out = side_by_side(races.sparkSession, *copies)
+        for each in later:
+            own = (table.where(season == each).drop("season") for table in laid_out)
+            yield each, RaceData(*own, rules=data.rules)
+
+
 def _by_season(table: DataFrame, races: DataFrame) -> DataFrame:
     """The rows of some races, stored in a folder per ``season``."""
     dated = attach(table, races.select(*RACE, "season"), RACE)

@@ -121,7 +121,9 @@ def contents(batch: pa.RecordBatch) -> Iterator[bytes]:
 
 
 def with_text(ranges: DataFrame) -> DataFrame:
-    """Add as ``content`` the text of ``length`` bytes from each row's ``path`` and ``offset``."""
+    """Add as ``content`` the text of ``length`` bytes at each ``path``, from any ``offset`` on."""
+    if "offset" not in ranges.columns:
+        ranges = ranges.withColumn("offset", F.lit(0))
 
     def read(batches: Batches) -> Batches:
         files = TaskFiles()
