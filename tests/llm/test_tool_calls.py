@@ -1,6 +1,7 @@
 """All conversations here are made up for the tests."""
 
 import json
+import random
 
 from pyspark.sql import functions as F
 
@@ -53,6 +54,7 @@ def formatted(spark, *rows, **options):
         "name schema",
         ("weather", json.dumps(WEATHER)),
         ("any", None),
+        ("fussy", '{"minProperties": 9}'),
     )
     return format_conversations(log.withColumns(clashing), tools, **options)
 
@@ -89,6 +91,55 @@ def test_schema_violations_at_any_depth(spark):
     assert dict(texts.select("text", faults).collect()) == cases
 
 
+def test_choices_references_and_what_cannot_be_checked(spark):
+    text_or_null = {"anyOf": [{"type": "string"}, {"type": "null"}]}
+    one_of = {"oneOf": [{"minimum": 2}, {"not": {"anyOf": [{"const": 1}, {"const": 2}]}}]}
+    tree = {"properties": {"a": {"$ref": "#"}, "b": {"$ref": "#/$defs/x~1y"}}, "type": "object"}
+    tree["$defs"] = {"x/y": text_or_null}
+    cases = [
+        ({"items": text_or_null}, [5, None, "a", {}], ["$[0]: anyOf", "$[3]: anyOf"]),
+        ({"items": one_of}, [0, 1, 2, 3], ["$[1]: oneOf", "$[3]: oneOf"]),
+        ({"allOf": [{"exclusiveMinimum": 1}, {"const": 1.0}]}, 1, ["$: exclusiveMinimum"]),
+        ({"items": {"const": None}, "uniqueItems": True}, [None, 0], ["$[1]: const"]),
+        ({"uniqueItems": True, "title": "harmless"}, [[1], [1]], ["$: uniqueItems"]),
+        ({"items": {"pattern": "^a+b"}}, ["aabc", "b", 1], ["$[1]: pattern"]),
+        (tree, {"a": {"a": {"a": {"a": {"a": {"a": {"b": 5}}}}}}}, ["$.a.a.a.a.a.a.b: anyOf"]),
+        ({"anyOf": [{"multipleOf": 2}]}, 3, ["unsupported_keyword $: multipleOf"]),
+        *(
+            (schema, "a", ["malformed_schema $"])
+            for schema in (5, {"minimum": "x"}, {"pattern": "("}, {"$ref": "#"}, {"$ref": "b.json"})
+        ),
+    ]
+    rows = [(at, *map(json.dumps, case[:2])) for at, case in enumerate(cases)]
+    table = frame(spark, "at int, schema string, text string", "at schema text", *rows)
+    faults = json_schema.violations(F.to_json(json_schema.parsed(F.col("text"))), F.col("schema"))
+    found = rows_of(table.select("at", faults.alias("faults")))
+    assert found == [(at, wanted) for at, (*_, wanted) in enumerate(cases)]
+
+
+def test_random_plans_are_linked_as_by_a_plain_loop(spark):
+    rng, rows, wanted = random.Random(4), [], {}
+    for conv_id in range(30):
+        ids = rng.sample("abcdefg", rng.randint(1, 7))
+        needs = {one: rng.sample(ids, rng.choice([0, 0, 1])) for one in ids}
+        answered = rng.sample(ids, len(ids) - conv_id % 2)
+        planned = (call(one, *needs[one], name="fussy" if one == "a" else "any") for one in ids)
+        rows += [asks(5, *planned, conv_id=conv_id)]
+        rows += [answers(rng.randrange(10), one, conv_id=conv_id) for one in answered]
+        order, waiting = [], ids
+        problems = [f"unanswered_call {one}" for one in ids if one not in answered]
+        problems += ["unsupported_keyword a $: minProperties"] * ("a" in ids)
+        while waiting:
+            ready = [one for one in waiting if not set(needs[one]) & set(waiting)]
+            problems += [f"dependency_cycle {one}" for one in waiting if not ready]
+            wave = ready or waiting
+            order += [wave, *(one for one in wave if one in answered)]
+            waiting = [one for one in waiting if one not in wave]
+        wanted[conv_id] = order, sorted(problems)
+    records = formatted(spark, *rows).collect()
+    assert {record.conv_id: (outline(record), record.problems) for record in records} == wanted
+
+
 def test_only_one_whole_value_parses(spark):
     broken = ["", "{", "{} x", "{}{}", '{},""]', "{'a': 1}", '{"a": 1, "a": 2}', None]
     texts = frame(spark, "text string", "text", *zip(broken))
@@ -107,7 +158,7 @@ def test_calls_follow_what_they_need_and_results_follow_their_calls(spark):
     )
     (record,) = records.collect()
     assert outline(record) == ["user", ["a"], "a", ["c", "b"], "c", "b", ["d"], "d", ["e"], "e"]
-    assert record[:-1] == (1, 1, 10, 5, [])
+    assert record[:-1] == (1, 1, 1, 1, 10, 5, [])
     compact = {"sort_keys": True, "separators": (",", ":"), "ensure_ascii": False}
     assert record.json == json.dumps(json.loads(record.json), **compact)
     assert record.json.count("On it.") == 2
@@ -137,9 +188,9 @@ def test_every_fault_is_named_and_no_message_is_lost(spark):
         "duplicate_call bad",
         "duplicate_result bad",
         "invalid_arguments bad $.city: type",
+        "late_dependency early late",
         "malformed_arguments cut",
         "unanswered_call late",
-        "unknown_dependency early late",
         "unknown_dependency early never",
         "unknown_tool who",
     ]
@@ -158,7 +209,7 @@ def test_odd_rows(spark):
     ]
     records = rows_of(formatted(spark, *rows))
     assert [record[:-1] for record in records] == [
-        (None, None, 1, 0, []), (1, 0, 4, 1, ["orphan_result", "unanswered_call"])
+        (None, 1, 1, None, 1, 0, []), (1, 1, 1, 0, 4, 1, ["orphan_result", "unanswered_call"])
     ]
     assert records[0][-1] == '{"messages":[{"content":"","role":"unknown"}]}'
     assert records[1][-1].count(LONG_TEXT) == 1
@@ -175,6 +226,9 @@ def test_a_huge_conversation_is_cut_into_bounded_records(spark):
     assert rows_of(records, "conv_id first_turn n_messages") == [
         (1, 0, 3), (1, 2, 2), (1, 4, 1), (2, 0, 1), (2, 0, 2), (2, 0, 2)
     ]
+    assert rows_of(records, "conv_id part n_parts n_messages")[3:] == [
+        (2, 1, 3, 2), (2, 2, 3, 2), (2, 3, 3, 1)
+    ]
 
 
 def test_repeated_null_and_sparse_turns_are_cut_by_the_same_count(spark):

@@ -1,22 +1,42 @@
 """Canonical JSON and JSON Schema validation as column expressions.
 
-Schemas are data, so a table may describe any number of tools. These keywords are checked, at any
-depth: ``type``, ``enum``, ``required``, ``properties``, ``additionalProperties``, ``items``,
-``minimum``, ``maximum``, ``minLength``, ``maxLength``, ``minItems`` and ``maxItems``. Others are
-ignored.
+Schemas are data, so a table may describe any number of tools. The keywords in ``_KEYWORDS`` are
+checked at any depth, among them ``anyOf``, ``oneOf``, ``allOf``, ``not`` and ``$ref`` within the
+schema. Any other keyword that could forbid a value is reported, so nothing passes unseen.
+
+A value is walked down level by level. Each alternative of a *choice* gathers its faults apart, in a
+scope of its own. The choices are then settled from the innermost outwards.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from velotally.llm.expressions import let
 
-_KEYWORDS = """
-    type string, enum array<variant>, required array<string>, properties map<string, string>,
-    additionalProperties string, items string, minimum double, maximum double,
-    minLength long, maxLength long, minItems long, maxItems long"""
+# The keywords that are checked, and how each is read. A nested schema is read as its text.
+_KEYWORDS = {
+    **dict.fromkeys(["type", "const", "pattern", "$ref", "not"], "string"),
+    **dict.fromkeys(["items", "additionalProperties"], "string"),
+    **dict.fromkeys(["required", "allOf", "anyOf", "oneOf"], "array<string>"),
+    **dict.fromkeys(["minimum", "maximum", "exclusiveMinimum", "exclusiveMaximum"], "double"),
+    **dict.fromkeys(["minLength", "maxLength", "minItems", "maxItems"], "long"),
+    "uniqueItems": "boolean",
+    "enum": "array<variant>",
+    "properties": "map<string, string>",
+}
+# The keywords that forbid nothing.
+_ANNOTATIONS = [
+    "$schema", "$id", "$comment", "$defs", "definitions", "title", "description", "default",
+    "examples", "format", "deprecated", "readOnly", "writeOnly",
+]
+_RULES = ", ".join([*(f"`{name}` {kind}" for name, kind in _KEYWORDS.items()), "unreadable string"])
 # What the first character of canonical JSON says about the value. Any other begins a number.
 _KINDS = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
+_FAULTS = "array<struct<scope string, text string>>"
+_CHOICES = "array<struct<scope string, path string, keyword string, scopes array<string>>>"
+_OUTERMOST = ""
 
 
 def parsed(text: Column) -> Column:
@@ -31,36 +51,87 @@ def parsed(text: Column) -> Column:
 
 
 def violations(value: Column, schema: Column) -> Column:
-    """Where a canonical JSON text breaks a schema, as sorted texts such as ``$.days: maximum``."""
+    """Where a canonical JSON text breaks a schema, as sorted texts such as ``$.days: maximum``.
 
-    def descend(state: Column, _: Column) -> Column:
+    What could not be checked reads ``unsupported_keyword $.days: multipleOf`` or
+    ``malformed_schema $.days``. A null schema allows everything.
+    """
+
+    def descend(state: Column) -> Column:
         return let(
-            F.transform(state["pending"], _visit),
-            lambda visits: _state(
-                F.flatten(visits["pending"]), F.concat(state["faults"], F.flatten(visits["faults"]))
+            F.transform(state["pending"], lambda node: _visit(node, schema)),
+            lambda visits: _record(
+                pending=F.flatten(visits["pending"]),
+                faults=F.concat(state["faults"], F.flatten(visits["faults"])),
+                choices=F.concat(F.flatten(visits["choices"]), state["choices"]),
             ),
         )
 
-    # A schema is nested no deeper than it has objects, and "false" may stand below the last.
-    levels = F.sequence(F.lit(0), F.regexp_count(schema, F.lit(r"\{")))
-    root = _state(F.array(_node(F.lit("$"), value, schema)), F.array().cast("array<string>"))
-    return F.sort_array(F.aggregate(levels, root, descend)["faults"])
+    def repeated(step: Callable, state: Column, text: Column, opening: str) -> Column:
+        """Take a step once more often than a text has an opening, but only while work is left."""
+        times = F.sequence(F.lit(0), F.coalesce(F.regexp_count(text, F.lit(opening)), F.lit(0)))
+        return F.aggregate(
+            times, state, lambda at, _: F.when(F.size(at["pending"]) > 0, step(at)).otherwise(at)
+        )
+
+    root = _record(
+        path=F.lit("$"),
+        value=value,
+        schema=F.coalesce(schema, F.lit("true")),
+        trail=F.lit("#"),
+        scope=F.lit(_OUTERMOST),
+        followed=_none("array<string>"),
+    )
+    start = _record(pending=F.array(root), faults=_none(_FAULTS), choices=_none(_CHOICES))
+    # Through references, every level of the value may meet every object of the schema.
+    walked = repeated(lambda state: repeated(descend, state, schema, r"\{"), start, value, r"[{\[]")
+    faults = let(walked, lambda end: F.aggregate(end["choices"], end["faults"], _settle))
+    outermost = F.filter(faults, lambda fault: fault["scope"] == _OUTERMOST)
+    return F.sort_array(F.array_distinct(outermost["text"]))
+
 
+def _record(**fields: Column) -> Column:
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
 
-def _node(path: Column, value: Column, schema: Column) -> Column:
-    return F.struct(path.alias("path"), value.alias("value"), schema.alias("schema"))
 
+def _none(array_type: str) -> Column:
+    return F.array().cast(array_type)
 
-def _state(pending: Column, faults: Column) -> Column:
-    return F.struct(pending.alias("pending"), faults.alias("faults"))
+
+def _joined(*arrays: Column) -> Column:
+    return F.concat(*(F.coalesce(array, F.array()) for array in arrays))
 
 
 def _text(variant: Column) -> Column:
     return F.coalesce(F.to_json(variant), F.lit("null"))
 
 
-def _visit(node: Column) -> Column:
-    """One value's own faults, and those of its members that have a schema."""
+def _settle(faults: Column, choice: Column) -> Column:
+    """Add a choice's own fault if the wrong number of its alternatives are without any."""
+    passing, keyword = F.size(F.array_except(choice["scopes"], faults["scope"])), choice["keyword"]
+    holds = (
+        F.when(keyword == "anyOf", passing > 0)
+        .when(keyword == "oneOf", passing == 1)
+        .otherwise(passing == 0)
+    )
+    fault = _record(scope=choice["scope"], text=F.concat_ws(": ", choice["path"], keyword))
+    return F.when(holds, faults).otherwise(F.concat(faults, F.array(fault)))
+
+
+def _referred(schema: Column, pointer: Column) -> Column:
+    """The part of a schema that a pointer such as ``#/$defs/city`` names, or null."""
+
+    def step(text: Column, token: Column) -> Column:
+        name = F.replace(F.replace(token, F.lit("~1"), F.lit("/")), F.lit("~0"), F.lit("~"))
+        member = F.try_element_at(F.from_json(text, "map<string, string>"), name)
+        return F.coalesce(member, F.get(F.from_json(text, "array<string>"), name.try_cast("int")))
+
+    tokens = F.regexp_extract_all(pointer, F.lit("/([^/]*)"), 1)
+    return F.when(pointer.rlike(r"\A#(/|\z)"), F.aggregate(tokens, schema, step))
+
+
+def _visit(node: Column, whole_schema: Column) -> Column:
+    """One value's own faults and choices, and the checks that follow from its schema."""
     value = node["value"]
     kinds = F.create_map(*(F.lit(part) for pair in _KINDS.items() for part in pair))
     kind = F.coalesce(F.try_element_at(kinds, F.left(value, F.lit(1))), F.lit("number"))
@@ -68,55 +139,147 @@ def _visit(node: Column) -> Column:
     def read(as_kind: str, data_type: str) -> Column:
         return F.when(kind == as_kind, F.try_variant_get(F.try_parse_json(value), "$", data_type))
 
-    facts = F.struct(
-        kind.alias("kind"),
-        F.from_json(node["schema"], _KEYWORDS).alias("rules"),
-        read("object", "map<string, variant>").alias("members"),
-        read("array", "array<variant>").alias("items"),
-        read("number", "double").alias("number"),
-        F.length(read("string", "string")).alias("length"),
+    def with_facts(known: Column) -> Column:
+        reference = known["rules"]["$ref"]
+        circular = F.array_contains(node["followed"], reference)
+        return let(
+            F.when(~circular, _referred(whole_schema, reference)),
+            lambda target: _record(
+                pending=_children(node, known, target),
+                faults=_joined(_faults(node, known), _schema_faults(node, known, target)),
+                choices=_choices(node, known["rules"]),
+            ),
+        )
+
+    facts = _record(
+        kind=kind,
+        rules=F.from_json(node["schema"], _RULES, {"columnNameOfCorruptRecord": "unreadable"}),
+        keywords=F.try_variant_get(F.try_parse_json(node["schema"]), "$", "map<string, variant>"),
+        members=read("object", "map<string, variant>"),
+        items=read("array", "array<variant>"),
+        number=read("number", "double"),
+        string=read("string", "string"),
     )
-    return let(facts, lambda known: _state(_children(node, known), _faults(node, known)))
+    return let(facts, with_facts)
 
 
-def _children(node: Column, known: Column) -> Column:
+def _alternatives(rules: Column) -> dict[str, Column]:
+    negated = F.when(rules["not"].isNotNull(), F.array(rules["not"]))
+    return {"anyOf": rules["anyOf"], "oneOf": rules["oneOf"], "not": negated}
+
+
+def _trail(node: Column, keyword: str, index: Column) -> Column:
+    """A name that only one of all checks has."""
+    return F.concat_ws("/", node["trail"], F.lit(keyword), index)
+
+
+def _choices(node: Column, rules: Column) -> Column:
+    def choice(keyword: str, schemas: Column) -> Column:
+        scopes = F.transform(schemas, lambda _, index: _trail(node, keyword, index))
+        place = {"scope": node["scope"], "path": node["path"]}
+        return _record(**place, keyword=F.lit(keyword), scopes=scopes)
+
+    listed = F.array(*(choice(*entry) for entry in _alternatives(rules).items()))
+    return F.filter(listed, lambda found: found["scopes"].isNotNull())
+
+
+def _children(node: Column, known: Column, target: Column) -> Column:
     rules = known["rules"]
 
-    def member(entry: Column) -> Column:
+    def inner(path: Column, value: Column, schema: Column, index: Column) -> Column:
+        return _record(
+            path=path,
+            value=_text(value),
+            schema=schema,
+            trail=_trail(node, "inner", index),
+            scope=node["scope"],
+            followed=_none("array<string>"),
+        )
+
+    def member(entry: Column, index: Column) -> Column:
         declared = F.try_element_at(rules["properties"], entry["key"])
-        path = F.concat_ws(".", node["path"], entry["key"])
         schema = F.coalesce(declared, rules["additionalProperties"])
-        return _node(path, _text(entry["value"]), schema)
+        return inner(F.concat_ws(".", node["path"], entry["key"]), entry["value"], schema, index)
 
     def item(value: Column, index: Column) -> Column:
-        return _node(F.format_string("%s[%d]", node["path"], index), _text(value), rules["items"])
+        return inner(F.format_string("%s[%d]", node["path"], index), value, rules["items"], index)
+
+    def same_value(keyword: str, schemas: Column) -> Column:
+        def check(schema: Column, index: Column) -> Column:
+            trail, followed = _trail(node, keyword, index), node["followed"]
+            return _record(
+                path=node["path"],
+                value=node["value"],
+                schema=schema,
+                trail=trail,
+                scope=node["scope"] if keyword in ("allOf", "$ref") else trail,
+                followed=F.array_append(followed, rules["$ref"]) if keyword == "$ref" else followed,
+            )
 
-    children = F.coalesce(
+        return F.transform(schemas, check)
+
+    applied = {**_alternatives(rules), "allOf": rules["allOf"], "$ref": F.array(target)}
+    children = _joined(
         F.transform(F.map_entries(known["members"]), member),
         F.transform(known["items"], item),
-        F.array(),
+        *(same_value(*entry) for entry in applied.items()),
     )
     return F.filter(children, lambda child: child["schema"].isNotNull())
 
 
+def _compiles(pattern: Column) -> Column:
+    """Whether a regular expression is sound. Matching with one that is not would fail the job."""
+    compiled = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), pattern)
+    return F.when(pattern.isNotNull(), compiled.isNotNull())
+
+
 def _faults(node: Column, known: Column) -> Column:
-    rules, number = known["rules"], known["number"]
+    rules, number, items = known["rules"], known["number"], known["items"]
     # A list of types is read as its JSON text, so one test serves both forms.
     is_integer = rules["type"].contains("integer") & F.coalesce(number % 1 == 0, F.lit(False))
+    constant = _text(F.try_element_at(known["keywords"], F.lit("const")))
+    different = F.array_size(F.array_distinct(F.transform(items, _text)))
+    fits = F.when(_compiles(rules["pattern"]), F.regexp_like(known["string"], rules["pattern"]))
     broken = {
         "not allowed": node["schema"] == "false",
         "type": ~(rules["type"].contains(known["kind"]) | is_integer),
         "enum": ~F.array_contains(F.transform(rules["enum"], _text), node["value"]),
+        "const": F.map_contains_key(known["keywords"], "const") & (constant != node["value"]),
         "minimum": number < rules["minimum"],
         "maximum": number > rules["maximum"],
-        "minLength": known["length"] < rules["minLength"],
-        "maxLength": known["length"] > rules["maxLength"],
-        "minItems": F.array_size(known["items"]) < rules["minItems"],
-        "maxItems": F.array_size(known["items"]) > rules["maxItems"],
+        "exclusiveMinimum": number <= rules["exclusiveMinimum"],
+        "exclusiveMaximum": number >= rules["exclusiveMaximum"],
+        "minLength": F.length(known["string"]) < rules["minLength"],
+        "maxLength": F.length(known["string"]) > rules["maxLength"],
+        "pattern": ~fits,
+        "minItems": F.array_size(items) < rules["minItems"],
+        "maxItems": F.array_size(items) > rules["maxItems"],
+        "uniqueItems": F.when(rules["uniqueItems"], different < F.array_size(items)),
     }
     own = (F.when(test, F.concat(node["path"], F.lit(f": {why}"))) for why, test in broken.items())
     missing = F.transform(
         F.array_except(rules["required"], F.map_keys(known["members"])),
         lambda name: F.format_string("%s.%s: required", node["path"], name),
     )
-    return F.concat(F.array_compact(F.array(*own)), F.coalesce(missing, F.array()))
+    return _in_scope(node["scope"], _joined(F.array(*own), missing))
+
+
+def _schema_faults(node: Column, known: Column, target: Column) -> Column:
+    rules = known["rules"]
+    unreadable = known["keywords"].isNull() | rules["unreadable"].isNotNull()
+    malformed = (
+        (unreadable & ~node["schema"].isin("true", "false"))
+        | (rules["$ref"].isNotNull() & target.isNull())
+        | ~_compiles(rules["pattern"])
+    )
+    unsupported = F.transform(
+        F.filter(F.map_keys(known["keywords"]), lambda name: ~name.isin(*_KEYWORDS, *_ANNOTATIONS)),
+        lambda name: F.format_string("unsupported_keyword %s: %s", node["path"], name),
+    )
+    broken = F.when(malformed, F.format_string("malformed_schema %s", node["path"]))
+    return _in_scope(F.lit(_OUTERMOST), _joined(F.array(broken), unsupported))
+
+
+def _in_scope(scope: Column, texts: Column) -> Column:
+    found = F.filter(texts, lambda text: text.isNotNull())
+    return F.transform(found, lambda text: _record(scope=scope, text=text))

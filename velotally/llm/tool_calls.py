@@ -29,20 +29,24 @@ def format_conversations(
 ) -> DataFrame:
     """Link, order, validate and serialise a log, given ``tools`` as ``(name, schema)``.
 
-    Returns ``conv_id``, ``first_turn``, ``n_messages``, ``n_calls``, the sorted ``problems`` and
-    ``json``, which has sorted keys and no spaces. Nothing is dropped for a problem:
+    Returns ``conv_id``, ``part`` from 1, ``n_parts``, ``first_turn``, ``n_messages``, ``n_calls``,
+    the sorted ``problems`` and ``json``, which has sorted keys and no spaces. Nothing is dropped
+    for a problem:
 
     * ``unanswered_call`` and ``orphan_result`` have no partner, as is always so for a null id;
     * ``duplicate_call`` and ``duplicate_result`` come after the first of their id, and stay put;
-    * ``unknown_dependency`` names a call that no message has made by then;
+    * ``unknown_dependency`` names a call that the conversation never makes;
+    * ``late_dependency`` names one that only a later message makes. Messages are never reordered;
     * ``dependency_cycle`` marks calls in or behind a cycle, which form the last wave;
-    * ``unknown_tool``, ``malformed_arguments`` (kept as a string) and ``invalid_arguments``.
+    * ``unknown_tool``, ``malformed_arguments`` (kept as a string) and ``invalid_arguments``;
+    * ``unsupported_keyword`` and ``malformed_schema`` say where arguments could not be checked.
 
     A conversation is cut into records of ``turns_per_record`` logged messages, whatever their turn
     numbers, so that no task has to hold a huge one. Results go with their calls and do not count.
     Repeated rows count once. Ties on ``turn`` are ordered by a hash, and null turns come first.
     Null ids of conversations are one conversation. A null text is empty, a null role ``unknown``,
-    and null arguments ``{}``.
+    and null arguments ``{}``. Texts of any length are kept whole, other columns are ignored
+    whatever their names, and an empty log has no records.
     """
     log = _normalised(messages)
     is_result = F.col("role") == "tool"
@@ -205,10 +209,15 @@ def _call_problems(calls: DataFrame, links: DataFrame, tools: DataFrame) -> Data
         unknown_tool=F.col("tool").isNull(),
         malformed_arguments=arguments.isNull(),
     )
-    invalid = F.transform(
-        F.when(arguments.isNotNull(), violations(arguments, F.col("schema"))),
-        lambda fault: F.concat_ws(" ", F.lit("invalid_arguments"), call_id, fault),
-    )
+
+    def named(fault: Column) -> Column:
+        of_value = F.concat_ws(" ", F.lit("invalid_arguments"), call_id, fault)
+        name, place = (F.split(fault, " ", 2)[part] for part in (0, 1))
+        of_schema = F.concat_ws(" ", name, call_id, place)
+        return F.when(fault.startswith("$"), of_value).otherwise(of_schema)
+
+    faults = F.when(arguments.isNotNull(), violations(arguments, F.col("schema")))
+    invalid = F.transform(faults, named)
     problems = (
         calls.join(links, _link_key(call_id) == F.col("link"), "left")
         .join(lookup_table(schemas), F.col("call.name") == F.col("tool"), "left")
@@ -224,7 +233,8 @@ def _dependency_problems(calls: DataFrame, links: DataFrame) -> DataFrame:
         .join(links, _link_key(F.col("needed")) == F.col("link"), "left")
         .where(F.col("asked").isNull() | (F.col("asked.at") > F.col("at")))
     )
-    problem = F.concat_ws(" ", F.lit("unknown_dependency"), "call.id", "needed")
+    name = F.when(F.col("asked").isNull(), "unknown_dependency").otherwise("late_dependency")
+    problem = F.concat_ws(" ", name, "call.id", "needed")
     return _entries(unmet, F.col("at"), problems=F.array(problem))
 
 
@@ -240,9 +250,12 @@ def _records(entries: DataFrame, turns: DataFrame, turns_per_record: int) -> Dat
         .groupBy("conv_id", "part")
         .agg(F.sort_array(F.collect_set("entry")).alias("entries"))
     )
+    ends = later.groupBy(F.struct("turn.conv_id").alias("cut")).agg(F.max("part").alias("last"))
     messages = F.array_compact("entries.message")
-    return gathered.select(
+    return gathered.join(lookup_table(ends), F.struct("conv_id") == F.col("cut"), "left").select(
         "conv_id",
+        (F.coalesce("part", F.lit(0)) + 1).alias("part"),
+        (F.coalesce("last", F.lit(0)) + 1).alias("n_parts"),
         F.get("entries", 0)["at"]["turn"].alias("first_turn"),
         F.size(messages).alias("n_messages"),
         F.aggregate("entries.n_calls", F.lit(0), lambda total, more: total + more).alias("n_calls"),
