@@ -66,3 +66,21 @@ def test_without_training_text_everything_is_undetermined(spark):
     untrained = language_id.fit_language_model(documents(spark))
     found = language_id.identify_languages(documents(spark, "abc"), untrained)
     assert rows_of(found) == [(0, "und", 0)]
+
+
+def test_three_hundred_languages_are_told_apart(spark):
+    scripts = {f"l{at:03}": [chr(0x4E00 + 3 * at + k) for k in range(3)] for at in range(300)}
+    rows = [
+        (number, prose((lang, number), 12, letters), lang)
+        for lang, letters in scripts.items()
+        for number in range(3)
+    ]
+    model = language_id.fit_language_model(frame(spark, DOCUMENTS, "doc_id text lang", *rows))
+    unseen = pa.array([prose(lang, 12, letters) for lang, letters in scripts.items()])
+    assert model.predict(unseen)[0].tolist() == list(scripts)
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first(spark):
+    twins = frame(spark, DOCUMENTS, "doc_id lang", (1, "zz"), (2, "aa"), text="same words")
+    model = language_id.fit_language_model(twins)
+    assert model.predict(pa.array(["same words"]))[0].tolist() == ["aa"]

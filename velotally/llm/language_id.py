@@ -85,22 +85,23 @@ def fit_language_model(
     """Learn from the ``text`` and ``lang`` of those documents that have a letter and a language.
 
     A language with more than ``documents_per_language`` is sampled down to about that many, by a
-    hash of the row. The ``landmarks`` are shared about evenly, so there must be more of them than
-    languages. Without any training text, the model calls everything undetermined.
+    hash of the row. The ``landmarks`` are shared about evenly, and there are at least twice as many
+    as languages. Without any training text, the model calls everything undetermined.
     """
     labelled = docs.select("doc_id", "text", "lang").where(F.col("lang").isNotNull())
     labelled = labelled.where(F.col("text").rlike(r"\p{L}"))
-    sizes = dict(labelled.groupBy("lang").count().orderBy("lang").take(landmarks + 1))
-    if len(sizes) > landmarks:
-        raise ValueError("there are more languages than landmarks")
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 11) / float(1 << 53)
+    tallies = sorted(labelled.groupBy("lang").agg(F.count("*"), F.min(draw)).collect())
+    sizes = {language: size for language, size, _ in tallies}
+    landmarks = max(landmarks, 2 * len(sizes))
     if not sizes:
         return LanguageModel((), longest_gram, np.zeros(0, np.intp), np.zeros((0, 0)))
 
     languages = constant(list(sizes), "array<string>")
     label = (F.array_position(languages, F.col("lang")) - 1).cast("int")
-    draw = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 11) / float(1 << 53)
-    # About how many documents of its language have a lower draw.
-    place = draw * F.get(constant(list(sizes.values()), "array<long>"), label)
+    least_draw = F.get(constant([least for *_, least in tallies], "array<double>"), label)
+    # About how many documents of its language have a lower draw. Each language has one at 0.
+    place = (draw - least_draw) * F.get(constant(list(sizes.values()), "array<long>"), label)
     sample = labelled.select("text", label.alias("label"), place.alias("place")).where(
         F.col("place") < documents_per_language
     )
