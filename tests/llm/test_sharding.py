@@ -1,5 +1,6 @@
 from collections import Counter
 
+import xxhash
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, odd_documents, prose, runs_python
@@ -19,6 +20,28 @@ def assert_fitting_and_minimal(sharded, max_bytes) -> Counter:
     return rows
 
 
+def test_the_shards_are_those_of_splitting_one_bucket_at_a_time(spark):
+    def hashed(*numbers: int) -> int:
+        seed = 42
+        for number in numbers:
+            seed = xxhash.xxh64_intdigest(number.to_bytes(8, "little"), seed)
+        return seed
+
+    def split(prefix: str, rows: list[tuple]) -> list[tuple]:
+        if len(rows) <= 1 or sum(size for *_, size in rows) <= 400:
+            return [(doc_id, f"h{prefix}") for doc_id, *_ in rows]
+        halves = {bit: [row for row in rows if row[1][len(prefix)] == bit] for bit in "01"}
+        return [placed for bit, half in halves.items() for placed in split(prefix + bit, half)]
+
+    texts = [prose(seed, seed % 120) for seed in range(200)]
+    rows = [
+        (doc_id, f"{hashed(hashed(doc_id), 0):064b}", len(f"{doc_id}{text}xxweb"))
+        for doc_id, text in enumerate(texts)
+    ]
+    sharded = sharding.assign_shards(documents(spark, *texts), max_bytes=400)
+    assert rows_of(sharded, "doc_id shard") == sorted(split("", rows))
+
+
 def test_only_oversized_buckets_split_and_growth_only_refines_them(spark):
     docs = documents(spark, *(prose(number, 1 + number % 40) for number in range(1500)))
     before, after = (sharding.assign_shards(part, 1000) for part in (docs.limit(500), docs))
