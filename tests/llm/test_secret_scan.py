@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import DOCUMENTS, ODD_ROWS, documents, odd_documents, runs_python
-from tests.support import frame, plan_of, rows_of
+from tests.support import NO_BROADCASTS, configured, frame, plan_of, rows_of
 from velotally.llm import secret_scan
 from velotally.llm.forest import fit_forest
 
@@ -81,6 +81,10 @@ def test_values_are_masked_whole_whatever_their_signs_and_spacing(spark):
         ('key = """{}"""', f"{noise(1)}\n{noise(2)}"),
         ('blob = "{}"', "a@ " * 5000),
         ("password =\t{}", "Xk29fLq8"),
+        ("password={}", "P@ssw0rd!2024xQ"),
+        ("u=me;password={};port=1", "Xk29fLq8@Zt71mWp3"),
+        ("pwd: {}, next", "a,b;c'd:e"),
+        ("--BEGIN PRIVATE KEY-----\r\n{}\r\n-----END", f"{noise(1)}\r\n{noise(2)}\r\nAb3=="),
         ("password:" + " " * 80 + "{}\n", "Xk29fLq8"),
     ]
     docs = documents(spark, *(line.format(value) for line, value in cases))
@@ -145,6 +149,16 @@ def test_a_table_of_words_gives_the_same_scan_as_their_list(spark, model):
     assert sorted(joined, key=repr) == sorted(listed, key=repr)
 
 
+def test_texts_without_a_candidate_pass_by_every_shuffle(spark, model):
+    table = frame(spark, "word string", "word", *zip(DICTIONARY))
+    joining = replace(model, features=replace(model.features, dictionary=table))
+    with configured(spark, NO_BROADCASTS):
+        scanned = secret_scan.scan_secrets(documents(spark, "plain", noise(1)), joining)
+        outline = plan_of(scanned).partition("\n\n")[0]
+    bypass = outline[outline.rindex("\n   +- ") :]
+    assert "Scan" in bypass and "Exchange" not in bypass and not runs_python(scanned)
+
+
 def test_without_findings_nothing_is_a_secret(spark):
     untrained = secret_scan.fit_secret_model(findings(spark), [])
     scanned = secret_scan.scan_secrets(documents(spark, noise(1)), untrained)

@@ -30,15 +30,20 @@ _LEAD = r"""\h*+["']?"""
 # Six or more characters after such a sign, up to a delimiter, unless they begin a path.
 _ASSIGNED_VALUE = rf"""(?<=[=:]){_LEAD}[^\s"',;@=:/][^\s"',;@=:]{{5,}}"""
 CANDIDATE = f"(?<!\\w)(?:{_ASSIGNED_VALUE}(?:==?(?!\\w))?|{_LONG_TOKEN})"
+# An unquoted value with any characters, up to a blank, closing punctuation or the next assignment.
+_BARE_VALUE = r"""(?<=[=:])\h*+(?!["'/=:])(?:(?![;,&]\w++[=:]|["',;]{1,4}(?!\S))\S){6,}+"""
+# All lines of a private key, however short the last one is.
+_KEY_BLOCK = r"(?<=\n)(?<=PRIVATE KEY-----\r?\n)[\w+/=\s]*[\w+/=]"
 # A sign and an opening quote. The value up to the closing quote (group 2) and the text behind it
 # (group 3) are only looked at, so that assignments inside the value are found as well.
 _QUOTED_VALUE = r"""(?s)[=:]\h*+("{3}|'{3}|["'])(?=((?:\\.|(?!\1).){6,}+)(\1.{0,48}))"""
+_ANY_CANDIDATE = "|".join([CANDIDATE, _BARE_VALUE, _KEY_BLOCK, _QUOTED_VALUE])
 
 _CONTEXT_CHARS = 48
 _SHORTEST_WORD, _LONGEST_WORD = 3, 10
 _CLASS_RUN = "[a-z]+|[A-Z]+|[0-9]+|[^a-zA-Z0-9]+"
-# How many words of paths and of each side's neighbours get a weight, and how often they must occur.
-_CUE_WORDS, _MIN_CUE_FINDINGS = 128, 5
+# A word of a path or a neighbourhood gets a weight if this many labelled findings have it.
+_MIN_CUE_FINDINGS = 5
 
 
 @dataclass(frozen=True)
@@ -165,9 +170,11 @@ def fit_secret_model(
 def candidates(text: Column, path: Column) -> Column:
     """An array of a text's findings, each also with its ``start`` in code points, from 0.
 
-    A quoted value is proposed whole, besides the tokens and assignments inside it.
+    A value or a private key is proposed whole, besides the tokens and assignments inside it.
     """
-    return F.concat(_unbroken_candidates(text, path), _quoted_candidates(text, path))
+    patterns = (CANDIDATE, f"{_BARE_VALUE}|{_KEY_BLOCK}")
+    matched = (_matched_candidates(text, path, pattern) for pattern in patterns)
+    return F.concat(*matched, _quoted_candidates(text, path))
 
 
 def scan_secrets(
@@ -177,7 +184,7 @@ def scan_secrets(
 
     Returns ``doc_id``, ``n_secrets``, the ``redacted`` text, and all candidates as ``findings``
     with ``start``, exclusive ``end``, ``probability`` and ``is_secret``. The findings do not quote
-    the secrets. A quoted value is also a secret if its first token is one, and secrets inside one
+    the secrets. A whole value is also a secret if its first token is one, and secrets inside one
     another get one mask. A null or empty text has none and stays as it is; a null path has no
     words.
     """
@@ -191,32 +198,34 @@ def scan_secrets(
 
     text, place, features = F.col("text"), F.col(path).cast("string"), model.features
     found = candidates(text, place)
-    if isinstance(features.dictionary, DataFrame):
-        # Rows with the same text and path have the same findings, whatever their ids.
-        content = F.concat(_digest(text), _digest(place)).alias("content")
-
-        def judge_all() -> DataFrame:
-            # Stored first, so that a text is hashed once and not for each of its candidates.
-            stored = materialize(docs.select(content, found.alias("found")))
-            each = stored.select("content", F.explode("found").alias("finding"))
-            span = judged(F.col("finding"), F.col("coverage")).alias("span")
-            spans = features.with_coverage(each).select("content", span)
-            return spans.groupBy("content").agg(F.collect_set("span").alias("spans"))
-
-        by_content = lookup_table(keep_only(docs.sparkSession, judge_all))
-        rows = docs.select("doc_id", "text", content).join(by_content, "content", "left")
-        spans = F.coalesce("spans", F.array())
-    else:
-        rows = docs
-        spans = F.transform(found, lambda one: judged(one, features.coverage(one["token"])))
-    rows = rows.select("doc_id", "text", _verdicts(spans, threshold).alias("findings"))
-    secrets = F.filter("findings", lambda finding: finding["is_secret"])
-    return rows.select(
-        "doc_id",
-        F.size(secrets).cast("long").alias("n_secrets"),
-        "findings",
-        F.when(F.size(secrets) > 0, _masked(text, secrets)).otherwise(text).alias("redacted"),
-    )
+
+    def report(rows: DataFrame, spans: Column) -> DataFrame:
+        secrets = F.filter("findings", lambda finding: finding["is_secret"])
+        return rows.select("doc_id", "text", _verdicts(spans, threshold).alias("findings")).select(
+            "doc_id",
+            F.size(secrets).cast("long").alias("n_secrets"),
+            "findings",
+            F.when(F.size(secrets) > 0, _masked(text, secrets)).otherwise(text).alias("redacted"),
+        )
+
+    if not isinstance(features.dictionary, DataFrame):
+        listed = F.transform(found, lambda one: judged(one, features.coverage(one["token"])))
+        return report(docs, listed)
+
+    # Only texts with a candidate wait for the dictionary, each under a row number of its own.
+    has_candidate = F.coalesce(text.rlike(_ANY_CANDIDATE), F.lit(False))
+    row = F.monotonically_increasing_id().alias("row")
+    proposed = docs.where(has_candidate).select(row, "doc_id", "text", found.alias("found"))
+    suspects = materialize(proposed)
+
+    def judge_all() -> DataFrame:
+        each = features.with_coverage(suspects.select("row", F.explode("found").alias("finding")))
+        spans = each.select("row", judged(F.col("finding"), F.col("coverage")).alias("span"))
+        return spans.groupBy("row").agg(F.collect_set("span").alias("spans"))
+
+    joined = suspects.drop("found").join(keep_only(docs.sparkSession, judge_all), "row")
+    nothing = F.array().cast(joined.schema["spans"].dataType)
+    return report(joined, F.col("spans")).union(report(docs.where(~has_candidate), nothing))
 
 
 def _digest(text: Column) -> Column:
@@ -262,13 +271,13 @@ def _map_matches(text: Column, pattern: str, of_match: Callable[..., Column]) ->
     return let(matches(text, pattern), of_all)
 
 
-def _unbroken_candidates(text: Column, path: Column) -> Column:
+def _matched_candidates(text: Column, path: Column, pattern: str) -> Column:
     def describe(match: Column, before: Column, after: Column, end: Column) -> Column:
         lead = F.regexp_extract(match, f"^{_LEAD}", 0)
         token = F.substr(match, F.length(lead) + 1)
         return _finding(token, F.concat(before, _tight(lead)), after, path, end - F.length(token))
 
-    return _map_matches(text, CANDIDATE, describe)
+    return _map_matches(text, pattern, describe)
 
 
 def _quoted_candidates(text: Column, path: Column) -> Column:
@@ -357,7 +366,7 @@ def _weights(words: Column, cues: Mapping[str, float]) -> Column:
 
 
 def _cues(sample: DataFrame) -> dict[str, dict[str, float]]:
-    """For each context, the smoothed log-odds of the words that say most about the label."""
+    """For each context, the smoothed log-odds of its words. The sample bounds their number."""
     secrets, rows = F.count_if("label"), F.count("*")
     base = sample.agg((secrets + 1) / (rows + 2)).first()[0]
     share = (secrets + 2 * base) / (rows + 2)
@@ -369,7 +378,6 @@ def _cues(sample: DataFrame) -> dict[str, dict[str, float]]:
             .groupBy("word")
             .agg(log_odds.alias("weight"), rows.alias("rows"))
             .where(F.col("rows") >= _MIN_CUE_FINDINGS)
-            .orderBy(F.desc(F.abs("weight") * F.sqrt("rows")), "word")
         )
-        cues[context] = {row.word: row.weight for row in weighed.take(_CUE_WORDS)}
+        cues[context] = {row.word: row.weight for row in sorted(weighed.collect())}
     return cues
