@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import datasource as api
 from pyspark.sql import functions as F
 
-from tests.support import assert_same, rows_of
+from tests.support import assert_same, configured, plan_of, rows_of
 from tests.xlsx import package, workbook
 from velotally.sources.inbox import Inbox
 from velotally.sources.workbook_scan import scan_uploads
@@ -69,6 +69,15 @@ def test_pushed_conditions_choose_files_and_sheets_before_they_are_parsed(folder
     assert batch.select(["cell_text", "error"]).to_pylist() == [{"cell_text": "1", "error": None}]
 
 
+def test_spark_hands_its_conditions_to_the_source(spark, folder):
+    spark.dataSource.register(WorkbookSource)
+    with configured(spark, {"spark.sql.python.filterPushdown.enabled": "true"}):
+        cells = spark.read.format("workbooks").option("pushdown", True).load(folder.as_uri())
+        of_one_race = cells.where("race_id = 2")
+        assert "EqualTo(race_id,2)" in plan_of(of_one_race)
+        assert rows_of(of_one_race, "cell_text") == [("plan",)]
+
+
 def test_pushed_conditions_do_not_outlast_their_query(spark, folder):
     cells = scan_inbox(spark, str(folder), "race_id <= 2 AND sheet_idx < 3")
     assert rows_of(cells.where("race_id = 2"), "file_name cell_text") == [("a/b.xlsx", "plan")]
