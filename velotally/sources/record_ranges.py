@@ -58,6 +58,8 @@ def whole_files(files: DataFrame) -> DataFrame:
 def csv_ranges(files: DataFrame, header: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """Ranges of about ``split_bytes``. A file's first line must fit the pattern ``header``."""
     whole, large = whole_files(files), F.col("length") > split_bytes
+    if files.where(large).isEmpty():
+        return whole
 
     def summarise(split: dict) -> Iterator[dict]:
         yield {"summary": _csv_summary(split["path"], split["offset"], split_bytes, header)}
@@ -79,6 +81,8 @@ def csv_ranges(files: DataFrame, header: str, split_bytes: int = SPLIT_BYTES) ->
 def json_ranges(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """Ranges of about ``split_bytes``. One at an offset above 0 lacks the array's brackets."""
     whole, large = whole_files(files), F.col("length") > split_bytes
+    if files.where(large).isEmpty():
+        return whole
 
     def cut(file: dict) -> list[dict]:
         with TaskFiles().open(file["path"]) as stream:
