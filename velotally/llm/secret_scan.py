@@ -37,7 +37,7 @@ _KEY_BLOCK = r"(?<=\n)(?<=PRIVATE KEY-----\r?\n)[\w+/=\s]*[\w+/=]"
 # A sign and an opening quote. The value up to the closing quote (group 2) and the text behind it
 # (group 3) are only looked at, so that assignments inside the value are found as well.
 _QUOTED_VALUE = r"""(?s)[=:]\h*+("{3}|'{3}|["'])(?=((?:\\.|(?!\1).){6,}+)(\1.{0,48}))"""
-_ANY_CANDIDATE = "|".join([CANDIDATE, _BARE_VALUE, _KEY_BLOCK, _QUOTED_VALUE])
+_ANY_WHOLE_VALUE = "|".join([_BARE_VALUE, _KEY_BLOCK, _QUOTED_VALUE])
 
 _CONTEXT_CHARS = 48
 _SHORTEST_WORD, _LONGEST_WORD = 3, 10
@@ -172,9 +172,9 @@ def candidates(text: Column, path: Column) -> Column:
 
     A value or a private key is proposed whole, besides the tokens and assignments inside it.
     """
-    patterns = (CANDIDATE, f"{_BARE_VALUE}|{_KEY_BLOCK}")
-    matched = (_matched_candidates(text, path, pattern) for pattern in patterns)
-    return F.concat(*matched, _quoted_candidates(text, path))
+    unquoted = _matched_candidates(text, path, f"{_BARE_VALUE}|{_KEY_BLOCK}")
+    whole = F.when(_may_have_values(text), F.concat(unquoted, _quoted_candidates(text, path)))
+    return F.concat(_matched_candidates(text, path, CANDIDATE), whole.otherwise(F.array()))
 
 
 def scan_secrets(
@@ -213,7 +213,8 @@ def scan_secrets(
         return report(docs, listed)
 
     # Only texts with a candidate wait for the dictionary, each under a row number of its own.
-    has_candidate = F.coalesce(text.rlike(_ANY_CANDIDATE), F.lit(False))
+    has_value = _may_have_values(text) & text.rlike(_ANY_WHOLE_VALUE)
+    has_candidate = F.coalesce(text.rlike(CANDIDATE) | has_value, F.lit(False))
     row = F.monotonically_increasing_id().alias("row")
     proposed = docs.where(has_candidate).select(row, "doc_id", "text", found.alias("found"))
     suspects = materialize(proposed)
@@ -228,6 +229,11 @@ def scan_secrets(
     return report(joined, F.col("spans")).union(report(docs.where(~has_candidate), nothing))
 
 
+def _may_have_values(text: Column) -> Column:
+    """A plain search, which spares most prose the patterns for whole values."""
+    return text.contains("=") | text.contains(":") | text.contains("PRIVATE KEY")
+
+
 def _digest(text: Column) -> Column:
     return F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256))
 
