@@ -3,6 +3,7 @@ from itertools import product
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import (
     INSULTS,
@@ -12,11 +13,13 @@ from tests.llm.corpus import (
     insulting,
     odd_documents,
     prose,
+    write_corpus,
 )
 from tests.support import frame, rows_of
 from velotally.llm import queries, toxicity
 from velotally.llm.chain_crf import ChainCrf
-from velotally.llm.toxic_labels import distinct_examples
+from velotally.llm.toxic_labels import distinct_examples, find_cues, labelled_passages
+from velotally.operators import joins
 
 LABELS = "doc_id long, toxic int"
 OPENS = np.array([True, False, False, False, False, True, True, False, False])
@@ -107,6 +110,24 @@ def test_unseen_insults_are_known_by_a_short_or_long_stem_which_alone_is_harmles
     assert (scores >= toxicity.THRESHOLD).tolist() == [True, True, False]
 
 
+def test_every_cue_is_labelled_however_many_there_are(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
+    ideographs = [chr(0x4E00 + number) for number in range(700)]
+    insults, harmless = (
+        " ".join(map("".join, product(letters, repeat=2)))
+        for letters in (ideographs[:320], ideographs[320:])
+    )
+    texts = frame(
+        spark, "text string, toxic boolean", "text toxic", (insults, True), (harmless, False)
+    )
+    examples = texts.select("*", F.explode(F.sequence(F.lit(1), F.lit(18))).alias("number"))
+    examples = examples.repartition(8).select(
+        F.concat_ws(" ", "text", "number").alias("text"), "toxic"
+    )
+    passages = labelled_passages(examples, find_cues(examples))
+    assert passages.agg(F.sum(F.size("spans"))).first()[0] == 18 * 320**2
+
+
 def test_a_tagger_of_labelled_tokens_learns_from_the_neighbours(spark):
     passages = [
         (f"{opening} rat {prose(number, 6)}", [(4, 7)] if opening == "you" else None)
@@ -128,6 +149,20 @@ def test_held_out_quality(spark, archive):
     assert rows.predicted[rows.toxic == 1].mean() > 0.6
 
 
+def test_held_out_labels_have_no_effect(spark, tmp_path):
+    texts = [insulting(number, 30) if number < 30 else prose(number, 30) for number in range(120)]
+    docs, truth = documents(spark, *texts), F.col("doc_id") < 30
+
+    def scores(name: str, toxic) -> list[tuple]:
+        labels = docs.select("doc_id", toxic.cast("int").alias("toxic"))
+        corpus = write_corpus(tmp_path / name, documents=docs, labels=labels)
+        return rows_of(queries.toxicity_scores(spark, corpus), "doc_id score predicted")
+
+    wanted = scores("true", truth)
+    assert {predicted for *_, predicted in wanted} == {0, 1}
+    assert scores("flipped", truth != queries.held_out()) == wanted
+
+
 def test_odd_rows_are_clean(spark, model):
     rows = toxicity.score_toxicity(odd_documents(spark), model).collect()
     assert [row.doc_id for row in rows] == [doc_id for doc_id, *_ in ODD_ROWS]

@@ -15,10 +15,9 @@ from pyspark.sql.types import StructType
 
 from velotally.llm.batches import Batches, small_batches, text_pieces, utf8
 from velotally.llm.word_features import Words, remix
-from velotally.operators.joins import lookup_table
+from velotally.operators.joins import attach, lookup_table
 from velotally.sources.scratch import materialize, measured
 
-MAX_CUES = 100_000
 _MIN_TOXIC_SHARE = 0.6
 _SIGNIFICANCE = 0.1
 _MAX_VOTES = 2
@@ -71,8 +70,8 @@ def distinct_examples(examples: DataFrame) -> DataFrame:
     return materialize(named.join(copies, "example", "left_anti").select("text", "toxic"))
 
 
-def find_cues(examples: DataFrame) -> np.ndarray:
-    """The hashes of the cues in ``(text, toxic)``: the ``MAX_CUES`` most significant."""
+def find_cues(examples: DataFrame) -> DataFrame:
+    """Every cue in ``(text, toxic)``, as its hash ``form``."""
 
     def tally(batches: Batches) -> Batches:
         for piece in text_pieces(batches):
@@ -86,7 +85,7 @@ def find_cues(examples: DataFrame) -> np.ndarray:
         **sums,
     )
     if not totals["toxic"] or totals["toxic"] == totals["votes"]:
-        return np.zeros(0, np.uint64)
+        return counts.select("form").where(F.lit(False))
 
     # The log-likelihood ratio of a form's own toxic share against that of all forms.
     base = totals["toxic"] / totals["votes"]
@@ -95,16 +94,15 @@ def find_cues(examples: DataFrame) -> np.ndarray:
         for seen, expected in ((F.col("toxic"), base), (F.col("votes") - F.col("toxic"), 1 - base))
     )
     rivals = lookup_table(counts.groupBy("votes").agg(F.count("*").alias("as_frequent")))
-    cues = (
+    return (
         counts.where(F.col("toxic") >= max(_MIN_TOXIC_SHARE, base) * F.col("votes"))
         .join(rivals, "votes")
         .where(evidence > F.log(F.col("as_frequent") / _SIGNIFICANCE))
+        .select("form")
     )
-    strongest = cues.orderBy(evidence.desc(), "form").limit(MAX_CUES).select("form")
-    return strongest.toArrow()["form"].to_numpy().view(np.uint64)
 
 
-def labelled_passages(examples: DataFrame, cues: np.ndarray) -> DataFrame:
+def labelled_passages(examples: DataFrame, cues: DataFrame) -> DataFrame:
     """Cut ``(text, toxic)`` into short passages with the offsets of their toxic ``spans``.
 
     A passage is ``telling`` if it has a cue, be that labelled toxic or clean.
@@ -113,8 +111,8 @@ def labelled_passages(examples: DataFrame, cues: np.ndarray) -> DataFrame:
     arrow_schema = to_arrow_schema(schema)
 
     def cut(batches: Batches) -> Batches:
-        cue_index = pd.Index(cues)
         for piece in text_pieces(batches):
+            cue_index = pd.Index(piece["cues"].flatten().unique().to_numpy().view(np.uint64))
             words, toxic = Words(piece["text"]), piece["toxic"].to_pylist()
             texts = [text.decode(errors="replace") for text in utf8(piece["text"])]
             is_cue = np.any([cue_index.get_indexer(row) >= 0 for row in words.forms()], axis=0)
@@ -135,7 +133,22 @@ def labelled_passages(examples: DataFrame, cues: np.ndarray) -> DataFrame:
                     )
             yield pa.RecordBatch.from_pylist(passages, arrow_schema)
 
-    return examples.mapInArrow(cut, schema)
+    return _with_own_cues(examples, cues).mapInArrow(cut, schema)
+
+
+def _with_own_cues(examples: DataFrame, cues: DataFrame) -> DataFrame:
+    """Give each example the list of the ``cues`` that occur in it, or null."""
+
+    def list_forms(batches: Batches) -> Batches:
+        for piece in text_pieces(batches):
+            forms, texts = _forms_of_distinct_words(Words(piece["text"]))
+            yield piece.select(["example"]).take(texts).append_column("form", pa.array(forms))
+
+    named = examples.withColumn("example", F.xxhash64("text", "toxic"))
+    forms = named.mapInArrow(list_forms, "example long, form long")
+    found = attach(forms, lookup_table(cues), ["form"], "left_semi")
+    own = lookup_table(found.groupBy("example").agg(F.collect_set("form").alias("cues")))
+    return named.join(own, "example", "left")
 
 
 def _shingles(words: Words) -> np.ndarray:
@@ -160,19 +173,24 @@ def _are_similar(one: np.ndarray, other: np.ndarray) -> bool:
     return not either or shared / either >= _MIN_SIMILARITY
 
 
+def _forms_of_distinct_words(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The signed hashes of each text's different words and their stems, and the text of each."""
+    hashes = words.forms()
+    first_use = ~pd.Index(hashes[0] + words.text.astype(np.uint64)).duplicated()
+    counted = (hashes != hashes[0]) & first_use
+    counted[0] = first_use
+    return hashes[counted].view("i8"), np.broadcast_to(words.text, hashes.shape)[counted]
+
+
 def _votes(words: Words, is_toxic: np.ndarray) -> pa.RecordBatch:
     """Each ``form``'s ``votes``, and those of them that ``toxic`` texts cast.
 
     A text votes once for each different word of that form, since a family of insults shows in its
     variety. It has at most ``_MAX_VOTES``, so that no text makes a cue by itself.
     """
-    hashes = words.forms()
-    first_use = ~pd.Index(hashes[0] + words.text.astype(np.uint64)).duplicated()
-    counted = (hashes != hashes[0]) & first_use
-    counted[0] = first_use
-    numbers, forms = pd.factorize(hashes[counted])
-    voters = np.broadcast_to(words.text, hashes.shape)[counted]
+    hashes, voters = _forms_of_distinct_words(words)
+    numbers, forms = pd.factorize(hashes)
     ballots, uses = np.unique(numbers * len(is_toxic) + voters, return_counts=True)
     form, text = np.divmod(np.repeat(ballots, np.minimum(uses, _MAX_VOTES)), len(is_toxic))
     counts = (np.bincount(part, minlength=len(forms)) for part in (form, form[is_toxic[text]]))
-    return pa.record_batch([forms.view("i8"), *counts], ["form", "votes", "toxic"])
+    return pa.record_batch([forms, *counts], ["form", "votes", "toxic"])
