@@ -75,6 +75,13 @@ def test_phrases_of_few_repeated_words_match_as_a_scan_finds_them(spark, slop):
     assert wanted and not runs_python(index)
 
 
+def test_an_index_for_given_phrases_holds_only_their_words_and_each_end(spark):
+    rows = keyed(documents(spark, "x A y b z", None))
+    phrases = spark.createDataFrame([(0, ["a", "b"])], "phrase long, words array<string>")
+    index = decontamination.postings(rows, phrases).join(rows, ROW_KEY)
+    assert rows_of(index.select("doc.doc_id", "pos")) == [(0, 1), (0, 3), (0, 5), (1, 0)]
+
+
 def test_empty_tables(spark):
     assert decontamination.overlap_report(documents(spark), items(spark, (1, "a"))).isEmpty()
     report = decontamination.overlap_report(documents(spark, "a"), items(spark))

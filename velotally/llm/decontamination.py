@@ -5,7 +5,8 @@ lists of its words, each shifted back by the word's offset in the phrase. The tw
 first, so the long lists of common words are only read in documents that have passed both.
 
 A word is stored as its 64-bit hash, its *term*. A false match would need a different word with the
-same hash in the very place where the phrase wants it.
+same hash in the very place where the phrase wants it. Every text ends with the empty word, whose
+list therefore holds the length of each document.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +23,7 @@ WORD = r"[a-zA-Z0-9\x{80}-\x{10FFFF}]+"
 
 # These leading bits tell nearly all terms of a segment apart, and sort in three radix passes.
 _SORTED_BITS = 24
+_END = ""
 _POSTING = [*ROW_KEY, "pos", "term"]
 _START = ["phrase", *ROW_KEY, "start"]
 
@@ -32,14 +34,21 @@ def term_of(word: Column) -> Column:
     return F.xxhash64(F.when(is_ascii, F.lower(word)).otherwise(ascii_lower(word)))
 
 
-def postings(rows: DataFrame) -> DataFrame:
+def postings(rows: DataFrame, phrases: DataFrame | None = None) -> DataFrame:
     """The index of keyed documents, ready to be stored: ``term``, the row key and ``pos`` from 0.
 
     Each input partition becomes a segment that keeps a term's postings together. Nothing is
-    shuffled, and the list of a very common word is spread over all segments.
+    shuffled, and the list of a very common word is spread over all segments. An index that is
+    built for given ``phrases`` holds only the lists of their words.
     """
-    words = F.posexplode(matches(F.col("doc.text"), WORD)).alias("pos", "word")
-    terms = rows.select(*ROW_KEY, words).withColumn("term", term_of(F.col("word"))).drop("word")
+    words = F.posexplode(F.array_append(matches(F.col("doc.text"), WORD), _END))
+    terms = rows.select(*ROW_KEY, words.alias("pos", "word"))
+    terms = terms.withColumn("term", term_of(F.col("word"))).drop("word")
+    if phrases is not None:
+        wanted = phrases.select(F.explode("words").alias("word"))
+        wanted = wanted.union(rows.sparkSession.range(1).select(F.lit(_END)))
+        vocabulary = lookup_table(wanted.select(term_of(F.col("word")).alias("term")).distinct())
+        terms = attach(terms, vocabulary, ["term"])
     return terms.sortWithinPartitions(F.shiftrightunsigned("term", 64 - _SORTED_BITS))
 
 
@@ -62,18 +71,19 @@ def phrase_matches(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataF
             *_START, "length", "need.offset", "need.term", position.alias("pos")
         )
 
+    leading = plans.select(F.explode(F.array(rarest["term"], second["term"])).alias("term"))
+    short_lists = materialize(attach(index, lookup_table(leading.distinct()), ["term"]))
+    anchors = plans.select("phrase", rarest["term"].alias("term"), rarest["offset"].alias("offset"))
     anchored = (
-        index.join(plans, F.col("term") == rarest["term"])
-        .select("phrase", *ROW_KEY, (F.col("pos") - rarest["offset"]).alias("latest"))
+        attach(short_lists, anchors, ["term"])
+        .select("phrase", *ROW_KEY, (F.col("pos") - F.col("offset")).alias("latest"))
         .withColumn("shift", shifts)
         .select("phrase", *ROW_KEY, (F.col("latest") - F.col("shift")).alias("start"))
         .where(F.col("start") >= 0)
         .distinct()
     )
-    second_terms = lookup_table(plans.select(second["term"].alias("term")).distinct())
-    second_lists = index.join(second_terms, "term", "left_semi")
     likely = materialize(
-        wanted(anchored, second).join(second_lists, _POSTING, "left_semi").select(*_START)
+        wanted(anchored, second).join(short_lists, _POSTING, "left_semi").select(*_START)
     )
 
     nearby = index.join(lookup_table(likely.select("id_hash").distinct()), "id_hash", "left_semi")
@@ -102,8 +112,9 @@ def overlap_report(
     rows = keyed(docs)
 
     def report() -> DataFrame:
-        index = materialize(postings(rows))
         phrases, owners = _windows(benchmark, window)
+        index = materialize(postings(rows, phrases))
+        ends = index.where(F.col("term") == term_of(F.lit(_END)))
         found = materialize(phrase_matches(index, phrases, slop))
         positions = F.flatten(F.collect_set(F.sequence("start", F.col("end") - 1)))
         hits = found.groupBy(*ROW_KEY).agg(F.sort_array(F.array_distinct(positions)).alias("hit"))
@@ -115,12 +126,12 @@ def overlap_report(
         hit = F.coalesce("hit", F.array())
         return (
             rows.select(*ROW_KEY, "doc.doc_id")
-            .join(index.groupBy(*ROW_KEY).count(), ROW_KEY, "left")
+            .join(ends, ROW_KEY)
             .join(hits, ROW_KEY, "left")
             .join(items, ROW_KEY, "left")
             .select(
                 "doc_id",
-                F.coalesce("count", F.lit(0)).alias("n_words"),
+                F.col("pos").cast("long").alias("n_words"),
                 F.size(hit).cast("long").alias("n_hit"),
                 let(hit, _spans).alias("spans"),
                 F.coalesce("item_ids", F.array()).alias("item_ids"),
@@ -138,7 +149,7 @@ def decontaminate(
 
     def contaminated() -> DataFrame:
         phrases, _ = _windows(benchmark, window)
-        found = phrase_matches(materialize(postings(rows)), phrases, slop)
+        found = phrase_matches(materialize(postings(rows, phrases)), phrases, slop)
         return found.select(*ROW_KEY).distinct()
 
     return without(rows, keep_only(docs.sparkSession, contaminated))
