@@ -5,8 +5,6 @@ the labels and the benchmark. All but the last return the columns that they were
 repeated rows, extra columns and empty tables are treated as ``velotally.llm`` describes.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from velotally.llm.decontamination import decontaminate
@@ -29,12 +27,18 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that repeat ten words of a benchmark item, or all of a shorter one."""
+    """Drop documents that repeat ten words of a benchmark item, or all of a shorter one.
+
+    Null and empty texts stay, long ones are searched whole, and repeated rows stay or go together.
+    """
     return decontaminate(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document up to three times, so that the sources meet their weights."""
+    """Take each document up to three times, so that the sources meet their weights.
+
+    A null source is a source of its own, a null text has no words, and repeated rows each count.
+    """
     return mix(docs, cyclic_weights(docs, WEIGHT_CYCLE))
 
 
@@ -53,8 +57,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the corpus's documents. Each one's output is stored and read back."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = keep_only(spark, partial(stage, spark, docs, sf_dir))
-    return docs
+    """Apply the stages to the corpus's documents.
+
+    Each one's output is stored and read back, and freed as soon as the next one's is stored.
+    """
+
+    def output_of(stages: list) -> DataFrame:
+        if not stages:
+            return read_corpus_table(spark, sf_dir, "documents")
+        *earlier, (_, last) = stages
+        return keep_only(spark, lambda: last(spark, output_of(earlier), sf_dir))
+
+    return output_of(STAGES)
