@@ -3,22 +3,27 @@ import random
 from collections import Counter
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
-from tests.llm.corpus import ODD_ROWS, documents, in_order, odd_documents
+from tests.llm.corpus import ODD_ROWS, documents, in_order, odd_documents, prose
 from tests.support import rows_of
 from velotally.llm import class_lm, exchange, queries
+from velotally.llm.word_units import END, OTHER
 
 ROLES = [["the", "a", "this"], ["cat", "dog", "fox", "owl"], ["sees", "eats", "hears"]]
 
 
 def tokens_of(text: str | None) -> list[str]:
-    return [word.decode() for word in (text or "").encode().lower().split()] + [class_lm.END]
+    return [word.decode() for word in (text or "").encode().lower().split()] + [END]
+
+
+def looked_up(model: class_lm.ClassModel, words: list[str], column: str) -> np.ndarray:
+    known = dict(model.classes.table.select("name", column).collect())
+    return np.array([known.get(word, known.get(OTHER + word[-3:], known[OTHER])) for word in words])
 
 
 def classes_of(model: class_lm.ClassModel, words: list[str]) -> np.ndarray:
-    return model.classes[model.lexicon.look_up(pa.array(words))[1]]
+    return looked_up(model, words, "value")
 
 
 def test_a_unit_moves_to_the_class_with_the_highest_likelihood():
@@ -42,6 +47,25 @@ def test_a_unit_moves_to_the_class_with_the_highest_likelihood():
         assert (table == table_if(unit, best)).all()
 
 
+def test_a_unit_that_fits_all_classes_equally_joins_the_first():
+    table, boundary = np.zeros((4, 4)), np.array([2.0, 0, 0, 0])
+    table[0, 3] = table[3, 0] = 2
+    assert exchange.move_unit(table, 3, boundary, boundary, 0) == 1
+
+
+def test_joined_units_give_the_same_classes_and_scores_as_shipped_ones(spark, as_if_large):
+    docs = documents(spark, None, "äöü𠮷 ß", *(prose(number, 300) for number in range(40)))
+    few, every = (
+        class_lm.fit_class_model(docs.where("doc_id < 30"), 6, 1, min_count=3, shipped_words=count)
+        for count in (20, 100_000)
+    )
+    assert len(few.frequent) == 20 and len(few.classes.shipped.names) == 21
+    assert len(every.classes.shipped.names) > 500
+    assert rows_of(few.classes.table) == rows_of(every.classes.table)
+    joined, shipped = (rows_of(class_lm.score_documents(docs, model)) for model in (few, every))
+    assert joined == [pytest.approx(row) for row in shipped]
+
+
 def test_classes_find_the_roles_of_a_grammar(spark):
     rng = random.Random(1)
     texts = [" ".join(map(rng.choice, ROLES * 3)) for _ in range(200)]
@@ -56,7 +80,7 @@ def test_every_frequent_word_is_a_unit_with_exact_pair_counts(spark):
     words = [f"{number}ing" for number in range(70_000)]
     texts = [" ".join(random.Random(seed).sample(words, len(words))) for seed in range(2)]
     model = class_lm.fit_class_model(documents(spark, *texts), 4, sweeps=1, min_count=2)
-    assert len(set(model.lexicon.look_up(pa.array(words))[1])) == len(words)
+    assert len(set(looked_up(model, words, "unit"))) == len(words)
 
     kinds = classes_of(model, [token for text in texts for token in tokens_of(text)])
     table = np.bincount(np.roll(kinds, 1) * 4 + kinds, minlength=16).reshape(4, 4)

@@ -4,13 +4,13 @@
 one by one. A rare or unseen word has too few contexts for that, so it is clustered together with
 all others of its ending. Every word keeps its own exact count for the emission probability.
 
-The vocabulary grows with the corpus and stays a table. Its frequent end, with every clustered word,
-is sent to the tasks. Only the occurrences of the other words are shuffled to be looked up, so no
-word is a hot key.
+The vocabulary, its units and their classes grow with the corpus and stay tables. Only a frequent
+end of fixed size is sent to the tasks. The other words are shuffled to be looked up, so no frequent
+word is a key.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -21,73 +21,21 @@ from pyspark.sql.types import StructType
 
 from velotally.llm.batches import Batches, small_batches, text_pieces
 from velotally.llm.exchange import count_bigrams, exchange_classes
-from velotally.sources.scratch import materialize, measured, scratch_scope
+from velotally.llm.word_units import PIECE_BYTES, Tokens, UnitMap, number_units, unit_name
+from velotally.sources.scratch import keep_only, measured
 
 CLASSES = 64
 SWEEPS = 3
 SHIPPED_WORDS = 250_000
-# The token after each text. No lower-cased word can equal it.
-END = "END"
-_ENDING_LENGTH = 3
+MIN_COUNT = 30
 _PSEUDO_COUNT = 0.5
 # The share of each transition probability that ignores the class before.
 _BACK_OFF = 0.1
-_PIECE_BYTES = 2 << 20
 _PARTIAL_SCORES = (
     "n_tokens long, n_shipped long, log_counts double, log_steps double, others array<string>"
 )
 
 
-class Tokens:
-    """The tokens of some texts: words between ASCII white space, A to Z lower-cased, then the end.
-
-    Attributes:
-        distinct: Each different token once.
-        numbers: The place in ``distinct`` of every token, text after text.
-        bounds: Where each text's tokens begin, and then their total number.
-    """
-
-    def __init__(self, texts: pa.Array):
-        lowered = pc.ascii_lower(texts.fill_null("").cast(pa.string()))
-        ended = pc.ascii_ltrim_whitespace(pc.binary_join_element_wise(lowered, END, " "))
-        lists = pc.ascii_split_whitespace(ended)
-        encoded = lists.values.dictionary_encode()
-        self.distinct, self.numbers = encoded.dictionary, encoded.indices.to_numpy()
-        self.bounds = lists.offsets.to_numpy()
-
-    def per_text(self, values: np.ndarray) -> np.ndarray:
-        """Add up a value of every token."""
-        return np.add.reduceat(values, self.bounds[:-1])
-
-
-@dataclass(frozen=True)
-class Lexicon:
-    """What tasks know about words.
-
-    Attributes:
-        words, counts: The end token, and then the most frequent words by falling count.
-        n_clustered: How many of those are units of their own.
-        endings: The endings that are units. One more unit stands for all other endings.
-    """
-
-    words: pa.Array
-    counts: np.ndarray
-    n_clustered: int
-    endings: pa.Array
-
-    @property
-    def n_units(self) -> int:
-        return self.n_clustered + 1 + len(self.endings)
-
-    def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's place in ``self.words``, or -1, and its unit."""
-        place = pc.index_in(words, self.words).fill_null(-1).to_numpy()
-        endings = pc.utf8_slice_codeunits(words, -_ENDING_LENGTH)
-        ending = pc.index_in(endings, self.endings).fill_null(-1).to_numpy()
-        is_unit = (0 <= place) & (place < self.n_clustered)
-        return place, np.where(is_unit, place, self.n_clustered + 1 + ending)
-
-
 @dataclass(frozen=True)
 class ClassModel:
     """A fitted model.
@@ -95,7 +43,8 @@ class ClassModel:
     Attributes:
         vocabulary: Every ``word`` of the training texts, and the end token, with its ``count``.
         n_tokens, n_types: The sum and the number of those counts.
-        classes: The class of each of the lexicon's units.
+        frequent: The rows of the vocabulary that are sent to the tasks.
+        classes: The class of every unit.
         transitions: The probability of each class after each.
         class_mass: The sum of the smoothed counts in a class, one unseen word included.
     """
@@ -103,8 +52,8 @@ class ClassModel:
     vocabulary: DataFrame
     n_tokens: int
     n_types: int
-    lexicon: Lexicon
-    classes: np.ndarray
+    frequent: pa.Table
+    classes: UnitMap
     transitions: np.ndarray
     class_mass: np.ndarray
 
@@ -113,41 +62,43 @@ def fit_class_model(
     docs: DataFrame,
     n_classes: int = CLASSES,
     sweeps: int = SWEEPS,
-    min_count: int = 30,
+    min_count: int = MIN_COUNT,
     shipped_words: int = SHIPPED_WORDS,
 ) -> ClassModel:
     """Count every word and word pair of the documents, and cluster by exchange.
 
-    Every word seen ``min_count`` times is a unit of its own and is sent to the tasks. Rarer words
-    go along until there are ``shipped_words`` in all, which has no effect on any score. Repeated
-    rows count each time, a null text is an end token alone, and no rows give a uniform model.
+    Every word seen ``min_count`` times is a unit of its own. The driver and the tasks hold at most
+    ``shipped_words`` counts and as many units, which has no effect on any score. Repeated rows
+    count each time, a null text is an end token alone, and no rows give a uniform model. Units of
+    equal count are ordered by name, and a unit that fits several classes equally joins the first.
     """
-    if n_classes < 2:
-        raise ValueError("too few classes")
+    if n_classes < 2 or shipped_words < 1:
+        raise ValueError("too few classes or shipped words")
     texts = docs.select("text")
     with small_batches(docs.sparkSession):
         counted = _word_counts(texts)
         vocabulary, totals = measured(counted, tokens=F.sum("count"), types=F.count("*"))
-    lexicon = _lexicon(vocabulary, min_count, shipped_words)
+    table = np.zeros((n_classes, n_classes))
 
-    def units_of(batches: Batches) -> Iterator[np.ndarray]:
-        for piece in text_pieces(batches, _PIECE_BYTES):
-            tokens = Tokens(piece["text"])
-            yield lexicon.look_up(tokens.distinct)[1][tokens.numbers]
+    def classified_units() -> DataFrame:
+        units = number_units(vocabulary, min_count)
+        numbers = UnitMap(units, "unit", shipped_words)
+        bigrams = _unit_bigrams(texts, numbers, totals["tokens"] or 0)
+        found, table[:] = exchange_classes(bigrams, units.count(), n_classes, sweeps, shipped_words)
+        return units.join(found, "unit")
 
-    with small_batches(docs.sparkSession), scratch_scope():
-        bigrams = count_bigrams(texts, units_of, totals["tokens"] or 0)
-        classes, table = exchange_classes(bigrams, lexicon.n_units, n_classes, sweeps)
+    with small_batches(docs.sparkSession):
+        classes = UnitMap(keep_only(docs.sparkSession, classified_units), "class", shipped_words)
 
     class_tokens = table.sum(axis=1)
     overall = (class_tokens + _PSEUDO_COUNT) / (class_tokens + _PSEUDO_COUNT).sum()
     after_class = (table + overall) / (class_tokens[:, None] + 1)
-    class_types = _class_types(vocabulary, lexicon, classes, n_classes)
+    class_types = _class_types(vocabulary, min_count, classes, n_classes)
     return ClassModel(
         vocabulary,
         totals["tokens"] or 0,
         totals["types"],
-        lexicon,
+        _most_frequent(vocabulary, shipped_words),
         classes,
         transitions=(1 - _BACK_OFF) * after_class + _BACK_OFF * overall,
         class_mass=class_tokens + _PSEUDO_COUNT * (class_types + 1),
@@ -162,9 +113,7 @@ def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
     probability under the same smoothed counts without any classes.
     """
     with small_batches(docs.sparkSession):
-        partial = materialize(
-            _partial_scores(docs, model).withColumn("row", F.monotonically_increasing_id())
-        )
+        partial = keep_only(docs.sparkSession, lambda: _partial_scores(docs, model))
     looked_up = (
         partial.select("row", F.explode("others").alias("word"))
         .join(model.vocabulary, "word")
@@ -196,7 +145,7 @@ def _log_count(count: Column) -> Column:
 
 def _word_counts(texts: DataFrame) -> DataFrame:
     def count(batches: Batches) -> Batches:
-        for piece in text_pieces(batches, _PIECE_BYTES):
+        for piece in text_pieces(batches, PIECE_BYTES):
             tokens = Tokens(piece["text"])
             yield pa.record_batch({"word": tokens.distinct, "count": np.bincount(tokens.numbers)})
 
@@ -204,27 +153,20 @@ def _word_counts(texts: DataFrame) -> DataFrame:
     return counts.groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def _lexicon(vocabulary: DataFrame, min_count: int, shipped_words: int) -> Lexicon:
-    word, count = F.col("word"), F.col("count")
-    n_clustered = vocabulary.where((word != END) & (count >= min_count)).count()
-    n_shipped = max(n_clustered, shipped_words)
-    frequent = vocabulary.where((word == END) | (count >= _least_count(vocabulary, n_shipped)))
-    head = frequent.orderBy(word != END, count.desc(), word).limit(n_shipped + 1).toArrow()
-    if not len(head):
-        head = pa.table({"word": [END], "count": [0]})
-    counts = head["count"].to_numpy()
-    endings = (
-        vocabulary.groupBy(F.right(word, F.lit(_ENDING_LENGTH)).alias("ending"))
-        .agg(F.sum(F.least(count, F.lit(min_count))).alias("count"))
-        .where(count > min_count)
-        .orderBy(count.desc(), "ending")
-    )
-    return Lexicon(
-        head["word"].combine_chunks(),
-        counts,
-        n_clustered=1 + n_clustered,
-        endings=endings.toArrow()["ending"].combine_chunks(),
-    )
+def _unit_bigrams(texts: DataFrame, numbers: UnitMap, n_tokens: int) -> DataFrame:
+    shipped = numbers.shipped
+
+    def units_of(batches: Batches) -> Iterator[np.ndarray]:
+        for piece in text_pieces(batches, PIECE_BYTES):
+            tokens = Tokens(piece["text"])
+            yield shipped.look_up(tokens.distinct, piece["joined"])[tokens.numbers]
+
+    return count_bigrams(numbers.joined_to(texts), units_of, n_tokens)
+
+
+def _most_frequent(vocabulary: DataFrame, wanted: int) -> pa.Table:
+    frequent = vocabulary.where(F.col("count") >= _least_count(vocabulary, wanted))
+    return frequent.orderBy(F.desc("count"), "word").limit(wanted).toArrow()
 
 
 def _least_count(vocabulary: DataFrame, wanted: int) -> int:
@@ -239,37 +181,34 @@ def _least_count(vocabulary: DataFrame, wanted: int) -> int:
 
 
 def _class_types(
-    vocabulary: DataFrame, lexicon: Lexicon, classes: np.ndarray, n_classes: int
+    vocabulary: DataFrame, min_count: int, classes: UnitMap, n_classes: int
 ) -> np.ndarray:
     """How many different words each class has."""
-    units = replace(lexicon, words=lexicon.words[: lexicon.n_clustered])
-
-    def classify(batches: Batches) -> Batches:
-        for batch in batches:
-            yield pa.record_batch({"class": classes[units.look_up(batch["word"])[1]]})
-
-    sizes = dict(vocabulary.mapInArrow(classify, "class long").groupBy("class").count().collect())
+    named = vocabulary.groupBy(unit_name(min_count).alias("name")).count()
+    kind = F.coalesce("value", F.lit(classes.shipped.other))
+    sizes = dict(named.join(classes.table, "name", "left").groupBy(kind).sum("count").collect())
     return np.array([sizes.get(number, 0) for number in range(n_classes)])
 
 
 def _partial_scores(docs: DataFrame, model: ClassModel) -> DataFrame:
-    """All of each text's score but the counts of ``others``, the words that were not shipped."""
-    lexicon, classes = model.lexicon, model.classes
+    """All of each ``row``'s score but the counts of ``others``, the words that were not shipped."""
+    frequent, classes = model.frequent, model.classes.shipped
     log_steps = np.log10(model.transitions / model.class_mass)
 
     def score(batches: Batches) -> Batches:
-        log_counts = np.append(np.log10(lexicon.counts + _PSEUDO_COUNT), 0.0)
-        is_shipped = np.append(lexicon.counts > 0, False)
-        for piece in text_pieces(batches, _PIECE_BYTES):
+        words = frequent["word"].combine_chunks()
+        log_counts = np.append(np.log10(frequent["count"].to_numpy() + _PSEUDO_COUNT), 0.0)
+        for piece in text_pieces(batches, PIECE_BYTES):
             tokens = Tokens(piece["text"])
-            place, unit = (values[tokens.numbers] for values in lexicon.look_up(tokens.distinct))
-            shipped, kind = is_shipped[place], classes[unit]
+            place = pc.index_in(tokens.distinct, words).fill_null(-1).to_numpy()[tokens.numbers]
+            kind = classes.look_up(tokens.distinct, piece["joined"])[tokens.numbers]
+            shipped = place >= 0
             others = np.flatnonzero(~shipped)
             columns = {
                 "doc_id": piece["doc_id"],
                 "n_tokens": np.diff(tokens.bounds).astype(np.int64),
                 "n_shipped": tokens.per_text(shipped.astype(np.int64)),
-                "log_counts": tokens.per_text(log_counts[place] * shipped),
+                "log_counts": tokens.per_text(log_counts[place]),
                 "log_steps": tokens.per_text(log_steps[np.roll(kind, 1), kind]),
                 "others": pa.ListArray.from_arrays(
                     np.searchsorted(others, tokens.bounds).astype(np.int32),
@@ -280,4 +219,5 @@ def _partial_scores(docs: DataFrame, model: ClassModel) -> DataFrame:
 
     texts = docs.select("doc_id", "text")
     schema = StructType([texts.schema["doc_id"], *StructType.fromDDL(_PARTIAL_SCORES)])
-    return texts.mapInArrow(score, schema)
+    scores = model.classes.joined_to(texts).mapInArrow(score, schema)
+    return scores.withColumn("row", F.monotonically_increasing_id())

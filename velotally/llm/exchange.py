@@ -3,12 +3,14 @@
 Numbered *units*, such as words, are put into classes so that a class bigram model gives the corpus
 the highest likelihood. The bigram counts stay in a table on the cluster, with one row for each
 block of units. In one step, tasks take some of the blocks and move each of their units to the class
-where it gains most. Only the moves and the class-by-class counts come back.
+where it gains most. The classes of a fixed number of units, the first and most frequent, are sent to
+every task. Those of all others are a table, from which each block is joined the ones that it needs.
 
 Unit 0 is the boundary between texts. It has class 0 to itself.
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 from itertools import islice
 
 import numpy as np
@@ -31,6 +33,21 @@ _STEPS_PER_SWEEP = 2
 _COUNTS = "block int, pairs binary, counts binary"
 
 
+@dataclass(frozen=True)
+class _Assignment:
+    """The classes of all units.
+
+    Attributes:
+        head: Those of the first units.
+        tail: The ``unit`` and ``class`` of the others.
+        blocks: The bigram counts, with the ascending rows of ``tail`` that each block mentions.
+    """
+
+    head: np.ndarray
+    tail: DataFrame
+    blocks: DataFrame
+
+
 def count_bigrams(
     texts: DataFrame, units_of: Callable[[Batches], Iterable[np.ndarray]], n_tokens: int
 ) -> DataFrame:
@@ -70,22 +87,40 @@ def count_bigrams(
 
 
 def exchange_classes(
-    bigrams: DataFrame, n_units: int, n_classes: int, sweeps: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The class of every unit, and how often each class follows each.
+    bigrams: DataFrame, n_units: int, n_classes: int, sweeps: int, n_shipped: int
+) -> tuple[DataFrame, np.ndarray]:
+    """The ``class`` of every ``unit``, and how often each class follows each.
 
     Tasks do not see each other's moves, so a step may lose likelihood. The best state is returned.
+    The driver holds the classes of ``n_shipped`` units, a number that has no effect on the result.
     """
-    classes = np.concatenate([[0], 1 + np.arange(n_units - 1) % (n_classes - 1)])
-    table = _class_bigrams(bigrams, classes, n_classes)
-    best = classes, table
+    spark, n_head = bigrams.sparkSession, min(n_units, n_shipped)
+    mentions = materialize(_mentions(bigrams, n_head)) if n_units > n_head else None
+
+    def assigned(head: np.ndarray, tail: DataFrame) -> _Assignment:
+        if mentions is None:
+            nothing = F.array().cast("array<struct<unit: long, class: long>>")
+            return _Assignment(head, tail.limit(0), bigrams.withColumn("tail", nothing))
+        tail = materialize(tail)
+        listed = F.sort_array(F.collect_list(F.struct("unit", "class"))).alias("tail")
+        lists = mentions.join(tail, "unit").groupBy("block").agg(listed)
+        return _Assignment(head, tail, bigrams.join(lists, "block", "left"))
+
+    state = assigned(
+        np.concatenate([[0], 1 + np.arange(n_head - 1) % (n_classes - 1)]),
+        spark.range(n_head, n_units).select(
+            F.col("id").alias("unit"), (1 + (F.col("id") - 1) % (n_classes - 1)).alias("class")
+        ),
+    )
+    table = _class_bigrams(state, n_classes)
+    best, best_table = state, table
     for step in range(sweeps * _STEPS_PER_SWEEP):
-        active = bigrams.where(F.col("block") % _STEPS_PER_SWEEP == step % _STEPS_PER_SWEEP)
-        classes = _after_moves(active, classes, table)
-        table = _class_bigrams(bigrams, classes, n_classes)
-        if log_likelihood(table) > log_likelihood(best[1]):
-            best = classes, table
-    return best
+        state = assigned(*_after_moves(state, table, step))
+        table = _class_bigrams(state, n_classes)
+        if log_likelihood(table) > log_likelihood(best_table):
+            best, best_table = state, table
+    head = spark.createDataFrame(pa.table({"unit": np.arange(n_head), "class": best.head}))
+    return head.union(best.tail), best_table
 
 
 def log_likelihood(table: np.ndarray) -> float:
@@ -99,7 +134,7 @@ def move_unit(
     """Move a unit's counts in ``table`` to the class that gains most, and return that class.
 
     ``after`` and ``before`` count the unit's other neighbours by class, and ``repeats`` how often
-    it follows itself.
+    it follows itself. Of classes that gain equally, the first is taken.
     """
 
     def add(to: int, sign: int) -> None:
@@ -124,39 +159,69 @@ def move_unit(
     return best
 
 
-def _after_moves(blocks: DataFrame, classes: np.ndarray, table: np.ndarray) -> np.ndarray:
+def _mentions(bigrams: DataFrame, n_head: int) -> DataFrame:
+    """Each ``block`` with every ``unit`` beyond the head that occurs in its pairs."""
+
+    def list_units(batches: Batches) -> Batches:
+        for batch in batches:
+            for block, (pairs, _) in zip(batch["block"].to_numpy(), _rows([batch])):
+                units = np.union1d(pairs >> _HALF, pairs & _NEIGHBOUR).astype(np.int64)
+                units = units[units >= n_head]
+                yield pa.record_batch({"block": np.full(len(units), block), "unit": units})
+
+    return bigrams.mapInArrow(list_units, "block int, unit long")
+
+
+def _local_blocks(batches: Batches, head: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Per block: pairs, counts, a list of classes, and each unit's and neighbour's place in it."""
+    for batch in batches:
+        for number, (pairs, counts) in enumerate(_rows([batch])):
+            units, classes = batch["tail"].slice(number, 1).flatten().flatten()
+            places = np.stack([pairs >> _HALF, pairs & _NEIGHBOUR]).astype(np.int64)
+            beyond = places >= len(head)
+            places[beyond] = len(head) + np.searchsorted(units.to_numpy(), places[beyond])
+            yield pairs, counts, np.concatenate([head, classes.to_numpy()]), *places
+
+
+def _after_moves(state: _Assignment, table: np.ndarray, step: int) -> tuple[np.ndarray, DataFrame]:
+    """The head and the tail after the blocks whose turn it is have moved their units."""
+    head = state.head
+
     def exchange(batches: Batches) -> Batches:
-        for pairs, counts in _rows(batches):
-            moved, seen = classes.copy(), table.copy()
+        for pairs, counts, classes, near, far in _local_blocks(batches, head):
+            seen, sides = table.copy(), np.where(pairs & _PRECEDED_BY, len(table), 0)
             units, firsts = np.unique(pairs >> _HALF, return_index=True)
-            for unit, own, weights in zip(
-                units, np.split(pairs, firsts[1:]), np.split(counts, firsts[1:])
-            ):
-                if unit:
-                    neighbours = own & _NEIGHBOUR
-                    cells = np.where(own & _PRECEDED_BY, len(seen), 0) + moved[neighbours]
-                    others = np.bincount(cells, weights * (neighbours != unit), 2 * len(seen))
-                    repeats = weights[neighbours == unit].sum() / 2
-                    moved[unit] = move_unit(seen, moved[unit], *others.reshape(2, -1), repeats)
-            yield pa.record_batch({"unit": units.astype(np.int64), "to": moved[units]})
-
-    moves = blocks.mapInArrow(exchange, "unit long, to long").toArrow()
-    result = classes.copy()
-    result[moves["unit"].to_numpy()] = moves["to"].to_numpy()
-    return result
-
-
-def _class_bigrams(bigrams: DataFrame, classes: np.ndarray, n_classes: int) -> np.ndarray:
+            runs = (np.split(values, firsts[1:]) for values in (far, sides, counts))
+            for place, neighbours, side, weights in zip(near[firsts], *runs):
+                if place:
+                    cells = side + classes[neighbours]
+                    others = np.bincount(cells, weights * (neighbours != place), 2 * len(seen))
+                    after, before = others.reshape(2, -1)
+                    repeats = weights[neighbours == place].sum() / 2
+                    classes[place] = move_unit(seen, classes[place], after, before, repeats)
+            yield pa.record_batch({"unit": units.astype(np.int64), "to": classes[near[firsts]]})
+
+    active = state.blocks.where(F.col("block") % _STEPS_PER_SWEEP == step % _STEPS_PER_SWEEP)
+    moves = materialize(active.mapInArrow(exchange, "unit long, to long"))
+    in_head, moved = moves.where(F.col("unit") < len(head)).toArrow(), head.copy()
+    moved[in_head["unit"].to_numpy()] = in_head["to"].to_numpy()
+    tail = state.tail.join(moves, "unit", "left")
+    return moved, tail.select("unit", F.coalesce("to", "class").alias("class"))
+
+
+def _class_bigrams(state: _Assignment, n_classes: int) -> np.ndarray:
+    head = state.head
+
     def count(batches: Batches) -> Batches:
         totals = np.zeros(n_classes**2)
-        for pairs, counts in _rows(batches):
+        for pairs, counts, classes, near, far in _local_blocks(batches, head):
             onward = pairs & _PRECEDED_BY == 0
-            units, neighbours = pairs[onward] >> _HALF, pairs[onward] & _NEIGHBOUR
-            cells = classes[units] * n_classes + classes[neighbours]
+            cells = classes[near[onward]] * n_classes + classes[far[onward]]
             totals += np.bincount(cells, counts[onward], len(totals))
         yield pa.record_batch({"cell": np.flatnonzero(totals), "n": totals[totals > 0]})
 
-    sums = bigrams.mapInArrow(count, "cell long, n double").groupBy("cell").sum("n").toArrow()
+    counted = state.blocks.mapInArrow(count, "cell long, n double")
+    sums = counted.groupBy("cell").sum("n").toArrow()
     table = np.zeros(n_classes**2)
     table[sums[0].to_numpy()] = sums[1].to_numpy()
     return table.reshape(n_classes, n_classes)
