@@ -1,4 +1,6 @@
 from collections import Counter
+from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import pytest
 
@@ -60,6 +62,26 @@ def test_mixed_odd_rows_are_copies_of_the_input(spark, corpus):
     assert Counter(rows_of(mixed.where(small))) == Counter(rows_of(docs.where(small)) * 3)
 
 
+def test_every_odd_row_gets_a_shard(spark, corpus):
+    docs = odd_documents(spark)
+    sharded = STAGES["sharding"](spark, docs, corpus)
+    assert rows_of(sharded.drop("n_bytes", "shard")) == rows_of(docs)
+    assert set(rows_of(sharded, "shard")) == {("h",)}
+
+
+def test_a_stage_finds_only_the_output_of_its_predecessor_stored(spark, corpus, monkeypatch):
+    inputs, stored = [], []
+
+    def look_around(spark, docs, sf_dir):
+        inputs.append(Path(unquote(urlparse(docs.inputFiles()[0]).path)))
+        stored.append([path.exists() for path in inputs[1:]])
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("look", look_around)] * 4)
+    assert corpus_pipeline.run(spark, corpus).count() == len(CLEAN) + len(TOXIC) + 3
+    assert stored == [[], [True], [False, True], [False, False, True]] and inputs[0].exists()
+
+
 @pytest.mark.parametrize("name", STAGES)
 def test_an_empty_table_passes_through(spark, corpus, name):
     docs = odd_documents(spark, [])
