@@ -1,16 +1,26 @@
 """All credentials here are random characters, made up for the tests."""
 
+import math
 import random
-from dataclasses import replace
-from itertools import product
+import re
+from decimal import ROUND_HALF_UP, Decimal
+from itertools import groupby, pairwise, product
 from string import ascii_letters, digits
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import DOCUMENTS, ODD_ROWS, documents, odd_documents, runs_python
+from tests.llm.corpus import (
+    DOCUMENTS,
+    ODD_ROWS,
+    documents,
+    in_order,
+    odd_documents,
+    runs_python,
+    write_corpus,
+)
 from tests.support import NO_BROADCASTS, configured, frame, plan_of, rows_of
-from velotally.llm import secret_scan
+from velotally.llm import queries, secret_scan
 from velotally.llm.forest import fit_forest
 
 FINDINGS = "token string, before string, after string, path string, is_secret boolean"
@@ -25,6 +35,42 @@ def findings(spark, *rows):
     return frame(spark, FINDINGS, "token before path is_secret", *rows)
 
 
+def word_table(spark, words):
+    return frame(spark, "word string", "word", *zip(words))
+
+
+def plain_probability(model, token: str, contexts: dict[str, list[str]]) -> float:
+    """The features by loops over the token, and a walk down every tree."""
+    covered = {
+        at + step
+        for word in DICTIONARY
+        for at in range(len(token))
+        if token.lower().startswith(word, at)
+        for step in range(len(word))
+    }
+    counts = [
+        len(list(groupby(token, lambda sign: (sign.islower(), sign.isupper(), sign.isdigit())))),
+        sum(one == other for one, other in pairwise(token)),
+        sum(map(str.isdigit, token)),
+        sum(map(str.isupper, token)),
+        len(token) - sum(map(str.isalnum, token)),
+        len(covered),
+    ]
+    values = [math.log(len(token)), *(count / len(token) for count in counts)]
+    for context, words in contexts.items():
+        weights = [0.0, *(model.features.cues[context].get(word, 0.0) for word in words)]
+        values += [max(weights), min(weights)]
+    values = [float(Decimal(repr(x)).quantize(Decimal("0.01"), ROUND_HALF_UP)) for x in values]
+
+    def leaf_share(tree: list, at: int = 0) -> float:
+        node = tree[at]
+        if node.get("feature") is None:
+            return node["share"]
+        return leaf_share(tree, 2 * at + 1 + (values[node["feature"]] > node["threshold"]))
+
+    return sum(map(leaf_share, model.forest.trees)) / len(model.forest.trees)
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     """Each false positive differs from the secrets in one way only."""
@@ -37,7 +83,8 @@ def model(spark):
             (noise(number), "api_key = ", "tests/fixtures/app.py", False),
             ("_".join(rng.choices(DICTIONARY, k=4)), "api_key = ", "src/app.py", False),
         ]
-    return secret_scan.fit_secret_model(findings(spark, *rows), DICTIONARY, n_trees=12, depth=4)
+    dictionary = word_table(spark, DICTIONARY)
+    return secret_scan.fit_secret_model(findings(spark, *rows), dictionary, n_trees=12, depth=4)
 
 
 def test_a_forest_learns_an_interaction_whatever_the_partitioning(spark):
@@ -55,8 +102,30 @@ def test_a_forest_learns_an_interaction_whatever_the_partitioning(spark):
 
 def test_coverage_counts_the_characters_inside_any_dictionary_word(spark):
     tokens = frame(spark, "token string", "token", ("YourKey_9z",), ("insertoken",), ("ke-y",))
-    coverage = secret_scan.FeatureSet(DICTIONARY, {}).coverage(F.col("token"))
-    assert [row[0] for row in tokens.select(coverage).collect()] == [0.7, 1, 0]
+    features = secret_scan.FeatureSet(word_table(spark, DICTIONARY), {})
+    covered = features.with_coverage(tokens.select(F.struct("token").alias("finding")))
+    assert rows_of(covered) == [(("YourKey_9z",), 0.7), (("insertoken",), 1), (("ke-y",), 0)]
+
+
+def test_planted_tokens_are_judged_as_plain_python_judges_them(spark, model):
+    rng, rows, wanted = random.Random(3), [], []
+    leads = {"commit ": ["commit"], "api_key = ": ["api", "key"], "apiKey: ": ["api", "key"]}
+    for doc_id in range(40):
+        path = rng.choice(["src/app.py", "tests/fixtures/a.py", None])
+        text, redacted, found = "", "", []
+        for lead in rng.choices(list(leads), k=rng.randrange(5)):
+            token = rng.choice([noise(rng.random()), "_".join(rng.choices(DICTIONARY, k=5))])
+            words = {"path": re.findall("[a-z]+", path or ""), "before": leads[lead], "after": []}
+            chance = plain_probability(model, token, words)
+            start, is_secret = len(text + lead), round(chance, 6) >= secret_scan.THRESHOLD
+            found.append((start, start + len(token), pytest.approx(chance, abs=1e-6), is_secret))
+            text += f"{lead}{token}\n"
+            redacted += f"{lead}{secret_scan.MASK if is_secret else token}\n"
+        rows.append((doc_id, text, path))
+        wanted.append((doc_id, redacted.count(secret_scan.MASK), found, redacted))
+    scanned = secret_scan.scan_secrets(frame(spark, DOCUMENTS, "doc_id text source", *rows), model)
+    assert rows_of(scanned) == wanted
+    assert {finding[-1] for _, _, found, _ in wanted for finding in found} == {True, False}
 
 
 def test_only_true_secrets_are_masked(spark, model):
@@ -64,7 +133,7 @@ def test_only_true_secrets_are_masked(spark, model):
     text = f'𠮷 commit {revision}\nAPI_KEY="{secret}"\napi_key: insert_your_token_here'
     rows = (1, text, "src/main.py"), (2, text, "tests/fixtures/a.py")
     scanned = secret_scan.scan_secrets(frame(spark, DOCUMENTS, "doc_id text source", *rows), model)
-    code, fixture = scanned.collect()
+    code, fixture = sorted(scanned.collect())
     assert [(text[found.start : found.end], found.is_secret) for found in code.findings] == [
         (revision, False), (secret, True), ("insert_your_token_here", False)
     ]
@@ -73,7 +142,8 @@ def test_only_true_secrets_are_masked(spark, model):
 
 
 def test_values_are_masked_whole_whatever_their_signs_and_spacing(spark):
-    wary = secret_scan.fit_secret_model(findings(spark, ("x", "", "", True)), [], 1, 1)
+    one_secret = findings(spark, ("x", "", "", True))
+    wary = secret_scan.fit_secret_model(one_secret, word_table(spark, []), 1, 1)
     cases = [
         ('password = "{}"', "P@ssw0rd!2024xQ"),
         ('𠮷 password="{}", next', "Xk29fLq8@Zt71mWp3"),
@@ -88,7 +158,7 @@ def test_values_are_masked_whole_whatever_their_signs_and_spacing(spark):
         ("password:" + " " * 80 + "{}\n", "Xk29fLq8"),
     ]
     docs = documents(spark, *(line.format(value) for line, value in cases))
-    assert [row.redacted for row in secret_scan.scan_secrets(docs, wary).collect()] == [
+    assert [row.redacted for row in sorted(secret_scan.scan_secrets(docs, wary).collect())] == [
         line.format(secret_scan.MASK) for line, _ in cases
     ]
 
@@ -98,7 +168,7 @@ def test_no_part_of_a_secret_survives_inside_quotes(spark, model):
         spark, f'api_key = "{noise(1)}@your key"', f'commit: "insert api_key={noise(2)} here"'
     )
     scanned = secret_scan.scan_secrets(docs.withColumn("source", F.lit("src/app.py")), model)
-    leading, inner = (row.redacted for row in scanned.collect())
+    leading, inner = (row.redacted for row in sorted(scanned.collect()))
     assert leading == f'api_key = "{secret_scan.MASK}"' and noise(2) not in inner
 
 
@@ -113,15 +183,10 @@ def test_a_secret_behind_thousands_of_candidates_and_a_huge_token(spark, model):
 
 def test_odd_rows_stay_as_they_are(spark, model):
     scanned = secret_scan.scan_secrets(odd_documents(spark), model)
-    assert scanned.collect() == [(doc_id, 0, [], text) for doc_id, text, *_ in ODD_ROWS]
+    assert rows_of(scanned) == in_order((doc_id, 0, [], text) for doc_id, text, *_ in ODD_ROWS)
     assert secret_scan.scan_secrets(documents(spark), model).isEmpty()
 
 
-def test_a_scan_needs_no_shuffle_and_no_python(spark, archive, model):
-    scanned = secret_scan.scan_secrets(spark.read.parquet(f"{archive}/documents.parquet"), model)
-    assert "Exchange" not in plan_of(scanned) and not runs_python(scanned)
-
-
 def test_the_dictionary_has_the_most_frequent_words(spark):
     docs = documents(spark, "The cat, the CAT; a dog", None, "the extraordinarily extraordinarily")
     assert rows_of(secret_scan.corpus_dictionary(docs, 2)) == [("cat",), ("the",)]
@@ -139,27 +204,23 @@ def test_coverage_knows_every_repeated_word_but_not_the_letters_of_a_copied_key(
     assert dict(covered.select("finding.token", "coverage").collect()) == wanted
 
 
-def test_a_table_of_words_gives_the_same_scan_as_their_list(spark, model):
-    table = frame(spark, "word string", "word", *zip(DICTIONARY))
-    joining = replace(model, features=replace(model.features, dictionary=table))
+def test_rows_that_share_an_id_are_each_judged_by_their_own_path(spark, model):
     text = f'API_KEY="{noise(1)}"\napi_key: insert_your_token_here'
     paths = "src/app.py", "src/app.py", "tests/fixtures/a.py", None
     docs = odd_documents(spark, [*ODD_ROWS, *((1, text, "xx", path) for path in paths)])
-    listed, joined = (secret_scan.scan_secrets(docs, each).collect() for each in (model, joining))
-    assert sorted(joined, key=repr) == sorted(listed, key=repr)
+    scanned = secret_scan.scan_secrets(docs, model).where(F.size("findings") > 0)
+    assert rows_of(scanned, "doc_id n_secrets") == [(1, 0), (1, 1), (1, 1), (1, 1)]
 
 
 def test_texts_without_a_candidate_pass_by_every_shuffle(spark, model):
-    table = frame(spark, "word string", "word", *zip(DICTIONARY))
-    joining = replace(model, features=replace(model.features, dictionary=table))
     with configured(spark, NO_BROADCASTS):
-        scanned = secret_scan.scan_secrets(documents(spark, "plain", noise(1)), joining)
+        scanned = secret_scan.scan_secrets(documents(spark, "plain", noise(1)), model)
         outline = plan_of(scanned).partition("\n\n")[0]
     bypass = outline[outline.rindex("\n   +- ") :]
     assert "Scan" in bypass and "Exchange" not in bypass and not runs_python(scanned)
 
 
-def test_without_findings_nothing_is_a_secret(spark):
-    untrained = secret_scan.fit_secret_model(findings(spark), [])
-    scanned = secret_scan.scan_secrets(documents(spark, noise(1)), untrained)
+def test_without_findings_nothing_is_a_secret(spark, tmp_path):
+    corpus = write_corpus(tmp_path, documents=documents(spark, noise(1)))
+    scanned = queries.document_secrets(spark, corpus, findings(spark))
     assert rows_of(scanned) == [(0, 0, [(0, 20, 0, False)], noise(1))]

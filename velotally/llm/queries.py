@@ -9,6 +9,7 @@ from velotally.llm import class_lm, filter_audit, language_id, mixing, sharding,
 from velotally.llm.decontamination import overlap_report
 from velotally.llm.jaccard_join import JaccardJoin, Similarity
 from velotally.llm.lexical_search import build_index, search
+from velotally.llm.secret_scan import corpus_dictionary, fit_secret_model, scan_secrets
 from velotally.sources.scratch import materialize, scratch_folder
 from velotally.sources.store import Store
 
@@ -58,6 +59,15 @@ def shard_manifest(spark: SparkSession, corpus: str, output: str | None = None)
     return sharding.write_shards(sharded, location).select("doc_id", "shard", "n_bytes")
 
 
+def document_secrets(spark: SparkSession, corpus: str, findings: DataFrame) -> DataFrame:
+    """Each document's candidates, judged as the labelled ``findings`` teach, and its masked text.
+
+    The corpus's own words are the dictionary, and a document's source stands for its path.
+    """
+    docs = read_corpus_table(spark, corpus, "documents")
+    return scan_secrets(docs, fit_secret_model(findings, corpus_dictionary(docs)))
+
+
 def source_mix(spark: SparkSession, corpus: str) -> DataFrame:
     """The words that a mix of the same total size takes from each document."""
     docs = read_corpus_table(spark, corpus, "documents")

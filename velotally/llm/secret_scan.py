@@ -3,11 +3,11 @@
 A wide pattern proposes *candidates*: long unbroken tokens, and values that are assigned to a name.
 Most are long words, checksums, ids or placeholders. The forest tells them from secrets by their
 length, their character transitions, how much of them a dictionary covers, the file's path and the
-neighbouring words (after Saha et al., 2020). With a list of words as its dictionary, a scan is one
-projection, without a shuffle. A corpus's dictionary stays a table, to which candidates are joined.
+neighbouring words (after Saha et al., 2020). The dictionary stays a table, to which the candidates
+are joined.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -51,11 +51,11 @@ class FeatureSet:
     """How a finding, a struct of ``token``, ``before``, ``after`` and ``path``, becomes numbers.
 
     Attributes:
-        dictionary: A short list of words, or a table of any size with the column ``word``.
+        dictionary: A table of any size with the column ``word``.
         cues: For each of the three contexts, the log-odds of a secret where a word appears in it.
     """
 
-    dictionary: Sequence[str] | DataFrame
+    dictionary: DataFrame
     cues: Mapping[str, Mapping[str, float]]
 
     def of(self, finding: Column, coverage: Column) -> Column:
@@ -76,10 +76,8 @@ class FeatureSet:
         return F.transform(F.array(*values), lambda value: F.round(value, 2))
 
     def with_coverage(self, rows: DataFrame) -> DataFrame:
-        """Add the ``coverage`` of each row's ``finding``, by either kind of dictionary."""
+        """Add the ``coverage`` of each ``finding``: the share of its token in dictionary words."""
         token = F.col("finding.token")
-        if not isinstance(self.dictionary, DataFrame):
-            return rows.withColumn("coverage", self.coverage(token))
         places = F.sequence("at", F.col("at") + F.length("word") - 1)
         covered = (
             rows.select(_digest(token).alias("digest"), token)
@@ -99,22 +97,6 @@ class FeatureSet:
             .select(*rows.columns, share.alias("coverage"))
         )
 
-    def coverage(self, token: Column) -> Column:
-        """The share of a token's characters that lie inside a word of a listed dictionary."""
-
-        def longest_word(ahead: Column) -> Column:
-            known = F.filter(_prefixes(ahead), lambda prefix: prefix.isin(list(self.dictionary)))
-            return F.length(F.array_max(known))
-
-        def advance(state: Column, length: Column) -> Column:
-            reach = F.greatest(state["reach"] - 1, length, F.lit(0))
-            covered = state["covered"] + (reach > 0).cast("int")
-            return F.struct(reach.alias("reach"), covered.alias("covered"))
-
-        start = F.struct(F.lit(0).alias("reach"), F.lit(0).alias("covered"))
-        swept = F.aggregate(F.transform(_letters_ahead(token), longest_word), start, advance)
-        return swept["covered"] / F.length(token)
-
 
 @dataclass(frozen=True)
 class SecretModel:
@@ -141,7 +123,7 @@ def corpus_dictionary(docs: DataFrame, min_count: int = MIN_WORD_COUNT) -> DataF
 
 def fit_secret_model(
     findings: DataFrame,
-    dictionary: Sequence[str] | DataFrame,
+    dictionary: DataFrame,
     max_findings: int = MAX_FINDINGS,
     n_trees: int = 24,
     depth: int = 7,
@@ -159,8 +141,7 @@ def fit_secret_model(
         chosen = labelled.orderBy(F.xxhash64("finding", "label")).limit(max_findings)
         cores = findings.sparkSession.sparkContext.defaultParallelism
         sample = materialize(chosen.repartition(cores))
-        words = dictionary if isinstance(dictionary, DataFrame) else tuple(dictionary)
-        features = FeatureSet(words, _cues(sample))
+        features = FeatureSet(dictionary, _cues(sample))
         examples = features.with_coverage(sample).select(
             features.of(F.col("finding"), F.col("coverage")).alias("features"), "label"
         )
@@ -208,10 +189,6 @@ def scan_secrets(
             F.when(F.size(secrets) > 0, _masked(text, secrets)).otherwise(text).alias("redacted"),
         )
 
-    if not isinstance(features.dictionary, DataFrame):
-        listed = F.transform(found, lambda one: judged(one, features.coverage(one["token"])))
-        return report(docs, listed)
-
     # Only texts with a candidate wait for the dictionary, each under a row number of its own.
     has_value = _may_have_values(text) & text.rlike(_ANY_WHOLE_VALUE)
     has_candidate = F.coalesce(text.rlike(CANDIDATE) | has_value, F.lit(False))
