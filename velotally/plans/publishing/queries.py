@@ -113,7 +113,7 @@ def group_title(spark: SparkSession, archive: str) -> DataFrame:
 def sql_table_scan(spark: SparkSession, archive: str) -> DataFrame:
     """Which bib carries which transponder, read from the roster in the session's database."""
     database, split_by = Database.from_session(spark), database_copy.SPLIT_COLUMNS["riders"]
-    database.replace_table("riders", read_table(spark, archive, "riders"))
+    database.replace_table("riders", read_table(spark, archive, "riders"), split_by)
     return database.sql_table_scan(spark, "riders", split_by, ["race_id", "transponder", "bib"])
 
 

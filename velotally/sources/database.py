@@ -1,10 +1,15 @@
 """Tables in a SQL database, over JDBC."""
 
+import re
 import uuid
 from collections.abc import Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+
+from velotally.sources.key_ranges import quantile_keys, range_conditions
 
 SETTING_PREFIX = "spark.velotally.jdbc."
 
@@ -43,13 +48,18 @@ class Database:
             )
         return cls(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
 
-    def _connection(self) -> dict:
-        return {"url": self.url, "numPartitions": self.connections, **self.options}
+    def replace_table(self, table: str, rows: DataFrame, index_by: Sequence[str] = ()) -> None:
+        """Replace a table's schema and contents, and index the columns that will split its scans.
 
-    def replace_table(self, table: str, rows: DataFrame) -> None:
-        """Replace a table's schema and contents."""
+        The index is built after the load, so the inserts need not keep it up.
+        """
+        options = {"batchsize": 10_000, **self.options, "truncate": False}
         writer = rows.repartition(self.connections).write.format("jdbc").mode("overwrite")
-        writer.option("batchsize", 10_000).options(**self._connection(), dbtable=table).save()
+        writer.options(**options).options(url=self.url, dbtable=table).save()
+        if index_by:
+            spark, name = rows.sparkSession, re.sub(r"\W", "", table)
+            key = ", ".join(self._quoted(spark, index_by))
+            self._execute(spark, f"CREATE INDEX ranges_of_{name} ON {table} ({key})")
 
     def sql_table_scan(
         self,
@@ -60,18 +70,37 @@ class Database:
     ) -> DataFrame:
         """Read only the named columns of a table, over several connections.
 
-        Rows are dealt out by the remainder of the sum of some integer columns, which stays even
-        where one value of each is frequent. Text is never compared by the database, whose
-        collation may ignore case or trailing spaces.
+        Each connection reads one range of the integer columns ``split_by``. The ranges are cut at
+        quantiles, so they stay even where one value is frequent, and with an index on those columns
+        no connection scans the whole table. Filters on numbers are passed to the database. Text is
+        compared in Spark, because a collation may ignore case or trailing spaces.
         """
+        properties = {"fetchsize": "10000", **self._properties()}
+
+        def ask(statement: str) -> list[Row]:
+            answer = spark.read.jdbc(self.url, f"({statement}) asked", properties=properties)
+            return answer.collect()
+
+        key = self._quoted(spark, split_by)
+        ranges = range_conditions(key, quantile_keys(ask, table, key, self.connections))
+        rows = spark.read.jdbc(self.url, table, predicates=ranges, properties=properties)
+        # Spark passes on only the conditions on bare columns, and appending nothing hides a column.
+        texts = (name for name, kind in rows.dtypes if kind == "string")
+        hidden = {name: F.concat(F.col(f"`{name}`"), F.lit("")) for name in texts}
+        return rows.withColumns(hidden).select(*columns)
+
+    def _properties(self) -> dict[str, str]:
+        return {name: str(value) for name, value in self.options.items()}
+
+    def _quoted(self, spark: SparkSession, names: Sequence[str]) -> list[str]:
         dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
-        parts = self.connections
-        total = " + ".join(
-            f"MOD(COALESCE({dialect.quoteIdentifier(name)}, 0), {parts}) + {parts}"
-            for name in split_by
-        )
-        shares = [f"MOD({total}, {parts}) = {part}" for part in range(parts)]
-        options = {"fetchsize": 10_000, "pushDownPredicate": "false", **self.options}
-        properties = {name: str(value) for name, value in options.items()}
-        rows = spark.read.jdbc(self.url, table, predicates=shares, properties=properties)
-        return rows.select(*columns)
+        return [dialect.quoteIdentifier(name) for name in names]
+
+    def _execute(self, spark: SparkSession, statement: str) -> None:
+        """Run a statement that returns no rows, which Spark's JDBC source has no call for."""
+        login = spark._jvm.java.util.Properties()
+        for name, value in self._properties().items():
+            login.setProperty(name, value)
+        connection = spark._jvm.java.sql.DriverManager.getConnection(self.url, login)
+        with closing(connection):
+            connection.createStatement().executeUpdate(statement)
