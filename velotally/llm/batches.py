@@ -19,13 +19,17 @@ _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 @contextmanager
 def small_batches(spark: SparkSession) -> Iterator[None]:
-    """Send rows to Python 2 MB at a time. A task holds several copies of a batch off the heap."""
-    before = spark.conf.get(_BATCH_BYTES)
-    spark.conf.set(_BATCH_BYTES, "2m")
+    """Send rows to Python 2 MB at a time. A task holds several copies of a batch off the heap.
+
+    This holds for the jobs of the calling thread alone, and a size set in the session goes first.
+    """
+    context = spark.sparkContext
+    before = context.getLocalProperty(_BATCH_BYTES)
+    context.setLocalProperty(_BATCH_BYTES, "2m")
     try:
         yield
     finally:
-        spark.conf.set(_BATCH_BYTES, before)
+        context.setLocalProperty(_BATCH_BYTES, before)
 
 
 def text_pieces(batches: Iterable[pa.RecordBatch], piece_bytes: int = 1 << 20) -> Batches:
