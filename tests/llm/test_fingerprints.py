@@ -2,9 +2,9 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import ODD_ROWS, documents, odd_documents, prose, runs_python
+from tests.llm.corpus import ODD_ROWS, documents, odd_documents, prose, runs_python, write_corpus
 from tests.support import frame, rows_of
-from velotally.llm import fingerprints
+from velotally.llm import fingerprints, queries
 from velotally.llm.fingerprints import containment, merge, resemblance, sketch
 
 
@@ -59,3 +59,21 @@ def test_containment_in_a_whole_collection(spark):
     probes = fingerprints.fingerprint_documents(documents(spark, parts[1], parts[2], None))
     found = fingerprints.containment_in(probes, fingerprints.merged_hashes(known))
     assert rows_of(found) == [(0, 1), (1, 0), (2, None)]
+
+
+def test_every_likeness_after_an_edit_equals_that_of_plain_sets(spark, tmp_path):
+    def likeness(one: str, other: str) -> float:
+        (mine, my_least), (theirs, their_least) = brute_force(one), brute_force(other)
+        either = {*mine, *theirs}
+        return len({*mine} & {*theirs}) / len(either) if either else my_least == their_least
+
+    texts = [None, "", "a b", "A b", *(prose(n // 3, 10 * n) for n in range(200))]
+    corpus = write_corpus(tmp_path, documents=documents(spark, *texts))
+    report = queries.edited_text_fingerprints(spark, corpus, F.concat)
+    whole = [text or "" for text in texts]
+    wanted = [
+        (doc_id, len(text), likeness(text, text + following), likeness(text, following))
+        for doc_id, (text, following) in enumerate(zip(whole, whole[1:] + whole[:1]))
+    ]
+    assert rows_of(report, "doc_id n_chars near_edited near_next") == wanted
+    assert not runs_python(report)

@@ -1,5 +1,7 @@
 """Ready-made corpus jobs of ``(spark, corpus)``, where a corpus is a folder of Parquet tables."""
 
+import json
+from collections.abc import Callable, Mapping
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,9 +9,13 @@ from pyspark.sql import functions as F
 
 from velotally.llm import class_lm, filter_audit, language_id, mixing, sharding, simhash, toxicity
 from velotally.llm.decontamination import overlap_report
+from velotally.llm.expressions import constant
+from velotally.llm.fingerprints import as_text, containment, resemblance, sketch
 from velotally.llm.jaccard_join import JaccardJoin, Similarity
 from velotally.llm.lexical_search import build_index, search
 from velotally.llm.secret_scan import corpus_dictionary, fit_secret_model, scan_secrets
+from velotally.llm.successors import beside_next
+from velotally.llm.tool_calls import format_conversations
 from velotally.sources.scratch import materialize, scratch_folder
 from velotally.sources.store import Store
 
@@ -68,6 +74,46 @@ def document_secrets(spark: SparkSession, corpus: str, findings: DataFrame) -> D
     return scan_secrets(docs, fit_secret_model(findings, corpus_dictionary(docs)))
 
 
+def tool_call_records(
+    spark: SparkSession,
+    corpus: str,
+    schemas: Mapping[str, Mapping],
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """The conversations as canonical JSON, their calls checked against each tool's JSON Schema.
+
+    A log of another shape needs ``prepare`` to give it the columns that ``tool_calls`` describes.
+    """
+    declared = [{"name": name, "schema": json.dumps(schema)} for name, schema in schemas.items()]
+    listed = constant(declared, "array<struct<name: string, schema: string>>")
+    tools = spark.range(1).select(F.inline(listed))
+    log = read_corpus_table(spark, corpus, "conversations")
+    return format_conversations(prepare(log) if prepare else log, tools)
+
+
+def edited_text_fingerprints(
+    spark: SparkSession, corpus: str, edit: Callable[[Column, Column], Column]
+) -> DataFrame:
+    """How much of each document an edit leaves, and as a yardstick how like the next one it is.
+
+    ``edit`` makes the new text from a document's own and that of the next by id.
+    """
+    pairs = beside_next(read_corpus_table(spark, corpus, "documents"), sketch=sketch)
+    edited = pairs.withColumn("edited", edit(F.col("text"), F.col("next_text")))
+    own, changed, following = F.col("sketch"), F.col("changed"), F.col("next_sketch")
+    return edited.withColumn("changed", sketch(F.col("edited"))).select(
+        "doc_id",
+        F.length("text").cast("long").alias("n_chars"),
+        F.sha2("edited", 256).alias("edited_sha256"),
+        as_text(own).alias("fingerprint"),
+        as_text(changed).alias("edited_fingerprint"),
+        resemblance(own, changed).alias("near_edited"),
+        resemblance(own, following).alias("near_next"),
+        containment(own, changed).alias("contained_in_edited"),
+        containment(following, changed).alias("next_contained_in_edited"),
+    )
+
+
 def source_mix(spark: SparkSession, corpus: str) -> DataFrame:
     """The words that a mix of the same total size takes from each document."""
     docs = read_corpus_table(spark, corpus, "documents")
