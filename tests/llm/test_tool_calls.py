@@ -5,9 +5,9 @@ import random
 
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import LONG_TEXT, runs_python
+from tests.llm.corpus import LONG_TEXT, runs_python, write_corpus
 from tests.support import configured, frame, plan_of, rows_of
-from velotally.llm import json_schema
+from velotally.llm import json_schema, queries
 from velotally.llm.tool_calls import TOOL_CALLS, format_conversations
 from velotally.operators.ordered import SLICE_ROWS
 
@@ -245,3 +245,12 @@ def test_repeated_null_and_sparse_turns_are_cut_by_the_same_count(spark):
     ]
     texts = [entry["content"] for *_, text in records for entry in json.loads(text)["messages"]]
     assert sorted(texts) == sorted(row[3] for row in rows)
+
+
+def test_the_job_holds_a_stored_log_to_the_given_schemas(spark, tmp_path):
+    rows = [asks(1, call("a"), call("b", arguments="{}")), answers(2, "a"), answers(3, "b")]
+    log = frame(spark, LOG, "conv_id turn role text tool_calls tool_call_id", *rows)
+    corpus = write_corpus(tmp_path, conversations=log)
+    (record,) = queries.tool_call_records(spark, corpus, {"weather": WEATHER}).collect()
+    (problem,) = record.problems
+    assert record.n_calls == 2 and problem.startswith("invalid_arguments b")
