@@ -30,8 +30,8 @@ class Table:
         self.database, self.answers = duckdb.connect(), []
 
     def fill(self, keys: list[tuple]) -> None:
-        columns = {name: pa.array([key[at] for key in keys], "int64") for at, name in enumerate(KEY)}
-        self.database.register("t", pa.table({**columns, "id": range(len(keys))}))
+        values = {name: pa.array([key[at] for key in keys], "int64") for at, name in enumerate(KEY)}
+        self.database.register("t", pa.table({**values, "id": range(len(keys))}))
 
     def ask(self, statement: str) -> list[tuple]:
         self.answers.append(self.database.sql(statement).fetchall())
