@@ -1,7 +1,7 @@
 import pytest
 
 from tests.awkward import awkward_tables, write_archive
-from tests.support import AS_IF_LARGE, configured, data_folder
+from tests.support import AS_IF_LARGE, NO_BROADCASTS, configured, data_folder, shuffled_columns
 from velotally.session import build_session
 from velotally.sources.store import Store
 
@@ -26,6 +26,22 @@ def as_if_large(spark):
         yield
 
 
+@pytest.fixture
+def shuffles(spark, monkeypatch):
+    """The columns of each shuffle in the frames that are written or checkpointed from now on."""
+    seen, kind = [], type(spark.range(0))
+    write, checkpoint = kind.write.fget, kind.checkpoint
+
+    def noted(df):
+        seen.extend(shuffled_columns(df))
+        return df
+
+    monkeypatch.setattr(kind, "write", property(lambda df: write(noted(df))))
+    monkeypatch.setattr(kind, "checkpoint", lambda df: checkpoint(noted(df)))
+    with configured(spark, NO_BROADCASTS):
+        yield seen
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "störe one"))

@@ -10,7 +10,7 @@ import pytest
 
 from tests.support import data_folder, expected, frame, open_duckdb, rows_of
 from velotally import schemas
-from velotally.models import identity
+from velotally.models import identity, ratings
 from velotally.plans.learning import queries
 
 
@@ -129,3 +129,31 @@ def test_rider_pace_ratings(spark, folder):
     people, counts, factors = zip(*rows_of(queries.rider_pace_ratings(spark, folder)))
     assert list(zip(people, counts)) == list(finishes.items())
     assert factors == pytest.approx(np.exp(solution[: len(finishes)]), rel=1e-9)
+
+
+@pytest.fixture
+def two_races(spark):
+    """Made-up results of twelve people on two stages of two races. They serve as the roster too."""
+    return spark.sql(
+        """SELECT id DIV 24 AS race_id, string(id DIV 12) AS stage, 'Elite' AS category,
+                  id % 12 AS bib, id AS entry_id, string(id % 12) AS uci_id, 1 AS laps,
+                  int(1 + (id + id DIV 12) % 12) AS place, 1000 + id * id % 97 AS time_us,
+                  string(NULL) AS status FROM range(45)"""
+    )
+
+
+def test_further_pace_iterations_shuffle_only_numbers(two_races, shuffles):
+    def shuffles_of_text(iterations: int) -> int:
+        shuffles.clear()
+        with pytest.raises(ArithmeticError):
+            ratings.rider_pace_ratings(two_races, two_races, max_iterations=iterations)
+        return sum(bool(columns & {"uci_id", "stage"}) for columns in shuffles)
+
+    assert shuffles_of_text(2) == shuffles_of_text(1) > 0
+
+
+def test_pace_ratings_do_not_depend_on_the_size_of_a_party(two_races, monkeypatch):
+    whole = dict(rows_of(ratings.rider_pace_ratings(two_races, two_races), "uci_id pace_factor"))
+    monkeypatch.setattr(ratings, "PARTY_SIZE", 2)
+    split = dict(rows_of(ratings.rider_pace_ratings(two_races, two_races), "uci_id pace_factor"))
+    assert len(whole) == 12 and split == pytest.approx(whole, rel=1e-9)

@@ -1,7 +1,8 @@
 """Ratings that weigh each result by who else was there.
 
 Both are iterative. The riders of a field are never paired with each other, so an iteration's cost
-grows with the number of results, however large a field is.
+grows with the number of results, however large a field is. People and fields are numbered first, and
+the links between them stay in their buckets, so an iteration shuffles only pairs of numbers.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -9,13 +10,21 @@ from pyspark.sql import functions as F
 
 from velotally.analysis.careers import best_places
 from velotally.analysis.record_audits import finishes
+from velotally.operators.buckets import Buckets
 from velotally.operators.columns import union_sources
 from velotally.operators.joins import attach
 from velotally.operators.roster import attach_person
-from velotally.schemas import FIELD
+from velotally.schemas import FIELD, RACE, RIDER
 from velotally.sources.scratch import checkpoint, materialize
 
 PERSON = ["uci_id"]
+# About the most riders who pool their values in one party, and thus in one task.
+PARTY_SIZE = 50_000
+
+
+def _numbered(df: DataFrame, name: str) -> DataFrame:
+    """Give each row a number. The rows are stored, so all readers see the same."""
+    return materialize(df.withColumn(name, F.monotonically_increasing_id()))
 
 
 def _total(value: Column | str) -> Column:
@@ -94,54 +103,59 @@ def rider_pace_ratings(
     person terms towards 0. The course terms are eliminated, and the equations left for the people
     are solved by preconditioned conjugate gradients, in the form by Chronopoulos and Gear (1989)
     that needs one pass per iteration. No log rating ends up further off than ``tolerance``.
+
+    Riders who finished the same courses of a race form a *party*. Values travel between people and
+    courses by way of the parties, so once per race that a person rode, not once per stage.
     """
     timed = finishes(results).where((F.col("laps") > 0) & (F.col("time_us") > 0))
-    per_bib = timed.groupBy(*FIELD, "bib").agg(
-        F.count("*").alias("rides"), F.sum(F.log(F.col("time_us") / F.col("laps"))).alias("pace")
-    )
-    rides = materialize(attach_person(per_bib, roster).drop("bib"))
-
-    def course_means(amounts: DataFrame, amount: Column) -> DataFrame:
-        """Per person and course, their rides times the course's mean of an amount."""
-        means = amounts.groupBy(*FIELD).agg((F.sum(amount) / F.sum("rides")).alias("mean"))
-        return attach(rides, means, FIELD).withColumn("expected", F.col("rides") * F.col("mean"))
-
-    state = (
-        course_means(rides, F.col("pace"))
-        .groupBy(*PERSON)
-        .agg(
-            F.sum("rides").alias("finishes"),
-            F.sum(F.col("pace") - F.col("expected")).alias("residual"),
-        )
-        .withColumns(dict.fromkeys(("rating", "direction", "effect"), F.lit(0.0)))
+    entries = materialize(attach_person(_routes(timed.dropna(subset=FIELD)), roster))
+    rides = entries.select(*RACE, *PERSON, F.inline("legs"))
+    totals = F.sum("rides").alias("finishes"), F.sum("pace").alias("pace")
+    people = _numbered(rides.groupBy(*PERSON).agg(*totals), "person")
+    courses = _numbered(rides.groupBy(*FIELD).agg(*totals), "course")
+    members, legs = _parties(entries, people, courses)
+    buckets = Buckets.for_rows(results.sparkSession, members.count())
+    parties_of, members_of = (buckets.store(members, key) for key in ("person", "party"))
+    courses_of, parties_on = (buckets.store(legs, key) for key in ("party", "course"))
+    weighted = F.col("rides") * F.col("value")
+
+    def with_expected(per_person: DataFrame, course_sums: DataFrame) -> DataFrame:
+        """Add ``expected``: over a person's rides, the sum of each course's mean."""
+        means = buckets.send(course_sums, parties_on, "course", "party", weighted / F.col("size"))
+        expected = buckets.send(means, members_of, "party", "person", "value")
+        return per_person.join(expected.toDF("person", "expected").hint("shuffle_hash"), "person")
+
+    state = buckets.store(
+        with_expected(people, courses.select("course", F.col("pace").alias("value")))
+        .select("person", "finishes", (F.col("pace") - F.col("expected")).alias("residual"))
+        .withColumns(dict.fromkeys(("rating", "direction", "effect"), F.lit(0.0))),
+        "person",
     )
-    carried = [name for name in state.columns if name not in PERSON]
     residual = F.col("residual")
     guess = residual / (F.col("finishes") + shrinkage)
     guess_effect = residual - F.col("expected")
 
     step = energy = None
     for _ in range(max_iterations):
-        guesses = attach(rides, state.select(*PERSON, guess.alias("guess")), PERSON)
-        spread = course_means(guesses, F.col("rides") * F.col("guess")).select(*PERSON, "expected")
-        state, sums = checkpoint(
-            union_sources(state, spread)
-            .groupBy(*PERSON)
-            .agg(*(F.sum(name).alias(name) for name in (*carried, "expected"))),
-            energy=_total(residual * guess),
-            curvature=_total(guess_effect * guess),
-            largest=F.max(F.abs(residual)),
-        )
+        pooled = buckets.send(state, parties_of, "person", "party", guess)
+        course_sums = buckets.send(pooled, courses_of, "party", "course", weighted)
+        state = buckets.store(with_expected(state, course_sums), "person")
+        sums = state.agg(
+            _total(residual * guess).alias("energy"),
+            _total(guess_effect * guess).alias("curvature"),
+            F.max(F.abs(residual)).alias("largest"),
+        ).first()
         # Each equation's own term outweighs its others by the shrinkage, which bounds the error.
         if (sums["largest"] or 0.0) <= tolerance * shrinkage:
-            return state.select(*PERSON, "finishes", F.exp("rating").alias("pace_factor"))
+            named = state.join(people.select("person", *PERSON).hint("merge"), "person")
+            return named.select(*PERSON, "finishes", F.exp("rating").alias("pace_factor"))
 
         turn = sums["energy"] / energy if energy else 0.0
         energy = sums["energy"]
         step = energy / (sums["curvature"] - (turn * energy / step if step else 0.0))
         direction, effect = guess + turn * F.col("direction"), guess_effect + turn * F.col("effect")
         state = state.select(
-            *PERSON,
+            "person",
             "finishes",
             (residual - step * effect).alias("residual"),
             (F.col("rating") + step * direction).alias("rating"),
@@ -149,3 +163,41 @@ def rider_pace_ratings(
             effect.alias("effect"),
         )
     raise ArithmeticError(f"the pace ratings did not converge in {max_iterations} iterations")
+
+
+def _routes(timed: DataFrame) -> DataFrame:
+    """Per race and bib, the ``legs``: each course with its number of rides and summed log pace."""
+    pace = F.sum(F.log(F.col("time_us") / F.col("laps")))
+    leg = F.struct("stage", "category", "rides", "pace")
+    return (
+        timed.repartition(*RIDER)
+        .groupBy(*FIELD, "bib")
+        .agg(F.count("*").alias("rides"), pace.alias("pace"))
+        .groupBy(*RIDER)
+        .agg(F.sort_array(F.collect_list(leg)).alias("legs"))
+    )
+
+
+def _parties(
+    entries: DataFrame, people: DataFrame, courses: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Who is in which ``party``, and the ``rides`` of each of its members on each course."""
+    route = [*RACE, "stage", "category", "rides"]
+    routed = entries.select(*RACE, *PERSON, "legs.stage", "legs.category", "legs.rides")
+    parts = F.ceil(F.count("*") / PARTY_SIZE).alias("parts")
+    routes = _numbered(routed.groupBy(*route).agg(parts), "route")
+    stride = (routes.agg(F.max("route")).first()[0] or 0) + 1
+    party = (F.col("route") + F.col("part") * stride).alias("party")
+
+    riders = attach(routed, routes.hint("merge"), route).withColumn(
+        "part", F.pmod(F.xxhash64(*PERSON), "parts")
+    )
+    members = attach(riders.select(*PERSON, party), people.hint("merge"), PERSON)
+    ridden = routes.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
+        *RACE, party, F.inline(F.arrays_zip("stage", "category", "rides"))
+    )
+    legs = attach(ridden, courses.hint("merge"), FIELD)
+    return (
+        materialize(members.select("person", "party")),
+        materialize(legs.select("party", "course", "rides", F.col("finishes").alias("size"))),
+    )
