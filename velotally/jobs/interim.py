@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from velotally.functions.durations import utc_date
 from velotally.jobs import load, reports, rosters
 from velotally.jobs.run import Setup
-from velotally.operators.joins import attach
+from velotally.operators.joins import attach, lookup_table
 from velotally.parallel import side_by_side
 from velotally.race_data import RaceData
 from velotally.schemas import FILE, RACE
@@ -90,7 +90,7 @@ def _in_force(
     moment, file_id = order
     seen = attach(files, runs, RACE).where(utc_date(F.col(moment)) <= F.col("run_day"))
     newest = F.xxhash64(F.max(F.struct(*order, "path"))["path"]).alias(file_id)
-    users = materialize(seen.groupBy("run", *per).agg(newest).drop(*per))
+    users = lookup_table(seen.groupBy("run", *per).agg(newest).drop(*per))
     return files.withColumn(file_id, F.xxhash64("path")).join(users, file_id, "left_semi"), users
 
 
@@ -107,11 +107,11 @@ def _check_runs(
 
     def read_uploads() -> list[DataFrame]:
         chosen, users = _in_force(inbox.uploads, runs, ["file_name"], load.UPLOAD_ORDER)
-        return [_per_run(rows, users, ["upload_id"]) for rows in read_workbooks(chosen)]
+        return [_per_run(rows, users, ["upload_id"]) for rows in (chosen, *read_workbooks(chosen))]
 
-    riders, workbooks = side_by_side(runs.sparkSession, read_rosters, read_uploads)
+    riders, (files, *workbooks) = side_by_side(runs.sparkSession, read_rosters, read_uploads)
     checked = load.check_workbooks(
-        *workbooks, riders, calendar, setup.category_maps, setup.rules, still_on=True
+        *workbooks, riders, calendar, setup.category_maps, setup.rules, still_on=True, files=files
     )
     return checked, riders
 
@@ -119,8 +119,9 @@ def _check_runs(
 def _rank_runs(setup: Setup, tables: dict[str, DataFrame], good: DataFrame) -> Store:
     """A scratch store with the tables and the standings of the good runs."""
     store, races = scratch_store(good.sparkSession), _per_run(setup.races, good, RACE)
-    accepted = {name: attach(rows, races, RACE, "left_semi") for name, rows in tables.items()}
-    store.replace_all(accepted, races.select(*RACE))
+    keys = lookup_table(races.select(*RACE))
+    accepted = {name: attach(rows, keys, RACE, "left_semi") for name, rows in tables.items()}
+    store.replace_all(accepted, keys)
     data = RaceData.read_by(store.read, setup.rules)
     reports.store_standings(data, races, setup.team_quotas, store)
     return store

@@ -198,15 +198,21 @@ def check_workbooks(
     category_maps: DataFrame,
     rules: Rules = DEFAULT_RULES,
     still_on: bool = False,
+    files: DataFrame | None = None,
 ) -> Checked:
-    """Read and check one upload per file. A race that is ``still_on`` needs one result file."""
+    """Read and check one upload per file. A race that is ``still_on`` needs one result file.
+
+    Naming the ``files`` that were parsed saves the pass over the cells that would find them.
+    """
     cells = upload_cells.drop(*UPLOAD_ORDER)
+    if files is None:
+        files = union_sources(cells, unreadable)
     result_rows, placing_rows, matrices, used = side_by_side(
         cells.sparkSession,
         lambda: materialize(result_sheets.read_result_sheets(cells, category_maps, rules)),
         lambda: materialize(placing_sheets.read_placing_sheets(cells, roster)),
         lambda: materialize(grid.of_kind(cells, "schedule").hint("rebalance")),
-        lambda: materialize(union_sources(cells, unreadable).select(*FILE, "book_kind").distinct()),
+        lambda: materialize(files.select(*FILE, "book_kind").distinct()),
     )
 
     races = used.select(*RACE).distinct()
