@@ -51,6 +51,12 @@ def test_running_values_do_not_depend_on_the_slices(table, scores):
     assert rows_of(ordered.running(table, ["team"], ["score", "bib"], measures)) == wanted
 
 
+def test_values_over_a_whole_group_do_not_depend_on_the_slices(table, scores):
+    measures = {"sum": ordered.overall(F.sum, F.col("bib"))}
+    wanted = [(*row, sum(each[2] for each in rows)) for rows in by_group(scores) for row in rows]
+    assert rows_of(ordered.running(table, ["team"], ["score", "bib"], measures)) == wanted
+
+
 def test_sketched_positions_do_not_depend_on_the_cuts(table, scores):
     wanted = [(*row, pos) for rows in by_group(scores) for pos, row in enumerate(rows, start=1)]
     assert rows_of(ordered.positions(table, ["team"], ["score", "bib"])) == wanted

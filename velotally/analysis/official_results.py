@@ -10,6 +10,8 @@
 * Whoever is further behind the winner than the stage's time limit allows is over the limit.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from velotally.functions.arithmetic import floor_div
 from velotally.functions.durations import MINUTE_US, SECOND_US
 from velotally.operators import ordered
 from velotally.operators.columns import union_sources
-from velotally.operators.joins import attach
+from velotally.operators.joins import attach, lookup_table
 from velotally.operators.times import lap_adjust
 from velotally.schemas import FIELD, RACE, STAGE
 from velotally.sources.scratch import materialize
@@ -40,7 +42,7 @@ def official_results(
     """
     rides = materialize(_single_rides(results))
     if place_by_time:
-        rides = materialize(_placed_by_time(rides))
+        rides = _placed_by_time(rides)
     finished = F.col("place").isNotNull() & F.col("status").isNull()
     timed = _official_times(attach(_sound_times(rides.where(finished)), stage_rules, STAGE, "left"))
     limit = F.col("winner_us").cast("decimal(25)") * (F.col("time_limit_pct").cast("long") + 100)
@@ -77,24 +79,36 @@ def _single_rides(results: DataFrame) -> DataFrame:
 
 
 def _placed_by_time(rides: DataFrame) -> DataFrame:
-    judged = rides.dropna(subset="place").select(*FIELD).distinct()
+    fields = rides.groupBy(*FIELD).agg(F.count("place").alias("placed"))
+    open_fields = lookup_table(fields.where(F.col("placed") == 0).select(*FIELD))
     timed = rides.where(F.col("status").isNull() & F.col("recorded_us").isNotNull())
-    unjudged = _flag_sound(attach(timed, judged, FIELD, "left_anti"))
+    unjudged = _flag_sound(attach(timed, open_fields, FIELD, "left_semi"))
     order = [~F.col("sound"), F.col("laps").isNull(), -F.col("laps"), "recorded_us", "bib"]
     placed = ordered.stored_positions(unjudged, FIELD, order).select(*FIELD, "bib", "pos")
-    place = F.coalesce("place", "pos")
-    return rides.join(placed, [*FIELD, "bib"], "left").withColumn("place", place).drop("pos")
+    joined = rides.join(lookup_table(placed), [*FIELD, "bib"], "left")
+    return joined.withColumn("place", F.coalesce("place", "pos")).drop("pos")
+
+
+def _is_sound() -> Column:
+    return (F.abs(F.col("recorded_us") - F.col("median_us")) <= SOUND_US).eqNullSafe(True)
+
 
+def _flag_sound(finishers: DataFrame, *passes: Mapping[str, ordered.Measure]) -> DataFrame:
+    """Add ``sound``, and the measures of further passes over each field in the same shuffle.
 
-def _flag_sound(finishers: DataFrame) -> DataFrame:
-    """Add ``sound``. The lower median is found by position, so no task holds a whole field."""
-    timed = finishers.dropna(subset="recorded_us").select(*FIELD, "recorded_us", "bib")
-    middles = timed.groupBy(*FIELD).agg(F.ceil(F.count("*") / 2).alias("pos"))
-    by_time = ordered.stored_positions(timed, FIELD, ["recorded_us", "bib"])
-    middle = by_time.join(middles, [*FIELD, "pos"])
-    medians = materialize(middle.select(*FIELD, F.col("recorded_us").alias("median_us")))
-    near = F.abs(F.col("recorded_us") - F.col("median_us")) <= SOUND_US
-    return attach(finishers, medians, FIELD, "left").withColumn("sound", near.eqNullSafe(True))
+    The lower median is found by position, so no task holds the whole of a long field.
+    """
+    time = F.col("recorded_us")
+    has_time = time.isNotNull().cast("int")
+    middle = F.when(F.col("by_time") == F.ceil(F.col("timed") / 2), time)
+    return ordered.running(
+        finishers,
+        FIELD,
+        ["recorded_us", "bib"],
+        {"by_time": ordered.total(has_time), "timed": ordered.overall(F.sum, has_time)},
+        {"median_us": ordered.overall(F.max, middle)},
+        *passes,
+    ).withColumn("sound", _is_sound())
 
 
 def _sound_times(finishers: DataFrame) -> DataFrame:
@@ -103,15 +117,14 @@ def _sound_times(finishers: DataFrame) -> DataFrame:
     A rider without a sound time borrows the ride of the first who has one. No running maximum
     along the judges' order is lower than that, so it shows only ahead of that rider.
     """
-    checked = _flag_sound(finishers)
-    own = F.when(F.col("sound"), F.struct(*_JUDGED_ORDER, "recorded_us", "laps"))
-    fields = checked.groupBy(*FIELD).agg(
-        F.min(own).alias("first_sound"),
-        F.min(own["recorded_us"]).alias("best_time_us"),
-        F.max(own["laps"]).alias("best_laps"),
-    )
+    own = F.when(_is_sound(), F.struct(*_JUDGED_ORDER, "recorded_us", "laps"))
+    bests = {
+        "first_sound": ordered.overall(F.min, own),
+        "best_time_us": ordered.overall(F.min, own["recorded_us"]),
+        "best_laps": ordered.overall(F.max, own["laps"]),
+    }
     ride = F.coalesce(own, "first_sound")
-    riding = attach(checked, fields, FIELD).withColumns(
+    riding = _flag_sound(finishers.dropna(subset=FIELD), bests).withColumns(
         {"time_us": ride["recorded_us"], "laps": ride["laps"]}
     )
     return lap_adjust(riding).select(*finishers.columns, "sound", "adjusted_us")

@@ -23,9 +23,9 @@ from velotally.analysis.official_results import CLASSIFIED, official_results
 from velotally.operators import awards, ordered, teams, times
 from velotally.operators.columns import format_durations, union_sources
 from velotally.operators.joins import attach
-from velotally.operators.roster import flag_registered
+from velotally.operators.roster import latest_entries
 from velotally.race_data import RaceData
-from velotally.schemas import CLASSIFICATION, FIELD, RESULT, SLOT, STAGE, STAGE_RULES, TEAM
+from velotally.schemas import CLASSIFICATION, FIELD, RIDER, SLOT, STAGE, STAGE_RULES, TEAM
 from velotally.sources.scratch import materialize
 
 ENTRANT = [*CLASSIFICATION, "bib"]
@@ -80,7 +80,9 @@ def official_rides(data: RaceData, race_stages: DataFrame, stage_rules: DataFram
     # A rider has one row per stage, so this window is no longer than the race's calendar.
     so_far = Window.partitionBy(*ENTRANT).orderBy("stage_no")
     clean_record = F.count_if(F.col("fault").isNull()).over(so_far) == F.col("stage_no")
-    flagged = flag_registered(dated, data.roster, ["team"])
+    # A plain join by rider, whose shuffle the window uses too.
+    entries = latest_entries(data.roster, ["team"]).withColumn("registered", F.lit(True))
+    flagged = dated.join(entries, RIDER, "left").fillna({"registered": False})
     return _stage_places(flagged.withColumn("counts", clean_record & F.col("registered")))
 
 
@@ -117,6 +119,10 @@ def general_classification(rides: DataFrame, data: RaceData) -> DataFrame:
         *SLOT, "award_type", "bib"
     )
     bonus = awards.stage_bonus(replace(data, schedule=offered, placings=taken.distinct()))
+    # Gathered per rider, the bonuses join in the shuffle that adds up the rides.
+    bonuses = bonus.groupBy(*RIDER).agg(
+        F.map_from_entries(F.collect_list(F.struct("stage", "bonus_s"))).alias("bonuses")
+    )
 
     # The first thing that went wrong: a fault, unless a stage before it was missed.
     first_lapse = F.min(F.when(~F.col("counts"), F.struct("stage_no", "fault")))
@@ -128,7 +134,8 @@ def general_classification(rides: DataFrame, data: RaceData) -> DataFrame:
         .otherwise("missed_stage")
     )
     riders = (
-        rides.join(bonus, RESULT, "left")
+        rides.join(bonuses, RIDER, "left")
+        .withColumn("bonus_s", F.try_element_at("bonuses", "stage"))
         .groupBy(*ENTRANT, "team")
         .agg(
             standing.alias("standing"),

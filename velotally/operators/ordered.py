@@ -41,7 +41,8 @@ class Measure:
     Attributes:
         local: The value within one slice, given the ordered window.
         summary: What a slice tells the others, as an aggregate given the sort key.
-        gather: An aggregate over the summaries of the slices before, or after if ``ahead``.
+        gather: An aggregate over the summaries of the slices before, or after if ``ahead``, or of
+            all the group's slices if ``whole``.
         merge: The final value, from the local one and the gathered one, which may be null.
     """
 
@@ -50,6 +51,7 @@ class Measure:
     gather: Callable[[Column], Column]
     merge: Callable[[Column, Column], Column]
     ahead: bool = False
+    whole: bool = False
 
 
 def _plus(local: Column, earlier: Column) -> Column:
@@ -86,6 +88,18 @@ def highest(value: Column) -> Measure:
     )
 
 
+def overall(aggregate: Callable[[Column], Column], value: Column) -> Measure:
+    """The ``F.sum``, ``F.min`` or ``F.max`` of a value over the row's whole group."""
+    every_row = Window.unboundedPreceding, Window.unboundedFollowing
+    return Measure(
+        local=lambda window: aggregate(value).over(window.rowsBetween(*every_row)),
+        summary=lambda key: aggregate(value),
+        gather=aggregate,
+        merge=lambda local, gathered: gathered,
+        whole=True,
+    )
+
+
 def first(value: Column) -> Measure:
     """A non-null value as it is in the group's first row."""
     return Measure(
@@ -295,7 +309,8 @@ def _by_slices(
 
     def from_other_slices(name: str, measure: Measure) -> Column:
         along = Window.partitionBy(*groups).orderBy(-slice_no if measure.ahead else slice_no)
-        others = along.rowsBetween(Window.unboundedPreceding, -1)
+        last = Window.unboundedFollowing if measure.whole else -1
+        others = along.rowsBetween(Window.unboundedPreceding, last)
         return measure.gather(F.col(name)).over(others).alias(name)
 
     carry = F.struct(*(from_other_slices(name, measure) for name, measure in measures.items()))
