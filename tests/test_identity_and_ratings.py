@@ -157,3 +157,12 @@ def test_pace_ratings_do_not_depend_on_the_size_of_a_party(two_races, monkeypatc
     monkeypatch.setattr(ratings, "PARTY_SIZE", 2)
     split = dict(rows_of(ratings.rider_pace_ratings(two_races, two_races), "uci_id pace_factor"))
     assert len(whole) == 12 and split == pytest.approx(whole, rel=1e-9)
+
+
+def test_further_prestige_iterations_shuffle_only_numbers(two_races, shuffles):
+    def shuffles_of_text(iterations: int) -> int:
+        shuffles.clear()
+        ratings.rider_prestige(two_races, two_races, iterations)
+        return sum(bool(columns & {"uci_id", "stage"}) for columns in shuffles)
+
+    assert shuffles_of_text(2) == shuffles_of_text(1) > 0

@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 from velotally.analysis.careers import best_places
 from velotally.analysis.record_audits import finishes
 from velotally.operators.buckets import Buckets
-from velotally.operators.columns import union_sources
 from velotally.operators.joins import attach
 from velotally.operators.roster import attach_person
 from velotally.schemas import FIELD, RACE, RIDER
-from velotally.sources.scratch import checkpoint, materialize
+from velotally.sources.scratch import materialize
 
 PERSON = ["uci_id"]
 # About the most riders who pool their values in one party, and thus in one task.
@@ -42,54 +41,54 @@ def rider_prestige(
     placed = materialize(best_places(results.where(F.col("place") >= 1), roster, FIELD))
     won = F.col("place") == 1
     wins = placed.where(won).drop("place")
-    defeats = attach(
-        placed.where(~won), wins.groupBy(*FIELD).agg(F.count("*").alias("winners")), FIELD
+    fields = _numbered(wins.groupBy(*FIELD).agg(F.count("*").alias("winners")), "field")
+    rides = materialize(
+        attach(placed, fields.hint("merge"), FIELD, "left").select(
+            *PERSON, "field", won.alias("won"), F.when(~won, F.col("winners")).alias("gives")
+        )
+    )
+    people = _numbered(
+        rides.groupBy(*PERSON).agg(
+            F.sum("gives").alias("given"), F.bool_or("won").alias("has_won")
+        ),
+        "person",
     )
-    people = materialize(
-        union_sources(defeats, placed)
-        .groupBy(*PERSON)
-        .agg(F.sum("winners").alias("given"), F.bool_or(won).alias("has_won"))
+    links = materialize(
+        attach(rides.dropna(subset="field"), people.hint("merge"), PERSON).drop(*PERSON, "gives")
     )
-    ballots = attach(defeats, people, PERSON).select(
-        *FIELD,
-        F.col("uci_id").alias("voter"),
-        "has_won",
-        (1 / F.col("given")).alias("share"),
+    buckets = Buckets.for_rows(results.sparkSession, links.count())
+    ballots = links.where(~F.col("won"))
+    winners = buckets.store(links.where("won").select("field", "person"), "field")
+    winners_ballots = buckets.store(ballots.where("has_won"), "person")
+    pools = ballots.groupBy("field").agg(
+        F.sum(1 / F.col("given")).alias("shares"), F.count("*").alias("votes")
     )
-    received = materialize(
-        _to_winners(ballots.withColumn("votes", F.lit(1)), wins, "share", "votes")
-        .groupBy(*PERSON)
-        .agg(F.sum("share").alias("shares"), F.sum("votes").alias("votes"))
+    received = buckets.store(
+        winners.join(pools.hint("merge"), "field")
+        .groupBy("person")
+        .agg(F.sum("shares").alias("shares"), F.sum("votes").alias("votes")),
+        "person",
     )
-    winners_ballots = materialize(ballots.where("has_won").drop("has_won"))
-    flow = (F.col("share") * F.col("earned")).alias("flow")
+    vote = F.col("earned") / F.col("given")
 
     population = max(people.count(), 1)
-    base, earned = 1 / population, received.select(*PERSON, F.lit(0.0).alias("earned"))
+    base, earned = 1 / population, received.select("person", F.lit(0.0).alias("earned"))
     for _ in range(iterations):
-        from_base = received.select(*PERSON, (F.col("shares") * base).alias("flow"))
-        cast = attach(winners_ballots, earned.withColumnRenamed("uci_id", "voter"), ["voter"])
-        from_winners = _to_winners(cast.select(*FIELD, flow), wins, "flow")
-        inflow = from_winners.union(from_base).groupBy(*PERSON)
-        earned, sums = checkpoint(
-            inflow.agg((F.sum("flow") * damping).alias("earned")), earned=_total("earned")
-        )
+        pooled = buckets.send(earned, winners_ballots, "person", "field", vote)
+        from_winners = buckets.send(pooled, winners, "field", "person", "value")
+        inflow = F.col("shares") * base + F.coalesce("value", F.lit(0.0))
+        paid = received.join(from_winners.hint("shuffle_hash"), "person", "left")
+        earned = buckets.store(paid.select("person", (inflow * damping).alias("earned")), "person")
         # Scores add up to 1, so whatever was not won is the part that everyone shares.
-        base = (1 - sums["earned"]) / population
+        base = (1 - earned.agg(_total("earned")).first()[0]) / population
 
     return (
-        people.join(received.join(earned, PERSON), PERSON, "left")
+        people.join(received.join(earned.hint("merge"), "person"), "person", "left")
         .fillna(0)
         .select(*PERSON, "votes", (F.col("earned") + base).alias("prestige"))
     )
 
 
-def _to_winners(sent: DataFrame, wins: DataFrame, *amounts: str) -> DataFrame:
-    """Pool amounts per field and give the whole pool to each of its winners."""
-    pooled = sent.groupBy(*FIELD).agg(*(F.sum(name).alias(name) for name in amounts))
-    return attach(wins, pooled, FIELD).select(*PERSON, *amounts)
-
-
 def rider_pace_ratings(
     results: DataFrame,
     roster: DataFrame,
