@@ -2,34 +2,20 @@
 
 import unicodedata
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import SparkSession
+
+from velotally.parallel import small_batches
+
+__all__ = ["Batches", "Characters", "small_batches", "text_pieces", "utf8"]
 
 Batches = Iterator[pa.RecordBatch]
 
 # Every row counts this much besides its text, which also bounds the rows of a piece.
 _ROW_BYTES = 2048
-_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
-
-
-@contextmanager
-def small_batches(spark: SparkSession) -> Iterator[None]:
-    """Send rows to Python 2 MB at a time. A task holds several copies of a batch off the heap.
-
-    This holds for the jobs of the calling thread alone, and a size set in the session goes first.
-    """
-    context = spark.sparkContext
-    before = context.getLocalProperty(_BATCH_BYTES)
-    context.setLocalProperty(_BATCH_BYTES, "2m")
-    try:
-        yield
-    finally:
-        context.setLocalProperty(_BATCH_BYTES, before)
 
 
 def text_pieces(batches: Iterable[pa.RecordBatch], piece_bytes: int = 1 << 20) -> Batches:

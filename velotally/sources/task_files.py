@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import partial
+from itertools import islice
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -19,13 +20,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from velotally.parallel import over_all_tasks
+from velotally.parallel import over_all_tasks, small_batches
 from velotally.sources.files import Folder
 
 # Ship these functions with the tasks, so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_BATCH_ENTRIES = 5_000
 _ENTRY = pa.schema({"path": pa.string(), "length": pa.int64(), "modified_at": pa.int64()})
 
 Batches = Iterator[pa.RecordBatch]
@@ -102,7 +104,9 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
         for batch in batches:
             yield batch.filter(batch["length"].is_valid()).cast(_ENTRY)
             for path in batch["path"].filter(batch["length"].is_null()).to_pylist():
-                yield pa.RecordBatch.from_pylist(list(files.entries(path, recursive)), _ENTRY)
+                entries = files.entries(path, recursive)
+                while chunk := list(islice(entries, _BATCH_ENTRIES)):
+                    yield pa.RecordBatch.from_pylist(chunk, _ENTRY)
 
     schema = from_arrow_schema(_ENTRY)
     root = spark.range(1, numPartitions=1).select(
@@ -138,7 +142,7 @@ def with_text(ranges: DataFrame) -> DataFrame:
 
 
 def write_files(files: DataFrame, location: str) -> None:
-    """Write one file per row, from the columns ``name`` and ``content``."""
+    """Write one file per row, from the columns ``name`` and ``content``, a few MB at a time."""
 
     def write(batches: Batches) -> Batches:
         target = TaskFiles()
@@ -149,4 +153,5 @@ def write_files(files: DataFrame, location: str) -> None:
             yield batch.select(["name"])
 
     named = files.select("name", F.col("content").cast("binary"))
-    named.mapInArrow(write, "name string").write.format("noop").mode("append").save()
+    with small_batches(files.sparkSession):
+        named.mapInArrow(write, "name string").write.format("noop").mode("append").save()
