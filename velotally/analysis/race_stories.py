@@ -12,6 +12,7 @@ from velotally.operators.columns import union_sources
 from velotally.operators.joins import attach
 from velotally.operators.roster import attach_roster
 from velotally.operators.times import BY_TIME
+from velotally.parallel import in_bounded_tasks
 from velotally.race_data import RaceData
 from velotally.schemas import CLASSIFICATION, COMPETITION, FIELD, RACE, RIDER, STAGE, TEAM
 from velotally.sources.scratch import materialize
@@ -93,7 +94,8 @@ def number_bunches(finishers: DataFrame, split_us: int = SECOND_US) -> DataFrame
 
 def finish_groups(results: DataFrame) -> DataFrame:
     """One row per bunch that crossed the line together, with its size, times and gap."""
-    finishers = finishes(results, "laps").select(*SAME_LAP, *BY_TIME).distinct()
+    timed = finishes(results, "laps").select(*SAME_LAP, *BY_TIME)
+    finishers = in_bounded_tasks(timed, results.count(), timed.columns).distinct()
     return (
         number_bunches(finishers)
         .groupBy(*SAME_LAP, "group_no")

@@ -20,6 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from velotally.parallel import in_bounded_tasks
 from velotally.sources.scratch import materialize, measured
 
 # The session setting for the rows per slice, and its default.
@@ -147,10 +148,11 @@ def running(
     long_groups = stored.groupBy(*groups).count().where(F.col("count") > slice_rows)
     long_rows = sum(rows for (rows,) in long_groups.select("count").collect())
     if not long_rows:
-        return _in_one_window(grouped.drop("_group"), groups, order, passes)
+        return _in_one_window(stored, size["rows"], groups, order, passes)
 
     long_keys = F.broadcast(long_groups.select(F.struct(*groups).alias("_group")))
-    short = _in_one_window(grouped.join(long_keys, "_group", "left_anti"), groups, order, passes)
+    others = grouped.join(long_keys, "_group", "left_anti").drop("_group")
+    short = _in_one_window(others, size["rows"] - long_rows, groups, order, passes)
     long = materialize(
         grouped.join(long_keys, "_group", "left_semi")
         .drop("_group")
@@ -159,7 +161,7 @@ def running(
     )
     for measures in passes:
         long = _by_slices(long, groups, order, measures)
-    return short.drop("_group").unionByName(long.drop("_slice"))
+    return short.unionByName(long.drop("_slice"))
 
 
 def positions(df: DataFrame, groups: Sequence[str], order: Order, name: str = "pos") -> DataFrame:
@@ -288,8 +290,13 @@ def _as_struct(order: Order) -> Column:
 
 
 def _in_one_window(
-    df: DataFrame, groups: Sequence[str], order: Order, passes: Sequence[Mapping[str, Measure]]
+    df: DataFrame,
+    rows: int,
+    groups: Sequence[str],
+    order: Order,
+    passes: Sequence[Mapping[str, Measure]],
 ) -> DataFrame:
+    df = in_bounded_tasks(df, rows, groups)
     window = Window.partitionBy(*groups).orderBy(*order)
     for measures in passes:
         df = df.withColumns({name: measure.local(window) for name, measure in measures.items()})

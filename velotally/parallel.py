@@ -1,6 +1,6 @@
 """Keeping all executors busy where Spark by itself would not."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
@@ -9,6 +9,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+TASK_ROWS = 500_000
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -53,3 +54,15 @@ def over_all_tasks(df: DataFrame, *keys: str | Column) -> DataFrame:
         spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
     )
     return df.repartition(tasks, F.xxhash64(*keys))
+
+
+def in_bounded_tasks(df: DataFrame, rows: int, keys: Sequence[str]) -> DataFrame:
+    """Partition a frame of so many rows by keys, about ``TASK_ROWS`` at most to a task.
+
+    Spark sizes tasks by compressed bytes, which for narrow rows means millions of them in a task's
+    sorts and hash tables. A frame that fits into one task stays as it is.
+    """
+    if rows <= TASK_ROWS or not keys:
+        return df
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, rows // TASK_ROWS + 1)
+    return df.repartition(tasks, *keys)
