@@ -74,6 +74,13 @@ def test_a_statement_skips_the_steps_and_the_results_that_it_does_not_ask_for(sp
     assert "EqualTo(race_id,1)" in scans[0]
 
 
+@pytest.mark.usefixtures("awkward_views")
+@pytest.mark.parametrize("view", ["points_totals", "stage_bonus"])
+def test_no_task_holds_all_awards_for_being_small_on_disk(spark, view):
+    plan = plan_of(spark.table(f"awkward.{view}"))
+    assert re.findall(r"\) (\w+Join).*\nLeft keys .*\blap#", plan) == ["SortMergeJoin"]
+
+
 def test_a_table_is_replaced_from_itself_and_survives_a_failed_replacement(spark, tmp_path):
     names = Namespace(spark, "replaced")
     first = names.replace_table("t", spark.range(3), str(tmp_path))

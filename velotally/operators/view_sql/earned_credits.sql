@@ -1,5 +1,6 @@
 -- What each placing earns per award type, whether or not its bib is registered.
-SELECT race_id, stage, category, offers.award_type, bib, credit
+-- Both tables look small in Parquet and are large in memory, so neither may be broadcast.
+SELECT /*+ MERGE(offers) */ race_id, stage, category, offers.award_type, bib, credit
 FROM {award_placings} AS placings
 JOIN (
     SELECT race_id, stage, category, lap, place, award_type, sum(credit) AS credit
