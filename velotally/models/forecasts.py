@@ -5,7 +5,7 @@ towards the overall mean where there is little to go by. A training row gets the
 its own race, since a model would otherwise learn to trust a record that contains the answer.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from velotally.models.linear import fit_linear, logistic, logit
 from velotally.operators import ordered
-from velotally.operators.joins import attach
-from velotally.operators.roster import flag_registered
-from velotally.schemas import FIELD, RACE, RESULT
+from velotally.operators.joins import attach, lookup_table
+from velotally.operators.roster import flag_registered, latest_entries
+from velotally.schemas import FIELD, RACE, RESULT, RIDER
 from velotally.sources.scratch import materialize
 
 
@@ -42,7 +42,8 @@ def predict_abandons(
         .agg(F.max(status.eqNullSafe("DNF").cast("double")).alias("label"))
     )
     categories = results.groupBy(*RESULT).agg(F.min("category").alias("category"))
-    rows, mean = _examples(starts.join(categories, RESULT), roster, races, from_season, default=0.0)
+    starters = flag_registered(starts.join(categories, RESULT), roster, ["uci_id"])
+    rows, mean = _examples(starters, races, from_season, default=0.0, details=["race_name"])
 
     priors = {"uci_id": 20.0, "category": 200.0, "race_name": 200.0}
     rows = _with_track_records(rows, priors, mean)
@@ -74,19 +75,20 @@ def predict_stage_rank(
 ) -> Fitted:
     """From a season on, the share of the field expected ahead of each rider, by regression."""
     # Riders without a place stay in, so that a field's strength does not tell who finished.
-    entrants = results.groupBy(*FIELD, "bib").agg(F.min("place").alias("place"))
-    sizes = entrants.groupBy(*FIELD).agg(F.count("place").alias("size"))
+    places = results.repartition(*RIDER).groupBy(*FIELD, "bib").agg(F.min("place").alias("place"))
+    entrants = places.join(latest_entries(roster, ["uci_id"]), RIDER, "left")
     unplaced = F.col("place").isNull()
-    ranked = ordered.shared_positions(entrants, FIELD, [unplaced, "place"], "bib")
+    size = ordered.overall(F.sum, (~unplaced).cast("int"))
+    ranked = ordered.shared_positions(entrants, FIELD, [unplaced, "place"], "bib", size=size)
     share = F.when(~unplaced, F.try_divide(F.col("pos") - 1, F.col("size") - 1))
-    shares = attach(ranked, sizes, FIELD).select(*FIELD, "bib", share.alias("label"))
-    rows, mean = _examples(shares, roster, races, from_season, default=0.5)
+    shares = ranked.select(*FIELD, "bib", "uci_id", share.alias("label"))
+    rows, mean = _examples(shares, races, from_season, default=0.5)
     is_example = F.col("known") & F.col("label").isNotNull()
     can_learn = not rows.where(is_example).isEmpty()
 
     rows = _with_track_records(rows, {"uci_id": 1.0}, mean)
     fields = rows.groupBy(*FIELD).agg(F.avg("uci_id_record").alias("field_record"))
-    rows = attach(rows, fields, FIELD)
+    rows = materialize(attach(rows.drop("uci_id"), fields, FIELD))
     score, weights = F.lit(mean), {}
     if can_learn:
         features = {name: F.col(f"{name}_record") for name in ("uci_id", "field")}
@@ -109,11 +111,15 @@ def predict_stage_rank(
 
 
 def _examples(
-    labelled: DataFrame, roster: DataFrame, races: DataFrame, from_season: int, default: float
+    labelled: DataFrame,
+    races: DataFrame,
+    from_season: int,
+    default: float,
+    details: Sequence[str] = (),
 ) -> tuple[DataFrame, float]:
-    """Add the person, the race's name and whether the row is ``known``. Also the known mean."""
-    seasons = races.select(*RACE, "race_name", (F.col("season") < from_season).alias("known"))
-    rows = materialize(attach(flag_registered(labelled, roster, ["uci_id"]), seasons, RACE))
+    """Add some ``details`` of the race and whether the row is ``known``. Also the known mean."""
+    seasons = races.select(*RACE, *details, (F.col("season") < from_season).alias("known"))
+    rows = materialize(attach(labelled, lookup_table(seasons), RACE))
     mean = rows.where("known").agg(F.avg("label")).first()[0]
     return rows, default if mean is None else mean
 
