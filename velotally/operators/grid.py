@@ -35,11 +35,20 @@ def normalize_clock_cells(cells: DataFrame) -> DataFrame:
 def sheet_rows(cells: DataFrame, keep_blank: bool = False) -> DataFrame:
     """One record per sheet row, whose ``cells`` map column numbers to texts.
 
-    Cells that are empty or hold only spaces are left out unless asked for.
+    Cells that are empty or hold only spaces are left out unless asked for. The cells are shuffled
+    by sheet and sorted once, and the windows over a sheet that follow need neither step again.
     """
     entry = F.when(is_filled(F.col("cell_text")) | keep_blank, F.struct("col_no", "cell_text"))
-    return cells.groupBy(*sheet_key(cells), "row_no").agg(
-        F.map_from_entries(F.sort_array(F.collect_set(entry))).alias("cells")
+    sheet = sheet_key(cells)
+    row = Window.partitionBy(*sheet, "row_no").orderBy("row_no")
+    whole_row = row.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    gathered = {"entries": F.collect_set("entry").over(whole_row), "nth": F.row_number().over(row)}
+    return (
+        cells.select(*sheet, "row_no", entry.alias("entry"))
+        .repartition(*sheet)
+        .withColumns(gathered)
+        .where(F.col("nth") == 1)
+        .select(*sheet, "row_no", F.map_from_entries(F.sort_array("entries")).alias("cells"))
     )
 
 
